@@ -1,0 +1,218 @@
+"""Elements, labels and text of HTML that is not well-formed, as JVM regular expressions.
+
+Spark's xpath functions reject real pages, and a Python parser would pull every page out of
+the JVM. These patterns follow nesting instead: an element runs to its own end tag, or, if it
+is unclosed, to the end tag of an ancestor or the end of a cut-off page. Repetition over
+content is possessive, so it neither backtracks nor grows the stack on long pages.
+
+All functions expect markup that has been through `tidy`. A missing element is ''.
+"""
+
+import operator
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Regular expressions cannot recurse, so the pattern for nested elements is unrolled. This is
+# the depth inside the element being read; how deep that element lies does not matter.
+MAX_NESTING = 24
+
+# Elements that have no content, and elements whose end tags are commonly left out.
+_VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+_LOOSE_TAGS = "dd|dt|li|option|tbody|td|tfoot|th|thead|tr"
+
+_VOID = "<<>>"
+_NAME = r"[a-z][^\s/>]*+"
+_NAME_END = r"(?=[\s/>])"
+_TAG_END = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
+_ATTRIBUTE = r"""(?>[\s/]*[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?)"""
+_TEXT = "[^<]+|<(?![/a-z])"
+
+
+@dataclass(frozen=True)
+class Selector:
+    """Elements with a tag ('div', 'h2|div', or None for any) and space-separated classes.
+
+    Further classes are allowed, unless `only` says that the one class must stand alone.
+    """
+
+    tag: str | None = None
+    classes: str = ""
+    only: bool = False
+
+    @property
+    def test(self) -> str:
+        """A lookahead that holds right after the '<' of such an element."""
+        tag = f"(?:{self.tag}){_NAME_END}" if self.tag else _NAME
+        tests = "".join(self._class_test(name) for name in self.classes.split())
+        return f"(?={tag}{tests})"
+
+    def _class_test(self, name: str) -> str:
+        word = _any_of([name])
+        quoted = rf"\s*+{word}\s*+[\"']" if self.only else rf"(?:[^\"'\s]*+\s)*?{word}[\"'\s]"
+        return rf"(?={_value_of('class')}(?:[\"']{quoted}|{word}[\s>]))"
+
+
+def _any_of(phrases: Iterable[str]) -> str:
+    return "(?-i:" + "|".join(re.escape(phrase) for phrase in phrases) + ")"
+
+
+def _value_of(attribute_name: str) -> str:
+    return rf"{_ATTRIBUTE}*?\s*+{attribute_name}\s*+=\s*+"
+
+
+def _element(group: str, test: str = "", content_test: str = "", depth: int = MAX_NESTING) -> str:
+    """A whole element. `group` keeps its capture groups apart from others in one pattern."""
+    name = f"{group}{depth}"
+    child = _element(group, depth=depth - 1) if depth else f"<{_NAME}{_TAG_END}"
+    start, end = f"<{test}(?<{name}>{_NAME}){_TAG_END}", rf"</\k<{name}>\s*>"
+    return f"{start}{content_test}(?:{_TEXT}|{child})*+(?:{end})?+"
+
+
+def _label(selector: Selector, phrases: Iterable[str]) -> str:
+    """A whole element with one of the phrases in its own text, outside its children."""
+    phrase = f"[^<]*?{_any_of(phrases)}"
+    skipped = f"(?:{_element('c')}|(?!{phrase})(?:{_TEXT}))*+"
+    return _element("l", selector.test, f"(?={skipped}{phrase})")
+
+
+def _overlapping(markup: Column, pattern: str) -> Column:
+    """All matches, those inside others included. Scanning for the '<' first is much faster."""
+    return F.regexp_extract_all(markup, F.lit(f"(?i)<(?!/)(?<=(?=({pattern}))<)"), 1)
+
+
+def _mentions(markup: Column, phrases: Iterable[str]) -> Column:
+    return reduce(operator.or_, [markup.contains(phrase) for phrase in phrases])
+
+
+def tidy(page: Column | str) -> Column:
+    """The page without comments, scripts and loose tags, and with void elements made uniform."""
+    pattern = (
+        r"(?i)<(?!/?(?:div|span))(?:!--(?:[^-]+|-(?!->))*+(?:-->)?"
+        rf"|script{_NAME_END}(?:[^<]+|<(?!/script\s*>))*+(?:</script\s*>)?"
+        rf"|(?:/?(?:{_LOOSE_TAGS})|/(?:{_VOID_TAGS})){_NAME_END}{_TAG_END}"
+        rf"|(?<=(<))(?:{_VOID_TAGS}){_NAME_END}{_TAG_END}(?<=(>)))"
+    )
+    return F.regexp_replace(page, pattern, "$1$1$2$2")
+
+
+def first(markup: Column, selector: Selector) -> Column:
+    """The markup of the first such element."""
+    return F.regexp_extract(markup, f"(?i){_element('e', selector.test)}", 0)
+
+
+def outermost(markup: Column, selector: Selector) -> Column:
+    """The markup of all such elements that lie in no other such element, in page order."""
+    return F.regexp_extract_all(markup, F.lit(f"(?i){_element('e', selector.test)}"), 0)
+
+
+def pieces(markup: Column, selector: Selector) -> Column:
+    """The markup from the start of each such element to the start of the next."""
+    piece = f"(?i)<{selector.test}(?:[^<]+|<(?!{selector.test}))*+"
+    return F.regexp_extract_all(markup, F.lit(piece), 0)
+
+
+def before(markup: Column, selector: Selector) -> Column:
+    """The markup that precedes all `pieces`."""
+    return F.regexp_replace(markup, f"(?is)<{selector.test}.*", "")
+
+
+def is_a(element: Column, selector: Selector) -> Column:
+    """Whether the markup starts with such an element."""
+    return element.rlike(f"(?i)^<{selector.test}")
+
+
+def attribute(element: Column, name: str) -> Column:
+    """The undecoded value of an attribute of the element; null if it has none."""
+    pattern = rf"""(?i)^<{_NAME}{_value_of(name)}["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+    return F.get(F.regexp_extract_all(element, F.lit(pattern), 1), 0)
+
+
+def first_link(markup: Column, *attribute_names: str) -> Column:
+    """The start tag of the first link that has all these attributes."""
+    tests = "".join(f"(?={_value_of(name)})" for name in attribute_names)
+    return F.regexp_extract(markup, f"(?i)<a{_NAME_END}{tests}{_TAG_END}", 0)
+
+
+def raw_text(markup: Column) -> Column:
+    """The markup without its tags. Entities stay as they are."""
+    return F.regexp_replace(markup, f"(?i){_VOID}|</?{_NAME}{_TAG_END}", "")
+
+
+def decode_entities(text: Column) -> Column:
+    """The text with named and numeric entities decoded, by Commons Text as shipped with Spark."""
+    decoded = F.try_reflect(
+        F.lit("org.apache.commons.text.StringEscapeUtils"),
+        F.lit("unescapeHtml4"),
+        F.replace(text, F.lit("&apos;"), F.lit("'")),
+    )
+    return F.coalesce(F.when(text.contains("&"), decoded), text)
+
+
+def _with_next_sibling(markup: Column, label_pattern: str) -> Column:
+    """Structs of `label` and `value`: the markup of each label and of its next sibling element."""
+    sibling = f"(?:(?!{_VOID})(?:{_TEXT}))*+(?:{_VOID}|{_element('s')})?+"
+    pairs = F.transform(
+        _overlapping(markup, label_pattern + sibling),
+        lambda pair: F.regexp_extract_all(pair, F.lit(f"(?i){_VOID}|{_element('e')}"), 0),
+    )
+    return F.transform(
+        pairs, lambda pair: F.struct(F.get(pair, 0).alias("label"), F.get(pair, 1).alias("value"))
+    )
+
+
+def labels_by_class(markup: Column, selectors: Iterable[Selector]) -> Column:
+    """Every such element as `label` with its next sibling, or null, as `value`."""
+    tests = "|".join(selector.test for selector in selectors)
+    return _with_next_sibling(markup, _element("l", f"(?:{tests})"))
+
+
+def labels_by_text(markup: Column, selector: Selector, phrases: Iterable[str]) -> Column:
+    """Such elements with one of the phrases in their own text, in page order.
+
+    Each is a struct of the `label` markup, its `own_text` and the `value_text` of its next sibling.
+    """
+    phrases = list(phrases)
+    labels = F.transform(
+        _with_next_sibling(markup, _label(selector, phrases)),
+        lambda pair: F.struct(
+            pair.label.alias("label"),
+            _own_text(pair.label).alias("own_text"),
+            raw_text(pair.value).alias("value_text"),
+        ),
+    )
+    return F.when(_mentions(markup, phrases), labels)
+
+
+def text_after(labels: Column, selector: Selector, phrase: str) -> Column:
+    """Among `labels_by_text`, the raw text that follows the first such label with the phrase."""
+    found = F.filter(labels, lambda one: one.own_text.contains(phrase) & is_a(one.label, selector))
+    return F.get(found, 0).value_text
+
+
+def sections(markup: Column, selector: Selector, phrases: Iterable[str], div_count: int) -> Column:
+    """Such headings with one of the phrases in their own text, in page order.
+
+    Each is a struct of its `own_text` and of `body`, the markup of its next sibling divs.
+    """
+    div = Selector("div")
+    other = _element("o", f"(?!{div.test})")
+    siblings = f"(?:(?:{_TEXT}|{other})*+{_element('s')}){{0,{div_count}}}+"
+    found = _overlapping(markup, _label(selector, phrases) + siblings)
+
+    def section(parts: Column) -> Column:
+        divs = F.filter(parts, lambda part, index: (index > 0) & is_a(part, div))
+        return F.struct(
+            _own_text(F.get(parts, 0)).alias("own_text"), F.array_join(divs, "").alias("body")
+        )
+
+    return F.transform(F.transform(found, lambda one: outermost(one, Selector())), section)
+
+
+def _own_text(element: Column) -> Column:
+    pattern = f"(?i)^<{_NAME}{_TAG_END}|{_element('e')}|</{_NAME}{_TAG_END}"
+    return F.regexp_replace(element, pattern, "")
