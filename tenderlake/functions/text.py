@@ -7,11 +7,15 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tenderlake.vocabulary import UNKNOWN
+
 # The characters with the Unicode White_Space property. Spark's trim knows only the plain space.
 WHITE_SPACE = "".join(
     char for char in map(chr, range(0x3001)) if char.isspace() and not "\x1c" <= char <= "\x1f"
 )
 
+_WORD = r"[\p{L}\p{Nd}]+"
+
 # A word without the vowels and soft signs that end it, but never shorter than three characters.
 _STEM = "^(.{1,3}.*?)[аеиоуыэюяйь]*$"
 
@@ -31,6 +35,11 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def or_unknown(label: Column | str) -> Column:
+    """The label, with null giving 'unknown'."""
+    return F.coalesce(label, F.lit(UNKNOWN))
+
+
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null or only white space."""
     return clean_text(text) == ""
@@ -39,7 +48,12 @@ def is_blank(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits, in lower case and with ё read as е. Null has none."""
     folded = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ё"), F.lit("е"))
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+
+
+def has_words(text: Column) -> Column:
+    """Whether the text has any word; cheaper than looking at its `words`."""
+    return text.rlike(_WORD)
 
 
 def distinct_words(text: Column | str) -> Column:

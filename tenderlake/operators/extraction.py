@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions import html
 from tenderlake.functions.fields import header_law, header_method
 from tenderlake.functions.html import Selector
-from tenderlake.functions.paths import clean_link_title, portal_url
+from tenderlake.functions.paths import DETAIL_MARK, DOCUMENTS_MARK, clean_link_title, portal_url
 from tenderlake.functions.text import null_if_empty, strip
 
 FETCH_COLUMNS = ("fetch_id", "fetched_at", "url")
@@ -104,6 +104,16 @@ def is_good_fetch() -> Column:
     return F.col("http_status").eqNullSafe(200) & F.col("html").isNotNull()
 
 
+def has_layout(layout: str) -> Column:
+    """Whether a URL is that of a detail page in layout '44' or '223'."""
+    return F.col("url").contains(f"/notice{layout}/{DETAIL_MARK}")
+
+
+def detail_pages(pages: DataFrame) -> DataFrame:
+    """The fetches of detail pages, of any layout."""
+    return pages.where(F.col("url").contains(DETAIL_MARK))
+
+
 def readable_pages(pages: DataFrame) -> DataFrame:
     """The good fetches, with their tidied HTML as `markup`."""
     return pages.where(is_good_fetch()).select(*FETCH_COLUMNS, html.tidy("html").alias("markup"))
@@ -267,21 +277,25 @@ def _title_and_url(link: Column) -> Column:
     )
 
 
-def attachment_links(pages: DataFrame) -> DataFrame:
-    """One row per file under the most wanted heading that has any, with its page as `page_url`."""
+def link_lists(pages: DataFrame) -> DataFrame:
+    """Each documents page with `links`: the files under the most wanted heading that has any."""
     sections = html.sections(_number_blocks(F.col("markup")), Selector("h2|div"), FILE_HEADINGS, 2)
     choices = F.array(*[_blocks_under(F.col("sections"), phrase) for phrase in FILE_HEADINGS])
     blocks = F.array_distinct(F.get(F.filter(choices, lambda found: F.size(found) > 0), 0))
-    links = F.array_compact(F.transform(F.transform(blocks, _block_link), _title_and_url))
+    entries = F.transform(F.transform(blocks, _block_link), _title_and_url)
     return (
-        readable_pages(pages)
+        readable_pages(pages.where(F.col("url").contains(f"/{DOCUMENTS_MARK}")))
         .withColumn("sections", F.transform(sections, _section_blocks))
-        .select("fetch_id", "url", F.posexplode(links).alias("index", "link"))
-        .select(
-            "fetch_id",
-            F.col("url").alias("page_url"),
-            (F.col("index") + 1).alias("link_pos"),
-            clean_link_title(html.decode_entities(F.col("link.title"))).alias("title"),
-            html.decode_entities(F.col("link.url")).alias("url"),
-        )
+        .select(*FETCH_COLUMNS, F.array_compact(entries).alias("links"))
+    )
+
+
+def explode_links(rows: DataFrame) -> DataFrame:
+    """One row per element of `links`, with its link_pos, title and url."""
+    kept = [name for name in rows.columns if name != "links"]
+    return rows.select(*kept, F.posexplode("links").alias("index", "link")).select(
+        *kept,
+        (F.col("index") + 1).alias("link_pos"),
+        clean_link_title(html.decode_entities(F.col("link.title"))).alias("title"),
+        html.decode_entities(F.col("link.url")).alias("url"),
     )

@@ -16,6 +16,8 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 # Any key after this many larger ones holds under a thousandth of the rows, and is left whole.
 MAX_HOT_KEYS = 1_000
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 _SAMPLES_AT_THRESHOLD = 100
 _SALTS_AT_THRESHOLD = 8
 
@@ -68,3 +70,13 @@ def salted_join(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def broadcast_or_salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join that measures the lookup: a small one is broadcast, any other is shuffled."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return salted_join(rows, lookup, keys, spread_by=spread_by)

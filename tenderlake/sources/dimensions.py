@@ -51,6 +51,10 @@ class Dimensions:
     def _methods(self) -> list[Row]:
         return self._rows(METHODS)
 
+    @cached_property
+    def method_families(self) -> dict[int, str | None]:
+        return {row.method_id: row.method_family for row in self._methods}
+
     @cached_property
     def _families_by_code(self) -> dict[str, list[str]]:
         families = defaultdict(list)
@@ -71,8 +75,7 @@ class Dimensions:
         return _lookup({name: key for key, name in reversed(self.stages.items())}, stage, "bigint")
 
     def method_family(self, method_id: Column) -> Column:
-        families = {row.method_id: row.method_family for row in self._methods}
-        return _lookup(families, method_id, "string")
+        return _lookup(self.method_families, method_id, "string")
 
     def method_alias(self, method_id: Column) -> Column:
         return _lookup({row.method_id: row.alt_name for row in self._methods}, method_id, "string")

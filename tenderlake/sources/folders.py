@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The session's file system for a path, and the path in the form that it takes."""
@@ -57,16 +62,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{(shared or _local_scratch()).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and go on from a copy in the shared folder.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and go on, in this session or theirs, from a copy in the shared folder.
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the copy is
     Parquet, so each later step reads only its own columns and the planner knows its size.
-    The folder made here is removed when the application ends.
+    The copy is removed at the end of the enclosing `scratch_scope`, or else of the application.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     file_system, location = hadoop_path(spark, path)
-    file_system.deleteOnExit(location)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the copies that `materialize` makes inside this block as soon as the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
-MONEY_TOTAL = "decimal(30,2)"
 
 
 @dataclass(frozen=True)
@@ -59,10 +58,10 @@ PAGES = Table(
     },
     key=("fetch_id",),
 )
-_CARD_FIELDS = _strings(
+CARD_FIELDS = _strings(
     "reg_number", "stage", "price", "date_placed", "date_end", "law", "method_extended"
 )
-_DETAIL_FIELDS = {
+DETAIL_FIELDS = {
     **_strings("method_name", "law_and_method", "description", "customer"),
     **_strings("platform", "platform_url", "deadline", "date_summing_up", "contract_enforcement"),
 }
@@ -71,8 +70,8 @@ RAW_TENDERS = Table(
     {
         "record_id": "bigint",
         "fetched_at": "timestamp",
-        **_CARD_FIELDS,
-        **_DETAIL_FIELDS,
+        **CARD_FIELDS,
+        **DETAIL_FIELDS,
         "attached_files": "array<array<string>>",
         "method_code": "string",
         "okpd2_codes": "array<string>",
@@ -181,12 +180,12 @@ _CARD = {
     "fetch_id": "bigint",
     "card_pos": "int",
     "fetched_at": "timestamp",
-    **_CARD_FIELDS,
+    **CARD_FIELDS,
     "detail_url": "string",
 }
 REJECTED_CARDS = Table(
     "rejected_cards",
-    {**_CARD, **_DETAIL_FIELDS, "reject_reason": "string"},
+    {**_CARD, **DETAIL_FIELDS, "reject_reason": "string"},
     key=("fetch_id", "card_pos", "reject_reason"),
 )
 REJECTED_OBSERVATIONS = Table(
@@ -202,7 +201,12 @@ INVALID_SEARCHES = Table(
 )
 ATTACHMENT_PROBLEMS = Table(
     "attachment_problems",
-    {**_strings("reg_number", "title", "url"), "member_pos": "int", **_strings("problem", "error")},
+    {
+        "tender_id": "bigint",
+        **_strings("reg_number", "title", "url"),
+        "member_pos": "int",
+        **_strings("file_name", "problem", "error"),
+    },
     key=("reg_number", "title", "member_pos", "problem"),
 )
 
@@ -241,6 +245,7 @@ CATALOG_EXPORT = Table(
     key=("tender_id",),
     partition_by=("placement_year",),
 )
+DATABASE_TENDERS = Table("tenders", {"tender_id": "bigint", **TENDER_FIELDS}, key=("tender_id",))
 STAGE_HISTORY = Table(
     "stage_history",
     {
@@ -336,7 +341,7 @@ SEEN_DETAILS = Table(
         "fetch_id": "bigint",
         "fetched_at": "timestamp",
         "url": "string",
-        **_DETAIL_FIELDS,
+        **DETAIL_FIELDS,
         **_strings("platform_44", "platform_url_44"),
     },
     key=("fetch_id",),
@@ -353,7 +358,7 @@ AWAITED_LINKS = Table(
 DOWNLOADED_FILES = Table(
     "downloaded_files",
     {
-        **_strings("url", "route"),
+        **_strings("file_id", "url", "route"),
         "download_id": "bigint",
         "fetched_at": "timestamp",
         "member_pos": "int",
@@ -362,5 +367,5 @@ DOWNLOADED_FILES = Table(
         **_strings("sha256", "error"),
         "content": "binary",
     },
-    key=("download_id", "route", "member_pos"),
+    key=("file_id",),
 )
