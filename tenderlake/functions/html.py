@@ -95,7 +95,7 @@ def tidy(page: Column | str) -> Column:
         r"(?i)<(?!/?(?:div|span))(?:!--(?:[^-]+|-(?!->))*+(?:-->)?"
         rf"|script{_NAME_END}(?:[^<]+|<(?!/script\s*>))*+(?:</script\s*>)?"
         rf"|(?:/?(?:{_LOOSE_TAGS})|/(?:{_VOID_TAGS})){_NAME_END}{_TAG_END}"
-        rf"|(?<=(<))(?:{_VOID_TAGS}){_NAME_END}{_TAG_END}(?<=(>)))"
+        rf"|(?=(?:{_VOID_TAGS}){_NAME_END}{_TAG_END})(?<=(<)){_TAG_END}(?<=(>)))"
     )
     return F.regexp_replace(page, pattern, "$1$1$2$2")
 

@@ -278,7 +278,10 @@ def _title_and_url(link: Column) -> Column:
 
 
 def link_lists(pages: DataFrame) -> DataFrame:
-    """Each documents page with `links`: the files under the most wanted heading that has any."""
+    """Each documents page with `links`: the files under the most wanted heading that has any.
+
+    A block that holds no link, such as that of a withdrawn file, is a null in the list.
+    """
     sections = html.sections(_number_blocks(F.col("markup")), Selector("h2|div"), FILE_HEADINGS, 2)
     choices = F.array(*[_blocks_under(F.col("sections"), phrase) for phrase in FILE_HEADINGS])
     blocks = F.array_distinct(F.get(F.filter(choices, lambda found: F.size(found) > 0), 0))
@@ -286,14 +289,15 @@ def link_lists(pages: DataFrame) -> DataFrame:
     return (
         readable_pages(pages.where(F.col("url").contains(f"/{DOCUMENTS_MARK}")))
         .withColumn("sections", F.transform(sections, _section_blocks))
-        .select(*FETCH_COLUMNS, F.array_compact(entries).alias("links"))
+        .select(*FETCH_COLUMNS, entries.alias("links"))
     )
 
 
 def explode_links(rows: DataFrame) -> DataFrame:
-    """One row per element of `links`, with its link_pos, title and url."""
+    """One row per link in `links`, with its link_pos, title and url."""
     kept = [name for name in rows.columns if name != "links"]
-    return rows.select(*kept, F.posexplode("links").alias("index", "link")).select(
+    links = F.posexplode(F.array_compact("links")).alias("index", "link")
+    return rows.select(*kept, links).select(
         *kept,
         (F.col("index") + 1).alias("link_pos"),
         clean_link_title(html.decode_entities(F.col("link.title"))).alias("title"),

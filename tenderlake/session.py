@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Pages and payloads are wide, so a scan holds fewer rows at a time than by default.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A job runs dozens of plans, and a stream the same ones again; keep their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
