@@ -11,8 +11,9 @@ from tenderlake.vocabulary import STAGE_ALIASES
 UNKNOWN_DEADLINE = -1
 
 _SPACE = r"\p{IsWhite_Space}"
-_DIGIT_RUN = "(?<![0-9])[0-9]++"
+_DIGIT_RUN = "[0-9](?<![0-9][0-9])[0-9]*+"
 _FIGURE = rf"{_DIGIT_RUN}(?:\.[0-9]++)?"
+_DAY_MONTH_YEAR = r"([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4})"
 _PERCENT_TYPE = "decimal(12,4)"
 
 
@@ -21,6 +22,11 @@ def first_number(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit("[0-9]+"))
 
 
+def has_number(text: Column) -> Column:
+    """Whether the text has a digit. Never null."""
+    return text.rlike("[0-9]").eqNullSafe(True)
+
+
 def clean_number(text: Column | str) -> Column:
     """A tender's number without its decoration; unchanged if it has no digit."""
     return F.coalesce(first_number(text), text)
@@ -35,8 +41,8 @@ def parse_price(text: Column | str) -> Column:
 def parse_date(text: Column | str) -> Column:
     """The date of a text that is, once stripped, wholly a real day.month.year; else null."""
     # Anything else becomes '--'. A cast, unlike to_date, never raises over calendar differences.
-    pattern = r"(?s)\A(?:([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4})|.*)\z"
-    return F.regexp_replace(strip(text), pattern, "$3-$2-$1").try_cast("date")
+    pattern = rf"(?s)\A(?:{_SPACE}*{_DAY_MONTH_YEAR}{_SPACE}*|.*)\z"
+    return F.regexp_replace(text, pattern, "$3-$2-$1").try_cast("date")
 
 
 def format_date(day: Column | str) -> Column:

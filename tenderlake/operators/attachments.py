@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tenderlake.functions import paths
 from tenderlake.functions.fields import first_number
 from tenderlake.operators.archives import unpack
+from tenderlake.operators.catalog import number_census
 from tenderlake.operators.keys import keep_last
 from tenderlake.operators.sequences import with_position
-from tenderlake.operators.skew import salted_join
+from tenderlake.operators.skew import pick_bulky, salted_join
+from tenderlake.sources.folders import materialize
 
 LINK_KEY = ("reg_number", "title")
 DOWNLOAD_ORDER = ("fetched_at", "download_id")
@@ -31,11 +33,6 @@ def usable_links(raw_links: DataFrame) -> DataFrame:
     return raw_links.withColumns(cleaned).where(usable)
 
 
-def link_numbers(raw_links: DataFrame) -> DataFrame:
-    """The cleaned number of every link: the cheapest place to look for hot numbers."""
-    return raw_links.select(first_number("reg_number").alias("reg_number"))
-
-
 def distinct_links(raw_links: DataFrame, *tender_columns: str) -> DataFrame:
     """One link per number and title, with its file name and route.
 
@@ -58,7 +55,7 @@ def distinct_links(raw_links: DataFrame, *tender_columns: str) -> DataFrame:
 
 def ranked_links(raw_links: DataFrame) -> DataFrame:
     """`distinct_links` with `link_rank`, which numbers each tender's titles from 1."""
-    links, census = distinct_links(raw_links), link_numbers(raw_links)
+    links, census = distinct_links(raw_links), number_census(raw_links)
     return with_position(links, ["reg_number"], ["first_seen"], "link_rank", census)
 
 
@@ -100,9 +97,8 @@ def downloaded_links(raw_links: DataFrame, downloads: DataFrame) -> DataFrame:
 def linked_payloads(links: DataFrame, downloads: DataFrame, kind: str = "route") -> DataFrame:
     """The latest good payload of each linked URL, once for each `kind` that it is linked as."""
     latest = latest_downloads(downloads).select("url", "download_id")
-    wanted = links.select("url", kind).distinct().join(latest, "url")
-    good = downloads.where(is_good_download()).select(*DOWNLOAD_ORDER, "payload")
-    return good.join(wanted, "download_id")
+    wanted = materialize(links.select("url", kind).distinct().join(latest, "url"))
+    return pick_bulky(downloads.select(*DOWNLOAD_ORDER, "payload"), wanted, "download_id")
 
 
 def contents(payloads: DataFrame, with_content: bool = False) -> DataFrame:

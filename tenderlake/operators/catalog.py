@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.functions.fields import first_number
 from tenderlake.functions.paths import document_path, docx_sibling, flatten_names, is_doc
 from tenderlake.operators.keys import keep_first, with_new_ids
 from tenderlake.operators.skew import salted_join
@@ -15,6 +16,11 @@ from tenderlake.sources.schemas import TENDERS
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
 
+def number_census(feed: DataFrame) -> DataFrame:
+    """The cleaned number of every row of a feed: the cheapest place to look for hot numbers."""
+    return feed.select(first_number("reg_number").alias("reg_number"))
+
+
 def one_per_number(tenders: DataFrame, *columns: Column | str) -> DataFrame:
     """These columns of the row that stands for each number."""
     narrow = tenders.select("reg_number", "tender_id", *columns)
@@ -84,15 +90,9 @@ def new_documents(files: DataFrame, documents: DataFrame, prefix: str = DOCUMENT
     return as_documents(missing, documents, prefix)
 
 
-def unconverted_docs(files: DataFrame, prefix: str = DOCUMENT_PREFIX) -> DataFrame:
-    """The .doc files without a .docx sibling, among distinct reg_number, title and doc_path."""
-    docs = files.where(is_doc("title")).select(
-        "reg_number",
-        "title",
-        docx_sibling("title").alias("docx_title"),
-        F.col("doc_path").alias("source_path"),
-        document_path("reg_number", docx_sibling("title"), prefix).alias("target_path"),
-    )
+def unconverted_docs(candidates: DataFrame, files: DataFrame, owner: str) -> DataFrame:
+    """The .doc files among the candidates whose `owner` has no .docx sibling in `files`."""
+    docs = candidates.where(is_doc("title")).withColumn("docx_title", docx_sibling("title"))
     siblings = files.where(F.lower("title").endswith(".docx"))
-    siblings = siblings.select("reg_number", F.col("title").alias("docx_title"))
-    return docs.join(siblings, ["reg_number", "docx_title"], "left_anti").select(docs.columns)
+    siblings = siblings.select(owner, F.col("title").alias("docx_title")).distinct()
+    return docs.join(siblings, [owner, "docx_title"], "left_anti")

@@ -130,7 +130,7 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     bad_date = unreadable("date_placed", "placement_date") | unreadable("date_end", "end_date")
     reason = (
         F.when(~F.col("card_law").isin(*SUPPORTED_LAWS), "unsupported_law")
-        .when(fields.first_number("reg_number").isNull(), "no_number")
+        .when(~fields.has_number(F.col("reg_number")), "no_number")
         .when(~has_detail, "no_detail")
         .when(bad_date, "bad_date")
         .when(unreadable("price_text", "price"), "bad_price")

@@ -39,14 +39,17 @@ IRREGULAR_WORDS = (
     "уголь угля углю углем угле угли углей",
     "щебень щебня щебню щебнем щебне",
     "камень камня камню камнем камне камни камней камням камнями камнях",
+    "письмо письма письму письмом письме писем письмам письмами письмах",
     "яйцо яйца яйцу яйцом яйце яиц яйцам яйцами яйцах",
     "стул стула стулу стулом стуле стулья стульев стульям стульями стульях",
     "дерево дерева дереву деревом дереве деревья деревьев деревьям деревьями деревьях",
 )
 
+_CONSONANT = "[^аеиоуыэюяьй]"
+
 # A vowel that the bare stem has and all other forms lack: заявка, заявок; образцы, образец.
 _FLEETING_VOWEL_DROPPED = "(?<=..)[ое]([кцнлм])$"
-_FLEETING_VOWEL_ADDED = "(?<=[^аеиоуыэюяьй])[ьй]?([кцнлм])$"
+_FLEETING_VOWEL_ADDED = f"(?<={_CONSONANT})[ьй]?([кцнлм])$"
 
 _SHORTEST_STEM = 3
 
@@ -63,13 +66,16 @@ def _decline(stem: Column, endings: Column) -> Column:
 
 
 def _forms_in(word: Column, endings: Column) -> Column:
-    """The forms of a word if it belongs to this declension, where it takes the longest ending."""
+    """The forms of a word if it belongs to this declension, where it takes the longest ending.
+
+    A word that ends in a consonant may also be a bare stem: систем is not сист with an ending.
+    """
     lengths = F.transform(F.filter(endings, word.endswith), lambda ending: F.length(ending))
     cut = F.array_max(F.filter(lengths, lambda length: F.length(word) - length >= _SHORTEST_STEM))
-    stem = F.left(word, F.length(word) - cut)
-    shortened = F.when(cut == 0, F.regexp_replace(word, _FLEETING_VOWEL_DROPPED, "$1"))
-    stems = F.array_compact(F.array(stem, shortened))
-    return F.flatten(F.transform(stems, lambda one: _decline(one, endings)))
+    bare = F.when(F.array_contains(endings, "") & word.rlike(f"..{_CONSONANT}$"), word)
+    shortened = F.regexp_replace(bare, _FLEETING_VOWEL_DROPPED, "$1")
+    stems = F.array_compact(F.array(F.left(word, F.length(word) - cut), bare, shortened))
+    return F.flatten(F.transform(stems, lambda stem: _decline(stem, endings)))
 
 
 def word_forms(word: Column) -> Column:

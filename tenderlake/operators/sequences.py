@@ -54,7 +54,7 @@ def with_preceding(
             part = part.withColumn(name, measure.combine(F.lit(None), F.col(name)))
         return part
 
-    hot = hot_keys(rows if census is None else census, keys)
+    hot = hot_keys(rows if census is None else census, *keys)
     if not hot:
         return whole(rows)
     is_hot = key_hash(keys).isin(*hot)

@@ -41,8 +41,9 @@ def _signatures(names: DataFrame, threshold: Fraction, by_pairs: Column, by_sing
     """One row per way to meet: a `key` of `met` words, and the `rest` of the words after them."""
     needed = F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
     spare, first, last = F.size("words") - needed, F.col("first"), F.col("last")
-    seconds = F.when(by_pairs & (needed > 1), F.sequence(first + 1, spare + 1)).otherwise(F.array())
-    lasts = F.when(by_singles | (needed == 1), F.array_append(seconds, first)).otherwise(seconds)
+    reach = F.least(spare + 1, F.size("words") - 1)
+    seconds = F.when(by_pairs & (first < reach), F.sequence(first + 1, reach)).otherwise(F.array())
+    lasts = F.when(by_singles, F.array_append(seconds, first)).otherwise(seconds)
     parts = {
         "key": F.xxhash64(F.get("words", first), F.get("words", last)),
         "met": F.when(first == last, 1).otherwise(2),
@@ -68,12 +69,15 @@ def best_matches(probes: DataFrame, pool: DataFrame, threshold: Fraction) -> Dat
     probes = probes.select("id", F.col("barred").alias("owner"), "words", F.lit(True).alias("is_probe"))
     names = materialize(_rarest_first(probes.union(pool.select("id", "owner", "words", F.lit(False)))))
 
-    size, limit = F.col("size"), _MOST_WORDS_FOR_PAIRS
-    asking = _signatures(names.where("is_probe"), threshold, size <= limit, size > limit)
+    # A probe so tiny that one common word may suffice cannot meet on pairs either.
+    size, tiny, limit = F.col("size"), int(1 / threshold), _MOST_WORDS_FOR_PAIRS
+    uses_pairs = size.between(tiny + 1, limit)
+    asking = _signatures(names.where("is_probe"), threshold, uses_pairs, ~uses_pairs)
     asking = asking.withColumn("question", F.xxhash64("key", "size", "owner", "rest"))
     questions = asking.select("question", "key", "met", "rest", "size", "owner").distinct()
-    fits_short, fits_long = size <= int(limit / threshold), size > int(limit * threshold)
-    offered = _signatures(names.where(~F.col("is_probe")), threshold, fits_short, fits_long)
+    by_pairs = size <= int(limit / threshold)
+    by_singles = (size <= int(tiny / threshold)) | (size > int(limit * threshold))
+    offered = _signatures(names.where(~F.col("is_probe")), threshold, by_pairs, by_singles)
     # If any row of a class has another owner than the probe, then its least or its greatest has.
     answers = offered.groupBy("key", F.col("rest").alias("their_rest"), size.alias("their_size")).agg(
         F.min(F.struct("owner", "id")).alias("least"), F.max(F.struct("owner", "id")).alias("greatest")

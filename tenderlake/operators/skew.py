@@ -6,6 +6,7 @@ lookups here are aggregates on the join key, which it leaves alone, so hot keys
 
 import math
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,19 +27,20 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+@lru_cache(maxsize=8)
+def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
     """For the `key_hash` of each key with very many rows, how many pieces to cut it into.
 
     This is an estimate from a sample. It decides how work is divided and never changes a result.
+    A stream that asks about the same DataFrame in every batch gets the first answer again.
     """
     conf = rows.sparkSession.conf
     threshold = int(conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     most_pieces = 4 * int(conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLES_AT_THRESHOLD / threshold)
     largest = (
-        rows.select(key_hash(keys).alias("key"))
-        .sample(fraction, seed=0)
-        .groupBy("key")
+        rows.sample(fraction, seed=0)
+        .groupBy(key_hash(keys))
         .agg((F.count("*") / (fraction * threshold)).alias("heat"))
         .where(F.col("heat") >= 1)
         .orderBy(F.desc("heat"))
@@ -62,7 +64,7 @@ def salted_join(
     rows are copied. Hot keys are looked for in `census`, if there is a table with about the
     same keys that is cheaper to compute than `rows`.
     """
-    hot = hot_keys(rows if census is None else census, keys)
+    hot = hot_keys(rows if census is None else census, *keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     counts = F.expr("map(" + ", ".join(f"{key}L, {count}" for key, count in hot.items()) + ")")
@@ -72,11 +74,25 @@ def salted_join(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured uncompressed, are small enough to send to every executor."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_or_salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:
     """An inner join that measures the lookup: a small one is broadcast, any other is shuffled."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys))
     return salted_join(rows, lookup, keys, spread_by=spread_by)
+
+
+def pick_bulky(bulky: DataFrame, wanted: DataFrame, unique_key: str) -> DataFrame:
+    """An inner join that picks pages or payloads by id, and never sorts or broadcasts them.
+
+    If few are wanted, the bulky rows are not even shuffled.
+    """
+    strategy = "broadcast" if fits_broadcast(wanted) else "shuffle_hash"
+    return bulky.join(wanted.hint(strategy), unique_key)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import day_of, is_older_than
-from tenderlake.functions.fields import canonical_stage, first_number, parse_date
+from tenderlake.functions.fields import first_number, has_number, parse_date
 from tenderlake.functions.text import strip
+from tenderlake.operators.catalog import number_census
 from tenderlake.operators.sequences import around_day, greatest, total, with_preceding
 from tenderlake.sources.dimensions import Dimensions
 from tenderlake.vocabulary import CANCELLED, OPEN_STAGE_IDS, STALE_AFTER_DAYS
@@ -41,26 +42,24 @@ def is_due(dimensions: Dimensions, as_of: datetime) -> Column:
     )
 
 
-def _reject_reason(dimensions: Dimensions) -> Column:
-    unknown_stage = dimensions.stage_id(canonical_stage("stage")).isNull()
-    no_number = first_number("reg_number").isNull()
-    return F.when(no_number, "no_number").when(unknown_stage, "unknown_stage")
+def _is_usable(dimensions: Dimensions) -> Column:
+    return has_number(F.col("reg_number")) & dimensions.stage_id(strip("stage")).isNotNull()
 
 
 def unusable_observations(observations: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The raw observations without a number or a known stage, with their `reject_reason`."""
-    judged = observations.withColumn("reject_reason", _reject_reason(dimensions))
-    return judged.where(F.col("reject_reason").isNotNull())
+    reason = F.when(has_number(F.col("reg_number")), "unknown_stage").otherwise("no_number")
+    return observations.where(~_is_usable(dimensions)).withColumn("reject_reason", reason)
 
 
 def usable_observations(observations: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The other observations, with number and law cleaned, and placement_date and stage_id."""
-    return observations.where(_reject_reason(dimensions).isNull()).withColumns(
+    return observations.where(_is_usable(dimensions)).withColumns(
         {
             "reg_number": first_number("reg_number"),
             "law": strip("law"),
             "placement_date": parse_date("date_placed"),
-            "stage_id": dimensions.stage_id(canonical_stage("stage")),
+            "stage_id": dimensions.stage_id(strip("stage")),
         }
     )
 
@@ -118,14 +117,15 @@ def apply_winners(tenders: DataFrame) -> DataFrame:
     )
 
 
-def stage_periods(seen: DataFrame) -> DataFrame:
-    """From `sightings`, one row per run of a number's consecutive observations of one stage."""
+def stage_periods(observations: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """One row per run of a number's consecutive usable observations of one stage."""
+    seen, census = sightings(observations, dimensions).distinct(), number_census(observations)
     starts = ~F.col("previous.stage_id").eqNullSafe(F.col("stage_id"))
     measures = {
         "previous": greatest(F.struct(*OBSERVATION_ORDER, "stage_id")),
         "earlier_starts": total(starts.cast("int")),
     }
-    marked = with_preceding(seen.distinct(), ["reg_number"], OBSERVATION_ORDER, measures, seen)
+    marked = with_preceding(seen, ["reg_number"], OBSERVATION_ORDER, measures, census)
 
     # The observation that starts a period also tells the period before it when it ended.
     own_period = F.col("earlier_starts") + starts.cast("int")

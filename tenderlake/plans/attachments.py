@@ -34,7 +34,7 @@ def pending_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
         attachments.distinct_links(raw_links),
         status.where("has_documents"),
         "left_anti",
-        census=attachments.link_numbers(raw_links),
+        census=catalog.number_census(raw_links),
     )
     tried = lake.read(DOWNLOADS).groupBy("url").agg(
         F.when(F.bool_or(attachments.is_good_download()), "ready").otherwise("failed").alias("download_state"),
@@ -166,9 +166,11 @@ def docx_backlog(
     titles = (
         catalog.numbered_documents(word_files, lake.read(TENDERS))
         .groupBy("reg_number", "title")
-        .agg(F.min_by("doc_path", "document_id").alias("doc_path"))
+        .agg(F.min_by("doc_path", "document_id").alias("source_path"))
     )
-    return catalog.unconverted_docs(titles, prefix)
+    target_path = paths.document_path("reg_number", "docx_title", prefix).alias("target_path")
+    backlog = catalog.unconverted_docs(titles, titles, "reg_number")
+    return backlog.select("reg_number", "title", "docx_title", "source_path", target_path)
 
 
 def reconcile_documents(spark: SparkSession, input_dir: str) -> DataFrame:

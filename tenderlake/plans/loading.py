@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.functions.fields import first_number
 from tenderlake.functions.text import null_if_empty
 from tenderlake.operators import catalog
@@ -29,25 +30,34 @@ from tenderlake.sources.schemas import (
     REJECTED_RECORDS,
     TENDER_FIELDS,
     TENDERS,
+    Table,
 )
 from tenderlake.vocabulary import DEFAULT_AS_OF, DOCUMENT_PREFIX
 
 
-def _accepted_records(lake: Lake, as_of: datetime) -> DataFrame:
-    """Clean the feed and quarantine what cannot be loaded. Copies are still among the rest."""
+def _cleaned_feed(lake: Lake, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected records of the feed. Copies are still among them."""
     cleaned = clean_records(lake.read_parallel(RAW_TENDERS), lake.dimensions, as_of)
-    accepted, rejected = separate_rejects(materialize(cleaned))
-    lake.insert_missing(REJECTED_RECORDS, rejected)
-    return accepted
+    return separate_rejects(materialize(cleaned))
+
+
+def insert_and_quarantine(
+    lake: Lake, tenders: DataFrame, rejected: DataFrame, quarantine: Table = REJECTED_RECORDS
+) -> DataFrame:
+    """Add tenders to the catalogue and rejects to their quarantine. Returns the former, read back."""
+    inserted, _ = together(
+        lake.spark,
+        lambda: lake.insert(TENDERS, tenders),
+        lambda: lake.insert_missing(quarantine, rejected),
+    )
+    return inserted
 
 
 def _load_pages(lake: Lake, as_of: datetime) -> DataFrame:
-    records = page_records(lake.read_parallel(PAGES))
-    cleaned = clean_records(records, lake.dimensions, as_of)
+    cleaned = clean_records(page_records(lake.read_parallel(PAGES)), lake.dimensions, as_of)
     accepted, rejected = separate_rejects(materialize(cleaned))
-    lake.insert_missing(REJECTED_CARDS, rejected)
-    stored = lake.read_or_empty(TENDERS)
-    return lake.insert(TENDERS, catalog.new_tenders(accepted, stored, CARD_ORDER, "pages"))
+    unseen = catalog.new_tenders(accepted, lake.read_or_empty(TENDERS), CARD_ORDER, "pages")
+    return insert_and_quarantine(lake, unseen, rejected, REJECTED_CARDS)
 
 
 def load_tenders_from_pages(
@@ -99,13 +109,14 @@ def load_scraped_records(
     The earliest accepted record of a number wins whole. Returns this run's inserts.
     """
     lake = Lake(spark, input_dir, output_dir)
-    accepted = _accepted_records(lake, as_of)
-    stored = lake.read_or_empty(TENDERS)
-    inserted = lake.insert(TENDERS, catalog.new_tenders(accepted, stored, RECORD_ORDER, "records"))
+    accepted, rejected = _cleaned_feed(lake, as_of)
+    unseen = catalog.new_tenders(accepted, lake.read_or_empty(TENDERS), RECORD_ORDER, "records")
+    inserted = insert_and_quarantine(lake, unseen, rejected)
 
     # Going by the catalogue, not by this run's inserts, completes a run that stopped here.
     loaded = lake.read(TENDERS).select("tender_id", "reg_number", "record_id")
-    winners = accepted.dropDuplicates(["record_id"]).join(loaded, ["record_id", "reg_number"])
+    listings = accepted.select("record_id", "reg_number", "attached_files").distinct()
+    winners = listings.join(loaded, ["record_id", "reg_number"])
     files = catalog.listed_files(winners, "tender_id", "reg_number")
     documents = lake.insert(DOCUMENTS, catalog.new_documents(files, lake.read_or_empty(DOCUMENTS)))
 
@@ -130,7 +141,8 @@ def search_and_load(
     """
     lake = Lake(spark, input_dir, output_dir)
     prepared = checked_searches(lake, request.to_frame(spark) if request else searches)
-    records = _accepted_records(lake, as_of).dropDuplicates(["record_id"])
+    accepted, rejected = _cleaned_feed(lake, as_of)
+    records = accepted.dropDuplicates(["record_id"])
     hits = match_searches(records, prepared, lake.dimensions, as_of, row_id="record_id")
     found = hits.groupBy("reg_number", *RECORD_ORDER).agg(
         F.count("*").alias("search_count"), F.min("search_id").alias("first_search_id")
@@ -138,8 +150,8 @@ def search_and_load(
     firsts = keep_first(found, ["reg_number"], RECORD_ORDER).drop("reg_number", "fetched_at")
     firsts = materialize(firsts)
     winners = records.join(firsts, "record_id", "left_semi")
-    stored = lake.read_or_empty(TENDERS)
-    inserted = lake.insert(TENDERS, catalog.new_tenders(winners, stored, RECORD_ORDER, "search"))
+    unseen = catalog.new_tenders(winners, lake.read_or_empty(TENDERS), RECORD_ORDER, "search")
+    inserted = insert_and_quarantine(lake, unseen, rejected)
     return inserted.join(firsts, "record_id").select(
         *("reg_number", "record_id", "tender_name", "price", "stage_id"),
         *("search_count", "first_search_id"),
@@ -161,8 +173,8 @@ def upsert_amended_tenders(
     """
     lake = Lake(spark, input_dir, output_dir)
     stored = lake.read_or_empty(TENDERS)
-    accepted = TENDERS.conform(_accepted_records(lake, as_of)).drop("tender_id")
-    latest = keep_last(accepted, ["reg_number"], RECORD_ORDER)
+    accepted, _ = _cleaned_feed(lake, as_of)
+    latest = keep_last(accepted.drop("attached_files"), ["reg_number"], RECORD_ORDER)
     latest = materialize(latest.join(catalog.stored_numbers(stored), "reg_number", "left"))
     is_new = F.col("tender_id").isNull()
     inserts = catalog.as_tenders(latest.where(is_new), stored, "upsert")

@@ -8,6 +8,7 @@ from tenderlake.functions.paths import DETAIL_MARK, documents_url, page_kind
 from tenderlake.operators import extraction
 from tenderlake.operators.assembly import FETCH_ORDER, page_records, wanted_detail_url
 from tenderlake.operators.extraction import CONTRACT_TERMS, LAYOUT_44, LAYOUT_223
+from tenderlake.operators.skew import pick_bulky
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import CARD_FIELDS, CURRENT_PAGES, DETAIL_FIELDS, PAGES
@@ -47,7 +48,8 @@ def latest_pages(spark: SparkSession, input_dir: str, output_dir: str | None = N
             *("current.fetch.fetch_id", "current.fetch.fetched_at", "current.html_sha256"),
         )
     )
-    lake.replace(CURRENT_PAGES, pages.join(report.select("fetch_id", "page_kind"), "fetch_id"))
+    current = pick_bulky(pages, report.select("fetch_id", "page_kind"), "fetch_id")
+    lake.replace(CURRENT_PAGES, current)
     return report
 
 

@@ -13,7 +13,7 @@ from tenderlake.functions import fields
 from tenderlake.functions.dates import utc_date
 from tenderlake.functions.text import null_if_empty
 from tenderlake.operators import cleaning
-from tenderlake.operators.catalog import stored_numbers
+from tenderlake.operators.catalog import number_census, stored_numbers
 from tenderlake.operators.cleaning import RECORD_ORDER, CleaningStep
 from tenderlake.operators.sequences import greatest, with_preceding
 from tenderlake.sources.folders import materialize
@@ -35,14 +35,14 @@ def _per_record(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 def clean_card_fields(spark: SparkSession, input_dir: str) -> DataFrame:
     """Type the card fields of each record: number, price, dates and the stage's usual name."""
-    typed = cleaning.type_card_fields(Lake(spark, input_dir).read(RAW_TENDERS))
+    typed = cleaning.type_card_fields(Lake(spark, input_dir).read_parallel(RAW_TENDERS))
     return _per_record(typed, "reg_number", "price", "placement_date", "end_date", "stage")
 
 
 def resolve_law_and_method(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reconcile each record's law and method fields and resolve them to their ids."""
     lake = Lake(spark, input_dir)
-    resolved = cleaning.resolve_method(lake.read(RAW_TENDERS), lake.dimensions)
+    resolved = cleaning.resolve_method(lake.read_parallel(RAW_TENDERS), lake.dimensions)
     law_id = lake.dimensions.law_id(F.col("law")).alias("law_id")
     return _per_record(resolved, "law", law_id, "method_name", "method_extended", "method_id")
 
@@ -51,7 +51,7 @@ def derive_deadlines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn free-text deadlines into days to perform, beside the figure of the legacy rule."""
     texts = F.col("deadline"), F.col("date_summing_up")
     return _per_record(
-        Lake(spark, input_dir).read(RAW_TENDERS),
+        Lake(spark, input_dir).read_parallel(RAW_TENDERS),
         fields.deadline_days(*texts).alias("deadline_days"),
         fields.legacy_deadline_days(*texts).alias("legacy_days"),
     )
@@ -59,7 +59,7 @@ def derive_deadlines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def derive_contract_security(spark: SparkSession, input_dir: str) -> DataFrame:
     """Express contract security in per cent of the price, beside the figure of the legacy rule."""
-    records = Lake(spark, input_dir).read(RAW_TENDERS)
+    records = Lake(spark, input_dir).read_parallel(RAW_TENDERS)
     terms = F.col("contract_enforcement"), F.col("price")
     return _per_record(
         records.withColumn("price", fields.parse_price("price")),
@@ -76,7 +76,7 @@ def quarantine_bad_records(
     Records are written as they came. Each rejected one has a single reason, the first that applies.
     """
     lake = Lake(spark, input_dir, output_dir)
-    records = lake.read(RAW_TENDERS).distinct()
+    records = lake.read_parallel(RAW_TENDERS).distinct()
     judged = cleaning.validate_records(records, lake.dimensions).select("raw.*", "reject_reason")
     judged = materialize(judged)
     lake.replace(ACCEPTED_RECORDS, judged.where(F.col("reject_reason").isNull()))
@@ -117,7 +117,7 @@ def unmapped_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     }
     labels = F.create_map(*[part for kind, label in unmapped.items() for part in (F.lit(kind), label)])
     return (
-        cleaning.resolve_method(lake.read(RAW_TENDERS), dimensions)
+        cleaning.resolve_method(lake.read_parallel(RAW_TENDERS), dimensions)
         .withColumn("stage", fields.canonical_stage("stage"))
         .select("record_id", "reg_number", "fetched_at", F.explode(labels).alias("label_kind", "label_text"))
         .where(F.col("label_text").isNotNull())
@@ -137,7 +137,7 @@ def load_funnel_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
     lake = Lake(spark, input_dir)
     reason, records, rows = F.col("reject_reason"), F.col("records"), F.col("rows")
     per_number_and_day = (
-        cleaning.validate_records(lake.read(RAW_TENDERS), lake.dimensions)
+        cleaning.validate_records(lake.read_parallel(RAW_TENDERS), lake.dimensions)
         .groupBy(*RECORD_ORDER, reason, F.when(reason.isNull(), F.col("reg_number")).alias("reg_number"))
         .agg(F.count("*").alias("copies"))
         .groupBy("reg_number", utc_date("fetched_at").alias("fetch_date"), reason)
@@ -176,8 +176,8 @@ def tender_amendments(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A value is compared with the last readable one before it, so a gap is never an amendment.
     """
-    records = Lake(spark, input_dir).read(RAW_TENDERS)
-    typed = cleaning.type_card_fields(records.where(fields.first_number("reg_number").isNotNull()))
+    records = Lake(spark, input_dir).read_parallel(RAW_TENDERS)
+    typed = cleaning.type_card_fields(records.where(fields.has_number(F.col("reg_number"))))
     last_known = {
         f"last_{name}": greatest(F.when(F.col(name).isNotNull(), F.struct(*RECORD_ORDER, name)))
         for name in ("price", "end_date")
@@ -185,7 +185,7 @@ def tender_amendments(spark: SparkSession, input_dir: str) -> DataFrame:
     scrapes = _per_record(typed, "reg_number", "fetched_at", "price", "end_date")
     old_price, old_end_date = F.col("last_price.price"), F.col("last_end_date.end_date")
     return (
-        with_preceding(scrapes, ["reg_number"], RECORD_ORDER, last_known, census=typed)
+        with_preceding(scrapes, ["reg_number"], RECORD_ORDER, last_known, number_census(records))
         .select(
             *("record_id", "reg_number", "fetched_at"),
             old_price.alias("old_price"),

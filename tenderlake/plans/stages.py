@@ -34,7 +34,7 @@ def _due_tenders(lake: Lake, as_of: datetime) -> DataFrame:
 
 
 def _sightings(lake: Lake) -> DataFrame:
-    return stages.sightings(lake.read(OBSERVATIONS), lake.dimensions)
+    return stages.sightings(lake.read_parallel(OBSERVATIONS), lake.dimensions)
 
 
 def _sighting() -> Column:
@@ -154,13 +154,14 @@ def latest_stage_observation(spark: SparkSession, input_dir: str) -> DataFrame:
 def stage_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and write the periods that each number spent in each stage."""
     lake = Lake(spark, input_dir, output_dir)
-    return lake.replace(STAGE_HISTORY, stages.stage_periods(_sightings(lake)))
+    periods = stages.stage_periods(lake.read_parallel(OBSERVATIONS), lake.dimensions)
+    return lake.replace(STAGE_HISTORY, periods)
 
 
 def stage_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the moves between stages, with the exact median and 90th percentile of the stay before."""
-    move = ["from_stage_id", "to_stage_id"]
-    periods = stages.stage_periods(_sightings(Lake(spark, input_dir)))
+    lake, move = Lake(spark, input_dir), ["from_stage_id", "to_stage_id"]
+    periods = stages.stage_periods(lake.read_parallel(OBSERVATIONS), lake.dimensions)
     moves = materialize(
         periods.where(F.col("next_stage_id").isNotNull()).select(
             "reg_number",

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.functions import paths
 from tenderlake.operators import attachments, catalog, office
 from tenderlake.operators.skew import salted_join
@@ -45,31 +46,33 @@ def numbers_awaiting_files(lake: Lake) -> DataFrame:
 def links_of_numbers(lake: Lake, numbers: DataFrame) -> DataFrame:
     """The distinct links of these numbers, with the numbers' other columns."""
     raw_links = lake.read(LINKS)
-    links, census = attachments.distinct_links(raw_links), attachments.link_numbers(raw_links)
+    links, census = attachments.distinct_links(raw_links), catalog.number_census(raw_links)
     return catalog.join_by_number(links, numbers, census=census)
 
 
 def write_files(
-    lake: Lake, files: DataFrame, found: DataFrame, problems: DataFrame, prefix: str
-) -> DataFrame:
-    """Write the `content` that `found` has for each file, and return the files written.
-
-    Failed writes are recorded in attachment_problems, together with the given problems.
-    """
-    planned = materialize(files.drop("size_bytes", "sha256", "first_seen"))
+    lake: Lake, files: DataFrame, found: DataFrame, prefix: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write the `content` that `found` has for each file. Returns the stored, and the problems."""
     # The hint keeps the bytes from being sorted or broadcast.
     loaded = salted_join(
-        planned.hint("shuffle_hash"),
+        files.drop("first_seen").hint("shuffle_hash"),
         found.select("file_id", "content"),
         ["file_id"],
-        spread_by=["reg_number", "file_name"],
-        census=planned,
+        spread_by=STORED_FILES.key,
+        census=files,
     )
     doc_path = paths.document_path("reg_number", "file_name", prefix)
     written = write_objects(loaded.withColumn("doc_path", doc_path), lake.output_dir)
+    stored = written.where(F.col("error").isNull()).select(STORED_FILES.columns)
     failed = written.where(F.col("error").isNotNull()).withColumn("problem", F.lit(FAILED_WRITE))
-    lake.insert_missing(ATTACHMENT_PROBLEMS, problems.unionByName(failed, allowMissingColumns=True))
-    return written.where(F.col("error").isNull()).select(STORED_FILES.columns)
+    return stored, failed
+
+
+def record_problems(lake: Lake, files: DataFrame, failed_writes: DataFrame) -> None:
+    """Add the files that could not be stored, for whatever reason, to attachment_problems."""
+    problems = attachments.problem_files(files).unionByName(failed_writes, allowMissingColumns=True)
+    lake.insert_missing(ATTACHMENT_PROBLEMS, problems)
 
 
 def _open_downloads(lake: Lake, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,19 +83,28 @@ def _open_downloads(lake: Lake, links: DataFrame) -> tuple[DataFrame, DataFrame]
     return attachments.tender_files(links, found, "left"), found
 
 
-def _register(lake: Lake, stored: DataFrame, prefix: str) -> None:
-    titled = stored.withColumnRenamed("file_name", "title")
-    lake.insert_missing(CONVERSION_QUEUE, catalog.unconverted_docs(titled, prefix))
-    lake.insert(DOCUMENTS, catalog.new_documents(titled, lake.read_or_empty(DOCUMENTS), prefix))
+def _store(
+    lake: Lake, chosen: DataFrame, files: DataFrame, found: DataFrame, prefix: str
+) -> DataFrame:
+    """Write and register the files chosen from `files`, and note the problems of the others."""
+    stored, failed = write_files(lake, materialize(chosen), found, prefix)
+    titled, documents = stored.withColumnRenamed("file_name", "title"), lake.read_or_empty(DOCUMENTS)
+    candidates = lake.read_or_empty(CONVERSION_QUEUE).union(CONVERSION_QUEUE.conform(titled))
+    all_files = documents.union(DOCUMENTS.conform(titled))
+    queue = catalog.unconverted_docs(candidates.distinct(), all_files, "tender_id")
+    together(
+        lake.spark,
+        lambda: record_problems(lake, files, failed),
+        lambda: lake.replace(CONVERSION_QUEUE, queue),
+    )
+    lake.insert(DOCUMENTS, catalog.new_documents(titled, documents, prefix))
+    return stored
 
 
 def store_links(lake: Lake, links: DataFrame, prefix: str = DOCUMENT_PREFIX) -> DataFrame:
     """Store and register what distinct links with a tender_id lead to. Returns the stored files."""
     files, found = _open_downloads(lake, links)
-    sound, problems = attachments.storable_files(files), attachments.problem_files(files)
-    stored = write_files(lake, sound, found, problems, prefix)
-    _register(lake, stored, prefix)
-    return stored
+    return _store(lake, attachments.storable_files(files), files, found, prefix)
 
 
 def store_attachments(
@@ -154,8 +166,9 @@ def convert_doc_to_docx(
     docs = _docs_with_sibling_state(lake, sound)
 
     # Each distinct file is converted once, however many tenders have it.
-    sources = found.join(docs.where(~F.col("has_sibling")).select("file_id").distinct(), "file_id")
-    converted = materialize(office.convert(sources.select("file_id", "content"), converter))
+    wanted = docs.where(~F.col("has_sibling")).select("file_id").distinct()
+    sources = found.select("file_id", "content").join(wanted, "file_id", "left_semi")
+    converted = materialize(office.convert(sources, converter))
     outcome = (
         F.when(F.col("has_sibling"), "has_sibling")
         .when(F.col("error").isNotNull(), "unreadable")
@@ -170,14 +183,8 @@ def convert_doc_to_docx(
     siblings = docs.where(F.col("outcome") == "converted")
     siblings = siblings.withColumns({"file_id": copy_id, "file_name": F.col("docx_name")})
     originals = sound.where(F.col("waiting") | paths.is_doc("file_name"))
-    stored = write_files(
-        lake,
-        originals.unionByName(siblings.select(sound.columns)),
-        found.unionByName(converted.withColumn("file_id", copy_id), allowMissingColumns=True),
-        attachments.problem_files(files),
-        prefix,
-    )
-    _register(lake, stored, prefix)
+    found = found.unionByName(converted.withColumn("file_id", copy_id), allowMissingColumns=True)
+    stored = _store(lake, originals.union(siblings.select(sound.columns)), files, found, prefix)
 
     copies = stored.withColumnsRenamed({"file_name": "docx_name", "doc_path": "docx_path"})
     unwritten = (F.col("outcome") == "converted") & F.col("docx_path").isNull()

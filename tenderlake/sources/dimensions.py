@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.text import WHITE_SPACE
 from tenderlake.sources.schemas import LAWS, METHOD_CODES, METHODS, STAGES, Table
+from tenderlake.vocabulary import STAGE_ALIASES
 
 MAX_DIMENSION_ROWS = 1_000
 
@@ -72,7 +73,10 @@ class Dimensions:
         return _lookup(self.stages, stage_id, "string")
 
     def stage_id(self, stage: Column) -> Column:
-        return _lookup({name: key for key, name in reversed(self.stages.items())}, stage, "bigint")
+        """The id of a stage under either of its spellings."""
+        ids = {name: key for key, name in reversed(self.stages.items())}
+        aliases = {alias: ids.get(name) for alias, name in STAGE_ALIASES.items()}
+        return _lookup(ids | aliases, stage, "bigint")
 
     def method_family(self, method_id: Column) -> Column:
         return _lookup(self.method_families, method_id, "string")

@@ -11,6 +11,7 @@ as it was, and nothing is ever deleted. One job at a time may write a table.
 """
 
 import re
+import threading
 from functools import cached_property
 from itertools import takewhile
 
@@ -40,10 +41,12 @@ class Lake:
         self.spark = spark
         self.input_dir = str(input_dir)
         self._output_dir = output_dir and str(output_dir)
+        self._naming = threading.Lock()
 
     @property
     def output_dir(self) -> str:
-        self._output_dir = self._output_dir or folders.scratch_folder(self.spark, "output")
+        with self._naming:
+            self._output_dir = self._output_dir or folders.scratch_folder(self.spark, "output")
         return self._output_dir
 
     @cached_property
@@ -59,10 +62,10 @@ class Lake:
         if not paths:
             raise FileNotFoundError(f"There is no table {table.name} in {self.input_dir}.")
         settled = list(takewhile(lambda path: not path.endswith("-merge"), paths))
-        rows = self._scan(table.ddl, settled)
+        rows = self._scan(table.ddl, *settled)
         if settled == paths:
             return rows
-        changes = self._scan(f"{table.ddl}, removed boolean", paths[len(settled) :])
+        changes = self._scan(f"{table.ddl}, removed boolean", *paths[len(settled) :])
         changes = keep_last(changes, table.key, ["_metadata.file_path"])
         unchanged = rows.join(changes, list(table.key), "left_anti").select(table.columns)
         return unchanged.union(changes.where(F.col("removed").isNull()).select(table.columns))
@@ -79,22 +82,30 @@ class Lake:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
-        return self._write(table, table.conform(rows), "snapshot")
+        return self._scan(table.ddl, self._write(table, table.conform(rows), "snapshot"))
 
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back."""
-        self._carry_over(table)
-        return self._write(table, table.conform(rows), "insert")
+        rows = table.conform(rows)
+        if not self._is_only_input(table):
+            return self._scan(table.ddl, self._write(table, rows, "insert"))
+        flagged = rows.withColumn("inserted", F.lit(True))
+        both = self.read(table).unionByName(flagged, allowMissingColumns=True)
+        written = self._scan(f"{table.ddl}, inserted boolean", self._write(table, both, "snapshot"))
+        return written.where("inserted").drop("inserted")
 
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add one row for each key that the table lacks, so that doing it again adds nothing."""
         key = list(table.key)
-        missing = rows.dropDuplicates(key).join(self.read_or_empty(table), key, "left_anti")
+        missing = rows.dropDuplicates(key)
+        if self.exists(table):
+            missing = missing.join(self.read(table), key, "left_anti")
         return self.insert(table, missing)
 
     def merge(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add or replace rows by key and remove others, writing only what changes."""
-        self._carry_over(table)
+        if self._is_only_input(table):
+            self.compact(table)
         changes = table.conform(rows)
         if removed is not None:
             tombstones = table.conform(removed).withColumn("removed", F.lit(True))
@@ -107,20 +118,19 @@ class Lake:
         """Write the table as one snapshot. The folders before it are then no longer read."""
         return self.replace(table, self.read(table))
 
-    def _carry_over(self, table: Table) -> None:
-        """Before a table's first change, copy its input rows, so that the output stands alone."""
-        if not self._current_folders(self.output_dir, table) and self.exists(table):
-            self.compact(table)
+    def _is_only_input(self, table: Table) -> bool:
+        """Whether a change must bring the input's rows along, for the output to stand alone."""
+        return not self._current_folders(self.output_dir, table) and self.exists(table)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
         names = self._folder_names(self.output_dir, table)
         number = int(names[-1].split("-")[0]) + 1 if names else 1
         path = f"{self.output_dir}/{table.name}/{number:08d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(list(table.partition_by)).parquet(path)
-        return self._scan(table.ddl, [path])
+        return path
 
-    def _scan(self, ddl: str, paths: list[str]) -> DataFrame:
+    def _scan(self, ddl: str, *paths: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(*paths)
 
     def _paths(self, table: Table) -> list[str]:

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
 
@@ -29,9 +28,9 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in this table's shape: other columns are dropped, missing ones are null."""
         present = set(rows.columns)
-        return rows.select(
+        return rows.selectExpr(
             [
-                (F.col(name) if name in present else F.lit(None)).cast(data_type).alias(name)
+                f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
                 for name, data_type in self.types.items()
             ]
         )
@@ -276,8 +275,8 @@ STORED_FILES = Table(
 )
 CONVERSION_QUEUE = Table(
     "conversion_queue",
-    _strings("reg_number", "title", "docx_title", "source_path", "target_path"),
-    key=("reg_number", "title"),
+    {"tender_id": "bigint", **_strings("title", "doc_path")},
+    key=("tender_id", "title"),
 )
 NUMBER_FILTER = Table(
     "known_number_filter",

@@ -2,15 +2,22 @@
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.operators import attachments, catalog
 from tenderlake.operators.attachments import DOWNLOAD_ORDER
-from tenderlake.plans.storing import links_of_numbers, numbers_awaiting_files, write_files
+from tenderlake.plans.storing import (
+    links_of_numbers,
+    numbers_awaiting_files,
+    record_problems,
+    write_files,
+)
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import AWAITED_LINKS, DOCUMENTS, DOWNLOADED_FILES, STORED_FILES
@@ -21,41 +28,58 @@ _FILE_KEY = list(STORED_FILES.key)
 _DIGESTS_PER_BATCH = 10_000
 
 
+def _hold(lake: Lake, links: DataFrame, downloads: DataFrame) -> None:
+    """Unpack and keep the batch's files: one that loses its name to another may get it back."""
+    held = lake.read_or_empty(DOWNLOADED_FILES).where(F.col("member_pos") == 0)
+    payloads = attachments.linked_payloads(links, downloads).join(held, "download_id", "left_anti")
+    lake.insert(DOWNLOADED_FILES, attachments.contents(payloads, with_content=True))
+
+
+def _touched_numbers(links: DataFrame, downloads: DataFrame) -> DataFrame:
+    touched = attachments.join_to_links(links, downloads.select("url").distinct(), how="left_semi")
+    return materialize(touched.select("reg_number").distinct())
+
+
 def _current_contents(lake: Lake) -> DataFrame:
-    """What the latest download of each URL holds. The bytes themselves are not read."""
-    held = lake.read(DOWNLOADED_FILES).drop("content")
-    latest = held.groupBy("url").agg(F.max_by("download_id", F.struct(*DOWNLOAD_ORDER)).alias("download_id"))
-    return held.join(latest.select("download_id"), "download_id")
+    """What the latest download of each URL holds, and the Parquet file that it is `held_in`."""
+    held = lake.read(DOWNLOADED_FILES).withColumn("held_in", F.col("_metadata.file_path"))
+    latest = F.max_by("download_id", F.struct(*DOWNLOAD_ORDER)).alias("download_id")
+    return held.drop("content").join(held.groupBy("url").agg(latest), "download_id", "left_semi")
 
 
 def _bytes_for(lake: Lake, files: DataFrame) -> DataFrame:
-    """Held files that include these. Usually all come from this batch, and the scan skips the rest."""
-    oldest = files.agg(F.min("download_id")).first()[0]
-    return lake.read(DOWNLOADED_FILES).where(F.col("download_id") >= F.lit(oldest))
+    """Only those parts of the held downloads that have the bytes of these files.
 
+    The list of parts is never longer than the listing that Spark keeps of the table anyway.
+    """
+    parts = [row.held_in for row in files.select("held_in").distinct().collect()]
+    return lake.read(DOWNLOADED_FILES).where(F.col("_metadata.file_path").isin(parts))
 
-def _store_batch(lake: Lake, downloads: DataFrame, prefix: str) -> None:
-    links = lake.read(AWAITED_LINKS)
-    # Bytes are kept because a file that loses its name to another may get it back later.
-    arrived = attachments.contents(attachments.linked_payloads(links, downloads), with_content=True)
-    lake.insert_missing(DOWNLOADED_FILES, arrived)
 
-    touched = attachments.join_to_links(links, downloads.select("url").distinct(), how="left_semi")
-    numbers = touched.select("reg_number").distinct()
+def _store_batch(lake: Lake, links: DataFrame, prefix: str, downloads: DataFrame) -> None:
+    """Decide afresh the files of the numbers that the batch touches, and write what differs."""
+    _, numbers = together(
+        lake.spark,
+        lambda: _hold(lake, links, downloads),
+        lambda: _touched_numbers(links, downloads),
+    )
     their_links = catalog.join_by_number(links, numbers, "left_semi")
     files = materialize(attachments.tender_files(their_links, _current_contents(lake), census=links))
-    wanted = attachments.storable_files(files, "download_id")
-    before = lake.read_or_empty(STORED_FILES)
+    wanted, before = attachments.storable_files(files, "held_in"), lake.read_or_empty(STORED_FILES)
     changed = materialize(wanted.join(before, [*_FILE_KEY, "sha256"], "left_anti"))
-    written = write_files(lake, changed, _bytes_for(lake, changed), attachments.problem_files(files), prefix)
+    stored, failed = write_files(lake, changed, _bytes_for(lake, changed), prefix)
 
-    theirs = catalog.join_by_number(before.withColumn("title", F.col("file_name")), numbers, "left_semi")
-    superseded = materialize(theirs.join(wanted, _FILE_KEY, "left_anti"))
+    theirs = before.withColumn("title", F.col("file_name"))
+    theirs = catalog.join_by_number(theirs, numbers, "left_semi", census=links)
+    superseded = theirs.join(wanted, _FILE_KEY, "left_anti")
+    superseded, _ = together(
+        lake.spark, lambda: materialize(superseded), lambda: record_problems(lake, files, failed)
+    )
     documents = lake.read_or_empty(DOCUMENTS)
-    added = catalog.new_documents(written.withColumnRenamed("file_name", "title"), documents, prefix)
+    added = catalog.new_documents(stored.withColumnRenamed("file_name", "title"), documents, prefix)
     lake.merge(DOCUMENTS, added, documents.join(superseded, ["tender_id", "title"], "left_semi"))
     # This table says what is left to do, so it changes last.
-    lake.merge(STORED_FILES, written, superseded)
+    lake.merge(STORED_FILES, stored, superseded)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +119,9 @@ def stream_store_attachments(
     lake = Lake(downloads.sparkSession, input_dir, output_dir)
     if not lake.exists(AWAITED_LINKS):
         lake.replace(AWAITED_LINKS, links_of_numbers(lake, numbers_awaiting_files(lake)))
-    good, interval = downloads.where(attachments.is_good_download()), every if keep_running else None
-    run_batches(good, lake, "store_attachments", lambda batch: _store_batch(lake, batch, prefix), interval)
+    store = partial(_store_batch, lake, lake.read(AWAITED_LINKS), prefix)
+    good = downloads.where(attachments.is_good_download())
+    run_batches(good, lake, "store_attachments", store, every if keep_running else None)
     return (
         lake.read_or_empty(STORED_FILES)
         .repartition("reg_number")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.functions.dates import hour_start
 from tenderlake.functions.fields import first_number
 from tenderlake.functions.paths import page_kind
@@ -22,28 +23,26 @@ from tenderlake.vocabulary import DEFAULT_AS_OF
 _PAGE_STREAM = "page_stream"
 
 
-def _remember(lake: Lake, pages: DataFrame) -> None:
-    """Keep the batch's cards and details, since either may wait for the other without limit."""
+def _cards_and_details(pages: DataFrame) -> DataFrame:
+    """One row per loadable card and, with no card_pos, one per page read as a detail page."""
     cards = extraction.result_cards(pages).withColumn("number", first_number("reg_number"))
-    lake.insert_missing(SEEN_CARDS, cards.where(wanted_detail_url().isNotNull()).dropna(subset="number"))
-    details = keep_last(extraction.details_in_both_layouts(pages), ["url"], FETCH_ORDER)
-    lake.insert_missing(SEEN_DETAILS, details)
+    cards = cards.where(wanted_detail_url().isNotNull() & F.col("number").isNotNull())
+    return cards.unionByName(extraction.details_in_both_layouts(pages), allowMissingColumns=True)
 
 
-def _affected_cards(lake: Lake, pages: DataFrame) -> DataFrame:
+def _affected_cards(seen: DataFrame, cards: DataFrame, details: DataFrame) -> DataFrame:
     """All cards ever seen of the numbers for which the batch brings a card or a detail page."""
-    cards = lake.read(SEEN_CARDS)
-    listed = cards.select("fetch_id", "number").distinct().join(pages, "fetch_id", "left_semi")
-    leads = cards.select(F.col("detail_url").alias("url"), "number").distinct()
-    fetched = pages.select("url").distinct()
-    detailed = salted_join(leads, fetched, ["url"], "left_semi", spread_by=["number"])
-    numbers = listed.select("number").union(detailed.select("number")).distinct()
-    return materialize(salted_join(cards, numbers, ["number"], "left_semi", spread_by=CARD_KEY))
+    urls = details.select(F.col("url").alias("detail_url")).distinct()
+    detailed = salted_join(seen, urls, ["detail_url"], "left_semi", spread_by=CARD_KEY)
+    numbers = cards.select("number").union(detailed.select("number")).distinct()
+    return materialize(salted_join(seen, numbers, ["number"], "left_semi", spread_by=CARD_KEY))
 
 
 def _revise(lake: Lake, cards: DataFrame, as_of: datetime) -> None:
     """Decide these cards' numbers afresh, and add, revise or withdraw this stream's rows."""
-    records = clean_records(join_details(cards, lake.read(SEEN_DETAILS)), lake.dimensions, as_of)
+    urls = cards.select(F.col("detail_url").alias("url")).distinct()
+    details = lake.read(SEEN_DETAILS).join(urls, "url", "left_semi")
+    records = clean_records(join_details(cards, details), lake.dimensions, as_of)
     is_rejected = F.col("reject_reason").isNotNull()
     best = keep_first(records.drop("raw"), ["reg_number"], [is_rejected, *CARD_ORDER])
 
@@ -76,11 +75,18 @@ def stream_load_from_pages(
     lake = Lake(pages.sparkSession, input_dir, output_dir)
 
     def load(batch: DataFrame) -> None:
-        _remember(lake, batch)
-        _revise(lake, _affected_cards(lake, batch), as_of)
-
-    good = pages.where(extraction.is_good_fetch())
-    run_batches(good, lake, _PAGE_STREAM, load, every if keep_running else None)
+        is_card = F.col("card_pos").isNotNull()
+        cards, details = batch.where(is_card), SEEN_DETAILS.conform(batch.where(~is_card))
+        # Both are kept, since either may wait for the other without limit.
+        together(
+            lake.spark,
+            lambda: lake.insert_missing(SEEN_CARDS, cards),
+            lambda: lake.insert_missing(SEEN_DETAILS, keep_last(details, ["url"], FETCH_ORDER)),
+        )
+        _revise(lake, _affected_cards(lake.read(SEEN_CARDS), cards, details), as_of)
+
+    extracted = _cards_and_details(pages)
+    run_batches(extracted, lake, _PAGE_STREAM, load, every if keep_running else None)
     added = lake.read_or_empty(TENDERS).where(F.col("loaded_by") == _PAGE_STREAM)
     return added.select(*TENDER_FIELDS, *CARD_KEY)
 

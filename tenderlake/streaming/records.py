@@ -14,9 +14,10 @@ from tenderlake.operators import catalog, search
 from tenderlake.operators.cleaning import clean_records, separate_rejects
 from tenderlake.operators.keys import keep_first
 from tenderlake.operators.skew import salted_join
+from tenderlake.plans.loading import insert_and_quarantine
 from tenderlake.plans.search import checked_searches
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import REJECTED_RECORDS, SEARCH_ALERTS, TENDER_FIELDS, TENDERS
+from tenderlake.sources.schemas import SEARCH_ALERTS, TENDER_FIELDS, TENDERS
 from tenderlake.streaming.runner import run_batches
 from tenderlake.vocabulary import BIDDING, STANDING_PHRASES
 
@@ -47,9 +48,9 @@ def stream_standing_search_load(
 
     def load(batch: DataFrame) -> None:
         accepted, rejected = separate_rejects(batch)
-        lake.insert_missing(REJECTED_RECORDS, rejected)
         hits, stored = accepted.where(is_hit), lake.read_or_empty(TENDERS)
-        lake.insert(TENDERS, catalog.new_tenders(hits, stored, ["record_id"], _STANDING_SEARCH))
+        unseen = catalog.new_tenders(hits, stored, ["record_id"], _STANDING_SEARCH)
+        insert_and_quarantine(lake, unseen, rejected)
 
     cleaned = clean_records(records, lake.dimensions, fetched_at)
     run_batches(cleaned, lake, _STANDING_SEARCH, load, every if keep_running else None)

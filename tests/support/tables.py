@@ -129,17 +129,17 @@ def settings(spark, values):
 
 
 @contextmanager
-def stopped_before(table, kind, after=0):
+def stopped_before(table, method, after=0):
     """Expect the enclosed job to be stopped just before a write, letting `after` such pass."""
-    write, passed = Lake._write, []
+    write, passed = getattr(Lake, method), []
 
-    def write_or_stop(lake, written, rows, written_kind):
-        if (written.name, written_kind) == (table.name, kind):
+    def write_or_stop(lake, written, *rows):
+        if written == table:
             if len(passed) == after:
                 raise InterruptedError("stopped by the test")
             passed.append(written)
-        return write(lake, written, rows, written_kind)
+        return write(lake, written, *rows)
 
-    with mock.patch.object(Lake, "_write", write_or_stop):
+    with mock.patch.object(Lake, method, write_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

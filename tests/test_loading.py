@@ -128,8 +128,9 @@ def test_own_cleaning_steps_run_in_their_place(spark, awkward):
         CleaningStep(STAGE_STEP + 1, lambda rows: rows.withColumn("price", F.col("price") * 2)),
         CleaningStep(CARD_STEP - 1, lambda rows: rows.withColumn("price", F.lit("1,5 ₽"))),
     ]
-    repriced = [{**row, "price": "3"} for row in awkward.rows(RAW_TENDERS)]
-    expected = awkward.sql(records_sql.NORMALIZE_RECORDS, (RAW_TENDERS, repriced))
+    repriced = [{**row, "price": "1,5"} for row in awkward.rows(RAW_TENDERS)]
+    doubled = f"SELECT * REPLACE (price * 2 AS price) FROM ({records_sql.NORMALIZE_RECORDS})"
+    expected = awkward.sql(doubled, (RAW_TENDERS, repriced))
     assert_same(record_jobs.normalize_records(spark, awkward.path, extra_steps=steps), expected)
 
 

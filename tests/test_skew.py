@@ -37,7 +37,7 @@ def test_a_hot_key_is_spread_and_a_large_lookup_is_not_broadcast(rows, monkeypat
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     joined = skew.broadcast_or_salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by=["id"])
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
-    assert len(skew.hot_keys(rows, ["key"])) == 1
+    assert len(skew.hot_keys(rows, "key")) == 1
     assert tasks.agg(F.max("count")).first()[0] < 500
 
 
