@@ -48,20 +48,23 @@ def numbered_documents(documents: DataFrame, tenders: DataFrame, how: str = "inn
     return salted_join(documents, numbers, ["tender_id"], how, spread_by=["document_id"])
 
 
-def as_tenders(records: DataFrame, tenders: DataFrame, loaded_by: str) -> DataFrame:
-    """Cleaned records, one per number, as rows to add to `tenders`."""
-    stamped = records.withColumns({"loaded_by": F.lit(loaded_by), "updated_at": F.col("fetched_at")})
-    return with_new_ids(stamped, "tender_id", tenders, ["reg_number"])
+def first_unseen(accepted: DataFrame, tenders: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first accepted record of each number that the catalogue lacks."""
+    stored_columns = [name for name in accepted.columns if name in TENDERS.types]
+    winners = keep_first(accepted.select(stored_columns), ["reg_number"], order)
+    return winners.join(stored_numbers(tenders), "reg_number", "left_anti")
 
 
-def new_tenders(
-    accepted: DataFrame, tenders: DataFrame, order: Sequence[str], loaded_by: str
+def as_tenders(
+    records: DataFrame, tenders: DataFrame, documents: DataFrame, loaded_by: str
 ) -> DataFrame:
-    """The first accepted record of each number that the catalogue lacks, as rows to add."""
-    stored_columns = [name for name in accepted.columns if name in TENDERS.types]
-    winners = keep_first(accepted.select(stored_columns), ["reg_number"], order)
-    unseen = winners.join(stored_numbers(tenders), "reg_number", "left_anti")
-    return as_tenders(unseen, tenders, loaded_by)
+    """Cleaned records, one per number, as rows to add to the catalogue.
+
+    An id that only orphaned documents still carry counts as used, or a new tender would adopt them.
+    """
+    used = tenders.select("tender_id").union(documents.select("tender_id"))
+    stamps = {"loaded_by": F.lit(loaded_by), "updated_at": F.col("fetched_at")}
+    return with_new_ids(records.withColumns(stamps), "tender_id", used, ["reg_number"])
 
 
 def listed_files(records: DataFrame, *columns: Column | str) -> DataFrame:

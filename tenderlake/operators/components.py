@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     passes = []
     for seed in count():
         contract = partial(_local_roots, seed=seed, chunk_size=chunk_size)
-        roots = edges.mapInArrow(contract, "node string, root string, rank bigint")
+        # Chunks depend on row order, so a repeated task may differ; write before shuffling.
+        roots = materialize(edges.mapInArrow(contract, "node string, root string, rank bigint"))
         roots = materialize(roots.withColumn("component", leader))
         passes.append(roots.select("node", "component").distinct())
         unsettled = roots.where(F.col("root") != F.col("component")).select("component", "root")

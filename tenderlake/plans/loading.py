@@ -4,6 +4,7 @@ Each decides what to write by comparing its input with the catalogue as it stand
 again, after success or after a stop at any point, therefore loses and doubles nothing.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,13 +42,23 @@ def _cleaned_feed(lake: Lake, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     return separate_rejects(materialize(cleaned))
 
 
-def insert_and_quarantine(
-    lake: Lake, tenders: DataFrame, rejected: DataFrame, quarantine: Table = REJECTED_RECORDS
+def insert_unseen(
+    lake: Lake,
+    accepted: DataFrame,
+    rejected: DataFrame,
+    loaded_by: str,
+    order: Sequence[str] = RECORD_ORDER,
+    quarantine: Table = REJECTED_RECORDS,
 ) -> DataFrame:
-    """Add tenders to the catalogue and rejects to their quarantine. Returns the former, read back."""
+    """Insert the first accepted record of each new number and quarantine the rejected ones.
+
+    Returns the inserted tenders, as read back.
+    """
+    tenders, documents = lake.read_or_empty(TENDERS), lake.read_or_empty(DOCUMENTS)
+    unseen = catalog.first_unseen(accepted, tenders, order)
     inserted, _ = together(
         lake.spark,
-        lambda: lake.insert(TENDERS, tenders),
+        lambda: lake.insert(TENDERS, catalog.as_tenders(unseen, tenders, documents, loaded_by)),
         lambda: lake.insert_missing(quarantine, rejected),
     )
     return inserted
@@ -56,8 +67,7 @@ def insert_and_quarantine(
 def _load_pages(lake: Lake, as_of: datetime) -> DataFrame:
     cleaned = clean_records(page_records(lake.read_parallel(PAGES)), lake.dimensions, as_of)
     accepted, rejected = separate_rejects(materialize(cleaned))
-    unseen = catalog.new_tenders(accepted, lake.read_or_empty(TENDERS), CARD_ORDER, "pages")
-    return insert_and_quarantine(lake, unseen, rejected, REJECTED_CARDS)
+    return insert_unseen(lake, accepted, rejected, "pages", CARD_ORDER, REJECTED_CARDS)
 
 
 def load_tenders_from_pages(
@@ -110,8 +120,7 @@ def load_scraped_records(
     """
     lake = Lake(spark, input_dir, output_dir)
     accepted, rejected = _cleaned_feed(lake, as_of)
-    unseen = catalog.new_tenders(accepted, lake.read_or_empty(TENDERS), RECORD_ORDER, "records")
-    inserted = insert_and_quarantine(lake, unseen, rejected)
+    inserted = insert_unseen(lake, accepted, rejected, "records")
 
     # Going by the catalogue, not by this run's inserts, completes a run that stopped here.
     loaded = lake.read(TENDERS).select("tender_id", "reg_number", "record_id")
@@ -150,8 +159,7 @@ def search_and_load(
     firsts = keep_first(found, ["reg_number"], RECORD_ORDER).drop("reg_number", "fetched_at")
     firsts = materialize(firsts)
     winners = records.join(firsts, "record_id", "left_semi")
-    unseen = catalog.new_tenders(winners, lake.read_or_empty(TENDERS), RECORD_ORDER, "search")
-    inserted = insert_and_quarantine(lake, unseen, rejected)
+    inserted = insert_unseen(lake, winners, rejected, "search")
     return inserted.join(firsts, "record_id").select(
         *("reg_number", "record_id", "tender_name", "price", "stage_id"),
         *("search_count", "first_search_id"),
@@ -177,7 +185,8 @@ def upsert_amended_tenders(
     latest = keep_last(accepted.drop("attached_files"), ["reg_number"], RECORD_ORDER)
     latest = materialize(latest.join(catalog.stored_numbers(stored), "reg_number", "left"))
     is_new = F.col("tender_id").isNull()
-    inserts = catalog.as_tenders(latest.where(is_new), stored, "upsert")
+    documents = lake.read_or_empty(DOCUMENTS)
+    inserts = catalog.as_tenders(latest.where(is_new), stored, documents, "upsert")
 
     amendable = ("tender_name", "price", "end_date")
     scrapes = latest.where(~is_new).withColumn("tender_name", null_if_empty("tender_name"))

@@ -51,16 +51,25 @@ def _hashed(rows: DataFrame, tokens: Column) -> DataFrame:
     return hasher.transform(rows.withColumn("tokens", tokens))
 
 
+def _with_anchors(examples: DataFrame, width: int) -> DataFrame:
+    """Features, label and weight, plus two faint rows so that even one example or none can be fitted."""
+    anchor = F.col("id").cast("double")
+    features = array_to_vector(F.concat(F.array(anchor), F.array_repeat(F.lit(0.0), width - 1)))
+    anchors = examples.sparkSession.range(2, numPartitions=1).select(features, anchor, F.lit(1e-6))
+    real = examples.select("features", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
+    return materialize(real.union(anchors))
+
+
 def _train_and_score(
-    lake: Lake, name: str, estimator: Estimator, training: DataFrame, scored: DataFrame, width: int
+    lake: Lake,
+    name: str,
+    estimator: Estimator,
+    training: DataFrame,
+    scored: DataFrame,
+    width: int = _HASH_SLOTS,
 ) -> tuple[DataFrame, str]:
     """Fit and save a model, and apply it as read back. Returns the scored rows and its path."""
-    # A faint featureless row of each label lets any history be fitted, even an empty one.
-    anchors = lake.spark.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.col("id").cast("double"), F.lit(1e-6)
-    )
-    examples = training.select("features", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
-    model = estimator.setWeightCol("weight").fit(materialize(examples.union(anchors)))
+    model = estimator.setWeightCol("weight").fit(_with_anchors(training, width))
     path = f"{lake.output_dir}/models/{name}-{uuid.uuid4().hex}"
     model.save(path)
     return type(model).load(path).transform(scored), path
@@ -98,7 +107,7 @@ def classify_it_tenders(
     is_example = is_past & F.col("label").isNotNull()
     estimator = LogisticRegression(maxIter=15, regParam=1e-3, standardization=False)
     scored, path = _train_and_score(
-        lake, "it_tenders", estimator, tenders.where(is_example), tenders.where(~is_example), _HASH_SLOTS
+        lake, "it_tenders", estimator, tenders.where(is_example), tenders.where(~is_example)
     )
     result = materialize(
         scored.select("tender_id", F.col("label").alias("is_it"), _probability().alias("it_score"))
@@ -125,7 +134,7 @@ def estimate_tender_price(
     training = tenders.where(is_past & (F.col("price") > 0)).withColumn("label", F.log("price"))
     estimator = LinearRegression(maxIter=20, regParam=1e-3, standardization=False, solver="l-bfgs")
     scored, path = _train_and_score(
-        lake, "tender_price", estimator, training, tenders.where(~is_past), _HASH_SLOTS
+        lake, "tender_price", estimator, training, tenders.where(~is_past)
     )
     lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
     estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
@@ -161,7 +170,7 @@ def predict_cancellation(
     training = tenders.where(is_past & F.col("label").isNotNull())
     estimator = LogisticRegression(maxIter=15, regParam=1e-3, standardization=False)
     scored, path = _train_and_score(
-        lake, "cancellation", estimator, training, tenders.where(~is_past), _HASH_SLOTS
+        lake, "cancellation", estimator, training, tenders.where(~is_past)
     )
     result = materialize(
         scored.select("tender_id", label.alias("was_cancelled"), _probability().alias("cancel_score"))
@@ -218,6 +227,20 @@ def predict_it_buyers(
     return result
 
 
+def _assign_topics(names: DataFrame, topic_count: int) -> DataFrame:
+    """Add `topic_id`, by k-means on the TF-IDF directions of the hashed word `counts`."""
+    if names.isEmpty():
+        return names.withColumn("topic_id", F.lit(0))
+    steps = [
+        IDF(inputCol="counts", outputCol="weighted", minDocFreq=2),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    directions = Pipeline(stages=steps).fit(names).transform(names)
+    examples = _with_anchors(directions.withColumn("label", F.lit(0)), _HASH_SLOTS)
+    k_means = KMeans(k=topic_count, predictionCol="topic_id", weightCol="weight", maxIter=8, seed=0)
+    return k_means.fit(examples).transform(directions)
+
+
 def _describe_topics(assigned: DataFrame) -> DataFrame:
     """Each topic's size, and the words that are both frequent in it and particular to it."""
     uses = (
@@ -248,17 +271,9 @@ def cluster_tender_topics(
     tokens = F.transform(
         stems("tender_name"), lambda stem, place: F.array_repeat(stem, F.greatest(4 - place, F.lit(1)))
     )
-    names = materialize(_hashed(named, F.flatten(tokens)).select("tender_id", "tender_name", "features"))
-    steps = [
-        IDF(inputCol="features", outputCol="weighted", minDocFreq=2),
-        Normalizer(inputCol="weighted", outputCol="direction"),
-        KMeans(featuresCol="direction", predictionCol="topic_id", k=topic_count, maxIter=8, seed=0),
-    ]
-    if names.isEmpty():
-        assigned = names.withColumn("topic_id", F.lit(0))
-    else:
-        assigned = Pipeline(stages=steps).fit(names).transform(names)
-    assigned = materialize(assigned.select("tender_id", "tender_name", "topic_id"))
+    hashed = _hashed(named, F.flatten(tokens)).withColumnRenamed("features", "counts")
+    names = materialize(hashed.select("tender_id", "tender_name", "counts"))
+    assigned = materialize(_assign_topics(names, topic_count).select("tender_id", "tender_name", "topic_id"))
     topics = lake.replace(TOPICS, _describe_topics(assigned))
     # There are at most topic_count topics.
     return assigned.join(F.broadcast(topics), "topic_id").select("tender_id", "topic_id", "topic_words")

@@ -12,12 +12,14 @@ from tenderlake.sources.folders import materialize
 from tenderlake.sources.objects import Store
 from tenderlake.sources.schemas import Table
 
+_FOLDERS_PER_TASK = 10
+_FILES_PER_TASK = 2_000
 
-def _dealt_out(paths: DataFrame) -> DataFrame:
-    """Paths are small but the work behind them is not, so their partitions must not be merged."""
-    spark = paths.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return paths.select("path").repartition(tasks, "path")
+
+def _dealt_out(paths: DataFrame, per_task: int) -> DataFrame:
+    """Paths are small but the work behind them is not, so their size must not decide the tasks."""
+    count, cores = paths.count(), paths.sparkSession.sparkContext.defaultParallelism
+    return paths.select("path").repartition(max(1, min(count, cores), count // per_task), "path")
 
 
 def read_file_tree(spark: SparkSession, root: str, suffix: str) -> DataFrame:
@@ -36,14 +38,15 @@ def read_file_tree(spark: SparkSession, root: str, suffix: str) -> DataFrame:
         with store.file_system.open_input_stream(path, compression=None) as stream:
             return [(stream.read(),)]
 
-    levels, pending = [], spark.range(1).select(F.lit(store.root).alias("path"))
+    levels, pending = [], spark.range(1, numPartitions=1).select(F.lit(store.root).alias("path"))
     while not pending.isEmpty():
-        entries = flat_map(_dealt_out(pending), children, ["path"], {"path": "string", "kind": "string"})
+        folders = _dealt_out(pending, _FOLDERS_PER_TASK)
+        entries = flat_map(folders, children, ["path"], {"path": "string", "kind": "string"})
         levels.append(materialize(entries))
         pending = levels[-1].where(F.col("kind") == fs.FileType.Directory.name)
     is_wanted = (F.col("kind") == fs.FileType.File.name) & F.col("path").endswith(suffix)
     files = reduce(DataFrame.union, levels).where(is_wanted)
-    return flat_map(_dealt_out(files), content, ["path"], {"content": "binary"})
+    return flat_map(_dealt_out(files, _FILES_PER_TASK), content, ["path"], {"content": "binary"})
 
 
 def read_json_lines(

@@ -23,8 +23,8 @@ from tenderlake.sources import folders
 from tenderlake.sources.dimensions import Dimensions
 from tenderlake.sources.schemas import Table
 
-# After this many merges a new snapshot is written, which keeps reading cheap.
-MERGES_PER_SNAPSHOT = 16
+# A table spread over more folders than this gets a new snapshot, which keeps reading cheap.
+MAX_FOLDERS_READ = 32
 
 # Spark cuts files into splits of at least this size.
 _SPLIT_BYTES = 4 * 1024 * 1024
@@ -87,12 +87,15 @@ class Lake:
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back."""
         rows = table.conform(rows)
-        if not self._is_only_input(table):
-            return self._scan(table.ddl, self._write(table, rows, "insert"))
-        flagged = rows.withColumn("inserted", F.lit(True))
-        both = self.read(table).unionByName(flagged, allowMissingColumns=True)
-        written = self._scan(f"{table.ddl}, inserted boolean", self._write(table, both, "snapshot"))
-        return written.where("inserted").drop("inserted")
+        if self._is_only_input(table):
+            flagged = rows.withColumn("inserted", F.lit(True))
+            both = self.read(table).unionByName(flagged, allowMissingColumns=True)
+            path = self._write(table, both, "snapshot")
+            written = self._scan(f"{table.ddl}, inserted boolean", path)
+            return written.where("inserted").drop("inserted")
+        path = self._write(table, rows, "insert")
+        self._compact_if_scattered(table)
+        return self._scan(table.ddl, path)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add one row for each key that the table lacks, so that doing it again adds nothing."""
@@ -111,13 +114,17 @@ class Lake:
             tombstones = table.conform(removed).withColumn("removed", F.lit(True))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._write(table, changes, "merge")
-        if sum(path.endswith("-merge") for path in self._paths(table)) >= MERGES_PER_SNAPSHOT:
-            self.compact(table)
+        self._compact_if_scattered(table)
 
     def compact(self, table: Table) -> DataFrame:
         """Write the table as one snapshot. The folders before it are then no longer read."""
         return self.replace(table, self.read(table))
 
+    def _compact_if_scattered(self, table: Table) -> None:
+        holds_file_bytes = "binary" in table.types.values()
+        if not holds_file_bytes and len(self._paths(table)) > MAX_FOLDERS_READ:
+            self.compact(table)
+
     def _is_only_input(self, table: Table) -> bool:
         """Whether a change must bring the input's rows along, for the output to stand alone."""
         return not self._current_folders(self.output_dir, table) and self.exists(table)

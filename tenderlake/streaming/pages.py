@@ -46,16 +46,17 @@ def _revise(lake: Lake, cards: DataFrame, as_of: datetime) -> None:
     is_rejected = F.col("reject_reason").isNotNull()
     best = keep_first(records.drop("raw"), ["reg_number"], [is_rejected, *CARD_ORDER])
 
-    stored = lake.read_or_empty(TENDERS)
+    stored, documents = lake.read_or_empty(TENDERS), lake.read_or_empty(DOCUMENTS)
     owners = stored.groupBy("reg_number").agg(
         F.min("tender_id").alias("own_id"),
         F.bool_and(F.col("loaded_by").eqNullSafe(_PAGE_STREAM)).alias("is_own"),
     )
     is_new = F.col("own_id").isNull()
     decided = materialize(best.join(owners, "reg_number", "left").where(is_new | F.col("is_own")))
-    accepted = catalog.as_tenders(decided.where(~is_rejected), stored, _PAGE_STREAM)
+    accepted = catalog.as_tenders(decided.where(~is_rejected), stored, documents, _PAGE_STREAM)
+    accepted = accepted.withColumn("tender_id", F.coalesce("own_id", "tender_id"))
     withdrawn = decided.where(is_rejected & ~is_new).select(F.col("own_id").alias("tender_id"))
-    lake.merge(TENDERS, accepted.withColumn("tender_id", F.coalesce("own_id", "tender_id")), withdrawn)
+    lake.merge(TENDERS, accepted, withdrawn)
 
 
 def stream_load_from_pages(

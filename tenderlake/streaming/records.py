@@ -14,7 +14,7 @@ from tenderlake.operators import catalog, search
 from tenderlake.operators.cleaning import clean_records, separate_rejects
 from tenderlake.operators.keys import keep_first
 from tenderlake.operators.skew import salted_join
-from tenderlake.plans.loading import insert_and_quarantine
+from tenderlake.plans.loading import insert_unseen
 from tenderlake.plans.search import checked_searches
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import SEARCH_ALERTS, TENDER_FIELDS, TENDERS
@@ -48,9 +48,7 @@ def stream_standing_search_load(
 
     def load(batch: DataFrame) -> None:
         accepted, rejected = separate_rejects(batch)
-        hits, stored = accepted.where(is_hit), lake.read_or_empty(TENDERS)
-        unseen = catalog.new_tenders(hits, stored, ["record_id"], _STANDING_SEARCH)
-        insert_and_quarantine(lake, unseen, rejected)
+        insert_unseen(lake, accepted.where(is_hit), rejected, _STANDING_SEARCH, ["record_id"])
 
     cleaned = clean_records(records, lake.dimensions, fetched_at)
     run_batches(cleaned, lake, _STANDING_SEARCH, load, every if keep_running else None)

@@ -6,6 +6,7 @@ import re
 import struct
 import zipfile
 import zlib
+from itertools import groupby
 
 from tenderlake.plans.attachments_sql import ROUTE_ATTACHMENTS
 from tenderlake.sources.lake import Lake
@@ -128,6 +129,16 @@ def stored_files(links, tender_ids):
     return list(stored.values())
 
 
+def digests(stored):
+    """Each number's file count, size, and hash of its files' hashes in name order."""
+    ordered = sorted(stored, key=lambda file: (file["reg_number"], file["file_name"]))
+    for owner, group in groupby(ordered, lambda file: pick(file, "reg_number", "tender_id")):
+        sizes, hashes = zip(*[(file["size_bytes"], file["sha256"]) for file in group])
+        digest = hashlib.sha256("".join(hashes).encode()).hexdigest()
+        totals = {"file_count": len(sizes), "total_bytes": sum(sizes)}
+        yield {**owner, **totals, "content_digest": digest}
+
+
 def undocumented(dataset):
     """The tender_id of each stored number that has no documents."""
     query = """SELECT reg_number, min(tender_id) AS tender_id FROM tenders

@@ -33,7 +33,7 @@ def test_the_output_stands_alone_and_the_input_stays(spark, lake):
 
 
 def test_merges_replace_remove_and_are_compacted(lake, monkeypatch):
-    monkeypatch.setattr(lake_module, "MERGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(lake_module, "MAX_FOLDERS_READ", 3)
     lake.merge(LAWS, laws(lake, (1, "changed"), (3, "added")), removed=laws(lake, (2, None)))
     assert state(lake) == [(1, "changed"), (3, "added")]
     lake.insert(LAWS, laws(lake, (2, "back")))

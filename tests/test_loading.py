@@ -53,6 +53,13 @@ def test_a_stopped_load_is_completed_with_the_same_ids(spark, awkward, tmp_path)
         assert_same(Lake(spark, bumpy).read(table), Lake(spark, smooth).read(table))
 
 
+def test_new_tenders_adopt_no_orphaned_documents(spark, awkward, tmp_path):
+    orphan = {"document_id": 1, "tender_id": 10**12, "title": "old.pdf", "doc_path": "old.pdf"}
+    tables = [*DIMENSIONS, (RAW_TENDERS, awkward.rows(RAW_TENDERS)), (DOCUMENTS, [orphan])]
+    loading.upsert_amended_tenders(spark, Dataset.write(tmp_path, tables).path, tmp_path)
+    assert Lake(spark, tmp_path).read(TENDERS).agg(F.min("tender_id")).first()[0] > 10**12
+
+
 def test_the_first_load_needs_no_catalogue(spark, awkward, tmp_path):
     fresh = Dataset.write(tmp_path, [*DIMENSIONS, (RAW_TENDERS, awkward.rows(RAW_TENDERS))])
     expected = awkward.sql(loading_sql.LOAD_SCRAPED_RECORDS, (TENDERS, []))
