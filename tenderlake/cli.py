@@ -87,7 +87,9 @@ def run(spark: SparkSession, job: Callable[..., DataFrame], **options) -> DataFr
     parameters = list(inspect.signature(job).parameters)
     if "as_of" in parameters:
         options.setdefault("as_of", datetime.now(timezone.utc))
-    search = {one.name: options.pop(one.name) for one in fields(SearchRequest) if one.name in options}
+    search = {
+        one.name: options.pop(one.name) for one in fields(SearchRequest) if one.name in options
+    }
     if search:
         options["request"] = SearchRequest(**search)
     if parameters[0] in _FEEDS:

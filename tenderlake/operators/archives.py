@@ -5,6 +5,7 @@ import io
 import struct
 import zipfile
 import zlib
+from collections import namedtuple
 from collections.abc import Iterator
 from functools import partial
 
@@ -31,9 +32,10 @@ _MEMBER_COLUMNS = {
     "member_name": "string",
     "size_bytes": "bigint",
     "sha256": "string",
-    "error": "string",
     "content": "binary",
+    "error": "string",
 }
+Member = namedtuple("Member", _MEMBER_COLUMNS, defaults=[None] * len(_MEMBER_COLUMNS))
 
 
 def zip_members(payload: bytes) -> Iterator[tuple[str, bytes]]:
@@ -85,40 +87,40 @@ def rar_members(payload: bytes) -> Iterator[tuple[str, bytes]]:
 _READERS = {"zip": zip_members, "rar": rar_members}
 
 
-def _until_damage(route: str, payload: bytes) -> Iterator[tuple[str | None, bytes | None, str | None]]:
-    """Name, bytes and error of each member. The first unreadable one ends the archive."""
+def _read_members(route: str, payload: bytes, parent_path: str = "") -> Iterator[Member]:
+    """The members of one archive. The first unreadable one has an error, and is the last."""
+    position = 1
     try:
         for name, content in _READERS[route](payload):
-            yield name, content, None
+            digest = hashlib.sha256(content).hexdigest()
+            yield Member(f"{parent_path}{position}", position, name, len(content), digest, content)
+            position += 1
     except MemoryError:
         raise
     except Exception as error:  # The decoders raise a dozen unrelated types on damaged bytes.
-        yield None, None, f"{type(error).__name__}: {error}"
+        yield Member(f"{parent_path}{position}", position, error=f"{type(error).__name__}: {error}")
+
 
+def _inner_route(member: Member) -> str | None:
+    name = (member.member_name or "").lower()
+    return next((route for route in _READERS if name.endswith(f".{route}")), None)
 
-def _member_rows(route: str, payload: bytes, nested: bool, with_content: bool) -> Iterator[tuple]:
-    # Depth first, so that only the chain of enclosing archives is in memory.
-    open_archives = [("", None, enumerate(_until_damage(route, payload), 1))]
+
+def _member_rows(route: str, payload: bytes, nested: bool, with_content: bool) -> Iterator[Member]:
+    # Depth first, so that only the chain of enclosing archives, known by hash, is in memory.
+    open_archives = {None: _read_members(route, payload)}
     while open_archives:
-        parent, _, members = open_archives[-1]
-        for position, (name, content, error) in members:
-            path = f"{parent}{position}"
-            if error:
-                yield path, position, None, None, None, error, None
-                continue
-            digest = hashlib.sha256(content).hexdigest()
-            yield path, position, name, len(content), digest, None, content if with_content else None
-            _, point, extension = name.lower().rpartition(".")
-            if not (nested and point and extension in _READERS):
-                continue
-            if any(digest == enclosing for _, enclosing, _ in open_archives):
-                yield f"{path}/1", 1, None, None, None, "archive contains itself", None
-                continue
-            inner = enumerate(_until_damage(extension, content), 1)
-            open_archives.append((f"{path}/", digest, inner))
-            break
-        else:
-            open_archives.pop()
+        member = next(next(reversed(open_archives.values())), None)
+        if member is None:
+            open_archives.popitem()
+            continue
+        yield member if with_content else member._replace(content=None)
+        if nested and (inner_route := _inner_route(member)):
+            inside = f"{member.member_path}/"
+            if member.sha256 in open_archives:
+                yield Member(f"{inside}1", 1, error="archive contains itself")
+            else:
+                open_archives[member.sha256] = _read_members(inner_route, member.content, inside)
 
 
 def unpack(payloads: DataFrame, nested: bool = False, with_content: bool = False) -> DataFrame:

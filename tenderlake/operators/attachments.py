@@ -20,6 +20,7 @@ from tenderlake.operators.skew import pick_bulky, salted_join
 from tenderlake.sources.folders import materialize
 
 LINK_KEY = ("reg_number", "title")
+FILE_KEY = ("reg_number", "file_name")
 DOWNLOAD_ORDER = ("fetched_at", "download_id")
 
 # A tender's files go by the order of their links. An attachment itself has member_pos 0.
@@ -140,8 +141,6 @@ def problem_files(files: DataFrame) -> DataFrame:
 
 def storable_files(files: DataFrame, *other_columns: str) -> DataFrame:
     """The `tender_files` to store. Of two that a tender has under one name, the later wins."""
-    sound = files.where(file_problem().isNull()).select(
-        *("reg_number", "file_name", "tender_id", "title", "url", *other_columns),
-        *(*FILE_ORDER, "file_id", "size_bytes", "sha256"),
-    )
-    return keep_last(sound, ["reg_number", "file_name"], FILE_ORDER)
+    facts = ("tender_id", "title", "url", "file_id", "size_bytes", "sha256", *other_columns)
+    sound = files.where(file_problem().isNull()).select(*FILE_KEY, *FILE_ORDER, *facts)
+    return keep_last(sound, FILE_KEY, FILE_ORDER)

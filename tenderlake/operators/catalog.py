@@ -38,7 +38,10 @@ def document_status(tenders: DataFrame, documents: DataFrame) -> DataFrame:
     return (
         tenders.join(documented, "tender_id", "left")
         .groupBy("reg_number")
-        .agg(F.min("tender_id").alias("tender_id"), (F.count("documented") > 0).alias("has_documents"))
+        .agg(
+            F.min("tender_id").alias("tender_id"),
+            (F.count("documented") > 0).alias("has_documents"),
+        )
     )
 
 
@@ -80,13 +83,17 @@ def join_by_number(
     return salted_join(files, numbers, ["reg_number"], how, spread_by=["title"], census=census)
 
 
-def as_documents(files: DataFrame, documents: DataFrame, prefix: str = DOCUMENT_PREFIX) -> DataFrame:
+def as_documents(
+    files: DataFrame, documents: DataFrame, prefix: str = DOCUMENT_PREFIX
+) -> DataFrame:
     """Files, distinct by tender_id and title, as rows to add to `documents`."""
     with_paths = files.withColumn("doc_path", document_path("reg_number", "title", prefix))
     return with_new_ids(with_paths, "document_id", documents, ["tender_id", "title"])
 
 
-def new_documents(files: DataFrame, documents: DataFrame, prefix: str = DOCUMENT_PREFIX) -> DataFrame:
+def new_documents(
+    files: DataFrame, documents: DataFrame, prefix: str = DOCUMENT_PREFIX
+) -> DataFrame:
     """`as_documents` for those of the files that are not registered yet."""
     key = ["tender_id", "title"]
     missing = files.join(documents.select(key).distinct(), key, "left_anti")

@@ -32,8 +32,18 @@ _STORED_TEXTS = {
     "platform_url": "platform_url",
 }
 _SPENT_COLUMNS = (
-    *("date_placed", "date_end", "price_text", "card_law", "law_and_method", "method_name"),
-    *("description", "customer", "platform", "deadline", "date_summing_up", "contract_enforcement"),
+    "date_placed",
+    "date_end",
+    "price_text",
+    "card_law",
+    "law_and_method",
+    "method_name",
+    "description",
+    "customer",
+    "platform",
+    "deadline",
+    "date_summing_up",
+    "contract_enforcement",
 )
 
 
@@ -163,7 +173,9 @@ def clean_records(
         CleaningStep(CARD_STEP, type_card_fields),
         CleaningStep(METHOD_STEP, lambda rows: resolve_method(rows, dimensions)),
         CleaningStep(DETAIL_STEP, lambda rows: type_detail_fields(rows, legacy)),
-        CleaningStep(STAGE_STEP, lambda rows: resolve_law_and_stage(rows, dimensions, as_of, legacy)),
+        CleaningStep(
+            STAGE_STEP, lambda rows: resolve_law_and_stage(rows, dimensions, as_of, legacy)
+        ),
         *extra_steps,
     ]
     cleaned = records.withColumn("raw", F.struct("*"))

@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, islice
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +22,8 @@ def _local_roots(
     """Union-find within each chunk of edges. A root is its component's lowest-ranking node."""
 
     def rank(node: str) -> tuple[int, str]:
-        return int.from_bytes(hashlib.blake2b(f"{seed} {node}".encode(), digest_size=7).digest()), node
+        digest = hashlib.blake2b(f"{seed} {node}".encode(), digest_size=7).digest()
+        return int.from_bytes(digest), node
 
     def find(node: str) -> str:
         while parents.setdefault(node, node) != node:
@@ -30,7 +31,7 @@ def _local_roots(
         return node
 
     edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
-    while chunk := list(islice(edges, chunk_size)):
+    for chunk in batched(edges, chunk_size):
         parents = {}
         for edge in chunk:
             low, high = sorted(map(find, edge), key=rank)
@@ -63,12 +64,14 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     for earlier in reversed(passes):
         later = labels.toDF("component", "merged_into")
         joined = salted_join(earlier, later, ["component"], "left", spread_by=["node"])
-        labels = materialize(joined.select("node", F.coalesce("merged_into", "component").alias("component")))
+        labels = materialize(
+            joined.select("node", F.coalesce("merged_into", "component").alias("component"))
+        )
     return labels
 
 
 def describe_components(labels: DataFrame, *aggregates: Column) -> DataFrame:
-    """Give each labelled node its component's `least` node, its `size`, and any other aggregates."""
+    """Give each labelled node its component's `least` node, its `size` and other aggregates."""
     described = labels.groupBy("component").agg(
         F.min("node").alias("least"), F.count("*").alias("size"), *aggregates
     )

@@ -249,7 +249,9 @@ def _number_blocks(markup: Column) -> Column:
 
 def _section_blocks(section: Column) -> Column:
     files = F.regexp_extract(section.body, f"(?s){FILES_LABEL}.*", 0)
-    blocks = F.transform(html.pieces(files, FILE_BLOCK), lambda piece: html.first(piece, FILE_BLOCK))
+    blocks = F.transform(
+        html.pieces(files, FILE_BLOCK), lambda piece: html.first(piece, FILE_BLOCK)
+    )
     return F.struct(section.own_text.alias("heading"), blocks.alias("blocks"))
 
 

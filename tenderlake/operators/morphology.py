@@ -80,7 +80,9 @@ def _forms_in(word: Column, endings: Column) -> Column:
 
 def word_forms(word: Column) -> Column:
     """A lower-case word and everything that may be an inflected form of it."""
-    irregular = F.flatten(F.filter(_table(IRREGULAR_WORDS), lambda one: F.array_contains(one, word)))
+    irregular = F.flatten(
+        F.filter(_table(IRREGULAR_WORDS), lambda one: F.array_contains(one, word))
+    )
     regular = F.flatten(F.transform(_table(DECLENSIONS), lambda endings: _forms_in(word, endings)))
     return F.array_union(F.array(word), F.when(F.size(irregular) > 0, irregular).otherwise(regular))
 

@@ -15,14 +15,15 @@ from tenderlake.operators.payloads import flat_map
 # The three parts that make the smallest valid Office Open XML document.
 _OOXML = "http://schemas.openxmlformats.org"
 _BODY_PART = "word/document.xml"
-_BODY = f'<w:document xmlns:w="{_OOXML}/wordprocessingml/2006/main"><w:body>%s</w:body></w:document>'
+_BODY_TYPE = "application/vnd.openxmlformats-officedocument.wordprocessingml.document.main+xml"
+_BODY = (
+    f'<w:document xmlns:w="{_OOXML}/wordprocessingml/2006/main"><w:body>%s</w:body></w:document>'
+)
 _CONTENT_TYPES = (
     f'<Types xmlns="{_OOXML}/package/2006/content-types">'
     '<Default Extension="rels" '
     'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-    f'<Override PartName="/{_BODY_PART}" '
-    'ContentType="application/vnd.openxmlformats-officedocument.wordprocessingml.document.main+xml"/>'
-    "</Types>"
+    f'<Override PartName="/{_BODY_PART}" ContentType="{_BODY_TYPE}"/></Types>'
 )
 _RELATIONSHIPS = (
     f'<Relationships xmlns="{_OOXML}/package/2006/relationships">'

@@ -60,7 +60,9 @@ def _string_array(values: Sequence[str]) -> Column:
 
 def with_text_terms(searches: DataFrame) -> DataFrame:
     """Add what the text filter takes: `stems`, and the text as a number in `number_text`."""
-    return searches.withColumns({"stems": stems("search_text"), "number_text": strip("search_text")})
+    return searches.withColumns(
+        {"stems": stems("search_text"), "number_text": strip("search_text")}
+    )
 
 
 def with_method_terms(searches: DataFrame) -> DataFrame:
@@ -184,7 +186,9 @@ def match_text(
     by_length = F.transform("stems", lambda stem: F.struct(F.length(stem), stem.alias("stem")))
     longest = F.coalesce(F.array_max(by_length).stem, F.lit(""))
     stem_anchor = F.regexp_extract(longest, rf"^\S{{{_ANCHOR_LENGTH}}}", 0)
-    filed = prepared.withColumn("anchor", F.explode(F.array(stem_anchor, number_anchor("number_text"))))
+    filed = prepared.withColumn(
+        "anchor", F.explode(F.array(stem_anchor, number_anchor("number_text")))
+    )
 
     starts = F.regexp_extract_all("name_words", F.lit(rf" (\S{{{_ANCHOR_LENGTH}}})"), 1)
     anchors = F.array_union(starts, F.array(F.lit(""), number_anchor("reg_number")))
@@ -220,7 +224,9 @@ def filter_tenders(
     search = prepared.first()
     if not search.is_valid:
         raise ValueError(f"Unknown law or stage: {search.unknown_laws + search.unknown_stages}")
-    constants = {field.name: F.lit(search[field.name]).cast(field.dataType) for field in prepared.schema}
+    constants = {
+        field.name: F.lit(search[field.name]).cast(field.dataType) for field in prepared.schema
+    }
     return (
         with_method_and_category(with_labels(tenders, dimensions), dimensions)
         .withColumns({**constants, "name_words": searchable("tender_name")})

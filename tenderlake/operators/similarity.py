@@ -20,24 +20,31 @@ from tenderlake.sources.folders import materialize
 _MOST_WORDS_FOR_PAIRS = 24
 
 
+def _both_sides(probes: DataFrame, pool: DataFrame) -> DataFrame:
+    """All names. A probe keeps its owner only if that has rows in the pool, which is rare."""
+    pool_owners = pool.select("owner", F.col("owner").alias("barred")).distinct()
+    probes = salted_join(probes, pool_owners, ["owner"], "left", spread_by=["id"])
+    pool = pool.select("id", "owner", "words", F.lit(False).alias("is_probe"))
+    return pool.union(probes.select("id", "barred", "words", F.lit(True)))
+
+
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name with its `size` and, sorted and hashed as `words`, those that both sides use."""
-    kept = [name for name in names.columns if name != "words"]
-    occurrences = materialize(
-        names.select(*kept, F.size("words").alias("size"), F.explode_outer("words").alias("word"))
-        .where(F.col("word").isNotNull())
-        .withColumn("word", F.xxhash64("word"))
-    )
+    """Each name with its `size` and, hashed and sorted as `words`, those that both sides use."""
+    name = ["id", "owner", "is_probe", "size"]
+    hashed = F.explode(F.transform("words", lambda word: F.xxhash64(word))).alias("word")
+    occurrences = materialize(names.withColumn("size", F.size("words")).select(*name, hashed))
     meetings = F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
-    common = occurrences.groupBy("word").agg(meetings.alias("meetings")).where(F.col("meetings") > 0)
+    common = occurrences.groupBy("word").agg(meetings.alias("meetings")).where("meetings > 0")
     return (
         broadcast_or_salted_join(occurrences, common, ["word"], spread_by=["id"])
-        .groupBy(*kept, "size")
+        .groupBy(name)
         .agg(F.array_sort(F.collect_list(F.struct("meetings", "word"))).word.alias("words"))
     )
 
 
-def _signatures(names: DataFrame, threshold: Fraction, by_pairs: Column, by_singles: Column) -> DataFrame:
+def _signatures(
+    names: DataFrame, threshold: Fraction, by_pairs: Column, by_singles: Column
+) -> DataFrame:
     """One row per way to meet: a `key` of `met` words, and the `rest` of the words after them."""
     needed = F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
     spare, first, last = F.size("words") - needed, F.col("first"), F.col("last")
@@ -57,45 +64,62 @@ def _signatures(names: DataFrame, threshold: Fraction, by_pairs: Column, by_sing
     )
 
 
-def best_matches(probes: DataFrame, pool: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each probe, the most similar pool row of another owner, if it reaches the threshold.
+def _questions(probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The probes' signatures. Those that must get the same answer share a `question` id."""
+    # For a tiny probe one common word may suffice, so it cannot wait for a pair either.
+    by_pairs = F.col("size").between(int(1 / threshold) + 1, _MOST_WORDS_FOR_PAIRS)
+    signatures = _signatures(probes, threshold, by_pairs, ~by_pairs)
+    return signatures.withColumn("question", F.xxhash64("key", "size", "owner", "rest"))
 
-    Both sides have a unique `id`, an `owner` and distinct `words`. Returns id, `match_id` and
-    `similarity`.
+
+def _offers(pool: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pool's distinct signatures, each with the `least` and `greatest` of its owners and ids.
+
+    If any of its rows has another owner than a probe, then one of those two has.
     """
-    # An owner tells probes apart only if it has rows in the pool, which is rare.
-    pool_owners = pool.select("owner", F.col("owner").alias("barred")).distinct()
-    probes = salted_join(probes, pool_owners, ["owner"], "left", spread_by=["id"])
-    probes = probes.select("id", F.col("barred").alias("owner"), "words", F.lit(True).alias("is_probe"))
-    names = materialize(_rarest_first(probes.union(pool.select("id", "owner", "words", F.lit(False)))))
-
-    # A probe so tiny that one common word may suffice cannot meet on pairs either.
-    size, tiny, limit = F.col("size"), int(1 / threshold), _MOST_WORDS_FOR_PAIRS
-    uses_pairs = size.between(tiny + 1, limit)
-    asking = _signatures(names.where("is_probe"), threshold, uses_pairs, ~uses_pairs)
-    asking = asking.withColumn("question", F.xxhash64("key", "size", "owner", "rest"))
-    questions = asking.select("question", "key", "met", "rest", "size", "owner").distinct()
-    by_pairs = size <= int(limit / threshold)
-    by_singles = (size <= int(tiny / threshold)) | (size > int(limit * threshold))
-    offered = _signatures(names.where(~F.col("is_probe")), threshold, by_pairs, by_singles)
-    # If any row of a class has another owner than the probe, then its least or its greatest has.
-    answers = offered.groupBy("key", F.col("rest").alias("their_rest"), size.alias("their_size")).agg(
-        F.min(F.struct("owner", "id")).alias("least"), F.max(F.struct("owner", "id")).alias("greatest")
+    size, tiny, row = F.col("size"), int(1 / threshold), F.struct("owner", "id")
+    by_pairs = size <= int(_MOST_WORDS_FOR_PAIRS / threshold)
+    by_singles = (size <= int(tiny / threshold)) | (size > int(_MOST_WORDS_FOR_PAIRS * threshold))
+    return (
+        _signatures(pool, threshold, by_pairs, by_singles)
+        .groupBy("key", F.col("rest").alias("their_rest"), size.alias("their_size"))
+        .agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
     )
 
-    def similarity(shared: Column) -> Column:
-        return shared / (size + F.col("their_size") - shared)
 
-    at_best = similarity(F.col("met") + F.least(F.size("rest"), F.size("their_rest")))
-    exact = similarity(F.col("met") + F.size(F.array_intersect("rest", "their_rest")))
-    others = [F.when(~row.owner.eqNullSafe(F.col("owner")), row.id) for row in map(F.col, ("least", "greatest"))]
-    scored = (
-        salted_join(questions, answers, ["key"], spread_by=["question"], census=asking)
+def _answers(questions: DataFrame, offers: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each distinct question with every offer of another owner that reaches the threshold."""
+
+    def similarity(shared_rest: Column) -> Column:
+        shared = F.col("met") + shared_rest
+        return shared / (F.col("size") + F.col("their_size") - shared)
+
+    def unless_own(row: Column) -> Column:
+        return F.when(~row.owner.eqNullSafe(F.col("owner")), row.id)
+
+    at_best = similarity(F.least(F.size("rest"), F.size("their_rest")))
+    exact = similarity(F.size(F.array_intersect("rest", "their_rest"))).alias("similarity")
+    match_id = F.coalesce(unless_own(F.col("least")), unless_own(F.col("greatest")))
+    distinct = questions.select("question", "key", "met", "rest", "size", "owner").distinct()
+    return (
+        salted_join(distinct, offers, ["key"], spread_by=["question"], census=questions)
         .where(at_best >= float(threshold))
-        .select("question", exact.alias("similarity"), F.coalesce(*others).alias("match_id"))
+        .select("question", exact, match_id.alias("match_id"))
         .where((F.col("similarity") >= float(threshold)) & F.col("match_id").isNotNull())
     )
+
+
+def best_matches(probes: DataFrame, pool: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each probe, the most similar pool row of another owner, if it reaches the threshold.
+
+    Both sides have a unique `id`, an `owner` and distinct `words`. Returns id, `match_id` and
+    `similarity`.
+    """
+    names = materialize(_rarest_first(_both_sides(probes, pool)))
+    questions = _questions(names.where(F.col("is_probe")), threshold)
+    offers = _offers(names.where(~F.col("is_probe")), threshold)
     best_first = [-F.col("similarity"), "match_id"]
-    answered = keep_first(scored, ["question"], best_first)
-    candidates = salted_join(asking.select("id", "question"), answered, ["question"], spread_by=["id"])
+    answered = keep_first(_answers(questions, offers, threshold), ["question"], best_first)
+    asked = questions.select("id", "question")
+    candidates = salted_join(asked, answered, ["question"], spread_by=["id"])
     return keep_first(candidates.drop("question"), ["id"], best_first)

@@ -20,7 +20,7 @@ _MEMBER_FACTS = ("file_name", "size_bytes", "sha256", "failed")
 
 
 def dedupe_attachment_links(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Clean the scraped links and keep one per tender and title: the last URL, in the first place."""
+    """Clean the links and keep one per tender and title: the last URL, at the first position."""
     links = attachments.ranked_links(Lake(spark, input_dir).read(LINKS))
     return links.select(*LINK_KEY, "url", "link_rank", "url_count")
 
@@ -36,8 +36,10 @@ def pending_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
         "left_anti",
         census=catalog.number_census(raw_links),
     )
-    tried = lake.read(DOWNLOADS).groupBy("url").agg(
-        F.when(F.bool_or(attachments.is_good_download()), "ready").otherwise("failed").alias("download_state"),
+    state = F.when(F.bool_or(attachments.is_good_download()), "ready").otherwise("failed")
+    downloads = lake.read(DOWNLOADS)
+    tried = downloads.groupBy("url").agg(
+        state.alias("download_state"),
         F.count("*").alias("attempts"),
         F.max("fetched_at").alias("last_attempt_at"),
     )
@@ -53,10 +55,18 @@ def route_attachments(spark: SparkSession, input_dir: str) -> DataFrame:
     lake = Lake(spark, input_dir)
     raw_links = lake.read(LINKS)
     latest = attachments.latest_downloads(lake.read(DOWNLOADS))
-    routed = attachments.join_to_links(attachments.ranked_links(raw_links), latest, census=raw_links)
+    routed = attachments.join_to_links(
+        attachments.ranked_links(raw_links), latest, census=raw_links
+    )
     return routed.select(
-        *(*LINK_KEY, "link_rank", "download_id", "file_name", "file_extension", "route"),
-        *("size_bytes", "sha256"),
+        *LINK_KEY,
+        "link_rank",
+        "download_id",
+        "file_name",
+        "file_extension",
+        "route",
+        "size_bytes",
+        "sha256",
     )
 
 
@@ -64,7 +74,9 @@ def _members(lake: Lake, routes: tuple[str, ...], nested: bool = False) -> DataF
     links = attachments.distinct_links(lake.read(LINKS)).where(F.col("route").isin(*routes))
     links = materialize(links.select(*LINK_KEY, "url", "route"))
     members = unpack(attachments.linked_payloads(links, lake.read(DOWNLOADS)), nested)
-    facts = {"file_name": paths.sanitize_file_name("member_name"), "failed": F.col("error").isNotNull()}
+    facts = {
+        "file_name": paths.sanitize_file_name("member_name"), "failed": F.col("error").isNotNull()
+    }
     return attachments.join_to_links(links, members.withColumns(facts), ["url", "route"])
 
 
@@ -122,7 +134,9 @@ def storage_by_file_type(spark: SparkSession, input_dir: str) -> DataFrame:
     files = _readable_files(Lake(spark, input_dir)).select(
         F.when(F.col("member_pos") > 0, F.col("route")).otherwise("attachment").alias("origin"),
         paths.file_type(F.col("file_name")).alias("file_type"),
-        *("reg_number", "sha256", "size_bytes"),
+        "reg_number",
+        "sha256",
+        "size_bytes",
     )
     by_content, size = [*kind, "sha256", "size_bytes"], F.col("size_bytes")
     # One pass yields the distinct contents and the distinct tenders of each kind.

@@ -6,8 +6,8 @@ _NUMBERED_DOCUMENTS = "(SELECT * FROM tender_documents JOIN tenders USING (tende
 
 DEDUPE_ATTACHMENT_LINKS = f"""
 WITH cleaned AS (
-    SELECT {number()} AS reg_number, {strip("replace(title, chr(13) || chr(10), '')")} AS title, url,
-        row_number() OVER (ORDER BY link_pos, link_id) AS place
+    SELECT {number()} AS reg_number, {strip("replace(title, chr(13) || chr(10), '')")} AS title,
+        url, row_number() OVER (ORDER BY link_pos, link_id) AS place
     FROM attachment_links
 )
 SELECT reg_number, title, arg_max(url, place) AS url,

@@ -49,7 +49,8 @@ def name_key(text: str) -> str:
 
 
 def sanitized(name: str) -> str:
-    return rf"regexp_replace(replace(split_part({name}, '/', -1), ' ', '_'), '[()№,«»+\[\]]', '', 'g')"
+    base = f"replace(split_part({name}, '/', -1), ' ', '_')"
+    return rf"regexp_replace({base}, '[()№,«»+\[\]]', '', 'g')"
 
 
 def utc_date(timestamp: str) -> str:

@@ -96,7 +96,12 @@ def approx_frequent_words(
     return (
         broadcast_or_salted_join(counts, sizes, ["quarter"], spread_by=["word"])
         .where(F.col("count_estimate") * 100 >= F.col("quarter_tenders") * min_percent)
-        .select(quarter_label("quarter").alias("placement_quarter"), "word", "quarter_tenders", "count_estimate")
+        .select(
+            quarter_label("quarter").alias("placement_quarter"),
+            "word",
+            "quarter_tenders",
+            "count_estimate",
+        )
     )
 
 

@@ -23,7 +23,9 @@ def import_page_files(
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
     return Lake(spark, input_dir, output_dir).replace(SAVED_PAGES, pages).select(
-        *("fetch_id", "fetch_date", "size_bytes"),
+        "fetch_id",
+        "fetch_date",
+        "size_bytes",
         F.length("html").cast("bigint").alias("char_count"),
         F.sha2("html", 256).alias("sha256"),
     )
@@ -43,7 +45,12 @@ def import_record_feed(
     return (
         lake.replace(RAW_TENDERS, sound)
         .groupBy(
-            *("record_id", "fetched_at", "reg_number", "price", "stage", "description"),
+            "record_id",
+            "fetched_at",
+            "reg_number",
+            "price",
+            "stage",
+            "description",
             F.zeroifnull(F.array_size(names)).cast("bigint").alias("file_name_count"),
         )
         .agg(F.count("*").alias("copies"))

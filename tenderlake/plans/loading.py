@@ -161,8 +161,13 @@ def search_and_load(
     winners = records.join(firsts, "record_id", "left_semi")
     inserted = insert_unseen(lake, winners, rejected, "search")
     return inserted.join(firsts, "record_id").select(
-        *("reg_number", "record_id", "tender_name", "price", "stage_id"),
-        *("search_count", "first_search_id"),
+        "reg_number",
+        "record_id",
+        "tender_name",
+        "price",
+        "stage_id",
+        "search_count",
+        "first_search_id",
     )
 
 
@@ -227,7 +232,9 @@ def register_documents(
     lake = Lake(spark, input_dir, output_dir)
     tenders, documents = lake.read(TENDERS), lake.read_or_empty(DOCUMENTS)
     key = ["reg_number", "title"]
-    listed = catalog.listed_files(lake.read(RAW_TENDERS), first_number("reg_number").alias("reg_number"))
+    listed = catalog.listed_files(
+        lake.read(RAW_TENDERS), first_number("reg_number").alias("reg_number")
+    )
     registered = catalog.numbered_documents(documents, tenders).select(key).distinct()
     missing = materialize(listed.dropna().join(registered, key, "left_anti"))
     files = catalog.join_by_number(missing, catalog.stored_numbers(tenders))

@@ -29,7 +29,9 @@ def open_tenders_per_day(
     """
 
     def event(day: Column, change: int, closing: int = 0) -> Column:
-        return F.struct(day.alias("day"), F.lit(change).alias("change"), F.lit(closing).alias("closing"))
+        return F.struct(
+            day.alias("day"), F.lit(change).alias("change"), F.lit(closing).alias("closing")
+        )
 
     placed, ends, change = F.col("placement_date"), F.col("end_date"), F.col("change")
     events = F.array(event(placed, 1), event(ends, 0, closing=1), event(F.date_add(ends, 1), -1))
@@ -52,7 +54,9 @@ def open_tenders_per_day(
     )
     so_far = Window.orderBy("day")
     levels = daily.select(
-        *("day", "placed", "closing"),
+        "day",
+        "placed",
+        "closing",
         F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), last_day).alias("holds_until"),
         F.sum("tenders").over(so_far).alias("open_count"),
         F.sum("it_tenders").over(so_far).alias("it_open_count"),
@@ -60,7 +64,10 @@ def open_tenders_per_day(
     )
     is_event_day = (F.col("calendar_day") == F.col("day")).cast("int")
     return levels.withColumn("calendar_day", F.explode(F.sequence("day", "holds_until"))).select(
-        *("calendar_day", "open_count", "it_open_count", "open_value"),
+        "calendar_day",
+        "open_count",
+        "it_open_count",
+        "open_value",
         (F.col("placed") * is_event_day).alias("placed_count"),
         (F.col("closing") * is_event_day).alias("closing_count"),
     )
@@ -77,6 +84,7 @@ def market_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     labels = [or_unknown(label).alias(name) for name, label in levels.items()]
     facts = ("stage_id", "price", "security_pct", "deadline_days")
     days = F.col("deadline_days")
+    mean_security = F.try_divide(F.sum("security_pct").cast("double"), F.count("security_pct"))
     return (
         one_per_number(lake.read(TENDERS), *labels, *facts)
         .rollup(*levels)
@@ -85,7 +93,7 @@ def market_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
             F.count_if(F.col("stage_id") == COMPLETED_ID).alias("completed_count"),
             F.count_if(F.col("stage_id") == CANCELLED_ID).alias("cancelled_count"),
             money_total("price").alias("total_price"),
-            F.try_divide(F.sum("security_pct").cast("double"), F.count("security_pct")).alias("avg_security_pct"),
+            mean_security.alias("avg_security_pct"),
             F.avg(F.when(days >= 0, days)).alias("avg_deadline_days"),
         )
         .withColumns({name: label_or_all(name) for name in levels})
@@ -93,13 +101,15 @@ def market_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def customer_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile every buyer for prospecting: volume, IT spending, cancellations and usual platform."""
+    """Profile every buyer: volume, IT spending, cancellations and usual platform."""
     tenders = one_per_number(
         Lake(spark, input_dir).read(TENDERS),
         name_key("customer_name").alias("customer_key"),
         null_if_empty(F.lower(strip("platform_name"))).alias("platform"),
         is_it("okpd2_codes").alias("is_it"),
-        *("price", "placement_date", "stage_id"),
+        "price",
+        "placement_date",
+        "stage_id",
     )
     per_platform = (
         tenders.where(F.col("customer_key") != "")
@@ -130,7 +140,9 @@ def customer_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def platform_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the trading platforms, known by their host, by share of tender value in each quarter."""
-    tenders = one_per_number(Lake(spark, input_dir).read(TENDERS), "placement_date", "platform_url", "price")
+    tenders = one_per_number(
+        Lake(spark, input_dir).read(TENDERS), "placement_date", "platform_url", "price"
+    )
     quarter = Window.partitionBy("placement_quarter")
     return (
         tenders.where(F.col("placement_date").isNotNull())
@@ -139,14 +151,19 @@ def platform_shares(spark: SparkSession, input_dir: str) -> DataFrame:
             or_unknown(url_host("platform_url")).alias("platform_host"),
         )
         .agg(F.count("*").alias("tender_count"), money_total("price").alias("total_price"))
-        .withColumn("value_share", F.try_divide("total_price", F.sum("total_price").over(quarter).cast("double")))
+        .withColumn(
+            "value_share",
+            F.try_divide("total_price", F.sum("total_price").over(quarter).cast("double")),
+        )
         .withColumn("value_rank", F.rank().over(quarter.orderBy(F.desc("total_price"))))
     )
 
 
 def it_demand_by_week(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow weekly demand for each class of IT services, with a moving average and last year's."""
-    tenders = one_per_number(Lake(spark, input_dir).read(TENDERS), "placement_date", "okpd2_codes", "price")
+    tenders = one_per_number(
+        Lake(spark, input_dir).read(TENDERS), "placement_date", "okpd2_codes", "price"
+    )
     weekly = materialize(
         tenders.where(F.col("placement_date").isNotNull())
         .withColumn("it_class", F.explode(it_classes("okpd2_codes")))
@@ -209,7 +226,9 @@ def retender_chains(spark: SparkSession, input_dir: str, *, max_gap_days: int =
         Lake(spark, input_dir).read_parallel(TENDERS),
         name_key("customer_name").alias("customer"),
         name_key("tender_name").alias("name"),
-        *("placement_date", "stage_id", "price"),
+        "placement_date",
+        "stage_id",
+        "price",
     )
     tender = F.struct("tender_id", "stage_id", "price")
     ends_of_days = (

@@ -101,7 +101,8 @@ WITH priced AS (
     SELECT *, count(*) OVER own AS class_size, median(price::DECIMAL(24, 3)) OVER own AS middle
     FROM priced WINDOW own AS (PARTITION BY product_class)
 )
-SELECT * EXCLUDE (middle), middle::DOUBLE AS median_price, price::DOUBLE / median_price AS price_ratio
+SELECT * EXCLUDE (middle), middle::DOUBLE AS median_price,
+    price::DOUBLE / median_price AS price_ratio
 FROM measured WHERE class_size >= 20 AND (price > 20 * middle OR 20 * price < middle)
 """
 
@@ -114,8 +115,8 @@ WITH purchases AS (
         AND placement_date - lag(placement_date) OVER own BETWEEN 1 AND 120, 0, 1) AS starts
     FROM purchases WINDOW own AS (PARTITION BY buyer, subject ORDER BY placement_date, tender_id)
 ), chained AS (
-    SELECT *,
-        sum(starts) OVER (PARTITION BY buyer, subject ORDER BY placement_date, tender_id) AS chain_no
+    SELECT *, sum(starts) OVER (PARTITION BY buyer, subject ORDER BY placement_date, tender_id)
+        AS chain_no
     FROM marked
 )
 SELECT tender_id, first(tender_id) OVER so_far AS first_tender_id,

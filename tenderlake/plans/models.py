@@ -1,91 +1,69 @@
 """Models learned from the catalogue with Spark ML.
 
-The supervised ones train on tenders placed before `split_date` and score the others. Each is
-saved under <output>/models and scores as read back; its quality on the rows that it has not
-seen is logged and added to the model_quality table.
+Each trains on tenders placed before `split_date` and scores the others. It is saved under
+<output>/models and scores as read back. Its quality on the rows that it has not seen is logged
+and added to the model_quality table.
 """
 
 import logging
 import uuid
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.classifier import is_coded, is_it, product_class
-from tenderlake.functions.text import distinct_words, has_words, name_key, stems
+from tenderlake.functions.text import has_words, name_key, stems
+from tenderlake.operators.learning import fact_tokens, hashed, training_set
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import MODEL_QUALITY, TENDERS, TOPICS
+from tenderlake.sources.schemas import MODEL_QUALITY, TENDERS
 from tenderlake.vocabulary import CANCELLED_ID, CLOSED_STAGE_IDS
 
 log = logging.getLogger(__name__)
 
 DEFAULT_SPLIT_DATE = date(2024, 1, 1)
 
-_HASH_SLOTS = 1 << 15
-_WORDS_PER_TOPIC = 5
+# Unscaled, so that the penalty holds back rare tokens more than common ones.
+_RIDGE = {"regParam": 1e-3, "standardization": False, "weightCol": "weight"}
 
 # Buyers' habits are learned from this many quarters before the split.
 _TRAINING_QUARTERS = 3
+_BUYER_COUNTS = ("past_tenders", "past_it_tenders", "recent_tenders", "recent_it_tenders")
 
 # Logarithms of the least and the greatest price that the catalogue can hold.
 _LOG_PRICE_RANGE = (-4.6, 41.4)
 
 
-def _facts(**values: Column) -> Column:
-    """One token for each named value. A null is a value of its own."""
-    return F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()])
+class _SavedModel:
+    """One training run: the folder of its model, and its line in model_quality."""
 
+    def __init__(self, lake: Lake, name: str):
+        self.lake, self.name = lake, name
+        self.path = f"{lake.output_dir}/models/{name}-{uuid.uuid4().hex}"
 
-def _hashed(rows: DataFrame, tokens: Column) -> DataFrame:
-    """Add the tokens as `features`. Hashing needs no vocabulary, so unseen tokens are no problem."""
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASH_SLOTS)
-    return hasher.transform(rows.withColumn("tokens", tokens))
+    def fit_and_score(
+        self, estimator: Estimator, training: DataFrame, rows: DataFrame
+    ) -> DataFrame:
+        model = estimator.fit(training)
+        model.save(self.path)
+        return type(model).load(self.path).transform(rows)
 
+    def report(self, metric: str, value: float | None, row_count: int) -> None:
+        log.info("%s: %s is %s on %d held-out rows", self.name, metric, value, row_count)
+        values = [F.lit(item) for item in (self.name, self.path, metric, value, row_count)]
+        line = self.lake.spark.range(1, numPartitions=1).select(values)
+        self.lake.insert(MODEL_QUALITY, line.toDF(*MODEL_QUALITY.columns))
 
-def _with_anchors(examples: DataFrame, width: int) -> DataFrame:
-    """Features, label and weight, plus two faint rows so that even one example or none can be fitted."""
-    anchor = F.col("id").cast("double")
-    features = array_to_vector(F.concat(F.array(anchor), F.array_repeat(F.lit(0.0), width - 1)))
-    anchors = examples.sparkSession.range(2, numPartitions=1).select(features, anchor, F.lit(1e-6))
-    real = examples.select("features", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
-    return materialize(real.union(anchors))
-
-
-def _train_and_score(
-    lake: Lake,
-    name: str,
-    estimator: Estimator,
-    training: DataFrame,
-    scored: DataFrame,
-    width: int = _HASH_SLOTS,
-) -> tuple[DataFrame, str]:
-    """Fit and save a model, and apply it as read back. Returns the scored rows and its path."""
-    model = estimator.setWeightCol("weight").fit(_with_anchors(training, width))
-    path = f"{lake.output_dir}/models/{name}-{uuid.uuid4().hex}"
-    model.save(path)
-    return type(model).load(path).transform(scored), path
-
-
-def _report(lake: Lake, name: str, path: str, metric: str, value: float | None, rows: int) -> None:
-    log.info("%s: %s is %s on %d held-out rows", name, metric, value, rows)
-    values = [F.lit(item) for item in (name, path, metric, value, rows)]
-    lake.insert(MODEL_QUALITY, lake.spark.range(1).select(values).toDF(*MODEL_QUALITY.columns))
-
-
-def _report_ranking(lake: Lake, name: str, path: str, rows: DataFrame, label: str, score: str) -> None:
-    labelled = rows.select(F.col(label).cast("double").alias("label"), score).dropna()
-    count = labelled.count()
-    area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled) if count else None
-    _report(lake, name, path, "area_under_roc", area, count)
+    def report_ranking(self, rows: DataFrame, label: str, score: str) -> None:
+        labelled = rows.select(F.col(label).cast("double").alias("label"), score).dropna()
+        evaluator, count = BinaryClassificationEvaluator(rawPredictionCol=score), labelled.count()
+        self.report("area_under_roc", evaluator.evaluate(labelled) if count else None, count)
 
 
 def _probability() -> Column:
@@ -101,21 +79,19 @@ def classify_it_tenders(
 ) -> DataFrame:
     """Learn from coded tenders to recognise IT by name, and score all tenders not trained on."""
     lake = Lake(spark, input_dir, output_dir)
-    tenders = _hashed(lake.read_parallel(TENDERS), stems("tender_name"))
-    tenders = tenders.withColumn("label", F.when(is_coded("okpd2_codes"), is_it("okpd2_codes")))
-    is_past = (F.col("placement_date") < split_date).eqNullSafe(True)
-    is_example = is_past & F.col("label").isNotNull()
-    estimator = LogisticRegression(maxIter=15, regParam=1e-3, standardization=False)
-    scored, path = _train_and_score(
-        lake, "it_tenders", estimator, tenders.where(is_example), tenders.where(~is_example)
-    )
-    result = materialize(
-        scored.select("tender_id", F.col("label").alias("is_it"), _probability().alias("it_score"))
-    ).withColumn("predicted_it", F.col("it_score") >= 0.5)
+    label = F.when(is_coded("okpd2_codes"), is_it("okpd2_codes"))
+    tenders = hashed(lake.read_parallel(TENDERS), stems("tender_name")).withColumn("label", label)
+    is_example = (F.col("placement_date") < split_date).eqNullSafe(True) & is_coded("okpd2_codes")
+
+    model, estimator = _SavedModel(lake, "it_tenders"), LogisticRegression(maxIter=15, **_RIDGE)
+    training = training_set(tenders.where(is_example))
+    scored = model.fit_and_score(estimator, training, tenders.where(~is_example))
+    scores = scored.select("tender_id", label.alias("is_it"), _probability().alias("it_score"))
+    result = materialize(scores).withColumn("predicted_it", F.col("it_score") >= 0.5)
 
     right = F.count_if(F.col("is_it") & F.col("predicted_it"))
     f1 = F.try_divide(2 * right, F.count_if("is_it") + F.count_if("predicted_it"))
-    _report(lake, "it_tenders", path, "f1", *result.dropna().agg(f1, F.count("*")).first())
+    model.report("f1", *result.dropna().agg(f1, F.count("*")).first())
     return result
 
 
@@ -126,23 +102,25 @@ def estimate_tender_price(
     *,
     split_date: date = DEFAULT_SPLIT_DATE,
 ) -> DataFrame:
-    """Learn typical prices from name, class, law and method, and estimate those of later tenders."""
+    """Learn typical prices from name, class, law and method, and estimate later tenders' prices."""
     lake = Lake(spark, input_dir, output_dir)
-    facts = _facts(law=F.col("law_id"), method=F.col("method_id"), product=product_class("okpd2_codes"))
-    tenders = _hashed(lake.read_parallel(TENDERS), F.concat(stems("tender_name"), facts))
-    is_past = F.col("placement_date") < split_date
-    training = tenders.where(is_past & (F.col("price") > 0)).withColumn("label", F.log("price"))
-    estimator = LinearRegression(maxIter=20, regParam=1e-3, standardization=False, solver="l-bfgs")
-    scored, path = _train_and_score(
-        lake, "tender_price", estimator, training, tenders.where(~is_past)
+    facts = fact_tokens(
+        law=F.col("law_id"), method=F.col("method_id"), product=product_class("okpd2_codes")
     )
+    tenders = hashed(lake.read_parallel(TENDERS), F.concat(stems("tender_name"), facts))
+    tenders = tenders.withColumn("label", F.log("price"))
+    is_past = F.col("placement_date") < split_date
+
+    model = _SavedModel(lake, "tender_price")
+    estimator = LinearRegression(maxIter=20, solver="l-bfgs", **_RIDGE)
+    training = training_set(tenders.where(is_past & (F.col("price") > 0)))
+    scored = model.fit_and_score(estimator, training, tenders.where(~is_past))
     lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
     estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
     result = materialize(scored.select("tender_id", "price", estimate.alias("estimated_price")))
 
     error = F.abs(F.log("estimated_price") - F.log("price"))
-    quality = result.agg(F.avg(error), F.count(error)).first()
-    _report(lake, "tender_price", path, "mean_absolute_log_error", *quality)
+    model.report("mean_absolute_log_error", *result.agg(F.avg(error), F.count(error)).first())
     return result
 
 
@@ -155,7 +133,7 @@ def predict_cancellation(
 ) -> DataFrame:
     """Score how likely later tenders are to be cancelled, from what a notice shows when placed."""
     lake = Lake(spark, input_dir, output_dir)
-    facts = _facts(
+    facts = fact_tokens(
         bidding_days=F.datediff("end_date", "placement_date"),
         law=F.col("law_id"),
         method=F.col("method_id"),
@@ -166,16 +144,15 @@ def predict_cancellation(
     )
     stage_id, is_past = F.col("stage_id"), F.col("placement_date") < split_date
     label = F.when(stage_id.isin(*CLOSED_STAGE_IDS), stage_id == CANCELLED_ID)
-    tenders = _hashed(lake.read_parallel(TENDERS), facts).withColumn("label", label)
-    training = tenders.where(is_past & F.col("label").isNotNull())
-    estimator = LogisticRegression(maxIter=15, regParam=1e-3, standardization=False)
-    scored, path = _train_and_score(
-        lake, "cancellation", estimator, training, tenders.where(~is_past)
-    )
-    result = materialize(
-        scored.select("tender_id", label.alias("was_cancelled"), _probability().alias("cancel_score"))
+    tenders = hashed(lake.read_parallel(TENDERS), facts).withColumn("label", label)
+
+    model, estimator = _SavedModel(lake, "cancellation"), LogisticRegression(maxIter=15, **_RIDGE)
+    training = training_set(tenders.where(is_past & label.isNotNull()))
+    scores = model.fit_and_score(estimator, training, tenders.where(~is_past)).select(
+        "tender_id", label.alias("was_cancelled"), _probability().alias("cancel_score")
     )
-    _report_ranking(lake, "cancellation", path, result, "was_cancelled", "cancel_score")
+    result = materialize(scores)
+    model.report_ranking(result, "was_cancelled", "cancel_score")
     return result
 
 
@@ -185,21 +162,21 @@ def _buyer_histories(tenders: DataFrame, split_date: date) -> DataFrame:
     placed, cut, is_it_tender = F.col("placement_date"), F.col("cut"), F.col("is_it")
     is_past = placed < cut
     is_recent = is_past & (placed >= F.add_months(cut, -6))
-    counts = {
-        "past_tenders": is_past,
-        "past_it_tenders": is_past & is_it_tender,
-        "recent_tenders": is_recent,
-        "recent_it_tenders": is_recent & is_it_tender,
-    }
-    bought_it = F.bool_or(is_it_tender & ~is_past & (placed < F.add_months(cut, 3)))
+    is_next = ~is_past & (placed < F.add_months(cut, 3))
     return (
         tenders.where(has_words(F.col("customer_name")) & placed.isNotNull())
-        .select(name_key("customer_name").alias("customer_key"), placed, is_it("okpd2_codes").alias("is_it"))
+        .withColumns({"customer_key": name_key("customer_name"), "is_it": is_it("okpd2_codes")})
         .withColumn("cut", F.explode(F.array(*cuts)))
         .groupBy("customer_key", "cut")
-        .agg(bought_it.alias("label"), *[F.count_if(test).alias(name) for name, test in counts.items()])
+        .agg(
+            F.count_if(is_past).alias("past_tenders"),
+            F.count_if(is_past & is_it_tender).alias("past_it_tenders"),
+            F.count_if(is_recent).alias("recent_tenders"),
+            F.count_if(is_recent & is_it_tender).alias("recent_it_tenders"),
+            F.bool_or(is_next & is_it_tender).alias("label"),
+        )
         .where(F.col("past_tenders") > 0)
-        .withColumn("features", array_to_vector(F.array(*map(F.log1p, counts))))
+        .withColumn("features", array_to_vector(F.array(*map(F.log1p, _BUYER_COUNTS))))
     )
 
 
@@ -214,66 +191,16 @@ def predict_it_buyers(
     lake = Lake(spark, input_dir, output_dir)
     histories = materialize(_buyer_histories(lake.read_parallel(TENDERS), split_date))
     is_past = F.col("cut") < split_date
-    estimator = LogisticRegression(maxIter=10, regParam=1e-2)
-    scored, path = _train_and_score(
-        lake, "it_buyers", estimator, histories.where(is_past), histories.where(~is_past), width=4
-    )
-    result = scored.select(
-        *("customer_key", "past_tenders", "past_it_tenders"),
+
+    model = _SavedModel(lake, "it_buyers")
+    estimator = LogisticRegression(maxIter=10, regParam=1e-2, weightCol="weight")
+    training = training_set(histories.where(is_past), width=len(_BUYER_COUNTS))
+    result = model.fit_and_score(estimator, training, histories.where(~is_past)).select(
+        "customer_key",
+        "past_tenders",
+        "past_it_tenders",
         F.col("label").alias("bought_it"),
         _probability().alias("buy_score"),
     )
-    _report_ranking(lake, "it_buyers", path, result, "bought_it", "buy_score")
+    model.report_ranking(result, "bought_it", "buy_score")
     return result
-
-
-def _assign_topics(names: DataFrame, topic_count: int) -> DataFrame:
-    """Add `topic_id`, by k-means on the TF-IDF directions of the hashed word `counts`."""
-    if names.isEmpty():
-        return names.withColumn("topic_id", F.lit(0))
-    steps = [
-        IDF(inputCol="counts", outputCol="weighted", minDocFreq=2),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    directions = Pipeline(stages=steps).fit(names).transform(names)
-    examples = _with_anchors(directions.withColumn("label", F.lit(0)), _HASH_SLOTS)
-    k_means = KMeans(k=topic_count, predictionCol="topic_id", weightCol="weight", maxIter=8, seed=0)
-    return k_means.fit(examples).transform(directions)
-
-
-def _describe_topics(assigned: DataFrame) -> DataFrame:
-    """Each topic's size, and the words that are both frequent in it and particular to it."""
-    uses = (
-        assigned.select("topic_id", F.explode(distinct_words("tender_name")).alias("word"))
-        .groupBy("topic_id", "word")
-        .agg(F.count("*").alias("uses"))
-    )
-    share = F.col("uses") / F.sum("uses").over(Window.partitionBy("word"))
-    best_first = Window.partitionBy("topic_id").orderBy(F.desc("weight"), "word")
-    ranked_words = F.array_sort(F.collect_list(F.struct("place", "word"))).word
-    return (
-        uses.withColumn("weight", F.col("uses") * share)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= _WORDS_PER_TOPIC)
-        .groupBy("topic_id")
-        .agg(F.array_join(ranked_words, " ").alias("topic_words"))
-        .join(assigned.groupBy("topic_id").agg(F.count("*").alias("tender_count")), "topic_id")
-    )
-
-
-def cluster_tender_topics(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, topic_count: int = 20
-) -> DataFrame:
-    """Group tenders into topics by k-means on their names, and write the topics to tender_topics."""
-    lake = Lake(spark, input_dir, output_dir)
-    named = lake.read_parallel(TENDERS).where(has_words(F.col("tender_name")))
-    # A name says first what is bought and then for whom and where, so its first words weigh more.
-    tokens = F.transform(
-        stems("tender_name"), lambda stem, place: F.array_repeat(stem, F.greatest(4 - place, F.lit(1)))
-    )
-    hashed = _hashed(named, F.flatten(tokens)).withColumnRenamed("features", "counts")
-    names = materialize(hashed.select("tender_id", "tender_name", "counts"))
-    assigned = materialize(_assign_topics(names, topic_count).select("tender_id", "tender_name", "topic_id"))
-    topics = lake.replace(TOPICS, _describe_topics(assigned))
-    # There are at most topic_count topics.
-    return assigned.join(F.broadcast(topics), "topic_id").select("tender_id", "topic_id", "topic_words")

@@ -44,8 +44,12 @@ def latest_pages(spark: SparkSession, input_dir: str, output_dir: str | None = N
         history.select(
             "url",
             page_kind(F.col("url")).alias("page_kind"),
-            *("fetch_count", "good_count", "version_count"),
-            *("current.fetch.fetch_id", "current.fetch.fetched_at", "current.html_sha256"),
+            "fetch_count",
+            "good_count",
+            "version_count",
+            "current.fetch.fetch_id",
+            "current.fetch.fetched_at",
+            "current.html_sha256",
         )
     )
     current = pick_bulky(pages, report.select("fetch_id", "page_kind"), "fetch_id")
@@ -139,7 +143,11 @@ def extraction_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     exact = "decimal(18,0)"
     dropped = found.cast(exact) * 4 * prior_pages < pages.cast(exact) * 3 * prior_found
     return weekly.select(
-        *("week_start", "layout", "field_name", "page_count", "filled_count"),
+        "week_start",
+        "layout",
+        "field_name",
+        "page_count",
+        "filled_count",
         (found / pages).alias("filled_share"),
         (prior_found / prior_pages).alias("prior_share"),
         dropped.eqNullSafe(True).alias("dropped"),

@@ -99,13 +99,13 @@ def normalize_records(
     lake = Lake(spark, input_dir)
     records = lake.read_parallel(RAW_TENDERS)
     cleaned = cleaning.clean_records(records, lake.dimensions, as_of, extra_steps, legacy)
-    # Filtering after the copies are dropped keeps the optimizer from repeating the chain in the filter.
+    # In this order, the optimizer does not repeat the whole chain inside the filter.
     accepted = cleaned.dropDuplicates(["record_id"]).where(F.col("reject_reason").isNull())
     return accepted.select("record_id", *TENDER_FIELDS)
 
 
 def unmapped_labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the laws, stages and methods of the feed that no dimension knows, so they can be added."""
+    """Show the feed's laws, stages and methods that no dimension knows, so they can be added."""
     lake = Lake(spark, input_dir)
     dimensions = lake.dimensions
     law, stage = F.col("law"), F.col("stage")
@@ -115,11 +115,18 @@ def unmapped_labels(spark: SparkSession, input_dir: str) -> DataFrame:
         "method": F.when(F.col("method_id").isNull(), method),
         "stage": F.when(dimensions.stage_id(stage).isNull(), F.coalesce(stage, F.lit(""))),
     }
-    labels = F.create_map(*[part for kind, label in unmapped.items() for part in (F.lit(kind), label)])
+    labels = F.create_map(
+        *[part for kind, label in unmapped.items() for part in (F.lit(kind), label)]
+    )
     return (
         cleaning.resolve_method(lake.read_parallel(RAW_TENDERS), dimensions)
         .withColumn("stage", fields.canonical_stage("stage"))
-        .select("record_id", "reg_number", "fetched_at", F.explode(labels).alias("label_kind", "label_text"))
+        .select(
+            "record_id",
+            "reg_number",
+            "fetched_at",
+            F.explode(labels).alias("label_kind", "label_text"),
+        )
         .where(F.col("label_text").isNotNull())
         .distinct()
         .groupBy("label_kind", "label_text")
@@ -138,7 +145,9 @@ def load_funnel_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
     reason, records, rows = F.col("reject_reason"), F.col("records"), F.col("rows")
     per_number_and_day = (
         cleaning.validate_records(lake.read_parallel(RAW_TENDERS), lake.dimensions)
-        .groupBy(*RECORD_ORDER, reason, F.when(reason.isNull(), F.col("reg_number")).alias("reg_number"))
+        .groupBy(
+            *RECORD_ORDER, reason, F.when(reason.isNull(), F.col("reg_number")).alias("reg_number")
+        )
         .agg(F.count("*").alias("copies"))
         .groupBy("reg_number", utc_date("fetched_at").alias("fetch_date"), reason)
         .agg(
@@ -149,7 +158,9 @@ def load_funnel_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
     def share(outcome: Column, record_count: Column, row_count: Column) -> Column:
-        return F.struct(outcome.alias("outcome"), record_count.alias("records"), row_count.alias("rows"))
+        return F.struct(
+            outcome.alias("outcome"), record_count.alias("records"), row_count.alias("rows")
+        )
 
     # On a new number's first day, its first record is the insert and the others are repeats.
     settled = F.coalesce(reason, F.when(F.col("tender_id").isNotNull(), "already_stored"))
@@ -162,7 +173,9 @@ def load_funnel_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
     day_total = F.sum("record_count").over(Window.partitionBy("fetch_date"))
     return (
         per_number_and_day.join(stored_numbers(lake.read(TENDERS)), "reg_number", "left")
-        .withColumn("inserts", (settled.isNull() & (F.col("fetch_date") == first_day)).cast("bigint"))
+        .withColumn(
+            "inserts", (settled.isNull() & (F.col("fetch_date") == first_day)).cast("bigint")
+        )
         .select("fetch_date", F.inline(shares))
         .where(records > 0)
         .groupBy("fetch_date", "outcome")
@@ -187,7 +200,9 @@ def tender_amendments(spark: SparkSession, input_dir: str) -> DataFrame:
     return (
         with_preceding(scrapes, ["reg_number"], RECORD_ORDER, last_known, number_census(records))
         .select(
-            *("record_id", "reg_number", "fetched_at"),
+            "record_id",
+            "reg_number",
+            "fetched_at",
             old_price.alias("old_price"),
             F.col("price").alias("new_price"),
             old_end_date.alias("old_end_date"),

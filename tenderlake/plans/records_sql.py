@@ -112,8 +112,8 @@ def accepted_records(as_of: str = AS_OF) -> str:
     return f"""(
     SELECT record_id, c.reg_number, {text_or_empty("description")} AS tender_name,
         {text_or_empty("customer")} AS customer_name, {text_or_empty("platform")} AS platform_name,
-        {text_or_empty("r.platform_url")} AS platform_url, c.price, placement_date, end_date, law_id,
-        if(s.stage_id IN (1, 5) AND epoch_us(placement_date + 60) < epoch_us({as_of}),
+        {text_or_empty("r.platform_url")} AS platform_url, c.price, placement_date, end_date,
+        law_id, if(s.stage_id IN (1, 5) AND epoch_us(placement_date + 60) < epoch_us({as_of}),
             3, s.stage_id) AS stage_id,
         method_id, m.method_extended, security_pct, deadline_days,
         fetched_at, method_code, okpd2_codes, attached_files

@@ -20,7 +20,7 @@ from tenderlake.vocabulary import BIDDING_ID, COMPLETED_ID, DEFAULT_AS_OF
 
 
 def customer_identities(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Unite the spellings of a buyer's name through the numbers under which they appear together."""
+    """Unite the spellings of a buyer's name through the numbers that they share."""
     lake = Lake(spark, input_dir)
     stored = lake.read(TENDERS).select("reg_number", name_key("customer_name").alias("node"))
     scraped = lake.read(RAW_TENDERS).select(first_number("reg_number"), name_key("customer"))
@@ -84,10 +84,14 @@ def similar_completed_tenders(
         F.col("reg_number").alias("owner"),
         distinct_words("tender_name").alias("words"),
     ]
-    bidding = tenders.where((F.col("stage_id") == BIDDING_ID) & (F.col("end_date") >= day_of(as_of)))
+    bidding = tenders.where(
+        (F.col("stage_id") == BIDDING_ID) & (F.col("end_date") >= day_of(as_of))
+    )
     completed = tenders.where(F.col("stage_id") == COMPLETED_ID)
     threshold = Fraction(min_similarity).limit_denominator(1_000)
-    matches = materialize(best_matches(bidding.select(columns), completed.select(columns), threshold))
+    matches = materialize(
+        best_matches(bidding.select(columns), completed.select(columns), threshold)
+    )
     prices = completed.select(F.col("tender_id").alias("match_id"), "price")
     return salted_join(matches, prices, ["match_id"], spread_by=["id"]).select(
         F.col("id").alias("tender_id"),

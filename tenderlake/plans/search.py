@@ -62,14 +62,24 @@ def search_tenders(
     request: SearchRequest | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Answer one search, most recently updated first. Without a request: all that still take bids."""
+    """Answer one search, most recently updated first. By default: all that still take bids."""
     lake = Lake(spark, input_dir)
-    found = search.filter_tenders(lake.read(TENDERS), request or SearchRequest(), lake.dimensions, as_of)
+    found = search.filter_tenders(
+        lake.read(TENDERS), request or SearchRequest(), lake.dimensions, as_of
+    )
     return (
         search.with_labels(found, lake.dimensions)
         .select(
-            *("tender_id", "reg_number", "tender_name", "customer_name", "price"),
-            *("placement_date", "end_date", "law", "stage", "updated_at"),
+            "tender_id",
+            "reg_number",
+            "tender_name",
+            "customer_name",
+            "price",
+            "placement_date",
+            "end_date",
+            "law",
+            "stage",
+            "updated_at",
         )
         .orderBy(_most_recent_first())
     )
@@ -108,7 +118,12 @@ def search_by_attributes(
     # A search is filed under each law and stage that it admits, with '' for "unknown".
     filed = prepared.where("is_valid").withColumn("law", admitted("laws", dimensions.laws))
     filed = filed.select(
-        *("search_id", "min_price", "max_price", "placed_from", "closes_from", "law"),
+        "search_id",
+        "min_price",
+        "max_price",
+        "placed_from",
+        "closes_from",
+        "law",
         admitted("stages", dimensions.stages).alias("stage"),
     )
     tenders = search.with_labels(lake.read(TENDERS), dimensions).fillna("", ["law", "stage"])
@@ -261,14 +276,20 @@ def standing_search_coverage(
 
 
 def suggest_search_keywords(
-    spark: SparkSession, input_dir: str, *, phrases: Sequence[str] = STANDING_PHRASES, top: int = 100
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    phrases: Sequence[str] = STANDING_PHRASES,
+    top: int = 100,
 ) -> DataFrame:
     """Propose further keywords: the words that best mark the IT tenders which the phrases miss."""
     judged = _judged_by_phrases(Lake(spark, input_dir).read_parallel(TENDERS), phrases)
     is_missed = F.col("is_coded") & (F.size("phrases") == 0)
     best_first = [F.desc("it_count"), F.asc("tender_count"), F.asc("word")]
     return (
-        judged.select("is_it", F.explode(F.when(is_missed, distinct_words("tender_name"))).alias("word"))
+        judged.select(
+            "is_it", F.explode(F.when(is_missed, distinct_words("tender_name"))).alias("word")
+        )
         .where(F.length("word") >= _SUGGESTION_MIN_LENGTH)
         .groupBy("word")
         .agg(F.count("*").alias("tender_count"), F.count_if("is_it").alias("it_count"))

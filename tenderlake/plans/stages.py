@@ -59,9 +59,12 @@ def refresh_candidates(
     """List the open tenders whose bidding has closed, with what the poller needs to find them."""
     lake = Lake(spark, input_dir)
     return _due_tenders(lake, as_of).select(
-        *("tender_id", "reg_number", "law_id"),
+        "tender_id",
+        "reg_number",
+        "law_id",
         lake.dimensions.law(F.col("law_id")).alias("law"),
-        *("stage_id", "placement_date"),
+        "stage_id",
+        "placement_date",
         format_date("placement_date").alias("placed_from_text"),
     )
 
@@ -87,10 +90,15 @@ def refresh_stages(
         observations = observations.where(F.col("reg_number").contains(reg_number))
     unusable = stages.unusable_observations(observations, lake.dimensions)
     lake.insert_missing(REJECTED_OBSERVATIONS, unusable)
-    refreshed = _write_updates(lake, stages.stage_updates(due, observations, lake.dimensions, as_of))
+    refreshed = _write_updates(
+        lake, stages.stage_updates(due, observations, lake.dimensions, as_of)
+    )
     has_news = ~F.col("stage_observed_at").eqNullSafe(F.col("old_observed_at"))
     return refreshed.select(
-        *("tender_id", "old_stage_id", "stage_id", "stage_observed_at"),
+        "tender_id",
+        "old_stage_id",
+        "stage_id",
+        "stage_observed_at",
         F.when(has_news, F.col("stage_observation_id")).alias("observation_id"),
     )
 
@@ -109,7 +117,14 @@ def refresh_stages_from_pages(
     return (
         _write_updates(lake, updates)
         .join(updates, "tender_id")
-        .select("tender_id", "reg_number", "old_stage_id", "stage_id", "stage_observed_at", "winner.fetch_id")
+        .select(
+            "tender_id",
+            "reg_number",
+            "old_stage_id",
+            "stage_id",
+            "stage_observed_at",
+            "winner.fetch_id",
+        )
     )
 
 
@@ -159,7 +174,7 @@ def stage_history(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def stage_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the moves between stages, with the exact median and 90th percentile of the stay before."""
+    """Count the moves between stages, with the exact median and 90th percentile of the stays."""
     lake, move = Lake(spark, input_dir), ["from_stage_id", "to_stage_id"]
     periods = stages.stage_periods(lake.read_parallel(OBSERVATIONS), lake.dimensions)
     moves = materialize(
@@ -190,7 +205,9 @@ def stage_at_bid_close(spark: SparkSession, input_dir: str) -> DataFrame:
         F.max(_sighting()).alias("last"),
         F.min(F.when(F.col("stage_id").isin(*CLOSED_STAGE_IDS), _sighting())).alias("first_closed"),
     )
-    cuts = lake.read(TENDERS).select("tender_id", "reg_number", F.date_add("end_date", 1).alias("day"))
+    cuts = lake.read(TENDERS).select(
+        "tender_id", "reg_number", F.date_add("end_date", 1).alias("day")
+    )
     matched = around_day(
         cuts.dropna(),
         daily,
@@ -242,7 +259,9 @@ def refresh_lag(
         "longest_silence": F.max("silence"),
     }
     due = _due_tenders(lake, as_of).select("tender_id", "reg_number", "end_date")
-    polled = around_day(due, daily, ["reg_number"], "end_date", spread_by=["tender_id"], onward=since_due)
+    polled = around_day(
+        due, daily, ["reg_number"], "end_date", spread_by=["tender_id"], onward=since_due
+    )
     due_at = day_start("end_date")
     first_wait = hours_between(due_at, F.coalesce("first_poll_at", now))
     lag = hours_between(F.coalesce("last_poll_at", due_at), now)

@@ -4,14 +4,12 @@ Objects are written first and document rows last, all in one write. A stopped ru
 leaves no row without its object, and the next run finds the same tenders still waiting.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.concurrency import together
 from tenderlake.functions import paths
-from tenderlake.operators import attachments, catalog, office
+from tenderlake.operators import attachments, catalog
 from tenderlake.operators.skew import salted_join
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
@@ -59,7 +57,7 @@ def write_files(
         files.drop("first_seen").hint("shuffle_hash"),
         found.select("file_id", "content"),
         ["file_id"],
-        spread_by=STORED_FILES.key,
+        spread_by=attachments.FILE_KEY,
         census=files,
     )
     doc_path = paths.document_path("reg_number", "file_name", prefix)
@@ -75,7 +73,7 @@ def record_problems(lake: Lake, files: DataFrame, failed_writes: DataFrame) -> N
     lake.insert_missing(ATTACHMENT_PROBLEMS, problems)
 
 
-def _open_downloads(lake: Lake, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def open_downloads(lake: Lake, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The files that the links lead to, sound or not, and the table that holds their bytes."""
     links = materialize(links.drop("url_count"))
     payloads = attachments.linked_payloads(links, lake.read(DOWNLOADS))
@@ -83,12 +81,13 @@ def _open_downloads(lake: Lake, links: DataFrame) -> tuple[DataFrame, DataFrame]
     return attachments.tender_files(links, found, "left"), found
 
 
-def _store(
+def store_files(
     lake: Lake, chosen: DataFrame, files: DataFrame, found: DataFrame, prefix: str
 ) -> DataFrame:
     """Write and register the files chosen from `files`, and note the problems of the others."""
     stored, failed = write_files(lake, materialize(chosen), found, prefix)
-    titled, documents = stored.withColumnRenamed("file_name", "title"), lake.read_or_empty(DOCUMENTS)
+    titled = stored.withColumnRenamed("file_name", "title")
+    documents = lake.read_or_empty(DOCUMENTS)
     candidates = lake.read_or_empty(CONVERSION_QUEUE).union(CONVERSION_QUEUE.conform(titled))
     all_files = documents.union(DOCUMENTS.conform(titled))
     queue = catalog.unconverted_docs(candidates.distinct(), all_files, "tender_id")
@@ -103,8 +102,8 @@ def _store(
 
 def store_links(lake: Lake, links: DataFrame, prefix: str = DOCUMENT_PREFIX) -> DataFrame:
     """Store and register what distinct links with a tender_id lead to. Returns the stored files."""
-    files, found = _open_downloads(lake, links)
-    return _store(lake, attachments.storable_files(files), files, found, prefix)
+    files, found = open_downloads(lake, links)
+    return store_files(lake, attachments.storable_files(files), files, found, prefix)
 
 
 def store_attachments(
@@ -122,75 +121,3 @@ def store_attachments(
     """
     lake = Lake(spark, input_dir, output_dir)
     return store_links(lake, links_of_numbers(lake, numbers_awaiting_files(lake)), prefix)
-
-
-def _links_to_convert(lake: Lake) -> DataFrame:
-    """The links that may lead to a .doc file, and all links of tenders that await their files."""
-    waiting = numbers_awaiting_files(lake).select("reg_number", F.lit(True).alias("waiting"))
-    numbers = catalog.stored_numbers(lake.read(TENDERS)).join(waiting, "reg_number", "left")
-    may_hold_doc = paths.is_doc("file_name") | F.col("route").isin(*paths.ARCHIVE_ROUTES)
-    return links_of_numbers(lake, numbers).where(F.col("waiting") | may_hold_doc)
-
-
-def _docs_with_sibling_state(lake: Lake, files: DataFrame) -> DataFrame:
-    """The .doc files with their `docx_name`, and whether the tender already `has_sibling`."""
-    registered = catalog.numbered_documents(lake.read_or_empty(DOCUMENTS), lake.read(TENDERS))
-    names = files.select("reg_number", "file_name").union(registered.select("reg_number", "title"))
-    taken = names.distinct().toDF("reg_number", "docx_name").withColumn("has_sibling", F.lit(True))
-    return (
-        files.where(paths.is_doc("file_name"))
-        .withColumn("docx_name", paths.docx_sibling("file_name"))
-        .join(taken, ["reg_number", "docx_name"], "left")
-        .fillna(False, "has_sibling")
-    )
-
-
-def convert_doc_to_docx(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    prefix: str = DOCUMENT_PREFIX,
-    converter: Callable[[bytes], bytes] = office.rtf_to_docx,
-) -> DataFrame:
-    """Give every .doc attachment, loose or archived, a .docx sibling; store and register both.
-
-    A .docx that the tender already has is never replaced. A tender without documents gets its
-    other files too, since `store_attachments` would pass it over from then on. The built-in
-    converter carries over the text of RTF files; pass another, which raises ValueError for what
-    it cannot read, to handle binary Word files. Returns each .doc file with its `outcome`.
-    """
-    lake = Lake(spark, input_dir, output_dir)
-    files, found = _open_downloads(lake, _links_to_convert(lake))
-    sound = materialize(attachments.storable_files(files, "waiting"))
-    docs = _docs_with_sibling_state(lake, sound)
-
-    # Each distinct file is converted once, however many tenders have it.
-    wanted = docs.where(~F.col("has_sibling")).select("file_id").distinct()
-    sources = found.select("file_id", "content").join(wanted, "file_id", "left_semi")
-    converted = materialize(office.convert(sources, converter))
-    outcome = (
-        F.when(F.col("has_sibling"), "has_sibling")
-        .when(F.col("error").isNotNull(), "unreadable")
-        .when(~paths.is_storable_name(F.col("docx_name")), "refused_name")
-        .otherwise("converted")
-    )
-    key = list(STORED_FILES.key)
-    docs = salted_join(docs, converted.drop("content"), ["file_id"], "left", spread_by=key, census=sound)
-    docs = materialize(docs.withColumn("outcome", outcome))
-
-    copy_id = F.concat("file_id", F.lit("/docx"))
-    siblings = docs.where(F.col("outcome") == "converted")
-    siblings = siblings.withColumns({"file_id": copy_id, "file_name": F.col("docx_name")})
-    originals = sound.where(F.col("waiting") | paths.is_doc("file_name"))
-    found = found.unionByName(converted.withColumn("file_id", copy_id), allowMissingColumns=True)
-    stored = _store(lake, originals.union(siblings.select(sound.columns)), files, found, prefix)
-
-    copies = stored.withColumnsRenamed({"file_name": "docx_name", "doc_path": "docx_path"})
-    unwritten = (F.col("outcome") == "converted") & F.col("docx_path").isNull()
-    return (
-        docs.select(*key, "tender_id", "docx_name", "outcome")
-        .join(copies.drop("tender_id"), ["reg_number", "docx_name"], "left")
-        .withColumn("outcome", F.when(unwritten, FAILED_WRITE).otherwise(F.col("outcome")))
-        .select(*key, "tender_id", "outcome", "docx_path", "size_bytes", "sha256")
-    )

@@ -37,7 +37,9 @@ class Dimensions:
     def _rows(self, table: Table) -> list[Row]:
         rows = self._read(table).take(MAX_DIMENSION_ROWS + 1)
         if len(rows) > MAX_DIMENSION_ROWS:
-            raise ValueError(f"{table.name} is an enumeration of at most {MAX_DIMENSION_ROWS} rows.")
+            raise ValueError(
+                f"{table.name} is an enumeration of at most {MAX_DIMENSION_ROWS} rows."
+            )
         return sorted(rows, key=lambda row: [row[name] for name in table.key])
 
     @cached_property

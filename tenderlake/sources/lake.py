@@ -71,7 +71,10 @@ class Lake:
         return unchanged.union(changes.where(F.col("removed").isNull()).select(table.columns))
 
     def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table) if self.exists(table) else table.conform(self.spark.range(0).limit(0))
+        """`read` for a table that may not have been started yet."""
+        if not self.exists(table):
+            return table.conform(self.spark.range(0).limit(0))
+        return self.read(table)
 
     def read_parallel(self, table: Table) -> DataFrame:
         """`read` for costly work per row: a table too small to occupy all cores is dealt out."""

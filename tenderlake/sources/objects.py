@@ -17,7 +17,7 @@ _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
 
 
 class Store:
-    """A folder on a disk, HDFS, S3 or GCS. Each task opens it with its own machine's credentials."""
+    """A folder on a disk, HDFS, S3 or GCS. Each task opens it with its own credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._uri = re.sub("^s3[an]:", "s3:", to_uri(spark, root))

@@ -1,17 +1,14 @@
 """The stream over the log of downloads."""
 
-import hashlib
-from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.concurrency import together
 from tenderlake.operators import attachments, catalog
-from tenderlake.operators.attachments import DOWNLOAD_ORDER
+from tenderlake.operators.attachments import DOWNLOAD_ORDER, FILE_KEY
+from tenderlake.operators.digests import ordered_digests
 from tenderlake.plans.storing import (
     links_of_numbers,
     numbers_awaiting_files,
@@ -24,9 +21,6 @@ from tenderlake.sources.schemas import AWAITED_LINKS, DOCUMENTS, DOWNLOADED_FILE
 from tenderlake.streaming.runner import run_batches
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
-_FILE_KEY = list(STORED_FILES.key)
-_DIGESTS_PER_BATCH = 10_000
-
 
 def _hold(lake: Lake, links: DataFrame, downloads: DataFrame) -> None:
     """Unpack and keep the batch's files: one that loses its name to another may get it back."""
@@ -64,14 +58,16 @@ def _store_batch(lake: Lake, links: DataFrame, prefix: str, downloads: DataFrame
         lambda: _touched_numbers(links, downloads),
     )
     their_links = catalog.join_by_number(links, numbers, "left_semi")
-    files = materialize(attachments.tender_files(their_links, _current_contents(lake), census=links))
+    files = materialize(
+        attachments.tender_files(their_links, _current_contents(lake), census=links)
+    )
     wanted, before = attachments.storable_files(files, "held_in"), lake.read_or_empty(STORED_FILES)
-    changed = materialize(wanted.join(before, [*_FILE_KEY, "sha256"], "left_anti"))
+    changed = materialize(wanted.join(before, [*FILE_KEY, "sha256"], "left_anti"))
     stored, failed = write_files(lake, changed, _bytes_for(lake, changed), prefix)
 
     theirs = before.withColumn("title", F.col("file_name"))
     theirs = catalog.join_by_number(theirs, numbers, "left_semi", census=links)
-    superseded = theirs.join(wanted, _FILE_KEY, "left_anti")
+    superseded = theirs.join(wanted, list(FILE_KEY), "left_anti")
     superseded, _ = together(
         lake.spark, lambda: materialize(superseded), lambda: record_problems(lake, files, failed)
     )
@@ -82,23 +78,12 @@ def _store_batch(lake: Lake, links: DataFrame, prefix: str, downloads: DataFrame
     lake.merge(STORED_FILES, stored, superseded)
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold rows sorted by number and name into one per number, holding no list in memory."""
-
-    def summaries() -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for number, files in groupby(rows, lambda row: row["reg_number"]):
-            summary, digest = {"reg_number": number, "file_count": 0, "total_bytes": 0}, hashlib.sha256()
-            for file in files:
-                summary["file_count"] += 1
-                summary["total_bytes"] += file["size_bytes"]
-                summary["tender_id"] = file["tender_id"]
-                digest.update(file["sha256"].encode())
-            yield {**summary, "content_digest": digest.hexdigest()}
-
-    pending = summaries()
-    while chunk := list(islice(pending, _DIGESTS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk)
+def _summaries(stored: DataFrame) -> DataFrame:
+    totals = stored.groupBy("reg_number", "tender_id").agg(
+        F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")
+    )
+    digests = ordered_digests(stored, "reg_number", "file_name", "sha256", "content_digest")
+    return totals.join(digests, "reg_number")
 
 
 def stream_store_attachments(
@@ -122,14 +107,4 @@ def stream_store_attachments(
     store = partial(_store_batch, lake, lake.read(AWAITED_LINKS), prefix)
     good = downloads.where(attachments.is_good_download())
     run_batches(good, lake, "store_attachments", store, every if keep_running else None)
-    return (
-        lake.read_or_empty(STORED_FILES)
-        .repartition("reg_number")
-        .sortWithinPartitions(_FILE_KEY)
-        .select("reg_number", "tender_id", "size_bytes", "sha256")
-        .mapInArrow(
-            _digests,
-            "reg_number string, file_count long, total_bytes long, tender_id long, content_digest string",
-        )
-        .select("reg_number", "tender_id", "file_count", "total_bytes", "content_digest")
-    )
+    return _summaries(lake.read_or_empty(STORED_FILES))

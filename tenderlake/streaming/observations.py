@@ -32,7 +32,9 @@ def stream_stage_refresh(
     """
     lake = Lake(observations.sparkSession, input_dir, output_dir)
     if not lake.exists(WATCHED_TENDERS):
-        lake.replace(WATCHED_TENDERS, lake.read(TENDERS).where(stages.is_due(lake.dimensions, as_of)))
+        lake.replace(
+            WATCHED_TENDERS, lake.read(TENDERS).where(stages.is_due(lake.dimensions, as_of))
+        )
     watched = lake.read(WATCHED_TENDERS)
     held = F.struct(
         F.col("stage_observed_at").alias("fetched_at"),
@@ -48,7 +50,10 @@ def stream_stage_refresh(
     run_batches(observations, lake, "stage_refresh", refresh, every if keep_running else None)
     given = watched.select("tender_id", F.col("stage_id").alias("given_stage_id"))
     return lake.read(TENDERS).join(given, "tender_id").select(
-        *("tender_id", "reg_number", "stage_id", "stage_observed_at"),
+        "tender_id",
+        "reg_number",
+        "stage_id",
+        "stage_observed_at",
         (~F.col("stage_id").eqNullSafe(F.col("given_stage_id"))).alias("changed"),
     )
 
@@ -64,18 +69,23 @@ def _announce_changes(lake: Lake, batch: DataFrame) -> None:
     # of those is then its predecessor. Outdated, repeated and replayed rows all fail this test.
     sighting = F.struct(*OBSERVATION_ORDER, "stage_id")
     latest_so_far = {"previous": greatest(sighting)}
-    marked = with_preceding(arrivals, ["reg_number"], ["is_new", "observation_id"], latest_so_far, batch)
+    marked = with_preceding(
+        arrivals, ["reg_number"], ["is_new", "observation_id"], latest_so_far, batch
+    )
     is_current = F.col("previous").isNull() | (sighting > F.col("previous"))
     current = materialize(marked.where(F.col("is_new") & is_current))
 
     notices = current.where(F.col("previous.stage_id") != F.col("stage_id")).select(
-        *("observation_id", "reg_number"),
+        "observation_id",
+        "reg_number",
         F.col("previous.stage_id").alias("from_stage_id"),
         F.col("stage_id").alias("to_stage_id"),
         F.col("fetched_at").alias("changed_at"),
     )
     lake.insert_missing(STAGE_NOTICES, notices)
-    lake.merge(LAST_STAGES, keep_last(LAST_STAGES.conform(current), ["reg_number"], OBSERVATION_ORDER))
+    lake.merge(
+        LAST_STAGES, keep_last(LAST_STAGES.conform(current), ["reg_number"], OBSERVATION_ORDER)
+    )
 
 
 def stream_stage_changes(

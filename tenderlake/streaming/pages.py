@@ -10,13 +10,26 @@ from tenderlake.functions.dates import hour_start
 from tenderlake.functions.fields import first_number
 from tenderlake.functions.paths import page_kind
 from tenderlake.operators import catalog, extraction
-from tenderlake.operators.assembly import CARD_KEY, CARD_ORDER, FETCH_ORDER, join_details, wanted_detail_url
+from tenderlake.operators.assembly import (
+    CARD_KEY,
+    CARD_ORDER,
+    FETCH_ORDER,
+    join_details,
+    wanted_detail_url,
+)
 from tenderlake.operators.cleaning import clean_records
 from tenderlake.operators.keys import keep_first, keep_last
 from tenderlake.operators.skew import salted_join
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import CRAWL_HEALTH, SEEN_CARDS, SEEN_DETAILS, TENDER_FIELDS, TENDERS
+from tenderlake.sources.schemas import (
+    CRAWL_HEALTH,
+    DOCUMENTS,
+    SEEN_CARDS,
+    SEEN_DETAILS,
+    TENDER_FIELDS,
+    TENDERS,
+)
 from tenderlake.streaming.runner import run_batches
 from tenderlake.vocabulary import DEFAULT_AS_OF
 
@@ -116,5 +129,12 @@ def stream_crawl_health(
         F.sum(F.when(is_good, F.octet_length("html")).otherwise(0)).alias("good_bytes"),
     )
     interval = every if keep_running else None
-    run_batches(windows, lake, "crawl_health", lambda batch: lake.merge(CRAWL_HEALTH, batch), interval, "update")
+    run_batches(
+        windows,
+        lake,
+        "crawl_health",
+        lambda batch: lake.merge(CRAWL_HEALTH, batch),
+        interval,
+        "update",
+    )
     return lake.read_or_empty(CRAWL_HEALTH)

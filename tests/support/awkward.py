@@ -47,7 +47,9 @@ PRICES += ["1.234,56", "9" * 19, "Цена не задана.", "\n", None]
 METHODS = [AUCTION, " запрос  КОТИРОВОК ", "Конкурс или аукцион", "Прочие"] * 2 + ["Иной", "", None]
 HEADERS = [None] * 8 + ["223-ФЗ\n Запрос \xa0котировок", "223-ФЗ", "Прочие способы", " "]
 NAMES = ["Разработка сайта", "разработка  САЙТА!", "Развитие мобильных приложений", "Поставка мёда"]
-NAMES += ["Веб-сайт и мобильное приложение", "Поставка меда в 2024 году", " Ремонт\xa0", "—", "", None]
+NAMES += [
+    "Веб-сайт и мобильное приложение", "Поставка меда в 2024 году", " Ремонт\xa0", "—", "", None
+]
 CUSTOMERS = ['МБУ "Лицей № 1"', "мбу «лицей 1»", "Лицей 1", "ГУП Ёлка", "гуп елка", "?", "", None]
 PLATFORMS = ["Площадка А", " площадка а ", "Площадка Б", " ", None]
 PLATFORM_URLS = ["https://www.A.example/x", " a.example", "www.http://b", "http://", "", None]
@@ -56,7 +58,9 @@ DEADLINES += ["по заявкам", "", None]
 RESULT_DATES = ["15.03.2024", " 15.03.2024\n", "15.03.2024 10:00", "32.03.2024", "позже", "", None]
 SECURITIES = ["5 %", "0,5\xa0%", "10,00005 %", "50 000,00 ₽ (5  %)", "50\xa0000 ₽", "50 000 ₽"]
 SECURITIES += ["1,23 ₽", "1.5", "123456789 %", "9" * 20, "не требуется", "", None]
-CODES = [["62.01.11"], ["62.01.11"], [None, "62.02", "62.01", "62.01.2"], ["62.0"], ["41.20", "62.09"]]
+CODES = [
+    ["62.01.11"], ["62.01.11"], [None, "62.02", "62.01", "62.01.2"], ["62.0"], ["41.20", "62.09"]
+]
 CODES += [["41.20.1"], ["41.20.1"], [""], [None], [], None]
 TITLES = ["ТЗ №1 (ред).pdf", " ТЗ №1 (ред).pdf\r\n", "a/b.doc", "b.doc", "B.DOC", "b.docx", "c.doc"]
 TITLES += ["x.zip", "y.ZIP", "z.rar", "zip", "n.txt", "d/..", "(№)", "я" * 130 + ".zip", " ", None]
@@ -65,8 +69,12 @@ INNER = make_zip(("deep.rar", make_rar(("end.txt", b"end"))), ("bad.ZIP", b"junk
 STORED_ZIP = make_zip(("ok.txt", b"fine"), ("crc.txt", b"intact"), ("lost", b""), compression=0)
 PAYLOADS = {
     "zip": [
-        make_zip(("dir/", b""), (DosName("dir/ТЗ 1.doc"), make_rtf("Смета")), ("café.pdf", b"%" * 200)),
-        make_zip(("../b.doc", make_rtf("Сайт")), ("e/b.doc", b"other"), ("in.zip", INNER), ("..", b"")),
+        make_zip(
+            ("dir/", b""), (DosName("dir/ТЗ 1.doc"), make_rtf("Смета")), ("café.pdf", b"%" * 200)
+        ),
+        make_zip(
+            ("../b.doc", make_rtf("Сайт")), ("e/b.doc", b"other"), ("in.zip", INNER), ("..", b"")
+        ),
         STORED_ZIP.replace(b"intact", b"broken"),
         STORED_ZIP[:60],
         make_zip(),
@@ -132,7 +140,9 @@ class Maker(random.Random):
 
     def marked_up(self, values):
         text = (self.choice(values) or "").replace("\xa0", "&nbsp;").replace('"', "&quot;")
-        wrappers = ["{}"] * 5 + ["<span><span></span>{}</span>", "<br/>{}<!-- <div> -->", "<a>{}", "\n{} "]
+        wrappers = ["{}"] * 5 + [
+            "<span><span></span>{}</span>", "<br/>{}<!-- <div> -->", "<a>{}", "\n{} "
+        ]
         return self.choice(wrappers).format(text.replace("₽", "&#x20BD;"))
 
     def pair(self, name, classes, label, values):
@@ -143,10 +153,14 @@ class Maker(random.Random):
 
     def card(self):
         number, layout = self.hot(UNSEEN[:25] + STORED[:25]), self.choice(["44", "44", "223"])
-        href = self.choice([f"/notice{layout}/common-info.html?n={number}&amp;v=1"] * 15 + ["/news"])
+        href = self.choice(
+            [f"/notice{layout}/common-info.html?n={number}&amp;v=1"] * 15 + ["/news"]
+        )
         header = self.choice([f"{layout}-ФЗ"] * 9 + ["223-ФЗ", "94-ФЗ", "ФЗ"])
         parts = [
-            self.tag("div", "col registry-entry__header-top__title", f"{header}\n {self.choice(METHODS)}"),
+            self.tag(
+                "div", "col registry-entry__header-top__title", f"{header}\n {self.choice(METHODS)}"
+            ),
             self.tag(
                 "div",
                 "registry-entry__header-mid__number",
@@ -158,7 +172,9 @@ class Maker(random.Random):
             self.pair("div", "title", "Размещено", [self.date_text()]),
             self.pair("div", "title", "Окончание подачи заявок", [self.date_text()]),
         ]
-        return self.tag("div", "search-registry-entry-block box-shadow-search-input", "".join(parts))
+        return self.tag(
+            "div", "search-registry-entry-block box-shadow-search-input", "".join(parts)
+        )
 
     def detail(self):
         labels = {
@@ -175,7 +191,9 @@ class Maker(random.Random):
         }
         styles = [("span", "section__title")] * 3 + [("div", "common-text__title")]
         styles.append(("div", "registry-entry__body-title"))
-        parts = [self.pair(*self.choice(styles), *one) for one in self.choices([*labels.items()], k=12)]
+        parts = [
+            self.pair(*self.choice(styles), *one) for one in self.choices([*labels.items()], k=12)
+        ]
         parts += [
             self.tag("div", "sectionMainInfo__body", self.pair("span", "x", "Заказчик", CUSTOMERS)),
             self.tag("span", "cardMainInfo__title distancedText ml-1", self.choice(METHODS)),
@@ -192,18 +210,24 @@ class Maker(random.Random):
 
     def file_section(self):
         def block(title, href):
+            url = f"https://portal.example{href}"
             styles = [
                 f'<span><img src=i></span><span><a href="/s"></a><a href={href}>{title}</a></span>',
-                f"<div><a href=/s></a><a title='{title}' href='https://portal.example{href}'>↓</a></div>",
+                f"<div><a href=/s></a><a title='{title}' href='{url}'>↓</a></div>",
             ]
             return self.tag("div", "attachment", self.choice(styles * 4 + ["<span>Отозван</span>"]))
 
-        headings = ["Извещение", "Извещение, изменения о проведении", "Документация по закупке", "Акты"]
+        headings = [
+            "Извещение", "Извещение, изменения о проведении", "Документация по закупке", "Акты"
+        ]
         heading = self.tag(self.choice(["h2", "div"]), "title", self.choice(headings))
-        before = self.choice(["", "<hr><p>текст</p>", "<div>Извещение</div>", "<div></div><div></div>"])
+        before = self.choice(
+            ["", "<hr><p>текст</p>", "<div>Извещение</div>", "<div></div><div></div>"]
+        )
         label = self.tag("div", "label", "Прикрепленные файлы")
         blocks = "".join(block(*self.link()) for _ in range(self.randrange(5)))
-        return f"<section>{heading}{before}<div>{block('early', '/')}{label}{blocks}</div></section>"
+        early = block("early", "/")
+        return f"<section>{heading}{before}<div>{early}{label}{blocks}</div></section>"
 
     def page(self):
         number = self.hot(UNSEEN[:25])
@@ -214,12 +238,15 @@ class Maker(random.Random):
             + [(notice % "documents", self.file_section, 3)] * 5
             + [("/news", self.detail, 1), (notice % "common-info", str, 0)]
         )
-        html = f"<!DOCTYPE html><body><script>'{self.tag('div', 'price-block__value', '1')}'</script>"
+        decoy = self.tag("div", "price-block__value", "1")
+        html = f"<!DOCTYPE html><body><script>'{decoy}'</script>"
         html += "".join(make() for _ in range(count)) + "<table><tr><td>1<td>2</table></body>"
         if self.random() < 0.1:
             html = html[: html.find("</", self.randrange(len(html) - 8))]
         status = self.choice([200] * 12 + [429, 503, 404, None])
-        return {"url": f"https://portal.example{url}", "http_status": status, "html": status and html}
+        return {
+            "url": f"https://portal.example{url}", "http_status": status, "html": status and html
+        }
 
     def download(self):
         kind = self.choice(list(PAYLOADS))
@@ -236,8 +263,12 @@ def _searches(make):
         60,
         search_text=[*texts, UNSEEN[0], None, None],
         law_names=[None, None, [], [""], [None], ["44-ФЗ", "44-ФЗ"], ["223-ФЗ", ""], ["77-ФЗ"]],
-        stage_names=[None] * 6 + [[BIDDING], ["Определение поставщика отменено", REVIEW], ["Пауза"]],
-        method_families=[None] * 4 + [[AUCTION], [QUOTES, CONTEST], [AUCTION, QUOTES, CONTEST], ["?"]],
+        stage_names=[None] * 6 + [
+            [BIDDING], ["Определение поставщика отменено", REVIEW], ["Пауза"]
+        ],
+        method_families=[None] * 4 + [
+            [AUCTION], [QUOTES, CONTEST], [AUCTION, QUOTES, CONTEST], ["?"]
+        ],
         min_price=[None] * 4 + [Decimal("1234.50")],
         max_price=[None] * 5 + [Decimal("1234.50"), Decimal(3)],
         placed_from=[None, date(2023, 3, 31), date(2024, 2, 1)],
@@ -293,7 +324,9 @@ def _records(make):
         deadline=DEADLINES,
         date_summing_up=RESULT_DATES,
         contract_enforcement=SECURITIES,
-        attached_files=[None, [], [None, [], [None, ""]], [["b.doc"], None, ["x.zip", " ", "b.doc"]]],
+        attached_files=[
+            None, [], [None, [], [None, ""]], [["b.doc"], None, ["x.zip", " ", "b.doc"]]
+        ],
         method_code=["AU", "MIX", None],
         okpd2_codes=CODES,
     )

@@ -19,7 +19,9 @@ def numbered_cards(dataset, cards, id_name):
 def _winners(dataset):
     cards = numbered_cards(dataset, dom.page_records(dataset.rows(PAGES)), "record_id")
     complete = (RAW_TENDERS, [card for card in cards if card["has_detail"]])
-    return [{**cards[row["record_id"]], **row} for row in dataset.sql(LOAD_SCRAPED_RECORDS, complete)]
+    return [
+        {**cards[row["record_id"]], **row} for row in dataset.sql(LOAD_SCRAPED_RECORDS, complete)
+    ]
 
 
 def tenders_from_pages(dataset):

@@ -39,7 +39,9 @@ def test_any_depth(spark, dataset):
     def walk(link, route, payload, parents):
         for position, name, content in files.members(route, payload):
             path = [*parents, str(position)]
-            yield {**member_row(link, name, content), "member_path": "/".join(path), "depth": len(path)}
+            yield {
+                **member_row(link, name, content), "member_path": "/".join(path), "depth": len(path)
+            }
             if name and name.lower().endswith((".zip", ".rar")):
                 yield from walk(link, name.lower()[-3:], content, path)
 
@@ -131,7 +133,9 @@ def test_no_damage_fails_the_job_or_passes_wrong_bytes(spark, route, make):
     # Made-up damage: the archive cut at every length, and with every one byte inverted.
     whole = make(("a", b"first"), ("b", b"second"))
     damaged = [whole[:at] for at in range(len(whole))]
-    damaged += [whole[:at] + bytes([whole[at] ^ 0xFF]) + whole[at + 1 :] for at in range(len(whole))]
+    damaged += [
+        whole[:at] + bytes([whole[at] ^ 0xFF]) + whole[at + 1 :] for at in range(len(whole))
+    ]
     rows = [(index, route, payload) for index, payload in enumerate(damaged)]
     payloads = spark.createDataFrame(rows, "id int, route string, payload binary")
     members = archives.unpack(payloads, with_content=True).collect()
@@ -150,15 +154,18 @@ def test_nesting_deeper_than_the_python_stack(spark):
 def test_an_archive_that_contains_itself_ends():
     with mock.patch.dict(archives._READERS, zip=lambda payload: [("self.zip", payload)]):
         rows = list(archives._member_rows("zip", b"quine", nested=True, with_content=False))
-    assert [row[0] for row in rows] == ["1", "1/1", "1/1/1"]
-    assert "archive contains itself" in rows[-1]
+    assert [row.member_path for row in rows] == ["1", "1/1", "1/1/1"]
+    assert rows[-1].error == "archive contains itself"
 
 
 @pytest.mark.parametrize(
     "rtf, expected",
     [
         (make_rtf("Смета", "", "A < B & C"), ["Смета", "", "A < B & C"]),
-        (rb"{\rtf1{\fonttbl{\f0 Arial;}}{\*\generator x}{\b bold} \{x\}\tab y\par}", ["bold {x}\ty"]),
+        (
+            rb"{\rtf1{\fonttbl{\f0 Arial;}}{\*\generator x}{\b bold} \{x\}\tab y\par}",
+            ["bold {x}\ty"],
+        ),
         (rb"{\rtf1\ansicpg1252 caf\'e9 \u%d?\uc0\u%d !}" % (1071, 1103), ["café Яя!"]),
         (rb"{\rtf1 \u-10179\'3f\u-8704\'3f\'01}", ["\N{GRINNING FACE}"]),
     ],

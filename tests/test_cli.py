@@ -34,7 +34,15 @@ def test_a_moment_in_another_zone(run, awkward):
 
 
 def test_a_search_from_options(run, spark, awkward):
-    found = run("search_tenders", "--search-text", "сайт", "--law-names", "44-ФЗ", "--placed-from", "2024-01-01")
+    found = run(
+        "search_tenders",
+        "--search-text",
+        "сайт",
+        "--law-names",
+        "44-ФЗ",
+        "--placed-from",
+        "2024-01-01",
+    )
     request = SearchRequest("сайт", ["44-ФЗ"], placed_from=date(2024, 1, 1))
     assert_same(found, search.search_tenders(spark, awkward.path, request=request))
 

@@ -67,5 +67,7 @@ def test_prefilter_misses_no_stored_number_and_is_small(spark, dataset, tmp_path
     of_new = [answer for number, answer in answers.items() if number not in stored]
     assert all(answers.get(number, True) for number in stored)
     assert sum(of_new) <= max(5, 0.02 * len(of_new))
-    size = sum(file.stat().st_size for file in Path(tmp_path, NUMBER_FILTER.name).rglob("*.parquet"))
+    size = sum(
+        file.stat().st_size for file in Path(tmp_path, NUMBER_FILTER.name).rglob("*.parquet")
+    )
     assert size <= 4 * len(stored) + 64 * 1024

@@ -37,7 +37,9 @@ def test_cards_are_quarantined_once_and_a_rerun_inserts_nothing(spark, awkward,
         if not card["has_detail"] and reasons.get(key) not in ("unsupported_law", "no_number"):
             reasons[key] = "no_detail"
     columns = schemas.REJECTED_CARDS.columns
-    expected = [pick({**cards[key], "reject_reason": why}, *columns) for key, why in reasons.items()]
+    expected = [
+        pick({**cards[key], "reject_reason": why}, *columns) for key, why in reasons.items()
+    ]
     assert_same(Lake(spark, tmp_path).read(schemas.REJECTED_CARDS), expected)
 
 
@@ -68,7 +70,9 @@ def test_the_first_load_needs_no_catalogue(spark, awkward, tmp_path):
 
 def test_search_and_load_for_one_request(spark, awkward, tmp_path):
     terms = {"search_text": "сайты", "law_names": ["44-ФЗ"], "placed_from": date(2023, 1, 1)}
-    expected = awkward.sql(loading_sql.SEARCH_AND_LOAD, (schemas.SEARCHES, [{"search_id": 0, **terms}]))
+    expected = awkward.sql(
+        loading_sql.SEARCH_AND_LOAD, (schemas.SEARCHES, [{"search_id": 0, **terms}])
+    )
 
     def load(request):
         return loading.search_and_load(spark, awkward.path, tmp_path, request=request)
@@ -85,14 +89,20 @@ STAGE_COLUMNS = ("stage_id", "stage_observed_at", "stage_observation_id")
 @pytest.mark.parametrize(
     "job, table, changing",
     [
-        (loading.upsert_amended_tenders, TENDERS, ("tender_name", "price", "end_date", "updated_at")),
+        (
+            loading.upsert_amended_tenders,
+            TENDERS,
+            ("tender_name", "price", "end_date", "updated_at"),
+        ),
         (loading.register_documents, DOCUMENTS, ()),
         (stages.refresh_stages, TENDERS, STAGE_COLUMNS),
         (stages.refresh_stages_from_pages, TENDERS, STAGE_COLUMNS),
         (stages.expire_stale_tenders, TENDERS, ("stage_id",)),
     ],
 )
-def test_other_columns_stay_and_a_rerun_changes_nothing(spark, awkward, tmp_path, job, table, changing):
+def test_other_columns_stay_and_a_rerun_changes_nothing(
+    spark, awkward, tmp_path, job, table, changing
+):
     given = Lake(spark, awkward.path).read(table)
     job(spark, awkward.path, tmp_path)
     once = Lake(spark, tmp_path).read(table)
@@ -127,7 +137,9 @@ def test_quarantine_divides_the_records_whole(spark, awkward, tmp_path):
     record_jobs.quarantine_bad_records(spark, awkward.path, tmp_path)
     lake = Lake(spark, awkward.path, tmp_path)
     rejected = lake.read(schemas.REJECTED_RECORDS).drop("reject_reason")
-    assert_same(lake.read(schemas.ACCEPTED_RECORDS).union(rejected), lake.read(RAW_TENDERS).distinct())
+    assert_same(
+        lake.read(schemas.ACCEPTED_RECORDS).union(rejected), lake.read(RAW_TENDERS).distinct()
+    )
 
 
 def test_own_cleaning_steps_run_in_their_place(spark, awkward):

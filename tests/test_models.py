@@ -11,6 +11,7 @@ from statistics import mean, median
 import pytest
 
 from tenderlake.plans import models
+from tenderlake.plans.topics import cluster_tender_topics
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import MODEL_QUALITY, TENDERS, TOPICS
 from tests.support.graphs import words
@@ -59,7 +60,11 @@ def test_it_tenders_are_recognised(spark, large, tmp_path):
 
 
 def test_prices_are_estimated_better_than_by_the_median(spark, large, tmp_path):
-    rows = [row for row in models.estimate_tender_price(spark, large.path, tmp_path).collect() if row.price]
+    rows = [
+        row
+        for row in models.estimate_tender_price(spark, large.path, tmp_path).collect()
+        if row.price
+    ]
     past = [row for row in large.rows(TENDERS) if (row["placement_date"] or SPLIT) < SPLIT]
     usual = median(row["price"] for row in past if row["price"])
     error = mean(abs(log(row.estimated_price) - log(row.price)) for row in rows)
@@ -90,14 +95,16 @@ def test_it_buyers_are_ranked(spark, large, tmp_path):
 
 def test_topics_follow_product_divisions(spark, large, tmp_path):
     tenders = {row["tender_id"]: row for row in large.rows(TENDERS) if words(row["tender_name"])}
-    rows = models.cluster_tender_topics(spark, large.path, tmp_path).collect()
+    rows = cluster_tender_topics(spark, large.path, tmp_path).collect()
     assert sorted(row.tender_id for row in rows) == sorted(tenders)
     divisions, vocabulary, topics_of_name = defaultdict(Counter), defaultdict(set), defaultdict(set)
     for key, topic, _ in rows:
         name = words(tenders[key]["tender_name"])
         vocabulary[topic].update(name)
         topics_of_name[tuple(name)].add(topic)
-        divisions[topic].update([code[:2] for code in tenders[key]["okpd2_codes"] or () if code][:1])
+        divisions[topic].update(
+            [code[:2] for code in tenders[key]["okpd2_codes"] or () if code][:1]
+        )
     overall = sum(divisions.values(), Counter())
     pure = sum(max(counts.values(), default=0) for counts in divisions.values())
     assert 10 <= len(vocabulary) and set(vocabulary) <= set(range(20))
@@ -108,6 +115,12 @@ def test_topics_follow_product_divisions(spark, large, tmp_path):
         assert size == sum(row[1:] == (topic, topic_words) for row in rows)
 
 
+def test_fewer_distinct_names_than_topics(spark, awkward):
+    named = [row for row in awkward.rows(TENDERS) if words(row["tender_name"])]
+    topics = [row.topic_id for row in cluster_tender_topics(spark, awkward.path).collect()]
+    assert len(topics) == len(named) and len(set(topics)) > 1
+
+
 @pytest.mark.parametrize(
     "job, outcome",
     [
@@ -122,17 +135,24 @@ def test_later_outcomes_never_reach_the_scores(spark, awkward, tmp_path, job, ou
         {**row, **outcome} if (row["placement_date"] or date.min) >= SPLIT else row
         for row in awkward.rows(TENDERS)
     ]
-    results = [job(spark, one.path) for one in (awkward, Dataset.write(tmp_path, [(TENDERS, altered)]))]
+    results = [
+        job(spark, one.path) for one in (awkward, Dataset.write(tmp_path, [(TENDERS, altered)]))
+    ]
     before, after = (records(one.select(one.columns[0], SCORES[job])) for one in results)
     assert_same(after, before)
     assert all(isfinite(row[SCORES[job]]) and row[SCORES[job]] >= 0 for row in before)
 
 
-@pytest.mark.parametrize("job", [*SCORES, models.cluster_tender_topics])
+@pytest.mark.parametrize("job", [*SCORES, cluster_tender_topics])
 def test_a_catalogue_with_nothing_to_learn_from_is_still_scored(spark, tmp_path, job):
     tenders = [
         {"tender_id": 1, "reg_number": "1", "placement_date": SPLIT, "tender_name": "Сайт"},
-        {"tender_id": 2, "reg_number": "2", "placement_date": date(2023, 12, 1), "customer_name": "А"},
+        {
+            "tender_id": 2,
+            "reg_number": "2",
+            "placement_date": date(2023, 12, 1),
+            "customer_name": "А",
+        },
     ]
     rows = job(spark, Dataset.write(tmp_path, [(TENDERS, tenders)]).path).collect()
     assert rows and all(isfinite(row[SCORES.get(job, "topic_id")]) for row in rows)

@@ -121,7 +121,9 @@ def test_pages_of_other_sites_give_nothing(spark, sample):
         pytest.param("<b>я</b><br>" * 50_000, "я" * 50_000, id="many children"),
         pytest.param("<table>" + "<tr><td>я" * 50_000 + "</table>", "я" * 50_000, id="open cells"),
         pytest.param("<p>я" * 5_000, "я" * 5_000, id="open paragraphs"),
-        pytest.param("<span>" * html.MAX_NESTING + "</span>я" * html.MAX_NESTING, "я" * 24, id="deep"),
+        pytest.param(
+            "<span>" * html.MAX_NESTING + "</span>я" * html.MAX_NESTING, "я" * 24, id="deep"
+        ),
         pytest.param("&#99999999;", "&#99999999;", id="impossible entity"),
     ],
 )

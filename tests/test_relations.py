@@ -14,7 +14,9 @@ from tests.support.tables import assert_same
 def test_customer_identities(spark, dataset):
     names = [(row["reg_number"], row["customer_name"]) for row in dataset.rows(TENDERS)]
     for row in dataset.rows(RAW_TENDERS):
-        names += [(run, row["customer"]) for run in re.findall("[0-9]+", row["reg_number"] or "")[:1]]
+        names += [
+            (run, row["customer"]) for run in re.findall("[0-9]+", row["reg_number"] or "")[:1]
+        ]
     spellings = defaultdict(set)
     for number, name in names:
         if words(name):
@@ -53,7 +55,9 @@ def test_shared_document_groups(spark, dataset):
 
 def test_every_open_tender_gets_its_best_match(spark, dataset):
     tenders = {row["tender_id"]: row for row in dataset.rows(TENDERS)}
-    names = {key: (key, row["reg_number"], words(row["tender_name"])) for key, row in tenders.items()}
+    names = {
+        key: (key, row["reg_number"], words(row["tender_name"])) for key, row in tenders.items()
+    }
     bidding = [
         names[key]
         for key, row in tenders.items()
@@ -62,7 +66,8 @@ def test_every_open_tender_gets_its_best_match(spark, dataset):
     completed = [names[key] for key, row in tenders.items() if row["stage_id"] == 2]
     found = relations.similar_completed_tenders(spark, dataset.path).collect()
     best = best_similarities(bidding, completed, 0.6)
-    assert best and sorted((row.tender_id, row.name_similarity) for row in found) == sorted(best.items())
+    assert best
+    assert sorted((row.tender_id, row.name_similarity) for row in found) == sorted(best.items())
     for key, match, similarity, price in found:
         assert (tenders[match]["stage_id"], tenders[match]["price"]) == (2, price)
         assert best_similarities([names[key]], [names[match]], 0.6) == {key: similarity}

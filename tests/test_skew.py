@@ -35,10 +35,12 @@ def test_salted_join_equals_the_plain_join(spark, rows, how):
 
 def test_a_hot_key_is_spread_and_a_large_lookup_is_not_broadcast(rows, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
-    joined = skew.broadcast_or_salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by=["id"])
-    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
+    joined = skew.broadcast_or_salted_join(
+        rows, rows.groupBy("key").count(), ["key"], spread_by=["id"]
+    )
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task")
     assert len(skew.hot_keys(rows, "key")) == 1
-    assert tasks.agg(F.max("count")).first()[0] < 500
+    assert tasks.count().agg(F.max("count")).first()[0] < 500
 
 
 def test_running_measures_equal_one_window(rows):
@@ -62,7 +64,9 @@ def test_quantiles_are_exact(rows):
 
 def test_new_ids_are_unused_distinct_and_independent_of_partitioning(spark):
     new = spark.range(100_000).select(F.hex("id").alias("name"))
-    once, again = (with_new_ids(part, "id", spark.range(50), ["name"]) for part in (new, new.repartition(7)))
+    once, again = (
+        with_new_ids(part, "id", spark.range(50), ["name"]) for part in (new, new.repartition(7))
+    )
     lowest, distinct = once.agg(F.min("id"), F.count_distinct("id")).first()
     assert lowest >= 50 and distinct == 100_000
     assert once.exceptAll(again).isEmpty()
@@ -73,7 +77,9 @@ def test_components_of_a_long_path_a_hub_and_a_tangle(spark):
     edges = [(f"path{step:03d}", f"path{step + 1:03d}") for step in range(300)]
     edges += [("hub", f"leaf{leaf}") for leaf in range(300)] + [("alone", "alone")]
     edges += [(f"n{draw(400)}", f"n{draw(400)}") for _ in range(300)]
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string").repartition(4), 60)
+    labels = connected_components(
+        spark.createDataFrame(edges, "a string, b string").repartition(4), 60
+    )
     expected = [
         {"node": node, "least": min(members), "size": len(members)}
         for node, members in components(edges).items()
@@ -87,11 +93,17 @@ def test_best_matches_are_exact_for_names_of_any_length(spark, threshold):
 
     def name(key):
         size = make.choice([0, 1, 2, 3, 5, 8, 14, 15, 24, 25, 40, 41])
-        return key, str(make.randrange(4)), [f"w{word}" for word in make.sample(range(size + 3), size)]
+        return key, str(make.randrange(4)), [
+            f"w{word}" for word in make.sample(range(size + 3), size)
+        ]
 
     probes, pool = [name(key) for key in range(150)], [name(key) for key in range(40)]
-    frames = [spark.createDataFrame(side, "id long, owner string, words array<string>") for side in (probes, pool)]
+    frames = [
+        spark.createDataFrame(side, "id long, owner string, words array<string>")
+        for side in (probes, pool)
+    ]
     found = best_matches(*frames, threshold).collect()
     assert {row.id: row.similarity for row in found} == best_similarities(probes, pool, threshold)
     for row in found:
-        assert best_similarities([probes[row.id]], [pool[row.match_id]], threshold) == {row.id: row.similarity}
+        true_similarity = best_similarities([probes[row.id]], [pool[row.match_id]], threshold)
+        assert true_similarity == {row.id: row.similarity}

@@ -23,10 +23,17 @@ def test_page_files_survive_exactly(spark, tmp_path):
         (folder / "notes.txt").write_text("not a page")
     found = imports.import_page_files(spark, str(tmp_path / "saved pages"), tmp_path / "out")
     assert sorted(found.collect()) == [
-        (key, date(2024, 1, key), len(html.encode()), len(html), hashlib.sha256(html.encode()).hexdigest())
+        (
+            key,
+            date(2024, 1, key),
+            len(html.encode()),
+            len(html),
+            hashlib.sha256(html.encode()).hexdigest(),
+        )
         for key, html in pages.items()
     ]
-    assert dict(Lake(spark, tmp_path / "out").read(SAVED_PAGES).select("fetch_id", "html").collect()) == pages
+    written = Lake(spark, tmp_path / "out").read(SAVED_PAGES)
+    assert dict(written.select("fetch_id", "html").collect()) == pages
 
 
 def test_damaged_lines_are_quarantined_whole(spark, tmp_path):
@@ -71,4 +78,6 @@ def test_a_repeated_task_doubles_no_row(spark, monkeypatch):
     database.insert_missing(LAWS, rows, ["law"])
     assert_same(database.read(LAWS), rows)
     with pytest.raises(RuntimeError, match="Could not insert"):
-        database.insert_missing(LAWS, spark.createDataFrame([(1, "id is taken")], LAWS.ddl), ["law"])
+        database.insert_missing(
+            LAWS, spark.createDataFrame([(1, "id is taken")], LAWS.ddl), ["law"]
+        )

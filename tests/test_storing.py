@@ -5,7 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tenderlake.operators import office
-from tenderlake.plans import loading, storing
+from tenderlake.plans import conversion, loading, storing
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.objects import write_objects
 from tenderlake.sources.schemas import ATTACHMENT_PROBLEMS, CONVERSION_QUEUE, DOCUMENTS, TENDERS
@@ -26,14 +26,18 @@ def test_store_attachments(spark, dataset, tmp_path):
     assert sum(path.is_file() for path in tmp_path.glob("docs/**/*")) == len(expected)
 
     paths = {file["doc_path"] for file in expected}
-    queued = {row.source_path for row in Lake(spark, tmp_path).read(CONVERSION_QUEUE).collect()}
-    assert queued == {one for one in paths if one.lower().endswith(".doc") and f"{one}x" not in paths}
+    queued = {row.doc_path for row in Lake(spark, tmp_path).read(CONVERSION_QUEUE).collect()}
+    assert queued == {
+        one for one in paths if one.lower().endswith(".doc") and f"{one}x" not in paths
+    }
 
 
 def test_documents_from_pages(spark, dataset, tmp_path):
     stored = loading.load_documents_from_pages(spark, dataset.path, tmp_path)
     ids = dict(Lake(spark, tmp_path).read(TENDERS).select("reg_number", "tender_id").collect())
-    expected = [{**one, "tender_id": ids[one["reg_number"]]} for one in loads.files_from_pages(dataset)]
+    expected = [
+        {**one, "tender_id": ids[one["reg_number"]]} for one in loads.files_from_pages(dataset)
+    ]
     assert_same(stored, [pick(file, *stored.columns) for file in expected])
     assert_stored(spark, dataset, tmp_path, expected)
 
@@ -62,7 +66,9 @@ def test_a_failed_write_is_recorded_and_made_good_by_the_next_run(spark, awkward
 
 def test_no_key_leaves_the_output_folder(spark, tmp_path):
     keys = ["../out", "a/../../out", str(tmp_path / "out"), "a\0b", "a/", "ТЗ 100%.tar.gz"]
-    rows = spark.createDataFrame([(key, b"bytes") for key in keys], "doc_path string, content binary")
+    rows = spark.createDataFrame(
+        [(key, b"bytes") for key in keys], "doc_path string, content binary"
+    )
     root = tmp_path / "папка 1"
     written = write_objects(rows, str(root)).where(F.col("error").isNull())
     assert [row.doc_path for row in written.collect()] == keys[-1:]
@@ -72,13 +78,15 @@ def test_no_key_leaves_the_output_folder(spark, tmp_path):
 
 def test_every_doc_gets_a_sibling_with_its_text(spark, dataset, tmp_path):
     numbers = dataset.sql("SELECT reg_number, min(tender_id) AS id FROM tenders GROUP BY ALL")
-    linked = files.stored_files(files.routed(dataset), {row["reg_number"]: row["id"] for row in numbers})
+    linked = files.stored_files(
+        files.routed(dataset), {row["reg_number"]: row["id"] for row in numbers}
+    )
     docs = {file["doc_path"]: file for file in linked if file["file_name"].lower().endswith(".doc")}
     expected = {**docs, **{file["doc_path"]: file for file in expected_files(dataset)}}
     titles = dataset.sql("SELECT * FROM tender_documents JOIN tenders USING (tender_id)")
     registered = {f"docs/{row['reg_number']}/{row['title']}" for row in titles}
 
-    report = storing.convert_doc_to_docx(spark, dataset.path, tmp_path).collect()
+    report = conversion.convert_doc_to_docx(spark, dataset.path, tmp_path).collect()
     assert len(report) == len(docs)
     for row in report:
         doc = docs[f"docs/{row.reg_number}/{row.file_name}"]
@@ -98,8 +106,8 @@ def test_every_doc_gets_a_sibling_with_its_text(spark, dataset, tmp_path):
 
 
 def test_another_converter_takes_over_what_is_left(spark, awkward, tmp_path):
-    first = storing.convert_doc_to_docx(spark, awkward.path, tmp_path)
+    first = conversion.convert_doc_to_docx(spark, awkward.path, tmp_path)
     left = first.where("outcome = 'unreadable'").select("reg_number", "file_name")
-    second = storing.convert_doc_to_docx(spark, awkward.path, tmp_path, converter=bytes.upper)
+    second = conversion.convert_doc_to_docx(spark, awkward.path, tmp_path, converter=bytes.upper)
     assert_same(second.where("outcome = 'converted'").select(left.columns), left)
     assert Lake(spark, tmp_path).read(CONVERSION_QUEUE).isEmpty()
