@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.fields import first_number
 from tenderlake.functions.paths import document_path, docx_sibling, flatten_names, is_doc
+from tenderlake.functions.text import null_if_empty
 from tenderlake.operators.keys import keep_first, with_new_ids
 from tenderlake.operators.skew import salted_join
 from tenderlake.sources.schemas import TENDERS
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
+AMENDABLE = ("tender_name", "price", "end_date")
+
 
 def number_census(feed: DataFrame) -> DataFrame:
     """The cleaned number of every row of a feed: the cheapest place to look for hot numbers."""
@@ -70,6 +73,21 @@ def as_tenders(
     return with_new_ids(records.withColumns(stamps), "tender_id", used, ["reg_number"])
 
 
+def amend(tenders: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """The tenders with what a newer scrape, at most one per tender_id, says of them.
+
+    A scrape never erases a value, and `updated_at` moves only if something differs.
+    """
+    scrapes = scrapes.withColumn("tender_name", null_if_empty("tender_name"))
+    scrapes = scrapes.select("tender_id", F.struct("fetched_at", *AMENDABLE).alias("scrape"))
+    updated_at, scrape = F.col("updated_at"), F.col("scrape")
+    newer = F.when(updated_at.isNull() | (updated_at < scrape.fetched_at), scrape)
+    changes = {name: F.coalesce(newer[name], name).alias(name) for name in AMENDABLE}
+    differs = ~F.struct(*changes.values()).eqNullSafe(F.struct(*AMENDABLE))
+    changes["updated_at"] = F.when(differs, scrape.fetched_at).otherwise(updated_at)
+    return tenders.join(scrapes, "tender_id", "left").withColumns(changes).select(tenders.columns)
+
+
 def listed_files(records: DataFrame, *columns: Column | str) -> DataFrame:
     """The distinct combinations of these columns with a `title` from attached_files."""
     titles = F.explode(flatten_names("attached_files")).alias("title")

@@ -1,12 +1,16 @@
 """The bridge to Python for work on file bytes, which Spark has no functions for."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _ARROW_TYPES = {
-    "string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary()
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "binary": pa.binary(),
 }
 
 # A batch of results is handed back once it is this large, however much one input row yields.
@@ -14,34 +18,47 @@ _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 10_000
 
 
+def _bounded_chunks(yields: Iterable[Iterable[tuple]]) -> Iterator[tuple[list[int], list[tuple]]]:
+    """What the rows of a batch yield, in chunks, each result with the index of its row."""
+    origins, results, size = [], [], 0
+    for origin, yielded in enumerate(yields):
+        for result in yielded:
+            origins.append(origin)
+            results.append(result)
+            size += sum(len(value) for value in result if isinstance(value, (bytes, str)))
+            if size >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
+                yield origins, results
+                origins, results, size = [], [], 0
+    if results:
+        yield origins, results
+
+
 def flat_map(
     rows: DataFrame,
     function: Callable[..., Iterable[tuple]],
     inputs: Sequence[str],
     outputs: Mapping[str, str],
+    threads: int = 1,
 ) -> DataFrame:
-    """One row per tuple that `function(*inputs)` yields, beside the row's non-binary columns."""
+    """One row per tuple that `function(*inputs)` gives, beside the row's non-binary columns.
+
+    A function that mostly waits for a network can be called from several `threads` of each task.
+    """
     kept = {name: kind for name, kind in rows.dtypes if kind != "binary" and name not in outputs}
 
     def assemble(batch: pa.RecordBatch, origins: list[int], results: list[tuple]) -> pa.RecordBatch:
-        assembled = batch.select(list(kept)).take(origins)
+        columns = {name: batch[name].take(origins) for name in kept}
         for (name, kind), values in zip(outputs.items(), zip(*results)):
-            assembled = assembled.append_column(name, pa.array(values, _ARROW_TYPES[kind]))
-        return assembled
+            columns[name] = pa.array(values, _ARROW_TYPES[kind])
+        return pa.record_batch(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins, results, size = [], [], 0
-            for origin, arguments in enumerate(zip(*[batch[name].to_pylist() for name in inputs])):
-                for result in function(*arguments):
-                    origins.append(origin)
-                    results.append(result)
-                    size += sum(len(value) for value in result if isinstance(value, (bytes, str)))
-                    if size >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
-                        yield assemble(batch, origins, results)
-                        origins, results, size = [], [], 0
-            if results:
-                yield assemble(batch, origins, results)
+        with ThreadPoolExecutor(threads) as pool:
+            apply = pool.map if threads > 1 else map
+            for batch in batches:
+                yields = apply(function, *[batch[name].to_pylist() for name in inputs])
+                for origins, results in _bounded_chunks(yields):
+                    yield assemble(batch, origins, results)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in {**kept, **outputs}.items())
     return rows.mapInArrow(run, schema)

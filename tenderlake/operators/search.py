@@ -1,4 +1,8 @@
-"""Searching tenders by keywords and attributes: one request, or a table of them in one scan."""
+"""Searching tenders by keywords and attributes: one request, or a table of them in one scan.
+
+The `passes_` and `matches_` conditions read a row that holds a prepared search beside a tender.
+A join makes such rows for a table of searches, and literals make them for a single request.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -124,6 +128,7 @@ def _at_least(value: str, bound: Column) -> Column:
 
 
 def passes_price() -> Column:
+    """Whether the price is within the search's bounds. A null fails any bound that is set."""
     at_most = F.col("max_price").isNull() | (F.col("price") <= F.col("max_price"))
     return _at_least("price", F.col("min_price")) & at_most
 
@@ -135,6 +140,7 @@ def in_default_window(as_of: datetime | Column) -> Column:
 
 
 def passes_dates(as_of: datetime | Column) -> Column:
+    """Whether both dates reach the search's lower bounds or, if it has none, the default ones."""
     placed_from, closes_from = F.col("placed_from"), F.col("closes_from")
     as_asked = _at_least("placement_date", placed_from) & _at_least("end_date", closes_from)
     undated = placed_from.isNull() & closes_from.isNull()
@@ -142,10 +148,12 @@ def passes_dates(as_of: datetime | Column) -> Column:
 
 
 def passes_method(own_families: Column) -> Column:
+    """Whether the search lists one of the tender's method families, or none at all."""
     return (F.size("families") == 0) | F.arrays_overlap("families", own_families)
 
 
 def passes_category(is_it_tender: Column) -> Column:
+    """Whether the tender is IT, if the search asks for that."""
     return ~F.col("it_only") | is_it_tender
 
 
@@ -156,10 +164,12 @@ def _passes_attributes(as_of: datetime | Column) -> Column:
 
 
 def matches_number() -> Column:
+    """Whether the search's text is the tender's number."""
     return F.col("number_text").eqNullSafe(F.col("reg_number"))
 
 
 def matches_name() -> Column:
+    """Whether every stem of the search begins some word of the tender's name."""
     return has_stems(F.col("name_words"), F.col("stems"))
 
 

@@ -7,12 +7,11 @@ again, after success or after a stop at any point, therefore loses and doubles n
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.concurrency import together
 from tenderlake.functions.fields import first_number
-from tenderlake.functions.text import null_if_empty
 from tenderlake.operators import catalog
 from tenderlake.operators.assembly import CARD_KEY, CARD_ORDER, links_of_tenders, page_records
 from tenderlake.operators.attachments import distinct_links
@@ -189,35 +188,21 @@ def upsert_amended_tenders(
     accepted, _ = _cleaned_feed(lake, as_of)
     latest = keep_last(accepted.drop("attached_files"), ["reg_number"], RECORD_ORDER)
     latest = materialize(latest.join(catalog.stored_numbers(stored), "reg_number", "left"))
-    is_new = F.col("tender_id").isNull()
-    documents = lake.read_or_empty(DOCUMENTS)
+    is_new, documents = F.col("tender_id").isNull(), lake.read_or_empty(DOCUMENTS)
     inserts = catalog.as_tenders(latest.where(is_new), stored, documents, "upsert")
-
-    amendable = ("tender_name", "price", "end_date")
-    scrapes = latest.where(~is_new).withColumn("tender_name", null_if_empty("tender_name"))
-    scrapes = scrapes.select("tender_id", F.struct("fetched_at", *amendable).alias("scrape"))
-    updated_at, scraped_at = F.col("updated_at"), F.col("scrape.fetched_at")
-
-    def amended(name: str) -> Column:
-        is_newer = updated_at.isNull() | (updated_at < scraped_at)
-        return F.coalesce(F.when(is_newer, F.col("scrape")[name]), F.col(name)).alias(name)
-
-    differs = ~F.struct(*map(amended, amendable)).eqNullSafe(F.struct(*amendable))
-    changes = {name: amended(name) for name in amendable}
-    changes["updated_at"] = F.when(differs, scraped_at).otherwise(updated_at)
-    kept = stored.join(scrapes, "tender_id", "left").withColumns(changes)
-    merged = lake.replace(TENDERS, TENDERS.conform(kept).union(TENDERS.conform(inserts)))
+    amended = catalog.amend(stored, latest.where(~is_new))
+    merged = lake.replace(TENDERS, amended.union(TENDERS.conform(inserts)))
 
     before = stored.select("tender_id", F.struct("updated_at").alias("before"))
     action = (
         F.when(F.col("before").isNull(), "inserted")
-        .when(updated_at.eqNullSafe(F.col("before.updated_at")), "unchanged")
+        .when(F.col("updated_at").eqNullSafe(F.col("before.updated_at")), "unchanged")
         .otherwise("updated")
     )
     return (
-        catalog.one_per_number(merged, *amendable, "updated_at")
+        catalog.one_per_number(merged, *catalog.AMENDABLE, "updated_at")
         .join(before, "tender_id", "left")
-        .select("reg_number", action.alias("merge_action"), *amendable, "updated_at")
+        .select("reg_number", action.alias("merge_action"), *catalog.AMENDABLE, "updated_at")
     )
 
 

@@ -139,7 +139,10 @@ def customer_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def platform_shares(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank the trading platforms, known by their host, by share of tender value in each quarter."""
+    """Rank the trading platforms, known by their host, by share of tender value in each quarter.
+
+    The windows see one row per host, since the tenders are summed up first.
+    """
     tenders = one_per_number(
         Lake(spark, input_dir).read(TENDERS), "placement_date", "platform_url", "price"
     )

@@ -139,47 +139,52 @@ def unmapped_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def load_funnel_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Account for every record per crawl day: inserted, repeat, already stored, or why rejected."""
-    lake = Lake(spark, input_dir)
-    reason, records, rows = F.col("reject_reason"), F.col("records"), F.col("rows")
-    per_number_and_day = (
-        cleaning.validate_records(lake.read_parallel(RAW_TENDERS), lake.dimensions)
-        .groupBy(
-            *RECORD_ORDER, reason, F.when(reason.isNull(), F.col("reg_number")).alias("reg_number")
-        )
+def _tally_by_number_and_day(judged: DataFrame) -> DataFrame:
+    """The `records` and `rows` of each accepted number, or reject reason, on each fetch_date."""
+    number = F.when(F.col("reject_reason").isNull(), F.col("reg_number")).alias("reg_number")
+    return (
+        judged.groupBy(*RECORD_ORDER, "reject_reason", number)
         .agg(F.count("*").alias("copies"))
-        .groupBy("reg_number", utc_date("fetched_at").alias("fetch_date"), reason)
+        .groupBy("reg_number", "reject_reason", utc_date("fetched_at").alias("fetch_date"))
         .agg(
             F.count("*").alias("records"),
             F.sum("copies").alias("rows"),
-            F.min_by("copies", F.struct(*RECORD_ORDER)).alias("first_copies"),
+            F.min_by("copies", F.struct(*RECORD_ORDER)).alias("rows_of_first"),
         )
     )
 
-    def share(outcome: Column, record_count: Column, row_count: Column) -> Column:
-        return F.struct(
-            outcome.alias("outcome"), record_count.alias("records"), row_count.alias("rows")
-        )
 
-    # On a new number's first day, its first record is the insert and the others are repeats.
-    settled = F.coalesce(reason, F.when(F.col("tender_id").isNotNull(), "already_stored"))
-    first_day = F.min("fetch_date").over(Window.partitionBy("reg_number"))
-    inserts, inserted_rows = F.col("inserts"), F.col("inserts") * F.col("first_copies")
-    shares = F.array(
-        share(F.lit("inserted"), inserts, inserted_rows),
-        share(F.coalesce(settled, F.lit("repeat")), records - inserts, rows - inserted_rows),
+def _outcomes(tallies: DataFrame, tenders: DataFrame) -> DataFrame:
+    """Divide the tallies by outcome. A new number's first record is its insert; others repeat."""
+
+    def part(outcome: Column, records: Column, rows: Column) -> Column:
+        return F.struct(outcome.alias("outcome"), records.alias("records"), rows.alias("rows"))
+
+    settled = F.coalesce("reject_reason", F.when(F.col("tender_id").isNotNull(), "already_stored"))
+    is_first_day = F.col("fetch_date") == F.min("fetch_date").over(Window.partitionBy("reg_number"))
+    inserts, inserted_rows = F.col("inserts"), F.col("inserts") * F.col("rows_of_first")
+    other_outcome = F.coalesce(settled, F.lit("repeat"))
+    parts = F.array(
+        part(F.lit("inserted"), inserts, inserted_rows),
+        part(other_outcome, F.col("records") - inserts, F.col("rows") - inserted_rows),
     )
+    return (
+        tallies.join(stored_numbers(tenders), "reg_number", "left")
+        .withColumn("inserts", (settled.isNull() & is_first_day).cast("bigint"))
+        .select("fetch_date", F.inline(parts))
+        .where(F.col("records") > 0)
+    )
+
+
+def load_funnel_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Account for every record per crawl day: inserted, repeat, already stored, or why rejected."""
+    lake = Lake(spark, input_dir)
+    judged = cleaning.validate_records(lake.read_parallel(RAW_TENDERS), lake.dimensions)
     day_total = F.sum("record_count").over(Window.partitionBy("fetch_date"))
     return (
-        per_number_and_day.join(stored_numbers(lake.read(TENDERS)), "reg_number", "left")
-        .withColumn(
-            "inserts", (settled.isNull() & (F.col("fetch_date") == first_day)).cast("bigint")
-        )
-        .select("fetch_date", F.inline(shares))
-        .where(records > 0)
+        _outcomes(_tally_by_number_and_day(judged), lake.read(TENDERS))
         .groupBy("fetch_date", "outcome")
-        .agg(F.sum(records).alias("record_count"), F.sum(rows).alias("delivered_rows"))
+        .agg(F.sum("records").alias("record_count"), F.sum("rows").alias("delivered_rows"))
         .withColumn("day_share", F.col("record_count") / day_total)
     )
 

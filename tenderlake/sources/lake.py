@@ -77,11 +77,11 @@ class Lake:
         return self.read(table)
 
     def read_parallel(self, table: Table) -> DataFrame:
-        """`read` for costly work per row: a table too small to occupy all cores is dealt out."""
+        """`read` for costly work per row: a table that leaves most cores idle is dealt out."""
         rows = self.read(table)
         cores = self.spark.sparkContext.defaultParallelism
         size = sum(folders.size_in_bytes(self.spark, path) for path in self._paths(table))
-        return rows.repartition(cores, *table.key) if size < cores * _SPLIT_BYTES else rows
+        return rows.repartition(cores, *table.key) if size / _SPLIT_BYTES < cores / 2 else rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""

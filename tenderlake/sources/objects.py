@@ -15,6 +15,9 @@ from tenderlake.sources.folders import materialize, to_uri
 # On these a half-written file is visible, so it gets its name only when it is complete.
 _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
 
+# A remote store takes far longer to answer than a small file takes to send.
+_REMOTE_WRITES_PER_TASK = 16
+
 
 class Store:
     """A folder on a disk, HDFS, S3 or GCS. Each task opens it with its own credentials."""
@@ -22,6 +25,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self._uri = re.sub("^s3[an]:", "s3:", to_uri(spark, root))
         self.root = fs.FileSystem.from_uri(self._uri)[1].rstrip("/")
+        self.is_remote = not self._uri.startswith("file:")
 
     @cached_property
     def file_system(self) -> fs.FileSystem:
@@ -65,4 +69,5 @@ def write_objects(files: DataFrame, root: str) -> DataFrame:
         return [(len(content), hashlib.sha256(content).hexdigest(), None)]
 
     results = {"size_bytes": "bigint", "sha256": "string", "error": "string"}
-    return materialize(flat_map(files, store_one, ["doc_path", "content"], results))
+    threads = _REMOTE_WRITES_PER_TASK if store.is_remote else 1
+    return materialize(flat_map(files, store_one, ["doc_path", "content"], results, threads))

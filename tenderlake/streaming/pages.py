@@ -30,7 +30,7 @@ from tenderlake.sources.schemas import (
     TENDER_FIELDS,
     TENDERS,
 )
-from tenderlake.streaming.runner import run_batches
+from tenderlake.streaming.runner import keep_aggregate, run_batches
 from tenderlake.vocabulary import DEFAULT_AS_OF
 
 _PAGE_STREAM = "page_stream"
@@ -128,13 +128,5 @@ def stream_crawl_health(
         F.count_if(status.isNull()).alias("timeout_count"),
         F.sum(F.when(is_good, F.octet_length("html")).otherwise(0)).alias("good_bytes"),
     )
-    interval = every if keep_running else None
-    run_batches(
-        windows,
-        lake,
-        "crawl_health",
-        lambda batch: lake.merge(CRAWL_HEALTH, batch),
-        interval,
-        "update",
-    )
+    keep_aggregate(windows, lake, CRAWL_HEALTH, every if keep_running else None)
     return lake.read_or_empty(CRAWL_HEALTH)

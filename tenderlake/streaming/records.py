@@ -13,7 +13,6 @@ from tenderlake.functions.text import searchable
 from tenderlake.operators import catalog, search
 from tenderlake.operators.cleaning import clean_records, separate_rejects
 from tenderlake.operators.keys import keep_first
-from tenderlake.operators.skew import salted_join
 from tenderlake.plans.loading import insert_unseen
 from tenderlake.plans.search import checked_searches
 from tenderlake.sources.lake import Lake
@@ -73,11 +72,11 @@ def stream_search_alerts(
 
     def alert(batch: DataFrame) -> None:
         accepted, _ = separate_rejects(batch)
-        stored = catalog.stored_numbers(lake.read_or_empty(TENDERS))
-        unseen = salted_join(accepted, stored, ["reg_number"], "left_anti", spread_by=["record_id"])
-        hits = search.match_searches(unseen, prepared, lake.dimensions, fetched_at, "record_id")
+        hits = search.match_searches(accepted, prepared, lake.dimensions, fetched_at, "record_id")
         alerts = SEARCH_ALERTS.conform(hits.withColumn("matched_at", fetched_at))
-        lake.insert_missing(SEARCH_ALERTS, keep_first(alerts, SEARCH_ALERTS.key, ["record_id"]))
+        firsts = keep_first(alerts, SEARCH_ALERTS.key, ["record_id"])
+        stored = catalog.stored_numbers(lake.read_or_empty(TENDERS))
+        lake.insert_missing(SEARCH_ALERTS, firsts.join(stored, "reg_number", "left_anti"))
 
     cleaned = clean_records(records, lake.dimensions, fetched_at)
     run_batches(cleaned, lake, "search_alerts", alert, every if keep_running else None)

@@ -6,13 +6,17 @@ seen again after any length of time, and no row is dropped for being late.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tenderlake.sources.folders import materialize, scratch_scope
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import Table
 
+_STATE_STORES = 8
+
 
 def read_feed(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
@@ -24,30 +28,41 @@ def read_feed(
     return reader.parquet(str(folder))
 
 
+def _writer(
+    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], None], every: str | None
+) -> DataStreamWriter:
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            handle(materialize(batch, lake.spark))
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.foreachBatch(handle_batch)
+        .option("checkpointLocation", f"{lake.output_dir}/checkpoints/{name}")
+        .trigger(**trigger)
+    )
+
+
 def run_batches(
-    stream: DataFrame,
-    lake: Lake,
-    name: str,
-    handle: Callable[[DataFrame], object],
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], None], every: str | None
 ) -> None:
     """Hand each batch, computed once, to `handle`, and resume where the last run stopped.
 
     With an interval such as '12 hours' this runs until it is stopped. Without one it drains
     what is waiting and returns.
     """
+    _writer(stream, lake, name, handle, every).start().awaitTermination()
 
-    def handle_batch(batch: DataFrame, _: int) -> None:
-        with scratch_scope():
-            handle(materialize(batch, lake.spark))
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{lake.output_dir}/checkpoints/{name}")
-        .foreachBatch(handle_batch)
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+def keep_aggregate(aggregate: DataFrame, lake: Lake, table: Table, every: str | None) -> None:
+    """Run a streaming aggregate with few groups, merging those that change into a table."""
+    writer = _writer(aggregate, lake, table.name, partial(lake.merge, table), every)
+    # A stream gets one state store per shuffle partition, as set at the moment that it starts.
+    setting = "spark.sql.shuffle.partitions"
+    usual = lake.spark.conf.get(setting)
+    lake.spark.conf.set(setting, _STATE_STORES)
+    try:
+        query = writer.outputMode("update").start()
+    finally:
+        lake.spark.conf.set(setting, usual)
+    query.awaitTermination()

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs are over before the optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

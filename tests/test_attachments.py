@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 
 from tenderlake.operators import archives, office
+from tenderlake.operators.payloads import flat_map
 from tenderlake.plans import attachments, search
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import FILE_LISTS
@@ -121,6 +122,14 @@ def test_phrases_in_attachment_text(spark, dataset):
     assert_same(search.search_attachment_text(spark, dataset.path), expected)
 
 
+@pytest.mark.parametrize("threads", [1, 4])
+def test_results_stay_with_their_rows_across_batches(spark, threads):
+    sizes = spark.range(0, 30_000, 7_000, numPartitions=1)
+    counted = flat_map(sizes, lambda size: zip(range(size)), ["id"], {"step": "int"}, threads)
+    totals = counted.groupBy("id").sum("step").collect()
+    assert dict(totals) == {size: sum(range(size)) for size in range(7_000, 30_000, 7_000)}
+
+
 def test_archives_give_back_what_was_packed():
     packed = [("папка/ТЗ.pdf", b"one"), ("café.pdf", b""), ("big", bytes(5_000_000))]
     assert list(archives.zip_members(make_zip(("папка/", b""), *packed))) == packed
