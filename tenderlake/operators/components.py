@@ -1,6 +1,7 @@
 """Connected components of a graph whose nodes are strings."""
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, count
@@ -56,9 +57,11 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
         roots = materialize(roots.withColumn("component", leader))
         passes.append(roots.select("node", "component").distinct())
         unsettled = roots.where(F.col("root") != F.col("component")).select("component", "root")
-        if unsettled.isEmpty():
+        chunks = math.ceil(unsettled.count() / chunk_size)
+        if not chunks:
             break
-        edges = unsettled.distinct().sortWithinPartitions("component")
+        # Ranges keep a node's edges together, which contracts more, yet cut up those of a hub.
+        edges = unsettled.distinct().repartitionByRange(chunks, "component", "root")
 
     labels = passes.pop()
     for earlier in reversed(passes):

@@ -7,7 +7,11 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tenderlake.operators.sequences import with_position
+
+VALUES_PER_STRETCH = 1_000
 _GROUPS_PER_BATCH = 10_000
 
 
@@ -28,8 +32,17 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def ordered_digests(rows: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
     """Per key, the SHA-256 of its values concatenated in order.
 
-    A hash must see its input in sequence, so a group cannot be split. Its sorted rows are
-    streamed through the hash, though, and never held as a list.
+    A hash must see its input in sequence. The sorting and joining are spread over the cluster,
+    and only the finished stretches of text are streamed, one by one, through the hash.
     """
-    ordered = rows.repartition(key).sortWithinPartitions(key, order).select(key, value)
-    return ordered.mapInArrow(_fold, "key string, digest string").toDF(key, name)
+    text = F.array_join(F.array_sort(F.collect_list(F.struct("position", value)))[value], "")
+    return (
+        with_position(rows.select(key, order, value), [key], [order], "position")
+        .groupBy(key, F.ceil(F.col("position") / VALUES_PER_STRETCH).alias("stretch"))
+        .agg(text.alias("text"))
+        .repartition(key)
+        .sortWithinPartitions(key, "stretch")
+        .select(key, "text")
+        .mapInArrow(_fold, "key string, digest string")
+        .toDF(key, name)
+    )

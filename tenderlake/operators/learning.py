@@ -1,5 +1,6 @@
-"""Preparing rows for Spark ML."""
+"""Features and fitting for Spark ML."""
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from tenderlake.sources.folders import materialize
 # A model's size depends on this alone, not on how many words or customers there are.
 HASH_SLOTS = 1 << 15
 
+_PENALTY_IN_EXAMPLES = 3
+
 
 def fact_tokens(**values: Column) -> Column:
     """One token for each named value. A null is a value of its own."""
@@ -23,14 +26,17 @@ def hashed(rows: DataFrame, tokens: Column, name: str = "features") -> DataFrame
     return hasher.transform(rows.withColumn("tokens", tokens))
 
 
-def training_set(examples: DataFrame, width: int = HASH_SLOTS) -> DataFrame:
-    """The `features`, `label` and `weight` to fit on, computed once.
+def fit_linear(estimator: Estimator, examples: DataFrame, width: int = HASH_SLOTS) -> Model:
+    """Fit a linear or logistic regression to `features` and `label`, with a ridge penalty.
 
-    Two faint rows with different features and labels are added. Without them, Spark's
-    estimators fail on a young catalogue that has one example or none.
+    The penalty is unscaled and weighs as much as a fixed number of examples. It holds back rare
+    tokens, and fades as the catalogue grows.
     """
-    label = F.col("id").cast("double")
-    features = array_to_vector(F.concat(F.array(label), F.array_repeat(F.lit(0.0), width - 1)))
-    faint = examples.sparkSession.range(2, numPartitions=1).select(features, label, F.lit(1e-6))
+    # Without a faint row of each label, Spark's estimators fail on a history that is still empty.
+    nothing, label = array_to_vector(F.array_repeat(F.lit(0.0), width)), F.col("id").cast("double")
+    faint = examples.sparkSession.range(2, numPartitions=1).select(nothing, label, F.lit(1e-6))
     real = examples.select("features", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
-    return materialize(real.union(faint))
+    training = materialize(real.union(faint))
+    penalty = _PENALTY_IN_EXAMPLES / training.count()
+    estimator.setParams(regParam=penalty, standardization=False, weightCol="weight")
+    return estimator.fit(training)

@@ -218,7 +218,7 @@ def register_documents(
     tenders, documents = lake.read(TENDERS), lake.read_or_empty(DOCUMENTS)
     key = ["reg_number", "title"]
     listed = catalog.listed_files(
-        lake.read(RAW_TENDERS), first_number("reg_number").alias("reg_number")
+        lake.read_parallel(RAW_TENDERS), first_number("reg_number").alias("reg_number")
     )
     registered = catalog.numbered_documents(documents, tenders).select(key).distinct()
     missing = materialize(listed.dropna().join(registered, key, "left_anti"))

@@ -9,7 +9,7 @@ import logging
 import uuid
 from datetime import date
 
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.classifier import is_coded, is_it, product_class
 from tenderlake.functions.text import has_words, name_key, stems
-from tenderlake.operators.learning import fact_tokens, hashed, training_set
+from tenderlake.operators.learning import fact_tokens, fit_linear, hashed
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import MODEL_QUALITY, TENDERS
@@ -29,9 +29,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_SPLIT_DATE = date(2024, 1, 1)
 
-# Unscaled, so that the penalty holds back rare tokens more than common ones.
-_RIDGE = {"regParam": 1e-3, "standardization": False, "weightCol": "weight"}
-
 # Buyers' habits are learned from this many quarters before the split.
 _TRAINING_QUARTERS = 3
 _BUYER_COUNTS = ("past_tenders", "past_it_tenders", "recent_tenders", "recent_it_tenders")
@@ -40,17 +37,14 @@ _BUYER_COUNTS = ("past_tenders", "past_it_tenders", "recent_tenders", "recent_it
 _LOG_PRICE_RANGE = (-4.6, 41.4)
 
 
-class _SavedModel:
-    """One training run: the folder of its model, and its line in model_quality."""
+class _TrainingRun:
+    """The folder of one trained model, and its line in model_quality."""
 
     def __init__(self, lake: Lake, name: str):
         self.lake, self.name = lake, name
         self.path = f"{lake.output_dir}/models/{name}-{uuid.uuid4().hex}"
 
-    def fit_and_score(
-        self, estimator: Estimator, training: DataFrame, rows: DataFrame
-    ) -> DataFrame:
-        model = estimator.fit(training)
+    def save_and_score(self, model: Model, rows: DataFrame) -> DataFrame:
         model.save(self.path)
         return type(model).load(self.path).transform(rows)
 
@@ -83,15 +77,15 @@ def classify_it_tenders(
     tenders = hashed(lake.read_parallel(TENDERS), stems("tender_name")).withColumn("label", label)
     is_example = (F.col("placement_date") < split_date).eqNullSafe(True) & is_coded("okpd2_codes")
 
-    model, estimator = _SavedModel(lake, "it_tenders"), LogisticRegression(maxIter=15, **_RIDGE)
-    training = training_set(tenders.where(is_example))
-    scored = model.fit_and_score(estimator, training, tenders.where(~is_example))
+    run = _TrainingRun(lake, "it_tenders")
+    model = fit_linear(LogisticRegression(maxIter=15), tenders.where(is_example))
+    scored = run.save_and_score(model, tenders.where(~is_example))
     scores = scored.select("tender_id", label.alias("is_it"), _probability().alias("it_score"))
     result = materialize(scores).withColumn("predicted_it", F.col("it_score") >= 0.5)
 
     right = F.count_if(F.col("is_it") & F.col("predicted_it"))
     f1 = F.try_divide(2 * right, F.count_if("is_it") + F.count_if("predicted_it"))
-    model.report("f1", *result.dropna().agg(f1, F.count("*")).first())
+    run.report("f1", *result.dropna().agg(f1, F.count("*")).first())
     return result
 
 
@@ -111,16 +105,16 @@ def estimate_tender_price(
     tenders = tenders.withColumn("label", F.log("price"))
     is_past = F.col("placement_date") < split_date
 
-    model = _SavedModel(lake, "tender_price")
-    estimator = LinearRegression(maxIter=20, solver="l-bfgs", **_RIDGE)
-    training = training_set(tenders.where(is_past & (F.col("price") > 0)))
-    scored = model.fit_and_score(estimator, training, tenders.where(~is_past))
+    run = _TrainingRun(lake, "tender_price")
+    examples = tenders.where(is_past & (F.col("price") > 0))
+    model = fit_linear(LinearRegression(maxIter=20, solver="l-bfgs"), examples)
+    scored = run.save_and_score(model, tenders.where(~is_past))
     lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
     estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
     result = materialize(scored.select("tender_id", "price", estimate.alias("estimated_price")))
 
     error = F.abs(F.log("estimated_price") - F.log("price"))
-    model.report("mean_absolute_log_error", *result.agg(F.avg(error), F.count(error)).first())
+    run.report("mean_absolute_log_error", *result.agg(F.avg(error), F.count(error)).first())
     return result
 
 
@@ -146,13 +140,13 @@ def predict_cancellation(
     label = F.when(stage_id.isin(*CLOSED_STAGE_IDS), stage_id == CANCELLED_ID)
     tenders = hashed(lake.read_parallel(TENDERS), facts).withColumn("label", label)
 
-    model, estimator = _SavedModel(lake, "cancellation"), LogisticRegression(maxIter=15, **_RIDGE)
-    training = training_set(tenders.where(is_past & label.isNotNull()))
-    scores = model.fit_and_score(estimator, training, tenders.where(~is_past)).select(
+    run = _TrainingRun(lake, "cancellation")
+    model = fit_linear(LogisticRegression(maxIter=15), tenders.where(is_past & label.isNotNull()))
+    scores = run.save_and_score(model, tenders.where(~is_past)).select(
         "tender_id", label.alias("was_cancelled"), _probability().alias("cancel_score")
     )
     result = materialize(scores)
-    model.report_ranking(result, "was_cancelled", "cancel_score")
+    run.report_ranking(result, "was_cancelled", "cancel_score")
     return result
 
 
@@ -192,15 +186,14 @@ def predict_it_buyers(
     histories = materialize(_buyer_histories(lake.read_parallel(TENDERS), split_date))
     is_past = F.col("cut") < split_date
 
-    model = _SavedModel(lake, "it_buyers")
-    estimator = LogisticRegression(maxIter=10, regParam=1e-2, weightCol="weight")
-    training = training_set(histories.where(is_past), width=len(_BUYER_COUNTS))
-    result = model.fit_and_score(estimator, training, histories.where(~is_past)).select(
+    run = _TrainingRun(lake, "it_buyers")
+    model = fit_linear(LogisticRegression(maxIter=10), histories.where(is_past), len(_BUYER_COUNTS))
+    result = run.save_and_score(model, histories.where(~is_past)).select(
         "customer_key",
         "past_tenders",
         "past_it_tenders",
         F.col("label").alias("bought_it"),
         _probability().alias("buy_score"),
     )
-    model.report_ranking(result, "bought_it", "buy_score")
+    run.report_ranking(result, "bought_it", "buy_score")
     return result

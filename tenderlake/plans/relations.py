@@ -22,8 +22,12 @@ from tenderlake.vocabulary import BIDDING_ID, COMPLETED_ID, DEFAULT_AS_OF
 def customer_identities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Unite the spellings of a buyer's name through the numbers that they share."""
     lake = Lake(spark, input_dir)
-    stored = lake.read(TENDERS).select("reg_number", name_key("customer_name").alias("node"))
-    scraped = lake.read(RAW_TENDERS).select(first_number("reg_number"), name_key("customer"))
+    stored = lake.read_parallel(TENDERS).select(
+        "reg_number", name_key("customer_name").alias("node")
+    )
+    scraped = lake.read_parallel(RAW_TENDERS).select(
+        first_number("reg_number"), name_key("customer")
+    )
     spellings = materialize(stored.union(scraped).distinct())
     spellings = spellings.where(F.col("reg_number").isNotNull() & (F.col("node") != ""))
 

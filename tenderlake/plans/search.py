@@ -126,7 +126,8 @@ def search_by_attributes(
         "law",
         admitted("stages", dimensions.stages).alias("stage"),
     )
-    tenders = search.with_labels(lake.read(TENDERS), dimensions).fillna("", ["law", "stage"])
+    tenders = search.with_labels(lake.read_parallel(TENDERS), dimensions)
+    tenders = tenders.fillna("", ["law", "stage"])
     totals = (
         broadcast_or_salted_join(tenders, filed, ["law", "stage"], spread_by=["tender_id"])
         .where(search.passes_dates(as_of) & search.passes_price())

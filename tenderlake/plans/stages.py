@@ -84,7 +84,7 @@ def refresh_stages(
     stage, with the observation that decided it in this run.
     """
     lake = Lake(spark, input_dir, output_dir)
-    observations, due = lake.read(OBSERVATIONS), _due_tenders(lake, as_of)
+    observations, due = lake.read_parallel(OBSERVATIONS), _due_tenders(lake, as_of)
     if reg_number is not None:
         due = due.where(F.col("reg_number") == reg_number)
         observations = observations.where(F.col("reg_number").contains(reg_number))

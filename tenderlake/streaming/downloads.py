@@ -107,4 +107,4 @@ def stream_store_attachments(
     store = partial(_store_batch, lake, lake.read(AWAITED_LINKS), prefix)
     good = downloads.where(attachments.is_good_download())
     run_batches(good, lake, "store_attachments", store, every if keep_running else None)
-    return _summaries(lake.read_or_empty(STORED_FILES))
+    return _summaries(materialize(lake.read_or_empty(STORED_FILES)))

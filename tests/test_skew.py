@@ -1,5 +1,6 @@
 """The operators that split hot keys give exact results, and really do spread the work."""
 
+import hashlib
 import random
 from fractions import Fraction
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tenderlake.operators import sequences, skew
+from tenderlake.operators import digests, sequences, skew
 from tenderlake.operators.components import connected_components, describe_components
 from tenderlake.operators.keys import with_new_ids
 from tenderlake.operators.similarity import best_matches
@@ -62,6 +63,14 @@ def test_quantiles_are_exact(rows):
         assert [row[name].value for name in fractions] == pytest.approx(expected)
 
 
+def test_digests_follow_the_order_across_stretches(rows, monkeypatch):
+    monkeypatch.setattr(digests, "VALUES_PER_STRETCH", 3)
+    texts = rows.select("id", F.hex("key").alias("key"), F.hex("id").alias("text"))
+    joined = texts.toPandas().sort_values("id").groupby("key").text.apply("".join)
+    expected = {key: hashlib.sha256(text.encode()).hexdigest() for key, text in joined.items()}
+    assert dict(digests.ordered_digests(texts, "key", "id", "text", "digest").collect()) == expected
+
+
 def test_new_ids_are_unused_distinct_and_independent_of_partitioning(spark):
     new = spark.range(100_000).select(F.hex("id").alias("name"))
     once, again = (
