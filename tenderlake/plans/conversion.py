@@ -89,15 +89,15 @@ def convert_doc_to_docx(
     """
     lake = Lake(spark, input_dir, output_dir)
     files, found = storing.open_downloads(lake, _links_to_follow(lake))
-    sound = materialize(attachments.storable_files(files, "waiting"))
-    docs = materialize(_doc_files(lake, sound))
+    sound = attachments.storable_files(files, "waiting")
+    originals = materialize(sound.where(F.col("waiting") | paths.is_doc("file_name")))
+    docs = materialize(_doc_files(lake, originals))
     converted = _convert_each_once(docs, found, converter)
     docs = _with_outcome(docs, converted)
 
     sibling_id = F.concat("file_id", F.lit("/docx"))
     siblings = docs.where(F.col("outcome") == _CONVERTED)
     siblings = siblings.withColumns({"file_id": sibling_id, "file_name": F.col("docx_name")})
-    originals = sound.where(F.col("waiting") | paths.is_doc("file_name"))
     chosen = originals.union(siblings.select(originals.columns))
     contents = found.select("file_id", "content").union(converted.select(sibling_id, "content"))
     return _report(docs, storing.store_files(lake, chosen, files, contents, prefix))

@@ -2,6 +2,7 @@
 
 import re
 from html.parser import HTMLParser
+from itertools import pairwise
 
 HOST = "https://portal.example"
 VOID_TAGS = {"br", "hr", "img", "input", "link", "meta"}
@@ -81,9 +82,13 @@ def value(*choices):
 
 
 def detached(elements):
-    """The elements out of their tree, so that an unclosed one does not hold its neighbours."""
-    for element in elements:
-        element.parent.content.remove(element)
+    """The elements, with each unclosed one ended where the next begins."""
+    for outer, inner in pairwise(elements):
+        if inner in outer.find_all():
+            step = inner
+            while step is not outer:
+                del step.parent.content[step.parent.content.index(step) + (step is not inner) :]
+                step = step.parent
     return elements
 
 

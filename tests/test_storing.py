@@ -8,7 +8,14 @@ from tenderlake.operators import office
 from tenderlake.plans import conversion, loading, storing
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.objects import write_objects
-from tenderlake.sources.schemas import ATTACHMENT_PROBLEMS, CONVERSION_QUEUE, DOCUMENTS, TENDERS
+from tenderlake.sources.schemas import (
+    ATTACHMENT_PROBLEMS,
+    CONVERSION_QUEUE,
+    DOCUMENTS,
+    DOWNLOADS,
+    LINKS,
+    TENDERS,
+)
 from tests.support import files, loads
 from tests.support.files import assert_stored
 from tests.support.tables import assert_same, pick, stopped_before
@@ -105,6 +112,18 @@ def test_every_doc_gets_a_sibling_with_its_text(spark, dataset, tmp_path):
     assert_stored(spark, dataset, tmp_path, new)
 
 
+def test_a_docx_that_stays_in_its_archive_is_no_sibling(spark, tmp_path):
+    archive = files.make_zip(("a.doc", files.make_rtf("Смета")), ("a.docx", b"never registered"))
+    tables = [
+        (TENDERS, [{"tender_id": 1, "reg_number": "1"}]),
+        (DOCUMENTS, [{"document_id": 1, "tender_id": 1, "title": "a.zip"}]),
+        (LINKS, [{"link_id": 1, "link_pos": 1, "reg_number": "1", "title": "a.zip", "url": "u"}]),
+        (DOWNLOADS, [{"download_id": 1, "url": "u", "http_status": 200, "payload": archive}]),
+    ]
+    report = conversion.convert_doc_to_docx(spark, Dataset.write(tmp_path, tables).path)
+    assert report.select("outcome", "docx_path").collect() == [("converted", "docs/1/a.docx")]
+
+
 def test_another_converter_takes_over_what_is_left(spark, awkward, tmp_path):
     first = conversion.convert_doc_to_docx(spark, awkward.path, tmp_path)
     left = first.where("outcome = 'unreadable'").select("reg_number", "file_name")
