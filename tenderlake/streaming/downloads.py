@@ -50,30 +50,46 @@ def _bytes_for(lake: Lake, files: DataFrame) -> DataFrame:
     return lake.read(DOWNLOADED_FILES).where(F.col("_metadata.file_path").isin(parts))
 
 
+def _write_changed(lake: Lake, wanted: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
+    """Write the wanted files whose bytes the store does not have under that name yet."""
+    before = lake.read_or_empty(STORED_FILES)
+    changed = materialize(wanted.join(before, [*FILE_KEY, "sha256"], "left_anti"))
+    return write_files(lake, changed, _bytes_for(lake, changed), prefix)
+
+
+def _superseded(lake: Lake, wanted: DataFrame, numbers: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored files of these numbers that are no longer wanted."""
+    before = lake.read_or_empty(STORED_FILES).withColumn("title", F.col("file_name"))
+    theirs = catalog.join_by_number(before, numbers, "left_semi", census=links)
+    return materialize(theirs.join(wanted, list(FILE_KEY), "left_anti"))
+
+
+def _register(lake: Lake, stored: DataFrame, superseded: DataFrame, prefix: str) -> None:
+    documents = lake.read_or_empty(DOCUMENTS)
+    added = catalog.new_documents(stored.withColumnRenamed("file_name", "title"), documents, prefix)
+    lake.merge(DOCUMENTS, added, documents.join(superseded, ["tender_id", "title"], "left_semi"))
+
+
 def _store_batch(lake: Lake, links: DataFrame, prefix: str, downloads: DataFrame) -> None:
     """Decide afresh the files of the numbers that the batch touches, and write what differs."""
-    _, numbers = together(
+    numbers, _ = together(
         lake.spark,
-        lambda: _hold(lake, links, downloads),
         lambda: _touched_numbers(links, downloads),
+        lambda: _hold(lake, links, downloads),
     )
-    their_links = catalog.join_by_number(links, numbers, "left_semi")
-    files = materialize(
-        attachments.tender_files(their_links, _current_contents(lake), census=links)
+    theirs = catalog.join_by_number(links, numbers, "left_semi")
+    files = materialize(attachments.tender_files(theirs, _current_contents(lake), census=links))
+    wanted = attachments.storable_files(files, "held_in")
+    (stored, failed), superseded = together(
+        lake.spark,
+        lambda: _write_changed(lake, wanted, prefix),
+        lambda: _superseded(lake, wanted, numbers, links),
     )
-    wanted, before = attachments.storable_files(files, "held_in"), lake.read_or_empty(STORED_FILES)
-    changed = materialize(wanted.join(before, [*FILE_KEY, "sha256"], "left_anti"))
-    stored, failed = write_files(lake, changed, _bytes_for(lake, changed), prefix)
-
-    theirs = before.withColumn("title", F.col("file_name"))
-    theirs = catalog.join_by_number(theirs, numbers, "left_semi", census=links)
-    superseded = theirs.join(wanted, list(FILE_KEY), "left_anti")
-    superseded, _ = together(
-        lake.spark, lambda: materialize(superseded), lambda: record_problems(lake, files, failed)
+    together(
+        lake.spark,
+        lambda: _register(lake, stored, superseded, prefix),
+        lambda: record_problems(lake, files, failed),
     )
-    documents = lake.read_or_empty(DOCUMENTS)
-    added = catalog.new_documents(stored.withColumnRenamed("file_name", "title"), documents, prefix)
-    lake.merge(DOCUMENTS, added, documents.join(superseded, ["tender_id", "title"], "left_semi"))
     # This table says what is left to do, so it changes last.
     lake.merge(STORED_FILES, stored, superseded)
 

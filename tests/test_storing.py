@@ -18,7 +18,7 @@ from tenderlake.sources.schemas import (
 )
 from tests.support import files, loads
 from tests.support.files import assert_stored
-from tests.support.tables import assert_same, pick, stopped_before
+from tests.support.tables import Dataset, assert_same, pick, stopped_before
 
 
 def expected_files(dataset):
