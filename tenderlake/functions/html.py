@@ -25,7 +25,11 @@ MAX_NESTING = 24
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _LOOSE_TAGS = "dd|dt|li|option|tbody|td|tfoot|th|thead|tr"
 
+# What `tidy` leaves of a void element. It still counts as a sibling, but opens nothing.
 _VOID = "<<>>"
+
+# Pieces of the patterns: a tag's name; the rest of a tag, where a quoted value may hold '>';
+# one attribute; and a run of text, where a '<' that starts no tag is text too.
 _NAME = r"[a-z][^\s/>]*+"
 _NAME_END = r"(?=[\s/>])"
 _TAG_END = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
@@ -66,7 +70,11 @@ def _value_of(attribute_name: str) -> str:
 
 
 def _element(group: str, test: str = "", content_test: str = "", depth: int = MAX_NESTING) -> str:
-    """A whole element. `group` keeps its capture groups apart from others in one pattern."""
+    """A whole element whose start tag passes `test` and whose content passes `content_test`.
+
+    Each level captures its tag's name to find its own end tag. `group` keeps those captures
+    apart from others in the same pattern.
+    """
     name = f"{group}{depth}"
     child = _element(group, depth=depth - 1) if depth else f"<{_NAME}{_TAG_END}"
     start, end = f"<{test}(?<{name}>{_NAME}){_TAG_END}", rf"</\k<{name}>\s*>"
@@ -91,6 +99,8 @@ def _mentions(markup: Column, phrases: Iterable[str]) -> Column:
 
 def tidy(page: Column | str) -> Column:
     """The page without comments, scripts and loose tags, and with void elements made uniform."""
+    # One pass does it all. The commonest tags are turned away first, and only the last branch
+    # captures its '<' and '>', so that the replacement is _VOID there and empty elsewhere.
     pattern = (
         r"(?i)<(?!/?(?:div|span))(?:!--(?:[^-]+|-(?!->))*+(?:-->)?"
         rf"|script{_NAME_END}(?:[^<]+|<(?!/script\s*>))*+(?:</script\s*>)?"

@@ -32,9 +32,8 @@ def stream_stage_refresh(
     """
     lake = Lake(observations.sparkSession, input_dir, output_dir)
     if not lake.exists(WATCHED_TENDERS):
-        lake.replace(
-            WATCHED_TENDERS, lake.read(TENDERS).where(stages.is_due(lake.dimensions, as_of))
-        )
+        due = lake.read(TENDERS).where(stages.is_due(lake.dimensions, as_of))
+        lake.replace(WATCHED_TENDERS, due)
     watched = lake.read(WATCHED_TENDERS)
     held = F.struct(
         F.col("stage_observed_at").alias("fetched_at"),
@@ -49,7 +48,8 @@ def stream_stage_refresh(
 
     run_batches(observations, lake, "stage_refresh", refresh, every if keep_running else None)
     given = watched.select("tender_id", F.col("stage_id").alias("given_stage_id"))
-    return lake.read(TENDERS).join(given, "tender_id").select(
+    refreshed = lake.read(TENDERS).join(given, "tender_id")
+    return refreshed.select(
         "tender_id",
         "reg_number",
         "stage_id",
@@ -83,9 +83,9 @@ def _announce_changes(lake: Lake, batch: DataFrame) -> None:
         F.col("fetched_at").alias("changed_at"),
     )
     lake.insert_missing(STAGE_NOTICES, notices)
-    lake.merge(
-        LAST_STAGES, keep_last(LAST_STAGES.conform(current), ["reg_number"], OBSERVATION_ORDER)
-    )
+    # The memory moves on only after the notices are written, so a stop in between loses none.
+    latest = keep_last(LAST_STAGES.conform(current), ["reg_number"], OBSERVATION_ORDER)
+    lake.merge(LAST_STAGES, latest)
 
 
 def stream_stage_changes(

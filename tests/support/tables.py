@@ -77,9 +77,10 @@ class Feed:
     def deliver(self, *batches):
         for rows in batches:
             self.delivered += 1
-            file = self.folder / f"{self.delivered}.parquet"
-            pq.write_table(to_arrow(self.table, rows), file)
-            os.utime(file, (self.delivered, self.delivered))
+            hidden = self.folder / ".arriving"
+            pq.write_table(to_arrow(self.table, rows), hidden)
+            os.utime(hidden, (self.delivered, self.delivered))
+            hidden.rename(self.folder / f"{self.delivered}.parquet")
         return self.stream
 
 
