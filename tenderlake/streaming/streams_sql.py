@@ -17,8 +17,9 @@ QUALIFY record_id = min(record_id) OVER (PARTITION BY reg_number)
 """
 
 STREAM_SEARCH_ALERTS = f"""
+WITH unseen AS MATERIALIZED (SELECT * FROM {_RECORDS} ANTI JOIN tenders USING (reg_number))
 SELECT search_id, reg_number, record_id, fetched_at AS matched_at, price, end_date
-FROM {hits(_RECORDS, _FETCH_DAY)} ANTI JOIN tenders USING (reg_number)
+FROM {hits("unseen", _FETCH_DAY)}
 QUALIFY record_id = min(record_id) OVER (PARTITION BY search_id, reg_number)
 """
 

@@ -54,7 +54,8 @@ class Dataset:
 
     def sql(self, query, *replaced):
         """The result of DuckDB SQL over the tables, with any (table, rows) standing in for one."""
-        with duckdb.connect() as connection:
+        # With several threads, DuckDB 2.0 now and then trips an internal assertion in joins.
+        with duckdb.connect(config={"threads": 1}) as connection:
             stand_ins = {table.name: to_arrow(table, rows) for table, rows in replaced}
             for file in Path(self.path).glob("*.parquet"):
                 if file.stem in stand_ins:
