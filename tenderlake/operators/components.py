@@ -60,8 +60,11 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
         chunks = math.ceil(unsettled.count() / chunk_size)
         if not chunks:
             break
-        # Ranges keep a node's edges together, which contracts more, yet cut up those of a hub.
-        edges = unsettled.distinct().repartitionByRange(chunks, "component", "root")
+        if chunks == 1:
+            edges = unsettled.repartition(1)
+        else:
+            # Ranges keep a node's edges together, which contracts more, yet cut up those of a hub.
+            edges = unsettled.distinct().repartitionByRange(chunks, "component", "root")
 
     labels = passes.pop()
     for earlier in reversed(passes):

@@ -17,7 +17,8 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 # Any key after this many larger ones holds under a thousandth of the rows, and is left whole.
 MAX_HOT_KEYS = 1_000
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.tenderlake.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SAMPLES_AT_THRESHOLD = 100
 _SALTS_AT_THRESHOLD = 8
@@ -76,17 +77,28 @@ def salted_join(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, are small enough to send to every executor."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return limit > 0 and (rows.agg(size).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for a broadcast join if they measure small enough."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def broadcast_or_salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
 ) -> DataFrame:
-    """An inner join that measures the lookup: a small one is broadcast, any other is shuffled."""
+    """A `salted_join` that first measures the lookup, and broadcasts a small one instead."""
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys))
-    return salted_join(rows, lookup, keys, spread_by=spread_by)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by)
 
 
 def pick_bulky(bulky: DataFrame, wanted: DataFrame, unique_key: str) -> DataFrame:

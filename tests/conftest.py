@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tenderlake.operators.skew import HOT_KEY_SETTING
+from tenderlake.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from tenderlake.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import Dataset, settings
@@ -57,6 +57,13 @@ def harsh(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcasts(spark, harsh):
+    """Harsh settings under which no table measures small enough to be broadcast."""
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        yield
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def dataset(request):
     """Each set of tables in turn, the awkward one under harsh settings."""

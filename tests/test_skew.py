@@ -14,7 +14,7 @@ from tenderlake.operators.components import connected_components, describe_compo
 from tenderlake.operators.keys import with_new_ids
 from tenderlake.operators.similarity import best_matches
 from tests.support.graphs import best_similarities, components
-from tests.support.tables import assert_same
+from tests.support.tables import assert_same, settings
 
 pytestmark = pytest.mark.usefixtures("harsh")
 
@@ -34,11 +34,11 @@ def test_salted_join_equals_the_plain_join(spark, rows, how):
     assert_same(salted, rows.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_spread_and_a_large_lookup_is_not_broadcast(rows, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
-    joined = skew.broadcast_or_salted_join(
-        rows, rows.groupBy("key").count(), ["key"], spread_by=["id"]
-    )
+def test_a_hot_key_is_spread_and_a_large_lookup_is_not_broadcast(spark, rows):
+    with settings(spark, {skew.BROADCAST_SETTING: "100"}):
+        joined = skew.broadcast_or_salted_join(
+            rows, rows.groupBy("key").count(), ["key"], spread_by=["id"]
+        )
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task")
     assert len(skew.hot_keys(rows, "key")) == 1
     assert tasks.count().agg(F.max("count")).first()[0] < 500
