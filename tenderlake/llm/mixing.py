@@ -34,7 +34,7 @@ _ROUNDING = 1e-9
 
 def word_count() -> Column:
     """The number of runs of characters other than ASCII white space in `text`; 0 for null."""
-    return F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    return F.zeroifnull(F.regexp_count("text", F.lit(r"\S+")))
 
 
 def repeating_weights(weights: Sequence[float]) -> Column:
