@@ -31,11 +31,11 @@ def read_table(spark: SparkSession, input_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
-def _classifier(spark: SparkSession, docs: DataFrame, input_dir: str) -> TextClassifier:
-    """Fitted to call a document good if it is of good quality and not toxic."""
+def _classifier(spark: SparkSession, input_dir: str) -> TextClassifier:
+    """Fitted on the folder's labelled documents. Good means of good quality and not toxic."""
     good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     labels = read_table(spark, input_dir, "labels").select("doc_id", good.alias("good"))
-    return fit_classifier(docs, labels)
+    return fit_classifier(read_table(spark, input_dir), labels)
 
 
 def _site() -> quality.Site:
@@ -118,7 +118,7 @@ def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document, the chance that it is neither junk nor toxic, and what that rests on."""
     docs = read_table(spark, input_dir)
-    scored = quality.with_quality(docs, _classifier(spark, docs, input_dir), _site())
+    scored = quality.with_quality(docs, _classifier(spark, input_dir), _site())
     return scored.select("doc_id", "score", "kept", "evidence", "host_rate", "path_rate")
 
 
@@ -131,7 +131,7 @@ def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Stage: drop the documents that `quality_scores` would not keep."""
-    return quality.drop_low_quality(docs, _classifier(spark, docs, input_dir), _site())
+    return quality.drop_low_quality(docs, _classifier(spark, input_dir), _site())
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

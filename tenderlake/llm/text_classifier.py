@@ -6,9 +6,11 @@ the beginning of one, that the examples show almost only in bad documents. A sin
 counts as much in a long text as in a short one.
 """
 
+import heapq
 import math
 import operator
 import string
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,7 @@ _MARKER_PRECISION = 0.97
 _CERTAIN_LOG_ODDS = 6
 
 _RIDGE = 0.02
+_SKETCH_SIZE = 16
 _STEM = operator.itemgetter(slice(6))
 
 # The kinds of bytes whose shares describe a text: these, and everything else.
@@ -125,6 +128,31 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     )
 
 
+def _sketch(text: bytes) -> list[int]:
+    """The least hashes of a text's word triples, which near copies mostly share."""
+    words = _words(text)
+    triples = map(b" ".join, zip(words, words[1:], words[2:]))
+    return heapq.nsmallest(_SKETCH_SIZE, set(map(zlib.crc32, triples)))
+
+
+def _independent(examples: DataFrame) -> DataFrame:
+    """The examples that do not mostly repeat earlier ones.
+
+    Twenty copies of a bad document would otherwise make a marker of every rare word in it.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def sketches(texts: pa.Array) -> pa.Array:
+        return pa.array([_sketch(one.as_py() or b"") for one in texts], pa.list_(pa.int64()))
+
+    seen, repeats = set(), []
+    for doc_id, sketch in sorted(examples.select("doc_id", sketches("text")).collect()):
+        if 2 * len(seen.intersection(sketch)) > len(sketch):
+            repeats.append(f"{doc_id:d}")
+        seen.update(sketch)
+    return examples.where(f"doc_id NOT IN ({', '.join(repeats)})") if repeats else examples
+
+
 def _find_markers(examples: DataFrame, if_good: float, if_bad: float, most: int) -> dict:
     """The log-odds of the terms that are likely markers, or would be but for one good example."""
 
@@ -154,10 +182,10 @@ def fit_classifier(
 ) -> TextClassifier:
     """Learn from the documents that `labels`, a table of `doc_id` and boolean `good`, names.
 
-    Fitting uses a fixed sample of at most `max_examples` of them, and keeps the `max_markers`
-    strongest markers. Labels with a null or for an unknown id are ignored. An id with conflicting
-    labels is bad, and one with several texts stands for the greatest. Unless there are both good
-    and bad examples, no text is evidence of anything.
+    Fitting uses a fixed sample of at most `max_examples` of them, in which near copies count once,
+    and keeps the `max_markers` strongest markers. Labels with a null or for an unknown id are
+    ignored. An id with conflicting labels is bad, and one with several texts stands for the
+    greatest. Unless there are both good and bad examples, no text is evidence of anything.
     """
     with scratch_scope():
         examples = materialize(_examples(docs, labels, max_examples))
@@ -170,6 +198,7 @@ def fit_classifier(
         precision = max(_MARKER_PRECISION, 1 - good_rate / 2)
         if_good = math.log((1 - precision) / good_rate)
         if_bad = math.log(precision / (1 - good_rate))
+        examples = _independent(examples)
         markers = _find_markers(examples, if_good, if_bad, max_markers)
 
         @F.arrow_udf("array<double>")

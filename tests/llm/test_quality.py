@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.quality import Site, drop_low_quality, prior_strength, with_quality
 from tenderlake.llm.text_classifier import fit_classifier
-from tests.llm.corpus import document, odd_documents, read_rows
+from tests.llm.corpus import document, numbered, odd_documents, prose, read_rows
 from tests.support.tables import assert_same, records
 
 LABELS = pa.schema({"doc_id": pa.int64(), "good": pa.bool_()})
@@ -48,6 +48,14 @@ def test_held_out_documents(spark, table):
     assert share_kept(quality=1, toxic=1) < 0.1
 
 
+def test_near_copies_of_a_bad_document_make_no_markers(table):
+    bad = [f"{prose(number, 40)} ugh" for number in range(20)]
+    bad += [f"{prose('copied', 200)} {number}" for number in range(30)]
+    rows = numbered(bad + [prose(f"good {number}", 40) for number in range(150)])
+    labels = [{"doc_id": row["doc_id"], "good": row["text"] not in bad} for row in rows]
+    assert list(fit_classifier(table(rows), table(labels, "labels", LABELS)).markers) == [b"ugh"]
+
+
 def test_a_site_counts_as_far_as_its_record_is_long(table):
     sites = {("good.example", path): ["6"] * 60 for path in ("news", "blog", "shop", "help")}
     sites |= {("spam.example", path): ["-6"] * 60 for _, path in sites}
