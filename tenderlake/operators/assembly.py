@@ -8,7 +8,7 @@ from tenderlake.operators import extraction
 from tenderlake.operators.keys import keep_last
 from tenderlake.operators.skew import salted_join
 from tenderlake.sources.folders import materialize
-from tenderlake.vocabulary import LAW_223, SUPPORTED_LAWS
+from tenderlake.vocabulary import LAW_223, PORTAL_URL, SUPPORTED_LAWS
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 CARD_KEY = ("fetch_id", "card_pos")
@@ -34,18 +34,21 @@ def join_details(cards: DataFrame, details: DataFrame) -> DataFrame:
     return records.withColumn("has_detail", F.col("has_detail").isNotNull()).drop("url")
 
 
-def page_records(pages: DataFrame) -> DataFrame:
+def page_records(pages: DataFrame, portal_url: str = PORTAL_URL) -> DataFrame:
     """One raw tender record per result card. Only extracted fields are shuffled, never HTML."""
-    cards = materialize(extraction.result_cards(pages))
+    is_detail = F.col("url").contains(DETAIL_MARK)
+    fields = extraction.field_reading(applies=is_detail)
+    read = materialize(extraction.read_pages(pages, cards=extraction.card_reading(), fields=fields))
+    cards, details = extraction.explode_cards(read, portal_url), extraction.field_columns(read)
     # Other kinds of page need reading for details only if some card links to one.
-    if cards.where(~wanted_detail_url().contains(DETAIL_MARK)).isEmpty():
-        pages = extraction.detail_pages(pages)
-    return join_details(cards, extraction.details_in_both_layouts(pages))
+    if not cards.where(~wanted_detail_url().contains(DETAIL_MARK)).isEmpty():
+        details = details.union(extraction.details(pages.where(~is_detail)))
+    return join_details(cards, details)
 
 
-def links_of_tenders(tenders: DataFrame, pages: DataFrame) -> DataFrame:
-    """The file links on the latest documents page of each tender, shaped like the link feed."""
-    listings = keep_last(extraction.link_lists(pages), ["url"], FETCH_ORDER)
+def links_of_tenders(tenders: DataFrame, listings: DataFrame) -> DataFrame:
+    """The `links` on the latest documents page of each tender, shaped like the link feed."""
+    listings = keep_last(listings, ["url"], FETCH_ORDER)
     wanted = tenders.select("tender_id", "reg_number", documents_url("detail_url").alias("url"))
     listed = salted_join(wanted, listings, ["url"], spread_by=["reg_number"])
     links = extraction.explode_links(listed.select("tender_id", "reg_number", "links"))

@@ -1,36 +1,55 @@
 """From fetched pages to rows: result cards, detail fields and attachment links.
 
-Everything here is a projection or an explode, so pages are read in the task that scans them.
+A page is parsed once, in the task that scans it, and only if it can hold what is looked for.
+Python finds the raw values. Cleaning them, and every join, is left to Spark.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tenderlake.functions import html
 from tenderlake.functions.fields import header_law, header_method
-from tenderlake.functions.html import Selector
-from tenderlake.functions.paths import DETAIL_MARK, DOCUMENTS_MARK, clean_link_title, portal_url
+from tenderlake.functions.paths import DETAIL_MARK, DOCUMENTS_MARK, clean_link_title
 from tenderlake.functions.text import null_if_empty, strip
+from tenderlake.operators.markup import Element, Region, Selector
+from tenderlake.vocabulary import PORTAL_URL
 
 FETCH_COLUMNS = ("fetch_id", "fetched_at", "url")
 
 SPAN = Selector("span")
 DIV = Selector("div")
+LINK = Selector("a")
 
 
 @dataclass(frozen=True)
 class Place:
     """Where a value stands: in the first such element or, given a label, in its next sibling.
 
-    `within` confines the search for the label to the inside of such elements.
+    `within` confines the search for the label to the inside of such elements. With `next_div`,
+    siblings other than divs are passed over.
     """
 
     element: Selector
     label: str | None = None
     within: Selector | None = None
+    next_div: bool = False
+
+
+@dataclass(frozen=True)
+class Reading:
+    """Something to `read` off each page that it `applies` to, and the type of what is found."""
+
+    applies: Column
+    read: Callable[[Region], object]
+    result: pa.DataType
 
 
 # For each field, the places to try in order.
@@ -43,8 +62,8 @@ CARD_RULES: Rules = {
     "reg_number": [Place(CARD_NUMBER)],
     "stage": [Place(Selector("div", "registry-entry__header-mid__title"))],
     "price": [Place(Selector("div", "price-block__value"))],
-    "date_placed": [Place(DIV, "Размещено")],
-    "date_end": [Place(DIV, "Окончание подачи заявок")],
+    "date_placed": [Place(DIV, "Размещено", next_div=True)],
+    "date_end": [Place(DIV, "Окончание подачи заявок", next_div=True)],
     "header": [Place(Selector("div", "registry-entry__header-top__title"))],
 }
 
@@ -86,6 +105,12 @@ CONTRACT_TERMS: Rules = {
     ],
     "contract_enforcement": [Place(SPAN, "Размер обеспечения исполнения")],
 }
+# For when a page's law is not known yet. The fields that the layouts read differently come twice.
+BOTH_LAYOUTS: Rules = {
+    **LAYOUT_223,
+    **CONTRACT_TERMS,
+    **{f"{name}_44": LAYOUT_44[name] for name in ("platform", "platform_url")},
+}
 DETAIL_LABELS = (Selector("span", "section__title"), Selector("div", "common-text__title"))
 
 # The headings of the portal's documents pages, most wanted first, and what marks their files.
@@ -95,6 +120,7 @@ FILE_HEADINGS = (
     "Документация, изменение документации",
     "Документация по закупке",
 )
+FILE_HEADING = Selector("h2 div")
 FILES_LABEL = "Прикрепленные файлы"
 FILE_BLOCK = Selector("div", "attachment")
 
@@ -114,194 +140,194 @@ def detail_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("url").contains(DETAIL_MARK))
 
 
-def readable_pages(pages: DataFrame) -> DataFrame:
-    """The good fetches, with their tidied HTML as `markup`."""
-    return pages.where(is_good_fetch()).select(*FETCH_COLUMNS, html.tidy("html").alias("markup"))
+def read_pages(pages: DataFrame, **readings: Reading) -> DataFrame:
+    """The good fetches that any reading applies to, with a column for each; null where not."""
+    wanted = {name: one.applies for name, one in readings.items()}
+    steps = {name: one.read for name, one in readings.items()}
+    results = pa.struct({name: one.result for name, one in readings.items()})
 
+    def read_one(row: dict) -> dict:
+        page = Region.of_page(row["html"])
+        return {name: read(page) for name, read in steps.items() if row[name]}
 
-def _labels(markup: Column, places: Sequence[Place]) -> Column:
-    tags = "|".join(dict.fromkeys(place.element.tag for place in places))
-    phrases = dict.fromkeys(place.label for place in places)
-    return html.labels_by_text(markup, Selector(tags), phrases)
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.drop_columns(list(FETCH_COLUMNS)).to_struct_array()
+            found = pa.array([read_one(row.as_py()) for row in rows], results)
+            columns = [*batch.select(FETCH_COLUMNS).columns, *found.flatten()]
+            yield pa.record_batch(columns, [*FETCH_COLUMNS, *steps])
 
+    empty = [F.lit(None).cast(from_arrow_type(one.type)).alias(one.name) for one in results]
+    return (
+        pages.where(is_good_fetch() & reduce(operator.or_, wanted.values()))
+        .select(*FETCH_COLUMNS, F.make_valid_utf8("html").alias("html"))
+        .withColumns(wanted)
+        .mapInArrow(read_batches, pages.select(*FETCH_COLUMNS, *empty).schema.toNullable())
+    )
 
-def _raw_value(place: Place, markup: Column, page_labels: Column) -> Column:
-    if place.label is None:
-        return html.raw_text(html.first(markup, place.element))
-    if place.within is None:
-        return html.text_after(page_labels, place.element, place.label)
-    scope = F.array_join(html.outermost(markup, place.within), "")
-    value = html.text_after(_labels(scope, [place]), place.element, place.label)
-    return F.when(markup.contains(place.label), value)
 
+def _strings(*names: str) -> pa.StructType:
+    return pa.struct(dict.fromkeys(names, pa.string()))
 
-def read_fields(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Replace `markup` by one column per rule, holding the decoded and stripped text.
 
-    A place that is missing or has no text passes to the next, finally to null. White space
-    alone counts as found and gives ''. All labels are found in one pass over the markup.
-    """
-    kept = [name for name in rows.columns if name != "markup"]
-    markup = F.col("markup")
-    places = dict.fromkeys(place for choices in rules.values() for place in choices)
-    slots = {place: f"place_{index}" for index, place in enumerate(places)}
-    labelled = [place for place in places if place.label and not place.within]
-    if labelled:
-        rows = rows.withColumn("labels", _labels(markup, labelled))
-    raw = [_raw_value(place, markup, F.col("labels")).alias(slot) for place, slot in slots.items()]
-    chosen = [
-        F.coalesce(*[null_if_empty(slots[place]) for place in choices]).alias(name)
-        for name, choices in rules.items()
-    ]
-    decoded = [strip(html.decode_entities(F.col(name))).alias(name) for name in rules]
-    return rows.select(*kept, *raw).select(*kept, *chosen).select(*kept, *decoded)
-
-
-def result_cards(pages: DataFrame) -> DataFrame:
-    """One raw row per tender card, with its page's fetch_id and fetched_at.
-
-    The page is first cut before each card, so an unclosed card cannot take its neighbour's values.
-    """
-    pieces = F.posexplode(html.pieces(F.col("markup"), CARD)).alias("index", "piece")
-    href = html.attribute(html.first_link(html.first(F.col("markup"), CARD_NUMBER), "href"), "href")
-    cards = (
-        readable_pages(pages)
-        .select("fetch_id", "fetched_at", pieces)
-        .withColumns({"card_pos": F.col("index") + 1, "markup": html.first(F.col("piece"), CARD)})
-        .select("fetch_id", "fetched_at", "card_pos", "markup", href.alias("href"))
-    )
-    return (
-        read_fields(cards, CARD_RULES)
-        .withColumns({name: null_if_empty(name) for name in CARD_RULES})
-        .withColumn("law", header_law("header"))
-        .withColumn("method_extended", header_method("header", "law"))
-        .withColumn("detail_url", portal_url(html.decode_entities(F.col("href"))))
-        .drop("header", "href")
-    )
+def _value_at(region: Region, place: Place) -> str:
+    scopes = region.outermost(place.within) if place.within else [region]
+    found = next((one for scope in scopes for one in scope.find(place.element, place.label)), None)
+    if found and place.label:
+        found = region.at(found.next_div if place.next_div else found.next_sibling)
+    return region.text(found) if found else ""
 
 
-def details_44(pages: DataFrame) -> DataFrame:
-    """Method, description, customer and platform of each good fetch, in the 44-ФЗ layout."""
-    return read_fields(readable_pages(pages), LAYOUT_44)
+def _read_fields(region: Region, rules: Rules) -> dict[str, str | None]:
+    """A place that is missing or has no text passes to the next. White space counts as text."""
+    return {
+        name: next(filter(None, (_value_at(region, place) for place in places)), None)
+        for name, places in rules.items()
+    }
 
 
-def details_223(pages: DataFrame) -> DataFrame:
-    """The same in the 223-ФЗ layout, where a combined header stands in for the method."""
-    method = F.when(F.col("law_and_method").isNull(), F.col("method_name"))
-    return read_fields(readable_pages(pages), LAYOUT_223).withColumn("method_name", method)
+def field_reading(rules: Rules = BOTH_LAYOUTS, applies: Column | bool = True) -> Reading:
+    """One value per rule, for `field_columns`."""
+    return Reading(F.lit(applies), partial(_read_fields, rules=rules), _strings(*rules))
 
 
-def contract_terms(pages: DataFrame) -> DataFrame:
-    """The raw deadline, results date and contract security of each good fetch."""
-    return read_fields(readable_pages(pages), CONTRACT_TERMS)
+def field_columns(read: DataFrame) -> DataFrame:
+    """The fetches whose `fields` were read, with a column of stripped text for each."""
+    names = read.schema["fields"].dataType.names
+    columns = [strip(F.col("fields")[name]).alias(name) for name in names]
+    return read.where(F.col("fields").isNotNull()).select(*FETCH_COLUMNS, *columns)
 
 
-def details_in_both_layouts(pages: DataFrame) -> DataFrame:
-    """All detail fields of each good fetch, for when its law is not known yet.
-
-    The two fields that the layouts read differently come twice; `choose_layout` picks.
-    """
-    twins = {f"{name}_44": LAYOUT_44[name] for name in ("platform", "platform_url")}
-    return read_fields(readable_pages(pages), {**LAYOUT_223, **CONTRACT_TERMS, **twins})
+def _links_with(region: Region, *attributes: str) -> Iterator[list[str]]:
+    for link in region.find(LINK):
+        if all(name in link.attributes for name in attributes):
+            yield [link.attributes[name] or "" for name in attributes]
 
 
-def choose_layout(details: DataFrame, is_223: Column) -> DataFrame:
-    """Reduce `details_in_both_layouts` to the reading that applies to each row."""
-    header = F.when(is_223, F.col("law_and_method"))
-    chosen = {
-        "law_and_method": header,
-        "method_name": F.when(header.isNull(), F.col("method_name")),
-        "platform": F.when(is_223, F.col("platform")).otherwise(F.col("platform_44")),
-        "platform_url": F.when(is_223, F.col("platform_url")).otherwise(F.col("platform_url_44")),
-    }
-    return details.withColumns(chosen).drop("platform_44", "platform_url_44")
+def _read_card(card: Region) -> dict[str, str | None]:
+    number = next(card.outermost(CARD_NUMBER), None)
+    [href] = next(_links_with(number, "href"), [None]) if number else [None]
+    return _read_fields(card, CARD_RULES) | {"href": href}
 
 
-def labelled_values(pages: DataFrame) -> DataFrame:
-    """One row per label that has a next sibling, with the text of both."""
-    pairs = F.filter(
-        html.labels_by_class(F.col("markup"), DETAIL_LABELS), lambda pair: pair.value.isNotNull()
+def card_reading() -> Reading:
+    """A page's cards, for `explode_cards`. An unclosed card never takes its neighbour's values."""
+    return Reading(
+        F.col("html").contains(CARD.classes.split()[0]),
+        lambda page: [_read_card(card) for _, card in page.apart(CARD)],
+        pa.list_(_strings(*CARD_RULES, "href")),
     )
-    texts = ("label_text", "value_text")
+
+
+def explode_cards(read: DataFrame, portal_url: str = PORTAL_URL) -> DataFrame:
+    """One raw row for each of the `cards`, with its page's fetch_id and fetched_at."""
     return (
-        readable_pages(pages)
-        .select("fetch_id", F.posexplode(pairs).alias("index", "pair"))
-        .select(
-            "fetch_id",
-            (F.col("index") + 1).alias("pair_pos"),
-            html.raw_text(F.col("pair.label")).alias("label_text"),
-            html.raw_text(F.col("pair.value")).alias("value_text"),
-        )
-        .withColumns({name: strip(html.decode_entities(F.col(name))) for name in texts})
-        .withColumns({name: null_if_empty(name) for name in texts})
+        read.select("fetch_id", "fetched_at", F.posexplode("cards").alias("index", "card"))
+        .select("fetch_id", "fetched_at", (F.col("index") + 1).alias("card_pos"), "card.*")
+        .withColumns({name: null_if_empty(strip(name)) for name in CARD_RULES})
+        .withColumn("law", header_law("header"))
+        .withColumn("method_extended", header_method("header", "law"))
+        .withColumn("detail_url", F.concat(F.lit(portal_url), "href"))
+        .drop("header", "href")
     )
 
 
-def _number_blocks(markup: Column) -> Column:
-    """Write its position into each file block, to recognise one that two headings reach."""
-
-    def numbered(piece: Column, index: Column) -> Column:
-        return F.overlay(piece, F.format_string(' block="%d"', index), len("<div") + 1, 0)
+def result_cards(pages: DataFrame, portal_url: str = PORTAL_URL) -> DataFrame:
+    """One raw row per tender card on any of the pages."""
+    return explode_cards(read_pages(pages, cards=card_reading()), portal_url)
 
-    blocks = F.transform(html.pieces(markup, FILE_BLOCK), numbered)
-    return F.concat_ws("", html.before(markup, FILE_BLOCK), blocks)
 
+def details(pages: DataFrame, rules: Rules = BOTH_LAYOUTS) -> DataFrame:
+    """These fields of each good fetch. Of `BOTH_LAYOUTS`, `choose_layout` picks one."""
+    return field_columns(read_pages(pages, fields=field_reading(rules)))
 
-def _section_blocks(section: Column) -> Column:
-    files = F.regexp_extract(section.body, f"(?s){FILES_LABEL}.*", 0)
-    blocks = F.transform(
-        html.pieces(files, FILE_BLOCK), lambda piece: html.first(piece, FILE_BLOCK)
-    )
-    return F.struct(section.own_text.alias("heading"), blocks.alias("blocks"))
 
+def details_223(pages: DataFrame) -> DataFrame:
+    """The fields of the 223-ФЗ layout, where a combined header stands in for the method."""
+    method = F.when(F.col("law_and_method").isNull(), F.col("method_name"))
+    return details(pages, LAYOUT_223).withColumn("method_name", method)
 
-def _blocks_under(sections: Column, phrase: str) -> Column:
-    return F.flatten(F.filter(sections, lambda section: section.heading.contains(phrase)).blocks)
 
+def choose_layout(both: DataFrame, is_223: Column) -> DataFrame:
+    """Reduce the fields of `BOTH_LAYOUTS` to the reading that applies to each row."""
+    header = F.when(is_223, F.col("law_and_method"))
+    chosen = {
+        "law_and_method": header,
+        "method_name": F.when(header.isNull(), F.col("method_name")),
+        "platform": F.when(is_223, F.col("platform")).otherwise(F.col("platform_44")),
+        "platform_url": F.when(is_223, F.col("platform_url")).otherwise(F.col("platform_url_44")),
+    }
+    return both.withColumns(chosen).drop("platform_44", "platform_url_44")
 
-def _block_link(block: Column) -> Column:
-    """The link of a file block in either style: relative with a text, or absolute with a title."""
-    second_span = F.get(html.outermost(block, SPAN), 1)
-    relative = F.get(html.outermost(second_span, Selector("a")), 1)
-    return F.struct(
-        relative.alias("relative"), html.first_link(block, "href", "title").alias("absolute")
-    )
 
+def _read_pairs(page: Region) -> list[tuple[str, str]]:
+    labels = (one for one in page.elements if any(kind.matches(one) for kind in DETAIL_LABELS))
+    pairs = ((label, page.at(label.next_sibling)) for label in labels)
+    return [(page.text(label), page.text(value)) for label, value in pairs if value]
 
-def _title_and_url(link: Column) -> Column:
-    def entry(title: Column, url: Column) -> Column:
-        return F.struct(title.alias("title"), url.alias("url"))
 
-    href = html.attribute(link.relative, "href")
-    return F.when(href.isNotNull(), entry(html.raw_text(link.relative), portal_url(href))).when(
-        link.absolute != "",
-        entry(html.attribute(link.absolute, "title"), html.attribute(link.absolute, "href")),
+def labelled_values(pages: DataFrame) -> DataFrame:
+    """One row per label that has a next sibling, with the text of both."""
+    texts = ("label_text", "value_text")
+    return (
+        read_pages(pages, pairs=Reading(F.lit(True), _read_pairs, pa.list_(_strings(*texts))))
+        .select("fetch_id", F.posexplode("pairs").alias("index", "pair"))
+        .select("fetch_id", (F.col("index") + 1).alias("pair_pos"), "pair.*")
+        .withColumns({name: null_if_empty(strip(name)) for name in texts})
     )
 
 
-def link_lists(pages: DataFrame) -> DataFrame:
-    """Each documents page with `links`: the files under the most wanted heading that has any.
-
-    A block that holds no link, such as that of a withdrawn file, is a null in the list.
-    """
-    sections = html.sections(_number_blocks(F.col("markup")), Selector("h2|div"), FILE_HEADINGS, 2)
-    choices = F.array(*[_blocks_under(F.col("sections"), phrase) for phrase in FILE_HEADINGS])
-    blocks = F.array_distinct(F.get(F.filter(choices, lambda found: F.size(found) > 0), 0))
-    entries = F.transform(F.transform(blocks, _block_link), _title_and_url)
-    return (
-        readable_pages(pages.where(F.col("url").contains(f"/{DOCUMENTS_MARK}")))
-        .withColumn("sections", F.transform(sections, _section_blocks))
-        .select(*FETCH_COLUMNS, entries.alias("links"))
+def _blocks_under(page: Region, phrase: str, blocks: list[Element]) -> Iterator[range]:
+    """Which of the blocks follow the label of files in the two divs after each such heading."""
+    labels = [at for at, text in enumerate(page.texts) if FILES_LABEL in text]
+    for heading in page.find(FILE_HEADING, phrase):
+        first = page.at(heading.next_div)
+        after_label = len(blocks)
+        for div in filter(None, (first, first and page.at(first.next_div))):
+            nearest = bisect_left(labels, div.text_start)
+            if nearest < bisect_left(labels, div.text_end):
+                after = bisect_right(blocks, labels[nearest], key=lambda block: block.text_start)
+                after_label = min(after_label, after)
+            start = bisect_left(blocks, div.number, key=lambda block: block.number)
+            stop = bisect_left(blocks, div.end, key=lambda block: block.number)
+            yield range(max(start, after_label), stop)
+
+
+def _read_link(block: Region, portal_url: str) -> tuple[str, str] | None:
+    """The title and URL in either style: relative with a text, or absolute with a title."""
+    for span in islice(block.outermost(SPAN), 1, 2):
+        for link in islice(span.find(LINK), 1, 2):
+            if "href" in link.attributes:
+                return span.text(link), portal_url + (link.attributes["href"] or "")
+    return next(map(tuple, _links_with(block, "title", "href")), None)
+
+
+def _read_links(page: Region, portal_url: str) -> list[tuple[str, str]]:
+    blocks = list(page.apart(FILE_BLOCK))
+    elements, chosen = [element for element, _ in blocks], []
+    for phrase in FILE_HEADINGS:
+        for stretch in sorted(_blocks_under(page, phrase, elements), key=lambda one: one.start):
+            chosen += range(max(stretch.start, chosen[-1] + 1 if chosen else 0), stretch.stop)
+        if chosen:
+            break
+    return list(filter(None, (_read_link(blocks[at][1], portal_url) for at in chosen)))
+
+
+def link_reading(portal_url: str = PORTAL_URL) -> Reading:
+    """A documents page's files under the most wanted heading that has any, for `explode_links`."""
+    return Reading(
+        F.col("url").contains(f"/{DOCUMENTS_MARK}"),
+        partial(_read_links, portal_url=portal_url),
+        pa.list_(_strings("title", "url")),
     )
 
 
 def explode_links(rows: DataFrame) -> DataFrame:
     """One row per link in `links`, with its link_pos, title and url."""
     kept = [name for name in rows.columns if name != "links"]
-    links = F.posexplode(F.array_compact("links")).alias("index", "link")
-    return rows.select(*kept, links).select(
+    return rows.select(*kept, F.posexplode("links").alias("index", "link")).select(
         *kept,
         (F.col("index") + 1).alias("link_pos"),
-        clean_link_title(html.decode_entities(F.col("link.title"))).alias("title"),
-        html.decode_entities(F.col("link.url")).alias("url"),
+        clean_link_title(F.col("link.title")).alias("title"),
+        "link.url",
     )

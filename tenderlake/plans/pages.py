@@ -12,6 +12,7 @@ from tenderlake.operators.skew import pick_bulky
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import CARD_FIELDS, CURRENT_PAGES, DETAIL_FIELDS, PAGES
+from tenderlake.vocabulary import PORTAL_URL
 
 _CARD_COLUMNS = ("fetch_id", "card_pos", *CARD_FIELDS, "detail_url")
 _WATCHED_FIELDS = ("description", "customer", "platform", "platform_url", *CONTRACT_TERMS)
@@ -52,20 +53,22 @@ def latest_pages(spark: SparkSession, input_dir: str, output_dir: str | None = N
             "current.html_sha256",
         )
     )
-    current = pick_bulky(pages, report.select("fetch_id", "page_kind"), "fetch_id")
-    lake.replace(CURRENT_PAGES, current)
+    good, current = pages.where(extraction.is_good_fetch()), report.select("fetch_id", "page_kind")
+    lake.replace(CURRENT_PAGES, pick_bulky(good, current, "fetch_id"))
     return report
 
 
-def extract_result_cards(spark: SparkSession, input_dir: str) -> DataFrame:
+def extract_result_cards(
+    spark: SparkSession, input_dir: str, *, portal_url: str = PORTAL_URL
+) -> DataFrame:
     """Turn results pages into one row of raw text per tender card."""
-    return extraction.result_cards(_pages(spark, input_dir)).select(*_CARD_COLUMNS)
+    return extraction.result_cards(_pages(spark, input_dir), portal_url).select(*_CARD_COLUMNS)
 
 
 def extract_details_44(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read method, description, customer and platform from each fetch of a 44-ФЗ detail page."""
     pages = _pages(spark, input_dir).where(extraction.has_layout("44"))
-    return extraction.details_44(pages).select("fetch_id", *LAYOUT_44)
+    return extraction.details(pages, LAYOUT_44).select("fetch_id", *LAYOUT_44)
 
 
 def extract_details_223(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -77,7 +80,7 @@ def extract_details_223(spark: SparkSession, input_dir: str) -> DataFrame:
 def extract_contract_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the raw deadline, results date and contract security from detail pages."""
     pages = extraction.detail_pages(_pages(spark, input_dir))
-    return extraction.contract_terms(pages).select("fetch_id", *CONTRACT_TERMS)
+    return extraction.details(pages, CONTRACT_TERMS).select("fetch_id", *CONTRACT_TERMS)
 
 
 def extract_labelled_values(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -85,26 +88,33 @@ def extract_labelled_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return extraction.labelled_values(extraction.detail_pages(_pages(spark, input_dir)))
 
 
-def extract_attachment_links(spark: SparkSession, input_dir: str) -> DataFrame:
+def extract_attachment_links(
+    spark: SparkSession, input_dir: str, *, portal_url: str = PORTAL_URL
+) -> DataFrame:
     """List the files of each documents page, from the most wanted heading that has any."""
-    listings = extraction.link_lists(_pages(spark, input_dir))
+    links = extraction.link_reading(portal_url)
+    listings = extraction.read_pages(_pages(spark, input_dir), links=links)
     return extraction.explode_links(listings.select("fetch_id", "links"))
 
 
-def assemble_page_records(spark: SparkSession, input_dir: str) -> DataFrame:
+def assemble_page_records(
+    spark: SparkSession, input_dir: str, *, portal_url: str = PORTAL_URL
+) -> DataFrame:
     """Join each result card to the latest copy of its detail page, giving raw tender records."""
-    records = page_records(_pages(spark, input_dir))
+    records = page_records(_pages(spark, input_dir), portal_url)
     return records.select(*_CARD_COLUMNS, "has_detail", *DETAIL_FIELDS)
 
 
-def pending_page_fetches(spark: SparkSession, input_dir: str) -> DataFrame:
+def pending_page_fetches(
+    spark: SparkSession, input_dir: str, *, portal_url: str = PORTAL_URL
+) -> DataFrame:
     """Tell the crawler which detail and documents pages of supported tenders it still lacks."""
     lake = Lake(spark, input_dir)
     two_pages = F.create_map(
         F.lit("detail"), "detail_url", F.lit("documents"), documents_url("detail_url")
     )
     needed = (
-        extraction.result_cards(lake.read_parallel(PAGES))
+        extraction.result_cards(lake.read_parallel(PAGES), portal_url)
         .where(wanted_detail_url().contains(DETAIL_MARK))
         .select("fetched_at", F.explode(two_pages).alias("page_kind", "url"))
         .groupBy("url", "page_kind")
@@ -127,7 +137,7 @@ def extraction_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     in_44, in_223 = extraction.has_layout("44"), extraction.has_layout("223")
     layouts = F.array_compact(F.array(F.when(in_44, "44"), F.when(in_223, "223")))
-    details = extraction.details_in_both_layouts(_pages(spark, input_dir).where(in_44 | in_223))
+    details = extraction.details(_pages(spark, input_dir).where(in_44 | in_223))
     filled = [F.count_if(F.col(name) != "").alias(name) for name in _WATCHED_FIELDS]
     weekly = (
         details.withColumn("layout", F.explode(layouts))

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 HOST = "https://portal.example"
 VOID_TAGS = {"br", "hr", "img", "input", "link", "meta"}
-TABLE_TAGS = {"tr", "td"}
+SELF_ENDING_TAGS = {"tr": {"tr", "td"}, "td": {"td"}, "li": {"li"}}
 
 
 class Element:
@@ -46,10 +46,11 @@ class TreeBuilder(HTMLParser):
         self.root = self.open = Element()
 
     def handle_starttag(self, tag, attributes):
-        if tag not in TABLE_TAGS:
-            self.open.content.append(Element(tag, attributes, self.open))
-            if tag not in VOID_TAGS:
-                self.open = self.open.content[-1]
+        while self.open.tag in SELF_ENDING_TAGS.get(tag, ()):
+            self.open = self.open.parent
+        self.open.content.append(Element(tag, attributes, self.open))
+        if tag not in VOID_TAGS:
+            self.open = self.open.content[-1]
 
     def handle_endtag(self, tag):
         element = self.open
@@ -77,6 +78,10 @@ def after(labels):
     return labels[0].later_siblings if labels else []
 
 
+def div_after(card, label):
+    return [one for one in after(card.find_all("div", saying=label)) if one.tag == "div"]
+
+
 def value(*choices):
     return next((found[0].text.strip() for found in choices if found and found[0].text), None)
 
@@ -104,8 +109,8 @@ def cards(pages):
                 "reg_number": value(number),
                 "stage": value(card.find_all("div", "registry-entry__header-mid__title")),
                 "price": value(card.find_all("div", "price-block__value")),
-                "date_placed": value(after(card.find_all("div", saying="Размещено"))),
-                "date_end": value(after(card.find_all("div", saying="Окончание подачи заявок"))),
+                "date_placed": value(div_after(card, "Размещено")),
+                "date_end": value(div_after(card, "Окончание подачи заявок")),
                 "law": law,
                 "method_extended": law and header.replace(law, "").replace("\n", "").strip(),
                 "detail_url": links and HOST + links[0].attributes["href"],

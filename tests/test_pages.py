@@ -1,12 +1,12 @@
-"""Extraction by pattern finds what a real HTML parser finds."""
+"""Extraction finds what a walk through the whole tree finds, and survives any markup."""
 
 from collections import defaultdict
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlake.functions import html
 from tenderlake.operators import extraction
 from tenderlake.plans import pages
 from tenderlake.sources.schemas import PAGES
@@ -104,29 +104,77 @@ def test_coverage(spark, dataset):
     assert_same(pages.extraction_coverage(spark, dataset.path), expected)
 
 
-def as_pages(frame, markup):
-    columns = {"fetch_id": F.lit(1), "url": F.lit("/documents"), "http_status": F.lit(200)}
-    return PAGES.conform(frame.withColumns({**columns, "html": markup}))
+def pages_of(spark, markups):
+    """Fetches of these pages, whose fetch_id is their place in the list."""
+    frame = spark.createDataFrame(pa.table({"place": range(len(markups)), "html": list(markups)}))
+    columns = {"fetch_id": F.col("place"), "url": F.lit("/documents"), "http_status": F.lit(200)}
+    return PAGES.conform(frame.withColumns(columns))
 
 
-def test_pages_of_other_sites_give_nothing(spark, sample):
-    foreign = as_pages(spark.read.parquet(f"{sample.path}/pages.parquet"), F.col("html"))
-    assert extraction.result_cards(foreign).isEmpty()
-    assert extraction.details_44(foreign).where("description IS NOT NULL").isEmpty()
+def field_of(spark, name, markups):
+    found = extraction.details(pages_of(spark, markups)).orderBy("fetch_id")
+    return [row[name] for row in found.collect()]
 
 
-@pytest.mark.parametrize(
-    "content, text",
-    [
-        pytest.param("<b>я</b><br>" * 50_000, "я" * 50_000, id="many children"),
-        pytest.param("<table>" + "<tr><td>я" * 50_000 + "</table>", "я" * 50_000, id="open cells"),
-        pytest.param("<p>я" * 5_000, "я" * 5_000, id="open paragraphs"),
-        pytest.param(
-            "<span>" * html.MAX_NESTING + "</span>я" * html.MAX_NESTING, "я" * 24, id="deep"
-        ),
-        pytest.param("&#99999999;", "&#99999999;", id="impossible entity"),
-    ],
-)
-def test_extreme_values_are_read_whole(spark, content, text):
-    page = f"<div><span>Объект закупки</span><span>{content}</span>после</div>"
-    assert extraction.details_44(as_pages(spark.range(1), F.lit(page))).first().description == text
+def test_pages_of_other_sites_give_nothing(spark, sample):
+    foreign = pages_of(spark, [row["html"] for row in sample.sql("SELECT html FROM pages")])
+    assert extraction.result_cards(foreign).isEmpty()
+    assert extraction.details(foreign).where("description IS NOT NULL").isEmpty()
+
+
+# Made-up damage and extremes that must cost nothing around it.
+OBSTACLES = [
+    "<div>" * 25 + "</div>" * 25,
+    "<div>" * 1_000 + "</div>" * 1_000,
+    "<p>" * 30,
+    "</p></span></li></br>",
+    "<b><i></b></i>",
+    f'<i class="{" " * 20_000}"></i>',
+    "<![odd[ ]]><!-- </div> --><script>'</div>'</script>",
+]
+
+
+def test_extreme_values_are_read_whole(spark):
+    values = {
+        "<b>я</b><br>" * 50_000: "я" * 50_000,
+        "<table>" + "<tr><td>я" * 50_000 + "</table>": "я" * 50_000,
+        "<p>я" * 5_000: "я" * 5_000,
+        "<div>я" * 4_000: "я" * 4_000,
+        "<span>" * 1_000 + "</span>я" * 1_000: "я" * 1_000,
+        "Поставка</b> бумаги": "Поставка бумаги",
+        "&quot;&#99999999;&nbsp;&numero;&#150;&nosuch;": '"\ufffd\xa0№–&nosuch;',
+        f"&#{'0' * 5_000}65; &#{'9' * 5_000};": "A \ufffd",
+    }
+    page = "<div><span>Объект закупки</span><span>{}</span>после</div>".format
+    assert field_of(spark, "description", list(map(page, values))) == list(values.values())
+
+
+def test_a_card_keeps_its_fields_whatever_stands_between_them(spark):
+    card = """<p><div class="search-registry-entry-block box-shadow-search-input">{0}
+        <div class="price-block__value">5 ₽</div>{0}
+        <div>Размещено</div><span>МСК</span><div>01.02.2024</div>
+        <div>Окончание подачи заявок</div><br><div>03.04.2024</div></div>"""
+    markups = [card.format(obstacle) * 2 for obstacle in [*OBSTACLES, "<div>" * 4_000]]
+    found = extraction.result_cards(pages_of(spark, markups))
+    fields = found.select("price", "date_placed", "date_end").collect()
+    assert fields == [("5 ₽", "01.02.2024", "03.04.2024")] * 2 * len(markups)
+
+
+def test_a_cousin_is_no_sibling(spark):
+    page = """<{0}><{1}><span>Объект закупки</span>{2}<{1}><span>cousin</span></{0}>
+        <div class="registry-entry__body-value">fallback</div>"""
+    items = [("ul", "li"), ("table", "td"), ("dl", "dd"), ("dl", "dt")]
+    markups = [page.format(outer, item, end) for outer, item in items for end in ("", f"</{item}>")]
+    assert set(field_of(spark, "description", markups)) == {"fallback"}
+
+
+def test_no_file_is_lost_behind_an_obstacle(spark):
+    blocks = [f'<div class="attachment"><a href="u{n}" title="{n}.pdf"></a></div>' for n in "1234"]
+    page = "<h2>Извещение</h2><div><div>Прикрепленные файлы</div>{}</div>".format
+    pages_read = extraction.read_pages(
+        pages_of(spark, [page(obstacle.join(blocks)) for obstacle in OBSTACLES]),
+        links=extraction.link_reading(),
+    )
+    links = extraction.explode_links(pages_read.select("links"))
+    found = links.groupBy("link_pos", "title", "url").count()
+    assert sorted(found.collect()) == [(n, f"{n}.pdf", f"u{n}", 7) for n in (1, 2, 3, 4)]
