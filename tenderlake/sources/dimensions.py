@@ -1,24 +1,25 @@
 """Laws, stages and methods as lookup expressions.
 
 These tables are short enumerations. They are read once, under a checked size limit, and become
-literals, so that resolving a label needs neither a shuffle nor a join on a two-valued key.
+literals, so that resolving a label needs neither a shuffle nor a join on a two-valued key. A longer
+table is looked up by a subquery instead, which Spark plans as a join, with the same result.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tenderlake.functions.text import WHITE_SPACE
+from tenderlake.functions.fields import fold_stage_alias
+from tenderlake.functions.text import WHITE_SPACE, is_blank
 from tenderlake.sources.schemas import LAWS, METHOD_CODES, METHODS, STAGES, Table
 from tenderlake.vocabulary import STAGE_ALIASES
 
-MAX_DIMENSION_ROWS = 1_000
+MAX_LITERAL_ROWS = 1_000
 
 
-def _lookup(mapping: Mapping, key: Column, value_type: str) -> Column:
+def _from_literals(mapping: Mapping, key: Column, value_type: str) -> Column:
     if not mapping:
         return F.lit(None).cast(value_type)
     entries = F.create_map(*[F.lit(item) for entry in mapping.items() for item in entry])
@@ -33,69 +34,91 @@ class Dimensions:
 
     def __init__(self, read: Callable[[Table], DataFrame]):
         self._read = read
-
-    def _rows(self, table: Table) -> list[Row]:
-        rows = self._read(table).take(MAX_DIMENSION_ROWS + 1)
-        if len(rows) > MAX_DIMENSION_ROWS:
-            raise ValueError(
-                f"{table.name} is an enumeration of at most {MAX_DIMENSION_ROWS} rows."
-            )
+        self._first_rows = {}
+
+    def _rows(self, table: Table) -> list[Row] | None:
+        """The table's rows in key order; None if they are too many to become literals."""
+        if table.name not in self._first_rows:
+            self._first_rows[table.name] = self._read(table).take(MAX_LITERAL_ROWS + 1)
+        rows = self._first_rows[table.name]
+        if len(rows) > MAX_LITERAL_ROWS:
+            return None
         return sorted(rows, key=lambda row: [row[name] for name in table.key])
 
-    @cached_property
-    def laws(self) -> dict[int, str]:
-        return dict(self._rows(LAWS))
-
-    @cached_property
-    def stages(self) -> dict[int, str]:
-        return dict(self._rows(STAGES))
-
-    @cached_property
-    def _methods(self) -> list[Row]:
-        return self._rows(METHODS)
-
-    @cached_property
-    def method_families(self) -> dict[int, str | None]:
-        return {row.method_id: row.method_family for row in self._methods}
-
-    @cached_property
-    def _families_by_code(self) -> dict[str, list[str]]:
-        families = defaultdict(list)
-        for row in self._rows(METHOD_CODES):
-            families[f"{row.law}\n{row.method_code}"].append(row.method_family)
-        return families
+    def _entries(self, table: Table, key: Column | str, value: str) -> DataFrame:
+        # The alias hides the table's own column names, which would shadow the outer query's.
+        return self._read(table).select(key, value).toDF("entry_key", "entry_value").alias("entry")
+
+    def _lookup(self, table: Table, key: str, value: str, sought: Column) -> Column:
+        rows = self._rows(table)
+        if rows is None:
+            found = self._entries(table, key, value).where(F.col("entry_key") == sought.outer())
+            return found.select(F.min("entry_value")).scalar()
+        mapping = {row[key]: row[value] for row in reversed(rows)}
+        return _from_literals(mapping, sought, table.types[value])
+
+    def has_id(self, table: Table, sought: Column) -> Column:
+        """Whether a dimension has this id."""
+        [key], rows = table.key, self._rows(table)
+        if rows is None:
+            return self._lookup(table, key, key, sought).isNotNull()
+        return sought.isin([row[key] for row in rows])
+
+    def labels(self, table: Table) -> Column:
+        """All names of laws or of stages, as an array."""
+        [_, label], rows = table.columns, self._rows(table)
+        if rows is None:
+            return self._read(table).agg(F.collect_set(label)).scalar()
+        return F.lit(sorted({row[label] for row in rows})).cast("array<string>")
 
     def law(self, law_id: Column) -> Column:
-        return _lookup(self.laws, law_id, "string")
+        return self._lookup(LAWS, "law_id", "law", law_id)
 
     def law_id(self, law: Column) -> Column:
-        return _lookup({name: key for key, name in reversed(self.laws.items())}, law, "bigint")
+        return self._lookup(LAWS, "law", "law_id", law)
 
     def stage(self, stage_id: Column) -> Column:
-        return _lookup(self.stages, stage_id, "string")
+        return self._lookup(STAGES, "stage_id", "stage", stage_id)
 
     def stage_id(self, stage: Column) -> Column:
         """The id of a stage under either of its spellings."""
-        ids = {name: key for key, name in reversed(self.stages.items())}
+        rows = self._rows(STAGES)
+        if rows is None:
+            return self._lookup(STAGES, "stage", "stage_id", fold_stage_alias(stage))
+        ids = {row.stage: row.stage_id for row in reversed(rows)}
         aliases = {alias: ids.get(name) for alias, name in STAGE_ALIASES.items()}
-        return _lookup(ids | aliases, stage, "bigint")
+        return _from_literals(ids | aliases, stage, "bigint")
 
     def method_family(self, method_id: Column) -> Column:
-        return _lookup(self.method_families, method_id, "string")
+        return self._lookup(METHODS, "method_id", "method_family", method_id)
 
     def method_alias(self, method_id: Column) -> Column:
-        return _lookup({row.method_id: row.alt_name for row in self._methods}, method_id, "string")
+        return self._lookup(METHODS, "method_id", "alt_name", method_id)
 
     def method_id(self, lower_case_name: Column) -> Column:
         """The lowest id whose non-blank alias occurs in a method's name."""
+        rows = self._rows(METHODS)
+        if rows is None:
+            aliases = self._entries(METHODS, F.lower("alt_name"), "method_id")
+            aliases = aliases.where(~is_blank("entry_key"))
+            found = aliases.where(lower_case_name.outer().contains(F.col("entry_key")))
+            return found.select(F.min("entry_value")).scalar()
         matches = [
             F.when(lower_case_name.contains(row.alt_name.lower()), row.method_id)
-            for row in self._methods
+            for row in rows
             if (row.alt_name or "").strip(WHITE_SPACE)
         ]
         return F.coalesce(*matches, F.lit(None)).cast("bigint")
 
     def code_families(self, law: Column, method_code: Column) -> Column:
         """The method families that one of the portal's codes serves under a law."""
-        key = F.concat(law, F.lit("\n"), method_code)
-        return _lookup(self._families_by_code, key, "array<string>")
+        key, rows = F.concat(law, F.lit("\n"), method_code), self._rows(METHOD_CODES)
+        if rows is None:
+            own_key = F.concat("law", F.lit("\n"), "method_code")
+            codes = self._entries(METHOD_CODES, own_key, "method_family")
+            found = codes.where(F.col("entry_key") == key.outer())
+            return found.select(F.sort_array(F.collect_list("entry_value"))).scalar()
+        families = defaultdict(list)
+        for row in rows:
+            families[f"{row.law}\n{row.method_code}"].append(row.method_family)
+        return _from_literals(families, key, "array<string>")

@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.sources import dimensions, folders
 from tenderlake.sources import lake as lake_module
@@ -57,10 +58,12 @@ def test_a_missing_table_is_an_error_unless_it_may_be_empty(lake):
         lake.read(STAGES)
 
 
-def test_an_oversized_dimension_is_refused(lake, monkeypatch):
-    monkeypatch.setattr(dimensions, "MAX_DIMENSION_ROWS", 1)
-    with pytest.raises(ValueError, match="at most 1 rows"):
-        lake.dimensions.law_id(None)
+def test_a_dimension_too_long_for_literals(spark, tmp_path):
+    rows = [{"law_id": key, "law": f"{key}-ФЗ"} for key in range(dimensions.MAX_LITERAL_ROWS + 1)]
+    known = Lake(spark, Dataset.write(tmp_path, [(LAWS, rows)]).path).dimensions
+    named = spark.range(999, 1_002).withColumn("law", known.law(F.col("id")))
+    found = named.withColumn("law_id", known.law_id(F.col("law"))).orderBy("id").collect()
+    assert found == [(999, "999-ФЗ", 999), (1_000, "1000-ФЗ", 1_000), (1_001, None, None)]
 
 
 def test_scratch_space_is_the_shared_folder_and_is_freed(spark):
