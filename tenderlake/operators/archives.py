@@ -1,22 +1,22 @@
-"""ZIP and RAR payloads as tables of members. Archives are read in memory, never onto a disk."""
+"""ZIP and RAR payloads as tables of members. Members of any size are streamed, never to disk."""
 
-import hashlib
 import io
 import struct
 import zipfile
 import zlib
 from collections import namedtuple
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.paths import ARCHIVE_ROUTES
-from tenderlake.operators.payloads import flat_map
+from tenderlake.operators.payloads import describe, flat_map, measure
 
-# A Spark value holds under 2 GB. A member that claims more than this is reported as unreadable.
-MAX_MEMBER_BYTES = 1 << 30
+# An inner archive up to this size is copied into memory. A larger one is read where it is packed.
+_INNER_COPY_BYTES = 64 * 1024 * 1024
 
 # The RAR 4 format: signature, header layouts, block types and flags.
 _RAR_SIGNATURE = b"Rar!\x1a\x07\x00"
@@ -32,43 +32,38 @@ _MEMBER_COLUMNS = {
     "member_name": "string",
     "size_bytes": "bigint",
     "sha256": "string",
-    "content": "binary",
     "error": "string",
 }
 Member = namedtuple("Member", _MEMBER_COLUMNS, defaults=[None] * len(_MEMBER_COLUMNS))
 
 
-def zip_members(payload: bytes) -> Iterator[tuple[str, bytes]]:
-    """The name and bytes of each file. Names not flagged as UTF-8 come from Russian DOS."""
-    with zipfile.ZipFile(io.BytesIO(payload), metadata_encoding="cp866") as archive:
+def zip_members(packed: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
+    """The name and content of each file. Names not flagged as UTF-8 come from Russian DOS."""
+    with zipfile.ZipFile(packed, metadata_encoding="cp866") as archive:
         for entry in archive.infolist():
-            if entry.file_size > MAX_MEMBER_BYTES:
-                raise ValueError("member is too large")
             if not entry.orig_filename.endswith("/"):
-                yield entry.orig_filename, archive.read(entry)
+                with archive.open(entry) as content:
+                    yield entry.orig_filename, content
 
 
-def _rar_blocks(payload: bytes) -> Iterator[tuple[int, int, bytes, bytes]]:
+def _rar_blocks(packed: BinaryIO) -> Iterator[tuple[int, int, bytes, bytes]]:
     """The type, flags, remaining header and data of each block."""
-    if not payload.startswith(_RAR_SIGNATURE):
+    if packed.read(len(_RAR_SIGNATURE)) != _RAR_SIGNATURE:
         raise ValueError("not a RAR 4 archive")
-    offset = len(_RAR_SIGNATURE)
-    while offset < len(payload):
-        checksum, kind, flags, size = struct.unpack_from(_RAR_BLOCK, payload, offset)
+    while start := packed.read(_RAR_BLOCK_SIZE):
+        checksum, kind, flags, size = struct.unpack(_RAR_BLOCK, start)
         if kind == _RAR_END_BLOCK:
             return
-        header = payload[offset : offset + size]
-        if size < _RAR_BLOCK_SIZE or zlib.crc32(header[2:]) & 0xFFFF != checksum:
+        fields = packed.read(max(size - _RAR_BLOCK_SIZE, 0))
+        if size < _RAR_BLOCK_SIZE or zlib.crc32(start[2:] + fields) & 0xFFFF != checksum:
             raise ValueError("damaged or encrypted header")
-        fields = header[_RAR_BLOCK_SIZE :]
         data_size = int.from_bytes(fields[:4], "little") if flags & _RAR_HAS_DATA else 0
-        offset += size + data_size
-        yield kind, flags, fields, payload[offset - data_size : offset]
+        yield kind, flags, fields, packed.read(data_size)
 
 
-def rar_members(payload: bytes) -> Iterator[tuple[str, bytes]]:
-    """The name and bytes of each file. Only stored members are read; RAR compression is not."""
-    for kind, flags, fields, data in _rar_blocks(payload):
+def rar_members(packed: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
+    """The name and content of each file. Only stored members are read; RAR compression is not."""
+    for kind, flags, fields, data in _rar_blocks(packed):
         if kind != _RAR_FILE_BLOCK or flags & _RAR_FOLDER == _RAR_FOLDER:
             continue
         _, size, checksum, method, name_size = struct.unpack_from(_RAR_FILE, fields)
@@ -81,24 +76,37 @@ def rar_members(payload: bytes) -> Iterator[tuple[str, bytes]]:
             text = name.decode("utf-8")
         except UnicodeDecodeError:
             text = name.decode("cp866")
-        yield text.replace("\\", "/"), data
+        yield text.replace("\\", "/"), io.BytesIO(data)
 
 
 _READERS = {"zip": zip_members, "rar": rar_members}
 
 
-def _read_members(route: str, payload: bytes, parent_path: str = "") -> Iterator[Member]:
+def contents_at(
+    route: str, payload: bytes, positions: Collection[int]
+) -> Iterator[tuple[int, BinaryIO]]:
+    """The content at each of some readable positions, where 0 is the payload itself."""
+    if 0 in positions:
+        yield 0, io.BytesIO(payload)
+    if last := max(positions):
+        members = zip(range(1, last + 1), _READERS[route](io.BytesIO(payload)))
+        yield from ((at, content) for at, (_, content) in members if at in positions)
+
+
+def _read_members(
+    route: str, packed: BinaryIO, parent_path: str = ""
+) -> Iterator[tuple[Member, BinaryIO | None]]:
     """The members of one archive. The first unreadable one has an error, and is the last."""
     position = 1
     try:
-        for name, content in _READERS[route](payload):
-            digest = hashlib.sha256(content).hexdigest()
-            yield Member(f"{parent_path}{position}", position, name, len(content), digest, content)
+        for name, content in _READERS[route](packed):
+            size, digest = measure(content)
+            yield Member(f"{parent_path}{position}", position, name, size, digest), content
             position += 1
     except MemoryError:
         raise
     except Exception as error:  # The decoders raise a dozen unrelated types on damaged bytes.
-        yield Member(f"{parent_path}{position}", position, error=f"{type(error).__name__}: {error}")
+        yield Member(f"{parent_path}{position}", position, error=describe(error)), None
 
 
 def _inner_route(member: Member) -> str | None:
@@ -106,29 +114,32 @@ def _inner_route(member: Member) -> str | None:
     return next((route for route in _READERS if name.endswith(f".{route}")), None)
 
 
-def _member_rows(route: str, payload: bytes, nested: bool, with_content: bool) -> Iterator[Member]:
-    # Depth first, so that only the chain of enclosing archives, known by hash, is in memory.
-    open_archives = {None: _read_members(route, payload)}
+def _member_rows(route: str, payload: bytes, nested: bool) -> Iterator[Member]:
+    # Depth first, so that only the chain of enclosing archives, known by hash, is open.
+    open_archives = {None: _read_members(route, io.BytesIO(payload))}
     while open_archives:
-        member = next(next(reversed(open_archives.values())), None)
+        member, content = next(next(reversed(open_archives.values())), (None, None))
         if member is None:
             open_archives.popitem()
             continue
-        yield member if with_content else member._replace(content=None)
+        yield member
         if nested and (inner_route := _inner_route(member)):
             inside = f"{member.member_path}/"
             if member.sha256 in open_archives:
                 yield Member(f"{inside}1", 1, error="archive contains itself")
-            else:
-                open_archives[member.sha256] = _read_members(inner_route, member.content, inside)
+                continue
+            content.seek(0)
+            if member.size_bytes <= _INNER_COPY_BYTES:
+                content = io.BytesIO(content.read())
+            open_archives[member.sha256] = _read_members(inner_route, content, inside)
 
 
-def unpack(payloads: DataFrame, nested: bool = False, with_content: bool = False) -> DataFrame:
+def unpack(payloads: DataFrame, nested: bool = False) -> DataFrame:
     """One row per member of each `payload` whose `route` is an archive's.
 
     Damage becomes a last row with an `error`, and the members before it stay. With `nested`,
     archives among the members are opened in turn, and `member_path` leads to each row.
     """
-    rows = partial(_member_rows, nested=nested, with_content=with_content)
+    rows = partial(_member_rows, nested=nested)
     archives = payloads.where(F.col("route").isin(*ARCHIVE_ROUTES))
     return flat_map(archives, rows, ["route", "payload"], _MEMBER_COLUMNS)

@@ -76,9 +76,16 @@ def is_good_download() -> Column:
     return F.col("http_status").eqNullSafe(200) & F.col("payload").isNotNull()
 
 
+def with_size_and_hash(downloads: DataFrame) -> DataFrame:
+    """The download log with a size and hash in place of each payload; null for a failure."""
+    payload = F.when(is_good_download(), F.col("payload"))
+    facts = {"size_bytes": F.octet_length(payload).cast("bigint"), "sha256": F.sha2(payload, 256)}
+    return downloads.withColumns(facts).drop("payload")
+
+
 def latest_downloads(downloads: DataFrame) -> DataFrame:
     """The id, size and hash of each URL's latest good download. No payload leaves the scan."""
-    described = downloads.where(is_good_download()).withColumns(_size_and_hash("payload"))
+    described = with_size_and_hash(downloads.where(is_good_download()))
     latest = [
         F.max_by(name, F.struct(*DOWNLOAD_ORDER)).alias(name)
         for name in ("download_id", "size_bytes", "sha256")
@@ -86,8 +93,9 @@ def latest_downloads(downloads: DataFrame) -> DataFrame:
     return described.groupBy("url").agg(*latest)
 
 
-def _size_and_hash(content: str) -> dict[str, Column]:
-    return {"size_bytes": F.octet_length(content).cast("bigint"), "sha256": F.sha2(content, 256)}
+def good_payloads(downloads: DataFrame) -> DataFrame:
+    """The download_id and payload of the good downloads. The others are dropped by the scan."""
+    return downloads.where(is_good_download()).select("download_id", "payload")
 
 
 def downloaded_links(raw_links: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -99,27 +107,26 @@ def linked_payloads(links: DataFrame, downloads: DataFrame, kind: str = "route")
     """The latest good payload of each linked URL, once for each `kind` that it is linked as."""
     latest = latest_downloads(downloads).select("url", "download_id")
     wanted = materialize(links.select("url", kind).distinct().join(latest, "url"))
-    return pick_bulky(downloads.select(*DOWNLOAD_ORDER, "payload"), wanted, "download_id")
+    return pick_bulky(good_payloads(downloads), wanted, "download_id")
 
 
-def contents(payloads: DataFrame, with_content: bool = False) -> DataFrame:
-    """One row per payload and per member of the archives among them, each with a `file_id`."""
-    itself = {
-        **_size_and_hash("payload"),
-        "member_pos": F.lit(0),
-        "content": F.col("payload") if with_content else F.lit(None),
-    }
-    loose = payloads.withColumns(itself).drop("payload")
-    members = unpack(payloads, with_content=with_content).drop("member_path")
-    file_id = F.concat_ws("/", "download_id", "route", "member_pos")
-    return loose.unionByName(members, allowMissingColumns=True).withColumn("file_id", file_id)
+def linked_sources(links: DataFrame, latest: DataFrame) -> DataFrame:
+    """The `latest` download of each linked URL, once for each route that it is linked by."""
+    return materialize(links.select("url", "route").distinct().join(latest, "url"))
 
 
-def tender_files(
-    links: DataFrame, found: DataFrame, how: str = "inner", census: DataFrame | None = None
-) -> DataFrame:
+def contents(sources: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Describe the `linked_sources` and the members of the archives among them, without bytes."""
+    archives = sources.where(F.col("route").isin(*paths.ARCHIVE_ROUTES))
+    archives = archives.select("url", "route", "download_id")
+    members = unpack(pick_bulky(good_payloads(downloads), archives, "download_id"))
+    loose = sources.withColumn("member_pos", F.lit(0))
+    return loose.unionByName(members.drop("member_path"), allowMissingColumns=True)
+
+
+def tender_files(links: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
     """Each link beside each row of the `contents` of its URL, under that file's own name."""
-    files = join_to_links(links, found.drop("content"), ["url", "route"], how, census)
+    files = join_to_links(links, found, ["url", "route"], how)
     name = F.when(F.col("member_pos") > 0, paths.sanitize_file_name("member_name"))
     return files.withColumn("file_name", name.otherwise(F.col("file_name")))
 
@@ -127,8 +134,8 @@ def tender_files(
 def file_problem() -> Column:
     """Why a row of left-joined `tender_files` cannot be stored; null if it can."""
     return (
-        F.when(F.col("file_id").isNull(), "failed_download")
-        .when(F.col("error").isNotNull(), "damaged_archive")
+        F.when(F.col("error").isNotNull(), "damaged_archive")
+        .when(F.col("sha256").isNull(), "failed_download")
         .when(~paths.is_storable_name(F.col("file_name")), "refused_name")
     )
 
@@ -141,6 +148,6 @@ def problem_files(files: DataFrame) -> DataFrame:
 
 def storable_files(files: DataFrame, *other_columns: str) -> DataFrame:
     """The `tender_files` to store. Of two that a tender has under one name, the later wins."""
-    facts = ("tender_id", "title", "url", "file_id", "size_bytes", "sha256", *other_columns)
+    facts = ("tender_id", "title", "url", "route", "download_id", "sha256", *other_columns)
     sound = files.where(file_problem().isNull()).select(*FILE_KEY, *FILE_ORDER, *facts)
     return keep_last(sound, FILE_KEY, FILE_ORDER)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's bitmaps have this size. At 16 bits per value, about one probe in a thousand errs.
-_BITS_PER_SHARD = 32_768
+BITMAP_BITS = 32_768
 _BITS_PER_VALUE = 16
 _HASH_COUNT = 6
 
@@ -21,10 +21,11 @@ def _shard(value: str, shard_count: int) -> Column:
 
 
 def _positions(value: str) -> list[Column]:
-    return [F.pmod(F.xxhash64(value, F.lit(i)), F.lit(_BITS_PER_SHARD)) for i in range(_HASH_COUNT)]
+    return [F.pmod(F.xxhash64(value, F.lit(i)), F.lit(BITMAP_BITS)) for i in range(_HASH_COUNT)]
 
 
-def _is_set(position: Column) -> Column:
+def has_bit(position: Column) -> Column:
+    """Whether the row's `bitmap` has this bit set."""
     byte = F.substring("bitmap", F.shiftright(position, 3).cast("int") + 1, 1)
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), position.bitwiseAND(7)) == 1
 
@@ -32,7 +33,7 @@ def _is_set(position: Column) -> Column:
 def build_filter(rows: DataFrame, value: str) -> DataFrame:
     """The shard, shard_count and bitmap rows that summarise a column, in two bytes per value."""
     estimate = rows.agg(F.approx_count_distinct(value)).first()[0]
-    shard_count = estimate * _BITS_PER_VALUE // _BITS_PER_SHARD + 1
+    shard_count = estimate * _BITS_PER_VALUE // BITMAP_BITS + 1
     return (
         rows.select(value)
         .distinct()
@@ -49,7 +50,7 @@ def build_filter(rows: DataFrame, value: str) -> DataFrame:
 def probe_filter(rows: DataFrame, value: str, shards: DataFrame, answer: str) -> DataFrame:
     """Add `answer` to rows of distinct values: false means that the value is surely absent."""
     shard_count = shards.agg(F.max("shard_count")).first()[0] or 1
-    all_set = reduce(operator.and_, map(_is_set, _positions(value)))
+    all_set = reduce(operator.and_, map(has_bit, _positions(value)))
     return (
         rows.withColumn("shard", _shard(value, shard_count))
         .join(shards, "shard", "left")

@@ -3,13 +3,13 @@
 import io
 import re
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 from pyspark.sql import DataFrame
 
-from tenderlake.operators.archives import MAX_MEMBER_BYTES
 from tenderlake.operators.payloads import flat_map
 
 # The three parts that make the smallest valid Office Open XML document.
@@ -45,20 +45,38 @@ _RTF_TEXT = {
 _RTF_HIDDEN = {b"*", b"fonttbl", b"colortbl", b"stylesheet", b"info", b"pict", b"object"}
 
 
+def _stream_paragraphs(body: BinaryIO) -> list[str]:
+    """Parse a document's XML as it is unpacked, keeping nothing but its text."""
+    runs, open_runs, ancestors = [], [], []
+    for event, element in ElementTree.iterparse(body, ("start", "end")):
+        if not ancestors:
+            namespace = element.tag[: element.tag.find("}") + 1]
+        if event == "start":
+            ancestors.append(element)
+            if element.tag == f"{namespace}p":
+                runs.append([])
+                open_runs.append(runs[-1])
+            continue
+        if element.tag == f"{namespace}p":
+            open_runs.pop()
+        elif element.tag == f"{namespace}t":
+            for paragraph in open_runs:
+                paragraph.append(element.text or "")
+        ancestors.pop()
+        if ancestors:
+            ancestors[-1].remove(element)
+    return list(map("".join, runs))
+
+
 def docx_paragraphs(payload: bytes) -> list[str]:
     """The text of each paragraph; none if the file cannot be read."""
     try:
-        with zipfile.ZipFile(io.BytesIO(payload)) as package, package.open(_BODY_PART) as part:
-            root = ElementTree.fromstring(part.read(MAX_MEMBER_BYTES))
+        with zipfile.ZipFile(io.BytesIO(payload)) as package, package.open(_BODY_PART) as body:
+            return _stream_paragraphs(body)
     except MemoryError:
         raise
     except Exception:  # The decoders raise a dozen unrelated types on damaged bytes.
         return []
-    namespace = root.tag[: root.tag.find("}") + 1]
-    return [
-        "".join(run.text or "" for run in paragraph.iter(f"{namespace}t"))
-        for paragraph in root.iter(f"{namespace}p")
-    ]
 
 
 def txt_paragraphs(payload: bytes) -> list[str]:
@@ -127,15 +145,3 @@ def paragraphs(payloads: DataFrame) -> DataFrame:
 
     columns = {"paragraph_no": "int", "paragraph": "string"}
     return flat_map(payloads, numbered, ["file_extension", "payload"], columns)
-
-
-def convert(files: DataFrame, converter: Callable[[bytes], bytes] = rtf_to_docx) -> DataFrame:
-    """Replace each `content` by its conversion, or give an `error` if the converter refuses it."""
-
-    def attempt(content: bytes) -> list[tuple[bytes | None, str | None]]:
-        try:
-            return [(converter(content), None)]
-        except (ValueError, LookupError) as error:
-            return [(None, f"{type(error).__name__}: {error}")]
-
-    return flat_map(files, attempt, ["content"], {"content": "binary", "error": "string"})

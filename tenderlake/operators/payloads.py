@@ -1,7 +1,9 @@
 """The bridge to Python for work on file bytes, which Spark has no functions for."""
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,24 @@ _ARROW_TYPES = {
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_ROWS = 10_000
 
+_READ_BYTES = 1024 * 1024
+
+
+def measure(content: BinaryIO, copy_to: BinaryIO | None = None) -> tuple[int, str]:
+    """The size and SHA-256 of content of any length, which is read, and copied, in pieces."""
+    size, digest = 0, hashlib.sha256()
+    while piece := content.read(_READ_BYTES):
+        size += len(piece)
+        digest.update(piece)
+        if copy_to is not None:
+            copy_to.write(piece)
+    return size, digest.hexdigest()
+
+
+def describe(error: Exception) -> str:
+    """An error as it is recorded in a row."""
+    return f"{type(error).__name__}: {error}"
+
 
 def _bounded_chunks(yields: Iterable[Iterable[tuple]]) -> Iterator[tuple[list[int], list[tuple]]]:
     """What the rows of a batch yield, in chunks, each result with the index of its row."""
@@ -40,11 +60,12 @@ def flat_map(
     outputs: Mapping[str, str],
     threads: int = 1,
 ) -> DataFrame:
-    """One row per tuple that `function(*inputs)` gives, beside the row's non-binary columns.
+    """One row per tuple that `function(*inputs)` gives, beside the row without bytes and lists.
 
     A function that mostly waits for a network can be called from several `threads` of each task.
     """
-    kept = {name: kind for name, kind in rows.dtypes if kind != "binary" and name not in outputs}
+    others = rows.drop(*outputs).dtypes
+    kept = {name: kind for name, kind in others if not kind.startswith(("binary", "array"))}
 
     def assemble(batch: pa.RecordBatch, origins: list[int], results: list[tuple]) -> pa.RecordBatch:
         columns = {name: batch[name].take(origins) for name in kept}

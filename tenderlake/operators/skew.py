@@ -6,11 +6,12 @@ lookups here are aggregates on the join key, which it leaves alone, so hot keys
 
 import math
 from collections.abc import Sequence
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.operators.bloom import BITMAP_BITS, has_bit
+
 HOT_KEY_SETTING = "spark.tenderlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
@@ -20,6 +21,9 @@ MAX_HOT_KEYS = 1_000
 BROADCAST_SETTING = "spark.tenderlake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Ids are folded onto this many bits, so a filter of ids never exceeds 128 MB.
+_ID_FILTER_BITS = 2**30
+
 _SAMPLES_AT_THRESHOLD = 100
 _SALTS_AT_THRESHOLD = 8
 
@@ -28,12 +32,10 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-@lru_cache(maxsize=8)
 def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
     """For the `key_hash` of each key with very many rows, how many pieces to cut it into.
 
     This is an estimate from a sample. It decides how work is divided and never changes a result.
-    A stream that asks about the same DataFrame in every batch gets the first answer again.
     """
     conf = rows.sparkSession.conf
     threshold = int(conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -50,6 +52,21 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
     return {key: min(math.ceil(heat * _SALTS_AT_THRESHOLD), most_pieces) for key, heat in largest}
 
 
+def _with_salt(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    hot: dict[int, int],
+    spread_by: Sequence[str],
+    name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of hot keys out, and copy the other side's rows of those keys to match."""
+    counts = F.expr("map(" + ", ".join(f"{key}L, {count}" for key, count in hot.items()) + ")")
+    pieces = F.when(key_hash(keys).isin(*hot), counts[key_hash(keys)]).otherwise(1)
+    salted = rows.withColumn(name, F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
+    return salted, others.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -68,13 +85,23 @@ def salted_join(
     hot = hot_keys(rows if census is None else census, *keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    counts = F.expr("map(" + ", ".join(f"{key}L, {count}" for key, count in hot.items()) + ")")
-    pieces = F.when(key_hash(keys).isin(*hot), counts[key_hash(keys)]).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted, copied = _with_salt(rows, lookup, keys, hot, spread_by, "salt")
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which a key may be hot on either side, or on both."""
+    hot_left, hot_right, salts = hot_keys(left, *keys), hot_keys(right, *keys), []
+    own_columns = right.columns
+    if hot_left:
+        salts.append("left_salt")
+        left, right = _with_salt(left, right, keys, hot_left, left.columns, salts[-1])
+    if hot_right:
+        salts.append("right_salt")
+        right, left = _with_salt(right, left, keys, hot_right, own_columns, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, are small enough to send to every executor."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -101,10 +128,43 @@ def broadcast_or_salted_join(
     return salted_join(rows, lookup, keys, how, spread_by=spread_by)
 
 
-def pick_bulky(bulky: DataFrame, wanted: DataFrame, unique_key: str) -> DataFrame:
+def narrowed(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """A long history cut down at the scan to a batch's keys, ahead of an aggregate or exact join.
+
+    If the batch is too large to broadcast, the history is returned whole.
+    """
+    wanted = batch.select(*keys)
+    if not fits_broadcast(wanted):
+        return history
+    return history.join(F.broadcast(wanted), list(keys), "left_semi").select(history.columns)
+
+
+def only_wanted(bulky: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Drop the pages or payloads whose id is not wanted before anything shuffles them.
+
+    The filter is a broadcast bitmap of bounded size. It is exact while ids span under a billion;
+    beyond that it lets some others through, so an exact join must follow.
+    """
+    folded = F.pmod(id_column, F.lit(_ID_FILTER_BITS))
+    page, bit = F.floor(folded / BITMAP_BITS), folded % BITMAP_BITS
+    bitmaps = (
+        wanted.select(page.alias("bitmap_no"), bit.alias("bit"))
+        .dropna()
+        .distinct()
+        # The ids are shuffled, not the much larger partial bitmaps.
+        .repartition("bitmap_no")
+        .groupBy("bitmap_no")
+        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    is_wanted = (page == F.col("bitmap_no")) & has_bit(bit)
+    return bulky.join(F.broadcast(bitmaps), is_wanted, "left_semi")
+
+
+def pick_bulky(bulky: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     """An inner join that picks pages or payloads by id, and never sorts or broadcasts them.
 
-    If few are wanted, the bulky rows are not even shuffled.
+    If few are wanted, none is shuffled. Otherwise the wanted ones are, once.
     """
-    strategy = "broadcast" if fits_broadcast(wanted) else "shuffle_hash"
-    return bulky.join(wanted.hint(strategy), unique_key)
+    if fits_broadcast(wanted):
+        return bulky.join(F.broadcast(wanted), id_column)
+    return only_wanted(bulky, wanted, id_column).join(wanted.hint("shuffle_hash"), id_column)

@@ -10,12 +10,9 @@ from tenderlake.operators.attachments import FILE_ORDER, LINK_KEY
 from tenderlake.operators.sequences import with_position
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import DOCUMENTS, DOWNLOADS, FILE_LISTS, LINKS, TENDERS
+from tenderlake.sources.schemas import DOCUMENTS, DOWNLOADS, FILE_LISTS, LINKS, MANIFEST, TENDERS
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
-# A longer list of file names continues in a further row, so that no row outgrows a task.
-NAMES_PER_ROW = 100_000
-
 _MEMBER_FACTS = ("file_name", "size_bytes", "sha256", "failed")
 
 
@@ -115,17 +112,16 @@ def attachment_manifest(
 ) -> DataFrame:
     """List each tender's file names in order, every archive followed by its members.
 
-    The same lists are written to tender_file_lists, one row per tender.
+    The rows are written to tender_files, and as one list per tender to tender_file_lists.
     """
     lake = Lake(spark, input_dir, output_dir)
     archive_title = F.when(F.col("member_pos") > 0, F.col("title")).alias("archive_title")
     files = _readable_files(lake).where(F.col("file_name") != "")
     files = materialize(files.select("reg_number", *FILE_ORDER, "file_name", archive_title))
-    manifest = with_position(files, ["reg_number"], FILE_ORDER, "file_pos")
+    manifest = lake.replace(MANIFEST, with_position(files, ["reg_number"], FILE_ORDER, "file_pos"))
     names = F.array_sort(F.collect_list(F.struct("file_pos", "file_name"))).file_name
-    part_no = F.ceil(F.col("file_pos") / NAMES_PER_ROW).alias("part_no")
-    lake.replace(FILE_LISTS, manifest.groupBy("reg_number", part_no).agg(names.alias("file_names")))
-    return manifest.select("reg_number", "file_pos", "file_name", "archive_title")
+    lake.replace(FILE_LISTS, manifest.groupBy("reg_number").agg(names.alias("file_names")))
+    return manifest
 
 
 def storage_by_file_type(spark: SparkSession, input_dir: str) -> DataFrame:

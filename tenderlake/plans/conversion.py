@@ -1,5 +1,12 @@
-"""The job that gives old-format Word attachments a .docx sibling."""
+"""The jobs that give old-format Word attachments a .docx sibling.
 
+Every job and stream that stores a .doc file puts it in conversion_queue. The built-in converter
+carries over only the text of RTF files. Its copies are therefore reported as `text_only`, and their
+originals stay queued until a full converter has replaced them. A .docx that came with the tender
+is never replaced.
+"""
+
+import io
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,68 +15,132 @@ from pyspark.sql import functions as F
 from tenderlake.functions import paths
 from tenderlake.operators import attachments, catalog, office
 from tenderlake.operators.attachments import FILE_KEY
-from tenderlake.operators.skew import salted_join
+from tenderlake.operators.payloads import describe, flat_map
+from tenderlake.operators.skew import narrowed
 from tenderlake.plans import storing
+from tenderlake.plans.storing import FAILED_WRITE
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import DOCUMENTS, TENDERS
+from tenderlake.sources.objects import PUT_COLUMNS, Placement, Store
+from tenderlake.sources.schemas import CONVERSION_QUEUE, CONVERTED_COPIES, DOCUMENTS, TENDERS
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
-_CONVERTED = "converted"
-_SIBLING_KEY = ["reg_number", "docx_name"]
+# From the bytes of a .doc to those of a .docx. It raises ValueError for what it cannot read.
+Converter = Callable[[bytes], bytes]
 
+_CONVERTED, _TEXT_ONLY, _HAS_SIBLING = "converted", "text_only", "has_sibling"
+_SIBLING_KEY = list(CONVERTED_COPIES.key)
+_FILES_PER_TASK = 500
 
-def _links_to_follow(lake: Lake) -> DataFrame:
-    """The links that may lead to a .doc file, and all links of tenders `waiting` for files."""
-    waiting = storing.numbers_awaiting_files(lake).withColumn("waiting", F.lit(True))
-    numbers = catalog.stored_numbers(lake.read(TENDERS))
-    numbers = numbers.join(waiting.drop("tender_id"), "reg_number", "left")
-    may_hold_doc = paths.is_doc("file_name") | F.col("route").isin(*paths.ARCHIVE_ROUTES)
-    return storing.links_of_numbers(lake, numbers).where(F.col("waiting") | may_hold_doc)
 
+def _sorted_out(lake: Lake, text_only: bool) -> DataFrame:
+    """The queue, with an `outcome` for the files that need no conversion or cannot have one."""
+    queue = lake.read_or_empty(CONVERSION_QUEUE)
+    docx = lake.read_or_empty(DOCUMENTS).where(paths.file_extension("title") == "docx")
+    registered = (
+        catalog.numbered_documents(docx, narrowed(lake.read_or_empty(TENDERS), queue, "reg_number"))
+        .select("reg_number", F.col("title").alias("docx_title"), F.lit(True).alias("registered"))
+        .distinct()
+    )
+    is_foreign = F.col("registered") & F.col("source_sha256").isNull()
+    is_current = F.col("registered") & (F.col("source_sha256") == F.col("sha256"))
+    outcome = (
+        F.when(is_foreign | (is_current & ~F.col("text_only")), _HAS_SIBLING)
+        .when(is_current & F.lit(text_only), _TEXT_ONLY)
+        .when(~paths.is_storable_name(F.col("docx_title")), "refused_name")
+    )
+    return materialize(
+        queue.withColumn("docx_title", paths.docx_sibling("title"))
+        .join(registered, _SIBLING_KEY, "left")
+        .join(lake.read_or_empty(CONVERTED_COPIES), _SIBLING_KEY, "left")
+        .withColumns({"outcome": outcome, "source_sha256": F.col("sha256")})
+        .select(*_SIBLING_KEY, *CONVERSION_QUEUE.key, "source_sha256", "outcome")
+    )
 
-def _doc_files(lake: Lake, files: DataFrame) -> DataFrame:
-    """The .doc files with their `docx_name`, and whether the tender already `has_sibling`."""
-    registered = catalog.numbered_documents(lake.read_or_empty(DOCUMENTS), lake.read(TENDERS))
-    names = files.select(*FILE_KEY).union(registered.select("reg_number", "title"))
-    taken = names.distinct().toDF(*_SIBLING_KEY).withColumn("has_sibling", F.lit(True))
-    return (
-        files.where(paths.is_doc("file_name"))
-        .withColumn("docx_name", paths.docx_sibling("file_name"))
-        .join(taken, _SIBLING_KEY, "left")
-        .fillna(False, "has_sibling")
+
+def _convert(docs: DataFrame, placement: Placement, converter: Converter | None) -> DataFrame:
+    """Read each file from the store and put its conversion beside it. No bytes are shuffled."""
+    store, success, last = Store(docs.sparkSession, placement.root), _CONVERTED, [(None, None)]
+    if converter is None:
+        converter, success = office.rtf_to_docx, _TEXT_ONLY
+
+    def convert_one(number: str, title: str, docx_title: str) -> list[tuple]:
+        folder = f"{placement.key_prefix}{number}/"
+        try:
+            content = store.get(folder + title)
+            source, docx = last[0]
+            if content != source:
+                docx = converter(content)
+                last[0] = content, docx
+        except (OSError, ValueError, LookupError) as error:
+            return [("unreadable", None, None, describe(error))]
+        size, digest, error = store.put(folder + docx_title, io.BytesIO(docx))
+        return [(FAILED_WRITE if error else success, size, digest, error)]
+
+    # Equal files follow each other and are converted once per task, yet a common one is cut up.
+    tasks = docs.count() // _FILES_PER_TASK + 1
+    order = ["source_sha256", *_SIBLING_KEY]
+    dealt = docs.repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    inputs, outputs = ["reg_number", "title", "docx_title"], {"outcome": "string"} | PUT_COLUMNS
+    return materialize(flat_map(dealt, convert_one, inputs, outputs, store.threads))
+
+
+def _work_through_queue(lake: Lake, placement: Placement, converter: Converter | None) -> DataFrame:
+    outcome = F.col("outcome")
+    queued = _sorted_out(lake, text_only=converter is None)
+    tried = _convert(queued.where(outcome.isNull()), placement, converter)
+    report = tried.unionByName(queued.where(outcome.isNotNull()), allowMissingColumns=True)
+
+    # A copy is noted as this job's own before it is registered, and leaves the queue last.
+    made = tried.where(F.col("error").isNull())
+    lake.merge(CONVERTED_COPIES, made.withColumn("text_only", outcome == _TEXT_ONLY))
+    siblings = made.withColumn("title", F.col("docx_title"))
+    documents = lake.read_or_empty(DOCUMENTS)
+    lake.insert(DOCUMENTS, catalog.new_documents(siblings, documents, placement.path_prefix))
+    finished = report.where(outcome.isin(_CONVERTED, _HAS_SIBLING))
+    lake.merge(CONVERSION_QUEUE, finished.limit(0), removed=finished)
+
+    docx_path = paths.document_path("reg_number", "docx_title", placement.path_prefix)
+    return report.select(
+        "reg_number",
+        F.col("title").alias("file_name"),
+        "tender_id",
+        "outcome",
+        F.when(outcome.isin(_CONVERTED, _TEXT_ONLY), docx_path).alias("docx_path"),
+        "size_bytes",
+        "sha256",
     )
 
 
-def _convert_each_once(
-    docs: DataFrame, found: DataFrame, converter: Callable[[bytes], bytes]
+def convert_queued_docs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    prefix: str = DOCUMENT_PREFIX,
+    key_prefix: str | None = None,
+    object_root: str | None = None,
+    converter: Converter | None = None,
 ) -> DataFrame:
-    """The conversion of each file_id that some tender needs, however many tenders have it."""
-    wanted = docs.where(~F.col("has_sibling")).select("file_id").distinct()
-    sources = found.select("file_id", "content").join(wanted, "file_id", "left_semi")
-    return materialize(office.convert(sources, converter))
-
+    """Convert and register a sibling for each .doc in conversion_queue, whichever job stored it.
 
-def _with_outcome(docs: DataFrame, converted: DataFrame) -> DataFrame:
-    outcome = (
-        F.when(F.col("has_sibling"), "has_sibling")
-        .when(F.col("error").isNotNull(), "unreadable")
-        .when(~paths.is_storable_name(F.col("docx_name")), "refused_name")
-        .otherwise(_CONVERTED)
-    )
-    joined = salted_join(docs, converted.drop("content"), ["file_id"], "left", spread_by=FILE_KEY)
-    return joined.withColumn("outcome", outcome)
+    The folders and prefixes are those that the files were stored with. Returns each queued file
+    with its `outcome`, and the size and hash of a sibling that this run wrote. Files that are
+    `converted` or that turn out to be `has_sibling` leave the queue. Those that are `text_only`,
+    `unreadable`, a `refused_name` or a `failed_write` stay.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    placement = storing.placement_of(lake, prefix, key_prefix, object_root)
+    return _work_through_queue(lake, placement, converter)
 
 
-def _report(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    siblings = stored.withColumnsRenamed({"file_name": "docx_name", "doc_path": "docx_path"})
-    unwritten = (F.col("outcome") == _CONVERTED) & F.col("docx_path").isNull()
-    return (
-        docs.select(*FILE_KEY, "tender_id", "docx_name", "outcome")
-        .join(siblings.drop("tender_id"), _SIBLING_KEY, "left")
-        .withColumn("outcome", F.when(unwritten, storing.FAILED_WRITE).otherwise(F.col("outcome")))
-        .select(*FILE_KEY, "tender_id", "outcome", "docx_path", "size_bytes", "sha256")
-    )
+def _links_to_follow(lake: Lake) -> DataFrame:
+    """The links that may lead to a .doc file, and all links of tenders `waiting` for files."""
+    waiting = storing.numbers_awaiting_files(lake).withColumn("waiting", F.lit(True))
+    numbers = catalog.stored_numbers(lake.read(TENDERS))
+    numbers = numbers.join(waiting.drop("tender_id"), "reg_number", "left")
+    may_hold_doc = paths.is_doc("file_name") | F.col("route").isin(*paths.ARCHIVE_ROUTES)
+    return storing.links_of_numbers(lake, numbers).where(F.col("waiting") | may_hold_doc)
 
 
 def convert_doc_to_docx(
@@ -78,26 +149,27 @@ def convert_doc_to_docx(
     output_dir: str | None = None,
     *,
     prefix: str = DOCUMENT_PREFIX,
-    converter: Callable[[bytes], bytes] = office.rtf_to_docx,
+    key_prefix: str | None = None,
+    object_root: str | None = None,
+    converter: Converter | None = None,
 ) -> DataFrame:
     """Give every .doc attachment, loose or archived, a .docx sibling; store and register both.
 
-    A .docx that the tender already has is never replaced. A tender without documents gets its
-    other files too, since `store_attachments` would pass it over from then on. The built-in
-    converter carries over the text of RTF files; pass another, which raises ValueError for what
-    it cannot read, to handle binary Word files. Returns each .doc file with its `outcome`.
+    A tender without documents gets its other files too, since `store_attachments` would pass it
+    over from then on. Returns each linked .doc file with its `outcome`, as `convert_queued_docs`.
     """
     lake = Lake(spark, input_dir, output_dir)
-    files, found = storing.open_downloads(lake, _links_to_follow(lake))
+    placement = storing.placement_of(lake, prefix, key_prefix, object_root)
+    files = storing.linked_files(lake, _links_to_follow(lake))
     sound = attachments.storable_files(files, "waiting")
-    originals = materialize(sound.where(F.col("waiting") | paths.is_doc("file_name")))
-    docs = materialize(_doc_files(lake, originals))
-    converted = _convert_each_once(docs, found, converter)
-    docs = _with_outcome(docs, converted)
-
-    sibling_id = F.concat("file_id", F.lit("/docx"))
-    siblings = docs.where(F.col("outcome") == _CONVERTED)
-    siblings = siblings.withColumns({"file_id": sibling_id, "file_name": F.col("docx_name")})
-    chosen = originals.union(siblings.select(originals.columns))
-    contents = found.select("file_id", "content").union(converted.select(sibling_id, "content"))
-    return _report(docs, storing.store_files(lake, chosen, files, contents, prefix))
+    chosen = materialize(sound.where(F.col("waiting") | paths.is_doc("file_name")))
+    stored = storing.store_files(lake, chosen, files, placement)
+    unqueued = F.when(F.col("doc_path").isNull(), FAILED_WRITE).otherwise(_HAS_SIBLING)
+    return (
+        chosen.where(paths.is_doc("file_name"))
+        .select(*FILE_KEY, "tender_id")
+        .join(stored.select(*FILE_KEY, "doc_path"), list(FILE_KEY), "left")
+        .join(_work_through_queue(lake, placement, converter), [*FILE_KEY, "tender_id"], "left")
+        .withColumn("outcome", F.coalesce("outcome", unqueued))
+        .drop("doc_path")
+    )

@@ -2,6 +2,9 @@
 
 Objects are written first and document rows last, all in one write. A stopped run therefore
 leaves no row without its object, and the next run finds the same tenders still waiting.
+
+Files are chosen on metadata. Each payload that is needed then moves once, still packed, to the
+task that unpacks it straight into the store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +13,12 @@ from pyspark.sql import functions as F
 from tenderlake.concurrency import together
 from tenderlake.functions import paths
 from tenderlake.operators import attachments, catalog
-from tenderlake.operators.skew import salted_join
+from tenderlake.operators.archives import contents_at
+from tenderlake.operators.payloads import flat_map
+from tenderlake.operators.skew import only_wanted, salted_join
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.objects import write_objects
+from tenderlake.sources.objects import PUT_COLUMNS, Placement, Store
 from tenderlake.sources.schemas import (
     ATTACHMENT_PROBLEMS,
     CONVERSION_QUEUE,
@@ -27,6 +32,16 @@ from tenderlake.vocabulary import DOCUMENT_PREFIX
 
 FAILED_WRITE = "failed_write"
 
+_TARGET_COLUMNS = {"member_pos": "int", "file_name": "string", "title": "string"}
+
+
+def placement_of(
+    lake: Lake, prefix: str, key_prefix: str | None, object_root: str | None
+) -> Placement:
+    """Where a job's files go: unless told otherwise, to their doc_path in the output folder."""
+    key_prefix = prefix if key_prefix is None else key_prefix
+    return Placement(str(object_root or lake.output_dir), key_prefix, prefix)
+
 
 def numbers_awaiting_files(lake: Lake) -> DataFrame:
     """The stored numbers, with their tender_id, that have no documents or an unwritten file."""
@@ -49,22 +64,40 @@ def links_of_numbers(lake: Lake, numbers: DataFrame) -> DataFrame:
 
 
 def write_files(
-    lake: Lake, files: DataFrame, found: DataFrame, prefix: str
+    files: DataFrame, downloads: DataFrame, placement: Placement
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the `content` that `found` has for each file. Returns the stored, and the problems."""
+    """Write each file from its download. Returns the stored files, and the problems."""
+    store = Store(files.sparkSession, placement.root)
+
+    def write(number: str, route: str, payload: bytes, targets: list[dict]) -> list[tuple]:
+        by_position, results = {}, []
+        for target in targets:
+            by_position.setdefault(target["member_pos"], []).append(target)
+        for position, content in contents_at(route, payload, by_position):
+            for target in by_position[position]:
+                content.seek(0)
+                key = f"{placement.key_prefix}{number}/{target['file_name']}"
+                results.append((*target.values(), *store.put(key, content)))
+        return results
+
+    # One row per tender and download, so that a form which many tenders share is spread out.
+    orders = files.groupBy("reg_number", "tender_id", "url", "route", "download_id").agg(
+        F.collect_list(F.struct(*_TARGET_COLUMNS)).alias("targets")
+    )
     # The hint keeps the bytes from being sorted or broadcast.
     loaded = salted_join(
-        files.drop("first_seen").hint("shuffle_hash"),
-        found.select("file_id", "content"),
-        ["file_id"],
-        spread_by=attachments.FILE_KEY,
+        orders.hint("shuffle_hash"),
+        only_wanted(attachments.good_payloads(downloads), files, "download_id"),
+        ["download_id"],
+        spread_by=["reg_number"],
         census=files,
     )
-    doc_path = paths.document_path("reg_number", "file_name", prefix)
-    written = write_objects(loaded.withColumn("doc_path", doc_path), lake.output_dir)
-    stored = written.where(F.col("error").isNull()).select(STORED_FILES.columns)
+    inputs, outputs = ["reg_number", "route", "payload", "targets"], _TARGET_COLUMNS | PUT_COLUMNS
+    written = materialize(flat_map(loaded, write, inputs, outputs, store.threads))
+    doc_path = paths.document_path("reg_number", "file_name", placement.path_prefix)
+    stored = written.where(F.col("error").isNull()).withColumn("doc_path", doc_path)
     failed = written.where(F.col("error").isNotNull()).withColumn("problem", F.lit(FAILED_WRITE))
-    return stored, failed
+    return stored.select(STORED_FILES.columns), failed
 
 
 def record_problems(lake: Lake, files: DataFrame, failed_writes: DataFrame) -> None:
@@ -73,37 +106,41 @@ def record_problems(lake: Lake, files: DataFrame, failed_writes: DataFrame) -> N
     lake.insert_missing(ATTACHMENT_PROBLEMS, problems)
 
 
-def open_downloads(lake: Lake, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The files that the links lead to, sound or not, and the table that holds their bytes."""
-    links = materialize(links.drop("url_count"))
-    payloads = attachments.linked_payloads(links, lake.read(DOWNLOADS))
-    found = materialize(attachments.contents(payloads, with_content=True))
-    return attachments.tender_files(links, found, "left"), found
+def linked_files(lake: Lake, links: DataFrame) -> DataFrame:
+    """A description of every file that the links lead to, sound or not."""
+    links, downloads = materialize(links.drop("url_count")), lake.read(DOWNLOADS)
+    sources = attachments.linked_sources(links, attachments.latest_downloads(downloads))
+    found = materialize(attachments.contents(sources, downloads))
+    return attachments.tender_files(links, found, "left")
 
 
-def store_files(
-    lake: Lake, chosen: DataFrame, files: DataFrame, found: DataFrame, prefix: str
-) -> DataFrame:
+def _queue_for_conversion(lake: Lake, stored: DataFrame, documents: DataFrame) -> None:
+    """Queue the new .doc files that lack a sibling, and release those whose sibling has come."""
+    all_files = documents.union(DOCUMENTS.conform(stored))
+    original = F.left("title", F.length("title") - 1)
+    is_sibling = paths.is_doc(original) & (paths.docx_sibling(original) == F.col("title"))
+    released = stored.where(is_sibling).withColumn("title", original)
+    lake.merge(CONVERSION_QUEUE, catalog.unconverted_docs(stored, all_files, "tender_id"), released)
+
+
+def store_files(lake: Lake, chosen: DataFrame, files: DataFrame, placement: Placement) -> DataFrame:
     """Write and register the files chosen from `files`, and note the problems of the others."""
-    stored, failed = write_files(lake, materialize(chosen), found, prefix)
+    stored, failed = write_files(chosen, lake.read(DOWNLOADS), placement)
     titled = stored.withColumnRenamed("file_name", "title")
     documents = lake.read_or_empty(DOCUMENTS)
-    candidates = lake.read_or_empty(CONVERSION_QUEUE).union(CONVERSION_QUEUE.conform(titled))
-    all_files = documents.union(DOCUMENTS.conform(titled))
-    queue = catalog.unconverted_docs(candidates.distinct(), all_files, "tender_id")
     together(
         lake.spark,
         lambda: record_problems(lake, files, failed),
-        lambda: lake.replace(CONVERSION_QUEUE, queue),
+        lambda: _queue_for_conversion(lake, titled, documents),
     )
-    lake.insert(DOCUMENTS, catalog.new_documents(titled, documents, prefix))
+    lake.insert(DOCUMENTS, catalog.new_documents(titled, documents, placement.path_prefix))
     return stored
 
 
-def store_links(lake: Lake, links: DataFrame, prefix: str = DOCUMENT_PREFIX) -> DataFrame:
+def store_links(lake: Lake, links: DataFrame, placement: Placement) -> DataFrame:
     """Store and register what distinct links with a tender_id lead to. Returns the stored files."""
-    files, found = open_downloads(lake, links)
-    return store_files(lake, attachments.storable_files(files), files, found, prefix)
+    files = linked_files(lake, links)
+    return store_files(lake, materialize(attachments.storable_files(files)), files, placement)
 
 
 def store_attachments(
@@ -112,12 +149,18 @@ def store_attachments(
     output_dir: str | None = None,
     *,
     prefix: str = DOCUMENT_PREFIX,
+    key_prefix: str | None = None,
+    object_root: str | None = None,
 ) -> DataFrame:
     """Store and register the downloads of tenders without documents. Returns the stored files.
 
     Archives are stored and also unpacked, one level deep. Failed downloads, damaged archives,
     refused names and failed writes go to attachment_problems and cost no other file. Stored
     .doc files without a .docx sibling go to conversion_queue.
+
+    A file is registered as `prefix` + number + '/' + name. It lies under `object_root`, by default
+    the output folder, with `key_prefix`, if given, in place of that prefix.
     """
     lake = Lake(spark, input_dir, output_dir)
-    return store_links(lake, links_of_numbers(lake, numbers_awaiting_files(lake)), prefix)
+    links = links_of_numbers(lake, numbers_awaiting_files(lake))
+    return store_links(lake, links, placement_of(lake, prefix, key_prefix, object_root))

@@ -14,6 +14,7 @@ from tenderlake.sources.schemas import Table
 
 _FOLDERS_PER_TASK = 10
 _FILES_PER_TASK = 2_000
+_ENTRY_COLUMNS = {"path": "string", "kind": "string", "size_bytes": "bigint"}
 
 
 def _dealt_out(paths: DataFrame, per_task: int) -> DataFrame:
@@ -22,30 +23,36 @@ def _dealt_out(paths: DataFrame, per_task: int) -> DataFrame:
     return paths.select("path").repartition(max(1, min(count, cores), count // per_task), "path")
 
 
-def read_file_tree(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    """The `path` and whole `content` of every file beneath `root` whose name ends in `suffix`.
+def list_files(spark: SparkSession, store: Store, folder: str = "") -> DataFrame:
+    """The full `path` and `size_bytes` of every file beneath a folder of the store.
 
-    The executors list the tree, level by level, and read the files. Spark's binaryFile source
-    would keep the whole listing in one process, and it passes over empty files.
+    The executors list the tree, level by level. Spark's binaryFile source would keep the whole
+    listing in one process, and it passes over empty files. Only the store's root has to exist.
     """
-    store = Store(spark, root)
-
-    def children(folder: str) -> Iterator[tuple[str, str]]:
-        for entry in store.file_system.get_file_info(fs.FileSelector(folder)):
-            yield entry.path, entry.type.name
 
-    def content(path: str) -> list[tuple[bytes]]:
-        with store.file_system.open_input_stream(path, compression=None) as stream:
-            return [(stream.read(),)]
+    def children(parent: str) -> Iterator[tuple[str, str, int | None]]:
+        selector = fs.FileSelector(parent, allow_not_found=parent != store.root)
+        for entry in store.file_system.get_file_info(selector):
+            yield entry.path, entry.type.name, entry.size
 
-    levels, pending = [], spark.range(1, numPartitions=1).select(F.lit(store.root).alias("path"))
+    top = F.lit(f"{store.root}/{folder}".rstrip("/")).alias("path")
+    levels, pending = [], spark.range(1, numPartitions=1).select(top)
     while not pending.isEmpty():
         folders = _dealt_out(pending, _FOLDERS_PER_TASK)
-        entries = flat_map(folders, children, ["path"], {"path": "string", "kind": "string"})
-        levels.append(materialize(entries))
+        levels.append(materialize(flat_map(folders, children, ["path"], _ENTRY_COLUMNS)))
         pending = levels[-1].where(F.col("kind") == fs.FileType.Directory.name)
-    is_wanted = (F.col("kind") == fs.FileType.File.name) & F.col("path").endswith(suffix)
-    files = reduce(DataFrame.union, levels).where(is_wanted)
+    entries = reduce(DataFrame.union, levels)
+    return entries.where(F.col("kind") == fs.FileType.File.name).drop("kind")
+
+
+def read_file_tree(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """The `path` and whole `content` of every file beneath `root` whose name ends in `suffix`."""
+    store = Store(spark, root)
+
+    def content(path: str) -> list[tuple[bytes]]:
+        return [(store.get(path.removeprefix(f"{store.root}/")),)]
+
+    files = list_files(spark, store).where(F.col("path").endswith(suffix))
     return flat_map(_dealt_out(files, _FILES_PER_TASK), content, ["path"], {"content": "binary"})
 
 

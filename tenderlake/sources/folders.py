@@ -38,6 +38,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark can read it again from any working folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that executors resolve it as Spark does."""
     file_system, location = hadoop_path(spark, path)

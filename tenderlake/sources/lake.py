@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.operators.keys import keep_last
+from tenderlake.operators.skew import narrowed
 from tenderlake.sources import folders
 from tenderlake.sources.dimensions import Dimensions
 from tenderlake.sources.schemas import Table
@@ -103,15 +104,15 @@ class Lake:
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add one row for each key that the table lacks, so that doing it again adds nothing."""
         key = list(table.key)
-        missing = rows.dropDuplicates(key)
+        missing = table.conform(rows).dropDuplicates(key)
         if self.exists(table):
-            missing = missing.join(self.read(table), key, "left_anti")
+            missing = folders.materialize(missing)
+            missing = missing.join(narrowed(self.read(table), missing, *key), key, "left_anti")
         return self.insert(table, missing)
 
     def merge(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add or replace rows by key and remove others, writing only what changes."""
-        if self._is_only_input(table):
-            self.compact(table)
+        self.adopt(table)
         changes = table.conform(rows)
         if removed is not None:
             tombstones = table.conform(removed).withColumn("removed", F.lit(True))
@@ -119,13 +120,21 @@ class Lake:
         self._write(table, changes, "merge")
         self._compact_if_scattered(table)
 
+    def exchange(self, table: Table, old: DataFrame, new: DataFrame) -> None:
+        """`merge` new rows in place of some of the table's: an old key that they lack goes."""
+        self.merge(table, new, old.join(new, list(table.key), "left_anti"))
+
+    def adopt(self, table: Table) -> None:
+        """Copy a table that so far is only in the input, as its first `merge` would have to."""
+        if self._is_only_input(table):
+            self.compact(table)
+
     def compact(self, table: Table) -> DataFrame:
         """Write the table as one snapshot. The folders before it are then no longer read."""
         return self.replace(table, self.read(table))
 
     def _compact_if_scattered(self, table: Table) -> None:
-        holds_file_bytes = "binary" in table.types.values()
-        if not holds_file_bytes and len(self._paths(table)) > MAX_FOLDERS_READ:
+        if len(self._paths(table)) > MAX_FOLDERS_READ:
             self.compact(table)
 
     def _is_only_input(self, table: Table) -> bool:

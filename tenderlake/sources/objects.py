@@ -1,15 +1,17 @@
 """The object store: one file per row, written by the executors."""
 
-import hashlib
+import io
 import posixpath
 import re
 import uuid
+from dataclasses import dataclass
 from functools import cached_property
+from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlake.operators.payloads import flat_map
+from tenderlake.operators.payloads import describe, flat_map, measure
 from tenderlake.sources.folders import materialize, to_uri
 
 # On these a half-written file is visible, so it gets its name only when it is complete.
@@ -18,6 +20,18 @@ _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
 # A remote store takes far longer to answer than a small file takes to send.
 _REMOTE_WRITES_PER_TASK = 16
 
+# What `Store.put` reports.
+PUT_COLUMNS = {"size_bytes": "bigint", "sha256": "string", "error": "string"}
+
+
+@dataclass(frozen=True)
+class Placement:
+    """The store's folder, and what precedes `<number>/<name>` there and in the catalogue."""
+
+    root: str
+    key_prefix: str
+    path_prefix: str
+
 
 class Store:
     """A folder on a disk, HDFS, S3 or GCS. Each task opens it with its own credentials."""
@@ -25,32 +39,44 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self._uri = re.sub("^s3[an]:", "s3:", to_uri(spark, root))
         self.root = fs.FileSystem.from_uri(self._uri)[1].rstrip("/")
-        self.is_remote = not self._uri.startswith("file:")
+        self.threads = 1 if self._uri.startswith("file:") else _REMOTE_WRITES_PER_TASK
 
     @cached_property
     def file_system(self) -> fs.FileSystem:
         return fs.FileSystem.from_uri(self._uri)[0]
 
-    def put(self, key: str, content: bytes) -> None:
-        """Store the bytes under a key, replacing what was there. No key can leave the folder."""
+    def get(self, key: str) -> bytes:
+        with self.file_system.open_input_stream(self._path(key), compression=None) as stream:
+            return stream.read()
+
+    def put(self, key: str, content: BinaryIO) -> tuple[int | None, str | None, str | None]:
+        """Store content under a key, replacing what was there. Gives size and hash, or an error."""
+        try:
+            return *self._replace(self._path(key), content), None
+        except (OSError, ValueError) as error:
+            return None, None, describe(error)
+
+    def _path(self, key: str) -> str:
         if "\0" in key or {"", ".", ".."} & set(key.split("/")):
-            raise ValueError("the path does not name a file inside the output folder")
-        target = f"{self.root}/{key}"
+            raise ValueError("the key does not name a file inside the store")
+        return f"{self.root}/{key}"
+
+    def _replace(self, target: str, content: BinaryIO) -> tuple[int, str]:
         if self.file_system.type_name not in _RENAMING_FILE_SYSTEMS:
-            self._write(target, content)
-            return
+            return self._write(target, content)
         self.file_system.create_dir(posixpath.dirname(target))
         draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-        self._write(draft, content)
+        written = self._write(draft, content)
         try:
             self.file_system.move(draft, target)
         except OSError:
             self.file_system.delete_file(draft)
             raise
+        return written
 
-    def _write(self, path: str, content: bytes) -> None:
+    def _write(self, path: str, content: BinaryIO) -> tuple[int, str]:
         with self.file_system.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
+            return measure(content, stream)
 
 
 def write_objects(files: DataFrame, root: str) -> DataFrame:
@@ -61,13 +87,7 @@ def write_objects(files: DataFrame, root: str) -> DataFrame:
     """
     store = Store(files.sparkSession, root)
 
-    def store_one(key: str, content: bytes) -> list[tuple[int | None, str | None, str | None]]:
-        try:
-            store.put(key, content)
-        except (OSError, ValueError) as error:
-            return [(None, None, f"{type(error).__name__}: {error}")]
-        return [(len(content), hashlib.sha256(content).hexdigest(), None)]
+    def put(key: str, content: bytes) -> list[tuple]:
+        return [store.put(key, io.BytesIO(content))]
 
-    results = {"size_bytes": "bigint", "sha256": "string", "error": "string"}
-    threads = _REMOTE_WRITES_PER_TASK if store.is_remote else 1
-    return materialize(flat_map(files, store_one, ["doc_path", "content"], results, threads))
+    return materialize(flat_map(files, put, ["doc_path", "content"], PUT_COLUMNS, store.threads))

@@ -157,6 +157,9 @@ SEARCHES = Table(
     },
     key=("search_id",),
 )
+WORD_FORMS = Table(
+    "word_forms", {"form_id": "bigint", **_strings("word_form", "lemma")}, key=("form_id",)
+)
 LAWS = Table("federal_laws", {"law_id": "bigint", "law": "string"}, key=("law_id",))
 STAGES = Table("purchase_stages", {"stage_id": "bigint", "stage": "string"}, key=("stage_id",))
 METHODS = Table(
@@ -244,7 +247,13 @@ CATALOG_EXPORT = Table(
     key=("tender_id",),
     partition_by=("placement_year",),
 )
-DATABASE_TENDERS = Table("tenders", {"tender_id": "bigint", **TENDER_FIELDS}, key=("tender_id",))
+# Not every database has arrays, so the classifier codes are kept there as JSON.
+DATABASE_TENDERS = Table(
+    "tenders",
+    {name: kind for name, kind in TENDERS.types.items() if name not in _PROVENANCE}
+    | _strings("okpd2_codes"),
+    key=("tender_id",),
+)
 STAGE_HISTORY = Table(
     "stage_history",
     {
@@ -257,10 +266,15 @@ STAGE_HISTORY = Table(
     },
     key=("reg_number", "period_no"),
 )
+MANIFEST = Table(
+    "tender_files",
+    {"reg_number": "string", "file_pos": "int", **_strings("file_name", "archive_title")},
+    key=("reg_number", "file_pos"),
+)
 FILE_LISTS = Table(
     "tender_file_lists",
-    {"reg_number": "string", "part_no": "int", "file_names": "array<string>"},
-    key=("reg_number", "part_no"),
+    {"reg_number": "string", "file_names": "array<string>"},
+    key=("reg_number",),
 )
 STORED_FILES = Table(
     "stored_files",
@@ -275,9 +289,19 @@ STORED_FILES = Table(
 )
 CONVERSION_QUEUE = Table(
     "conversion_queue",
-    {"tender_id": "bigint", **_strings("title", "doc_path")},
+    {"tender_id": "bigint", **_strings("reg_number", "title", "doc_path", "sha256")},
     key=("tender_id", "title"),
 )
+CONVERTED_COPIES = Table(
+    "converted_copies",
+    {**_strings("reg_number", "docx_title", "source_sha256"), "text_only": "boolean"},
+    key=("reg_number", "docx_title"),
+)
+STORE_FINDINGS = Table(
+    "object_store_findings",
+    {**_strings("doc_path", "finding"), **_bigints("size_bytes", "document_count")},
+    key=("doc_path",),
+)
 NUMBER_FILTER = Table(
     "known_number_filter",
     {**_bigints("shard", "shard_count"), "bitmap": "binary"},
@@ -333,6 +357,11 @@ LAST_STAGES = Table(
     key=("reg_number",),
 )
 WATCHED_TENDERS = Table("watched_tenders", TENDERS.types, key=("tender_id",))
+FOLLOWED_TENDERS = Table(
+    "followed_tenders",
+    {"tender_id": "bigint", "given": "struct<stage_id: bigint, stage_observed_at: timestamp>"},
+    key=("tender_id",),
+)
 SEEN_CARDS = Table("seen_cards", {**_CARD, "number": "string"}, key=("fetch_id", "card_pos"))
 SEEN_DETAILS = Table(
     "seen_details",
@@ -354,17 +383,24 @@ AWAITED_LINKS = Table(
     },
     key=("reg_number", "title"),
 )
-DOWNLOADED_FILES = Table(
-    "downloaded_files",
+SEEN_LISTINGS = Table(
+    "seen_listings",
     {
-        **_strings("file_id", "url", "route"),
-        "download_id": "bigint",
+        "fetch_id": "bigint",
         "fetched_at": "timestamp",
-        "member_pos": "int",
-        "member_name": "string",
-        "size_bytes": "bigint",
-        **_strings("sha256", "error"),
-        "content": "binary",
+        "url": "string",
+        "links": "array<struct<title: string, url: string>>",
+    },
+    key=("fetch_id",),
+)
+# Where in the feed each download is. Its bytes are not copied.
+SEEN_DOWNLOADS = Table(
+    "seen_downloads",
+    {
+        **_bigints("download_id", "size_bytes"),
+        "fetched_at": "timestamp",
+        **_strings("url", "sha256", "feed_dir"),
     },
-    key=("file_id",),
+    key=("download_id",),
 )
+UNWRITTEN_NUMBERS = Table("unwritten_numbers", _strings("reg_number"), key=("reg_number",))

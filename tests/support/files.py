@@ -139,6 +139,12 @@ def digests(stored):
         yield {**owner, **totals, "content_digest": digest}
 
 
+def awaiting_conversion(stored):
+    paths = {file["doc_path"] for file in stored}
+    docs = [file for file in stored if file["doc_path"].lower().endswith(".doc")]
+    return [file for file in docs if file["doc_path"] + "x" not in paths]
+
+
 def undocumented(dataset):
     """The tender_id of each stored number that has no documents."""
     query = """SELECT reg_number, min(tender_id) AS tender_id FROM tenders

@@ -1,5 +1,6 @@
 """Archives and office files, against reading them one by one."""
 
+import hashlib
 import io
 import re
 import zipfile
@@ -51,8 +52,7 @@ def test_any_depth(spark, dataset):
     assert_same(attachments.expand_nested_archives(spark, dataset.path), expected)
 
 
-def test_manifest_and_its_written_lists(spark, dataset, tmp_path, monkeypatch):
-    monkeypatch.setattr(attachments, "NAMES_PER_ROW", 10)
+def test_manifest_and_its_written_lists(spark, dataset, tmp_path):
     names, expected = defaultdict(list), []
     for file in files.all_files(files.routed(dataset)):
         if file["file_name"]:
@@ -62,10 +62,8 @@ def test_manifest_and_its_written_lists(spark, dataset, tmp_path, monkeypatch):
             expected.append({**pick(file, "reg_number", "file_name"), **place})
     assert_same(attachments.attachment_manifest(spark, dataset.path, tmp_path), expected)
 
-    written = defaultdict(list)
-    for row in Lake(spark, tmp_path).read(FILE_LISTS).orderBy("part_no").collect():
-        written[row.reg_number] += row.file_names
-    assert written == names
+    written = Lake(spark, tmp_path).read(FILE_LISTS).collect()
+    assert len(written) == len(names) and dict(written) == names
 
 
 def test_storage_by_file_type(spark, dataset):
@@ -132,9 +130,36 @@ def test_results_stay_with_their_rows_across_batches(spark, threads):
 
 def test_archives_give_back_what_was_packed():
     packed = [("папка/ТЗ.pdf", b"one"), ("café.pdf", b""), ("big", bytes(5_000_000))]
-    assert list(archives.zip_members(make_zip(("папка/", b""), *packed))) == packed
-    assert list(archives.zip_members(make_zip((DosName("ТЗ.pdf"), b"x")))) == [("ТЗ.pdf", b"x")]
-    assert list(archives.rar_members(make_rar(("папка", b"", 0xE0), *packed))) == packed
+
+    def unpacked(members, payload):
+        return [(name, content.read()) for name, content in members(io.BytesIO(payload))]
+
+    assert unpacked(archives.zip_members, make_zip(("папка/", b""), *packed)) == packed
+    assert unpacked(archives.zip_members, make_zip((DosName("ТЗ.pdf"), b"x"))) == [("ТЗ.pdf", b"x")]
+    assert unpacked(archives.rar_members, make_rar(("папка", b"", 0xE0), *packed)) == packed
+
+
+def test_a_member_of_over_a_gibibyte_is_measured_and_the_next_is_listed(spark):
+    packed, digest, piece = io.BytesIO(), hashlib.sha256(), bytes(2**20)
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("huge", "w") as member:
+            for _ in range(1_025):
+                member.write(piece)
+                digest.update(piece)
+        archive.writestr("next", b"")
+    payloads = spark.createDataFrame([("zip", packed.getvalue())], "route string, payload binary")
+    assert archives.unpack(payloads).select("member_name", "size_bytes", "sha256").collect() == [
+        ("huge", 1_025 * 2**20, digest.hexdigest()),
+        ("next", 0, hashlib.sha256().hexdigest()),
+    ]
+
+
+def test_an_inner_archive_too_large_to_copy_is_read_in_place(spark, monkeypatch):
+    monkeypatch.setattr(archives, "_INNER_COPY_BYTES", 0)
+    payload = make_zip(("a.zip", make_zip(("b.rar", make_rar(("c", b"x"))))), ("d", b""))
+    payloads = spark.createDataFrame([("zip", payload)], "route string, payload binary")
+    found = archives.unpack(payloads, nested=True).select("member_path", "member_name").collect()
+    assert found == [("1", "a.zip"), ("1/1", "b.rar"), ("1/1/1", "c"), ("2", "d")]
 
 
 @pytest.mark.parametrize("route, make", [("zip", make_zip), ("rar", make_rar)])
@@ -147,8 +172,9 @@ def test_no_damage_fails_the_job_or_passes_wrong_bytes(spark, route, make):
     ]
     rows = [(index, route, payload) for index, payload in enumerate(damaged)]
     payloads = spark.createDataFrame(rows, "id int, route string, payload binary")
-    members = archives.unpack(payloads, with_content=True).collect()
-    assert {row.content for row in members if not row.error} == {b"first", b"second"}
+    members = archives.unpack(payloads).collect()
+    sound = {hashlib.sha256(content).hexdigest() for content in (b"first", b"second")}
+    assert {row.sha256 for row in members if not row.error} == sound
     assert set(Counter(row.id for row in members if row.error).values()) == {1}
 
 
@@ -161,8 +187,8 @@ def test_nesting_deeper_than_the_python_stack(spark):
 
 
 def test_an_archive_that_contains_itself_ends():
-    with mock.patch.dict(archives._READERS, zip=lambda payload: [("self.zip", payload)]):
-        rows = list(archives._member_rows("zip", b"quine", nested=True, with_content=False))
+    with mock.patch.dict(archives._READERS, zip=lambda _: [("self.zip", io.BytesIO(b"quine"))]):
+        rows = list(archives._member_rows("zip", b"quine", nested=True))
     assert [row.member_path for row in rows] == ["1", "1/1", "1/1/1"]
     assert rows[-1].error == "archive contains itself"
 

@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 
 from tenderlake.operators.search import SearchRequest
-from tenderlake.plans import attachments, market, pages, records, search, stages
+from tenderlake.operators.skew import only_wanted
+from tenderlake.plans import attachments, market, pages, records, search, stages, storing
 from tenderlake.sources.lake import Lake
-from tests.support.tables import settings
+from tests.support.tables import assert_same, settings
 
 
 @pytest.fixture
@@ -37,10 +38,9 @@ def plan_of(spark, sample, capsys, monkeypatch):
         pages.extract_attachment_links,
     ],
 )
-def test_pages_are_tidied_once_and_read_in_the_jvm_without_a_shuffle(plan_of, job):
+def test_pages_are_parsed_once_where_they_are_scanned(plan_of, job):
     plan = plan_of(job)
-    assert plan.count("$1$1$2$2") == 1
-    assert not re.search("Exchange|Python|Arrow", plan)
+    assert plan.count(") MapInArrow") == 1 and "Exchange" not in plan
 
 
 @pytest.mark.parametrize(
@@ -58,6 +58,38 @@ def test_no_html_or_payload_is_shuffled(plan_of, job):
     assert shuffled and not re.search("html#|markup#|payload#", "".join(shuffled))
 
 
+@pytest.mark.parametrize("job", [storing.store_attachments, pages.latest_pages])
+def test_without_broadcasts_only_wanted_bytes_move_and_none_goes_to_scratch(
+    spark, awkward, no_broadcasts, monkeypatch, job
+):
+    frame, written = type(spark.range(0)), []
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: written.append(rows) or writer(rows)))
+    job(spark, awkward.path)
+
+    def nodes(plan):
+        yield plan
+        children = plan.children()
+        for index in range(children.size()):
+            yield from nodes(children.apply(index))
+
+    moves = []
+    for rows in written:
+        assert "binary" not in dict(rows.dtypes).values()
+        plan = rows._jdf.queryExecution().executedPlan()
+        for node in nodes(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan):
+            if "Exchange" in node.nodeName() and re.search("payload#|html#", str(node.output())):
+                moves.append(node.toString())
+    assert 0 < len(moves) <= 2
+    assert all(re.search("BroadcastHashJoin .*bitmap_no.*LeftSemi", below) for below in moves)
+
+
+def test_the_filter_of_ids_passes_exactly_the_wanted(spark):
+    ids = spark.range(-70_000, 70_000)
+    wanted = ids.where("id % 977 = 0")
+    assert_same(only_wanted(ids, wanted, "id"), wanted)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -77,6 +109,7 @@ def test_no_cross_join_and_no_python(plan_of, job):
 def test_all_searches_share_one_unshuffled_scan(plan_of):
     plan = plan_of(search.match_saved_searches)
     assert plan.count("/tenders.parquet") == 1 and ") Exchange" not in plan
+    assert re.search("PushedFilters.*GreaterThanOrEqual.end_date", plan)
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):

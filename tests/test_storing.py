@@ -5,7 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tenderlake.operators import office
-from tenderlake.plans import conversion, loading, storing
+from tenderlake.plans import catalog, conversion, loading, storing
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.objects import write_objects
 from tenderlake.sources.schemas import (
@@ -32,11 +32,8 @@ def test_store_attachments(spark, dataset, tmp_path):
     assert_stored(spark, dataset, tmp_path, expected)
     assert sum(path.is_file() for path in tmp_path.glob("docs/**/*")) == len(expected)
 
-    paths = {file["doc_path"] for file in expected}
-    queued = {row.doc_path for row in Lake(spark, tmp_path).read(CONVERSION_QUEUE).collect()}
-    assert queued == {
-        one for one in paths if one.lower().endswith(".doc") and f"{one}x" not in paths
-    }
+    queued = Lake(spark, tmp_path).read(CONVERSION_QUEUE).select("doc_path")
+    assert_same(queued, [pick(file, "doc_path") for file in files.awaiting_conversion(expected)])
 
 
 def test_documents_from_pages(spark, dataset, tmp_path):
@@ -103,7 +100,7 @@ def test_every_doc_gets_a_sibling_with_its_text(spark, dataset, tmp_path):
         elif not doc["payload"].startswith(b"{\\rtf"):
             assert row.outcome == "unreadable"
         else:
-            assert (row.outcome, row.docx_path) == ("converted", sibling)
+            assert (row.outcome, row.docx_path) == ("text_only", sibling)
             content = (tmp_path / sibling).read_bytes()
             assert files.make_rtf(*office.docx_paragraphs(content)) == doc["payload"]
             name = doc["file_name"] + "x"
@@ -121,12 +118,44 @@ def test_a_docx_that_stays_in_its_archive_is_no_sibling(spark, tmp_path):
         (DOWNLOADS, [{"download_id": 1, "url": "u", "http_status": 200, "payload": archive}]),
     ]
     report = conversion.convert_doc_to_docx(spark, Dataset.write(tmp_path, tables).path)
-    assert report.select("outcome", "docx_path").collect() == [("converted", "docs/1/a.docx")]
+    assert report.select("outcome", "docx_path").collect() == [("text_only", "docs/1/a.docx")]
 
 
-def test_another_converter_takes_over_what_is_left(spark, awkward, tmp_path):
-    first = conversion.convert_doc_to_docx(spark, awkward.path, tmp_path)
-    left = first.where("outcome = 'unreadable'").select("reg_number", "file_name")
-    second = conversion.convert_doc_to_docx(spark, awkward.path, tmp_path, converter=bytes.upper)
-    assert_same(second.where("outcome = 'converted'").select(left.columns), left)
-    assert Lake(spark, tmp_path).read(CONVERSION_QUEUE).isEmpty()
+def test_a_full_converter_replaces_the_text_only_copies_of_the_main_load(spark, awkward, tmp_path):
+    output, store = tmp_path / "tables", tmp_path / "store"
+    places = {"prefix": "media/", "key_prefix": "files/n-", "object_root": store}
+    loading.load_documents_from_pages(spark, awkward.path, output, **places)
+    waiting = files.awaiting_conversion(loads.files_from_pages(awkward))
+
+    first = conversion.convert_queued_docs(spark, awkward.path, output, **places)
+    assert {row.outcome for row in first.collect()} - {"unreadable"} == {"text_only"}
+    assert Lake(spark, output).read(CONVERSION_QUEUE).count() == len(waiting)
+
+    conversion.convert_queued_docs(spark, awkward.path, output, converter=bytes.upper, **places)
+    assert Lake(spark, output).read(CONVERSION_QUEUE).isEmpty()
+    for file in waiting:
+        sibling = store / f"files/n-{file['reg_number']}" / f"{file['file_name']}x"
+        assert sibling.read_bytes() == file["payload"].upper()
+
+    # Everything that was written is registered once, and the other way round.
+    added = Lake(spark, output).read(DOCUMENTS).where(F.col("doc_path").startswith("media/"))
+    assert added.count() == sum(path.is_file() for path in store.rglob("*"))
+    findings = catalog.audit_object_store(spark, output, **places)
+    assert findings.where(F.col("doc_path").startswith("media/")).isEmpty()
+
+
+def test_the_audit_finds_what_is_on_one_side_only(spark, tmp_path):
+    objects = {"docs/1/fine": b"x", "docs/1/Case": b"", "docs/2/left": b"xyz", "other/file": b"x"}
+    for key, content in objects.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(content)
+    tables = [
+        (TENDERS, [{"tender_id": key, "reg_number": "1"} for key in (1, 2)]),
+        (DOCUMENTS, [{"doc_path": f"docs/1/{name}"} for name in ("fine", "case", "case")]),
+    ]
+    folder = Dataset.write(tmp_path / "tables", tables).path
+    assert sorted(catalog.audit_object_store(spark, folder, tmp_path).collect()) == [
+        ("docs/1/Case", "unregistered_object", 0, 0),
+        ("docs/1/case", "missing_object", None, 2),
+        ("docs/2/left", "orphan_object", 3, 0),
+    ]
