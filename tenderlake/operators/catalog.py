@@ -12,7 +12,7 @@ from tenderlake.functions.fields import first_number
 from tenderlake.functions.paths import document_path, docx_sibling, flatten_names, is_doc
 from tenderlake.functions.text import null_if_empty
 from tenderlake.operators.keys import keep_first, with_new_ids
-from tenderlake.operators.skew import salted_join
+from tenderlake.operators.skew import narrowed, salted_join
 from tenderlake.sources.schemas import TENDERS
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
@@ -58,7 +58,8 @@ def first_unseen(accepted: DataFrame, tenders: DataFrame, order: Sequence[str])
     """The first accepted record of each number that the catalogue lacks."""
     stored_columns = [name for name in accepted.columns if name in TENDERS.types]
     winners = keep_first(accepted.select(stored_columns), ["reg_number"], order)
-    return winners.join(stored_numbers(tenders), "reg_number", "left_anti")
+    known = stored_numbers(narrowed(tenders, accepted, "reg_number"))
+    return winners.join(known, "reg_number", "left_anti")
 
 
 def as_tenders(

@@ -6,12 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions.dates import day_of, is_older_than
+from tenderlake.functions.dates import day_of, is_older_than, utc_date
 from tenderlake.functions.fields import first_number, has_number, parse_date
 from tenderlake.functions.text import strip
 from tenderlake.operators.catalog import number_census
 from tenderlake.operators.sequences import around_day, greatest, total, with_preceding
+from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.sources.dimensions import Dimensions
+from tenderlake.sources.schemas import LAWS
 from tenderlake.vocabulary import CANCELLED, OPEN_STAGE_IDS, STALE_AFTER_DAYS
 
 OBSERVATION_ORDER = ("fetched_at", "observation_id")
@@ -38,7 +40,7 @@ def is_due(dimensions: Dimensions, as_of: datetime) -> Column:
     return (
         F.col("stage_id").isin(*OPEN_STAGE_IDS)
         & (F.col("end_date") <= day_of(as_of))
-        & F.col("law_id").isin(*dimensions.laws)
+        & dimensions.has_id(LAWS, F.col("law_id"))
     )
 
 
@@ -77,7 +79,7 @@ def stage_updates(
     as_of: datetime,
     order: Sequence[str] = OBSERVATION_ORDER,
 ) -> DataFrame:
-    """The candidates that have news, as tender_id and `winner`: a struct of order and stage_id.
+    """The candidates that have news, each with its `winner`: a struct of order and stage_id.
 
     An observation counts if number and law agree, it was placed no earlier than the candidate,
     and it is newer than the last refresh. The latest that counts wins. Observations shrink to
@@ -100,7 +102,7 @@ def stage_updates(
     )
     refreshed_at = F.col("stage_observed_at")
     is_news = refreshed_at.isNull() | (refreshed_at < F.col("winner.fetched_at"))
-    return matched.where(F.col("winner").isNotNull() & is_news).select("tender_id", "winner")
+    return matched.where(F.col("winner").isNotNull() & is_news).drop("law")
 
 
 def apply_winners(tenders: DataFrame) -> DataFrame:
@@ -117,6 +119,66 @@ def apply_winners(tenders: DataFrame) -> DataFrame:
     )
 
 
+def refreshed(
+    candidates: DataFrame,
+    observations: DataFrame,
+    dimensions: Dimensions,
+    as_of: datetime,
+    order: Sequence[str] = OBSERVATION_ORDER,
+) -> DataFrame:
+    """The `stage_updates` with their winners applied, each beside its `old_stage_id`."""
+    updates = stage_updates(candidates, observations, dimensions, as_of, order)
+    return apply_winners(updates.withColumn("old_stage_id", F.col("stage_id")))
+
+
+def with_old_stage(tenders: DataFrame, updated: DataFrame, how: str = "left") -> DataFrame:
+    """Add the `old_stage_id` and `winner` of the `refreshed` rows. The others kept their stage."""
+    joined = tenders.join(updated.select("tender_id", "old_stage_id", "winner"), "tender_id", how)
+    return joined.withColumn("old_stage_id", F.coalesce("old_stage_id", "stage_id"))
+
+
+def _precedence(stage_id: Column, fetched_at: Column, observation_id: Column) -> Column:
+    """Greatest for the first observation that closes a tender or, without one, for the last."""
+    closes = ~stage_id.isin(*OPEN_STAGE_IDS)
+    direction = F.when(closes, -1).otherwise(1)
+    moment, tie = direction * F.unix_micros(fetched_at), direction * observation_id
+    return F.struct(closes.alias("closes"), moment.alias("moment"), tie.alias("tie"))
+
+
+def follow_until_closed(
+    tenders: DataFrame, observations: DataFrame, dimensions: Dimensions
+) -> DataFrame:
+    """The tenders that get a new `winner` when every observation is judged as of its own time.
+
+    `given` holds each tender's stage_id and stage_observed_at from before it was first followed.
+    An observation counts as in `stage_updates`, if by then the tender was due. The winner is a
+    maximum, so observations may come in any order and any number of times.
+    """
+    fetched_at = F.col("fetched_at")
+    stage_id = expired_stage_id(dimensions, fetched_at).alias("stage_id")
+    seen = usable_observations(observations, dimensions).select(
+        "reg_number", "law", *OBSERVATION_ORDER, stage_id, F.col("placement_date").alias("placed")
+    )
+    followed = tenders.where(F.col("given.stage_id").isin(*OPEN_STAGE_IDS)).select(
+        "tender_id",
+        "reg_number",
+        dimensions.law(F.col("law_id")).alias("law"),
+        "placement_date",
+        "end_date",
+        "given.stage_observed_at",
+    )
+    rank = _precedence(F.col("stage_id"), *map(F.col, OBSERVATION_ORDER)).alias("rank")
+    winners = (
+        broadcast_or_salted_join(seen, followed, ["reg_number", "law"], spread_by=OBSERVATION_ORDER)
+        .where((F.col("end_date") <= utc_date(fetched_at)) & F.expr("placed >= placement_date"))
+        .where("stage_observed_at IS NULL OR stage_observed_at < fetched_at")
+        .groupBy("tender_id")
+        .agg(F.max(F.struct(rank, *OBSERVATION_ORDER, "stage_id")).alias("winner"))
+    )
+    held = _precedence(*map(F.col, ("stage_id", "stage_observed_at", "stage_observation_id")))
+    return tenders.join(winners, "tender_id").where(F.col("winner.rank") > held)
+
+
 def stage_periods(observations: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per run of a number's consecutive usable observations of one stage."""
     seen, census = sightings(observations, dimensions).distinct(), number_census(observations)

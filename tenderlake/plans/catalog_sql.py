@@ -1,6 +1,7 @@
 """The jobs of `catalog`, restated in DuckDB SQL."""
 
 from tenderlake.plans.common_sql import ONE_PER_NUMBER
+from tenderlake.plans.stages_sql import REFRESH_STAGES
 
 EXPORT_CATALOG = """
 SELECT tender_id, reg_number, tender_name, price, placement_date, law, stage, method_family,
@@ -18,6 +19,12 @@ FROM {ONE_PER_NUMBER} JOIN (
 ) USING (reg_number)
 """
 
+# What `refresh_database_stages` makes of a database that has just been published.
+REFRESHED_DATABASE = f"""
+SELECT reg_number, refreshed.* EXCLUDE (observation_id), document_count
+FROM ({SYNC_CATALOG_DATABASE}) JOIN ({REFRESH_STAGES}) refreshed USING (tender_id)
+"""
+
 CATALOG_INTEGRITY_AUDIT = """
 WITH breaches AS (
     SELECT tender_id, unnest([

@@ -16,10 +16,12 @@ from tenderlake.operators import catalog
 from tenderlake.operators.assembly import CARD_KEY, CARD_ORDER, links_of_tenders, page_records
 from tenderlake.operators.attachments import distinct_links
 from tenderlake.operators.cleaning import RECORD_ORDER, clean_records, separate_rejects
+from tenderlake.operators.extraction import link_reading, read_pages
 from tenderlake.operators.keys import keep_first, keep_last
 from tenderlake.operators.search import SearchRequest, match_searches
+from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.plans.search import checked_searches
-from tenderlake.plans.storing import numbers_awaiting_files, store_links
+from tenderlake.plans.storing import numbers_awaiting_files, placement_of, store_links
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import (
@@ -32,7 +34,7 @@ from tenderlake.sources.schemas import (
     TENDERS,
     Table,
 )
-from tenderlake.vocabulary import DEFAULT_AS_OF, DOCUMENT_PREFIX
+from tenderlake.vocabulary import DEFAULT_AS_OF, DOCUMENT_PREFIX, PORTAL_URL
 
 
 def _cleaned_feed(lake: Lake, as_of: datetime) -> tuple[DataFrame, DataFrame]:
@@ -63,8 +65,9 @@ def insert_unseen(
     return inserted
 
 
-def _load_pages(lake: Lake, as_of: datetime) -> DataFrame:
-    cleaned = clean_records(page_records(lake.read_parallel(PAGES)), lake.dimensions, as_of)
+def _load_pages(lake: Lake, as_of: datetime, portal_url: str) -> DataFrame:
+    records = page_records(lake.read_parallel(PAGES), portal_url)
+    cleaned = clean_records(records, lake.dimensions, as_of)
     accepted, rejected = separate_rejects(materialize(cleaned))
     return insert_unseen(lake, accepted, rejected, "pages", CARD_ORDER, REJECTED_CARDS)
 
@@ -74,6 +77,7 @@ def load_tenders_from_pages(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    portal_url: str = PORTAL_URL,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """The main load: turn fetched results and detail pages into new catalogue rows.
@@ -81,7 +85,7 @@ def load_tenders_from_pages(
     The earliest sound card of each number that is not stored yet is inserted; stored rows never
     change. Cards that cannot be loaded go to rejected_cards. Returns this run's inserts.
     """
-    inserted = _load_pages(Lake(spark, input_dir, output_dir), as_of)
+    inserted = _load_pages(Lake(spark, input_dir, output_dir), as_of, portal_url)
     return inserted.select(*TENDER_FIELDS, *CARD_KEY)
 
 
@@ -90,7 +94,10 @@ def load_documents_from_pages(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    portal_url: str = PORTAL_URL,
     prefix: str = DOCUMENT_PREFIX,
+    key_prefix: str | None = None,
+    object_root: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """The main load with its second half: store and register the files of the new tenders.
@@ -99,11 +106,13 @@ def load_documents_from_pages(
     run loaded from pages but left without files are taken along. Returns the stored files.
     """
     lake = Lake(spark, input_dir, output_dir)
-    _load_pages(lake, as_of)
+    _load_pages(lake, as_of, portal_url)
     from_pages = lake.read(TENDERS).select("tender_id", "detail_url").dropna()
     waiting = materialize(numbers_awaiting_files(lake).join(from_pages, "tender_id"))
-    links = distinct_links(links_of_tenders(waiting, lake.read_parallel(PAGES)), "tender_id")
-    return store_links(lake, links, prefix).drop("tender_id")
+    listings = read_pages(lake.read_parallel(PAGES), links=link_reading(portal_url))
+    links = distinct_links(links_of_tenders(waiting, listings), "tender_id")
+    placement = placement_of(lake, prefix, key_prefix, object_root)
+    return store_links(lake, links, placement).drop("tender_id")
 
 
 def load_scraped_records(
@@ -170,6 +179,19 @@ def search_and_load(
     )
 
 
+def _without_repeats(lake: Lake, stored: DataFrame) -> DataFrame:
+    """The row with the lowest id of each number, once it has the documents of the others."""
+    heir = F.when(F.count("*") > 1, F.min("tender_id")).alias("heir")
+    heirs = materialize(stored.groupBy("reg_number").agg(heir).dropna())
+    repeats = broadcast_or_salted_join(stored, heirs, ["reg_number"], spread_by=["tender_id"])
+    repeats = materialize(repeats.where("tender_id != heir").select("tender_id", "heir"))
+    if lake.exists(DOCUMENTS) and not repeats.isEmpty():
+        documents = lake.read(DOCUMENTS)
+        left = broadcast_or_salted_join(documents, repeats, ["tender_id"], spread_by=["title"])
+        lake.merge(DOCUMENTS, left.withColumn("tender_id", F.col("heir")))
+    return stored.join(repeats, "tender_id", "left_anti")
+
+
 def upsert_amended_tenders(
     spark: SparkSession,
     input_dir: str,
@@ -180,17 +202,22 @@ def upsert_amended_tenders(
     """Merge each number's latest scrape into the catalogue, and say what became of each number.
 
     A scrape newer than the stored row amends its name, price and closing date, but never erases
-    them; an unknown number is inserted. Of a number stored twice, the lowest tender_id is
-    amended and reported. The other rows are left as they are, since documents may refer to them.
+    them; an unknown number is inserted. Of a number stored twice, only the lowest tender_id
+    stays, and it first takes over the documents of the others. Rejected records are quarantined.
     """
     lake = Lake(spark, input_dir, output_dir)
     stored = lake.read_or_empty(TENDERS)
-    accepted, _ = _cleaned_feed(lake, as_of)
+    accepted, rejected = _cleaned_feed(lake, as_of)
+    survivors, _ = together(
+        spark,
+        lambda: _without_repeats(lake, stored),
+        lambda: lake.insert_missing(REJECTED_RECORDS, rejected),
+    )
     latest = keep_last(accepted.drop("attached_files"), ["reg_number"], RECORD_ORDER)
     latest = materialize(latest.join(catalog.stored_numbers(stored), "reg_number", "left"))
     is_new, documents = F.col("tender_id").isNull(), lake.read_or_empty(DOCUMENTS)
     inserts = catalog.as_tenders(latest.where(is_new), stored, documents, "upsert")
-    amended = catalog.amend(stored, latest.where(~is_new))
+    amended = catalog.amend(survivors, latest.where(~is_new))
     merged = lake.replace(TENDERS, amended.union(TENDERS.conform(inserts)))
 
     before = stored.select("tender_id", F.struct("updated_at").alias("before"))
@@ -199,10 +226,8 @@ def upsert_amended_tenders(
         .when(F.col("updated_at").eqNullSafe(F.col("before.updated_at")), "unchanged")
         .otherwise("updated")
     )
-    return (
-        catalog.one_per_number(merged, *catalog.AMENDABLE, "updated_at")
-        .join(before, "tender_id", "left")
-        .select("reg_number", action.alias("merge_action"), *catalog.AMENDABLE, "updated_at")
+    return merged.join(before, "tender_id", "left").select(
+        "reg_number", action.alias("merge_action"), *catalog.AMENDABLE, "updated_at"
     )
 
 

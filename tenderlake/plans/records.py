@@ -80,7 +80,9 @@ def quarantine_bad_records(
     judged = cleaning.validate_records(records, lake.dimensions).select("raw.*", "reject_reason")
     judged = materialize(judged)
     lake.replace(ACCEPTED_RECORDS, judged.where(F.col("reject_reason").isNull()))
-    rejected = lake.replace(REJECTED_RECORDS, judged.where(F.col("reject_reason").isNotNull()))
+    rejected = judged.where(F.col("reject_reason").isNotNull())
+    # The loads and the daily stream add to the same table, and their rejects stay.
+    lake.insert_missing(REJECTED_RECORDS, rejected)
     return rejected.select("record_id", F.col("reg_number").alias("raw_number"), "reject_reason")
 
 

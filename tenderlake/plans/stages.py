@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.functions.dates import day_start, hours_between, instant, utc_date
 from tenderlake.functions.fields import first_number, format_date
 from tenderlake.operators import stages
@@ -41,18 +42,6 @@ def _sighting() -> Column:
     return F.struct(*OBSERVATION_ORDER, "stage_id")
 
 
-def _write_updates(lake: Lake, updates: DataFrame) -> DataFrame:
-    """Write the catalogue with these updates, and read it back beside each `old_stage_id`."""
-    stored = lake.read(TENDERS)
-    written = lake.replace(TENDERS, stages.apply_winners(stored.join(updates, "tender_id", "left")))
-    before = stored.select(
-        "tender_id",
-        F.col("stage_id").alias("old_stage_id"),
-        F.col("stage_observed_at").alias("old_observed_at"),
-    )
-    return written.join(before, "tender_id")
-
-
 def refresh_candidates(
     spark: SparkSession, input_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -89,17 +78,15 @@ def refresh_stages(
         due = due.where(F.col("reg_number") == reg_number)
         observations = observations.where(F.col("reg_number").contains(reg_number))
     unusable = stages.unusable_observations(observations, lake.dimensions)
-    lake.insert_missing(REJECTED_OBSERVATIONS, unusable)
-    refreshed = _write_updates(
-        lake, stages.stage_updates(due, observations, lake.dimensions, as_of)
+    updated, *_ = together(
+        spark,
+        lambda: materialize(stages.refreshed(due, observations, lake.dimensions, as_of)),
+        lambda: lake.insert_missing(REJECTED_OBSERVATIONS, unusable),
+        lambda: lake.adopt(TENDERS),
     )
-    has_news = ~F.col("stage_observed_at").eqNullSafe(F.col("old_observed_at"))
-    return refreshed.select(
-        "tender_id",
-        "old_stage_id",
-        "stage_id",
-        "stage_observed_at",
-        F.when(has_news, F.col("stage_observation_id")).alias("observation_id"),
+    lake.merge(TENDERS, updated)
+    return stages.with_old_stage(lake.read(TENDERS), updated).select(
+        "tender_id", "old_stage_id", "stage_id", "stage_observed_at", "winner.observation_id"
     )
 
 
@@ -113,18 +100,15 @@ def refresh_stages_from_pages(
     """Refresh stages with each result card as an observation. Returns the tenders that had one."""
     lake = Lake(spark, input_dir, output_dir)
     cards, due = result_cards(lake.read_parallel(PAGES)), _due_tenders(lake, as_of)
-    updates = materialize(stages.stage_updates(due, cards, lake.dimensions, as_of, CARD_ORDER))
-    return (
-        _write_updates(lake, updates)
-        .join(updates, "tender_id")
-        .select(
-            "tender_id",
-            "reg_number",
-            "old_stage_id",
-            "stage_id",
-            "stage_observed_at",
-            "winner.fetch_id",
-        )
+    updated = materialize(stages.refreshed(due, cards, lake.dimensions, as_of, CARD_ORDER))
+    lake.merge(TENDERS, updated)
+    return stages.with_old_stage(lake.read(TENDERS), updated, "inner").select(
+        "tender_id",
+        "reg_number",
+        "old_stage_id",
+        "stage_id",
+        "stage_observed_at",
+        "winner.fetch_id",
     )
 
 

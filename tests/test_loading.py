@@ -89,11 +89,6 @@ STAGE_COLUMNS = ("stage_id", "stage_observed_at", "stage_observation_id")
 @pytest.mark.parametrize(
     "job, table, changing",
     [
-        (
-            loading.upsert_amended_tenders,
-            TENDERS,
-            ("tender_name", "price", "end_date", "updated_at"),
-        ),
         (loading.register_documents, DOCUMENTS, ()),
         (stages.refresh_stages, TENDERS, STAGE_COLUMNS),
         (stages.refresh_stages_from_pages, TENDERS, STAGE_COLUMNS),
@@ -113,6 +108,31 @@ def test_other_columns_stay_and_a_rerun_changes_nothing(
     assert_same(Lake(spark, tmp_path).read(table), once)
 
 
+def test_the_upsert_writes_one_row_per_number_and_orphans_nothing(spark, awkward, tmp_path):
+    lake, numbers = Lake(spark, tmp_path), {}
+    loading.upsert_amended_tenders(spark, awkward.path, tmp_path)
+    once, given = lake.read(TENDERS), Lake(spark, awkward.path).read(TENDERS)
+    for row in sorted(awkward.rows(TENDERS), key=lambda row: row["tender_id"]):
+        numbers.setdefault(row["reg_number"], []).append(row["tender_id"])
+    heirs = {key: keys[0] for keys in numbers.values() for key in keys}
+
+    assert once.count() == once.select("reg_number").distinct().count() > len(numbers) < len(heirs)
+    changing = ("tender_name", "price", "end_date", "updated_at")
+    survivors = given.where(F.col("tender_id").isin(*heirs.values()))
+    assert not survivors.exceptAll(once).isEmpty()
+    assert survivors.drop(*changing).exceptAll(once.drop(*changing)).isEmpty()
+    moved = [
+        {**row, "tender_id": heirs.get(row["tender_id"], row["tender_id"])}
+        for row in awkward.rows(DOCUMENTS)
+    ]
+    assert_same(lake.read(DOCUMENTS), moved)
+    rejected = awkward.sql(records_sql.QUARANTINE_BAD_RECORDS)
+    assert lake.read(schemas.REJECTED_RECORDS).count() == len(rejected)
+
+    loading.upsert_amended_tenders(spark, awkward.path, tmp_path)
+    assert_same(lake.read(TENDERS), once)
+
+
 def test_refresh_from_pages(spark, dataset):
     cards = loads.numbered_cards(dataset, dom.cards(dataset.rows(PAGES)), "observation_id")
     numbers = {row["tender_id"]: row["reg_number"] for row in dataset.rows(TENDERS)}
@@ -125,12 +145,22 @@ def test_refresh_from_pages(spark, dataset):
     assert_same(found, expected)
 
 
-def test_refresh_of_one_number(spark, awkward):
+def test_refresh_of_one_number_writes_only_its_rows(spark, awkward, tmp_path):
     theirs = {row["tender_id"] for row in awkward.rows(TENDERS) if row["reg_number"] == STORED[0]}
     everything = awkward.sql(stages_sql.REFRESH_STAGES)
     expected = [row for row in everything if row["observation_id"] and row["tender_id"] in theirs]
-    found = stages.refresh_stages(spark, awkward.path, reg_number=STORED[0])
+    found = stages.refresh_stages(spark, awkward.path, tmp_path, reg_number=STORED[0])
     assert_same(found.where("observation_id IS NOT NULL"), expected)
+    stages.refresh_stages(spark, awkward.path, tmp_path, reg_number=STORED[0])
+    _, *writes = sorted((tmp_path / TENDERS.name).iterdir())
+    assert [spark.read.parquet(str(folder)).count() for folder in writes] == [len(expected), 0]
+
+
+def test_quarantine_keeps_the_rejects_of_other_jobs(spark, awkward, tmp_path):
+    lake = Lake(spark, awkward.path, tmp_path)
+    lake.insert(schemas.REJECTED_RECORDS, spark.range(-1, 0).toDF("record_id"))
+    rejected = record_jobs.quarantine_bad_records(spark, awkward.path, tmp_path)
+    assert lake.read(schemas.REJECTED_RECORDS).count() == rejected.count() + 1
 
 
 def test_quarantine_divides_the_records_whole(spark, awkward, tmp_path):

@@ -10,8 +10,15 @@ from pyspark.sql import DataFrameWriter
 from tenderlake.plans import catalog, catalog_sql, imports
 from tenderlake.sources.database import Database, embedded_url
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import DAMAGED_LINES, DOCUMENTS, LAWS, SAVED_PAGES, TENDERS
-from tests.support.tables import Dataset, assert_same
+from tenderlake.sources.schemas import (
+    DAMAGED_LINES,
+    DATABASE_TENDERS,
+    DOCUMENTS,
+    LAWS,
+    SAVED_PAGES,
+    TENDERS,
+)
+from tests.support.tables import Dataset, assert_same, records
 
 
 def test_page_files_survive_exactly(spark, tmp_path):
@@ -65,6 +72,20 @@ def test_publishing_again_completes_documents_and_then_adds_nothing(spark, awkwa
         assert_same(published, awkward.sql(catalog_sql.SYNC_CATALOG_DATABASE))
 
 
+def test_stages_are_refreshed_in_place_and_only_once(spark, awkward):
+    url, stage_columns = embedded_url(spark), ("stage_id", "stage_observed_at")
+    catalog.sync_catalog_database(spark, awkward.path, url)
+    published = Database(spark, url).read(DATABASE_TENDERS)
+    other_columns = records(published.drop(*stage_columns))
+    expected = awkward.sql(catalog_sql.REFRESHED_DATABASE)
+    assert any(row["stage_id"] != row["old_stage_id"] for row in expected)
+    assert_same(catalog.refresh_database_stages(spark, awkward.path, url), expected)
+
+    unchanged = [{**row, "old_stage_id": row["stage_id"]} for row in expected]
+    assert_same(catalog.refresh_database_stages(spark, awkward.path, url), unchanged)
+    assert_same(published.drop(*stage_columns), other_columns)
+
+
 def test_a_repeated_task_doubles_no_row(spark, monkeypatch):
     database, write = Database(spark, embedded_url(spark), connections=1), DataFrameWriter.jdbc
     database.create(LAWS)
