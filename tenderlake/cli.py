@@ -18,7 +18,7 @@ from tenderlake.session import build_session
 from tenderlake.sources.schemas import DOWNLOADS, OBSERVATIONS, PAGES, RAW_TENDERS
 from tenderlake.streaming.runner import read_feed
 
-# A stream's first parameter says which feed it reads.
+# A stream's first parameters say which feeds it reads.
 _FEEDS = {
     "pages": PAGES,
     "records": RAW_TENDERS,
@@ -53,9 +53,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
-    for name, parameter in inspect.signature(target).parameters.items():
+    for place, (name, parameter) in enumerate(inspect.signature(target).parameters.items()):
         if name in _FEEDS:
-            parser.add_argument("--feed-dir", required=True, help=f"where new {name} arrive")
+            option = f"--{name}-dir" if place else "--feed-dir"
+            parser.add_argument(option, dest=name, required=True, help=f"where new {name} arrive")
         elif parameter.annotation == SearchRequest | None:
             _add_options(parser, SearchRequest)
         elif parameter.annotation in _OPTIONS:
@@ -92,9 +93,9 @@ def run(spark: SparkSession, job: Callable[..., DataFrame], **options) -> DataFr
     }
     if search:
         options["request"] = SearchRequest(**search)
-    if parameters[0] in _FEEDS:
-        return job(read_feed(spark, _FEEDS[parameters[0]], options.pop("feed_dir")), **options)
-    return job(spark, **options)
+    for feed in _FEEDS.keys() & options.keys():
+        options[feed] = read_feed(spark, _FEEDS[feed], options[feed])
+    return job(**options) if parameters[0] in _FEEDS else job(spark, **options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -1,6 +1,7 @@
-"""The stream over the log of downloads."""
+"""The stream over the log of downloads, and the storing that it shares with the page stream."""
 
-from functools import partial
+import operator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,92 +10,120 @@ from tenderlake.concurrency import together
 from tenderlake.operators import attachments, catalog
 from tenderlake.operators.attachments import DOWNLOAD_ORDER, FILE_KEY
 from tenderlake.operators.digests import ordered_digests
-from tenderlake.plans.storing import (
-    links_of_numbers,
-    numbers_awaiting_files,
-    record_problems,
-    write_files,
-)
+from tenderlake.operators.keys import keep_last
+from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join, narrowed
+from tenderlake.plans import storing
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import AWAITED_LINKS, DOCUMENTS, DOWNLOADED_FILES, STORED_FILES
+from tenderlake.sources.objects import Placement
+from tenderlake.sources.schemas import (
+    AWAITED_LINKS,
+    CONVERSION_QUEUE,
+    DOCUMENTS,
+    DOWNLOADS,
+    SEEN_DOWNLOADS,
+    STORED_FILES,
+    UNWRITTEN_NUMBERS,
+    Table,
+)
 from tenderlake.streaming.runner import run_batches
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
+# The feed is read back in at most so many ranges of ids, each around stretches of this length.
+_ID_RANGES, _IDS_PER_STRETCH = 64, 100_000
 
-def _hold(lake: Lake, links: DataFrame, downloads: DataFrame) -> None:
-    """Unpack and keep the batch's files: one that loses its name to another may get it back."""
-    held = lake.read_or_empty(DOWNLOADED_FILES).where(F.col("member_pos") == 0)
-    payloads = attachments.linked_payloads(links, downloads).join(held, "download_id", "left_anti")
-    lake.insert(DOWNLOADED_FILES, attachments.contents(payloads, with_content=True))
 
+def _deciding(downloads: DataFrame) -> DataFrame:
+    """Each URL's latest good download or, if it has none, its latest failure."""
+    return keep_last(downloads, ["url"], [F.col("sha256").isNotNull(), *DOWNLOAD_ORDER])
 
-def _touched_numbers(links: DataFrame, downloads: DataFrame) -> DataFrame:
-    touched = attachments.join_to_links(links, downloads.select("url").distinct(), how="left_semi")
-    return materialize(touched.select("reg_number").distinct())
 
+def note_downloads(lake: Lake, downloads: DataFrame) -> None:
+    """Remember where a batch's downloads are, since a link to one may come at any time."""
+    lake.insert_missing(SEEN_DOWNLOADS, _deciding(SEEN_DOWNLOADS.conform(downloads)))
 
-def _current_contents(lake: Lake) -> DataFrame:
-    """What the latest download of each URL holds, and the Parquet file that it is `held_in`."""
-    held = lake.read(DOWNLOADED_FILES).withColumn("held_in", F.col("_metadata.file_path"))
-    latest = F.max_by("download_id", F.struct(*DOWNLOAD_ORDER)).alias("download_id")
-    return held.drop("content").join(held.groupBy("url").agg(latest), "download_id", "left_semi")
 
+def numbers_linking_to(lake: Lake, downloads: DataFrame) -> DataFrame:
+    links, urls = lake.read_or_empty(AWAITED_LINKS), downloads.select("url").distinct()
+    touched = broadcast_or_salted_join(links, urls, ["url"], "left_semi", spread_by=FILE_KEY)
+    return touched.select("reg_number")
 
-def _bytes_for(lake: Lake, files: DataFrame) -> DataFrame:
-    """Only those parts of the held downloads that have the bytes of these files.
 
-    The list of parts is never longer than the listing that Spark keeps of the table anyway.
-    """
-    parts = [row.held_in for row in files.select("held_in").distinct().collect()]
-    return lake.read(DOWNLOADED_FILES).where(F.col("_metadata.file_path").isin(parts))
+def _feed_around(sources: DataFrame) -> DataFrame:
+    """The parts of the feed that hold these downloads. The scan skips files with other ids."""
+    stretch = F.pmod(F.floor(F.col("download_id") / _IDS_PER_STRETCH), F.lit(_ID_RANGES))
+    ends = F.min("download_id").alias("low"), F.max("download_id").alias("high")
+    ranges = sources.groupBy("feed_dir", stretch).agg(*ends).collect()
+    if not ranges:
+        return DOWNLOADS.conform(sources)
+    feed = sources.sparkSession.read.schema(DOWNLOADS.ddl)
+    is_near = reduce(operator.or_, (F.col("download_id").between(r.low, r.high) for r in ranges))
+    return feed.parquet(*{one.feed_dir for one in ranges}).where(is_near)
 
 
-def _write_changed(lake: Lake, wanted: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
-    """Write the wanted files whose bytes the store does not have under that name yet."""
-    before = lake.read_or_empty(STORED_FILES)
-    changed = materialize(wanted.join(before, [*FILE_KEY, "sha256"], "left_anti"))
-    return write_files(lake, changed, _bytes_for(lake, changed), prefix)
+def _register(lake: Lake, stored: DataFrame, superseded: DataFrame, prefix: str) -> None:
+    key, documents = ["tender_id", "title"], lake.read_or_empty(DOCUMENTS)
+    theirs = narrowed(documents, stored.unionByName(superseded), "tender_id")
+    added = catalog.as_documents(stored.join(theirs, key, "left_anti"), documents, prefix)
+    lake.merge(DOCUMENTS, added, theirs.join(superseded, key, "left_semi"))
 
 
-def _superseded(lake: Lake, wanted: DataFrame, numbers: DataFrame, links: DataFrame) -> DataFrame:
-    """The stored files of these numbers that are no longer wanted."""
-    before = lake.read_or_empty(STORED_FILES).withColumn("title", F.col("file_name"))
-    theirs = catalog.join_by_number(before, numbers, "left_semi", census=links)
-    return materialize(theirs.join(wanted, list(FILE_KEY), "left_anti"))
+def store_numbers(lake: Lake, numbers: DataFrame, placement: Placement) -> None:
+    """Decide afresh the files of these numbers, and write what differs.
 
+    Numbers with a write that failed are taken along, until it succeeds.
+    """
+    numbers = numbers.union(lake.read_or_empty(UNWRITTEN_NUMBERS))
+    numbers = broadcast_if_small(materialize(numbers.distinct()))
 
-def _register(lake: Lake, stored: DataFrame, superseded: DataFrame, prefix: str) -> None:
-    documents = lake.read_or_empty(DOCUMENTS)
-    added = catalog.new_documents(stored.withColumnRenamed("file_name", "title"), documents, prefix)
-    lake.merge(DOCUMENTS, added, documents.join(superseded, ["tender_id", "title"], "left_semi"))
+    def theirs(table: Table) -> DataFrame:
+        return lake.read_or_empty(table).join(numbers, "reg_number", "left_semi")
 
+    def titled(files: DataFrame) -> DataFrame:
+        return files.withColumnRenamed("file_name", "title")
 
-def _store_batch(lake: Lake, links: DataFrame, prefix: str, downloads: DataFrame) -> None:
-    """Decide afresh the files of the numbers that the batch touches, and write what differs."""
-    numbers, _ = together(
+    links, before = together(
         lake.spark,
-        lambda: _touched_numbers(links, downloads),
-        lambda: _hold(lake, links, downloads),
+        lambda: materialize(theirs(AWAITED_LINKS)),
+        lambda: materialize(theirs(STORED_FILES)),
     )
-    theirs = catalog.join_by_number(links, numbers, "left_semi")
-    files = materialize(attachments.tender_files(theirs, _current_contents(lake), census=links))
-    wanted = attachments.storable_files(files, "held_in")
-    (stored, failed), superseded = together(
+    seen = narrowed(lake.read_or_empty(SEEN_DOWNLOADS), links, "url")
+    sources = attachments.linked_sources(links, _deciding(seen))
+    feed = _feed_around(sources)
+    files = materialize(attachments.tender_files(links, attachments.contents(sources, feed)))
+    wanted = attachments.storable_files(files)
+    changed, superseded = together(
         lake.spark,
-        lambda: _write_changed(lake, wanted, prefix),
-        lambda: _superseded(lake, wanted, numbers, links),
+        lambda: materialize(wanted.join(before, [*FILE_KEY, "sha256"], "left_anti")),
+        lambda: materialize(before.join(wanted, list(FILE_KEY), "left_anti")),
     )
+    stored, failed = storing.write_files(changed, feed, placement)
+
+    untouched = before.join(stored.unionByName(superseded), list(FILE_KEY), "left_anti")
+    now = titled(untouched.unionByName(stored))
+    queued = catalog.unconverted_docs(now, now, "tender_id")
     together(
         lake.spark,
-        lambda: _register(lake, stored, superseded, prefix),
-        lambda: record_problems(lake, files, failed),
+        lambda: _register(lake, titled(stored), titled(superseded), placement.path_prefix),
+        lambda: storing.record_problems(lake, files, failed),
+        lambda: lake.exchange(CONVERSION_QUEUE, theirs(CONVERSION_QUEUE), queued),
     )
-    # This table says what is left to do, so it changes last.
+    # These two tables say what is left to do, so they change last.
     lake.merge(STORED_FILES, stored, superseded)
+    if lake.exists(UNWRITTEN_NUMBERS) or not failed.isEmpty():
+        lake.replace(UNWRITTEN_NUMBERS, failed.select("reg_number").distinct())
+
+
+def retry_failed_writes(lake: Lake, placement: Placement) -> None:
+    """At a start, make good what could not be written, even if no new batch is waiting."""
+    unwritten = lake.read_or_empty(UNWRITTEN_NUMBERS)
+    if not unwritten.isEmpty():
+        store_numbers(lake, unwritten, placement)
 
 
-def _summaries(stored: DataFrame) -> DataFrame:
+def file_summaries(lake: Lake) -> DataFrame:
+    """Each number that a stream stored files for, with their count, size and a digest of all."""
+    stored = materialize(lake.read_or_empty(STORED_FILES))
     totals = stored.groupBy("reg_number", "tender_id").agg(
         F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")
     )
@@ -108,19 +137,29 @@ def stream_store_attachments(
     output_dir: str | None = None,
     *,
     prefix: str = DOCUMENT_PREFIX,
+    key_prefix: str | None = None,
+    object_root: str | None = None,
     keep_running: bool = False,
     every: str = "1 hour",
 ) -> DataFrame:
     """Store and register attachments as their downloads arrive, with the batch job's outcome.
 
-    The links of the tenders without documents are noted at the first start, so a tender's first
-    file does not shut out its later ones. A newer download replaces its files, and unregisters
-    those that it no longer holds. Returns each number's file count, size and a digest of all.
+    The downloads must come from `read_feed`. The links of the tenders without documents are noted
+    at the first start, so a tender's first file does not shut out its later ones. A newer download
+    replaces its files, and unregisters those that it no longer holds. A failed write is tried
+    again with every batch and start. Returns each number's file count, size and a digest of all.
     """
     lake = Lake(downloads.sparkSession, input_dir, output_dir)
+    placement = storing.placement_of(lake, prefix, key_prefix, object_root)
     if not lake.exists(AWAITED_LINKS):
-        lake.replace(AWAITED_LINKS, links_of_numbers(lake, numbers_awaiting_files(lake)))
-    store = partial(_store_batch, lake, lake.read(AWAITED_LINKS), prefix)
-    good = downloads.where(attachments.is_good_download())
-    run_batches(good, lake, "store_attachments", store, every if keep_running else None)
-    return _summaries(materialize(lake.read_or_empty(STORED_FILES)))
+        waiting = storing.numbers_awaiting_files(lake)
+        lake.replace(AWAITED_LINKS, storing.links_of_numbers(lake, waiting))
+
+    def store(batch: DataFrame) -> None:
+        note_downloads(lake, batch)
+        store_numbers(lake, numbers_linking_to(lake, batch), placement)
+
+    retry_failed_writes(lake, placement)
+    described = attachments.with_size_and_hash(downloads)
+    run_batches(described, lake, "store_attachments", store, every if keep_running else None)
+    return file_summaries(lake)

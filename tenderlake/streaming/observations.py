@@ -5,13 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.operators import stages
+from tenderlake.operators.catalog import number_census
 from tenderlake.operators.keys import keep_last
 from tenderlake.operators.sequences import greatest, with_preceding
+from tenderlake.operators.skew import narrowed
 from tenderlake.operators.stages import OBSERVATION_ORDER
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import LAST_STAGES, STAGE_NOTICES, TENDERS, WATCHED_TENDERS
+from tenderlake.sources.schemas import (
+    FOLLOWED_TENDERS,
+    LAST_STAGES,
+    REJECTED_OBSERVATIONS,
+    STAGE_NOTICES,
+    TENDERS,
+    WATCHED_TENDERS,
+)
 from tenderlake.streaming.runner import run_batches
 from tenderlake.vocabulary import DEFAULT_AS_OF, POLL_INTERVAL_HOURS
 
@@ -27,8 +37,9 @@ def stream_stage_refresh(
 ) -> DataFrame:
     """The 12-hourly refresh: keep the stages of due tenders current as observations arrive.
 
-    The tenders that are due at the first start are noted in watched_tenders and stay watched.
-    A late observation never overwrites a newer one. Returns the watched tenders as they are now.
+    The tenders that are due at the first start are noted in watched_tenders and stay watched;
+    `stream_due_stage_refresh` takes in later ones too. A late observation never overwrites a newer
+    one. Returns the watched tenders as they are now.
     """
     lake = Lake(observations.sparkSession, input_dir, output_dir)
     if not lake.exists(WATCHED_TENDERS):
@@ -42,9 +53,11 @@ def stream_stage_refresh(
     is_newer = F.struct("winner.fetched_at", "winner.observation_id") > held
 
     def refresh(batch: DataFrame) -> None:
-        updates = stages.stage_updates(watched, batch, lake.dimensions, as_of)
-        outdated = lake.read(TENDERS).join(updates, "tender_id").where(is_newer)
-        lake.merge(TENDERS, stages.apply_winners(outdated))
+        polled = narrowed(watched, number_census(batch), "reg_number")
+        updates = stages.stage_updates(polled, batch, lake.dimensions, as_of)
+        updates = materialize(updates.select("tender_id", "winner"))
+        tenders = narrowed(lake.read(TENDERS), updates, "tender_id").join(updates, "tender_id")
+        lake.merge(TENDERS, stages.apply_winners(tenders.where(is_newer)))
 
     run_batches(observations, lake, "stage_refresh", refresh, every if keep_running else None)
     given = watched.select("tender_id", F.col("stage_id").alias("given_stage_id"))
@@ -58,10 +71,59 @@ def stream_stage_refresh(
     )
 
 
+def _follow(lake: Lake, batch: DataFrame) -> None:
+    polled = materialize(narrowed(lake.read(TENDERS), number_census(batch), "reg_number"))
+    followed = narrowed(lake.read_or_empty(FOLLOWED_TENDERS), polled, "tender_id")
+    given = F.coalesce("given", F.struct("stage_id", "stage_observed_at"))
+    tenders = polled.join(followed, "tender_id", "left").withColumns(
+        {"given": given, "is_new": F.col("given").isNull()}
+    )
+    outdated = materialize(stages.follow_until_closed(tenders, batch, lake.dimensions))
+    # Late observations are judged against a row as it was, so that is saved before it changes.
+    lake.insert(FOLLOWED_TENDERS, outdated.where("is_new"))
+    lake.merge(TENDERS, stages.apply_winners(outdated))
+
+
+def stream_due_stage_refresh(
+    observations: DataFrame,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    keep_running: bool = False,
+    every: str = f"{POLL_INTERVAL_HOURS} hours",
+) -> DataFrame:
+    """The 12-hourly refresh with a moving clock: follow each tender from the close of its bidding.
+
+    Every observation is judged as of its own fetch time, both for whether the tender is due and
+    for the 60-day rule. The first that closes a tender is final, and until then the latest counts,
+    whenever they arrive. The catalogue is read anew for each batch, so later tenders are taken in.
+    Observations without a number or a known stage go to rejected_observations. Returns every
+    tender's stage before it was followed and now, with the observation that decided it.
+    """
+    lake = Lake(observations.sparkSession, input_dir, output_dir)
+
+    def refresh(batch: DataFrame) -> None:
+        unusable = stages.unusable_observations(batch, lake.dimensions)
+        together(
+            lake.spark,
+            lambda: _follow(lake, batch),
+            lambda: lake.insert_missing(REJECTED_OBSERVATIONS, unusable),
+        )
+
+    run_batches(observations, lake, "due_stage_refresh", refresh, every if keep_running else None)
+    tenders = lake.read(TENDERS).join(lake.read_or_empty(FOLLOWED_TENDERS), "tender_id", "left")
+    return tenders.select(
+        "tender_id",
+        F.coalesce("given.stage_id", "stage_id").alias("old_stage_id"),
+        "stage_id",
+        "stage_observed_at",
+        F.when(F.col("given").isNotNull(), F.col("stage_observation_id")).alias("observation_id"),
+    )
+
+
 def _announce_changes(lake: Lake, batch: DataFrame) -> None:
     """Go through the batch in order of arrival, starting from what is remembered of each number."""
-    numbers = batch.select("reg_number").distinct()
-    remembered = lake.read_or_empty(LAST_STAGES).join(numbers, "reg_number", "left_semi")
+    remembered = narrowed(lake.read_or_empty(LAST_STAGES), batch, "reg_number")
     arrivals = batch.distinct().withColumn("is_new", F.lit(True))
     arrivals = arrivals.unionByName(remembered.withColumn("is_new", F.lit(False)))
 

@@ -2,65 +2,88 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.concurrency import together
 from tenderlake.functions.dates import hour_start
 from tenderlake.functions.fields import first_number
-from tenderlake.functions.paths import page_kind
-from tenderlake.operators import catalog, extraction
+from tenderlake.functions.paths import documents_url, page_kind
+from tenderlake.operators import attachments, catalog, extraction
 from tenderlake.operators.assembly import (
     CARD_KEY,
     CARD_ORDER,
     FETCH_ORDER,
     join_details,
+    links_of_tenders,
     wanted_detail_url,
 )
-from tenderlake.operators.cleaning import clean_records
+from tenderlake.operators.cleaning import clean_records, separate_rejects
 from tenderlake.operators.keys import keep_first, keep_last
-from tenderlake.operators.skew import salted_join
+from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join, narrowed
+from tenderlake.plans.storing import placement_of
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import (
+    AWAITED_LINKS,
+    CONVERSION_QUEUE,
     CRAWL_HEALTH,
     DOCUMENTS,
+    REJECTED_CARDS,
     SEEN_CARDS,
     SEEN_DETAILS,
+    SEEN_LISTINGS,
     TENDER_FIELDS,
     TENDERS,
 )
+from tenderlake.streaming import downloads as download_stream
 from tenderlake.streaming.runner import keep_aggregate, run_batches
-from tenderlake.vocabulary import DEFAULT_AS_OF
+from tenderlake.vocabulary import DEFAULT_AS_OF, DOCUMENT_PREFIX, PORTAL_URL
 
 _PAGE_STREAM = "page_stream"
 
 
-def _cards_and_details(pages: DataFrame) -> DataFrame:
-    """One row per loadable card and, with no card_pos, one per page read as a detail page."""
-    cards = extraction.result_cards(pages).withColumn("number", first_number("reg_number"))
-    cards = cards.where(wanted_detail_url().isNotNull() & F.col("number").isNotNull())
-    return cards.unionByName(extraction.details_in_both_layouts(pages), allowMissingColumns=True)
+def _parsed(pages: DataFrame, **more: extraction.Reading) -> DataFrame:
+    """Each page read once. A card may link to any URL, so all are read as detail pages too."""
+    cards, fields = extraction.card_reading(), extraction.field_reading()
+    return extraction.read_pages(pages, cards=cards, fields=fields, **more)
 
 
-def _affected_cards(seen: DataFrame, cards: DataFrame, details: DataFrame) -> DataFrame:
-    """All cards ever seen of the numbers for which the batch brings a card or a detail page."""
-    urls = details.select(F.col("url").alias("detail_url")).distinct()
-    detailed = salted_join(seen, urls, ["detail_url"], "left_semi", spread_by=CARD_KEY)
-    numbers = cards.select("number").union(detailed.select("number")).distinct()
-    return materialize(salted_join(seen, numbers, ["number"], "left_semi", spread_by=CARD_KEY))
+def _own_tenders(lake: Lake) -> DataFrame:
+    return lake.read_or_empty(TENDERS).where(F.col("loaded_by") == _PAGE_STREAM)
 
 
-def _revise(lake: Lake, cards: DataFrame, as_of: datetime) -> None:
-    """Decide these cards' numbers afresh, and add, revise or withdraw this stream's rows."""
-    urls = cards.select(F.col("detail_url").alias("url")).distinct()
-    details = lake.read(SEEN_DETAILS).join(urls, "url", "left_semi")
-    records = clean_records(join_details(cards, details), lake.dimensions, as_of)
+def _affected_cards(lake: Lake, parsed: DataFrame, portal_url: str) -> DataFrame:
+    """All cards ever seen of each `number` for which the batch brings a card or a detail page.
+
+    The batch's cards that no detail page can help come along, with a null `number`.
+    """
+    number = F.when(wanted_detail_url().isNotNull(), first_number("reg_number"))
+    cards = materialize(extraction.explode_cards(parsed, portal_url).withColumn("number", number))
+    details = extraction.field_columns(parsed)
+    # Both are kept, since either may wait for the other without limit.
+    together(
+        lake.spark,
+        lambda: lake.insert_missing(SEEN_CARDS, cards.dropna(subset="number")),
+        lambda: lake.insert_missing(SEEN_DETAILS, keep_last(details, ["url"], FETCH_ORDER)),
+    )
+
+    def seen_with(keys: DataFrame) -> DataFrame:
+        seen = lake.read(SEEN_CARDS)
+        return broadcast_or_salted_join(seen, keys, keys.columns, "left_semi", spread_by=CARD_KEY)
+
+    detailed = seen_with(details.select(F.col("url").alias("detail_url")).distinct())
+    numbers = materialize(cards.select("number").union(detailed.select("number")).distinct())
+    return materialize(seen_with(numbers).unionByName(cards.where(F.col("number").isNull())))
+
+
+def _revise(lake: Lake, records: DataFrame) -> None:
+    """Decide these records' numbers afresh, and add, revise or withdraw this stream's rows."""
     is_rejected = F.col("reject_reason").isNotNull()
     best = keep_first(records.drop("raw"), ["reg_number"], [is_rejected, *CARD_ORDER])
 
     stored, documents = lake.read_or_empty(TENDERS), lake.read_or_empty(DOCUMENTS)
-    owners = stored.groupBy("reg_number").agg(
+    owners = narrowed(stored, records, "reg_number").groupBy("reg_number").agg(
         F.min("tender_id").alias("own_id"),
         F.bool_and(F.col("loaded_by").eqNullSafe(_PAGE_STREAM)).alias("is_own"),
     )
@@ -72,11 +95,30 @@ def _revise(lake: Lake, cards: DataFrame, as_of: datetime) -> None:
     lake.merge(TENDERS, accepted, withdrawn)
 
 
+def _quarantine(lake: Lake, records: DataFrame) -> None:
+    """Bring these cards' rows in rejected_cards up to date. One that is sound by now leaves."""
+    earlier = narrowed(lake.read_or_empty(REJECTED_CARDS), records, *CARD_KEY)
+    earlier = earlier.join(records, list(CARD_KEY), "left_semi")
+    lake.exchange(REJECTED_CARDS, earlier, separate_rejects(records)[1])
+
+
+def _load(lake: Lake, parsed: DataFrame, portal_url: str, as_of: datetime | Column) -> DataFrame:
+    """Bring catalogue and quarantine up to date with a batch. Returns the numbers concerned."""
+    cards = _affected_cards(lake, parsed, portal_url)
+    urls = cards.select(F.col("detail_url").alias("url"))
+    details = narrowed(lake.read(SEEN_DETAILS), urls, "url")
+    records = materialize(clean_records(join_details(cards, details), lake.dimensions, as_of))
+    loadable = records.where(F.col("number").isNotNull())
+    together(lake.spark, lambda: _revise(lake, loadable), lambda: _quarantine(lake, records))
+    return loadable.select("reg_number")
+
+
 def stream_load_from_pages(
     pages: DataFrame,
     input_dir: str,
     output_dir: str | None = None,
     *,
+    portal_url: str = PORTAL_URL,
     as_of: datetime = DEFAULT_AS_OF,
     keep_running: bool = False,
     every: str = "1 hour",
@@ -84,25 +126,90 @@ def stream_load_from_pages(
     """Load tenders from pages that arrive in any order, with the outcome of the batch load.
 
     A row that this stream added is revised, or withdrawn, when a late card or a newer detail
-    page changes that outcome. Other rows never change. Returns the stream's tenders.
+    page changes that outcome. Other rows never change. Cards that cannot be loaded, or not yet,
+    are in rejected_cards. All are judged at one `as_of`; for a moving clock, and for files, see
+    `stream_load_with_documents`. Returns the stream's tenders.
+    """
+    lake = Lake(pages.sparkSession, input_dir, output_dir)
+
+    def load(batch: DataFrame) -> None:
+        _load(lake, batch, portal_url, as_of)
+
+    run_batches(_parsed(pages), lake, _PAGE_STREAM, load, every if keep_running else None)
+    return _own_tenders(lake).select(*TENDER_FIELDS, *CARD_KEY)
+
+
+def _relink(lake: Lake, revised: DataFrame, listings: DataFrame) -> DataFrame:
+    """Renew the links of revised numbers, and of those with a new documents page. Returns both."""
+    own = _own_tenders(lake).withColumn("url", documents_url("detail_url"))
+    urls = listings.select("url").distinct()
+    relisted = broadcast_or_salted_join(own, urls, ["url"], "left_semi", spread_by=["tender_id"])
+    touched = materialize(revised.union(relisted.select("reg_number")).distinct())
+    tenders = lake.read(TENDERS).join(broadcast_if_small(touched), "reg_number", "left_semi")
+    tenders = materialize(tenders.select("tender_id", "reg_number", "detail_url", "loaded_by"))
+
+    is_own = F.col("loaded_by").eqNullSafe(_PAGE_STREAM)
+    numbers = broadcast_if_small(touched.join(tenders.where(~is_own), "reg_number", "left_anti"))
+    wanted = tenders.select(documents_url("detail_url").alias("url"))
+    seen = narrowed(lake.read(SEEN_LISTINGS), wanted, "url")
+    links = attachments.distinct_links(links_of_tenders(tenders.where(is_own), seen), "tender_id")
+    earlier = lake.read_or_empty(AWAITED_LINKS).join(numbers, "reg_number", "left_semi")
+    lake.exchange(AWAITED_LINKS, earlier, materialize(AWAITED_LINKS.conform(links)))
+    return numbers
+
+
+def stream_load_with_documents(
+    pages: DataFrame,
+    downloads: DataFrame,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    portal_url: str = PORTAL_URL,
+    prefix: str = DOCUMENT_PREFIX,
+    key_prefix: str | None = None,
+    object_root: str | None = None,
+    keep_running: bool = False,
+    every: str = "24 hours",
+) -> DataFrame:
+    """The daily load from end to end: new tenders from pages, and their files from downloads.
+
+    Cards, detail pages, documents pages and downloads wait for each other without limit. Tenders
+    are loaded as by `stream_load_from_pages`, each as of its card's fetch time, and their files
+    stored as by `stream_store_attachments`. Files that only a superseded card, page or download
+    led to are unregistered. Returns each added tender with a summary of its files, and how many
+    of them wait in conversion_queue.
     """
     lake = Lake(pages.sparkSession, input_dir, output_dir)
+    placement = placement_of(lake, prefix, key_prefix, object_root)
 
     def load(batch: DataFrame) -> None:
-        is_card = F.col("card_pos").isNotNull()
-        cards, details = batch.where(is_card), SEEN_DETAILS.conform(batch.where(~is_card))
-        # Both are kept, since either may wait for the other without limit.
-        together(
+        listings = SEEN_LISTINGS.conform(batch.where(F.col("links").isNotNull()))
+        fetched = batch.where(F.col("download_id").isNotNull())
+        revised, *_ = together(
             lake.spark,
-            lambda: lake.insert_missing(SEEN_CARDS, cards),
-            lambda: lake.insert_missing(SEEN_DETAILS, keep_last(details, ["url"], FETCH_ORDER)),
+            lambda: _load(lake, batch, portal_url, F.col("fetched_at")),
+            lambda: lake.insert_missing(SEEN_LISTINGS, keep_last(listings, ["url"], FETCH_ORDER)),
+            lambda: download_stream.note_downloads(lake, fetched),
         )
-        _revise(lake, _affected_cards(lake.read(SEEN_CARDS), cards, details), as_of)
+        numbers = _relink(lake, revised, listings)
+        numbers = numbers.union(download_stream.numbers_linking_to(lake, fetched))
+        download_stream.store_numbers(lake, numbers, placement)
 
-    extracted = _cards_and_details(pages)
-    run_batches(extracted, lake, _PAGE_STREAM, load, every if keep_running else None)
-    added = lake.read_or_empty(TENDERS).where(F.col("loaded_by") == _PAGE_STREAM)
-    return added.select(*TENDER_FIELDS, *CARD_KEY)
+    download_stream.retry_failed_writes(lake, placement)
+    both = _parsed(pages, links=extraction.link_reading(portal_url)).unionByName(
+        attachments.with_size_and_hash(downloads), allowMissingColumns=True
+    )
+    run_batches(both, lake, "load_with_documents", load, every if keep_running else None)
+
+    queue = lake.read_or_empty(CONVERSION_QUEUE)
+    queued = queue.groupBy("reg_number").agg(F.count("*").alias("queued_count"))
+    return (
+        _own_tenders(lake)
+        .select("reg_number", "stage_id", *CARD_KEY)
+        .join(download_stream.file_summaries(lake).drop("tender_id"), "reg_number", "left")
+        .join(queued, "reg_number", "left")
+        .fillna(0, ["file_count", "total_bytes", "queued_count"])
+    )
 
 
 def stream_crawl_health(

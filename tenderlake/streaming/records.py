@@ -13,6 +13,7 @@ from tenderlake.functions.text import searchable
 from tenderlake.operators import catalog, search
 from tenderlake.operators.cleaning import clean_records, separate_rejects
 from tenderlake.operators.keys import keep_first
+from tenderlake.operators.skew import narrowed
 from tenderlake.plans.loading import insert_unseen
 from tenderlake.plans.search import checked_searches
 from tenderlake.sources.lake import Lake
@@ -75,7 +76,8 @@ def stream_search_alerts(
         hits = search.match_searches(accepted, prepared, lake.dimensions, fetched_at, "record_id")
         alerts = SEARCH_ALERTS.conform(hits.withColumn("matched_at", fetched_at))
         firsts = keep_first(alerts, SEARCH_ALERTS.key, ["record_id"])
-        stored = catalog.stored_numbers(lake.read_or_empty(TENDERS))
+        stored = narrowed(lake.read_or_empty(TENDERS), accepted, "reg_number")
+        stored = catalog.stored_numbers(stored)
         lake.insert_missing(SEARCH_ALERTS, firsts.join(stored, "reg_number", "left_anti"))
 
     cleaned = clean_records(records, lake.dimensions, fetched_at)

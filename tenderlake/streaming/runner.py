@@ -9,11 +9,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tenderlake.sources.folders import materialize, scratch_scope
+from tenderlake.sources.folders import materialize, qualified, scratch_scope
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import Table
+from tenderlake.sources.schemas import DOWNLOADS, Table
 
 _STATE_STORES = 8
 
@@ -21,11 +22,18 @@ _STATE_STORES = 8
 def read_feed(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first, as a stream of the table's rows."""
+    """The Parquet files that arrive in a folder, oldest first, as a stream of the table's rows.
+
+    Downloads also get their `feed_dir`. Streams come back there for the bytes instead of keeping
+    a copy, so the files of that feed must stay.
+    """
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    rows = reader.parquet(str(folder))
+    if table == DOWNLOADS:
+        return rows.withColumn("feed_dir", F.lit(qualified(spark, str(folder))))
+    return rows
 
 
 def _writer(

@@ -1,6 +1,9 @@
 """What the jobs that start from pages should give: parsed by hand, then put through the SQL."""
 
+from collections import Counter
+
 from tenderlake.plans.loading_sql import LOAD_SCRAPED_RECORDS
+from tenderlake.plans.records_sql import accepted_records
 from tenderlake.sources.schemas import LINKS, PAGES, RAW_TENDERS, TENDER_FIELDS
 from tests.support import dom, files
 from tests.support.tables import pick
@@ -41,3 +44,20 @@ def files_from_pages(dataset):
         for link in dom.links(root)
     ]
     return files.stored_files(files.routed(dataset, (LINKS, links)), dict.fromkeys(pages))
+
+
+def streamed_with_documents(dataset):
+    """The loaded tenders, each judged as of its card's fetch time, with a summary of its files."""
+    winners, stored = _winners(dataset), files_from_pages(dataset)
+    cards = numbered_cards(dataset, dom.page_records(dataset.rows(PAGES)), "record_id")
+    query = f"SELECT record_id, stage_id FROM {accepted_records(as_of='fetched_at')}"
+    stages = {row["record_id"]: row["stage_id"] for row in dataset.sql(query, (RAW_TENDERS, cards))}
+    queued = Counter(file["reg_number"] for file in files.awaiting_conversion(stored))
+    nothing = {"file_count": 0, "total_bytes": 0, "content_digest": None}
+    summaries = {row["reg_number"]: pick(row, *nothing) for row in files.digests(stored)}
+    return [
+        pick(row, "reg_number", "fetch_id", "card_pos")
+        | {"stage_id": stages[row["record_id"]], "queued_count": queued[row["reg_number"]]}
+        | summaries.get(row["reg_number"], nothing)
+        for row in winners
+    ]
