@@ -1,16 +1,17 @@
 """Keyword search that finds every inflected form of a Russian noun or adjective.
 
 The few search words are expanded into their forms, so the many tender names need no stemming
-and meet the searches in an equi-join on whole words. Without a dictionary, a word is expanded
-by every declension that it could belong to. The surplus forms are almost all non-words, which
-match nothing.
+and meet the searches in an equi-join on whole words. A dictionary gives the forms of the words
+that it lists. Any other word is expanded by every declension that it could belong to. The surplus
+forms are almost all non-words, which match nothing.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions.text import distinct_words
+from tenderlake.functions.text import distinct_words, name_key
 from tenderlake.operators.skew import broadcast_or_salted_join
+from tenderlake.sources.folders import materialize
 
 # The case endings of Russian declensions, with ё written as е and '-' for the bare stem.
 DECLENSIONS = (
@@ -19,6 +20,9 @@ DECLENSIONS = (
     "ий ия ие ию ии ием ией иев иям иями иях",
     "ей ея ею ее еи еем еей еев еям еями еях",
     "ай ая аю ае аи аем аев аям аями аях",
+    "ой оя ою ое ои оем оев оям оями оях",
+    "анин анина анину анином анине ане ан анам анами анах",
+    "янин янина янину янином янине яне ян янам янами янах",
     "ье ья ью ьи ьем ьей ей ьям ьями ьях",
     "ый ий ой ая ое ые ие ого ому ым им ом ую ых их ыми ими",
     "ий яя ая ее ие его ему им ем юю ую ей их ими",
@@ -36,9 +40,6 @@ IRREGULAR_WORDS = (
     "мать матери матерью матерей матерям матерями матерях",
     "лед льда льду льдом льде льды льдов",
     "шов шва шву швом шве швы швов швам швами швах",
-    "уголь угля углю углем угле угли углей",
-    "щебень щебня щебню щебнем щебне",
-    "камень камня камню камнем камне камни камней камням камнями камнях",
     "письмо письма письму письмом письме писем письмам письмами письмах",
     "яйцо яйца яйцу яйцом яйце яиц яйцам яйцами яйцах",
     "стул стула стулу стулом стуле стулья стульев стульям стульями стульях",
@@ -47,22 +48,32 @@ IRREGULAR_WORDS = (
 
 _CONSONANT = "[^аеиоуыэюяьй]"
 
-# A vowel that the bare stem has and all other forms lack: заявка, заявок; образцы, образец.
-_FLEETING_VOWEL_DROPPED = "(?<=..)[ое]([кцнлм])$"
-_FLEETING_VOWEL_ADDED = f"(?<={_CONSONANT})[ьй]?([кцнлм])$"
+# A vowel that only the form without an ending, or with just a soft sign, has: заявка, заявок;
+# перечня, перечень. After л a soft sign takes its place: пальца, палец.
+_FLEETING_VOWEL_DROPPED = f"(?<=.{_CONSONANT})[ое]([кцнлмр]|т(?=ь))ь?$"
+_FLEETING_VOWEL_ADDED = f"(?<={_CONSONANT})[ьй]?([кцнлмр]ь?|ть)$"
+_VOWELLESS_ENDINGS = ("", "ь")
 
-_SHORTEST_STEM = 3
+# A stem has three letters, or is a vowel and a consonant (ям-а). In a declension of nouns in -й,
+# the endings bring the vowel of the root along, so that one letter is enough (ч-ай).
+_STEM = f"^...|^[аеиоуыэюя]{_CONSONANT}$"
+_ROOT_IN_ENDING = ("аев", "еев", "оев", "иев")
 
 
 def _table(lines: tuple[str, ...]) -> Column:
     return F.array(*[F.split(F.lit(line.replace("-", "")), " ") for line in lines])
 
 
+def _vowelless(endings: Column) -> Column:
+    return F.get(F.filter(endings, lambda ending: ending.isin(*_VOWELLESS_ENDINGS)), 0)
+
+
 def _decline(stem: Column, endings: Column) -> Column:
-    """All forms of a stem, allowing for a fleeting vowel if the declension has a bare form."""
-    bare = [F.regexp_replace(stem, _FLEETING_VOWEL_ADDED, f"{vowel}$1") for vowel in "ое"]
-    extra = F.when(F.array_contains(endings, ""), F.array(*bare)).otherwise(F.array())
-    return F.concat(F.transform(endings, lambda ending: F.concat(stem, ending)), extra)
+    """All forms of a stem, allowing for a fleeting vowel if the declension has a form for it."""
+    short = F.concat(stem, _vowelless(endings))
+    widened = [F.regexp_replace(short, _FLEETING_VOWEL_ADDED, f"{vowel}$1") for vowel in "ое"]
+    regular = F.transform(endings, lambda ending: F.concat(stem, ending))
+    return F.concat(regular, F.array_compact(F.array(*widened)))
 
 
 def _forms_in(word: Column, endings: Column) -> Column:
@@ -70,11 +81,21 @@ def _forms_in(word: Column, endings: Column) -> Column:
 
     A word that ends in a consonant may also be a bare stem: систем is not сист with an ending.
     """
-    lengths = F.transform(F.filter(endings, word.endswith), lambda ending: F.length(ending))
-    cut = F.array_max(F.filter(lengths, lambda length: F.length(word) - length >= _SHORTEST_STEM))
-    bare = F.when(F.array_contains(endings, "") & word.rlike(f"..{_CONSONANT}$"), word)
-    shortened = F.regexp_replace(bare, _FLEETING_VOWEL_DROPPED, "$1")
-    stems = F.array_compact(F.array(F.left(word, F.length(word) - cut), bare, shortened))
+
+    def without(ending: Column) -> Column:
+        return F.when(word.endswith(ending), F.left(word, F.length(word) - F.length(ending)))
+
+    def is_stem(stem: Column) -> Column:
+        has_root = F.arrays_overlap(endings, F.lit(list(_ROOT_IN_ENDING)))
+        return stem.rlike(_STEM) | (has_root & (stem != ""))
+
+    shortest = F.array_min(F.filter(F.transform(endings, without), is_stem))
+    bare = without(_vowelless(endings))
+    bare = F.when(bare.rlike(_STEM) & bare.rlike(f"{_CONSONANT}$"), bare)
+    narrowed = F.regexp_replace(word, _FLEETING_VOWEL_DROPPED, "$1")
+    narrowed = F.when(bare.isNotNull() & (narrowed != word), narrowed)
+    softened = F.regexp_replace(narrowed, "л(?=.$)", "ль")
+    stems = F.array_compact(F.array(shortest, bare, narrowed, softened))
     return F.flatten(F.transform(stems, lambda stem: _decline(stem, endings)))
 
 
@@ -87,16 +108,32 @@ def word_forms(word: Column) -> Column:
     return F.array_union(F.array(word), F.when(F.size(irregular) > 0, irregular).otherwise(regular))
 
 
-def match_word_forms(tenders: DataFrame, searches: DataFrame) -> DataFrame:
+def _listed_forms(words: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For each `word` that the dictionary knows, all forms of all its lemmas as `listed`."""
+    lemma = name_key("lemma")
+    entries = materialize(
+        dictionary.select(lemma.alias("lemma"), F.explode(F.array(name_key("word_form"), lemma)))
+        .toDF("lemma", "word")
+        .where("lemma != '' AND word != ''")
+    )
+    lemmas = entries.join(words, "word", "left_semi").distinct()
+    forms = lemmas.join(entries.toDF("lemma", "form"), "lemma")
+    return forms.groupBy("word").agg(F.collect_set("form").alias("listed"))
+
+
+def match_word_forms(tenders: DataFrame, searches: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each search and tender whose name has a form of every search word, with the words found."""
-    by_length = F.transform("words", lambda word: F.struct(F.length(word), word.alias("word")))
-    longest_first = F.sort_array(by_length, asc=False).word
+    words = searches.select("search_id", F.explode(distinct_words("search_text")).alias("word"))
+    forms = F.coalesce("listed", word_forms(F.col("word"))).alias("forms")
+    longest_first = F.sort_array(F.collect_list(F.struct(F.length("word"), "word", "forms")), False)
     anchors = F.get("forms", 0)
-    filed = (
-        searches.select("search_id", distinct_words("search_text").alias("words"))
-        .select("search_id", F.transform(longest_first, word_forms).alias("forms"))
-        .withColumn("anchor", F.explode(anchors))
+    expanded = materialize(
+        words.join(_listed_forms(words, dictionary), "word", "left")
+        .select("search_id", "word", forms)
+        .groupBy("search_id")
+        .agg(longest_first.forms.alias("forms"))
     )
+    filed = expanded.withColumn("anchor", F.explode(anchors))
     named = tenders.select("tender_id", "reg_number", distinct_words("tender_name").alias("words"))
     asking = named.withColumn("anchor", F.explode_outer("words"))
 

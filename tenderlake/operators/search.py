@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.classifier import is_it
-from tenderlake.functions.dates import instant, utc_date
+from tenderlake.functions.dates import day_of, instant, utc_date
 from tenderlake.functions.fields import fold_stage_alias
 from tenderlake.functions.text import has_phrase, has_stems, searchable, stems, strip
 from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.sources.dimensions import Dimensions
-from tenderlake.sources.schemas import SEARCHES
+from tenderlake.sources.schemas import LAWS, SEARCHES, STAGES
 from tenderlake.vocabulary import METHOD_FAMILIES, STANDING_PHRASES
 
 # Searches and tenders meet on this many leading characters of a word.
@@ -84,8 +84,8 @@ def prepare_searches(searches: DataFrame, dimensions: Dimensions) -> DataFrame:
         "stages": F.array_distinct(F.transform(_listed("stage_names"), fold_stage_alias)),
     }
     unknown = {
-        "unknown_laws": F.array_except("laws", _string_array(dimensions.laws.values())),
-        "unknown_stages": F.array_except("stages", _string_array(dimensions.stages.values())),
+        "unknown_laws": F.array_except("laws", dimensions.labels(LAWS)),
+        "unknown_stages": F.array_except("stages", dimensions.labels(STAGES)),
     }
     return (
         with_method_terms(with_text_terms(searches))
@@ -111,12 +111,13 @@ def with_labels(tenders: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def with_method_and_category(tenders: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add `own_families` and `is_it`. The portal's method code, if given, overrules method_id."""
+    """`with_labels`, `own_families` and `is_it`. A method code, if given, overrules method_id."""
     code = F.col("method_code")
-    by_code = dimensions.code_families(dimensions.law(F.col("law_id")), code)
+    by_code = dimensions.code_families(F.col("law"), code)
     by_id = F.array(dimensions.method_family(F.col("method_id")))
     families = F.when(code.isNotNull(), by_code).otherwise(by_id)
-    return tenders.withColumns({"own_families": families, "is_it": is_it("okpd2_codes")})
+    labelled = with_labels(tenders, dimensions)
+    return labelled.withColumns({"own_families": families, "is_it": is_it("okpd2_codes")})
 
 
 def _is_listed(value: str, allowed: str) -> Column:
@@ -147,6 +148,14 @@ def passes_dates(as_of: datetime | Column) -> Column:
     return F.when(undated, in_default_window(as_of)).otherwise(as_asked)
 
 
+def within_any_dates(prepared: DataFrame, as_of: datetime) -> Column:
+    """The weakest date bounds of all these searches, as constants that reach the file scan."""
+    closes_from = F.coalesce("closes_from", F.when(F.col("placed_from").isNull(), day_of(as_of)))
+    placed_from = F.when(closes_from.isNull(), F.col("placed_from"))
+    closes, placed = prepared.agg(F.min(closes_from), F.min(placed_from)).first()
+    return (F.col("end_date") >= closes) | (F.col("placement_date") >= placed)
+
+
 def passes_method(own_families: Column) -> Column:
     """Whether the search lists one of the tender's method families, or none at all."""
     return (F.size("families") == 0) | F.arrays_overlap("families", own_families)
@@ -179,16 +188,31 @@ def matching_phrases(text: Column, phrases: Sequence[str] = STANDING_PHRASES) ->
     return F.array_compact(F.array(*found))
 
 
+def _kinds(laws: Column, stages: Column) -> Column:
+    """Each combination of one of the laws and one of the stages, where '' stands for any."""
+
+    def of_law(law: Column) -> Column:
+        return F.transform(stages, lambda stage: F.concat(F.lit("\n"), law, F.lit("\n"), stage))
+
+    return F.array_distinct(F.flatten(F.transform(laws, of_law)))
+
+
 def match_text(
-    tenders: DataFrame, prepared: DataFrame, row_id: str, condition: Column | None = None
+    tenders: DataFrame,
+    prepared: DataFrame,
+    row_id: str,
+    condition: Column | None = None,
+    kinds: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """Each search beside each tender whose name or number its text matches, once.
 
     The two meet in an equi-join. A search is filed under the start of its longest stem and
     under its text as a number; a tender asks for the start of each of its words and for its
-    number. A search with no stem that long is filed under '', which every tender asks for.
-    A `condition` on the pair is tested before the costlier text.
+    number. A search with no stem that long is filed under the `kinds` that it admits, the first
+    array, and a tender asks for its own, the second. A `condition` on the pair is tested before
+    the costlier text.
     """
+    admitted, own = kinds or (F.array(F.lit("")),) * 2
 
     def number_anchor(text: str) -> Column:
         return F.concat(F.lit("#"), F.col(text))
@@ -196,12 +220,13 @@ def match_text(
     by_length = F.transform("stems", lambda stem: F.struct(F.length(stem), stem.alias("stem")))
     longest = F.coalesce(F.array_max(by_length).stem, F.lit(""))
     stem_anchor = F.regexp_extract(longest, rf"^\S{{{_ANCHOR_LENGTH}}}", 0)
+    by_name = F.when(stem_anchor == "", admitted).otherwise(F.array(stem_anchor))
     filed = prepared.withColumn(
-        "anchor", F.explode(F.array(stem_anchor, number_anchor("number_text")))
+        "anchor", F.explode(F.array_append(by_name, number_anchor("number_text")))
     )
 
     starts = F.regexp_extract_all("name_words", F.lit(rf" (\S{{{_ANCHOR_LENGTH}}})"), 1)
-    anchors = F.array_union(starts, F.array(F.lit(""), number_anchor("reg_number")))
+    anchors = F.array_union(starts, F.array_append(own, number_anchor("reg_number")))
     asking = tenders.withColumn("name_words", searchable("tender_name"))
     asking = asking.withColumn("anchor", F.explode(anchors))
 
@@ -219,8 +244,17 @@ def match_searches(
     row_id: str = "tender_id",
 ) -> DataFrame:
     """Each valid search beside each tender that passes all its filters."""
-    described = with_method_and_category(with_labels(tenders, dimensions), dimensions)
-    return match_text(described, prepared.where("is_valid"), row_id, _passes_attributes(as_of))
+    valid, anything = prepared.where("is_valid"), F.lit("")
+    if isinstance(as_of, datetime):
+        tenders = tenders.where(within_any_dates(valid, as_of))
+
+    def listed(name: str) -> Column:
+        return F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(anything))
+
+    admitted = _kinds(listed("laws"), listed("stages"))
+    own = _kinds(F.array("law", anything), F.array("stage", anything))
+    described = with_method_and_category(tenders, dimensions)
+    return match_text(described, valid, row_id, _passes_attributes(as_of), (admitted, own))
 
 
 def filter_tenders(
@@ -238,7 +272,7 @@ def filter_tenders(
         field.name: F.lit(search[field.name]).cast(field.dataType) for field in prepared.schema
     }
     return (
-        with_method_and_category(with_labels(tenders, dimensions), dimensions)
+        with_method_and_category(tenders, dimensions)
         .withColumns({**constants, "name_words": searchable("tender_name")})
         .where(_passes_attributes(as_of) & (matches_number() | matches_name()))
         .select(tenders.columns)

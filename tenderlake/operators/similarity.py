@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.keys import keep_first
-from tenderlake.operators.skew import broadcast_or_salted_join, salted_join
+from tenderlake.operators.skew import broadcast_or_salted_join, salted_join, tiled_join
 from tenderlake.sources.folders import materialize
 
 # A name with more words than this has too many pairs of them, and meets others on single words.
@@ -101,8 +101,10 @@ def _answers(questions: DataFrame, offers: DataFrame, threshold: Fraction) -> Da
     exact = similarity(F.size(F.array_intersect("rest", "their_rest"))).alias("similarity")
     match_id = F.coalesce(unless_own(F.col("least")), unless_own(F.col("greatest")))
     distinct = questions.select("question", "key", "met", "rest", "size", "owner").distinct()
+    distinct = materialize(distinct)
+    offers = materialize(offers.join(distinct.select("key").distinct(), "key", "left_semi"))
     return (
-        salted_join(distinct, offers, ["key"], spread_by=["question"], census=questions)
+        tiled_join(distinct, offers, ["key"])
         .where(at_best >= float(threshold))
         .select("question", exact, match_id.alias("match_id"))
         .where((F.col("similarity") >= float(threshold)) & F.col("match_id").isNotNull())

@@ -18,7 +18,17 @@ from tenderlake.operators.search import SearchRequest
 from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import DOWNLOADS, INVALID_SEARCHES, LINKS, SEARCHES, TENDERS
+from tenderlake.sources.schemas import (
+    DOWNLOADS,
+    INVALID_SEARCHES,
+    LAWS,
+    LINKS,
+    SEARCHES,
+    STAGES,
+    TENDERS,
+    WORD_FORMS,
+    Table,
+)
 from tenderlake.vocabulary import DEFAULT_AS_OF, STANDING_PHRASES
 
 log = logging.getLogger(__name__)
@@ -99,9 +109,13 @@ def search_by_keywords(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def search_with_morphology(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Match each saved search's words against names in any inflected form, irregular ones too."""
+    """Match each saved search's words against names in any inflected form, irregular ones too.
+
+    Forms come from the word_forms table and, for words that it lacks or without it, from rules.
+    """
     lake = Lake(spark, input_dir)
-    return match_word_forms(lake.read_parallel(TENDERS), lake.read(SEARCHES))
+    dictionary = lake.read_or_empty(WORD_FORMS)
+    return match_word_forms(lake.read_parallel(TENDERS), lake.read(SEARCHES), dictionary)
 
 
 def search_by_attributes(
@@ -111,12 +125,12 @@ def search_by_attributes(
     lake = Lake(spark, input_dir)
     dimensions, prepared = lake.dimensions, _saved_searches(lake)
 
-    def admitted(listed: str, known: dict[int, str]) -> Column:
-        everything = F.lit(sorted({"", *known.values()}))
+    def admitted(listed: str, known: Table) -> Column:
+        everything = F.array_union(dimensions.labels(known), F.array(F.lit("")))
         return F.explode(F.when(F.size(listed) > 0, F.col(listed)).otherwise(everything))
 
     # A search is filed under each law and stage that it admits, with '' for "unknown".
-    filed = prepared.where("is_valid").withColumn("law", admitted("laws", dimensions.laws))
+    filed = prepared.where("is_valid").withColumn("law", admitted("laws", LAWS))
     filed = filed.select(
         "search_id",
         "min_price",
@@ -124,10 +138,10 @@ def search_by_attributes(
         "placed_from",
         "closes_from",
         "law",
-        admitted("stages", dimensions.stages).alias("stage"),
+        admitted("stages", STAGES).alias("stage"),
     )
-    tenders = search.with_labels(lake.read_parallel(TENDERS), dimensions)
-    tenders = tenders.fillna("", ["law", "stage"])
+    tenders = lake.read_parallel(TENDERS).where(search.within_any_dates(filed, as_of))
+    tenders = search.with_labels(tenders, dimensions).fillna("", ["law", "stage"])
     totals = (
         broadcast_or_salted_join(tenders, filed, ["law", "stage"], spread_by=["tender_id"])
         .where(search.passes_dates(as_of) & search.passes_price())
