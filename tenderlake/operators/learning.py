@@ -1,5 +1,8 @@
 """Features and fitting for Spark ML."""
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
@@ -8,30 +11,54 @@ from pyspark.sql import functions as F
 
 from tenderlake.sources.folders import materialize
 
-# A model's size depends on this alone, not on how many words or customers there are.
-HASH_SLOTS = 1 << 15
+log = logging.getLogger(__name__)
 
 _PENALTY_IN_EXAMPLES = 3
 
 
+@dataclass(frozen=True)
+class Fitting:
+    """How a model is fitted. It always learns from all of its examples.
+
+    Fitting stops once an iteration changes less than `tolerance`. A fit that has not come that far
+    after `max_iterations` is logged as a warning. Words and other tokens are hashed into
+    `hash_slots` weights, which alone decides a model's size; raise it for a larger vocabulary.
+    """
+
+    tolerance: float = 1e-3
+    max_iterations: int = 200
+    hash_slots: int = 1 << 15
+
+    def run(self, estimator: Estimator, examples: DataFrame) -> Model:
+        model = estimator.setParams(tol=self.tolerance, maxIter=self.max_iterations).fit(examples)
+        summary = model.summary
+        used = summary.numIter if hasattr(summary, "numIter") else summary.totalIterations
+        if used >= self.max_iterations:
+            log.warning("%s has not converged in %d iterations.", type(model).__name__, used)
+        return model
+
+
 def fact_tokens(**values: Column) -> Column:
     """One token for each named value. A null is a value of its own."""
     tokens = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()]
     return F.array(*tokens)
 
 
-def hashed(rows: DataFrame, tokens: Column, name: str = "features") -> DataFrame:
+def hashed(rows: DataFrame, tokens: Column, fitting: Fitting, name: str = "features") -> DataFrame:
     """Add the tokens as a vector of counts. With no vocabulary, unseen tokens are no problem."""
-    hasher = HashingTF(inputCol="tokens", outputCol=name, numFeatures=HASH_SLOTS)
+    hasher = HashingTF(inputCol="tokens", outputCol=name, numFeatures=fitting.hash_slots)
     return hasher.transform(rows.withColumn("tokens", tokens))
 
 
-def fit_linear(estimator: Estimator, examples: DataFrame, width: int = HASH_SLOTS) -> Model:
+def fit_linear(
+    estimator: Estimator, examples: DataFrame, fitting: Fitting, width: int | None = None
+) -> Model:
     """Fit a linear or logistic regression to `features` and `label`, with a ridge penalty.
 
     The penalty is unscaled and weighs as much as a fixed number of examples. It holds back rare
-    tokens, and fades as the catalogue grows.
+    tokens, and fades as the catalogue grows. `width` is for features that are not `hashed`.
     """
+    width = width or fitting.hash_slots
     # Without a faint row of each label, Spark's estimators fail on a history that is still empty.
     nothing, label = array_to_vector(F.array_repeat(F.lit(0.0), width)), F.col("id").cast("double")
     faint = examples.sparkSession.range(2, numPartitions=1).select(nothing, label, F.lit(1e-6))
@@ -39,4 +66,4 @@ def fit_linear(estimator: Estimator, examples: DataFrame, width: int = HASH_SLOT
     training = materialize(real.union(faint))
     penalty = _PENALTY_IN_EXAMPLES / training.count()
     estimator.setParams(regParam=penalty, standardization=False, weightCol="weight")
-    return estimator.fit(training)
+    return fitting.run(estimator, training)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.classifier import is_coded, is_it, product_class
 from tenderlake.functions.text import has_words, name_key, stems
-from tenderlake.operators.learning import fact_tokens, fit_linear, hashed
+from tenderlake.operators.learning import Fitting, fact_tokens, fit_linear, hashed
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import MODEL_QUALITY, TENDERS
@@ -29,8 +29,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_SPLIT_DATE = date(2024, 1, 1)
 
-# Buyers' habits are learned from this many quarters before the split.
-_TRAINING_QUARTERS = 3
 _BUYER_COUNTS = ("past_tenders", "past_it_tenders", "recent_tenders", "recent_it_tenders")
 
 # Logarithms of the least and the greatest price that the catalogue can hold.
@@ -70,15 +68,17 @@ def classify_it_tenders(
     output_dir: str | None = None,
     *,
     split_date: date = DEFAULT_SPLIT_DATE,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Learn from coded tenders to recognise IT by name, and score all tenders not trained on."""
     lake = Lake(spark, input_dir, output_dir)
     label = F.when(is_coded("okpd2_codes"), is_it("okpd2_codes"))
-    tenders = hashed(lake.read_parallel(TENDERS), stems("tender_name")).withColumn("label", label)
+    tenders = lake.read_parallel(TENDERS).withColumn("label", label)
+    tenders = hashed(tenders, stems("tender_name"), fitting)
     is_example = (F.col("placement_date") < split_date).eqNullSafe(True) & is_coded("okpd2_codes")
 
     run = _TrainingRun(lake, "it_tenders")
-    model = fit_linear(LogisticRegression(maxIter=15), tenders.where(is_example))
+    model = fit_linear(LogisticRegression(), tenders.where(is_example), fitting)
     scored = run.save_and_score(model, tenders.where(~is_example))
     scores = scored.select("tender_id", label.alias("is_it"), _probability().alias("it_score"))
     result = materialize(scores).withColumn("predicted_it", F.col("it_score") >= 0.5)
@@ -95,19 +95,20 @@ def estimate_tender_price(
     output_dir: str | None = None,
     *,
     split_date: date = DEFAULT_SPLIT_DATE,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Learn typical prices from name, class, law and method, and estimate later tenders' prices."""
     lake = Lake(spark, input_dir, output_dir)
     facts = fact_tokens(
         law=F.col("law_id"), method=F.col("method_id"), product=product_class("okpd2_codes")
     )
-    tenders = hashed(lake.read_parallel(TENDERS), F.concat(stems("tender_name"), facts))
+    tenders = hashed(lake.read_parallel(TENDERS), F.concat(stems("tender_name"), facts), fitting)
     tenders = tenders.withColumn("label", F.log("price"))
     is_past = F.col("placement_date") < split_date
 
     run = _TrainingRun(lake, "tender_price")
     examples = tenders.where(is_past & (F.col("price") > 0))
-    model = fit_linear(LinearRegression(maxIter=20, solver="l-bfgs"), examples)
+    model = fit_linear(LinearRegression(solver="l-bfgs"), examples, fitting)
     scored = run.save_and_score(model, tenders.where(~is_past))
     lowest, highest = map(F.lit, _LOG_PRICE_RANGE)
     estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
@@ -124,6 +125,7 @@ def predict_cancellation(
     output_dir: str | None = None,
     *,
     split_date: date = DEFAULT_SPLIT_DATE,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Score how likely later tenders are to be cancelled, from what a notice shows when placed."""
     lake = Lake(spark, input_dir, output_dir)
@@ -138,10 +140,10 @@ def predict_cancellation(
     )
     stage_id, is_past = F.col("stage_id"), F.col("placement_date") < split_date
     label = F.when(stage_id.isin(*CLOSED_STAGE_IDS), stage_id == CANCELLED_ID)
-    tenders = hashed(lake.read_parallel(TENDERS), facts).withColumn("label", label)
+    tenders = hashed(lake.read_parallel(TENDERS), facts, fitting).withColumn("label", label)
 
     run = _TrainingRun(lake, "cancellation")
-    model = fit_linear(LogisticRegression(maxIter=15), tenders.where(is_past & label.isNotNull()))
+    model = fit_linear(LogisticRegression(), tenders.where(is_past & label.isNotNull()), fitting)
     scores = run.save_and_score(model, tenders.where(~is_past)).select(
         "tender_id", label.alias("was_cancelled"), _probability().alias("cancel_score")
     )
@@ -150,9 +152,9 @@ def predict_cancellation(
     return result
 
 
-def _buyer_histories(tenders: DataFrame, split_date: date) -> DataFrame:
+def _buyer_histories(tenders: DataFrame, split_date: date, quarters: int) -> DataFrame:
     """Each buyer as known at the split and at the starts of earlier quarters, and what followed."""
-    cuts = [F.add_months(F.lit(split_date), -3 * back) for back in range(_TRAINING_QUARTERS + 1)]
+    cuts = [F.add_months(F.lit(split_date), -3 * back) for back in range(quarters + 1)]
     placed, cut, is_it_tender = F.col("placement_date"), F.col("cut"), F.col("is_it")
     is_past = placed < cut
     is_recent = is_past & (placed >= F.add_months(cut, -6))
@@ -180,14 +182,21 @@ def predict_it_buyers(
     output_dir: str | None = None,
     *,
     split_date: date = DEFAULT_SPLIT_DATE,
+    fitting: Fitting = Fitting(),
+    training_quarters: int = 3,
 ) -> DataFrame:
-    """Score which known buyers will publish an IT tender in the quarter from `split_date` on."""
+    """Score which known buyers will publish an IT tender in the quarter from `split_date` on.
+
+    The examples are what buyers did in each of the `training_quarters` before the split. What is
+    known of a buyer always covers its whole history.
+    """
     lake = Lake(spark, input_dir, output_dir)
-    histories = materialize(_buyer_histories(lake.read_parallel(TENDERS), split_date))
+    tenders = lake.read_parallel(TENDERS)
+    histories = materialize(_buyer_histories(tenders, split_date, training_quarters))
     is_past = F.col("cut") < split_date
 
     run = _TrainingRun(lake, "it_buyers")
-    model = fit_linear(LogisticRegression(maxIter=10), histories.where(is_past), len(_BUYER_COUNTS))
+    model = fit_linear(LogisticRegression(), histories.where(is_past), fitting, len(_BUYER_COUNTS))
     result = run.save_and_score(model, histories.where(~is_past)).select(
         "customer_key",
         "past_tenders",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.text import distinct_words, has_words, stems
-from tenderlake.operators.learning import hashed
+from tenderlake.operators.learning import Fitting, hashed
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import TENDERS, TOPICS
@@ -26,7 +26,7 @@ def _weighted_stems(name: str) -> Column:
     return F.flatten(F.transform(stems(name), repeated))
 
 
-def _assign_topics(names: DataFrame, topic_count: int) -> DataFrame:
+def _assign_topics(names: DataFrame, topic_count: int, fitting: Fitting) -> DataFrame:
     """Add `topic_id`, by k-means on the TF-IDF directions of the hashed `counts`."""
     one_topic = names.withColumn("topic_id", F.lit(0))
     if names.isEmpty():
@@ -41,8 +41,8 @@ def _assign_topics(names: DataFrame, topic_count: int) -> DataFrame:
     clusters = min(topic_count, points.count())
     if clusters < 2:
         return one_topic
-    k_means = KMeans(k=clusters, predictionCol="topic_id", weightCol="weight", maxIter=8, seed=0)
-    return k_means.fit(points).transform(directions)
+    k_means = KMeans(k=clusters, predictionCol="topic_id", weightCol="weight", seed=0)
+    return fitting.run(k_means, points).transform(directions)
 
 
 def _describe_topics(assigned: DataFrame) -> DataFrame:
@@ -67,14 +67,19 @@ def _describe_topics(assigned: DataFrame) -> DataFrame:
 
 
 def cluster_tender_topics(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, topic_count: int = 20
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    topic_count: int = 20,
+    fitting: Fitting = Fitting(tolerance=0.02),
 ) -> DataFrame:
     """Give each named tender a topic, and write the topics' words and sizes to tender_topics."""
     lake = Lake(spark, input_dir, output_dir)
     named = lake.read_parallel(TENDERS).where(has_words(F.col("tender_name")))
-    counted = hashed(named, _weighted_stems("tender_name"), "counts")
+    counted = hashed(named, _weighted_stems("tender_name"), fitting, "counts")
     names = materialize(counted.select("tender_id", "tender_name", "counts"))
-    assigned = _assign_topics(names, topic_count)
+    assigned = _assign_topics(names, topic_count, fitting)
     assigned = materialize(assigned.select("tender_id", "tender_name", "topic_id"))
     # There are at most topic_count topics, so they are safe to broadcast.
     topics = F.broadcast(lake.replace(TOPICS, _describe_topics(assigned)))
