@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,13 +189,9 @@ def matching_phrases(text: Column, phrases: Sequence[str] = STANDING_PHRASES) ->
     return F.array_compact(F.array(*found))
 
 
-def _kinds(laws: Column, stages: Column) -> Column:
-    """Each combination of one of the laws and one of the stages, where '' stands for any."""
-
-    def of_law(law: Column) -> Column:
-        return F.transform(stages, lambda stage: F.concat(F.lit("\n"), law, F.lit("\n"), stage))
-
-    return F.array_distinct(F.flatten(F.transform(laws, of_law)))
+def _kind(law: Column | str, stage: Column | str) -> Column:
+    """An anchor for a law and a stage, where '' stands for any."""
+    return F.concat(F.lit("\n"), law, F.lit("\n"), stage)
 
 
 def match_text(
@@ -251,8 +248,11 @@ def match_searches(
     def listed(name: str) -> Column:
         return F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(anything))
 
-    admitted = _kinds(listed("laws"), listed("stages"))
-    own = _kinds(F.array("law", anything), F.array("stage", anything))
+    def under(law: Column) -> Column:
+        return F.transform(listed("stages"), lambda stage: _kind(law, stage))
+
+    admitted = F.array_distinct(F.flatten(F.transform(listed("laws"), under)))
+    own = F.array(*starmap(_kind, product(("law", anything), ("stage", anything))))
     described = with_method_and_category(tenders, dimensions)
     return match_text(described, valid, row_id, _passes_attributes(as_of), (admitted, own))
 

@@ -128,13 +128,20 @@ def broadcast_or_salted_join(
     return salted_join(rows, lookup, keys, how, spread_by=spread_by)
 
 
+def is_short(history: DataFrame) -> bool:
+    """Whether the planner, going by file sizes, counts a table as small. Nothing is read."""
+    threshold = history.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = history._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= threshold
+
+
 def narrowed(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """A long history cut down at the scan to a batch's keys, ahead of an aggregate or exact join.
 
-    If the batch is too large to broadcast, the history is returned whole.
+    If the history is still short, or the batch too large to broadcast, it is returned whole.
     """
     wanted = batch.select(*keys)
-    if not fits_broadcast(wanted):
+    if is_short(history) or not fits_broadcast(wanted):
         return history
     return history.join(F.broadcast(wanted), list(keys), "left_semi").select(history.columns)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.operators.keys import keep_last
-from tenderlake.operators.skew import narrowed
+from tenderlake.operators.skew import is_short, narrowed
 from tenderlake.sources import folders
 from tenderlake.sources.dimensions import Dimensions
 from tenderlake.sources.schemas import Table
@@ -106,8 +106,11 @@ class Lake:
         key = list(table.key)
         missing = table.conform(rows).dropDuplicates(key)
         if self.exists(table):
-            missing = folders.materialize(missing)
-            missing = missing.join(narrowed(self.read(table), missing, *key), key, "left_anti")
+            present = self.read(table)
+            if not is_short(present):
+                missing = folders.materialize(missing)
+                present = narrowed(present, missing, *key)
+            missing = missing.join(present, key, "left_anti")
         return self.insert(table, missing)
 
     def merge(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
