@@ -26,6 +26,10 @@ from tenderlake.streaming.runner import run_batches
 from tenderlake.vocabulary import DEFAULT_AS_OF, POLL_INTERVAL_HOURS
 
 
+def _set_aside_unusable(lake: Lake, batch: DataFrame) -> None:
+    lake.insert_missing(REJECTED_OBSERVATIONS, stages.unusable_observations(batch, lake.dimensions))
+
+
 def stream_stage_refresh(
     observations: DataFrame,
     input_dir: str,
@@ -53,6 +57,7 @@ def stream_stage_refresh(
     is_newer = F.struct("winner.fetched_at", "winner.observation_id") > held
 
     def refresh(batch: DataFrame) -> None:
+        _set_aside_unusable(lake, batch)
         polled = narrowed(watched, number_census(batch), "reg_number")
         updates = stages.stage_updates(polled, batch, lake.dimensions, as_of)
         updates = materialize(updates.select("tender_id", "winner"))
@@ -103,12 +108,7 @@ def stream_due_stage_refresh(
     lake = Lake(observations.sparkSession, input_dir, output_dir)
 
     def refresh(batch: DataFrame) -> None:
-        unusable = stages.unusable_observations(batch, lake.dimensions)
-        together(
-            lake.spark,
-            lambda: _follow(lake, batch),
-            lambda: lake.insert_missing(REJECTED_OBSERVATIONS, unusable),
-        )
+        together(lake.spark, lambda: _follow(lake, batch), lambda: _set_aside_unusable(lake, batch))
 
     run_batches(observations, lake, "due_stage_refresh", refresh, every if keep_running else None)
     tenders = lake.read(TENDERS).join(lake.read_or_empty(FOLLOWED_TENDERS), "tender_id", "left")

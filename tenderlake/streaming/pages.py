@@ -56,9 +56,11 @@ def _own_tenders(lake: Lake) -> DataFrame:
 def _affected_cards(lake: Lake, parsed: DataFrame, portal_url: str) -> DataFrame:
     """All cards ever seen of each `number` for which the batch brings a card or a detail page.
 
-    The batch's cards that no detail page can help come along, with a null `number`.
+    A card without a number goes by its URL instead, so that it too gets its detail page. The
+    batch's cards that lead to no such page come along, with a null `number`.
     """
-    number = F.when(wanted_detail_url().isNotNull(), first_number("reg_number"))
+    number = F.coalesce(first_number("reg_number"), "detail_url")
+    number = F.when(wanted_detail_url().isNotNull(), number)
     cards = materialize(extraction.explode_cards(parsed, portal_url).withColumn("number", number))
     details = extraction.field_columns(parsed)
     # Both are kept, since either may wait for the other without limit.
@@ -108,7 +110,7 @@ def _load(lake: Lake, parsed: DataFrame, portal_url: str, as_of: datetime | Colu
     urls = cards.select(F.col("detail_url").alias("url"))
     details = narrowed(lake.read(SEEN_DETAILS), urls, "url")
     records = materialize(clean_records(join_details(cards, details), lake.dimensions, as_of))
-    loadable = records.where(F.col("number").isNotNull())
+    loadable = records.where(F.col("number") == F.col("reg_number"))
     together(lake.spark, lambda: _revise(lake, loadable), lambda: _quarantine(lake, records))
     return loadable.select("reg_number")
 

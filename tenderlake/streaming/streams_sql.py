@@ -50,14 +50,14 @@ FROM portal_pages GROUP BY ALL
 
 STREAM_DUE_STAGE_REFRESH = f"""
 WITH counting AS (
-    SELECT tender_id, observation_id, fetched_at,
-        if(o.stage_id IN (1, 5) AND epoch_us(fetched_at) > epoch_us((placed + 60)::TIMESTAMP),
+    SELECT tender_id, observation_id, o.fetched_at AS seen_at,
+        if(o.stage_id IN (1, 5) AND epoch_us(seen_at) > epoch_us((placed + 60)::TIMESTAMP),
             3, o.stage_id) AS seen_stage_id,
-        row_number() OVER (PARTITION BY tender_id ORDER BY fetched_at, observation_id) AS place
+        row_number() OVER (PARTITION BY tender_id ORDER BY o.fetched_at, observation_id) AS place
     FROM tenders t JOIN federal_laws l USING (law_id) JOIN {USABLE_OBSERVATIONS} o
         ON o.reg_number = t.reg_number AND o.law = l.law AND placed >= placement_date
-    WHERE t.stage_id IN (1, 5) AND end_date <= {_FETCH_DAY}
-        AND (stage_observed_at IS NULL OR stage_observed_at < fetched_at)
+    WHERE t.stage_id IN (1, 5) AND end_date <= {utc_date("seen_at")}
+        AND (stage_observed_at IS NULL OR stage_observed_at < seen_at)
 ),
 deciding AS (
     SELECT * FROM counting WINDOW own AS (PARTITION BY tender_id)
@@ -65,6 +65,6 @@ deciding AS (
         min(if(seen_stage_id IN (1, 5), NULL, place)) OVER own, max(place) OVER own)
 )
 SELECT tender_id, t.stage_id AS old_stage_id, coalesce(seen_stage_id, t.stage_id) AS stage_id,
-    coalesce(fetched_at, t.stage_observed_at) AS stage_observed_at, observation_id
+    coalesce(seen_at, t.stage_observed_at) AS stage_observed_at, observation_id
 FROM tenders t LEFT JOIN deciding USING (tender_id)
 """
