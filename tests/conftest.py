@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
+            # Checksum files would double the number of small files that the tests write.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # Thousands of tiny jobs are over before the optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
