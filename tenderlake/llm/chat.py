@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tenderlake.operators.skew import broadcast_or_salted_join, fits_broadcast
+from tenderlake.sources.folders import materialize
+
 # Each stretch of this many turns goes to a task of its own, so that no conversation is too long.
 TURNS_PER_STRETCH = 1_024
 
@@ -41,6 +44,7 @@ _FORMATTED = pa.schema(
         "message_id": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
+        "is_whole": pa.bool_(),
     }
 )
 _DIGESTS = pa.schema(
@@ -133,8 +137,8 @@ def _fold(events: Iterable[tuple]) -> tuple[str, str] | None:
 def _render(
     events: Iterable[tuple], template: Template, trained_role: str, row_chars: int
 ) -> Iterator[dict]:
-    """The rows for one stretch of a conversation."""
-    row, pieces, length = None, [], 0
+    """The rows for one stretch of a conversation. Here `is_whole` speaks of the stretch only."""
+    row, pieces, length, is_whole = None, [], 0, True
     for (conv_id, turn, message_id), own in groupby(events, itemgetter(0, 2, 3)):
         if not (message := _fold(own)):
             continue
@@ -146,10 +150,10 @@ def _render(
         pieces += opening, body, closing
         length = start + len(body) + len(closing)
         if length >= row_chars:
-            yield row | {"text": "".join(pieces)}
-            row, pieces, length = None, [], 0
+            yield row | {"text": "".join(pieces), "is_whole": False}
+            row, pieces, length, is_whole = None, [], 0, False
     if row:
-        yield row | {"text": "".join(pieces)}
+        yield row | {"text": "".join(pieces), "is_whole": is_whole}
 
 
 def _format(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
@@ -158,16 +162,44 @@ def _format(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordB
     return _batches(rows, _FORMATTED)
 
 
+def _mark_continued(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Clear `is_whole` in the rows of conversations that have several stretches."""
+    # Wrapped in an array, a null id joins like any other.
+    conversation = F.array("conv_id").alias("conversation")
+    stretch = F.coalesce("stretch", F.lit(2**63 - 1))
+    continued = materialize(
+        log.groupBy("conv_id")
+        .agg((F.min(stretch) < F.max(stretch)).alias("continues"))
+        .where("continues")
+        .select(conversation, "continues")
+    )
+    if continued.isEmpty():
+        return rows
+    marked = broadcast_or_salted_join(
+        rows.select("*", conversation), continued, ["conversation"], "left", spread_by=["turn"]
+    )
+    is_whole = F.col("is_whole") & F.col("continues").isNull()
+    return marked.withColumn("is_whole", is_whole).select(rows.columns)
+
+
 def as_events(turns: DataFrame) -> DataFrame:
     """A table of finished turns (`conv_id`, `turn`, `role`, `text`) as a log with one event each.
 
     Every row is a message, repeated rows too. Rows of one turn are ordered by role, then by text,
-    with null as empty.
+    with null as empty. Only such rows are shuffled, unless there are too many to broadcast.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     place = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy(role, text))
-    event = {"message_id": place, "seq": F.lit(0), "kind": F.lit("message")}
-    return turns.select("conv_id", "turn", "role", "text").withColumns(event)
+    event = {"message_id": F.lit(1), "seq": F.lit(0), "kind": F.lit("message")}
+    log = turns.select("conv_id", "turn", "role", "text").withColumns(event)
+    turn_hash = F.xxhash64("conv_id", "turn")
+    shared = materialize(log.groupBy(turn_hash.alias("shared")).count().where("count > 1"))
+    if not fits_broadcast(shared):
+        return log.withColumn("message_id", place)
+    alone, tied = (
+        log.join(F.broadcast(shared), turn_hash == F.col("shared"), how) for how in ("anti", "semi")
+    )
+    return alone.union(tied.withColumn("message_id", place))
 
 
 def format_conversations(
@@ -182,7 +214,8 @@ def format_conversations(
     The spans, in code points from 0 with the end excluded, cover the texts of `trained_role` and
     nothing else. A conversation continues in a further row with each stretch of turns, null turns
     being the last, and after `row_chars`. Rows are ordered by the `turn` and `message_id` of their
-    first message, nulls last. No message is ever divided.
+    first message, nulls last. No message is ever divided. A row `is_whole` if its conversation
+    lies in one stretch and stays under `row_chars`, and so has no other row.
 
     An event that is delivered twice counts once. Events with the same `seq` are ordered by kind,
     role and text, and those of an unknown or null kind are ignored. A null id, turn or `seq` is a
@@ -195,11 +228,12 @@ def format_conversations(
     stretch = F.floor(F.col("turn") / turns_per_stretch).alias("stretch")
     log = events.select(numbers[0], stretch, *numbers[1:], *strings)
     render = partial(_format, template=template, trained_role=trained_role, row_chars=row_chars)
-    return (
+    rows = (
         log.repartition("conv_id", "stretch")
         .sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
         .mapInArrow(render, from_arrow_schema(_FORMATTED))
     )
+    return _mark_continued(rows, log)
 
 
 def _digest(conv_id: int, rows: Iterable[tuple], template: Template) -> dict:
@@ -223,17 +257,21 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
 
     `n_turns` and `turns_sha256` cover role, line feed, text and line feed of every turn.
     `loss_chars` and `loss_sha256` cover the unescaped text under the loss spans. `formatted_chars`
-    is the length of the output. A hash needs its input in order, so a conversation's rows stream
-    through one task, one at a time.
+    is the length of the output. A row that `is_whole` is read where it lies. A hash needs its input
+    in order, so the rows of any other conversation stream through one task, one at a time.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(_rows(batches), itemgetter(0))
         return _batches((_digest(*one, template) for one in conversations), _DIGESTS)
 
-    return (
-        formatted.repartition("conv_id")
+    def read(rows: DataFrame) -> DataFrame:
+        texts = rows.select("conv_id", "text", "loss_spans")
+        return texts.mapInArrow(digest, from_arrow_schema(_DIGESTS))
+
+    gathered = (
+        formatted.where("NOT is_whole")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), F.asc_nulls_last("message_id"))
-        .select("conv_id", "text", "loss_spans")
-        .mapInArrow(digest, from_arrow_schema(_DIGESTS))
     )
+    return read(formatted.where("is_whole")).union(read(gathered))

@@ -109,6 +109,21 @@ def test_a_long_conversation_with_ties_and_nulls_continues_in_further_rows(table
     assert_same(read_back(formatted).drop("formatted_chars"), digests_of(rows + rows[:20]))
 
 
+@pytest.mark.parametrize("conditions", ["harsh", "no_broadcasts"])
+def test_only_a_conversation_in_one_row_is_whole(table, request, conditions):
+    request.getfixturevalue(conditions)
+    turns = {1: [0, 1, 1], 2: [8, 9], 3: [None], 4: [7, 8], 5: [0, None], None: [0, 8], 6: range(8)}
+    rows = [
+        {"conv_id": conv_id, "turn": turn, "role": "assistant", "text": f"answer {9 - place}"}
+        for conv_id, own in turns.items()
+        for place, turn in enumerate(own)
+    ]
+    log = as_events(table(rows, "turns", EVENTS))
+    formatted = format_conversations(log, turns_per_stretch=8, row_chars=200)
+    assert sorted(row.conv_id for row in formatted.where("is_whole").collect()) == [1, 2, 3]
+    assert_same(read_back(formatted).drop("formatted_chars"), digests_of(rows))
+
+
 def test_round_trip_on_the_sample(spark, sample):
     log = as_events(spark.read.parquet(f"{sample.path}/conversations.parquet"))
     result = read_back(format_conversations(log)).drop("formatted_chars")
