@@ -13,12 +13,14 @@ from itertools import product, starmap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.functions.aggregates import money_total
 from tenderlake.functions.classifier import is_it
 from tenderlake.functions.dates import day_of, instant, utc_date
 from tenderlake.functions.fields import fold_stage_alias
 from tenderlake.functions.text import has_phrase, has_stems, searchable, stems, strip
 from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.sources.dimensions import Dimensions
+from tenderlake.sources.folders import materialize
 from tenderlake.sources.schemas import LAWS, SEARCHES, STAGES
 from tenderlake.vocabulary import METHOD_FAMILIES, STANDING_PHRASES
 
@@ -257,6 +259,42 @@ def match_searches(
     return match_text(described, valid, row_id, _passes_attributes(as_of), (admitted, own))
 
 
+def _price_band(name: str) -> Column:
+    """How often a price can be halved; null for null. A higher band holds only higher prices."""
+    return F.when(F.col(name).isNotNull(), F.floor(F.log2(F.greatest(name, F.lit(1)))))
+
+
+def total_hits(tenders: DataFrame, filed: DataFrame, as_of: datetime) -> DataFrame:
+    """The `hit_count` and `total_price` of searches that are filed by `law` and `stage`.
+
+    Tenders are first summed by law, stage, dates and price band, and a search adds up the sums of
+    the bands between its bounds. It meets single tenders only in the bands that hold a bound.
+    """
+    kind, band = ["law", "stage"], F.col("band")
+    dates = ["placement_date", "end_date"]
+    lowest, highest = _price_band("min_price"), _price_band("max_price")
+    banded = tenders.withColumns({"band": _price_band("price"), "tenders": F.lit(1)})
+
+    sums = materialize(
+        banded.groupBy(*kind, *dates, "band").agg(
+            F.count("*").alias("tenders"), F.sum("price").alias("price")
+        )
+    )
+    inside = broadcast_or_salted_join(sums, filed, kind, spread_by=dates).where(
+        (lowest.isNull() | (band > lowest)) & (highest.isNull() | (band < highest))
+    )
+    edges = filed.withColumn("band", F.explode(F.array_distinct(F.array(lowest, highest))))
+    at_edges = broadcast_or_salted_join(banded, edges, [*kind, "band"], spread_by=["tender_id"])
+    columns = ["search_id", "tenders", "price", passes_dates(as_of).alias("is_in_time")]
+    return (
+        inside.select(columns)
+        .union(at_edges.where(passes_price()).select(columns))
+        .where("is_in_time")
+        .groupBy("search_id")
+        .agg(F.sum("tenders").alias("hit_count"), money_total("price").alias("total_price"))
+    )
+
+
 def filter_tenders(
     tenders: DataFrame, request: SearchRequest, dimensions: Dimensions, as_of: datetime
 ) -> DataFrame:

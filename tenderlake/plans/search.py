@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.functions.aggregates import money_total
 from tenderlake.functions.classifier import is_coded, is_it
 from tenderlake.functions.dates import month_label
 from tenderlake.functions.text import distinct_words, or_unknown, searchable
@@ -15,7 +14,6 @@ from tenderlake.operators import attachments, office, search
 from tenderlake.operators.attachments import LINK_KEY
 from tenderlake.operators.morphology import match_word_forms
 from tenderlake.operators.search import SearchRequest
-from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import (
@@ -142,12 +140,7 @@ def search_by_attributes(
     )
     tenders = lake.read_parallel(TENDERS).where(search.within_any_dates(filed, as_of))
     tenders = search.with_labels(tenders, dimensions).fillna("", ["law", "stage"])
-    totals = (
-        broadcast_or_salted_join(tenders, filed, ["law", "stage"], spread_by=["tender_id"])
-        .where(search.passes_dates(as_of) & search.passes_price())
-        .groupBy("search_id")
-        .agg(F.count("*").alias("hit_count"), money_total("price").alias("total_price"))
-    )
+    totals = search.total_hits(tenders, filed, as_of)
     return prepared.select("search_id", "is_valid").join(totals, "search_id", "left").fillna(0)
 
 
