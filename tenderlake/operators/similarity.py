@@ -1,10 +1,16 @@
 """The most similar name by shared words (Jaccard), found exactly without comparing all pairs.
 
+Names with equal words are settled first, by a plain join, and only the others are searched for.
+
 With each name's words sorted rarest first, two similar names have their first two common words
 near the front of both. Names meet only on such a pair of words (Wang, Li and Feng, "Can we beat
 the prefix filtering?", 2012). From there on, similarity depends only on the names' sizes and on
 their remaining words, so names that agree in these are compared once, as one. That collapses
 the masses of names which differ only in a town or a brand.
+
+Pairs of words fill up as the catalogue grows. Once a name would meet more others than there are
+subsets of its remaining words to share, it is spelled out into these subsets, and names that are
+both spelled out meet only on an equal one. Its work then depends on its length alone.
 """
 
 from fractions import Fraction
@@ -19,13 +25,18 @@ from tenderlake.sources.folders import materialize
 # A name with more words than this has too many pairs of them, and meets others on single words.
 _MOST_WORDS_FOR_PAIRS = 24
 
+# A signature with more subsets than this is never spelled out, but compared word by word.
+_MOST_SUBSETS = 16_384
+
 
 def _both_sides(probes: DataFrame, pool: DataFrame) -> DataFrame:
-    """All names. A probe keeps its owner only if that has rows in the pool, which is rare."""
-    pool_owners = pool.select("owner", F.col("owner").alias("barred")).distinct()
-    probes = salted_join(probes, pool_owners, ["owner"], "left", spread_by=["id"])
-    pool = pool.select("id", "owner", "words", F.lit(False).alias("is_probe"))
-    return pool.union(probes.select("id", "barred", "words", F.lit(True)))
+    """All names. One keeps its owner only if that has rows on both sides, which is rare."""
+    shared = materialize(probes.select("owner").intersect(pool.select("owner")))
+    names = pool.select("id", "owner", "words", F.lit(False).alias("is_probe"))
+    names = names.union(probes.select("id", "owner", "words", F.lit(True)))
+    barred = shared.withColumn("barred", F.col("owner"))
+    names = broadcast_or_salted_join(names, barred, ["owner"], "left", spread_by=["id"])
+    return names.selectExpr("id", "barred AS owner", "words", "is_probe")
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
@@ -42,12 +53,35 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     )
 
 
+def _id_of_another_owner() -> Column:
+    """The id of the `least` or else the `greatest` pool row, unless both are the probe's own."""
+    owner, rows = F.col("owner"), (F.col("least"), F.col("greatest"))
+    return F.coalesce(*(F.when(row.owner == owner, None).otherwise(row.id) for row in rows))
+
+
+def _with_twins(probes: DataFrame, pool: DataFrame) -> DataFrame:
+    """Add the `match_id` of a pool row of another owner with the very same words, if any."""
+    wording, row = F.xxhash64("size", "words").alias("wording"), F.struct("owner", "id")
+    twins = materialize(
+        pool.where(F.size("words") == F.col("size"))
+        .groupBy(wording)
+        .agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
+    )
+    return broadcast_or_salted_join(
+        probes.select("*", wording), twins, ["wording"], "left", spread_by=["id"]
+    ).select(*probes.columns, _id_of_another_owner().alias("match_id"))
+
+
+def _needed(threshold: Fraction) -> Column:
+    """How many of its words a name must share with a similar one."""
+    return F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
+
+
 def _signatures(
     names: DataFrame, threshold: Fraction, by_pairs: Column, by_singles: Column
 ) -> DataFrame:
     """One row per way to meet: a `key` of `met` words, and the `rest` of the words after them."""
-    needed = F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
-    spare, first, last = F.size("words") - needed, F.col("first"), F.col("last")
+    spare, first, last = F.size("words") - _needed(threshold), F.col("first"), F.col("last")
     reach = F.least(spare + 1, F.size("words") - 1)
     seconds = F.when(by_pairs & (first < reach), F.sequence(first + 1, reach)).otherwise(F.array())
     lasts = F.when(by_singles, F.array_append(seconds, first)).otherwise(seconds)
@@ -82,11 +116,84 @@ def _offers(pool: DataFrame, threshold: Fraction) -> DataFrame:
     by_singles = (size <= int(tiny / threshold)) | (size > int(_MOST_WORDS_FOR_PAIRS * threshold))
     return (
         _signatures(pool, threshold, by_pairs, by_singles)
-        .groupBy("key", F.col("rest").alias("their_rest"), size.alias("their_size"))
+        .groupBy("key", "met", "rest", "size")
         .agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
     )
 
 
+def _with_crowding(signatures: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+    """The signatures that meet any others. One `is_crowded` if they outnumber its subsets."""
+    words = F.size("rest")
+    spare = words + F.col("met") - _needed(threshold)
+    # The ways to leave out at most `spare` words: a sum of binomials, by Horner's rule.
+    subsets = F.aggregate(
+        F.when(spare > 0, F.sequence(spare, F.lit(1))).otherwise(F.array()),
+        F.lit(1.0),
+        lambda ways, left_out: 1 + ways * (words - left_out + 1) / left_out,
+    )
+    partners = materialize(others.groupBy("key").count())
+    return (
+        broadcast_or_salted_join(signatures, partners, ["key"], spread_by=["rest", "size"])
+        .withColumn("is_crowded", subsets <= F.least("count", F.lit(_MOST_SUBSETS)))
+        .drop("count")
+    )
+
+
+def _spelled_out(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The crowded signatures, once for each large enough subset of `rest`, which joins the key."""
+    fewest = _needed(threshold) - F.col("met")
+
+    def also_without(subsets: Column, word: Column) -> Column:
+        roomy = F.filter(subsets, lambda subset: F.size(subset) > fewest)
+        return F.concat(subsets, F.transform(roomy, lambda subset: F.array_remove(subset, word)))
+
+    parts = {
+        "key": F.xxhash64("key", F.size("subset"), "subset"),
+        "met": F.col("met") + F.size("subset"),
+        "rest": F.array().cast("array<bigint>"),
+    }
+    return (
+        signatures.where("is_crowded")
+        .withColumn("subset", F.explode(F.aggregate("rest", F.array("rest"), also_without)))
+        .withColumns(parts)
+        .drop("subset")
+    )
+
+
+def _meetings(questions: DataFrame, offers: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each distinct question beside the offers that it has to be compared with."""
+    asked = questions.select("question", "key", "met", "rest", "size", "owner").distinct()
+    asked, offered = materialize(asked), materialize(offers)
+    questions = materialize(_with_crowding(asked, offered, threshold))
+    offers = materialize(_with_crowding(offered, asked, threshold))
+    # Of the offers that hold a subset and are open to every probe, only the shortest can win.
+    rivals = F.when(F.col("least.owner").isNotNull(), F.col("size"))
+    spelled_offers = (
+        _spelled_out(offers, threshold)
+        .groupBy("key", "met", "rest", "is_crowded", rivals)
+        .agg(
+            F.min("size").alias("size"),
+            F.min(F.struct("size", "least"))["least"].alias("least"),
+            F.max(F.struct(-F.col("size"), "greatest"))["greatest"].alias("greatest"),
+        )
+    )
+    # A question that is not crowded meets all offers of its key. A crowded one meets the crowded
+    # offers on subsets, and the others under a second key.
+    second_key = F.xxhash64("key")
+    left = (
+        questions.where("NOT is_crowded")
+        .union(questions.where("is_crowded").withColumn("key", second_key))
+        .union(_spelled_out(questions, threshold))
+        .drop("is_crowded")
+    )
+    right = (
+        offers.union(offers.where("NOT is_crowded").withColumn("key", second_key))
+        .union(spelled_offers.select(offers.columns))
+        .selectExpr("key", "rest AS their_rest", "size AS their_size", "least", "greatest")
+    )
+    return tiled_join(materialize(left), materialize(right), ["key"])
+
+
 def _answers(questions: DataFrame, offers: DataFrame, threshold: Fraction) -> DataFrame:
     """Each distinct question with every offer of another owner that reaches the threshold."""
 
@@ -94,19 +201,12 @@ def _answers(questions: DataFrame, offers: DataFrame, threshold: Fraction) -> Da
         shared = F.col("met") + shared_rest
         return shared / (F.col("size") + F.col("their_size") - shared)
 
-    def unless_own(row: Column) -> Column:
-        return F.when(~row.owner.eqNullSafe(F.col("owner")), row.id)
-
     at_best = similarity(F.least(F.size("rest"), F.size("their_rest")))
     exact = similarity(F.size(F.array_intersect("rest", "their_rest"))).alias("similarity")
-    match_id = F.coalesce(unless_own(F.col("least")), unless_own(F.col("greatest")))
-    distinct = questions.select("question", "key", "met", "rest", "size", "owner").distinct()
-    distinct = materialize(distinct)
-    offers = materialize(offers.join(distinct.select("key").distinct(), "key", "left_semi"))
     return (
-        tiled_join(distinct, offers, ["key"])
+        _meetings(questions, offers, threshold)
         .where(at_best >= float(threshold))
-        .select("question", exact, match_id.alias("match_id"))
+        .select("question", exact, _id_of_another_owner().alias("match_id"))
         .where((F.col("similarity") >= float(threshold)) & F.col("match_id").isNotNull())
     )
 
@@ -118,10 +218,14 @@ def best_matches(probes: DataFrame, pool: DataFrame, threshold: Fraction) -> Dat
     `similarity`.
     """
     names = materialize(_rarest_first(_both_sides(probes, pool)))
-    questions = _questions(names.where(F.col("is_probe")), threshold)
-    offers = _offers(names.where(~F.col("is_probe")), threshold)
+    pool = names.where("NOT is_probe")
+    probes = materialize(_with_twins(names.where("is_probe"), pool))
+    settled = probes.where("match_id IS NOT NULL").select("id", "match_id", F.lit(1.0))
+    questions = _questions(probes.where("match_id IS NULL"), threshold)
+    offers = _offers(pool, threshold)
     best_first = [-F.col("similarity"), "match_id"]
     answered = keep_first(_answers(questions, offers, threshold), ["question"], best_first)
     asked = questions.select("id", "question")
     candidates = salted_join(asked, answered, ["question"], spread_by=["id"])
-    return keep_first(candidates.drop("question"), ["id"], best_first)
+    found = keep_first(candidates.drop("question"), ["id"], best_first)
+    return found.select("id", "match_id", "similarity").union(settled)

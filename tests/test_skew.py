@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tenderlake.operators import digests, sequences, skew
+from tenderlake.operators import digests, sequences, similarity, skew
 from tenderlake.operators.components import connected_components, describe_components
 from tenderlake.operators.keys import with_new_ids
 from tenderlake.operators.similarity import best_matches
@@ -116,3 +116,25 @@ def test_best_matches_are_exact_for_names_of_any_length(spark, threshold):
     for row in found:
         true_similarity = best_similarities([probes[row.id]], [pool[row.match_id]], threshold)
         assert true_similarity == {row.id: row.similarity}
+
+
+def test_comparisons_grow_no_faster_than_names_from_one_vocabulary(spark, monkeypatch):
+    make, threshold, comparisons = random.Random(0), Fraction(3, 5), []
+
+    def counted_join(*sides):
+        pairs = skew.tiled_join(*sides)
+        comparisons.append(pairs.count())
+        return pairs
+
+    def names(count, owner):
+        vocabulary = [f"w{word}" for word in range(18)]
+        return [(key, owner, make.sample(vocabulary, make.randint(5, 7))) for key in range(count)]
+
+    monkeypatch.setattr(similarity, "tiled_join", counted_join)
+    for count in (6_000, 1_000):
+        sides = names(count // 2, "asking"), names(count, "offering")
+        schema = "id long, owner string, words array<string>"
+        with settings(spark, {skew.HOT_KEY_SETTING: str(skew.DEFAULT_HOT_KEY_ROWS)}):
+            found = best_matches(*(spark.createDataFrame(one, schema) for one in sides), threshold)
+    assert comparisons[0] < 7 * comparisons[1]
+    assert dict(found.select("id", "similarity").collect()) == best_similarities(*sides, threshold)
