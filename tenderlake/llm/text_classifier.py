@@ -3,7 +3,8 @@
 The model is a logistic regression on the shape of the text, such as its shares of capitals, of
 each punctuation mark and of repeated words, and on its strongest *marker*. A marker is a word, or
 the beginning of one, that the examples show almost only in bad documents. A single insult thus
-counts as much in a long text as in a short one.
+counts as much in a long text as in a short one. Words that are too rare to be sure markers are
+*hints*, which count only in company: one may be there by chance, but hardly three in the same text.
 """
 
 import heapq
@@ -20,13 +21,19 @@ from pyspark.sql import functions as F
 
 from tenderlake.sources.folders import materialize, scratch_scope
 
+LogOdds = dict[bytes, float]
+
 MAX_EXAMPLES = 20_000
 MAX_MARKERS = 100_000
 
 # One term in a thousand is expected to be a marker, and this share of its documents to be bad.
 _MARKER_PRIOR = math.log(0.001)
 _MARKER_PRECISION = 0.97
-_CERTAIN_LOG_ODDS = 6
+
+# The log-odds between which a text's strongest marker, and its second and third strongest hints,
+# go from counting nothing to counting fully.
+_NO_LOG_ODDS, _FULL_LOG_ODDS = np.array([0, -4, -4]), np.array([6, 2, 2])
+_RANKS = len(_NO_LOG_ODDS)
 
 _RIDGE = 0.02
 _SKETCH_SIZE = 16
@@ -50,29 +57,32 @@ def _terms(distinct_words: set[bytes]) -> set[bytes]:
     return distinct_words.union(map(_STEM, distinct_words))
 
 
-def _describe(text: bytes, markers: dict[bytes, float]) -> np.ndarray:
-    """The log-odds of the text's strongest marker, and then its shape."""
+def _describe(text: bytes, markers: LogOdds, hints: LogOdds) -> np.ndarray:
+    """The log-odds of the text's strongest marker and of the next hints, and then its shape."""
     words = _words(text)
     distinct, count = set(words), len(words) or 1
     strongest = max(map(markers.get, markers.keys() & _terms(distinct)), default=-math.inf)
+    hinted = [*map(hints.get, hints.keys() & distinct), *[-math.inf] * _RANKS]
+    runners_up = heapq.nlargest(_RANKS, hinted)[1:]
     kinds = np.frombuffer(text.translate(_KIND_OF_BYTE), np.uint8)
     shares = np.bincount(kinds, minlength=len(_KINDS) + 1) / (len(text) or 1)
     stutter = sum(map(operator.eq, words, words[1:])) / count
     wording = [stutter, len(distinct) / count, count**-0.5, math.log1p(len(text) / count)]
-    return np.concatenate([[strongest], wording, np.sqrt(shares)])
+    return np.concatenate([[strongest], runners_up, wording, np.sqrt(shares)])
 
 
 def _features(descriptions: np.ndarray) -> np.ndarray:
-    strength = np.clip(descriptions[:, 0] / _CERTAIN_LOG_ODDS, 0, 1)
-    return np.column_stack([np.ones(len(descriptions)), strength, descriptions[:, 1:]])
+    log_odds, shape = np.hsplit(descriptions, [_RANKS])
+    strengths = np.clip((log_odds - _NO_LOG_ODDS) / (_FULL_LOG_ODDS - _NO_LOG_ODDS), 0, 1)
+    return np.column_stack([np.ones(len(descriptions)), strengths, shape])
 
 
-def _descriptions(texts: pa.Array, markers: dict[bytes, float]) -> np.ndarray:
-    return _as_matrix([_describe(text.as_py() or b"", markers) for text in texts])
+def _descriptions(texts: pa.Array, markers: LogOdds, hints: LogOdds) -> np.ndarray:
+    return _as_matrix([_describe(text.as_py() or b"", markers, hints) for text in texts])
 
 
 def _as_matrix(descriptions: list) -> np.ndarray:
-    return np.array(descriptions).reshape(-1, len(_describe(b"", {})))
+    return np.array(descriptions).reshape(-1, len(_describe(b"", {}, {})))
 
 
 def _regress(features: np.ndarray, is_good: np.ndarray, offset: float) -> np.ndarray:
@@ -99,18 +109,19 @@ def _regress(features: np.ndarray, is_good: np.ndarray, offset: float) -> np.nda
 class TextClassifier:
     """A fitted model. `good_rate` is the smoothed share of good documents among its examples."""
 
-    markers: dict[bytes, float]
+    markers: LogOdds
+    hints: LogOdds
     weights: np.ndarray
     good_rate: float
 
     def evidence(self, spark: SparkSession, text: Column) -> Column:
         """The log of how much likelier the whole text is from a good document than a bad one."""
-        shared = spark.sparkContext.broadcast((self.markers, self.weights))
+        shared = spark.sparkContext.broadcast((self.markers, self.hints, self.weights))
 
         @F.arrow_udf("double")
         def weigh_text(texts: pa.Array) -> pa.Array:
-            markers, weights = shared.value
-            return pa.array((_features(_descriptions(texts, markers)) * weights).sum(axis=1))
+            markers, hints, weights = shared.value
+            return pa.array((_features(_descriptions(texts, markers, hints)) * weights).sum(axis=1))
 
         return weigh_text(text.cast("binary"))
 
@@ -153,8 +164,10 @@ def _independent(examples: DataFrame) -> DataFrame:
     return examples.where(f"doc_id NOT IN ({', '.join(repeats)})") if repeats else examples
 
 
-def _find_markers(examples: DataFrame, if_good: float, if_bad: float, most: int) -> dict:
-    """The log-odds of the terms that are likely markers, or would be but for one good example."""
+def _find_markers(
+    examples: DataFrame, if_good: float, if_bad: float, most: int
+) -> tuple[LogOdds, LogOdds]:
+    """The terms that count as markers and those that do as hints, or would but for one example."""
 
     @F.arrow_udf("array<binary>")
     def terms(texts: pa.Array) -> pa.Array:
@@ -168,10 +181,12 @@ def _find_markers(examples: DataFrame, if_good: float, if_bad: float, most: int)
         examples.select("good", F.explode_outer(terms("text")).alias("term"))
         .groupBy("term")
         .agg(log_odds.alias("log_odds"), at_best.alias("at_best"))
-        .where("at_best > 0")
+        .where(F.col("at_best") > int(_NO_LOG_ODDS.min()))
         .orderBy(F.desc("log_odds"), "term")
     )
-    return {bytes(row.term): row.log_odds for row in ranked.take(most) if row.term}
+    hints = [row for row in ranked.take(most) if row.term]
+    markers = [row for row in hints if row.at_best > 0]
+    return tuple({bytes(row.term): row.log_odds for row in rows} for rows in (markers, hints))
 
 
 def fit_classifier(
@@ -183,7 +198,7 @@ def fit_classifier(
     """Learn from the documents that `labels`, a table of `doc_id` and boolean `good`, names.
 
     Fitting uses a fixed sample of at most `max_examples` of them, in which near copies count once,
-    and keeps the `max_markers` strongest markers. Labels with a null or for an unknown id are
+    and keeps the `max_markers` strongest terms. Labels with a null or for an unknown id are
     ignored. An id with conflicting labels is bad, and one with several texts stands for the
     greatest. Unless there are both good and bad examples, no text is evidence of anything.
     """
@@ -193,21 +208,21 @@ def fit_classifier(
         # Smoothed so that, without any examples, documents get the benefit of the doubt.
         good_rate = (good + 2) / (total + 3)
         if good in (0, total):
-            return TextClassifier({}, np.zeros(_features(_as_matrix([])).shape[1]), good_rate)
+            return TextClassifier({}, {}, np.zeros(_features(_as_matrix([])).shape[1]), good_rate)
 
         precision = max(_MARKER_PRECISION, 1 - good_rate / 2)
         if_good = math.log((1 - precision) / good_rate)
         if_bad = math.log(precision / (1 - good_rate))
         examples = _independent(examples)
-        markers = _find_markers(examples, if_good, if_bad, max_markers)
+        markers, hints = _find_markers(examples, if_good, if_bad, max_markers)
 
         @F.arrow_udf("array<double>")
         def describe(texts: pa.Array) -> pa.Array:
-            return pa.array(list(_descriptions(texts, markers)), pa.list_(pa.float64()))
+            return pa.array(list(_descriptions(texts, markers, hints)), pa.list_(pa.float64()))
 
         rows = sorted(examples.select("doc_id", "good", describe("text")).collect())
     _, is_good, descriptions = map(np.array, zip(*rows))
     # An example must not count towards its own markers, or the fit would trust them too much.
-    descriptions[:, 0] -= np.where(is_good, if_good, if_bad)
+    descriptions[:, :_RANKS] -= np.where(is_good, if_good, if_bad)[:, None]
     weights = _regress(_features(descriptions), is_good, math.log(good_rate / (1 - good_rate)))
-    return TextClassifier(markers, weights, good_rate)
+    return TextClassifier(markers, hints, weights, good_rate)

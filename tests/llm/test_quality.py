@@ -43,7 +43,7 @@ def test_held_out_documents(spark, table):
         held_out = [key for key in labels if key % 3 == 0 and labels[key] == (quality, toxic)]
         return np.mean([kept[key] for key in held_out])
 
-    assert share_kept(quality=1, toxic=0) > 0.97
+    assert share_kept(quality=1, toxic=0) > 0.995
     assert share_kept(quality=0, toxic=0) < 0.1
     assert share_kept(quality=1, toxic=1) < 0.1
 
@@ -56,6 +56,21 @@ def test_near_copies_of_a_bad_document_make_no_markers(table):
     assert list(fit_classifier(table(rows), table(labels, "labels", LABELS)).markers) == [b"ugh"]
 
 
+def test_rare_markers_count_together_but_not_alone(table):
+    # Made-up insults, each in too few examples to be a sure marker.
+    def text(number, insults):
+        rare = [f"{(number + 7 * step) % 40}ugh" for step in range(insults)]
+        harmless = [f"{(number + 7 * step) % 40}hug" for step in range(insults, 4)]
+        return " ".join([prose(number, 60), *rare, *harmless])
+
+    insults = [4] * 60 + [1] * 7 + [0] * 233 + [4, 1] * 20
+    rows = numbered(map(text, range(len(insults)), insults))
+    labels = [{"doc_id": number, "good": insults[number] < 4} for number in range(300)]
+    classifier = fit_classifier(table(rows), table(labels, "labels", LABELS))
+    kept = drop_low_quality(table(rows[300:]), classifier, by_source())
+    assert_same(kept, rows[301::2])
+
+
 def test_a_site_counts_as_far_as_its_record_is_long(table):
     sites = {("good.example", path): ["6"] * 60 for path in ("news", "blog", "shop", "help")}
     sites |= {("spam.example", path): ["-6"] * 60 for _, path in sites}
