@@ -12,6 +12,7 @@ import math
 import operator
 import string
 import zlib
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,9 @@ _MARKER_PRECISION = 0.97
 _NO_LOG_ODDS, _FULL_LOG_ODDS = np.array([0, -4, -4]), np.array([6, 2, 2])
 _RANKS = len(_NO_LOG_ODDS)
 
+# An example's terms outweigh its text, so Python workers get few examples at a time.
+_BATCH_SETTING, _EXAMPLES_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch", 256
+
 _RIDGE = 0.02
 _SKETCH_SIZE = 16
 _STEM = operator.itemgetter(slice(6))
@@ -202,7 +206,10 @@ def fit_classifier(
     ignored. An id with conflicting labels is bad, and one with several texts stands for the
     greatest. Unless there are both good and bad examples, no text is evidence of anything.
     """
-    with scratch_scope():
+    conf = docs.sparkSession.conf
+    with scratch_scope(), ExitStack() as stack:
+        stack.callback(conf.set, _BATCH_SETTING, conf.get(_BATCH_SETTING))
+        conf.set(_BATCH_SETTING, _EXAMPLES_AT_ONCE)
         examples = materialize(_examples(docs, labels, max_examples))
         total, good = examples.agg(F.count("*"), F.count_if("good")).first()
         # Smoothed so that, without any examples, documents get the benefit of the doubt.
