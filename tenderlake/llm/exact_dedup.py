@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.llm.documents import document_key, materialized, one_row_each
@@ -101,11 +101,15 @@ def screen_digests(
     normalize: Callable[[Column], Column] = ascii_lower,
     max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
-    """Each row's `doc`, `doc_id` and `text_sha256`, and whether the filter holds it `suspect`."""
+    """Each row's `doc`, `doc_id` and `text_sha256`, and whether the filter holds it `suspect`.
+
+    `row_no` tells repeated rows apart. It is written down at once, so lost tasks cannot change it.
+    """
     digest = F.sha2(normalize(F.coalesce("text", F.lit(""))), 256).alias("text_sha256")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    digests = docs.select(document_key(), "doc_id", digest, row_no)
     # Sorted, so that a pass over one range skips the pages of the others.
-    digests = docs.select(document_key(), "doc_id", digest).sortWithinPartitions("text_sha256")
-    digests = materialize(digests)
+    digests = materialize(digests.sortWithinPartitions("text_sha256"))
     blocks = digests.count() * _BITS_PER_ROW // (8 * _BLOCK_BYTES) + 1
     ranges = math.ceil(blocks / max(max_filter_bytes // _BLOCK_BYTES, 1))
 
@@ -137,15 +141,14 @@ def find_copies(
     )
     suspects = screened.where("suspect")
     groups = suspects.groupBy("text_sha256").agg(
-        F.max(F.struct("doc_id", "doc")).alias("keeper"), F.count("*").alias("group_size")
+        F.max(F.struct("doc_id", "doc", "row_no")).alias("keeper"), F.count("*").alias("group_size")
     )
     grouped = broadcast_or_salted_join(
-        suspects, materialize(groups), ["text_sha256"], spread_by=["doc"]
+        suspects, materialize(groups), ["text_sha256"], spread_by=["row_no"]
     )
-    is_first_row = F.row_number().over(Window.partitionBy("doc").orderBy("doc_id")) == 1
-    kept = (F.col("doc") == F.col("keeper.doc")) & is_first_row
+    kept = F.col("row_no") == F.col("keeper.row_no")
     settled = grouped.withColumns({"keep_id": F.col("keeper.doc_id"), "kept": kept})
-    return alone.unionByName(settled.drop("keeper")).drop("suspect")
+    return alone.unionByName(settled.drop("keeper")).drop("suspect", "row_no")
 
 
 def drop_copies(

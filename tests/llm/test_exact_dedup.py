@@ -51,3 +51,14 @@ def test_a_filter_in_several_ranges_misses_no_copy_and_lets_the_rest_pass(spark)
 
 def test_report_on_the_sample(spark, sample):
     assert_same(jobs.exact_copies(spark, sample.path), sample.sql(jobs_sql.EXACT_COPIES))
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_spread_and_kept_once(spark, no_broadcasts):
+    docs = spark.range(0, 900, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "if(id % 3 = 0, 'same', string(id)) AS text"
+    )
+    copies = find_copies(docs).selectExpr("*", "input_file_name() AS task")
+    repeated = copies.where("doc_id IS NULL").collect()
+    assert [row.group_size for row in repeated] == [300] * 300
+    assert sum(row.kept for row in repeated) == 1
+    assert len({row.task for row in repeated}) > 1
