@@ -8,6 +8,7 @@ it is close enough. Only then do the rows move, once.
 
 import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -44,6 +45,10 @@ class _Cell:
         width = self.highest - self.lowest
         return {self.lowest + width * step // count for step in range(1, count + 1)}
 
+    def lanes(self, piece_bytes: int) -> int:
+        """Among how many tasks the rows must be divided."""
+        return max(min(math.ceil(self.size / piece_bytes), self.rows), 1)
+
     @property
     def has_one_text(self) -> bool:
         return self.lowest >> _HASH_BITS == self.highest >> _HASH_BITS
@@ -140,6 +145,28 @@ def _piece_starts(cells: Sequence[_Cell], cuts: Sequence[int], piece_bytes: int)
     return starts
 
 
+def _with_pieces(
+    keyed: DataFrame, key: str, piece: str, starts: Sequence[_Cell], piece_bytes: int
+) -> tuple[DataFrame, list[int]]:
+    """The rows with the number of their `piece`, and how many rows come before each piece.
+
+    No boundary divides rows with equal keys. Where they overfill a piece, they are dealt over
+    several. That deal would differ when a task is repeated, so it is written down and then counted.
+    """
+    pieces = [(start, lane) for start in starts for lane in range(start.lanes(piece_bytes))]
+    placed = keyed.withColumn(piece, _key_range(F.col(key), [start.lowest for start, _ in pieces]))
+    if len(pieces) == len(starts):
+        return placed, [start.rows_below for start in starts]
+
+    lanes = _array([start.lanes(piece_bytes) for start, _ in pieces], "int")[F.col(piece)]
+    before_last = F.pmod(F.hash(F.monotonically_increasing_id()), lanes)
+    dealt = materialize(placed.where(lanes > 1).withColumn(piece, F.col(piece) - before_last))
+    counts, rows_below = Counter(dict(dealt.groupBy(piece).count().collect())), []
+    for number, (start, lane) in enumerate(pieces):
+        rows_below.append(rows_below[-1] + counts[number - 1] if lane else start.rows_below)
+    return placed.where(lanes == 1).union(dealt), rows_below
+
+
 def assign_shards(
     docs: DataFrame, shards: int, tolerance: float = 0.001, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
@@ -156,16 +183,15 @@ def assign_shards(
     with scratch_scope():
         sizes = materialize(docs.select(_sort_key().alias("key"), row_size().alias("size")))
         cuts, cells = _find_splitters(sizes, shards, tolerance, piece_bytes)
-    pieces = _piece_starts(cells, cuts, piece_bytes)
+    starts = _piece_starts(cells, cuts, piece_bytes)
 
     key, piece, rank = (unused_name(docs, name) for name in ("key", "piece", "rank"))
-    rows_below = _array([start.rows_below for start in pieces], "bigint")[F.col(piece)]
+    keyed = docs.withColumn(key, _sort_key())
+    placed, rows_below = _with_pieces(keyed, key, piece, starts, piece_bytes)
     in_piece = F.row_number().over(Window.partitionBy(piece).orderBy(key)) - 1
     return (
-        docs.withColumn(key, _sort_key())
-        .withColumn(piece, _key_range(F.col(key), [start.lowest for start in pieces]))
-        .repartitionById(len(pieces), piece)
-        .withColumn(rank, rows_below + in_piece)
+        placed.repartitionById(len(rows_below), piece)
+        .withColumn(rank, _array(rows_below, "bigint")[F.col(piece)] + in_piece)
         .withColumn("shard", _last_not_above(F.col(rank), cuts, "bigint"))
         .withColumn("slot", F.col(rank) - _array(cuts, "bigint")[F.col("shard")])
         .drop(key, piece, rank)

@@ -73,3 +73,15 @@ def test_report_on_the_sample(spark, sample):
         groups[row["text_crc32"]].append(row)
     small = [rows for rows in groups.values() if sum(map(size_of, rows)) <= largest]
     assert all(len({row["shard"] for row in rows}) == 1 for rows in small)
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_sorted_by_several_tasks(spark):
+    docs = spark.range(0, 3_000, numPartitions=5).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "if(id % 3 = 0, 'same', string(id)) AS text"
+    )
+    sharded = assign_shards(docs, 7, tolerance=0, piece_bytes=4_000)
+    assert_same(sharded, assign_shards(docs, 7, tolerance=0))
+    places = sorted(sharded.selectExpr("shard", "slot", "spark_partition_id()").collect())
+    tasks = [task for _, _, task in places]
+    assert tasks == sorted(tasks)
+    assert max(map(tasks.count, set(tasks))) < 300
