@@ -49,6 +49,8 @@ def _word_hashes(words: Column | str) -> Column:
 
 def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """Each distinct `window` with its `hash` and the `item_ids` that hold it."""
+    if width < 1:
+        raise ValueError("A window needs at least one word.")
 
     def windows(words: Column) -> Column:
         count = F.greatest(F.size(words) - width + 1, F.least(F.size(words), F.lit(1)))
@@ -89,17 +91,27 @@ def _scan(docs: DataFrame, hashes: DataFrame, widths: Sequence[int]) -> DataFram
     )
 
 
-@materialized
-def _find_passages(docs: DataFrame, benchmark: DataFrame, width: int, max_hashes: int) -> DataFrame:
-    """For each contaminated `doc`, its `hit_words` and `item_ids`."""
-    if width < 1:
-        raise ValueError("A window needs at least one word.")
-    windows = materialize(_benchmark_windows(benchmark, width))
-    counts = dict(windows.groupBy(F.size("window")).count().collect()) or {width: 1}
+def _occurrences(docs: DataFrame, windows: DataFrame, max_hashes: int) -> DataFrame:
+    """The `doc` and `start` of every verified occurrence, beside the columns of its window."""
+    windows = materialize(windows)
+    counts = dict(windows.groupBy(F.size("window")).count().collect()) or {1: 1}
     scans = math.ceil(sum(counts.values()) / max_hashes)
     parts = (windows.select("hash").where(F.pmod("hash", scans) == part) for part in range(scans))
     hits = reduce(DataFrame.union, (materialize(_scan(docs, one, sorted(counts))) for one in parts))
-    verified = broadcast_or_salted_join(hits, windows, ["window"], spread_by=["doc", "start"])
+    return broadcast_or_salted_join(hits, windows, ["window"], spread_by=["doc", "start"])
+
+
+@materialized
+def _contaminated(docs: DataFrame, benchmark: DataFrame, width: int, max_hashes: int) -> DataFrame:
+    """Each `doc` with an occurrence. No items are listed, however many share a prompt."""
+    windows = _benchmark_windows(benchmark, width).drop("item_ids")
+    return _occurrences(docs, windows, max_hashes).select("doc").distinct()
+
+
+@materialized
+def _find_passages(docs: DataFrame, benchmark: DataFrame, width: int, max_hashes: int) -> DataFrame:
+    """For each contaminated `doc`, its `hit_words` and `item_ids`."""
+    verified = _occurrences(docs, _benchmark_windows(benchmark, width), max_hashes)
     occurrence = span(F.col("start"), F.col("start") + F.size("window"))
     return verified.groupBy("doc").agg(
         merged(F.collect_set(occurrence)).alias("hit_words"),
@@ -144,4 +156,4 @@ def drop_contaminated(
     max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
 ) -> DataFrame:
     """The rows, unchanged, in which `remove_benchmark_passages` would find nothing."""
-    return without(docs, _find_passages(docs, benchmark, window_words, max_broadcast_hashes))
+    return without(docs, _contaminated(docs, benchmark, window_words, max_broadcast_hashes))

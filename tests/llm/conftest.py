@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.llm.corpus import odd_benchmark, odd_documents, write_table
+from tests.llm.corpus import odd_benchmark, odd_documents, physical_plan, write_table
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +28,17 @@ def table(spark, tmp_path_factory):
         return spark.read.parquet(write_table(tmp_path_factory.mktemp(name), name, rows, schema))
 
     return read
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """A list that receives the physical plan of every table that is written."""
+    frame, plans = type(spark.range(0)), []
+    writer = frame.write.fget
+
+    def noting_the_plan(rows):
+        plans.append(physical_plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting_the_plan))
+    return plans

@@ -61,6 +61,14 @@ def test_equal_hashes_alone_are_no_hit(table, monkeypatch):
     assert_same(drop_contaminated(table(rows), table(items, "benchmark")), rows[1:])
 
 
+def test_dropping_never_gathers_the_items_that_share_a_prompt(table, written_plans):
+    prompt = "Read the question below and answer it with a single word"
+    items = [{"item_id": number, "text": f"{prompt}: {number}?"} for number in range(300)]
+    rows = numbered([f"{prompt}. " * 20, prompt.replace("answer", "ignore")])
+    assert_same(drop_contaminated(table(rows), table(items, "benchmark")), rows[1:])
+    assert written_plans and not any("collect_" in plan for plan in written_plans)
+
+
 def test_an_empty_benchmark_drops_nothing(odd, table):
     assert_same(drop_contaminated(odd, table([], "benchmark")), odd_documents())
 
