@@ -55,7 +55,17 @@ def test_the_pipeline_on_odd_documents(spark, odd_folder):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.deduplicated_lines, jobs.repeated_strings, jobs.exact_copies, corpus_pipeline.run],
+    [
+        jobs.deduplicated_lines,
+        jobs.source_mix,
+        jobs.repeated_strings,
+        jobs.benchmark_overlap,
+        jobs.shard_layout,
+        jobs.exact_copies,
+        jobs.quality_scores,
+        jobs.near_copies,
+        corpus_pipeline.run,
+    ],
 )
 def test_empty_tables(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
@@ -68,16 +78,8 @@ def test_an_empty_table_has_no_tokens(spark, empty_folder):
 @pytest.mark.parametrize(
     "job", [jobs.deduplicated_lines, jobs.benchmark_overlap, jobs.shard_layout]
 )
-def test_no_step_of_a_native_operator_runs_python(spark, odd_folder, monkeypatch, job):
-    frame, plans = type(spark.range(0)), []
-    writer = frame.write.fget
-
-    def noting_the_plan(rows):
-        plans.append(physical_plan(rows))
-        return writer(rows)
-
-    monkeypatch.setattr(frame, "write", property(noting_the_plan))
-    plans.append(physical_plan(job(spark, odd_folder)))
+def test_no_step_of_a_native_operator_runs_python(spark, odd_folder, written_plans, job):
+    plans = [physical_plan(job(spark, odd_folder)), *written_plans]
     assert len(plans) > 1
     for word in ("Python", "Pandas", "Arrow", "ExistingRDD", "Cartesian", "NestedLoop"):
         assert not any(word in plan for plan in plans)
