@@ -80,10 +80,10 @@ def salted_join(
 
     The rows of a hot key are dealt out by their `spread_by` columns, and only that key's lookup
     rows are copied. Hot keys are looked for in `census`, if there is a table with about the
-    same keys that is cheaper to compute than `rows`.
+    same keys that is cheaper to compute than `rows`. A short table is not searched for any.
     """
-    hot = hot_keys(rows if census is None else census, *keys)
-    if not hot:
+    census = rows if census is None else census
+    if is_short(census) or not (hot := hot_keys(census, *keys)):
         return rows.join(lookup, list(keys), how)
     salted, copied = _with_salt(rows, lookup, keys, hot, spread_by, "salt")
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
@@ -105,6 +105,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, are small enough to send to every executor."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() == "LogicalRelation" and plan.relation().sizeInBytes() > limit:
+        return False
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
     return limit > 0 and (rows.agg(size).first()[0] or 0) <= limit
 
