@@ -41,9 +41,13 @@ class _Cell:
     size_below: int
 
     def probes(self, count: int) -> set[int]:
-        """Evenly spaced boundaries that divide the cell, unless all its keys are equal."""
-        width = self.highest - self.lowest
-        return {self.lowest + width * step // count for step in range(1, count + 1)}
+        """Evenly spaced boundaries that divide the cell, unless all its keys are equal.
+
+        As long as it holds several texts, none falls among the rows of one.
+        """
+        width, grain = self.highest - self.lowest, 0 if self.has_one_text else _HASH_BITS
+        steps = range(1, count + 1)
+        return {(self.lowest + width * step // count) >> grain << grain for step in steps}
 
     def lanes(self, piece_bytes: int) -> int:
         """Among how many tasks the rows must be divided."""
@@ -119,7 +123,7 @@ def _find_splitters(
     ideals = [total * shard / shards for shard in range(shards)]
     slack = tolerance * total / shards
     count = shards * _PROBES
-    boundaries = {(step << 2 * _HASH_BITS) // count for step in range(count)}
+    boundaries = {(step << _HASH_BITS) // count << _HASH_BITS for step in range(count)}
     while True:
         cells = _histogram(sizes, boundaries)
         boundaries, cuts = {cell.lowest for cell in cells}, []

@@ -1,6 +1,7 @@
 """Shards are near equal in bytes, hold every row once, and number it without gaps."""
 
 import zlib
+from bisect import bisect_right
 from collections import defaultdict
 from itertools import accumulate
 
@@ -42,6 +43,18 @@ def test_a_hot_text_and_a_repeated_row_are_divided_between_shards(table):
     assert_same(assign_shards(docs.repartition(5), 10), sharded)
 
 
+def test_pairs_of_equal_texts_stay_together_and_cuts_follow_a_plain_sort(table):
+    docs = table(numbered([prose(number, 20) for number in range(1_000)] * 2 + [prose(0, 90)]))
+    rows = records(assign_shards(docs, 150, tolerance=0).selectExpr("*", "xxhash64(text) AS hash"))
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["hash"] % 2**64):
+        groups[row["text"]].append(row)
+    starts = [0, *accumulate(sum(map(size_of, own)) for own in groups.values())]
+    cuts = [min(starts, key=lambda start: abs(start - starts[-1] * n / 150)) for n in range(150)]
+    for start, own in zip(starts, groups.values()):
+        assert {row["shard"] for row in own} == {bisect_right(cuts, start) - 1}
+
+
 def test_fewer_rows_than_shards(table):
     assert_even(records(assign_shards(table(numbered(["one", None])), 5)), 5)
 
