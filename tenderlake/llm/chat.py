@@ -9,7 +9,8 @@ are ordered by turn and then by id, and each is what its events, in the order of
     edit         replaces the text; deltas that were still under way are ignored
     delete       withdraws it, unless a later event other than a delta brings it back
 
-The log is shuffled once, and folded and rendered as it streams past in sorted order.
+The log is shuffled once, and folded and rendered as it streams past in sorted order. The messages
+of a conversation with very many events are folded beforehand, spread over all tasks.
 """
 
 import hashlib
@@ -25,18 +26,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tenderlake.operators.skew import broadcast_or_salted_join, fits_broadcast
+from tenderlake.operators.skew import fits_broadcast, hot_keys, key_hash
 from tenderlake.sources.folders import materialize
 
-# Each stretch of this many turns goes to a task of its own, so that no conversation is too long.
-TURNS_PER_STRETCH = 1_024
-
-# A row is closed after the message that takes it past this many characters.
-ROW_CHARS = 1_000_000
-
 _BATCH_CHARS = 4_000_000
 _BATCH_ROWS = 10_000
 
+_EVENTS = pa.schema(
+    dict.fromkeys(["conv_id", "turn", "message_id", "seq"], pa.int64())
+    | dict.fromkeys(["kind", "role", "text"], pa.string())
+)
 _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -134,52 +133,52 @@ def _fold(events: Iterable[tuple]) -> tuple[str, str] | None:
     return (role, "".join(chunks)) if is_shown else None
 
 
+def _messages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each message that ordered events leave, as a single event."""
+    for key, events in groupby(_rows(batches), itemgetter(0, 1, 2)):
+        if message := _fold(events):
+            yield dict(zip(_EVENTS.names, (*key, 0, "message", *message)))
+
+
 def _render(
-    events: Iterable[tuple], template: Template, trained_role: str, row_chars: int
+    messages: Iterable[dict], template: Template, trained_role: str, row_chars: int | None
 ) -> Iterator[dict]:
-    """The rows for one stretch of a conversation. Here `is_whole` speaks of the stretch only."""
-    row, pieces, length, is_whole = None, [], 0, True
-    for (conv_id, turn, message_id), own in groupby(events, itemgetter(0, 2, 3)):
-        if not (message := _fold(own)):
-            continue
-        row = row or {"conv_id": conv_id, "turn": turn, "message_id": message_id, "loss_spans": []}
-        opening, body, closing = template.render(*message)
+    """The rows for one conversation."""
+    row, pieces, length, is_whole, is_answered = None, [], 0, True, False
+    for message in messages:
+        is_answer = message["role"] == trained_role
+        if row_chars and length >= row_chars and is_answered and not is_answer:
+            yield row | {"text": "".join(pieces), "is_whole": False}
+            row, pieces, length, is_whole = None, [], 0, False
+        row, is_answered = row or message | {"loss_spans": []}, is_answer
+        opening, body, closing = template.render(message["role"], message["text"])
         start = length + len(opening)
-        if message[0] == trained_role and body:
+        if is_answer and body:
             row["loss_spans"].append({"start": start, "end": start + len(body)})
         pieces += opening, body, closing
         length = start + len(body) + len(closing)
-        if length >= row_chars:
-            yield row | {"text": "".join(pieces), "is_whole": False}
-            row, pieces, length, is_whole = None, [], 0, False
-    if row:
-        yield row | {"text": "".join(pieces), "is_whole": is_whole}
+    yield row | {"text": "".join(pieces), "is_whole": is_whole}
 
 
 def _format(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
-    stretches = groupby(_rows(batches), itemgetter(0, 1))
-    rows = (row for _, events in stretches for row in _render(events, **options))
+    conversations = groupby(_messages(batches), itemgetter("conv_id"))
+    rows = (row for _, messages in conversations for row in _render(messages, **options))
     return _batches(rows, _FORMATTED)
 
 
-def _mark_continued(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """Clear `is_whole` in the rows of conversations that have several stretches."""
-    # Wrapped in an array, a null id joins like any other.
-    conversation = F.array("conv_id").alias("conversation")
-    stretch = F.coalesce("stretch", F.lit(2**63 - 1))
-    continued = materialize(
-        log.groupBy("conv_id")
-        .agg((F.min(stretch) < F.max(stretch)).alias("continues"))
-        .where("continues")
-        .select(conversation, "continues")
-    )
-    if continued.isEmpty():
-        return rows
-    marked = broadcast_or_salted_join(
-        rows.select("*", conversation), continued, ["conversation"], "left", spread_by=["turn"]
+def _in_order(log: DataFrame, *spread_by: str) -> DataFrame:
+    return log.repartition(*spread_by).sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
+
+
+def _with_hot_conversations_folded(log: DataFrame) -> DataFrame:
+    """A log that leaves the same messages, with one event for each in the largest conversations."""
+    if not (hot := hot_keys(log, "conv_id")):
+        return log
+    is_hot = key_hash(["conv_id"]).isin(*hot)
+    folded = _in_order(log.where(is_hot), "conv_id", "turn", "message_id").mapInArrow(
+        lambda batches: _batches(_messages(batches), _EVENTS), from_arrow_schema(_EVENTS)
     )
-    is_whole = F.col("is_whole") & F.col("continues").isNull()
-    return marked.withColumn("is_whole", is_whole).select(rows.columns)
+    return log.where(~is_hot).union(folded)
 
 
 def as_events(turns: DataFrame) -> DataFrame:
@@ -206,16 +205,15 @@ def format_conversations(
     events: DataFrame,
     template: Template = Template(),
     trained_role: str = "assistant",
-    turns_per_stretch: int = TURNS_PER_STRETCH,
-    row_chars: int = ROW_CHARS,
+    row_chars: int | None = None,
 ) -> DataFrame:
     """Each conversation's `text` in the template, and the `loss_spans` to train on.
 
     The spans, in code points from 0 with the end excluded, cover the texts of `trained_role` and
-    nothing else. A conversation continues in a further row with each stretch of turns, null turns
-    being the last, and after `row_chars`. Rows are ordered by the `turn` and `message_id` of their
-    first message, nulls last. No message is ever divided. A row `is_whole` if its conversation
-    lies in one stretch and stays under `row_chars`, and so has no other row.
+    nothing else. A conversation is one row, however its turns are numbered, up to Spark's limit of
+    2 GB. Only if `row_chars` is given does it continue in a further row once it is that long, and
+    then only after an answer. Its rows are ordered by the `turn` and `message_id` of their first
+    message, nulls last, and a row `is_whole` if there is no other.
 
     An event that is delivered twice counts once. Events with the same `seq` are ordered by kind,
     role and text, and those of an unknown or null kind are ignored. A null id, turn or `seq` is a
@@ -225,15 +223,9 @@ def format_conversations(
     """
     numbers = [F.col(name).cast("bigint") for name in ("conv_id", "turn", "message_id", "seq")]
     strings = [F.make_valid_utf8(name).alias(name) for name in ("kind", "role", "text")]
-    stretch = F.floor(F.col("turn") / turns_per_stretch).alias("stretch")
-    log = events.select(numbers[0], stretch, *numbers[1:], *strings)
+    log = _with_hot_conversations_folded(events.select(*numbers, *strings))
     render = partial(_format, template=template, trained_role=trained_role, row_chars=row_chars)
-    rows = (
-        log.repartition("conv_id", "stretch")
-        .sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
-        .mapInArrow(render, from_arrow_schema(_FORMATTED))
-    )
-    return _mark_continued(rows, log)
+    return _in_order(log, "conv_id").mapInArrow(render, from_arrow_schema(_FORMATTED))
 
 
 def _digest(conv_id: int, rows: Iterable[tuple], template: Template) -> dict:

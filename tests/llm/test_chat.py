@@ -104,26 +104,38 @@ def test_a_long_conversation_with_ties_and_nulls_continues_in_further_rows(table
         for _ in range(400)
     ]
     log = as_events(table(rows + rows[:20], "turns", EVENTS))
-    formatted = format_conversations(log, turns_per_stretch=8, row_chars=200)
+    formatted = format_conversations(log, row_chars=200)
     assert formatted.where("conv_id = 1").count() > 10
     assert_same(read_back(formatted).drop("formatted_chars"), digests_of(rows + rows[:20]))
 
 
 @pytest.mark.parametrize("conditions", ["harsh", "no_broadcasts"])
-def test_only_a_conversation_in_one_row_is_whole(table, request, conditions):
+def test_a_conversation_is_one_row_however_long_or_sparse(table, request, conditions):
     request.getfixturevalue(conditions)
-    turns = {1: [0, 1, 1], 2: [8, 9], 3: [None], 4: [7, 8], 5: [0, None], None: [0, 8], 6: range(8)}
+    turns = {1: [0, 1, 1], 2: [1_023, 1_024], 3: [None], 4: [10**12, 10**15], 5: [0, None]}
     rows = [
         {"conv_id": conv_id, "turn": turn, "role": "assistant", "text": f"answer {9 - place}"}
-        for conv_id, own in turns.items()
+        for conv_id, own in (turns | {None: [0, 8], 6: range(3_000)}).items()
         for place, turn in enumerate(own)
     ]
-    log = as_events(table(rows, "turns", EVENTS))
-    formatted = format_conversations(log, turns_per_stretch=8, row_chars=200)
-    assert sorted(row.conv_id for row in formatted.where("is_whole").collect()) == [1, 2, 3]
+    rows.append({"conv_id": 1, "turn": -1, "role": "user", "text": "long " * 400_000})
+    formatted = format_conversations(as_events(table(rows, "turns", EVENTS)))
+    assert formatted.select("is_whole").collect() == [(True,)] * 7
     assert_same(read_back(formatted).drop("formatted_chars"), digests_of(rows))
 
 
+def test_rows_that_are_asked_for_never_part_an_answer_from_its_question(table):
+    roles = ["system", "user", "assistant", "assistant", "user", "user", "assistant", "user"]
+    rows = [
+        {"conv_id": conv_id, "turn": turn, "role": role, "text": "words"}
+        for conv_id, own in {1: roles, 2: roles[:4]}.items()
+        for turn, role in enumerate(own)
+    ]
+    formatted = format_conversations(as_events(table(rows, "turns", EVENTS)), row_chars=1)
+    starts = sorted(formatted.select("conv_id", "turn", "is_whole").collect())
+    assert starts == [(1, 0, False), (1, 4, False), (1, 7, False), (2, 0, True)]
+
+
 def test_round_trip_on_the_sample(spark, sample):
     log = as_events(spark.read.parquet(f"{sample.path}/conversations.parquet"))
     result = read_back(format_conversations(log)).drop("formatted_chars")
