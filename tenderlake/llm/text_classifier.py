@@ -12,8 +12,10 @@ import math
 import operator
 import string
 import zlib
+from collections import Counter, defaultdict
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ from tenderlake.sources.folders import materialize, scratch_scope
 LogOdds = dict[bytes, float]
 
 MAX_EXAMPLES = 20_000
-MAX_MARKERS = 100_000
 
 # One term in a thousand is expected to be a marker, and this share of its documents to be bad.
 _MARKER_PRIOR = math.log(0.001)
@@ -151,7 +152,7 @@ def _sketch(text: bytes) -> list[int]:
 
 
 def _independent(examples: DataFrame) -> DataFrame:
-    """The examples that do not mostly repeat earlier ones.
+    """The examples that do not mostly repeat one earlier example that is kept.
 
     Twenty copies of a bad document would otherwise make a marker of every rare word in it.
     """
@@ -160,17 +161,21 @@ def _independent(examples: DataFrame) -> DataFrame:
     def sketches(texts: pa.Array) -> pa.Array:
         return pa.array([_sketch(one.as_py() or b"") for one in texts], pa.list_(pa.int64()))
 
-    seen, repeats = set(), []
-    for doc_id, sketch in sorted(examples.select("doc_id", sketches("text")).collect()):
-        if 2 * len(seen.intersection(sketch)) > len(sketch):
+    rows = sorted(examples.select("doc_id", sketches("text")).collect())
+    counts = Counter(chain.from_iterable(sketch for _, sketch in rows))
+    kept_with, repeats = defaultdict(list), []
+    for doc_id, sketch in rows:
+        # Whatever holds over half of a sketch holds some of its rarer half.
+        own, rarer = set(sketch), sorted(sketch, key=counts.get)[: (len(sketch) + 1) // 2]
+        if any(2 * len(own & other) > len(own) for value in rarer for other in kept_with[value]):
             repeats.append(f"{doc_id:d}")
-        seen.update(sketch)
+            continue
+        for value in sketch:
+            kept_with[value].append(own)
     return examples.where(f"doc_id NOT IN ({', '.join(repeats)})") if repeats else examples
 
 
-def _find_markers(
-    examples: DataFrame, if_good: float, if_bad: float, most: int
-) -> tuple[LogOdds, LogOdds]:
+def _find_markers(examples: DataFrame, if_good: float, if_bad: float) -> tuple[LogOdds, LogOdds]:
     """The terms that count as markers and those that do as hints, or would but for one example."""
 
     @F.arrow_udf("array<binary>")
@@ -181,28 +186,24 @@ def _find_markers(
 
     log_odds = _MARKER_PRIOR + F.count_if("good") * if_good + F.count_if(~F.col("good")) * if_bad
     at_best = log_odds - F.when(F.bool_or("good"), if_good).otherwise(0)
-    ranked = (
+    telling = (
         examples.select("good", F.explode_outer(terms("text")).alias("term"))
         .groupBy("term")
         .agg(log_odds.alias("log_odds"), at_best.alias("at_best"))
         .where(F.col("at_best") > int(_NO_LOG_ODDS.min()))
-        .orderBy(F.desc("log_odds"), "term")
     )
-    hints = [row for row in ranked.take(most) if row.term]
+    hints = [row for row in telling.collect() if row.term]
     markers = [row for row in hints if row.at_best > 0]
     return tuple({bytes(row.term): row.log_odds for row in rows} for rows in (markers, hints))
 
 
 def fit_classifier(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_markers: int = MAX_MARKERS,
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> TextClassifier:
     """Learn from the documents that `labels`, a table of `doc_id` and boolean `good`, names.
 
     Fitting uses a fixed sample of at most `max_examples` of them, in which near copies count once,
-    and keeps the `max_markers` strongest terms. Labels with a null or for an unknown id are
+    and keeps every term that they give evidence for. Labels with a null or for an unknown id are
     ignored. An id with conflicting labels is bad, and one with several texts stands for the
     greatest. Unless there are both good and bad examples, no text is evidence of anything.
     """
@@ -221,7 +222,7 @@ def fit_classifier(
         if_good = math.log((1 - precision) / good_rate)
         if_bad = math.log(precision / (1 - good_rate))
         examples = _independent(examples)
-        markers, hints = _find_markers(examples, if_good, if_bad, max_markers)
+        markers, hints = _find_markers(examples, if_good, if_bad)
 
         @F.arrow_udf("array<double>")
         def describe(texts: pa.Array) -> pa.Array:

@@ -56,6 +56,14 @@ def test_near_copies_of_a_bad_document_make_no_markers(table):
     assert list(fit_classifier(table(rows), table(labels, "labels", LABELS)).markers) == [b"ugh"]
 
 
+def test_an_example_pieced_together_from_many_others_still_counts(table):
+    pieces = [prose(number, 25) for number in range(160)]
+    bad = [" ".join([*pieces[start::10], "ugh"]) for start in range(10)]
+    rows = numbered(pieces + bad)
+    labels = [{"doc_id": row["doc_id"], "good": row["text"] not in bad} for row in rows]
+    assert b"ugh" in fit_classifier(table(rows), table(labels, "labels", LABELS)).markers
+
+
 def test_rare_markers_count_together_but_not_alone(table):
     # Made-up insults, each in too few examples to be a sure marker.
     def text(number, insults):
