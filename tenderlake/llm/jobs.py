@@ -1,21 +1,24 @@
 """The operators with their production settings, over the Parquet tables of an input folder.
 
 `documents` has `doc_id`, `text`, `source` and `lang`; `benchmark` has `item_id` and `text`; and
-`labels` has `doc_id` and the flags `quality` and `toxic`. The reports return one row per document.
+`labels` has `doc_id` and the flags `quality` and `toxic`. Most reports return one row per document.
 The stages take documents and return those that go on to the next.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm import (
     decontamination,
     exact_dedup,
+    jaccard_join,
     line_dedup,
     mixing,
+    periodic_runs,
     quality,
     sharding,
     simhash,
+    source_divergence,
     suffix_dedup,
 )
 from tenderlake.llm.expressions import covered
@@ -25,6 +28,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 SHARDS = 40
+JACCARD_SHINGLE_WORDS, JACCARD_PERCENT = 4, 85
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
@@ -67,13 +71,21 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How much of every text lies in 400-byte strings that repeat, and a digest of the rest."""
-    return suffix_dedup.remove_repeated_strings(read_table(spark, input_dir)).select(
+    """How much of every text lies in 400-byte strings that repeat, and the `text` that is left.
+
+    A passage of over 50 words can be shorter than that. The words of those that repeat are counted
+    in `n_repeated_words` but not removed, and a document with either kind `has_repeats`.
+    """
+    docs = suffix_dedup.with_repeated_passages(read_table(spark, input_dir))
+    return suffix_dedup.remove_repeated_strings(docs).select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
         covered(F.col("removed_bytes")).alias("n_removed"),
         F.size("removed_bytes").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.col("kept_text").alias("text"),
+        covered(F.col("repeated_words")).alias("n_repeated_words"),
+        (F.size("removed_bytes") + F.size("repeated_words") > 0).alias("has_repeats"),
     )
 
 
@@ -129,26 +141,82 @@ def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     return grouped.select("doc_id", digits, "component_id")
 
 
+def source_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every source of a language, how far the others are and the ten terms that mark it."""
+    return source_divergence.audit_sources(read_table(spark, input_dir))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For every document its number of periodic runs, the one that repeats most, and two digests.
+
+    That run's columns are null if there is none; of equals it is the first. The digests are of
+    a line 'start,length,period' for each run, and of the collapsed text.
+    """
+
+    def stronger(best: Column, run: Column) -> Column:
+        repeats_more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(repeats_more, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = periodic_runs.with_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("best", F.aggregate("runs", F.get("runs", 0), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's number of shingles, and the smallest id that similar sets lead to."""
+    docs = read_table(spark, input_dir)
+    grouped = jaccard_join.with_similar_groups(docs, JACCARD_SHINGLE_WORDS, JACCARD_PERCENT)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Stage: drop the documents that `quality_scores` would not keep."""
+    """Stage: drop the documents that `quality_scores` would not keep.
+
+    Null and blank texts go, and without labels nothing else does. Repeated rows share one fate,
+    a null source or language is a site of its own, and no rows give no rows.
+    """
     return quality.drop_low_quality(docs, _classifier(spark, input_dir), _site())
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Stage: keep one document of each group of `near_copies`."""
+    """Stage: keep one document of each group of `near_copies`.
+
+    The smallest id stays, null being the largest, and of repeated rows one. Null and blank texts
+    are copies of each other, long texts count whole, and no rows give no rows.
+    """
     return simhash.drop_near_copies(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Stage: drop the documents with any `benchmark_overlap`."""
+    """Stage: drop the documents with any `benchmark_overlap`.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Long texts are
+    searched whole, and repeated rows share one fate.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, input_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Stage: give each document as often as `source_mix` takes it, repeats under the same id."""
+    """Stage: give each document as often as `source_mix` takes it, repeats under the same id.
+
+    A null source is a source of its own, a null text has no words, and no rows give no rows.
+    """
     return mixing.take_mix(docs, _mix_plan(docs))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Stage: add the `shard` and `slot` of `shard_layout`."""
+    """Stage: add the `shard` and `slot` of `shard_layout`.
+
+    Every row gets a slot, null texts and repeated rows too. With few or very long texts some shards
+    stay empty. Columns of these two names are replaced; in all stages, others pass through.
+    """
     return sharding.assign_shards(docs, SHARDS)

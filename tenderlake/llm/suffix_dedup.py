@@ -17,20 +17,24 @@ they travel together as one *run* of text.
    can cost work but never changes the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.documents import KEY_TYPE, annotate, keyed_texts, materialized
 from tenderlake.llm.expressions import gaps, let, merged, or_no_spans, span
+from tenderlake.llm.word_arrays import Words, text_portions
 from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join
 from tenderlake.sources.folders import materialize
 
 THRESHOLD_BYTES = 400
+THRESHOLD_WORDS = 51
 
 # The most distinct runs in a bucket that is sorted.
 MAX_BUCKET_RUNS = 1_000
@@ -38,7 +42,9 @@ MAX_BUCKET_RUNS = 1_000
 # Tasks hash and sort about this many windows at a time.
 _WINDOWS_AT_ONCE = 65_536
 
-_DIGIT_BYTES = 8
+_TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
+
+_DIGIT_BYTES, _TOKEN_BYTES = 8, 4
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 # `start` and `end` count windows. `copies` is how often the text occurs; `doc` has one of them.
@@ -211,25 +217,49 @@ def _small_buckets(texts: DataFrame, threshold: int, max_runs: int) -> Iterator[
         texts = marked.where("count IS NOT NULL")
 
 
+def _as_bytes(text: Column) -> Column:
+    return text.cast("binary")
+
+
+def _word_tokens(texts: pa.Array) -> Iterator[bytes]:
+    for some in text_portions(texts, _TEXT_BYTES_AT_ONCE):
+        words = Words.of(texts[some])
+        hashes = map(xxhash.xxh32_intdigest, words.vocabulary.to_pylist())
+        tokens = np.fromiter(hashes, "<u4")[words.ids]
+        yield from (tokens[start:end].tobytes() for start, end in pairwise(words.offsets))
+
+
+def _as_word_tokens(text: Column) -> Column:
+    """The text as one hash of a fixed length for each word."""
+
+    @F.arrow_udf("binary")
+    def tokenize(texts: pa.Array) -> pa.Array:
+        return pa.array(_word_tokens(texts), pa.binary())
+
+    return tokenize(_as_bytes(text))
+
+
 @materialized
-def _find_repeats(docs: DataFrame, threshold: int, max_runs: int) -> DataFrame:
-    """For each `doc` that may lose any, the `spans` of bytes that repeated windows cover.
+def _find_repeats(
+    docs: DataFrame, encode: Callable[[Column], Column], threshold: int, max_runs: int
+) -> DataFrame:
+    """For each `doc` that may have any, the `spans` of encoded bytes that repeated windows cover.
 
     The sort reports the windows that occur once, and the other suspects are the repeats. So
     nothing has to be sent back to the many places where a common passage occurs.
     """
-    texts = keyed_texts(docs).withColumns(
-        {"text": F.col("text").cast("binary"), "copies": F.lit(1).cast("bigint")}
-    )
-    suspects = _suspect_windows(texts.withColumn("start", F.lit(0)), threshold)
+    if threshold < 1 or max_runs < 1:
+        raise ValueError("The threshold and the size of a bucket must be positive.")
+    texts = keyed_texts(docs)
+    encoded = {"text": encode(F.col("text")), "copies": F.lit(1).cast("bigint"), "start": F.lit(0)}
+    suspects = _suspect_windows(texts.withColumns(encoded), threshold)
 
     def passage(windows: Column) -> Column:
         start, length = windows["start"], windows["end"] - windows["start"] + threshold - 1
         return F.struct(start.alias("start"), F.substring("text", start + 1, length).alias("text"))
 
-    passages = texts.join(broadcast_if_small(suspects), "doc").select(
-        "doc", "copies", F.inline(F.transform("spans", passage))
-    )
+    suspected = texts.join(broadcast_if_small(suspects), "doc").withColumns(encoded)
+    passages = suspected.select("doc", "copies", F.inline(F.transform("spans", passage)))
     single = (
         reduce(DataFrame.unionByName, _small_buckets(passages, threshold, max_runs))
         # A bucket whose every run has a copy holds no single window.
@@ -262,8 +292,6 @@ def remove_repeated_strings(
     A text shorter than the threshold stays whole, and null gives an empty result. Repeated rows
     are repeats of each other. For other odd input see `tenderlake.llm`.
     """
-    if threshold < 1 or max_bucket_runs < 1:
-        raise ValueError("The threshold and the size of a bucket must be positive.")
 
     def rest(text: Column) -> Column:
         def part(gap: Column) -> Column:
@@ -272,10 +300,26 @@ def remove_repeated_strings(
         # Only strings can be joined, but neither the casts nor the join look at the bytes.
         return F.array_join(F.transform(gaps(F.col("removed_bytes"), F.length(text)), part), "")
 
-    found = _find_repeats(docs, threshold, max_bucket_runs)
+    found = _find_repeats(docs, _as_bytes, threshold, max_bucket_runs)
     kept = let(F.coalesce("text", F.lit("")).cast("binary"), rest).cast("binary")
     return (
         annotate(docs, found, lambda one: {"removed_bytes": or_no_spans(one["spans"])})
         .withColumn("kept_bytes", kept)
         .withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     )
+
+
+def with_repeated_passages(docs: DataFrame, threshold: int = THRESHOLD_WORDS) -> DataFrame:
+    """Add `repeated_words`, the spans of words in stretches of `threshold` that occur twice.
+
+    This is the same sort with words for tokens, so it also finds passages of short words, and those
+    that were only wrapped anew. Words are runs of anything but ASCII white space, and stand as
+    32-bit hashes. Odd input is treated as by `remove_repeated_strings`.
+    """
+
+    def in_words(one: Column) -> Column:
+        return span(F.ceil(one["start"] / _TOKEN_BYTES), F.floor(one["end"] / _TOKEN_BYTES))
+
+    found = _find_repeats(docs, _as_word_tokens, threshold * _TOKEN_BYTES, MAX_BUCKET_RUNS)
+    found = found.withColumn("spans", F.transform("spans", in_words))
+    return annotate(docs, found, lambda one: {"repeated_words": or_no_spans(one["spans"])})

@@ -64,6 +64,8 @@ def test_the_pipeline_on_odd_documents(spark, odd_folder):
         jobs.exact_copies,
         jobs.quality_scores,
         jobs.near_copies,
+        jobs.source_audit,
+        jobs.similar_documents,
         corpus_pipeline.run,
     ],
 )
@@ -71,8 +73,9 @@ def test_empty_tables(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
 
 
-def test_an_empty_table_has_no_tokens(spark, empty_folder):
-    assert with_token_counts(jobs.read_table(spark, empty_folder)).collect() == []
+@pytest.mark.parametrize("operator", [with_token_counts, jobs.run_report])
+def test_an_empty_table_has_no_tokens_and_no_runs(spark, empty_folder, operator):
+    assert operator(jobs.read_table(spark, empty_folder)).collect() == []
 
 
 @pytest.mark.parametrize(

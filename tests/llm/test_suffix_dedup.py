@@ -10,7 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tenderlake.llm import jobs
-from tenderlake.llm.suffix_dedup import remove_repeated_strings, repeated_suffixes
+from tenderlake.llm.suffix_dedup import (
+    remove_repeated_strings,
+    repeated_suffixes,
+    with_repeated_passages,
+)
 from tests.llm.corpus import numbered, odd_documents, read_rows, spans_of
 from tests.support.tables import assert_same
 
@@ -30,6 +34,19 @@ def by_counting(rows, threshold):
         yield row | {"removed_bytes": spans_of(gone), "kept_bytes": kept}
 
 
+def repeated_words(rows, threshold):
+    """For each row, the places of the words that lie in a stretch which occurs twice."""
+
+    def windows(words):
+        return [hash(words[at : at + threshold]) for at in range(len(words) - threshold + 1)]
+
+    texts = [windows(tuple((row["text"] or "").encode().split())) for row in rows]
+    counts = Counter(window for text in texts for window in text)
+    for text in texts:
+        starts = spans_of({at for at, window in enumerate(text) if counts[window] > 1})
+        yield {at for one in starts for at in range(one["start"], one["end"] + threshold - 1)}
+
+
 @settings(deadline=None, database=None)
 @given(st.text("ab\0", max_size=80), st.integers(1, 20))
 def test_the_sort_leaves_the_repeated_windows_in_order(text, depth):
@@ -67,7 +84,14 @@ def test_two_letter_texts_where_everything_nearly_repeats(table, threshold):
     assert_same(result, by_counting(rows, threshold))
 
 
+def test_passages_of_words_in_odd_documents(table):
+    rows = odd_documents()
+    spans = [{"repeated_words": spans_of(places)} for places in repeated_words(rows, 51)]
+    assert_same(with_repeated_passages(table(rows)), [row | own for row, own in zip(rows, spans)])
+
+
 def test_report_on_the_sample(spark, sample):
+    rows = read_rows(sample.path)
     expected = [
         {
             "doc_id": row["doc_id"],
@@ -75,7 +99,10 @@ def test_report_on_the_sample(spark, sample):
             "n_removed": len(row["text"].encode()) - len(row["kept_bytes"]),
             "n_spans": len(row["removed_bytes"]),
             "kept_sha256": hashlib.sha256(row["kept_bytes"]).hexdigest(),
+            "text": row["kept_bytes"].decode(errors="replace"),
+            "n_repeated_words": len(words),
+            "has_repeats": bool(words or row["removed_bytes"]),
         }
-        for row in by_counting(read_rows(sample.path), 400)
+        for row, words in zip(by_counting(rows, 400), repeated_words(rows, 51))
     ]
     assert_same(jobs.repeated_strings(spark, sample.path), expected)
