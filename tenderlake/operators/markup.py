@@ -1,8 +1,9 @@
 """The elements of one page, from a single pass of the standard library's HTML parser.
 
 Real pages are not well-formed. An element runs to its own end tag or, if it is unclosed, to that
-of an ancestor or to the end of a cut-off page. An end tag that matches nothing is ignored. The
-elements form a flat list, so depth costs nothing. Scripts and comments are left out.
+of an ancestor or to the end of a cut-off page. An end tag that matches nothing is ignored, and so
+is one of an inline element that would end a block. The elements form a flat list, so depth costs
+nothing. Scripts and comments are left out.
 """
 
 import re
@@ -14,6 +15,7 @@ from html.parser import HTMLParser
 from itertools import zip_longest
 
 _VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
+_INLINE_TAGS = set("a abbr b big code em font i label nobr s small span strong sub sup u".split())
 
 # Tags whose end tag may be left out: which open elements such a tag ends, and which shield them.
 _IMPLIED_ENDS = {
@@ -95,8 +97,8 @@ class _Parser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p":
-            self._end_unshielded(*_IMPLIED_ENDS[tag])
+        if tag == "p" or tag in _INLINE_TAGS:
+            self._end_unshielded([tag], ["div", "table"])
         elif depth := self._depths[tag][-1]:
             self._end_from(depth)
 

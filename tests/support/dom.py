@@ -6,6 +6,7 @@ from itertools import pairwise
 
 HOST = "https://portal.example"
 VOID_TAGS = {"br", "hr", "img", "input", "link", "meta"}
+INLINE_TAGS = {"a", "b", "i", "span"}
 SELF_ENDING_TAGS = {"tr": {"tr", "td"}, "td": {"td"}, "li": {"li"}}
 
 
@@ -55,6 +56,8 @@ class TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         element = self.open
         while element and element.tag != tag:
+            if tag in INLINE_TAGS and element.tag in ("div", "table"):
+                return
             element = element.parent
         self.open = element.parent if element else self.open
 

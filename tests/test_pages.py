@@ -160,6 +160,13 @@ def test_a_card_keeps_its_fields_whatever_stands_between_them(spark):
     assert fields == [("5 ₽", "01.02.2024", "03.04.2024")] * 2 * len(markups)
 
 
+def test_a_stray_inline_end_tag_does_not_end_a_card(spark):
+    page = """<{0}>never closed<div class="search-registry-entry-block box-shadow-search-input">
+        </{0}><div class="price-block__value">5 ₽</div></div>"""
+    found = extraction.result_cards(pages_of(spark, [page.format(tag) for tag in ("span", "b")]))
+    assert found.select("price").collect() == [("5 ₽",)] * 2
+
+
 def test_a_cousin_is_no_sibling(spark):
     page = """<{0}><{1}><span>Объект закупки</span>{2}<{1}><span>cousin</span></{0}>
         <div class="registry-entry__body-value">fallback</div>"""
