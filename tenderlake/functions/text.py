@@ -45,10 +45,14 @@ def is_blank(text: Column | str) -> Column:
     return clean_text(text) == ""
 
 
+def folded(text: Column | str) -> Column:
+    """The text in lower case and with ё read as е; '' for null."""
+    return F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ё"), F.lit("е"))
+
+
 def words(text: Column | str) -> Column:
-    """The runs of letters and digits, in lower case and with ё read as е. Null has none."""
-    folded = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ё"), F.lit("е"))
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    """The `folded` runs of letters and digits. Null has none."""
+    return F.regexp_extract_all(folded(text), F.lit(_WORD), 0)
 
 
 def has_words(text: Column) -> Column:
@@ -71,14 +75,18 @@ def searchable(text: Column | str) -> Column:
     return F.concat(F.lit(" "), name_key(text))
 
 
+def stem(word: Column | str) -> Column:
+    return F.regexp_extract(word, _STEM, 1)
+
+
 def stems(text: Column | str) -> Column:
     """The distinct stems of the words of a search text."""
-    return F.array_distinct(F.transform(words(text), lambda word: F.regexp_extract(word, _STEM, 1)))
+    return F.array_distinct(F.transform(words(text), stem))
 
 
 def has_stems(searchable_text: Column, wanted: Column) -> Column:
     """Whether every stem of the array begins some word of a `searchable` text."""
-    return F.forall(wanted, lambda stem: searchable_text.contains(F.concat(F.lit(" "), stem)))
+    return F.forall(wanted, lambda one: searchable_text.contains(F.concat(F.lit(" "), one)))
 
 
 def has_phrase(searchable_text: Column, phrase: str) -> Column:

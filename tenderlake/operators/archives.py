@@ -22,6 +22,7 @@ _INNER_COPY_BYTES = 64 * 1024 * 1024
 _RAR_SIGNATURE = b"Rar!\x1a\x07\x00"
 _RAR_BLOCK, _RAR_BLOCK_SIZE = "<HBHH", 7
 _RAR_FILE, _RAR_FILE_SIZE = "<IIxI5xBH4x", 25
+_RAR_UPPER, _RAR_UPPER_SIZE = "<II", 8
 _RAR_FILE_BLOCK, _RAR_END_BLOCK = 0x74, 0x7B
 _RAR_SPLIT_OR_ENCRYPTED, _RAR_FOLDER, _RAR_HUGE, _RAR_HAS_DATA = 0x0007, 0x00E0, 0x0100, 0x8000
 _RAR_STORED = 0x30
@@ -46,6 +47,11 @@ def zip_members(packed: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
                     yield entry.orig_filename, content
 
 
+def _upper_sizes(flags: int, fields: bytes) -> tuple[int, int]:
+    """The upper 32 bits of a member's packed and unpacked size, which most headers leave out."""
+    return struct.unpack_from(_RAR_UPPER, fields, _RAR_FILE_SIZE) if flags & _RAR_HUGE else (0, 0)
+
+
 def _rar_blocks(packed: BinaryIO) -> Iterator[tuple[int, int, bytes, bytes]]:
     """The type, flags, remaining header and data of each block."""
     if packed.read(len(_RAR_SIGNATURE)) != _RAR_SIGNATURE:
@@ -58,6 +64,8 @@ def _rar_blocks(packed: BinaryIO) -> Iterator[tuple[int, int, bytes, bytes]]:
         if size < _RAR_BLOCK_SIZE or zlib.crc32(start[2:] + fields) & 0xFFFF != checksum:
             raise ValueError("damaged or encrypted header")
         data_size = int.from_bytes(fields[:4], "little") if flags & _RAR_HAS_DATA else 0
+        if kind == _RAR_FILE_BLOCK:
+            data_size += _upper_sizes(flags, fields)[0] << 32
         yield kind, flags, fields, packed.read(data_size)
 
 
@@ -67,11 +75,13 @@ def rar_members(packed: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
         if kind != _RAR_FILE_BLOCK or flags & _RAR_FOLDER == _RAR_FOLDER:
             continue
         _, size, checksum, method, name_size = struct.unpack_from(_RAR_FILE, fields)
-        if flags & (_RAR_SPLIT_OR_ENCRYPTED | _RAR_HUGE) or method != _RAR_STORED:
-            raise ValueError("member is compressed, encrypted, split or too large")
+        if flags & _RAR_SPLIT_OR_ENCRYPTED or method != _RAR_STORED:
+            raise ValueError("member is compressed, encrypted or split")
+        size += _upper_sizes(flags, fields)[1] << 32
         if len(data) != size or zlib.crc32(data) != checksum:
             raise ValueError("member is cut off or fails its checksum")
-        name = fields[_RAR_FILE_SIZE : _RAR_FILE_SIZE + name_size].partition(b"\0")[0]
+        name_start = _RAR_FILE_SIZE + (_RAR_UPPER_SIZE if flags & _RAR_HUGE else 0)
+        name = fields[name_start : name_start + name_size].partition(b"\0")[0]
         try:
             text = name.decode("utf-8")
         except UnicodeDecodeError:
@@ -143,3 +153,14 @@ def unpack(payloads: DataFrame, nested: bool = False) -> DataFrame:
     rows = partial(_member_rows, nested=nested)
     archives = payloads.where(F.col("route").isin(*ARCHIVE_ROUTES))
     return flat_map(archives, rows, ["route", "payload"], _MEMBER_COLUMNS)
+
+
+def with_members(files: DataFrame) -> DataFrame:
+    """Each file with its size and hash at position 0, followed by the members of any `payload`."""
+
+    def rows(size: int, digest: str, route: str, payload: bytes | None) -> Iterator[Member]:
+        yield Member(member_pos=0, size_bytes=size, sha256=digest)
+        if payload is not None:
+            yield from _member_rows(route, payload, nested=False)
+
+    return flat_map(files, rows, ["size_bytes", "sha256", "route", "payload"], _MEMBER_COLUMNS)

@@ -10,13 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.functions import paths
 from tenderlake.functions.fields import first_number
-from tenderlake.operators.archives import unpack
+from tenderlake.operators.archives import with_members
 from tenderlake.operators.catalog import number_census
+from tenderlake.operators.digests import ordered_digests
 from tenderlake.operators.keys import keep_last
 from tenderlake.operators.sequences import with_position
-from tenderlake.operators.skew import pick_bulky, salted_join
+from tenderlake.operators.skew import (
+    blank_unwanted,
+    fits_broadcast,
+    only_wanted,
+    pick_bulky,
+    salted_join,
+)
+from tenderlake.sources.download_log import located, reopen
 from tenderlake.sources.folders import materialize
 
 LINK_KEY = ("reg_number", "title")
@@ -26,6 +35,8 @@ DOWNLOAD_ORDER = ("fetched_at", "download_id")
 # A tender's files go by the order of their links. An attachment itself has member_pos 0.
 FILE_ORDER = ("first_seen", "member_pos")
 
+_SOURCE_COLUMNS = ("url", "route", "download_id", "source_file")
+
 
 def usable_links(raw_links: DataFrame) -> DataFrame:
     """The links that have a number, a title and a url, with the first two cleaned."""
@@ -76,28 +87,26 @@ def is_good_download() -> Column:
     return F.col("http_status").eqNullSafe(200) & F.col("payload").isNotNull()
 
 
+def _size_and_hash(payload: Column) -> dict[str, Column]:
+    return {"size_bytes": F.octet_length(payload).cast("bigint"), "sha256": F.sha2(payload, 256)}
+
+
 def with_size_and_hash(downloads: DataFrame) -> DataFrame:
     """The download log with a size and hash in place of each payload; null for a failure."""
     payload = F.when(is_good_download(), F.col("payload"))
-    facts = {"size_bytes": F.octet_length(payload).cast("bigint"), "sha256": F.sha2(payload, 256)}
-    return downloads.withColumns(facts).drop("payload")
+    return downloads.withColumns(_size_and_hash(payload)).drop("payload")
 
 
 def latest_downloads(downloads: DataFrame) -> DataFrame:
-    """The id, size and hash of each URL's latest good download. No payload leaves the scan."""
-    described = with_size_and_hash(downloads.where(is_good_download()))
+    """The place, size and hash of each URL's latest good download. No payload leaves the scan."""
+    described = with_size_and_hash(located(downloads).where(is_good_download()))
     latest = [
         F.max_by(name, F.struct(*DOWNLOAD_ORDER)).alias(name)
-        for name in ("download_id", "size_bytes", "sha256")
+        for name in ("download_id", "source_file", "size_bytes", "sha256")
     ]
     return described.groupBy("url").agg(*latest)
 
 
-def good_payloads(downloads: DataFrame) -> DataFrame:
-    """The download_id and payload of the good downloads. The others are dropped by the scan."""
-    return downloads.where(is_good_download()).select("download_id", "payload")
-
-
 def downloaded_links(raw_links: DataFrame, downloads: DataFrame) -> DataFrame:
     """The `distinct_links` that have a good download, with its id, size and hash."""
     return join_to_links(distinct_links(raw_links), latest_downloads(downloads), census=raw_links)
@@ -105,9 +114,9 @@ def downloaded_links(raw_links: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def linked_payloads(links: DataFrame, downloads: DataFrame, kind: str = "route") -> DataFrame:
     """The latest good payload of each linked URL, once for each `kind` that it is linked as."""
-    latest = latest_downloads(downloads).select("url", "download_id")
+    latest = latest_downloads(downloads).select("url", "download_id", "source_file")
     wanted = materialize(links.select("url", kind).distinct().join(latest, "url"))
-    return pick_bulky(good_payloads(downloads), wanted, "download_id")
+    return pick_bulky(reopen(wanted), wanted.drop("source_file"), "download_id")
 
 
 def linked_sources(links: DataFrame, latest: DataFrame) -> DataFrame:
@@ -115,13 +124,52 @@ def linked_sources(links: DataFrame, latest: DataFrame) -> DataFrame:
     return materialize(links.select("url", "route").distinct().join(latest, "url"))
 
 
-def contents(sources: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Describe the `linked_sources` and the members of the archives among them, without bytes."""
-    archives = sources.where(F.col("route").isin(*paths.ARCHIVE_ROUTES))
-    archives = archives.select("url", "route", "download_id")
-    members = unpack(pick_bulky(good_payloads(downloads), archives, "download_id"))
-    loose = sources.withColumn("member_pos", F.lit(0))
-    return loose.unionByName(members.drop("member_path"), allowMissingColumns=True)
+def is_archive() -> Column:
+    return F.col("route").isin(*paths.ARCHIVE_ROUTES)
+
+
+def contents(sources: DataFrame) -> DataFrame:
+    """Describe the `linked_sources` and the members of the archives among them, without bytes.
+
+    This is one scan, of their own files. Just they are hashed, and just the archives go further.
+    """
+    sources, payload = sources.select(*_SOURCE_COLUMNS), F.col("payload")
+    payloads, are_few = together(
+        sources.sparkSession, lambda: reopen(sources), lambda: fits_broadcast(sources)
+    )
+    facts = _size_and_hash(payload)
+    if are_few:
+        picked = payloads.join(F.broadcast(sources), "download_id").withColumns(facts)
+    else:
+        hashed = only_wanted(payloads, sources, "download_id").withColumns(facts)
+        light = blank_unwanted(hashed, sources.where(is_archive()), "download_id", "payload")
+        picked = light.join(sources.hint("shuffle_hash"), "download_id")
+    packed = picked.withColumn("payload", F.when(is_archive(), payload))
+    return with_members(packed).drop("member_path")
+
+
+def linked_contents(links: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The `contents` of each linked URL's latest good download.
+
+    It is chosen without reading any payload, as the latest with status 200. Only where that turns
+    out to have none are the URL's earlier downloads looked at.
+    """
+    answered = located(downloads).where("http_status = 200")
+    answered = answered.select("url", *DOWNLOAD_ORDER, "source_file")
+
+    def of_latest(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
+        latest = keep_last(candidates, ["url"], DOWNLOAD_ORDER)
+        return materialize(contents(linked_sources(wanted, latest)))
+
+    found = of_latest(links, answered)
+    is_hollow = (F.col("member_pos") == 0) & F.col("sha256").isNull()
+    hollow = found.where(is_hollow)
+    if hollow.isEmpty():
+        return found
+    urls = hollow.select("url").distinct()
+    tried = materialize(salted_join(answered, urls, ["url"], spread_by=["download_id"]))
+    filled = reopen(tried).dropna().select("download_id")
+    return found.where(~is_hollow).unionByName(of_latest(hollow, tried.join(filled, "download_id")))
 
 
 def tender_files(links: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
@@ -148,6 +196,16 @@ def problem_files(files: DataFrame) -> DataFrame:
 
 def storable_files(files: DataFrame, *other_columns: str) -> DataFrame:
     """The `tender_files` to store. Of two that a tender has under one name, the later wins."""
-    facts = ("tender_id", "title", "url", "route", "download_id", "sha256", *other_columns)
+    facts = ("tender_id", "title", *_SOURCE_COLUMNS, "sha256", *other_columns)
     sound = files.where(file_problem().isNull()).select(*FILE_KEY, *FILE_ORDER, *facts)
     return keep_last(sound, FILE_KEY, FILE_ORDER)
+
+
+def file_summaries(stored: DataFrame) -> DataFrame:
+    """Each tender's count and size of stored files, and a digest of their hashes by name."""
+    stored = materialize(stored)
+    totals = stored.groupBy("reg_number", "tender_id").agg(
+        F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")
+    )
+    digests = ordered_digests(stored, "reg_number", "file_name", "sha256", "content_digest")
+    return totals.join(digests, "reg_number")

@@ -12,7 +12,7 @@ from tenderlake.functions.fields import first_number
 from tenderlake.functions.paths import document_path, docx_sibling, flatten_names, is_doc
 from tenderlake.functions.text import null_if_empty
 from tenderlake.operators.keys import keep_first, with_new_ids
-from tenderlake.operators.skew import narrowed, salted_join
+from tenderlake.operators.skew import salted_join
 from tenderlake.sources.schemas import TENDERS
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
@@ -48,6 +48,21 @@ def document_status(tenders: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def number_summaries(tenders: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
+    """Each number's `row_count` and `document_count`, and these columns of its lowest id."""
+    counts = documents.groupBy("tender_id").agg(F.count("*").alias("documents"))
+    return (
+        tenders.join(counts, "tender_id", "left")
+        .groupBy("reg_number")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum("documents")).alias("document_count"),
+            F.min_by(F.struct(*columns), "tender_id").alias("lowest"),
+        )
+        .select("reg_number", "row_count", "document_count", "lowest.*")
+    )
+
+
 def numbered_documents(documents: DataFrame, tenders: DataFrame, how: str = "inner") -> DataFrame:
     """The document rows with their tender's reg_number."""
     numbers = tenders.select("tender_id", "reg_number")
@@ -58,18 +73,11 @@ def first_unseen(accepted: DataFrame, tenders: DataFrame, order: Sequence[str])
     """The first accepted record of each number that the catalogue lacks."""
     stored_columns = [name for name in accepted.columns if name in TENDERS.types]
     winners = keep_first(accepted.select(stored_columns), ["reg_number"], order)
-    known = stored_numbers(narrowed(tenders, accepted, "reg_number"))
-    return winners.join(known, "reg_number", "left_anti")
+    return winners.join(stored_numbers(tenders), "reg_number", "left_anti")
 
 
-def as_tenders(
-    records: DataFrame, tenders: DataFrame, documents: DataFrame, loaded_by: str
-) -> DataFrame:
-    """Cleaned records, one per number, as rows to add to the catalogue.
-
-    An id that only orphaned documents still carry counts as used, or a new tender would adopt them.
-    """
-    used = tenders.select("tender_id").union(documents.select("tender_id"))
+def as_tenders(records: DataFrame, used: DataFrame, loaded_by: str) -> DataFrame:
+    """Cleaned records, one per number, as rows for the catalogue, with ids above those `used`."""
     stamps = {"loaded_by": F.lit(loaded_by), "updated_at": F.col("fetched_at")}
     return with_new_ids(records.withColumns(stamps), "tender_id", used, ["reg_number"])
 
@@ -102,21 +110,10 @@ def join_by_number(
     return salted_join(files, numbers, ["reg_number"], how, spread_by=["title"], census=census)
 
 
-def as_documents(
-    files: DataFrame, documents: DataFrame, prefix: str = DOCUMENT_PREFIX
-) -> DataFrame:
-    """Files, distinct by tender_id and title, as rows to add to `documents`."""
+def as_documents(files: DataFrame, used: DataFrame, prefix: str = DOCUMENT_PREFIX) -> DataFrame:
+    """Files, distinct by tender_id and title, as document rows with ids above those `used`."""
     with_paths = files.withColumn("doc_path", document_path("reg_number", "title", prefix))
-    return with_new_ids(with_paths, "document_id", documents, ["tender_id", "title"])
-
-
-def new_documents(
-    files: DataFrame, documents: DataFrame, prefix: str = DOCUMENT_PREFIX
-) -> DataFrame:
-    """`as_documents` for those of the files that are not registered yet."""
-    key = ["tender_id", "title"]
-    missing = files.join(documents.select(key).distinct(), key, "left_anti")
-    return as_documents(missing, documents, prefix)
+    return with_new_ids(with_paths, "document_id", used, ["tender_id", "title"])
 
 
 def unconverted_docs(candidates: DataFrame, files: DataFrame, owner: str) -> DataFrame:

@@ -27,6 +27,19 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return _keep(F.max_by, rows, keys, order)
 
 
+def overlaid(rows: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, with the values of the `later` row of the same key wherever there is one."""
+    names = [name for name in later.columns if name in rows.columns and name not in keys]
+    # As an aggregate the keys are known to be unique, so Spark drops the join if it is not read.
+    values = [F.expr(f"first({name}) AS later_{name}") for name in names]
+    unique = later.groupBy(*keys).agg(F.count("*").alias("later"), *values)
+    columns = [
+        f"if(later IS NULL, {name}, later_{name}) AS {name}" if name in names else name
+        for name in rows.columns
+    ]
+    return rows.join(unique, list(keys), "left").selectExpr(columns)
+
+
 def with_new_ids(
     rows: DataFrame, id_column: str, stored: DataFrame, unique_key: Sequence[str]
 ) -> DataFrame:

@@ -1,15 +1,15 @@
 """Keyword search that finds every inflected form of a Russian noun or adjective.
 
-The few search words are expanded into their forms, so the many tender names need no stemming
-and meet the searches in an equi-join on whole words. A dictionary gives the forms of the words
-that it lists. Any other word is expanded by every declension that it could belong to. The surplus
+The few search words are expanded into their forms, so the many tender names are never looked up in
+the dictionary and meet the searches in an equi-join on stems. A word that the dictionary lacks goes
+by its stem or, on request, is expanded by every declension that it could belong to. The surplus
 forms are almost all non-words, which match nothing.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions.text import distinct_words, name_key
+from tenderlake.functions.text import distinct_words, folded, stem, strip
 from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.sources.folders import materialize
 
@@ -108,41 +108,79 @@ def word_forms(word: Column) -> Column:
     return F.array_union(F.array(word), F.when(F.size(irregular) > 0, irregular).otherwise(regular))
 
 
-def _listed_forms(words: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """For each `word` that the dictionary knows, all forms of all its lemmas as `listed`."""
-    lemma = name_key("lemma")
+def _expanded(words: DataFrame, dictionary: DataFrame, decline_unlisted: bool) -> DataFrame:
+    """Each distinct `word` with a `term` that says which words of a name match it.
+
+    These are its `forms`, and any word with its `stem` but for its `namesakes`. Those are listed
+    like the word itself, so that only a common lemma counts for them.
+    """
+    lemma, form = folded(strip("lemma")), folded(strip("word_form"))
     entries = materialize(
-        dictionary.select(lemma.alias("lemma"), F.explode(F.array(name_key("word_form"), lemma)))
-        .toDF("lemma", "word")
-        .where("lemma != '' AND word != ''")
+        dictionary.where((lemma != "") & (form != ""))
+        .select(lemma.alias("lemma"), F.explode(F.array(form, lemma)).alias("word"))
+        .distinct()
+        .withColumn("stem", stem("word"))
+    )
+    own = entries.join(words, "word", "left_semi")
+
+    def sharing(column: str, name: str) -> DataFrame:
+        others = entries.select(column, F.col("word").alias("other"))
+        return own.join(others, column).groupBy("word").agg(F.collect_set("other").alias(name))
+
+    none, by_rule = F.array().cast("array<string>"), F.col("forms").isNull() & decline_unlisted
+    term = F.struct(
+        F.length("word").alias("length"),
+        F.when(~by_rule, stem("word")).alias("stem"),
+        F.coalesce("forms", word_forms(F.col("word")) if decline_unlisted else none).alias("forms"),
+        F.coalesce("namesakes", none).alias("namesakes"),
     )
-    lemmas = entries.join(words, "word", "left_semi").distinct()
-    forms = lemmas.join(entries.toDF("lemma", "form"), "lemma")
-    return forms.groupBy("word").agg(F.collect_set("form").alias("listed"))
+    listed = sharing("lemma", "forms").join(sharing("stem", "namesakes"), "word")
+    return words.join(listed, "word", "left").select("word", term.alias("term"))
+
+
+def _matches(term: Column, word: Column) -> Column:
+    by_stem = word.stems.eqNullSafe(term.stem) & ~F.array_contains(term.namesakes, word.words)
+    return by_stem | F.array_contains(term.forms, word.words)
 
 
-def match_word_forms(tenders: DataFrame, searches: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Each search and tender whose name has a form of every search word, with the words found."""
-    words = searches.select("search_id", F.explode(distinct_words("search_text")).alias("word"))
-    forms = F.coalesce("listed", word_forms(F.col("word"))).alias("forms")
-    longest_first = F.sort_array(F.collect_list(F.struct(F.length("word"), "word", "forms")), False)
-    anchors = F.get("forms", 0)
+def match_word_forms(
+    tenders: DataFrame, searches: DataFrame, dictionary: DataFrame, decline_unlisted: bool = False
+) -> DataFrame:
+    """Each search and tender whose name has a form of every search word, or whose number it is."""
+
+    def with_number(anchors: Column, number: str) -> Column:
+        return F.array_union(anchors, F.array(F.concat(F.lit("#"), F.col(number))))
+
+    words = searches.select(
+        "search_id",
+        strip("search_text").alias("number_text"),
+        F.explode(distinct_words("search_text")).alias("word"),
+    )
+    longest = F.array_max("terms")
+    its_stems = F.array_compact(F.array_append(F.transform(longest.forms, stem), longest.stem))
     expanded = materialize(
-        words.join(_listed_forms(words, dictionary), "word", "left")
-        .select("search_id", "word", forms)
-        .groupBy("search_id")
-        .agg(longest_first.forms.alias("forms"))
+        words.join(_expanded(words.select("word").distinct(), dictionary, decline_unlisted), "word")
+        .groupBy("search_id", "number_text")
+        .agg(F.collect_list("term").alias("terms"))
+        .withColumn("anchors", with_number(its_stems, "number_text"))
     )
-    filed = expanded.withColumn("anchor", F.explode(anchors))
-    named = tenders.select("tender_id", "reg_number", distinct_words("tender_name").alias("words"))
-    asking = named.withColumn("anchor", F.explode_outer("words"))
-
-    # A name may hold several forms of the anchor word. Only the first of them yields the pair.
-    is_first_anchor = F.get(F.array_intersect("words", anchors), 0) == F.col("anchor")
-    has_every_word = F.forall("forms", lambda forms: F.arrays_overlap(forms, "words"))
-    found = F.array_join(F.array_intersect("words", F.flatten("forms")), " ")
+    filed = expanded.withColumn("anchor", F.explode("anchors"))
+    own_anchors = with_number(F.col("stems"), "reg_number")
+    asking = (
+        tenders.select("tender_id", "reg_number", distinct_words("tender_name").alias("words"))
+        .withColumn("stems", F.transform("words", stem))
+        .withColumn("anchor", F.explode_outer(own_anchors))
+    )
+
+    # A pair may meet under several anchors. Only the first of them yields it.
+    is_first_anchor = F.get(F.array_intersect(own_anchors, "anchors"), 0) == F.col("anchor")
+    name = F.arrays_zip("words", "stems")
+    by_number = F.col("number_text").eqNullSafe(F.col("reg_number"))
+    by_name = F.forall("terms", lambda term: F.exists(name, lambda word: _matches(term, word)))
+    found = F.filter(name, lambda word: F.exists("terms", lambda term: _matches(term, word)))
+    matched_words = F.array_join(F.sort_array(found.words), " ").alias("matched_words")
     return (
         broadcast_or_salted_join(asking, filed, ["anchor"], spread_by=["tender_id"])
-        .where(has_every_word & is_first_anchor)
-        .select("search_id", "tender_id", "reg_number", found.alias("matched_words"))
+        .where(is_first_anchor & (by_number | by_name))
+        .select("search_id", "tender_id", by_number.alias("by_number"), matched_words)
     )

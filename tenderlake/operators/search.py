@@ -6,11 +6,11 @@ A join makes such rows for a table of searches, and literals make them for a sin
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product, starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions.aggregates import money_total
@@ -18,6 +18,7 @@ from tenderlake.functions.classifier import is_it
 from tenderlake.functions.dates import day_of, instant, utc_date
 from tenderlake.functions.fields import fold_stage_alias
 from tenderlake.functions.text import has_phrase, has_stems, searchable, stems, strip
+from tenderlake.operators import ranges
 from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.sources.dimensions import Dimensions
 from tenderlake.sources.folders import materialize
@@ -27,6 +28,13 @@ from tenderlake.vocabulary import METHOD_FAMILIES, STANDING_PHRASES
 # Searches and tenders meet on this many leading characters of a word.
 _ANCHOR_LENGTH = 3
 
+# More searches without words than this are also filed by their ranges of dates and prices.
+FEW_WORDLESS_SEARCHES = 200
+
+# Prices are placed on an axis of 256 positions, four for each doubling.
+_PRICE_BITS, _PRICE_STEPS = 8, 4
+_FIRST_RING_DAYS = 16
+
 
 @dataclass(frozen=True)
 class SearchRequest:
@@ -151,12 +159,23 @@ def passes_dates(as_of: datetime | Column) -> Column:
     return F.when(undated, in_default_window(as_of)).otherwise(as_asked)
 
 
-def within_any_dates(prepared: DataFrame, as_of: datetime) -> Column:
-    """The weakest date bounds of all these searches, as constants that reach the file scan."""
-    closes_from = F.coalesce("closes_from", F.when(F.col("placed_from").isNull(), day_of(as_of)))
-    placed_from = F.when(closes_from.isNull(), F.col("placed_from"))
-    closes, placed = prepared.agg(F.min(closes_from), F.min(placed_from)).first()
-    return (F.col("end_date") >= closes) | (F.col("placement_date") >= placed)
+def search_extent(prepared: DataFrame, as_of: datetime | Column) -> Row:
+    """The weakest date bounds of some searches, their latest one, and how many have no words."""
+    today = F.lit(day_of(as_of) if isinstance(as_of, datetime) else None).cast("date")
+    closes_from = F.coalesce("closes_from", F.when(F.col("placed_from").isNull(), today))
+    has_anchor = F.exists("stems", lambda stem: F.length(stem) >= _ANCHOR_LENGTH)
+    return prepared.agg(
+        F.min(closes_from).alias("closes_from"),
+        F.min(F.when(closes_from.isNull(), F.col("placed_from"))).alias("placed_from"),
+        F.least(F.max(F.greatest("placed_from", "closes_from")), today).alias("latest_bound"),
+        F.count_if(~has_anchor).alias("wordless"),
+    ).first()
+
+
+def within_any_dates(extent: Row) -> Column:
+    """The weakest date bounds of a `search_extent`, as constants that reach the file scan."""
+    closes_late = F.col("end_date") >= extent.closes_from
+    return closes_late | (F.col("placement_date") >= extent.placed_from)
 
 
 def passes_method(own_families: Column) -> Column:
@@ -169,10 +188,19 @@ def passes_category(is_it_tender: Column) -> Column:
     return ~F.col("it_only") | is_it_tender
 
 
-def _passes_attributes(as_of: datetime | Column) -> Column:
+def _with_attributes(
+    tenders: DataFrame, dimensions: Dimensions, as_of: datetime | Column
+) -> tuple[DataFrame, Column]:
+    """The tenders as the attribute filters need them, and all these filters as one condition.
+
+    Cards from pages have no columns of codes, so they are not filtered by method or category.
+    """
     labels = _is_listed("law", "laws") & _is_listed("stage", "stages")
+    passes = passes_dates(as_of) & passes_price() & labels
+    if "okpd2_codes" not in tenders.columns:
+        return with_labels(tenders, dimensions), passes
     kind = passes_category(F.col("is_it")) & passes_method(F.col("own_families"))
-    return passes_dates(as_of) & passes_price() & labels & kind
+    return with_method_and_category(tenders, dimensions), passes & kind
 
 
 def matches_number() -> Column:
@@ -196,6 +224,36 @@ def _kind(law: Column | str, stage: Column | str) -> Column:
     return F.concat(F.lit("\n"), law, F.lit("\n"), stage)
 
 
+def _range_cells(latest_bound: date | None, as_of: datetime | Column) -> tuple[Column, Column]:
+    """The cells of dates and prices that a search's ranges touch, and those that hold a tender.
+
+    Date ranges have no end, so their cells are rings of doubling width back from the latest bound.
+    A search goes by the later of its two bounds, or by the default window, which is one cell.
+    """
+
+    def ring(day: Column | str) -> Column:
+        return ranges.ring(F.datediff(F.lit(latest_bound).cast("date"), day) / _FIRST_RING_DAYS)
+
+    def position(price: str) -> Column:
+        steps = F.floor(_PRICE_STEPS * F.log2(F.greatest(price, F.lit(1))))
+        return F.when(F.col(price).isNotNull(), steps)
+
+    bound = F.greatest("placed_from", "closes_from")
+    axis = F.when(bound == F.col("placed_from"), "placed").otherwise("closes")
+    rings = F.transform(F.sequence(F.lit(0), ring(bound)), lambda number: F.concat(axis, number))
+    asked_dates = F.when(bound.isNull(), F.array(F.lit("default"))).otherwise(rings)
+    own_dates = F.array(
+        F.concat(F.lit("placed"), ring("placement_date")),
+        F.concat(F.lit("closes"), ring("end_date")),
+        F.when(in_default_window(as_of), "default"),
+    )
+    lowest = F.zeroifnull(position("min_price"))
+    highest = F.coalesce(position("max_price"), F.lit(2**_PRICE_BITS - 1))
+    asked = ranges.combined(asked_dates, ranges.dyadic_cover(lowest, highest, _PRICE_BITS))
+    own_prices = ranges.dyadic_cells(position("price"), _PRICE_BITS)
+    return asked, ranges.combined(F.array_compact(own_dates), own_prices)
+
+
 def match_text(
     tenders: DataFrame,
     prepared: DataFrame,
@@ -242,10 +300,15 @@ def match_searches(
     as_of: datetime | Column,
     row_id: str = "tender_id",
 ) -> DataFrame:
-    """Each valid search beside each tender that passes all its filters."""
+    """Each valid search beside each tender that passes all its filters.
+
+    Searches without words are filed by law and stage and, if there are many, by their ranges too.
+    They then meet few tenders besides their hits, at the price of more keys for each tender.
+    """
     valid, anything = prepared.where("is_valid"), F.lit("")
+    extent = search_extent(valid, as_of)
     if isinstance(as_of, datetime):
-        tenders = tenders.where(within_any_dates(valid, as_of))
+        tenders = tenders.where(within_any_dates(extent))
 
     def listed(name: str) -> Column:
         return F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(anything))
@@ -255,8 +318,11 @@ def match_searches(
 
     admitted = F.array_distinct(F.flatten(F.transform(listed("laws"), under)))
     own = F.array(*starmap(_kind, product(("law", anything), ("stage", anything))))
-    described = with_method_and_category(tenders, dimensions)
-    return match_text(described, valid, row_id, _passes_attributes(as_of), (admitted, own))
+    if extent.wordless > FEW_WORDLESS_SEARCHES:
+        asked_cells, own_cells = _range_cells(extent.latest_bound, as_of)
+        admitted, own = ranges.combined(admitted, asked_cells), ranges.combined(own, own_cells)
+    described, passes = _with_attributes(tenders, dimensions, as_of)
+    return match_text(described, valid, row_id, passes, (admitted, own))
 
 
 def _price_band(name: str) -> Column:
@@ -295,23 +361,35 @@ def total_hits(tenders: DataFrame, filed: DataFrame, as_of: datetime) -> DataFra
     )
 
 
-def filter_tenders(
-    tenders: DataFrame, request: SearchRequest, dimensions: Dimensions, as_of: datetime
-) -> DataFrame:
-    """The tenders that one request finds, as a plain filter whose bounds reach the file scan.
+class RequestFilter:
+    """One request as plain conditions, whose bounds reach the file scan.
 
     Raises ValueError if the request names an unknown law or stage.
     """
-    prepared = prepare_searches(request.to_frame(tenders.sparkSession), dimensions)
-    search = prepared.first()
-    if not search.is_valid:
-        raise ValueError(f"Unknown law or stage: {search.unknown_laws + search.unknown_stages}")
-    constants = {
-        field.name: F.lit(search[field.name]).cast(field.dataType) for field in prepared.schema
-    }
-    return (
-        with_method_and_category(tenders, dimensions)
-        .withColumns({**constants, "name_words": searchable("tender_name")})
-        .where(_passes_attributes(as_of) & (matches_number() | matches_name()))
-        .select(tenders.columns)
-    )
+
+    def __init__(self, spark: SparkSession, request: SearchRequest, dimensions: Dimensions):
+        prepared = prepare_searches(request.to_frame(spark), dimensions)
+        self.search, self._dimensions = prepared.first(), dimensions
+        if unknown := self.search.unknown_laws + self.search.unknown_stages:
+            raise ValueError(f"Unknown law or stage: {unknown}")
+        self._constants = {
+            field.name: F.lit(self.search[field.name]).cast(field.dataType)
+            for field in prepared.schema
+        }
+
+    def placed_since(self, as_of: datetime) -> date | None:
+        """A day before which no hit was placed; None if hits may be of any age, or undated."""
+        if self.search.placed_from or self.search.closes_from:
+            return self.search.placed_from
+        return day_of(as_of) - timedelta(days=366)
+
+    def mark(self, tenders: DataFrame, as_of: datetime | Column) -> DataFrame:
+        """Add `is_found`, which is true for the hits, and false or null for the others."""
+        described, passes = _with_attributes(tenders, self._dimensions, as_of)
+        beside = described.withColumns({**self._constants, "name_words": searchable("tender_name")})
+        is_found = passes & (matches_number() | matches_name())
+        return beside.select(*tenders.columns, is_found.alias("is_found"))
+
+    def apply(self, tenders: DataFrame, as_of: datetime | Column) -> DataFrame:
+        """The tenders that the request finds."""
+        return self.mark(tenders, as_of).where("is_found").drop("is_found")

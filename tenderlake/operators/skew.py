@@ -149,12 +149,8 @@ def narrowed(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     return history.join(F.broadcast(wanted), list(keys), "left_semi").select(history.columns)
 
 
-def only_wanted(bulky: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """Drop the pages or payloads whose id is not wanted before anything shuffles them.
-
-    The filter is a broadcast bitmap of bounded size. It is exact while ids span under a billion;
-    beyond that it lets some others through, so an exact join must follow.
-    """
+def _id_filter(wanted: DataFrame, id_column: str) -> tuple[DataFrame, Column]:
+    """Broadcast bitmaps of the wanted ids, and the join condition that looks an id up in them."""
     folded = F.pmod(id_column, F.lit(_ID_FILTER_BITS))
     page, bit = F.floor(folded / BITMAP_BITS), folded % BITMAP_BITS
     bitmaps = (
@@ -166,8 +162,23 @@ def only_wanted(bulky: DataFrame, wanted: DataFrame, id_column: str) -> DataFram
         .groupBy("bitmap_no")
         .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
     )
-    is_wanted = (page == F.col("bitmap_no")) & has_bit(bit)
-    return bulky.join(F.broadcast(bitmaps), is_wanted, "left_semi")
+    return F.broadcast(bitmaps), (page == F.col("bitmap_no")) & has_bit(bit)
+
+
+def only_wanted(bulky: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Drop the pages or payloads whose id is not wanted before anything shuffles them.
+
+    The filter is a broadcast bitmap of bounded size. It is exact while ids span under a billion;
+    beyond that it lets some others through, so an exact join must follow.
+    """
+    return bulky.join(*_id_filter(wanted, id_column), "left_semi")
+
+
+def blank_unwanted(bulky: DataFrame, wanted: DataFrame, id_column: str, name: str) -> DataFrame:
+    """`only_wanted` for one column: the other rows stay, with null in it."""
+    value = F.when(F.col("bitmap_no").isNotNull(), F.col(name))
+    marked = bulky.join(*_id_filter(wanted, id_column), "left")
+    return marked.withColumn(name, value).select(bulky.columns)
 
 
 def pick_bulky(bulky: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:

@@ -145,20 +145,22 @@ def _precedence(stage_id: Column, fetched_at: Column, observation_id: Column) ->
     return F.struct(closes.alias("closes"), moment.alias("moment"), tie.alias("tie"))
 
 
-def follow_until_closed(
-    tenders: DataFrame, observations: DataFrame, dimensions: Dimensions
-) -> DataFrame:
-    """The tenders that get a new `winner` when every observation is judged as of its own time.
+def judged_polls(observations: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The usable observations, each with the stage_id that it means as of its own time."""
+    stage_id = expired_stage_id(dimensions, F.col("fetched_at")).alias("stage_id")
+    return usable_observations(observations, dimensions).select(
+        "reg_number", "law", *OBSERVATION_ORDER, stage_id, F.col("placement_date").alias("placed")
+    )
+
+
+def follow_until_closed(tenders: DataFrame, seen: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The tenders that get a new `winner` from some `judged_polls`.
 
     `given` holds each tender's stage_id and stage_observed_at from before it was first followed.
     An observation counts as in `stage_updates`, if by then the tender was due. The winner is a
     maximum, so observations may come in any order and any number of times.
     """
     fetched_at = F.col("fetched_at")
-    stage_id = expired_stage_id(dimensions, fetched_at).alias("stage_id")
-    seen = usable_observations(observations, dimensions).select(
-        "reg_number", "law", *OBSERVATION_ORDER, stage_id, F.col("placement_date").alias("placed")
-    )
     followed = tenders.where(F.col("given.stage_id").isin(*OPEN_STAGE_IDS)).select(
         "tender_id",
         "reg_number",

@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions import paths
+from tenderlake.functions.content import content_type, is_bad_content
 from tenderlake.operators import attachments, catalog
 from tenderlake.operators.archives import unpack
-from tenderlake.operators.attachments import FILE_ORDER, LINK_KEY
+from tenderlake.operators.attachments import DOWNLOAD_ORDER, FILE_ORDER, LINK_KEY
+from tenderlake.operators.keys import keep_last
 from tenderlake.operators.sequences import with_position
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import DOCUMENTS, DOWNLOADS, FILE_LISTS, LINKS, MANIFEST, TENDERS
+from tenderlake.sources.schemas import (
+    DOCUMENTS,
+    DOWNLOADS,
+    FILE_LISTS,
+    LINKS,
+    MANIFEST,
+    TENDERS,
+    URLS_TO_REFETCH,
+)
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
 _MEMBER_FACTS = ("file_name", "size_bytes", "sha256", "failed")
@@ -67,6 +77,30 @@ def route_attachments(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def find_bad_downloads(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find attachments that came with status 200 but are empty, an error page or the wrong format.
+
+    Each link's latest good download is judged by its first bytes against the title's extension,
+    and no archive is opened. The bad URLs replace the table urls_to_refetch, each once. Returns
+    the links concerned with what their download holds.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    raw_links, payload = lake.read(LINKS), F.col("payload")
+    facts = {"size_bytes": F.length(payload).cast("bigint"), "content_type": content_type(payload)}
+    good = lake.read(DOWNLOADS).where(attachments.is_good_download()).withColumns(facts)
+    latest = keep_last(good.select("url", *DOWNLOAD_ORDER, *facts), ["url"], DOWNLOAD_ORDER)
+    download = ["url", "download_id", *facts]
+    bad = materialize(
+        attachments.join_to_links(attachments.distinct_links(raw_links), latest, census=raw_links)
+        .where(is_bad_content(F.col("content_type"), F.col("file_extension")))
+        .select(*LINK_KEY, *download)
+    )
+    lake.replace(URLS_TO_REFETCH, bad.groupBy(download).agg(F.count("*").alias("link_count")))
+    return bad
+
+
 def _members(lake: Lake, routes: tuple[str, ...], nested: bool = False) -> DataFrame:
     links = attachments.distinct_links(lake.read(LINKS)).where(F.col("route").isin(*routes))
     links = materialize(links.select(*LINK_KEY, "url", "route"))

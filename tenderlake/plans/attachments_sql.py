@@ -41,6 +41,23 @@ FROM ({DEDUPE_ATTACHMENT_LINKS}) JOIN (
 ) USING (url)
 """
 
+FIND_BAD_DOWNLOADS = rf"""
+SELECT reg_number, title, url, download_id, size_bytes,
+    CASE WHEN size_bytes = 0 THEN 'empty' WHEN starts_with(shown, 'PK') THEN 'zip'
+        WHEN starts_with(shown, 'Rar!') THEN 'rar' WHEN starts_with(shown, '%PDF-') THEN 'pdf'
+        WHEN starts_with(shown, '{{\x5Crtf') THEN 'rtf'
+        WHEN starts_with(shown, '\xD0\xCF\x11\xE0') THEN 'ole'
+        WHEN regexp_matches(lower(shown), '^( |\\x0[9a-d])*<(html|!doctype html)') THEN 'html'
+        ELSE 'other' END AS content_type
+FROM ({ROUTE_ATTACHMENTS})
+JOIN (SELECT download_id, url, payload::VARCHAR AS shown FROM attachment_blobs) USING (download_id)
+WHERE content_type = 'empty' OR CASE file_extension
+    WHEN 'zip' THEN content_type <> 'zip' WHEN 'docx' THEN content_type <> 'zip'
+    WHEN 'rar' THEN content_type <> 'rar' WHEN 'pdf' THEN content_type <> 'pdf'
+    WHEN 'doc' THEN content_type NOT IN ('rtf', 'ole') WHEN 'html' THEN false WHEN 'htm' THEN false
+    ELSE content_type = 'html' END
+"""
+
 DOCX_BACKLOG = f"""
 SELECT reg_number, title, title || 'x' AS docx_title, arg_min(doc_path, document_id) AS source_path,
     'docs/' || reg_number || '/' || title || 'x' AS target_path

@@ -12,17 +12,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.functions import paths
 from tenderlake.operators import attachments, catalog, office
 from tenderlake.operators.attachments import FILE_KEY
 from tenderlake.operators.payloads import describe, flat_map
-from tenderlake.operators.skew import narrowed
-from tenderlake.plans import storing
+from tenderlake.plans import storing, upkeep
 from tenderlake.plans.storing import FAILED_WRITE
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.objects import PUT_COLUMNS, Placement, Store
-from tenderlake.sources.schemas import CONVERSION_QUEUE, CONVERTED_COPIES, DOCUMENTS, TENDERS
+from tenderlake.sources.schemas import (
+    ATTACHMENT_PROBLEMS,
+    CONVERSION_QUEUE,
+    CONVERTED_COPIES,
+    DOCUMENTS,
+    TENDERS,
+)
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
 # From the bytes of a .doc to those of a .docx. It raises ValueError for what it cannot read.
@@ -33,15 +39,17 @@ _SIBLING_KEY = list(CONVERTED_COPIES.key)
 _FILES_PER_TASK = 500
 
 
-def _sorted_out(lake: Lake, text_only: bool) -> DataFrame:
+def _registered_docx(lake: Lake, tenders: DataFrame) -> DataFrame:
+    """The reg_number, tender_id and `docx_title` of these tenders' registered .docx files."""
+    docx = lake.read_for(DOCUMENTS, tenders).where(paths.file_extension("title") == "docx")
+    numbered = catalog.numbered_documents(docx, tenders)
+    return numbered.select("reg_number", "tender_id", F.col("title").alias("docx_title"))
+
+
+def _sorted_out(lake: Lake, queue: DataFrame, text_only: bool) -> DataFrame:
     """The queue, with an `outcome` for the files that need no conversion or cannot have one."""
-    queue = lake.read_or_empty(CONVERSION_QUEUE)
-    docx = lake.read_or_empty(DOCUMENTS).where(paths.file_extension("title") == "docx")
-    registered = (
-        catalog.numbered_documents(docx, narrowed(lake.read_or_empty(TENDERS), queue, "reg_number"))
-        .select("reg_number", F.col("title").alias("docx_title"), F.lit(True).alias("registered"))
-        .distinct()
-    )
+    registered = _registered_docx(lake, lake.read_for(TENDERS, queue))
+    registered = registered.select(*_SIBLING_KEY, F.lit(True).alias("registered")).distinct()
     is_foreign = F.col("registered") & F.col("source_sha256").isNull()
     is_current = F.col("registered") & (F.col("source_sha256") == F.col("sha256"))
     outcome = (
@@ -85,18 +93,40 @@ def _convert(docs: DataFrame, placement: Placement, converter: Converter | None)
     return materialize(flat_map(dealt, convert_one, inputs, outputs, store.threads))
 
 
-def _work_through_queue(lake: Lake, placement: Placement, converter: Converter | None) -> DataFrame:
-    outcome = F.col("outcome")
-    queued = _sorted_out(lake, text_only=converter is None)
+def converted_counts(lake: Lake, tenders: DataFrame) -> DataFrame:
+    """The `converted_count` of each of these tenders for which a converted copy is registered."""
+    copies = lake.read_or_empty(CONVERTED_COPIES)
+    registered = _registered_docx(lake, tenders).join(copies, _SIBLING_KEY, "left_semi")
+    return registered.groupBy("tender_id").agg(F.count("*").alias("converted_count"))
+
+
+def work_through_queue(
+    lake: Lake, placement: Placement, converter: Converter | None, tenders: DataFrame | None = None
+) -> DataFrame:
+    """Convert the queued files, or only those of some tenders. Returns each with its outcome."""
+    outcome, queue = F.col("outcome"), lake.read_or_empty(CONVERSION_QUEUE)
+    if tenders is not None:
+        queue = queue.join(tenders, "tender_id", "left_semi")
+    queued = _sorted_out(lake, queue, text_only=converter is None)
     tried = _convert(queued.where(outcome.isNull()), placement, converter)
     report = tried.unionByName(queued.where(outcome.isNotNull()), allowMissingColumns=True)
 
     # A copy is noted as this job's own before it is registered, and leaves the queue last.
     made = tried.where(F.col("error").isNull())
-    lake.merge(CONVERTED_COPIES, made.withColumn("text_only", outcome == _TEXT_ONLY))
+    failure = {
+        "member_pos": F.lit(0),
+        "file_name": F.col("docx_title"),
+        "problem": F.lit("failed_conversion"),
+        "error": F.coalesce("error", "outcome"),
+    }
+    failed = report.where(~outcome.isin(_CONVERTED, _TEXT_ONLY, _HAS_SIBLING)).withColumns(failure)
+    together(
+        lake.spark,
+        lambda: lake.merge(CONVERTED_COPIES, made.withColumn("text_only", outcome == _TEXT_ONLY)),
+        lambda: lake.insert_missing(ATTACHMENT_PROBLEMS, failed),
+    )
     siblings = made.withColumn("title", F.col("docx_title"))
-    documents = lake.read_or_empty(DOCUMENTS)
-    lake.insert(DOCUMENTS, catalog.new_documents(siblings, documents, placement.path_prefix))
+    upkeep.add_documents(lake, siblings, placement.path_prefix)
     finished = report.where(outcome.isin(_CONVERTED, _HAS_SIBLING))
     lake.merge(CONVERSION_QUEUE, finished.limit(0), removed=finished)
 
@@ -127,11 +157,12 @@ def convert_queued_docs(
     The folders and prefixes are those that the files were stored with. Returns each queued file
     with its `outcome`, and the size and hash of a sibling that this run wrote. Files that are
     `converted` or that turn out to be `has_sibling` leave the queue. Those that are `text_only`,
-    `unreadable`, a `refused_name` or a `failed_write` stay.
+    `unreadable`, a `refused_name` or a `failed_write` stay, and the last three are also recorded in
+    attachment_problems.
     """
     lake = Lake(spark, input_dir, output_dir)
     placement = storing.placement_of(lake, prefix, key_prefix, object_root)
-    return _work_through_queue(lake, placement, converter)
+    return work_through_queue(lake, placement, converter)
 
 
 def _links_to_follow(lake: Lake) -> DataFrame:
@@ -169,7 +200,7 @@ def convert_doc_to_docx(
         chosen.where(paths.is_doc("file_name"))
         .select(*FILE_KEY, "tender_id")
         .join(stored.select(*FILE_KEY, "doc_path"), list(FILE_KEY), "left")
-        .join(_work_through_queue(lake, placement, converter), [*FILE_KEY, "tender_id"], "left")
+        .join(work_through_queue(lake, placement, converter), [*FILE_KEY, "tender_id"], "left")
         .withColumn("outcome", F.coalesce("outcome", unqueued))
         .drop("doc_path")
     )

@@ -14,14 +14,16 @@ from tenderlake.concurrency import together
 from tenderlake.functions.fields import first_number
 from tenderlake.operators import catalog
 from tenderlake.operators.assembly import CARD_KEY, CARD_ORDER, links_of_tenders, page_records
-from tenderlake.operators.attachments import distinct_links
+from tenderlake.operators.attachments import distinct_links, file_summaries
 from tenderlake.operators.cleaning import RECORD_ORDER, clean_records, separate_rejects
 from tenderlake.operators.extraction import link_reading, read_pages
 from tenderlake.operators.keys import keep_first, keep_last
 from tenderlake.operators.search import SearchRequest, match_searches
-from tenderlake.operators.skew import broadcast_or_salted_join
+from tenderlake.operators.skew import broadcast_or_salted_join, is_short
+from tenderlake.plans import conversion, upkeep
 from tenderlake.plans.search import checked_searches
 from tenderlake.plans.storing import numbers_awaiting_files, placement_of, store_links
+from tenderlake.sources import name_index
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import (
@@ -30,12 +32,15 @@ from tenderlake.sources.schemas import (
     RAW_TENDERS,
     REJECTED_CARDS,
     REJECTED_RECORDS,
+    STORED_FILES,
     TENDER_FIELDS,
     TENDERS,
     Table,
 )
 from tenderlake.vocabulary import DEFAULT_AS_OF, DOCUMENT_PREFIX, PORTAL_URL
 
+_PAGE_SEARCH = "page_search"
+
 
 def _cleaned_feed(lake: Lake, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """The accepted and the rejected records of the feed. Copies are still among them."""
@@ -43,6 +48,15 @@ def _cleaned_feed(lake: Lake, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     return separate_rejects(materialize(cleaned))
 
 
+def _register_listed_files(lake: Lake, records: DataFrame) -> None:
+    """Give the tenders that were loaded from these records a row for each file listed there."""
+    key = ["record_id", "reg_number"]
+    # Going by the catalogue, not by this run's inserts, completes a run that stopped before this.
+    loaded = lake.read_for(TENDERS, records).select("tender_id", *key)
+    files = catalog.listed_files(records.join(loaded, key), "tender_id", "reg_number")
+    upkeep.add_documents(lake, files if is_short(loaded) else materialize(files))
+
+
 def insert_unseen(
     lake: Lake,
     accepted: DataFrame,
@@ -53,25 +67,41 @@ def insert_unseen(
 ) -> DataFrame:
     """Insert the first accepted record of each new number and quarantine the rejected ones.
 
-    Returns the inserted tenders, as read back.
+    Files that the records list get their document rows. Returns the inserted tenders, as read back.
     """
-    tenders, documents = lake.read_or_empty(TENDERS), lake.read_or_empty(DOCUMENTS)
-    unseen = catalog.first_unseen(accepted, tenders, order)
-    inserted, _ = together(
-        lake.spark,
-        lambda: lake.insert(TENDERS, catalog.as_tenders(unseen, tenders, documents, loaded_by)),
-        lambda: lake.insert_missing(quarantine, rejected),
-    )
-    return inserted
+    unseen = catalog.first_unseen(accepted, lake.read_for(TENDERS, accepted), order)
+    rows = catalog.as_tenders(unseen, upkeep.used_tender_ids(lake), loaded_by)
+    lists_files = "attached_files" in accepted.columns
 
+    def insert() -> DataFrame:
+        inserted = lake.insert(TENDERS, rows)
+        if lists_files:
+            _register_listed_files(lake, accepted)
+        name_index.keep_current(lake)
+        return inserted
 
-def _load_pages(lake: Lake, as_of: datetime, portal_url: str) -> DataFrame:
+    return together(lake.spark, insert, lambda: lake.insert_missing(quarantine, rejected))[0]
+
+
+def _cleaned_cards(lake: Lake, as_of: datetime, portal_url: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected cards of the fetched pages, each with its details."""
     records = page_records(lake.read_parallel(PAGES), portal_url)
-    cleaned = clean_records(records, lake.dimensions, as_of)
-    accepted, rejected = separate_rejects(materialize(cleaned))
+    return separate_rejects(materialize(clean_records(records, lake.dimensions, as_of)))
+
+
+def _load_pages(lake: Lake, as_of: datetime, portal_url: str) -> DataFrame:
+    accepted, rejected = _cleaned_cards(lake, as_of, portal_url)
     return insert_unseen(lake, accepted, rejected, "pages", CARD_ORDER, REJECTED_CARDS)
 
 
+def _unstored_links(lake: Lake, tenders: DataFrame, portal_url: str) -> DataFrame:
+    """The links on the documents pages of those of the tenders that still wait for files."""
+    waiting = numbers_awaiting_files(lake, tenders)
+    waiting = materialize(waiting.join(tenders.select("tender_id", "detail_url"), "tender_id"))
+    listings = read_pages(lake.read_parallel(PAGES), links=link_reading(portal_url))
+    return distinct_links(links_of_tenders(waiting, listings), "tender_id")
+
+
 def load_tenders_from_pages(
     spark: SparkSession,
     input_dir: str,
@@ -107,10 +137,7 @@ def load_documents_from_pages(
     """
     lake = Lake(spark, input_dir, output_dir)
     _load_pages(lake, as_of, portal_url)
-    from_pages = lake.read(TENDERS).select("tender_id", "detail_url").dropna()
-    waiting = materialize(numbers_awaiting_files(lake).join(from_pages, "tender_id"))
-    listings = read_pages(lake.read_parallel(PAGES), links=link_reading(portal_url))
-    links = distinct_links(links_of_tenders(waiting, listings), "tender_id")
+    links = _unstored_links(lake, lake.read(TENDERS).dropna(subset="detail_url"), portal_url)
     placement = placement_of(lake, prefix, key_prefix, object_root)
     return store_links(lake, links, placement).drop("tender_id")
 
@@ -129,14 +156,7 @@ def load_scraped_records(
     lake = Lake(spark, input_dir, output_dir)
     accepted, rejected = _cleaned_feed(lake, as_of)
     inserted = insert_unseen(lake, accepted, rejected, "records")
-
-    # Going by the catalogue, not by this run's inserts, completes a run that stopped here.
-    loaded = lake.read(TENDERS).select("tender_id", "reg_number", "record_id")
-    listings = accepted.select("record_id", "reg_number", "attached_files").distinct()
-    winners = listings.join(loaded, ["record_id", "reg_number"])
-    files = catalog.listed_files(winners, "tender_id", "reg_number")
-    documents = lake.insert(DOCUMENTS, catalog.new_documents(files, lake.read_or_empty(DOCUMENTS)))
-
+    documents = lake.read_for(DOCUMENTS, inserted)
     counts = documents.groupBy("tender_id").agg(F.count("*").alias("document_count"))
     counted = inserted.join(counts, "tender_id", "left").fillna(0, "document_count")
     return counted.select(*TENDER_FIELDS, "record_id", "document_count")
@@ -154,7 +174,8 @@ def search_and_load(
     """The on-demand load: insert the tenders of the scraped feed that a search finds.
 
     Runs one `request`, or a table of `searches`, or else all saved searches. Invalid searches
-    are reported and find nothing. Returns this run's inserts and how many searches found each.
+    are reported and find nothing. Each new tender gets a document row for every file that its
+    record lists. Returns this run's inserts and how many searches found each.
     """
     lake = Lake(spark, input_dir, output_dir)
     prepared = checked_searches(lake, request.to_frame(spark) if request else searches)
@@ -179,6 +200,55 @@ def search_and_load(
     )
 
 
+def search_load_with_documents(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    request: SearchRequest | None = None,
+    searches: DataFrame | None = None,
+    portal_url: str = PORTAL_URL,
+    prefix: str = DOCUMENT_PREFIX,
+    key_prefix: str | None = None,
+    object_root: str | None = None,
+    converter: conversion.Converter | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The on-demand load from end to end: find tenders in the fetched pages, with all their files.
+
+    Searches are given as to `search_and_load`. Pages show no method or product codes, so those two
+    filters are ignored. The earliest card found of each new number is inserted. Its files are
+    stored as by `load_documents_from_pages`, and its .doc files converted. Whatever fails on the
+    way is in invalid_searches, rejected_cards or attachment_problems.
+
+    Returns the tenders that this job has inserted for these searches, now or in an earlier run,
+    with how many searches found each, a summary of its own files and the number converted.
+    """
+    lake = Lake(spark, input_dir, output_dir)
+    prepared = checked_searches(lake, request.to_frame(spark) if request else searches)
+    accepted, rejected = _cleaned_cards(lake, as_of, portal_url)
+    card = ["reg_number", *CARD_KEY]
+    hits = match_searches(accepted, prepared, lake.dimensions, as_of, row_id="fetch_id")
+    found = materialize(hits.groupBy(card).agg(F.count("*").alias("search_count")))
+    wanted = accepted.join(found, card, "left_semi")
+    insert_unseen(lake, wanted, rejected, _PAGE_SEARCH, CARD_ORDER, REJECTED_CARDS)
+
+    own = lake.read_for(TENDERS, found).where(F.col("loaded_by") == _PAGE_SEARCH)
+    tenders = materialize(own.join(found, card))
+    placement = placement_of(lake, prefix, key_prefix, object_root)
+    store_links(lake, _unstored_links(lake, tenders, portal_url), placement, keep_hashes=True)
+    conversion.work_through_queue(lake, placement, converter, tenders)
+
+    stored = lake.read_for(STORED_FILES, tenders).join(tenders, "tender_id", "left_semi")
+    summary = ["search_count", "file_count", "total_bytes", "content_digest", "converted_count"]
+    return (
+        tenders.join(file_summaries(stored), ["reg_number", "tender_id"], "left")
+        .join(conversion.converted_counts(lake, tenders), "tender_id", "left")
+        .fillna(0, ["file_count", "total_bytes", "converted_count"])
+        .select("reg_number", "tender_name", "stage_id", *CARD_KEY, *summary)
+    )
+
+
 def _without_repeats(lake: Lake, stored: DataFrame) -> DataFrame:
     """The row with the lowest id of each number, once it has the documents of the others."""
     heir = F.when(F.count("*") > 1, F.min("tender_id")).alias("heir")
@@ -215,10 +285,11 @@ def upsert_amended_tenders(
     )
     latest = keep_last(accepted.drop("attached_files"), ["reg_number"], RECORD_ORDER)
     latest = materialize(latest.join(catalog.stored_numbers(stored), "reg_number", "left"))
-    is_new, documents = F.col("tender_id").isNull(), lake.read_or_empty(DOCUMENTS)
-    inserts = catalog.as_tenders(latest.where(is_new), stored, documents, "upsert")
+    is_new = F.col("tender_id").isNull()
+    inserts = catalog.as_tenders(latest.where(is_new), upkeep.used_tender_ids(lake), "upsert")
     amended = catalog.amend(survivors, latest.where(~is_new))
     merged = lake.replace(TENDERS, amended.union(TENDERS.conform(inserts)))
+    name_index.keep_current(lake)
 
     before = stored.select("tender_id", F.struct("updated_at").alias("before"))
     action = (

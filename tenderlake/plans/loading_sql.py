@@ -4,11 +4,11 @@ from tenderlake.plans.common_sql import ONE_PER_NUMBER, STORED_COLUMNS, number
 from tenderlake.plans.records_sql import accepted_records
 from tenderlake.plans.search_sql import hits
 
-_FILE_NAMES = "list_distinct(list_filter(flatten(attached_files), lambda name: name <> ''))"
+FILE_NAMES = "list_distinct(list_filter(flatten(attached_files), lambda name: name <> ''))"
 _EARLIEST = "row_number() OVER (PARTITION BY reg_number ORDER BY fetched_at, record_id) = 1"
 
 LOAD_SCRAPED_RECORDS = f"""
-SELECT {STORED_COLUMNS}, record_id, coalesce(len({_FILE_NAMES}), 0) AS document_count
+SELECT {STORED_COLUMNS}, record_id, coalesce(len({FILE_NAMES}), 0) AS document_count
 FROM {accepted_records()} ANTI JOIN tenders USING (reg_number) QUALIFY {_EARLIEST}
 """
 
@@ -45,7 +45,7 @@ FROM merged
 
 REGISTER_DOCUMENTS = f"""
 SELECT DISTINCT tender_id, title, 'docs/' || reg_number || '/' || title AS doc_path
-FROM (SELECT {number()} AS reg_number, unnest({_FILE_NAMES}) AS title FROM raw_tenders)
+FROM (SELECT {number()} AS reg_number, unnest({FILE_NAMES}) AS title FROM raw_tenders)
 JOIN {ONE_PER_NUMBER} USING (reg_number)
 ANTI JOIN (SELECT reg_number, title FROM tender_documents JOIN tenders USING (tender_id))
     USING (reg_number, title)

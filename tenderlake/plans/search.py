@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.functions.classifier import is_coded, is_it
 from tenderlake.functions.dates import month_label
 from tenderlake.functions.text import distinct_words, or_unknown, searchable
@@ -14,6 +15,8 @@ from tenderlake.operators import attachments, office, search
 from tenderlake.operators.attachments import LINK_KEY
 from tenderlake.operators.morphology import match_word_forms
 from tenderlake.operators.search import SearchRequest
+from tenderlake.operators.skew import broadcast_or_salted_join
+from tenderlake.sources import name_index
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import (
@@ -44,13 +47,16 @@ def _saved_searches(lake: Lake) -> DataFrame:
     return search.prepare_searches(lake.read(SEARCHES), lake.dimensions)
 
 
+def _report_invalid(lake: Lake, prepared: DataFrame) -> None:
+    if example := lake.replace(INVALID_SEARCHES, search.unknown_labels(prepared)).first():
+        log.warning("Search %s names the unknown %s %r; see invalid_searches for all.", *example)
+
+
 def checked_searches(lake: Lake, searches: DataFrame | None = None) -> DataFrame:
     """Prepare these searches, or else the saved ones, and write the invalid to invalid_searches."""
     searches = lake.read(SEARCHES) if searches is None else SEARCHES.conform(searches)
     prepared = search.prepare_searches(searches, lake.dimensions)
-    example = lake.replace(INVALID_SEARCHES, search.unknown_labels(prepared)).first()
-    if example:
-        log.warning("Search %s names the unknown %s %r; see invalid_searches for all.", *example)
+    _report_invalid(lake, prepared)
     return prepared
 
 
@@ -63,6 +69,19 @@ def _most_recent_first() -> list[Column]:
     return [F.desc_nulls_last("updated_at"), F.asc("reg_number"), F.asc("tender_id")]
 
 
+def _worth_testing(lake: Lake, wanted: search.RequestFilter, as_of: datetime) -> DataFrame:
+    """The years of the catalogue that a request covers or, given an index, just its candidates."""
+    since = wanted.placed_since(as_of)
+    numbers = name_index.candidates(lake, wanted.search.stems, wanted.search.number_text)
+    if numbers is None:
+        return lake.read(TENDERS, since=since)
+    numbers = materialize(numbers.withColumn("is_candidate", F.lit(True)))
+    tenders = lake.read(TENDERS, numbers, since)
+    proposed = broadcast_or_salted_join(tenders, numbers, ["reg_number"], spread_by=["tender_id"])
+    # Made to depend on the join, the name is not split into words for all other rows before it.
+    return proposed.withColumn("tender_name", F.when(F.col("is_candidate"), F.col("tender_name")))
+
+
 def search_tenders(
     spark: SparkSession,
     input_dir: str,
@@ -70,11 +89,14 @@ def search_tenders(
     request: SearchRequest | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Answer one search, most recently updated first. By default: all that still take bids."""
+    """Answer one search, most recently updated first. By default: all that still take bids.
+
+    In a catalogue that the loads wrote, only the years in question are read. If it has a name
+    index, a search with words reads just their postings and the buckets that these point to.
+    """
     lake = Lake(spark, input_dir)
-    found = search.filter_tenders(
-        lake.read(TENDERS), request or SearchRequest(), lake.dimensions, as_of
-    )
+    wanted = search.RequestFilter(spark, request or SearchRequest(), lake.dimensions)
+    found = wanted.apply(_worth_testing(lake, wanted, as_of), as_of)
     return (
         search.with_labels(found, lake.dimensions)
         .select(
@@ -106,14 +128,19 @@ def search_by_keywords(spark: SparkSession, input_dir: str) -> DataFrame:
     return hits.select("search_id", "tender_id", search.matches_number().alias("by_number"))
 
 
-def search_with_morphology(spark: SparkSession, input_dir: str) -> DataFrame:
+def search_with_morphology(
+    spark: SparkSession, input_dir: str, *, decline_unlisted: bool = False
+) -> DataFrame:
     """Match each saved search's words against names in any inflected form, irregular ones too.
 
-    Forms come from the word_forms table and, for words that it lacks or without it, from rules.
+    Two words that the word_forms table knows match if they share a lemma, and any others if their
+    stems are equal. With `decline_unlisted`, a search word that it lacks is declined by rule
+    instead. A text that is a tender's number finds it too. Returns each hit with `by_number` and
+    the name's `matched_words`, sorted.
     """
     lake = Lake(spark, input_dir)
-    dictionary = lake.read_or_empty(WORD_FORMS)
-    return match_word_forms(lake.read_parallel(TENDERS), lake.read(SEARCHES), dictionary)
+    tenders, dictionary = lake.read_parallel(TENDERS), lake.read_or_empty(WORD_FORMS)
+    return match_word_forms(tenders, lake.read(SEARCHES), dictionary, decline_unlisted)
 
 
 def search_by_attributes(
@@ -138,7 +165,8 @@ def search_by_attributes(
         "law",
         admitted("stages", STAGES).alias("stage"),
     )
-    tenders = lake.read_parallel(TENDERS).where(search.within_any_dates(filed, as_of))
+    extent = search.search_extent(prepared.where("is_valid"), as_of)
+    tenders = lake.read_parallel(TENDERS).where(search.within_any_dates(extent))
     tenders = search.with_labels(tenders, dimensions).fillna("", ["law", "stage"])
     totals = search.total_hits(tenders, filed, as_of)
     return prepared.select("search_id", "is_valid").join(totals, "search_id", "left").fillna(0)
@@ -186,8 +214,12 @@ def match_saved_searches(
     Searches that name an unknown law or stage find nothing and are written to invalid_searches.
     """
     lake = Lake(spark, input_dir, output_dir)
-    tenders = lake.read_parallel(TENDERS)
-    hits = search.match_searches(tenders, checked_searches(lake), lake.dimensions, as_of)
+    tenders, prepared = lake.read_parallel(TENDERS), _saved_searches(lake)
+    hits, _ = together(
+        spark,
+        lambda: search.match_searches(tenders, prepared, lake.dimensions, as_of),
+        lambda: _report_invalid(lake, prepared),
+    )
     return hits.select("search_id", "tender_id", "reg_number", "price", "end_date")
 
 

@@ -13,6 +13,7 @@ from tenderlake.operators.assembly import CARD_ORDER
 from tenderlake.operators.extraction import result_cards
 from tenderlake.operators.sequences import around_day, exact_quantiles, greatest, with_preceding
 from tenderlake.operators.stages import OBSERVATION_ORDER
+from tenderlake.plans import upkeep
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import (
@@ -30,8 +31,8 @@ from tenderlake.vocabulary import (
 )
 
 
-def _due_tenders(lake: Lake, as_of: datetime) -> DataFrame:
-    return lake.read(TENDERS).where(stages.is_due(lake.dimensions, as_of))
+def _due_tenders(lake: Lake, as_of: datetime, numbers: DataFrame | None = None) -> DataFrame:
+    return lake.read(TENDERS, numbers).where(stages.is_due(lake.dimensions, as_of))
 
 
 def _sightings(lake: Lake) -> DataFrame:
@@ -73,9 +74,12 @@ def refresh_stages(
     stage, with the observation that decided it in this run.
     """
     lake = Lake(spark, input_dir, output_dir)
-    observations, due = lake.read_parallel(OBSERVATIONS), _due_tenders(lake, as_of)
-    if reg_number is not None:
-        due = due.where(F.col("reg_number") == reg_number)
+    observations = lake.read_parallel(OBSERVATIONS)
+    if reg_number is None:
+        due = _due_tenders(lake, as_of)
+    else:
+        wanted = spark.range(0, 1, 1, 1).select(F.lit(reg_number).alias("reg_number"))
+        due = _due_tenders(lake, as_of, wanted).where(F.col("reg_number") == reg_number)
         observations = observations.where(F.col("reg_number").contains(reg_number))
     unusable = stages.unusable_observations(observations, lake.dimensions)
     updated, *_ = together(
@@ -84,7 +88,7 @@ def refresh_stages(
         lambda: lake.insert_missing(REJECTED_OBSERVATIONS, unusable),
         lambda: lake.adopt(TENDERS),
     )
-    lake.merge(TENDERS, updated)
+    upkeep.set_stages(lake, updated)
     return stages.with_old_stage(lake.read(TENDERS), updated).select(
         "tender_id", "old_stage_id", "stage_id", "stage_observed_at", "winner.observation_id"
     )
@@ -101,7 +105,7 @@ def refresh_stages_from_pages(
     lake = Lake(spark, input_dir, output_dir)
     cards, due = result_cards(lake.read_parallel(PAGES)), _due_tenders(lake, as_of)
     updated = materialize(stages.refreshed(due, cards, lake.dimensions, as_of, CARD_ORDER))
-    lake.merge(TENDERS, updated)
+    upkeep.set_stages(lake, updated)
     return stages.with_old_stage(lake.read(TENDERS), updated, "inner").select(
         "tender_id",
         "reg_number",
@@ -122,19 +126,23 @@ def expire_stale_tenders(
 ) -> DataFrame:
     """Cancel the tenders that are still open `days` after their placement.
 
-    Returns every tender's old and new stage, beside what the legacy rule would have made of it.
+    Only their stages are written. Returns every tender's old and new stage, beside what the legacy
+    rule would have made of it.
     """
     lake = Lake(spark, input_dir, output_dir)
-    stored = lake.read(TENDERS)
-    expired = stages.expired_stage_id(lake.dimensions, as_of, days)
-    written = lake.replace(TENDERS, stored.withColumn("stage_id", expired))
-    before = stored.select(
+    expired, legacy = (
+        stages.expired_stage_id(lake.dimensions, as_of, days, legacy) for legacy in (False, True)
+    )
+    judged = {"old_stage_id": F.col("stage_id"), "stage_id": expired}
+    changed = lake.read(TENDERS).withColumns(judged).where("NOT stage_id <=> old_stage_id")
+    upkeep.set_stages(lake, changed)
+    written = lake.read(TENDERS)
+    return written.join(changed.select("tender_id", "old_stage_id"), "tender_id", "left").select(
         "tender_id",
-        F.col("stage_id").alias("old_stage_id"),
-        stages.expired_stage_id(lake.dimensions, as_of, days, legacy=True).alias("legacy_stage_id"),
+        F.coalesce("old_stage_id", "stage_id").alias("old_stage_id"),
+        "stage_id",
+        legacy.alias("legacy_stage_id"),
     )
-    compared = written.join(before, "tender_id")
-    return compared.select("tender_id", "old_stage_id", "stage_id", "legacy_stage_id")
 
 
 def latest_stage_observation(spark: SparkSession, input_dir: str) -> DataFrame:

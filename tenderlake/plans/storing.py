@@ -3,8 +3,8 @@
 Objects are written first and document rows last, all in one write. A stopped run therefore
 leaves no row without its object, and the next run finds the same tenders still waiting.
 
-Files are chosen on metadata. Each payload that is needed then moves once, still packed, to the
-task that unpacks it straight into the store.
+Files are chosen on metadata. Each distinct content is then sent once, from the task that reads and
+unpacks its download, and all other files with that content are copied inside the store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,11 @@ from tenderlake.concurrency import together
 from tenderlake.functions import paths
 from tenderlake.operators import attachments, catalog
 from tenderlake.operators.archives import contents_at
+from tenderlake.operators.keys import keep_first
 from tenderlake.operators.payloads import flat_map
-from tenderlake.operators.skew import only_wanted, salted_join
+from tenderlake.operators.skew import pick_bulky, salted_join
+from tenderlake.plans import upkeep
+from tenderlake.sources.download_log import reopen
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.objects import PUT_COLUMNS, Placement, Store
@@ -32,7 +35,12 @@ from tenderlake.vocabulary import DOCUMENT_PREFIX
 
 FAILED_WRITE = "failed_write"
 
-_TARGET_COLUMNS = {"member_pos": "int", "file_name": "string", "title": "string"}
+# A file to be written: whose it is, where in its download, under which `key`, and its hash.
+_TARGET_COLUMNS = {
+    "tender_id": "bigint",
+    "member_pos": "int",
+    **dict.fromkeys(("reg_number", "file_name", "title", "url", "key", "content"), "string"),
+}
 
 
 def placement_of(
@@ -43,15 +51,19 @@ def placement_of(
     return Placement(str(object_root or lake.output_dir), key_prefix, prefix)
 
 
-def numbers_awaiting_files(lake: Lake) -> DataFrame:
-    """The stored numbers, with their tender_id, that have no documents or an unwritten file."""
-    documents = lake.read_or_empty(DOCUMENTS)
-    status = catalog.document_status(lake.read(TENDERS), documents)
+def numbers_awaiting_files(lake: Lake, among: DataFrame | None = None) -> DataFrame:
+    """The stored numbers, with their tender_id, that have no documents or an unwritten file.
+
+    If only those `among` some rows matter, the answer holds for these and less is read.
+    """
+    tenders = lake.read(TENDERS, among)
+    documents = lake.read_or_empty(DOCUMENTS, None if among is None else tenders)
+    status = catalog.document_status(tenders, documents)
     waiting = status.where(~F.col("has_documents")).select("reg_number", "tender_id")
     if not lake.exists(ATTACHMENT_PROBLEMS):
         return waiting
     registered = documents.select("tender_id", F.col("title").alias("file_name")).distinct()
-    failed = lake.read(ATTACHMENT_PROBLEMS).where(F.col("problem") == FAILED_WRITE)
+    failed = lake.read(ATTACHMENT_PROBLEMS, among).where(F.col("problem") == FAILED_WRITE)
     unwritten = failed.join(registered, registered.columns, "left_anti")
     return waiting.union(unwritten.select(waiting.columns)).distinct()
 
@@ -63,37 +75,64 @@ def links_of_numbers(lake: Lake, numbers: DataFrame) -> DataFrame:
     return catalog.join_by_number(links, numbers, census=census)
 
 
-def write_files(
-    files: DataFrame, downloads: DataFrame, placement: Placement
-) -> tuple[DataFrame, DataFrame]:
-    """Write each file from its download. Returns the stored files, and the problems."""
-    store = Store(files.sparkSession, placement.root)
+def _upload(targets: DataFrame, store: Store, *apart: str) -> DataFrame:
+    """Write targets from their downloads. Each is opened once for every value of `apart`."""
 
-    def write(number: str, route: str, payload: bytes, targets: list[dict]) -> list[tuple]:
+    def write(route: str, payload: bytes, wanted: list[dict]) -> list[tuple]:
         by_position, results = {}, []
-        for target in targets:
+        for target in wanted:
             by_position.setdefault(target["member_pos"], []).append(target)
         for position, content in contents_at(route, payload, by_position):
             for target in by_position[position]:
                 content.seek(0)
-                key = f"{placement.key_prefix}{number}/{target['file_name']}"
-                results.append((*target.values(), *store.put(key, content)))
+                results.append((*target.values(), *store.put(target["key"], content)))
         return results
 
-    # One row per tender and download, so that a form which many tenders share is spread out.
-    orders = files.groupBy("reg_number", "tender_id", "url", "route", "download_id").agg(
-        F.collect_list(F.struct(*_TARGET_COLUMNS)).alias("targets")
+    orders = materialize(
+        targets.groupBy("download_id", "source_file", "route", *apart)
+        .agg(F.collect_list(F.struct(*_TARGET_COLUMNS)).alias("targets"))
+        .drop(*apart)
     )
-    # The hint keeps the bytes from being sorted or broadcast.
-    loaded = salted_join(
-        orders.hint("shuffle_hash"),
-        only_wanted(attachments.good_payloads(downloads), files, "download_id"),
-        ["download_id"],
-        spread_by=["reg_number"],
-        census=files,
+    loaded = pick_bulky(reopen(orders), orders, "download_id")
+    inputs, outputs = ["route", "payload", "targets"], _TARGET_COLUMNS | PUT_COLUMNS
+    return materialize(flat_map(loaded, write, inputs, outputs, store.threads).select(*outputs))
+
+
+def _copy(targets: DataFrame, store: Store) -> DataFrame:
+    """Write targets as copies of their `original`. No bytes pass through Spark."""
+
+    def copy(original: str, key: str) -> list[tuple]:
+        return [(store.copy(original, key),)]
+
+    # The rows are tiny and the work is not, so the number of tasks must not go by their size.
+    tasks = targets.sparkSession.sparkContext.defaultParallelism
+    dealt = targets.repartition(tasks, "key")
+    copied = flat_map(dealt, copy, ["original", "key"], {"error": "string"}, store.threads)
+    return materialize(copied.select(*_TARGET_COLUMNS, *PUT_COLUMNS))
+
+
+def write_files(files: DataFrame, placement: Placement) -> tuple[DataFrame, DataFrame]:
+    """Put each file into the store. Returns the stored files, and the problems.
+
+    If the first file with some content cannot be written, the others are sent one by one.
+    """
+    store = Store(files.sparkSession, placement.root)
+    key = paths.document_path("reg_number", "file_name", placement.key_prefix)
+    targets = files.withColumns({"key": key, "content": F.col("sha256")})
+    targets = targets.select(*_TARGET_COLUMNS, "download_id", "source_file", "route")
+    sent = _upload(keep_first(targets, ["content"], ["download_id", "key"]), store)
+
+    originals = sent.select("content", F.col("key").alias("original"), *PUT_COLUMNS)
+    others = salted_join(targets, originals, ["content"], spread_by=["key"])
+    others = others.where("key != original")
+    copied, all_sent = together(
+        files.sparkSession,
+        lambda: _copy(others.where("error IS NULL"), store),
+        sent.where("error IS NOT NULL").isEmpty,
     )
-    inputs, outputs = ["reg_number", "route", "payload", "targets"], _TARGET_COLUMNS | PUT_COLUMNS
-    written = materialize(flat_map(loaded, write, inputs, outputs, store.threads))
+    written = sent.union(copied)
+    if not all_sent:
+        written = written.union(_upload(others.where("error IS NOT NULL"), store, "reg_number"))
     doc_path = paths.document_path("reg_number", "file_name", placement.path_prefix)
     stored = written.where(F.col("error").isNull()).withColumn("doc_path", doc_path)
     failed = written.where(F.col("error").isNotNull()).withColumn("problem", F.lit(FAILED_WRITE))
@@ -108,39 +147,49 @@ def record_problems(lake: Lake, files: DataFrame, failed_writes: DataFrame) -> N
 
 def linked_files(lake: Lake, links: DataFrame) -> DataFrame:
     """A description of every file that the links lead to, sound or not."""
-    links, downloads = materialize(links.drop("url_count")), lake.read(DOWNLOADS)
-    sources = attachments.linked_sources(links, attachments.latest_downloads(downloads))
-    found = materialize(attachments.contents(sources, downloads))
+    links = materialize(links.drop("url_count"))
+    found = attachments.linked_contents(links, lake.read(DOWNLOADS))
     return attachments.tender_files(links, found, "left")
 
 
-def _queue_for_conversion(lake: Lake, stored: DataFrame, documents: DataFrame) -> None:
+def _queue_for_conversion(lake: Lake, stored: DataFrame) -> None:
     """Queue the new .doc files that lack a sibling, and release those whose sibling has come."""
-    all_files = documents.union(DOCUMENTS.conform(stored))
+    all_files = lake.read_for(DOCUMENTS, stored).union(DOCUMENTS.conform(stored))
     original = F.left("title", F.length("title") - 1)
     is_sibling = paths.is_doc(original) & (paths.docx_sibling(original) == F.col("title"))
     released = stored.where(is_sibling).withColumn("title", original)
     lake.merge(CONVERSION_QUEUE, catalog.unconverted_docs(stored, all_files, "tender_id"), released)
 
 
-def store_files(lake: Lake, chosen: DataFrame, files: DataFrame, placement: Placement) -> DataFrame:
-    """Write and register the files chosen from `files`, and note the problems of the others."""
-    stored, failed = write_files(chosen, lake.read(DOWNLOADS), placement)
+def store_files(
+    lake: Lake, chosen: DataFrame, files: DataFrame, placement: Placement, keep_hashes: bool = False
+) -> DataFrame:
+    """Write and register the files chosen from `files`, and note the problems of the others.
+
+    With `keep_hashes`, their sizes and hashes go to stored_files before they are registered.
+    """
+    stored, failed = write_files(chosen, placement)
     titled = stored.withColumnRenamed("file_name", "title")
-    documents = lake.read_or_empty(DOCUMENTS)
-    together(
-        lake.spark,
+    notes = [
         lambda: record_problems(lake, files, failed),
-        lambda: _queue_for_conversion(lake, titled, documents),
-    )
-    lake.insert(DOCUMENTS, catalog.new_documents(titled, documents, placement.path_prefix))
+        lambda: _queue_for_conversion(lake, titled),
+    ]
+    if keep_hashes:
+        notes.append(lambda: lake.merge(STORED_FILES, stored))
+    together(lake.spark, *notes)
+    upkeep.add_documents(lake, titled, placement.path_prefix)
     return stored
 
 
-def store_links(lake: Lake, links: DataFrame, placement: Placement) -> DataFrame:
+def store_links(
+    lake: Lake, links: DataFrame, placement: Placement, keep_hashes: bool = False
+) -> DataFrame:
     """Store and register what distinct links with a tender_id lead to. Returns the stored files."""
-    files = linked_files(lake, links)
-    return store_files(lake, materialize(attachments.storable_files(files)), files, placement)
+    files, _ = together(
+        lake.spark, lambda: linked_files(lake, links), lambda: lake.adopt(DOCUMENTS)
+    )
+    chosen = materialize(attachments.storable_files(files))
+    return store_files(lake, chosen, files, placement, keep_hashes)
 
 
 def store_attachments(

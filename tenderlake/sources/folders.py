@@ -16,7 +16,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def hadoop_path(spark: SparkSession, path: str):
     """The session's file system for a path, and the path in the form that it takes."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,6 +38,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark can read it again from any working folder."""
     file_system, location = hadoop_path(spark, path)

@@ -2,25 +2,31 @@
 
 Parquet can be neither updated nor safely overwritten, so every write goes to a new folder:
 
-    <output>/tenders/00000001-snapshot    all rows
-    <output>/tenders/00000002-insert      further rows
-    <output>/tenders/00000003-merge       rows that replace or remove earlier ones, by key
+    <output>/tenders/00000001-<tag>-snapshot    all rows, partitioned as `layout` says
+    <output>/tenders/00000002-<tag>-insert      further rows
+    <output>/tenders/00000003-<tag>-merge       rows that replace or remove earlier ones, by key
 
-A folder counts once Spark has marked it with _SUCCESS. A stopped job therefore leaves the table
-as it was, and nothing is ever deleted. One job at a time may write a table.
+A folder counts once it is marked with _SUCCESS. A stopped job therefore leaves the table as it
+was, and no data is ever deleted. The mark is refused if another job has written the table since
+this one read it, and the random tag keeps the folders of two such jobs apart.
 """
 
+import dataclasses
+import math
 import re
 import threading
-from functools import cached_property
+import uuid
+from collections.abc import Iterator, Sequence
+from datetime import date
+from functools import cache, cached_property, partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.operators.keys import keep_last
+from tenderlake.operators.keys import keep_last, overlaid
 from tenderlake.operators.skew import is_short, narrowed
-from tenderlake.sources import folders
+from tenderlake.sources import folders, layout
 from tenderlake.sources.dimensions import Dimensions
 from tenderlake.sources.schemas import Table
 
@@ -29,7 +35,11 @@ MAX_FOLDERS_READ = 32
 
 # Spark cuts files into splits of at least this size.
 _SPLIT_BYTES = 4 * 1024 * 1024
-_FOLDER_NAME = re.compile(r"[0-9]{8}-(snapshot|insert|merge)")
+_FOLDER_NAME = re.compile(r"[0-9]{8}(-[0-9a-f]+)?-(snapshot|insert|merge)")
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another job wrote the table first. Its rows stand; running this job again adds the rest."""
 
 
 class Lake:
@@ -43,6 +53,9 @@ class Lake:
         self.input_dir = str(input_dir)
         self._output_dir = output_dir and str(output_dir)
         self._naming = threading.Lock()
+        self._read_up_to: dict[str, str | None] = {}
+        self._size_of = cache(partial(folders.size_in_bytes, spark))
+        self._buckets_in = cache(partial(layout.bucket_count, spark))
 
     @property
     def output_dir(self) -> str:
@@ -54,52 +67,101 @@ class Lake:
     def dimensions(self) -> Dimensions:
         return Dimensions(self.read)
 
+    def parts(self, table: Table) -> list[str]:
+        """The files or folders that the table now consists of, oldest first."""
+        own = self._current_folders(self._output_dir, table) if self._output_dir else []
+        self._read_up_to.setdefault(table.name, own[-1] if own else None)
+        if paths := own or self._current_folders(self.input_dir, table):
+            return paths
+        plain = f"{self.input_dir}/{table.name}.parquet"
+        return [plain] if folders.exists(self.spark, plain) else []
+
     def exists(self, table: Table) -> bool:
-        return bool(self._paths(table))
+        return bool(self.parts(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        paths = self._paths(table)
+    def bucket_count(self, table: Table) -> int:
+        return self._bucket_count(table, self.parts(table))
+
+    def read(
+        self, table: Table, batch: DataFrame | None = None, since: date | None = None
+    ) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        Partitions are left out that hold none of the keys of a `batch`, or no date `since` a day.
+        """
+        paths = self.parts(table)
         if not paths:
             raise FileNotFoundError(f"There is no table {table.name} in {self.input_dir}.")
         settled = list(takewhile(lambda path: not path.endswith("-merge"), paths))
-        rows = self._scan(table.ddl, *settled)
-        if settled == paths:
-            return rows
-        changes = self._scan(f"{table.ddl}, removed boolean", *paths[len(settled) :])
-        changes = keep_last(changes, table.key, ["_metadata.file_path"])
-        unchanged = rows.join(changes, list(table.key), "left_anti").select(table.columns)
-        return unchanged.union(changes.where(F.col("removed").isNull()).select(table.columns))
-
-    def read_or_empty(self, table: Table) -> DataFrame:
+        rows = self.scan(table, settled, batch, since)
+        if settled != paths:
+            changes = self.scan(table.with_flag("removed"), paths[len(settled) :])
+            changes = keep_last(changes, table.key, ["_metadata.file_path"])
+            unchanged = rows.join(changes, list(table.key), "left_anti").selectExpr(table.columns)
+            rows = unchanged.union(changes.where("removed IS NULL").selectExpr(table.columns))
+        if table.overlay and self.exists(table.overlay):
+            rows = overlaid(rows, self.read(table.overlay, batch), table.overlay.key)
+        return rows
+
+    def read_or_empty(self, table: Table, batch: DataFrame | None = None) -> DataFrame:
         """`read` for a table that may not have been started yet."""
-        if not self.exists(table):
-            return table.conform(self.spark.range(0).limit(0))
-        return self.read(table)
+        return self.read(table, batch) if self.exists(table) else table.empty(self.spark)
+
+    def read_for(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows with a batch's values of `bucket_by`, and maybe more, ahead of an exact join."""
+        return narrowed(self.read_or_empty(table, batch), batch, table.bucket_by)
 
     def read_parallel(self, table: Table) -> DataFrame:
         """`read` for costly work per row: a table that leaves most cores idle is dealt out."""
         rows = self.read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        size = sum(folders.size_in_bytes(self.spark, path) for path in self._paths(table))
+        size = sum(map(self._size_of, self.parts(table)))
         return rows.repartition(cores, *table.key) if size / _SPLIT_BYTES < cores / 2 else rows
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def highest_ids(self, table: Table) -> DataFrame:
+        """Some rows, with the highest value of each of the table's `ids`. No bucket is read."""
+        paths = self.parts(table)
+        if self._bucket_count(table, paths) > 1:
+            paths[0] += "-highest"
+        return self.scan(table, paths).select(*table.ids)
+
+    def scan(
+        self,
+        table: Table,
+        paths: Sequence[str],
+        batch: DataFrame | None = None,
+        since: date | None = None,
+    ) -> DataFrame:
+        """The rows that were written to some of the `parts`, whether they still hold or not."""
+        if count := self._bucket_count(table, paths):
+            rows = layout.read_buckets(self.spark, table, paths[0], count, batch, since)
+            return rows.union(self.scan(table, paths[1:])) if paths[1:] else rows
+        if not paths:
+            return table.empty(self.spark)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
+
+    def start_afresh(self) -> None:
+        """Declare that no later write rests on what has been read so far."""
+        self._read_up_to.clear()
+
+    def replace(self, table: Table, rows: DataFrame, min_buckets: int = 1) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
-        return self._scan(table.ddl, self._write(table, table.conform(rows), "snapshot"))
+        path = self._write(table, table.conform(rows), "snapshot", min_buckets)
+        self._compact_if_scattered(table)
+        return self.scan(table, [path])
 
     def insert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back."""
-        rows = table.conform(rows)
         if self._is_only_input(table):
-            flagged = rows.withColumn("inserted", F.lit(True))
+            flagged = table.conform(rows).withColumn("inserted", F.lit(True))
             both = self.read(table).unionByName(flagged, allowMissingColumns=True)
-            path = self._write(table, both, "snapshot")
-            written = self._scan(f"{table.ddl}, inserted boolean", path)
+            written = self.replace(table.with_flag("inserted"), both)
             return written.where("inserted").drop("inserted")
-        path = self._write(table, rows, "insert")
+        if table.year_of and not self.exists(table):
+            return self.replace(table, rows)
+        path = self._write(table, table.conform(rows), "insert")
         self._compact_if_scattered(table)
-        return self._scan(table.ddl, path)
+        return self.scan(table, [path])
 
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add one row for each key that the table lacks, so that doing it again adds nothing."""
@@ -109,7 +171,7 @@ class Lake:
             present = self.read(table)
             if not is_short(present):
                 missing = folders.materialize(missing)
-                present = narrowed(present, missing, *key)
+                present = narrowed(self.read(table, missing), missing, *key)
             missing = missing.join(present, key, "left_anti")
         return self.insert(table, missing)
 
@@ -128,51 +190,81 @@ class Lake:
         self.merge(table, new, old.join(new, list(table.key), "left_anti"))
 
     def adopt(self, table: Table) -> None:
-        """Copy a table that so far is only in the input, as its first `merge` would have to."""
+        """Copy a table that so far is only in the input, so that the output stands alone."""
         if self._is_only_input(table):
             self.compact(table)
 
-    def compact(self, table: Table) -> DataFrame:
+    def compact(self, table: Table, min_buckets: int = 1) -> None:
         """Write the table as one snapshot. The folders before it are then no longer read."""
-        return self.replace(table, self.read(table))
+        if not self._is_only_input(table):
+            table = dataclasses.replace(table, overlay=None)
+        self._write(table, self.read(table), "snapshot", min_buckets)
 
     def _compact_if_scattered(self, table: Table) -> None:
-        if len(self._paths(table)) > MAX_FOLDERS_READ:
+        """Compact a table of many folders, or one with so much outside buckets that it matters."""
+        paths = self.parts(table)
+        count = self._bucket_count(table, paths)
+        loose = sum(map(self._size_of, paths[count > 1 :])) if table.bucket_by else 0
+        allowed = layout.bucket_bytes(self.spark) * max(2, count / 4)
+        if len(paths) > MAX_FOLDERS_READ or loose > allowed:
             self.compact(table)
 
     def _is_only_input(self, table: Table) -> bool:
-        """Whether a change must bring the input's rows along, for the output to stand alone."""
-        return not self._current_folders(self.output_dir, table) and self.exists(table)
+        paths = self.parts(table)
+        return bool(paths) and not paths[0].startswith(f"{self.output_dir}/{table.name}/")
+
+    def _bucket_count(self, table: Table, paths: Sequence[str]) -> int:
+        may_have_buckets = table.bucket_by and paths and paths[0].endswith("-snapshot")
+        return self._buckets_in(paths[0]) if may_have_buckets else 0
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
-        names = self._folder_names(self.output_dir, table)
+    def _write(self, table: Table, rows: DataFrame, kind: str, min_buckets: int = 1) -> str:
+        names, paths, count = self._folder_names(self.output_dir, table), self.parts(table), 0
         number = int(names[-1].split("-")[0]) + 1 if names else 1
-        path = f"{self.output_dir}/{table.name}/{number:08d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(list(table.partition_by)).parquet(path)
+        path = f"{self.output_dir}/{table.name}/{number:08d}-{uuid.uuid4().hex[:8]}-{kind}"
+        if table.bucket_by and kind == "snapshot":
+            by_size = math.ceil(sum(map(self._size_of, paths)) / layout.bucket_bytes(self.spark))
+            count = max(min_buckets, by_size, self._bucket_count(table, paths))
+            writer = layout.bucketed_writer(table, rows, count)
+        else:
+            writer = rows.write.partitionBy(list(table.partition_by))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        if table.ids and count > 1:
+            highest = [F.max(name).alias(name) for name in table.ids]
+            self.scan(table, [path]).agg(*highest).write.parquet(f"{path}-highest")
+        self._mark_complete(table, path)
         return path
 
-    def _scan(self, ddl: str, *paths: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(*paths)
+    def _mark_complete(self, table: Table, path: str) -> None:
+        """Look for rivals before and after marking: of two at once, one at least sees the other."""
+        expected = self._read_up_to.pop(table.name)
 
-    def _paths(self, table: Table) -> list[str]:
-        for root in filter(None, (self._output_dir, self.input_dir)):
-            if paths := self._current_folders(root, table):
-                return paths
-        plain = f"{self.input_dir}/{table.name}.parquet"
-        return [plain] if folders.exists(self.spark, plain) else []
+        def has_rival() -> bool:
+            others = (one for one in self._complete_folders(self.output_dir, table) if one != path)
+            return next(others, None) != expected
+
+        if not has_rival():
+            file_system, mark = folders.hadoop_path(self.spark, f"{path}/_SUCCESS")
+            file_system.create(mark, False).close()
+            if not has_rival():
+                self._read_up_to[table.name] = path
+                return
+            file_system.delete(mark, False)
+        raise ConcurrentWrite(f"Another job has written {table.name} since this one read it.")
 
     def _folder_names(self, root: str, table: Table) -> list[str]:
         names = folders.child_names(self.spark, f"{root}/{table.name}")
         return [name for name in names if _FOLDER_NAME.fullmatch(name)]
 
+    def _complete_folders(self, root: str, table: Table) -> Iterator[str]:
+        """The marked folders, newest first."""
+        paths = [f"{root}/{table.name}/{name}" for name in self._folder_names(root, table)]
+        return (path for path in reversed(paths) if folders.exists(self.spark, f"{path}/_SUCCESS"))
+
     def _current_folders(self, root: str, table: Table) -> list[str]:
-        """The complete folders from the last snapshot on, oldest first."""
+        """The marked folders from the last snapshot on, oldest first."""
         paths = []
-        for name in reversed(self._folder_names(root, table)):
-            path = f"{root}/{table.name}/{name}"
-            if folders.exists(self.spark, f"{path}/_SUCCESS"):
-                paths.insert(0, path)
-                if name.endswith("-snapshot"):
-                    break
+        for path in self._complete_folders(root, table):
+            paths.insert(0, path)
+            if path.endswith("-snapshot"):
+                break
         return paths

@@ -4,8 +4,9 @@ import io
 import posixpath
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -52,21 +53,30 @@ class Store:
     def put(self, key: str, content: BinaryIO) -> tuple[int | None, str | None, str | None]:
         """Store content under a key, replacing what was there. Gives size and hash, or an error."""
         try:
-            return *self._replace(self._path(key), content), None
+            return *self._replace(self._path(key), partial(self._write, content)), None
         except (OSError, ValueError) as error:
             return None, None, describe(error)
 
+    def copy(self, original: str, key: str) -> str | None:
+        """Repeat an object under another key, inside the store. Gives an error, if there is one."""
+        try:
+            write = partial(self.file_system.copy_file, self._path(original))
+            self._replace(self._path(key), write)
+        except (OSError, ValueError) as error:
+            return describe(error)
+        return None
+
     def _path(self, key: str) -> str:
         if "\0" in key or {"", ".", ".."} & set(key.split("/")):
             raise ValueError("the key does not name a file inside the store")
         return f"{self.root}/{key}"
 
-    def _replace(self, target: str, content: BinaryIO) -> tuple[int, str]:
+    def _replace[T](self, target: str, write: Callable[[str], T]) -> T:
         if self.file_system.type_name not in _RENAMING_FILE_SYSTEMS:
-            return self._write(target, content)
+            return write(target)
         self.file_system.create_dir(posixpath.dirname(target))
         draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-        written = self._write(draft, content)
+        written = write(draft)
         try:
             self.file_system.move(draft, target)
         except OSError:
@@ -74,7 +84,7 @@ class Store:
             raise
         return written
 
-    def _write(self, path: str, content: BinaryIO) -> tuple[int, str]:
+    def _write(self, content: BinaryIO, path: str) -> tuple[int, str]:
         with self.file_system.open_output_stream(path, compression=None) as stream:
             return measure(content, stream)
 

@@ -1,21 +1,30 @@
 """Every table that the jobs read or write. Schemas are declared here and never inferred."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 MONEY = "decimal(20,2)"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their types, and the columns that identify a row."""
+    """A table's name, its columns with their types, and the columns that identify a row.
+
+    Snapshots are partitioned by a hash of `bucket_by`, the column that rows are looked up by, and
+    by the `year_of` a date. The highest of the `ids` are stored beside them. Where an `overlay` has
+    a row with the same key, its columns are read in place of the table's own.
+    """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    year_of: str | None = None
+    ids: tuple[str, ...] = ()
+    overlay: "Table | None" = None
 
     @property
     def columns(self) -> list[str]:
@@ -35,6 +44,12 @@ class Table:
             ]
         )
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return self.conform(spark.range(0).limit(0))
+
+    def with_flag(self, name: str) -> "Table":
+        return replace(self, types={**self.types, name: "boolean"})
+
 
 def _strings(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
@@ -125,7 +140,7 @@ _PROVENANCE = {
     "detail_url": "string",
     "stage_observation_id": "bigint",
 }
-TENDERS = Table(
+LOADED_TENDERS = Table(
     "tenders",
     {
         "tender_id": "bigint",
@@ -137,11 +152,35 @@ TENDERS = Table(
         **_PROVENANCE,
     },
     key=("tender_id",),
+    bucket_by="reg_number",
+    year_of="placement_date",
+    ids=("tender_id",),
+)
+# The stages that were set after loading. `given` is what a tender had before a stream followed it.
+TENDER_STAGES = Table(
+    "tender_stages",
+    {
+        "reg_number": "string",
+        **_bigints("tender_id", "stage_id", "stage_observation_id"),
+        "stage_observed_at": "timestamp",
+        "given": "struct<stage_id: bigint, stage_observed_at: timestamp>",
+    },
+    key=("reg_number", "tender_id"),
+    bucket_by="reg_number",
+)
+TENDERS = replace(LOADED_TENDERS, overlay=TENDER_STAGES)
+NAME_INDEX = Table(
+    "name_index",
+    _strings("start", "word", "reg_number"),
+    key=("word", "reg_number"),
+    bucket_by="start",
 )
 DOCUMENTS = Table(
     "tender_documents",
     {**_bigints("document_id", "tender_id"), **_strings("title", "doc_path")},
     key=("document_id",),
+    bucket_by="tender_id",
+    ids=("document_id", "tender_id"),
 )
 SEARCHES = Table(
     "saved_searches",
@@ -176,7 +215,10 @@ METHOD_CODES = Table(
 # What the jobs set aside, and why.
 
 REJECTED_RECORDS = Table(
-    "rejected_records", {**RAW_TENDERS.types, "reject_reason": "string"}, key=("record_id",)
+    "rejected_records",
+    {**RAW_TENDERS.types, "reject_reason": "string"},
+    key=("record_id",),
+    bucket_by="record_id",
 )
 _CARD = {
     "fetch_id": "bigint",
@@ -189,11 +231,13 @@ REJECTED_CARDS = Table(
     "rejected_cards",
     {**_CARD, **DETAIL_FIELDS, "reject_reason": "string"},
     key=("fetch_id", "card_pos", "reject_reason"),
+    bucket_by="fetch_id",
 )
 REJECTED_OBSERVATIONS = Table(
     "rejected_observations",
     {**OBSERVATIONS.types, "reject_reason": "string"},
     key=("observation_id",),
+    bucket_by="observation_id",
 )
 DAMAGED_LINES = Table("damaged_lines", _strings("source_file", "line"), key=("source_file", "line"))
 INVALID_SEARCHES = Table(
@@ -210,6 +254,7 @@ ATTACHMENT_PROBLEMS = Table(
         **_strings("file_name", "problem", "error"),
     },
     key=("reg_number", "title", "member_pos", "problem"),
+    bucket_by="reg_number",
 )
 
 # What the jobs publish.
@@ -286,6 +331,7 @@ STORED_FILES = Table(
         "sha256": "string",
     },
     key=("reg_number", "file_name"),
+    bucket_by="reg_number",
 )
 CONVERSION_QUEUE = Table(
     "conversion_queue",
@@ -297,6 +343,11 @@ CONVERTED_COPIES = Table(
     {**_strings("reg_number", "docx_title", "source_sha256"), "text_only": "boolean"},
     key=("reg_number", "docx_title"),
 )
+URLS_TO_REFETCH = Table(
+    "urls_to_refetch",
+    {**_strings("url", "content_type"), **_bigints("download_id", "size_bytes", "link_count")},
+    key=("url",),
+)
 STORE_FINDINGS = Table(
     "object_store_findings",
     {**_strings("doc_path", "finding"), **_bigints("size_bytes", "document_count")},
@@ -331,6 +382,7 @@ SEARCH_ALERTS = Table(
         "end_date": "date",
     },
     key=("search_id", "reg_number"),
+    bucket_by="reg_number",
 )
 STAGE_NOTICES = Table(
     "stage_notices",
@@ -355,14 +407,18 @@ LAST_STAGES = Table(
     "last_stages",
     {"reg_number": "string", "fetched_at": "timestamp", **_bigints("observation_id", "stage_id")},
     key=("reg_number",),
+    bucket_by="reg_number",
 )
 WATCHED_TENDERS = Table("watched_tenders", TENDERS.types, key=("tender_id",))
-FOLLOWED_TENDERS = Table(
-    "followed_tenders",
-    {"tender_id": "bigint", "given": "struct<stage_id: bigint, stage_observed_at: timestamp>"},
-    key=("tender_id",),
+SEEN_POLLS = Table(
+    "seen_polls",
+    {**LAST_STAGES.types, "law": "string", "placed": "date"},
+    key=("observation_id",),
+    bucket_by="reg_number",
+)
+SEEN_CARDS = Table(
+    "seen_cards", {**_CARD, "number": "string"}, key=("fetch_id", "card_pos"), bucket_by="number"
 )
-SEEN_CARDS = Table("seen_cards", {**_CARD, "number": "string"}, key=("fetch_id", "card_pos"))
 SEEN_DETAILS = Table(
     "seen_details",
     {
@@ -373,6 +429,7 @@ SEEN_DETAILS = Table(
         **_strings("platform_44", "platform_url_44"),
     },
     key=("fetch_id",),
+    bucket_by="url",
 )
 AWAITED_LINKS = Table(
     "awaited_links",
@@ -382,6 +439,7 @@ AWAITED_LINKS = Table(
         "tender_id": "bigint",
     },
     key=("reg_number", "title"),
+    bucket_by="reg_number",
 )
 SEEN_LISTINGS = Table(
     "seen_listings",
@@ -392,6 +450,7 @@ SEEN_LISTINGS = Table(
         "links": "array<struct<title: string, url: string>>",
     },
     key=("fetch_id",),
+    bucket_by="url",
 )
 # Where in the feed each download is. Its bytes are not copied.
 SEEN_DOWNLOADS = Table(
@@ -399,8 +458,17 @@ SEEN_DOWNLOADS = Table(
     {
         **_bigints("download_id", "size_bytes"),
         "fetched_at": "timestamp",
-        **_strings("url", "sha256", "feed_dir"),
+        **_strings("url", "sha256", "source_file"),
     },
     key=("download_id",),
+    bucket_by="url",
 )
 UNWRITTEN_NUMBERS = Table("unwritten_numbers", _strings("reg_number"), key=("reg_number",))
+
+# Bookmarks: the parts of the catalogue that are indexed, that earlier polls were applied to, and
+# that were copied from the input.
+
+INDEXED_PARTS, FOLLOWED_PARTS, COPIED_PARTS = (
+    Table(f"{name}_parts", _strings("part"), key=("part",))
+    for name in ("indexed", "followed", "copied")
+)

@@ -1,17 +1,13 @@
 """The stream over the log of downloads, and the storing that it shares with the page stream."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.concurrency import together
 from tenderlake.operators import attachments, catalog
 from tenderlake.operators.attachments import DOWNLOAD_ORDER, FILE_KEY
-from tenderlake.operators.digests import ordered_digests
 from tenderlake.operators.keys import keep_last
-from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join, narrowed
+from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join
 from tenderlake.plans import storing
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
@@ -20,7 +16,6 @@ from tenderlake.sources.schemas import (
     AWAITED_LINKS,
     CONVERSION_QUEUE,
     DOCUMENTS,
-    DOWNLOADS,
     SEEN_DOWNLOADS,
     STORED_FILES,
     UNWRITTEN_NUMBERS,
@@ -29,9 +24,6 @@ from tenderlake.sources.schemas import (
 from tenderlake.streaming.runner import run_batches
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
-# The feed is read back in at most so many ranges of ids, each around stretches of this length.
-_ID_RANGES, _IDS_PER_STRETCH = 64, 100_000
-
 
 def _deciding(downloads: DataFrame) -> DataFrame:
     """Each URL's latest good download or, if it has none, its latest failure."""
@@ -49,22 +41,18 @@ def numbers_linking_to(lake: Lake, downloads: DataFrame) -> DataFrame:
     return touched.select("reg_number")
 
 
-def _feed_around(sources: DataFrame) -> DataFrame:
-    """The parts of the feed that hold these downloads. The scan skips files with other ids."""
-    stretch = F.pmod(F.floor(F.col("download_id") / _IDS_PER_STRETCH), F.lit(_ID_RANGES))
-    ends = F.min("download_id").alias("low"), F.max("download_id").alias("high")
-    ranges = sources.groupBy("feed_dir", stretch).agg(*ends).collect()
-    if not ranges:
-        return DOWNLOADS.conform(sources)
-    feed = sources.sparkSession.read.schema(DOWNLOADS.ddl)
-    is_near = reduce(operator.or_, (F.col("download_id").between(r.low, r.high) for r in ranges))
-    return feed.parquet(*{one.feed_dir for one in ranges}).where(is_near)
+def _contents(sources: DataFrame) -> DataFrame:
+    """Sizes and hashes were noted on arrival, so only the archives are read from the feed again."""
+    is_packed = attachments.is_archive() & F.col("sha256").isNotNull()
+    loose = sources.where(~is_packed).withColumn("member_pos", F.lit(0))
+    unpacked = attachments.contents(sources.where(is_packed))
+    return loose.unionByName(unpacked, allowMissingColumns=True)
 
 
 def _register(lake: Lake, stored: DataFrame, superseded: DataFrame, prefix: str) -> None:
-    key, documents = ["tender_id", "title"], lake.read_or_empty(DOCUMENTS)
-    theirs = narrowed(documents, stored.unionByName(superseded), "tender_id")
-    added = catalog.as_documents(stored.join(theirs, key, "left_anti"), documents, prefix)
+    key, theirs = ["tender_id", "title"], lake.read_for(DOCUMENTS, stored.unionByName(superseded))
+    missing = stored.join(theirs, key, "left_anti")
+    added = catalog.as_documents(missing, lake.highest_ids(DOCUMENTS), prefix)
     lake.merge(DOCUMENTS, added, theirs.join(superseded, key, "left_semi"))
 
 
@@ -77,7 +65,7 @@ def store_numbers(lake: Lake, numbers: DataFrame, placement: Placement) -> None:
     numbers = broadcast_if_small(materialize(numbers.distinct()))
 
     def theirs(table: Table) -> DataFrame:
-        return lake.read_or_empty(table).join(numbers, "reg_number", "left_semi")
+        return lake.read_or_empty(table, numbers).join(numbers, "reg_number", "left_semi")
 
     def titled(files: DataFrame) -> DataFrame:
         return files.withColumnRenamed("file_name", "title")
@@ -87,17 +75,16 @@ def store_numbers(lake: Lake, numbers: DataFrame, placement: Placement) -> None:
         lambda: materialize(theirs(AWAITED_LINKS)),
         lambda: materialize(theirs(STORED_FILES)),
     )
-    seen = narrowed(lake.read_or_empty(SEEN_DOWNLOADS), links, "url")
+    seen = lake.read_for(SEEN_DOWNLOADS, links)
     sources = attachments.linked_sources(links, _deciding(seen))
-    feed = _feed_around(sources)
-    files = materialize(attachments.tender_files(links, attachments.contents(sources, feed)))
+    files = materialize(attachments.tender_files(links, _contents(sources)))
     wanted = attachments.storable_files(files)
     changed, superseded = together(
         lake.spark,
         lambda: materialize(wanted.join(before, [*FILE_KEY, "sha256"], "left_anti")),
         lambda: materialize(before.join(wanted, list(FILE_KEY), "left_anti")),
     )
-    stored, failed = storing.write_files(changed, feed, placement)
+    stored, failed = storing.write_files(changed, placement)
 
     untouched = before.join(stored.unionByName(superseded), list(FILE_KEY), "left_anti")
     now = titled(untouched.unionByName(stored))
@@ -123,12 +110,7 @@ def retry_failed_writes(lake: Lake, placement: Placement) -> None:
 
 def file_summaries(lake: Lake) -> DataFrame:
     """Each number that a stream stored files for, with their count, size and a digest of all."""
-    stored = materialize(lake.read_or_empty(STORED_FILES))
-    totals = stored.groupBy("reg_number", "tender_id").agg(
-        F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")
-    )
-    digests = ordered_digests(stored, "reg_number", "file_name", "sha256", "content_digest")
-    return totals.join(digests, "reg_number")
+    return attachments.file_summaries(lake.read_or_empty(STORED_FILES))
 
 
 def stream_store_attachments(

@@ -1,29 +1,37 @@
 """Streams over the log of stage polls."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tenderlake.concurrency import together
 from tenderlake.operators import stages
 from tenderlake.operators.catalog import number_census
 from tenderlake.operators.keys import keep_last
 from tenderlake.operators.sequences import greatest, with_preceding
-from tenderlake.operators.skew import narrowed
+from tenderlake.operators.skew import narrowed, salted_join
 from tenderlake.operators.stages import OBSERVATION_ORDER
-from tenderlake.sources.folders import materialize
+from tenderlake.plans import upkeep
+from tenderlake.sources.bookmarks import Bookmark
+from tenderlake.sources.folders import materialize, scratch_scope
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import (
-    FOLLOWED_TENDERS,
+    FOLLOWED_PARTS,
     LAST_STAGES,
     REJECTED_OBSERVATIONS,
+    SEEN_POLLS,
     STAGE_NOTICES,
+    TENDER_STAGES,
     TENDERS,
     WATCHED_TENDERS,
 )
-from tenderlake.streaming.runner import run_batches
-from tenderlake.vocabulary import DEFAULT_AS_OF, POLL_INTERVAL_HOURS
+from tenderlake.streaming.runner import run_batches, run_step, start_batches, written_files
+from tenderlake.vocabulary import DEFAULT_AS_OF, OPEN_STAGE_IDS, POLL_INTERVAL_HOURS
+
+_STAGE_KEY = list(TENDER_STAGES.key)
 
 
 def _set_aside_unusable(lake: Lake, batch: DataFrame) -> None:
@@ -60,9 +68,9 @@ def stream_stage_refresh(
         _set_aside_unusable(lake, batch)
         polled = narrowed(watched, number_census(batch), "reg_number")
         updates = stages.stage_updates(polled, batch, lake.dimensions, as_of)
-        updates = materialize(updates.select("tender_id", "winner"))
-        tenders = narrowed(lake.read(TENDERS), updates, "tender_id").join(updates, "tender_id")
-        lake.merge(TENDERS, stages.apply_winners(tenders.where(is_newer)))
+        updates = materialize(updates.select(*_STAGE_KEY, "winner"))
+        tenders = lake.read_for(TENDERS, updates).join(updates, _STAGE_KEY)
+        upkeep.set_stages(lake, stages.apply_winners(tenders.where(is_newer)))
 
     run_batches(observations, lake, "stage_refresh", refresh, every if keep_running else None)
     given = watched.select("tender_id", F.col("stage_id").alias("given_stage_id"))
@@ -76,17 +84,71 @@ def stream_stage_refresh(
     )
 
 
-def _follow(lake: Lake, batch: DataFrame) -> None:
-    polled = materialize(narrowed(lake.read(TENDERS), number_census(batch), "reg_number"))
-    followed = narrowed(lake.read_or_empty(FOLLOWED_TENDERS), polled, "tender_id")
+def _follow(lake: Lake, polls: DataFrame) -> None:
+    """Apply polls to their tenders. Each is judged against the row as it was before the first."""
+    followed = lake.read_for(TENDER_STAGES, polls).select(*_STAGE_KEY, "given")
+    polled = lake.read_for(TENDERS, polls).join(followed, _STAGE_KEY, "left")
     given = F.coalesce("given", F.struct("stage_id", "stage_observed_at"))
-    tenders = polled.join(followed, "tender_id", "left").withColumns(
-        {"given": given, "is_new": F.col("given").isNull()}
+    needed = [*TENDER_STAGES.columns, "law_id", "placement_date", "end_date"]
+    tenders = materialize(polled.withColumn("given", given).select(needed))
+    outdated = stages.follow_until_closed(tenders, polls, lake.dimensions)
+    lake.merge(TENDER_STAGES, stages.apply_winners(outdated))
+
+
+def _waiting_polls(lake: Lake, arrivals: Bookmark) -> DataFrame | None:
+    """The earlier polls of the tenders that were written since the last batch, if there are any."""
+    if not arrivals.unread or not lake.exists(SEEN_POLLS):
+        return None
+    may_fall_due = arrivals.rows().where(F.col("stage_id").isin(*OPEN_STAGE_IDS))
+    numbers = materialize(may_fall_due.select("reg_number").distinct())
+    seen = lake.read_for(SEEN_POLLS, numbers)
+    theirs = salted_join(seen, numbers, ["reg_number"], "left_semi", spread_by=["observation_id"])
+    return materialize(theirs)
+
+
+def _refresh_due(lake: Lake, batch: DataFrame) -> None:
+    """A tender that is written too late for this batch is past the bookmark for the next."""
+    upkeep.take_in_input(lake)
+    arrivals, observations = Bookmark(lake, FOLLOWED_PARTS), batch.where("path IS NULL")
+    waiting = _waiting_polls(lake, arrivals)
+    polls = materialize(stages.judged_polls(observations, lake.dimensions))
+    together(
+        lake.spark,
+        lambda: _follow(lake, polls if waiting is None else polls.unionByName(waiting)),
+        lambda: lake.insert(SEEN_POLLS, polls),
+        lambda: _set_aside_unusable(lake, observations),
     )
-    outdated = materialize(stages.follow_until_closed(tenders, batch, lake.dimensions))
-    # Late observations are judged against a row as it was, so that is saved before it changes.
-    lake.insert(FOLLOWED_TENDERS, outdated.where("is_new"))
-    lake.merge(TENDERS, stages.apply_winners(outdated))
+    arrivals.advance()
+
+
+def start_following(observations: DataFrame, lake: Lake, every: str | None) -> StreamingQuery:
+    """Start the query of `stream_due_stage_refresh`. New tenders make a batch as polls do."""
+    both = observations.unionByName(written_files(lake, TENDERS), allowMissingColumns=True)
+    return start_batches(both, lake, "followed_stages", partial(_refresh_due, lake), every)
+
+
+def catch_up(lake: Lake) -> None:
+    """Give the tenders that came after the query's last batch their earlier polls."""
+
+    def step() -> None:
+        upkeep.take_in_input(lake)
+        arrivals = Bookmark(lake, FOLLOWED_PARTS)
+        if (waiting := _waiting_polls(lake, arrivals)) is not None:
+            _follow(lake, waiting)
+        arrivals.advance()
+
+    with scratch_scope():
+        run_step(lake, step)
+
+
+def followed_tenders(lake: Lake) -> DataFrame:
+    """The catalogue with each `old_stage_id` from before following, and the `observation_id`."""
+    followed = lake.read_or_empty(TENDER_STAGES).select(*_STAGE_KEY, "given")
+    decided = {
+        "old_stage_id": F.coalesce("given.stage_id", "stage_id"),
+        "observation_id": F.when(F.col("given").isNotNull(), F.col("stage_observation_id")),
+    }
+    return lake.read_or_empty(TENDERS).join(followed, _STAGE_KEY, "left").withColumns(decided)
 
 
 def stream_due_stage_refresh(
@@ -101,29 +163,23 @@ def stream_due_stage_refresh(
 
     Every observation is judged as of its own fetch time, both for whether the tender is due and
     for the 60-day rule. The first that closes a tender is final, and until then the latest counts,
-    whenever they arrive. The catalogue is read anew for each batch, so later tenders are taken in.
+    whenever they arrive. Polls are kept in seen_polls, so a tender that joins the catalogue later,
+    in the output or in the input, ends with the stage that it would have had from the start.
+
     Observations without a number or a known stage go to rejected_observations. Returns every
     tender's stage before it was followed and now, with the observation that decided it.
     """
     lake = Lake(observations.sparkSession, input_dir, output_dir)
-
-    def refresh(batch: DataFrame) -> None:
-        together(lake.spark, lambda: _follow(lake, batch), lambda: _set_aside_unusable(lake, batch))
-
-    run_batches(observations, lake, "due_stage_refresh", refresh, every if keep_running else None)
-    tenders = lake.read(TENDERS).join(lake.read_or_empty(FOLLOWED_TENDERS), "tender_id", "left")
-    return tenders.select(
-        "tender_id",
-        F.coalesce("given.stage_id", "stage_id").alias("old_stage_id"),
-        "stage_id",
-        "stage_observed_at",
-        F.when(F.col("given").isNotNull(), F.col("stage_observation_id")).alias("observation_id"),
+    start_following(observations, lake, every if keep_running else None).awaitTermination()
+    catch_up(lake)
+    return followed_tenders(lake).select(
+        "tender_id", "old_stage_id", "stage_id", "stage_observed_at", "observation_id"
     )
 
 
 def _announce_changes(lake: Lake, batch: DataFrame) -> None:
     """Go through the batch in order of arrival, starting from what is remembered of each number."""
-    remembered = narrowed(lake.read_or_empty(LAST_STAGES), batch, "reg_number")
+    remembered = lake.read_for(LAST_STAGES, batch)
     arrivals = batch.distinct().withColumn("is_new", F.lit(True))
     arrivals = arrivals.unionByName(remembered.withColumn("is_new", F.lit(False)))
 

@@ -20,15 +20,18 @@ from tenderlake.operators.assembly import (
 )
 from tenderlake.operators.cleaning import clean_records, separate_rejects
 from tenderlake.operators.keys import keep_first, keep_last
+from tenderlake.operators.search import RequestFilter, SearchRequest
 from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join, narrowed
+from tenderlake.plans import upkeep
 from tenderlake.plans.storing import placement_of
+from tenderlake.sources import name_index
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import (
     AWAITED_LINKS,
     CONVERSION_QUEUE,
     CRAWL_HEALTH,
-    DOCUMENTS,
+    LOADED_TENDERS,
     REJECTED_CARDS,
     SEEN_CARDS,
     SEEN_DETAILS,
@@ -42,6 +45,9 @@ from tenderlake.vocabulary import DEFAULT_AS_OF, DOCUMENT_PREFIX, PORTAL_URL
 
 _PAGE_STREAM = "page_stream"
 
+# What a tender takes from its winning card and that card's detail page.
+_FROM_PAGES = (*TENDER_FIELDS, *CARD_ORDER, "detail_url")
+
 
 def _parsed(pages: DataFrame, **more: extraction.Reading) -> DataFrame:
     """Each page read once. A card may link to any URL, so all are read as detail pages too."""
@@ -71,7 +77,7 @@ def _affected_cards(lake: Lake, parsed: DataFrame, portal_url: str) -> DataFrame
     )
 
     def seen_with(keys: DataFrame) -> DataFrame:
-        seen = lake.read(SEEN_CARDS)
+        seen = lake.read(SEEN_CARDS, keys if SEEN_CARDS.bucket_by in keys.columns else None)
         return broadcast_or_salted_join(seen, keys, keys.columns, "left_semi", spread_by=CARD_KEY)
 
     detailed = seen_with(details.select(F.col("url").alias("detail_url")).distinct())
@@ -80,38 +86,54 @@ def _affected_cards(lake: Lake, parsed: DataFrame, portal_url: str) -> DataFrame
 
 
 def _revise(lake: Lake, records: DataFrame) -> None:
-    """Decide these records' numbers afresh, and add, revise or withdraw this stream's rows."""
-    is_rejected = F.col("reject_reason").isNotNull()
-    best = keep_first(records.drop("raw"), ["reg_number"], [is_rejected, *CARD_ORDER])
+    """Decide these records' numbers afresh, and add, revise or withdraw this stream's rows.
 
-    stored, documents = lake.read_or_empty(TENDERS), lake.read_or_empty(DOCUMENTS)
-    owners = narrowed(stored, records, "reg_number").groupBy("reg_number").agg(
+    A row is written only if its outcome differs. A stage that was set since is not touched.
+    """
+    is_loadable = F.col("reject_reason").isNull() & F.col("is_found").eqNullSafe(True)
+    best = keep_first(records.drop("raw"), ["reg_number"], [~is_loadable, *CARD_ORDER])
+    stored = lake.read_for(LOADED_TENDERS, records)
+    owners = stored.groupBy("reg_number").agg(
         F.min("tender_id").alias("own_id"),
         F.bool_and(F.col("loaded_by").eqNullSafe(_PAGE_STREAM)).alias("is_own"),
+        F.min_by(F.struct(*_FROM_PAGES), "tender_id").alias("loaded"),
     )
-    is_new = F.col("own_id").isNull()
-    decided = materialize(best.join(owners, "reg_number", "left").where(is_new | F.col("is_own")))
-    accepted = catalog.as_tenders(decided.where(~is_rejected), stored, documents, _PAGE_STREAM)
+    is_same = F.expr(" AND ".join(f"loaded.{name} <=> {name}" for name in _FROM_PAGES))
+    is_outdated = F.col("is_own") & ~(is_loadable & is_same)
+    changes = F.when(F.col("own_id").isNull(), is_loadable).otherwise(is_outdated)
+    decided = materialize(best.join(owners, "reg_number", "left").where(changes).drop("loaded"))
+
+    used = upkeep.used_tender_ids(lake)
+    accepted = catalog.as_tenders(decided.where(is_loadable), used, _PAGE_STREAM)
     accepted = accepted.withColumn("tender_id", F.coalesce("own_id", "tender_id"))
-    withdrawn = decided.where(is_rejected & ~is_new).select(F.col("own_id").alias("tender_id"))
+    withdrawn = decided.where(~is_loadable).select(F.col("own_id").alias("tender_id"))
     lake.merge(TENDERS, accepted, withdrawn)
+    name_index.keep_current(lake)
 
 
 def _quarantine(lake: Lake, records: DataFrame) -> None:
     """Bring these cards' rows in rejected_cards up to date. One that is sound by now leaves."""
-    earlier = narrowed(lake.read_or_empty(REJECTED_CARDS), records, *CARD_KEY)
+    earlier = narrowed(lake.read_or_empty(REJECTED_CARDS, records), records, *CARD_KEY)
     earlier = earlier.join(records, list(CARD_KEY), "left_semi")
     lake.exchange(REJECTED_CARDS, earlier, separate_rejects(records)[1])
 
 
-def _load(lake: Lake, parsed: DataFrame, portal_url: str, as_of: datetime | Column) -> DataFrame:
+def _load(
+    lake: Lake,
+    parsed: DataFrame,
+    portal_url: str,
+    as_of: datetime | Column,
+    wanted: RequestFilter | None = None,
+) -> DataFrame:
     """Bring catalogue and quarantine up to date with a batch. Returns the numbers concerned."""
     cards = _affected_cards(lake, parsed, portal_url)
     urls = cards.select(F.col("detail_url").alias("url"))
-    details = narrowed(lake.read(SEEN_DETAILS), urls, "url")
+    details = lake.read_for(SEEN_DETAILS, urls)
     records = materialize(clean_records(join_details(cards, details), lake.dimensions, as_of))
     loadable = records.where(F.col("number") == F.col("reg_number"))
-    together(lake.spark, lambda: _revise(lake, loadable), lambda: _quarantine(lake, records))
+    all_found = loadable.withColumn("is_found", F.lit(True))
+    judged = wanted.mark(loadable, as_of) if wanted else all_found
+    together(lake.spark, lambda: _revise(lake, judged), lambda: _quarantine(lake, records))
     return loadable.select("reg_number")
 
 
@@ -147,15 +169,16 @@ def _relink(lake: Lake, revised: DataFrame, listings: DataFrame) -> DataFrame:
     urls = listings.select("url").distinct()
     relisted = broadcast_or_salted_join(own, urls, ["url"], "left_semi", spread_by=["tender_id"])
     touched = materialize(revised.union(relisted.select("reg_number")).distinct())
-    tenders = lake.read(TENDERS).join(broadcast_if_small(touched), "reg_number", "left_semi")
+    tenders = lake.read(TENDERS, touched)
+    tenders = tenders.join(broadcast_if_small(touched), "reg_number", "left_semi")
     tenders = materialize(tenders.select("tender_id", "reg_number", "detail_url", "loaded_by"))
 
     is_own = F.col("loaded_by").eqNullSafe(_PAGE_STREAM)
     numbers = broadcast_if_small(touched.join(tenders.where(~is_own), "reg_number", "left_anti"))
     wanted = tenders.select(documents_url("detail_url").alias("url"))
-    seen = narrowed(lake.read(SEEN_LISTINGS), wanted, "url")
+    seen = lake.read_for(SEEN_LISTINGS, wanted)
     links = attachments.distinct_links(links_of_tenders(tenders.where(is_own), seen), "tender_id")
-    earlier = lake.read_or_empty(AWAITED_LINKS).join(numbers, "reg_number", "left_semi")
+    earlier = lake.read_or_empty(AWAITED_LINKS, touched).join(numbers, "reg_number", "left_semi")
     lake.exchange(AWAITED_LINKS, earlier, materialize(AWAITED_LINKS.conform(links)))
     return numbers
 
@@ -166,6 +189,7 @@ def stream_load_with_documents(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    request: SearchRequest | None = None,
     portal_url: str = PORTAL_URL,
     prefix: str = DOCUMENT_PREFIX,
     key_prefix: str | None = None,
@@ -178,18 +202,20 @@ def stream_load_with_documents(
     Cards, detail pages, documents pages and downloads wait for each other without limit. Tenders
     are loaded as by `stream_load_from_pages`, each as of its card's fetch time, and their files
     stored as by `stream_store_attachments`. Files that only a superseded card, page or download
-    led to are unregistered. Returns each added tender with a summary of its files, and how many
-    of them wait in conversion_queue.
+    led to are unregistered. With a `request`, only the cards that it finds count; pass the same
+    one at every start. Returns each added tender with a summary of its files, and how many of them
+    wait in conversion_queue.
     """
     lake = Lake(pages.sparkSession, input_dir, output_dir)
     placement = placement_of(lake, prefix, key_prefix, object_root)
+    wanted = request and RequestFilter(lake.spark, request, lake.dimensions)
 
     def load(batch: DataFrame) -> None:
         listings = SEEN_LISTINGS.conform(batch.where(F.col("links").isNotNull()))
         fetched = batch.where(F.col("download_id").isNotNull())
         revised, *_ = together(
             lake.spark,
-            lambda: _load(lake, batch, portal_url, F.col("fetched_at")),
+            lambda: _load(lake, batch, portal_url, F.col("fetched_at"), wanted),
             lambda: lake.insert_missing(SEEN_LISTINGS, keep_last(listings, ["url"], FETCH_ORDER)),
             lambda: download_stream.note_downloads(lake, fetched),
         )

@@ -8,20 +8,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tenderlake.functions.text import searchable
 from tenderlake.operators import catalog, search
 from tenderlake.operators.cleaning import clean_records, separate_rejects
 from tenderlake.operators.keys import keep_first
-from tenderlake.operators.skew import narrowed
 from tenderlake.plans.loading import insert_unseen
 from tenderlake.plans.search import checked_searches
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.schemas import SEARCH_ALERTS, TENDER_FIELDS, TENDERS
-from tenderlake.streaming.runner import run_batches
+from tenderlake.streaming.runner import run_batches, start_batches
 from tenderlake.vocabulary import BIDDING, STANDING_PHRASES
 
-_STANDING_SEARCH = "standing_search"
+STANDING_SEARCH = "standing_search"
+
+
+def start_loading(
+    records: DataFrame, lake: Lake, phrases: Sequence[str], every: str | None
+) -> StreamingQuery:
+    """Start the query of `stream_standing_search_load`."""
+    fetched_at = F.col("fetched_at")
+    is_hit = (
+        (F.col("stage_id") == lake.dimensions.stage_id(F.lit(BIDDING)))
+        & search.in_default_window(fetched_at)
+        & (F.size(search.matching_phrases(searchable("tender_name"), phrases)) > 0)
+    )
+
+    def load(batch: DataFrame) -> None:
+        accepted, rejected = separate_rejects(batch)
+        insert_unseen(lake, accepted.where("is_hit"), rejected, STANDING_SEARCH, ["record_id"])
+
+    cleaned = clean_records(records, lake.dimensions, fetched_at).withColumn("is_hit", is_hit)
+    return start_batches(cleaned, lake, STANDING_SEARCH, load, every)
 
 
 def stream_standing_search_load(
@@ -35,24 +54,12 @@ def stream_standing_search_load(
 ) -> DataFrame:
     """The daily load: insert the tenders that take bids and match a standing phrase.
 
-    The first hit of a number to arrive is inserted, and rejected records are quarantined.
-    Returns all tenders that this stream has added.
+    The first hit of a number to arrive is inserted, with a document row for each file that it
+    lists. Rejected records are quarantined. Returns all tenders that this stream has added.
     """
     lake = Lake(records.sparkSession, input_dir, output_dir)
-    fetched_at = F.col("fetched_at")
-    is_hit = (
-        (F.col("stage_id") == lake.dimensions.stage_id(F.lit(BIDDING)))
-        & search.in_default_window(fetched_at)
-        & (F.size(search.matching_phrases(searchable("tender_name"), phrases)) > 0)
-    )
-
-    def load(batch: DataFrame) -> None:
-        accepted, rejected = separate_rejects(batch)
-        insert_unseen(lake, accepted.where(is_hit), rejected, _STANDING_SEARCH, ["record_id"])
-
-    cleaned = clean_records(records, lake.dimensions, fetched_at)
-    run_batches(cleaned, lake, _STANDING_SEARCH, load, every if keep_running else None)
-    added = lake.read_or_empty(TENDERS).where(F.col("loaded_by") == _STANDING_SEARCH)
+    start_loading(records, lake, phrases, every if keep_running else None).awaitTermination()
+    added = lake.read_or_empty(TENDERS).where(F.col("loaded_by") == STANDING_SEARCH)
     return added.select(*TENDER_FIELDS, "record_id", "fetched_at")
 
 
@@ -76,8 +83,7 @@ def stream_search_alerts(
         hits = search.match_searches(accepted, prepared, lake.dimensions, fetched_at, "record_id")
         alerts = SEARCH_ALERTS.conform(hits.withColumn("matched_at", fetched_at))
         firsts = keep_first(alerts, SEARCH_ALERTS.key, ["record_id"])
-        stored = narrowed(lake.read_or_empty(TENDERS), accepted, "reg_number")
-        stored = catalog.stored_numbers(stored)
+        stored = catalog.stored_numbers(lake.read_for(TENDERS, accepted))
         lake.insert_missing(SEARCH_ALERTS, firsts.join(stored, "reg_number", "left_anti"))
 
     cleaned = clean_records(records, lake.dimensions, fetched_at)

@@ -6,34 +6,58 @@ seen again after any length of time, and no row is dropped for being late.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tenderlake.sources.folders import materialize, qualified, scratch_scope
-from tenderlake.sources.lake import Lake
+from tenderlake.sources.download_log import located
+from tenderlake.sources.folders import materialize, scratch_scope
+from tenderlake.sources.lake import ConcurrentWrite, Lake
 from tenderlake.sources.schemas import DOWNLOADS, Table
 
 _STATE_STORES = 8
 
+# How often a batch is begun again because another job wrote one of its tables first.
+_RETRIES = 3
+
 
 def read_feed(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, as a stream of the table's rows.
 
-    Downloads also get their `feed_dir`. Streams come back there for the bytes instead of keeping
-    a copy, so the files of that feed must stay.
+    Downloads also get their `source_file`. Streams come back there for the bytes instead of
+    keeping a copy, so the files of that feed must stay.
     """
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(str(folder))
-    if table == DOWNLOADS:
-        return rows.withColumn("feed_dir", F.lit(qualified(spark, str(folder))))
-    return rows
+    return located(rows) if table == DOWNLOADS else rows
+
+
+def written_files(lake: Lake, table: Table) -> DataFrame:
+    """The `path` of each file that any job adds to a table, as a stream. No file is opened."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+
+    def under(root: str) -> DataFrame:
+        files = lake.spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+        both_forms = f"{root}/{{{table.name},{table.name}.parquet}}"
+        return files.schema(schema).load(both_forms).select("path")
+
+    return reduce(DataFrame.union, map(under, dict.fromkeys([lake.input_dir, lake.output_dir])))
+
+
+def run_step(lake: Lake, step: Callable[[], None]) -> None:
+    """Run a repeatable step on the tables as they are now, and again if it loses a race."""
+    for retries_left in range(_RETRIES, -1, -1):
+        lake.start_afresh()
+        try:
+            return step()
+        except ConcurrentWrite:
+            if not retries_left:
+                raise
 
 
 def _writer(
@@ -41,7 +65,8 @@ def _writer(
 ) -> DataStreamWriter:
     def handle_batch(batch: DataFrame, _: int) -> None:
         with scratch_scope():
-            handle(materialize(batch, lake.spark))
+            rows = materialize(batch, lake.spark)
+            run_step(lake, partial(handle, rows))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -51,15 +76,22 @@ def _writer(
     )
 
 
-def run_batches(
+def start_batches(
     stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], None], every: str | None
-) -> None:
+) -> StreamingQuery:
     """Hand each batch, computed once, to `handle`, and resume where the last run stopped.
 
-    With an interval such as '12 hours' this runs until it is stopped. Without one it drains
-    what is waiting and returns.
+    With an interval such as '12 hours' the query runs until it is stopped. Without one it drains
+    what is waiting and ends.
     """
-    _writer(stream, lake, name, handle, every).start().awaitTermination()
+    return _writer(stream, lake, name, handle, every).start()
+
+
+def run_batches(
+    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], None], every: str | None
+) -> None:
+    """`start_batches`, and wait for the end."""
+    start_batches(stream, lake, name, handle, every).awaitTermination()
 
 
 def keep_aggregate(aggregate: DataFrame, lake: Lake, table: Table, every: str | None) -> None:

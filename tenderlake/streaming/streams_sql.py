@@ -1,6 +1,7 @@
 """What the streams have written once their feeds are drained, restated in DuckDB SQL."""
 
 from tenderlake.plans.common_sql import STORED_COLUMNS, utc_date
+from tenderlake.plans.loading_sql import FILE_NAMES
 from tenderlake.plans.pages_sql import IS_GOOD, PAGE_KIND
 from tenderlake.plans.records_sql import accepted_records
 from tenderlake.plans.search_sql import default_window, hits, with_phrases
@@ -9,13 +10,14 @@ from tenderlake.plans.stages_sql import REFRESH_CANDIDATES, REFRESH_STAGES, USAB
 _RECORDS = accepted_records(as_of="fetched_at")
 _FETCH_DAY = utc_date("fetched_at")
 
-STREAM_STANDING_SEARCH_LOAD = f"""
-SELECT {STORED_COLUMNS}, record_id, fetched_at
-FROM {with_phrases(_RECORDS)} ANTI JOIN tenders USING (reg_number)
+_FIRST_HITS = f"""
+SELECT * FROM {with_phrases(_RECORDS)} ANTI JOIN tenders USING (reg_number)
 WHERE stage = 'Подача заявок' AND {default_window(_FETCH_DAY)} AND len(phrases) > 0
 QUALIFY record_id = min(record_id) OVER (PARTITION BY reg_number)
 """
 
+STREAM_STANDING_SEARCH_LOAD = f"SELECT {STORED_COLUMNS}, record_id, fetched_at FROM ({_FIRST_HITS})"
+
 STREAM_SEARCH_ALERTS = f"""
 WITH unseen AS MATERIALIZED (SELECT * FROM {_RECORDS} ANTI JOIN tenders USING (reg_number))
 SELECT search_id, reg_number, record_id, fetched_at AS matched_at, price, end_date
@@ -48,13 +50,16 @@ SELECT to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS window_start,
 FROM portal_pages GROUP BY ALL
 """
 
-STREAM_DUE_STAGE_REFRESH = f"""
-WITH counting AS (
+
+def _followed(tenders: str) -> str:
+    return f"""
+WITH catalogue AS MATERIALIZED ({tenders}),
+counting AS (
     SELECT tender_id, observation_id, o.fetched_at AS seen_at,
         if(o.stage_id IN (1, 5) AND epoch_us(seen_at) > epoch_us((placed + 60)::TIMESTAMP),
             3, o.stage_id) AS seen_stage_id,
         row_number() OVER (PARTITION BY tender_id ORDER BY o.fetched_at, observation_id) AS place
-    FROM tenders t JOIN federal_laws l USING (law_id) JOIN {USABLE_OBSERVATIONS} o
+    FROM catalogue t JOIN federal_laws l USING (law_id) JOIN {USABLE_OBSERVATIONS} o
         ON o.reg_number = t.reg_number AND o.law = l.law AND placed >= placement_date
     WHERE t.stage_id IN (1, 5) AND end_date <= {utc_date("seen_at")}
         AND (stage_observed_at IS NULL OR stage_observed_at < seen_at)
@@ -65,6 +70,29 @@ deciding AS (
         min(if(seen_stage_id IN (1, 5), NULL, place)) OVER own, max(place) OVER own)
 )
 SELECT tender_id, t.stage_id AS old_stage_id, coalesce(seen_stage_id, t.stage_id) AS stage_id,
-    coalesce(seen_at, t.stage_observed_at) AS stage_observed_at, observation_id
-FROM tenders t LEFT JOIN deciding USING (tender_id)
+    coalesce(seen_at, t.stage_observed_at) AS stage_observed_at, observation_id,
+    t.* EXCLUDE (tender_id, stage_id, stage_observed_at)
+FROM catalogue t LEFT JOIN deciding USING (tender_id)
+"""
+
+
+STREAM_DUE_STAGE_REFRESH = f"""
+SELECT tender_id, old_stage_id, stage_id, stage_observed_at, observation_id
+FROM ({_followed("SELECT * FROM tenders")})
+"""
+
+_GIVEN_AND_LOADED = f"""
+SELECT *, (SELECT count(*) FROM tender_documents d WHERE d.tender_id = t.tender_id) AS files
+FROM tenders t
+UNION ALL BY NAME
+SELECT {STORED_COLUMNS}, record_id, coalesce(len({FILE_NAMES}), 0) AS files,
+    (SELECT coalesce(max(tender_id), 0) FROM tenders) + row_number() OVER () AS tender_id
+FROM ({_FIRST_HITS})
+"""
+
+STREAM_LOAD_AND_REFRESH = f"""
+SELECT reg_number, count(*) OVER own AS row_count, (sum(files) OVER own)::BIGINT AS document_count,
+    record_id, stage_id, stage_observed_at, observation_id
+FROM ({_followed(_GIVEN_AND_LOADED)})
+WINDOW own AS (PARTITION BY reg_number) QUALIFY tender_id = min(tender_id) OVER own
 """
