@@ -40,7 +40,8 @@ def make_rar(*members):
     def file(name, content, flags=0):
         name, size = name.encode(), len(content)
         fields = (size, size, 3, zlib.crc32(content), 0, 20, 0x30, len(name), 0o100644)
-        return block(0x74, 0x8000 | flags, struct.pack("<IIBIIBBHI", *fields) + name) + content
+        header = struct.pack("<IIBIIBBHI", *fields) + bytes(8 if flags & 0x100 else 0)
+        return block(0x74, 0x8000 | flags, header + name) + content
 
     files = b"".join(file(*member) for member in members)
     return b"Rar!\x1a\x07\x00" + block(0x73, 0, bytes(6)) + files + block(0x7B, 0x4000)

@@ -31,11 +31,11 @@ def tenders_from_pages(dataset):
     return [pick(row, *TENDER_FIELDS, "fetch_id", "card_pos") for row in _winners(dataset)]
 
 
-def files_from_pages(dataset):
+def files_from_pages(dataset, winners=None):
     latest = {page["url"]: root for page, root in dom.parsed(dataset.rows(PAGES), "/documents")}
     pages = {
         row["reg_number"]: latest.get(row["detail_url"].replace("common-info", "documents"))
-        for row in _winners(dataset)
+        for row in winners or _winners(dataset)
     }
     links = [
         {**link, "reg_number": number, "link_id": link["link_pos"]}

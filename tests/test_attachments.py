@@ -13,10 +13,10 @@ from tenderlake.operators import archives, office
 from tenderlake.operators.payloads import flat_map
 from tenderlake.plans import attachments, search
 from tenderlake.sources.lake import Lake
-from tenderlake.sources.schemas import FILE_LISTS
+from tenderlake.sources.schemas import DOWNLOADS, FILE_LISTS, LINKS, URLS_TO_REFETCH
 from tests.support import files
 from tests.support.files import DosName, make_rar, make_rtf, make_zip
-from tests.support.tables import assert_same, pick
+from tests.support.tables import Dataset, assert_same, pick
 
 UNREADABLE = {"file_name": None, "size_bytes": None, "sha256": None, "failed": True}
 
@@ -207,3 +207,29 @@ def test_an_archive_that_contains_itself_ends():
 )
 def test_converted_text_can_be_read_back(rtf, expected):
     assert office.docx_paragraphs(office.rtf_to_docx(rtf)) == expected
+
+
+def test_a_rar_member_with_64_bit_sizes_is_read():
+    payload = make_rar(("wide.txt", b"content", 0x100), ("next", b"x"))
+    assert unpacked(archives.rar_members, payload) == [("wide.txt", b"content"), ("next", b"x")]
+
+
+def test_bad_downloads_worked_by_hand(spark, tmp_path):
+    # Made-up payloads. The last download of a URL counts, unless it has no payload.
+    downloads = [("page", b"%PDF-"), ("page", b" \n" * 99 + b"<!DOCTYPE Html"), ("page", None)]
+    downloads += [("word", b""), ("word", b"\xd0\xcf\x11\xe0"), ("none", b""), ("low", b"pk")]
+    good = {"a.HTM": "page", "a.doc": "word", "low.txt": "low", "missing.pdf": "nowhere"}
+    bad = {"a.pdf": "page", "a.txt": "page", "a.docx": "word", "b.html": "none", "zip": "low"}
+    links = [
+        {"link_id": key, "link_pos": key, "reg_number": "№ 1", "title": title, "url": url}
+        for key, (title, url) in enumerate((good | bad).items())
+    ]
+    rows = [
+        {"download_id": key, "url": url, "http_status": 200, "payload": payload}
+        for key, (url, payload) in enumerate(downloads)
+    ]
+    folder = Dataset.write(tmp_path, [(LINKS, links), (DOWNLOADS, rows)]).path
+    found = attachments.find_bad_downloads(spark, folder, folder).select("title", "content_type")
+    assert dict(found.collect()) == dict(zip(bad, ["html", "html", "ole", "empty", "other"]))
+    listed = Lake(spark, folder).read(URLS_TO_REFETCH).select("url", "link_count").collect()
+    assert sorted(listed) == [("low", 1), ("none", 1), ("page", 2), ("word", 1)]

@@ -1,15 +1,19 @@
 """Tables as folders: what a reader sees after each kind of write, and after a stop."""
 
+import threading
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.sources import dimensions, folders
 from tenderlake.sources import lake as lake_module
-from tenderlake.sources.lake import Lake
+from tenderlake.sources.lake import ConcurrentWrite, Lake
 from tenderlake.sources.schemas import LAWS, STAGES
+from tenderlake.streaming.runner import run_step
 from tests.support.tables import Dataset
 
 
@@ -40,18 +44,42 @@ def test_merges_replace_remove_and_are_compacted(lake, monkeypatch):
     lake.insert(LAWS, laws(lake, (2, "back")))
     lake.merge(LAWS, laws(lake, (1, None)))
     assert state(lake) == [(1, None), (2, "back"), (3, "added")]
-    assert max(Path(lake.output_dir, LAWS.name).iterdir()).name == "00000005-snapshot"
+    assert max(Path(lake.output_dir, LAWS.name).iterdir()).match("00000005-*-snapshot")
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(lake):
     lake.replace(LAWS, laws(lake, (7, "sound")))
     lake.replace(LAWS, laws(lake, (8, "half written")))
-    Path(lake.output_dir, LAWS.name, "00000002-snapshot", "_SUCCESS").unlink()
+    Path(*lake.parts(LAWS), "_SUCCESS").unlink()
     assert state(lake) == [(7, "sound")]
-    lake.insert(LAWS, laws(lake, (9, "next")))
+    Lake(lake.spark, lake.input_dir, lake.output_dir).insert(LAWS, laws(lake, (9, "next")))
     assert state(lake) == [(7, "sound"), (9, "next")]
 
 
+def test_a_write_from_an_outdated_read_is_refused_and_loses_nothing(spark, lake):
+    outdated = lake.read(LAWS)
+    Lake(spark, lake.input_dir, lake.output_dir).insert(LAWS, laws(lake, (3, "theirs")))
+    with pytest.raises(ConcurrentWrite, match=LAWS.name):
+        lake.replace(LAWS, outdated.where("law_id > 1"))
+    lake.replace(LAWS, lake.read(LAWS).where("law_id > 1"))
+    assert state(lake) == [(2, "two"), (3, "theirs")]
+
+
+def test_the_step_that_loses_a_race_is_run_again(spark, lake):
+    both_have_read, attempts = threading.Barrier(2), []
+
+    def add_next(own):
+        row = own.read(LAWS).agg((F.max("law_id") + 1).alias("law_id"))
+        attempts.append(own)
+        if len(attempts) <= 2:
+            both_have_read.wait(120)
+        own.insert(LAWS, row)
+
+    lakes = [Lake(spark, lake.input_dir, lake.output_dir) for _ in range(2)]
+    together(spark, *(partial(run_step, own, partial(add_next, own)) for own in lakes))
+    assert [key for key, _ in state(lake)] == [1, 2, 3, 4] and len(attempts) > 2
+
+
 def test_a_missing_table_is_an_error_unless_it_may_be_empty(lake):
     assert lake.read_or_empty(STAGES).collect() == []
     with pytest.raises(FileNotFoundError, match=STAGES.name):

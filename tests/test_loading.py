@@ -79,6 +79,10 @@ def test_search_and_load_for_one_request(spark, awkward, tmp_path):
 
     assert_same(load(SearchRequest(**terms)), expected)
     assert load(SearchRequest(**terms)).isEmpty()
+    ids = {row["record_id"] for row in expected}
+    listed = f"SELECT DISTINCT record_id, unnest({loading_sql.FILE_NAMES}) FROM raw_tenders"
+    added = Lake(spark, tmp_path).read(DOCUMENTS).count() - len(awkward.rows(DOCUMENTS))
+    assert added == sum(row["record_id"] in ids for row in awkward.sql(listed))
     assert load(SearchRequest(law_names=["44-ФЗ", "1-ФЗ"])).isEmpty()
     assert Lake(spark, tmp_path).read(schemas.INVALID_SEARCHES).collect() == [(0, "law", "1-ФЗ")]
 
@@ -152,10 +156,18 @@ def test_refresh_of_one_number_writes_only_its_rows(spark, awkward, tmp_path):
     found = stages.refresh_stages(spark, awkward.path, tmp_path, reg_number=STORED[0])
     assert_same(found.where("observation_id IS NOT NULL"), expected)
     stages.refresh_stages(spark, awkward.path, tmp_path, reg_number=STORED[0])
-    _, *writes = sorted((tmp_path / TENDERS.name).iterdir())
+    assert len(Lake(spark, tmp_path).parts(TENDERS)) == 1
+    writes = Lake(spark, tmp_path).parts(schemas.TENDER_STAGES)
     assert [spark.read.parquet(str(folder)).count() for folder in writes] == [len(expected), 0]
 
 
+def test_expiry_writes_only_the_stages_that_change(spark, awkward, tmp_path):
+    stages.expire_stale_tenders(spark, awkward.path, tmp_path)
+    query = f"FROM ({stages_sql.EXPIRE_STALE_TENDERS}) WHERE stage_id <> old_stage_id"
+    written = Lake(spark, tmp_path).read(schemas.TENDER_STAGES).select("tender_id", "stage_id")
+    assert_same(written, [pick(row, *written.columns) for row in awkward.sql(query)])
+
+
 def test_quarantine_keeps_the_rejects_of_other_jobs(spark, awkward, tmp_path):
     lake = Lake(spark, awkward.path, tmp_path)
     lake.insert(schemas.REJECTED_RECORDS, spark.range(-1, 0).toDF("record_id"))

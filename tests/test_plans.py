@@ -58,14 +58,22 @@ def test_no_html_or_payload_is_shuffled(plan_of, job):
     assert shuffled and not re.search("html#|markup#|payload#", "".join(shuffled))
 
 
-@pytest.mark.parametrize("job", [storing.store_attachments, pages.latest_pages])
+@pytest.mark.parametrize(
+    "job, tables, most_moves",
+    [
+        (pages.latest_pages, "awkward", 2),
+        (storing.store_attachments, "sample", 2),
+        # Here some latest downloads have no payload, and those before them are read apart.
+        (storing.store_attachments, "awkward", 3),
+    ],
+)
 def test_without_broadcasts_only_wanted_bytes_move_and_none_goes_to_scratch(
-    spark, awkward, no_broadcasts, monkeypatch, job
+    spark, request, no_broadcasts, monkeypatch, job, tables, most_moves
 ):
     frame, written = type(spark.range(0)), []
     writer = frame.write.fget
     monkeypatch.setattr(frame, "write", property(lambda rows: written.append(rows) or writer(rows)))
-    job(spark, awkward.path)
+    job(spark, request.getfixturevalue(tables).path)
 
     def nodes(plan):
         yield plan
@@ -80,7 +88,7 @@ def test_without_broadcasts_only_wanted_bytes_move_and_none_goes_to_scratch(
         for node in nodes(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan):
             if "Exchange" in node.nodeName() and re.search("payload#|html#", str(node.output())):
                 moves.append(node.toString())
-    assert 0 < len(moves) <= 2
+    assert 0 < len(moves) <= most_moves
     assert all(re.search("BroadcastHashJoin .*bitmap_no.*LeftSemi", below) for below in moves)
 
 

@@ -4,8 +4,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tenderlake.operators import office
+from tenderlake.operators import attachments, office
+from tenderlake.operators.payloads import flat_map
 from tenderlake.plans import catalog, conversion, loading, storing
+from tenderlake.sources.download_log import reopen
 from tenderlake.sources.lake import Lake
 from tenderlake.sources.objects import write_objects
 from tenderlake.sources.schemas import (
@@ -18,7 +20,7 @@ from tenderlake.sources.schemas import (
 )
 from tests.support import files, loads
 from tests.support.files import assert_stored
-from tests.support.tables import Dataset, assert_same, pick, stopped_before
+from tests.support.tables import Dataset, Feed, assert_same, pick, stopped_before
 
 
 def expected_files(dataset):
@@ -68,6 +70,38 @@ def test_a_failed_write_is_recorded_and_made_good_by_the_next_run(spark, awkward
     assert_stored(spark, awkward, tmp_path, expected)
 
 
+def test_a_shared_form_is_read_from_its_own_file_and_sent_once(spark, tmp_path, monkeypatch):
+    def download(key, url, payload):
+        return {"download_id": key, "url": url, "http_status": 200, "payload": payload}
+
+    def noting_files(wanted):
+        payloads = reopen(wanted)
+        opened.update(Path(file).name for file in payloads.inputFiles())
+        return payloads
+
+    def counting_payloads(rows, *arguments):
+        sent.append(rows.count() if "payload" in rows.columns else 0)
+        return flat_map(rows, *arguments)
+
+    numbers, opened, sent = range(10_000), set(), []
+    link = {"link_pos": 1, "title": "form.pdf"}
+    tables = [
+        (TENDERS, [{"tender_id": n, "reg_number": str(n)} for n in numbers]),
+        (LINKS, [link | {"link_id": n, "reg_number": str(n), "url": "ab"[n % 2]} for n in numbers]),
+    ]
+    folder = Dataset.write(tmp_path / "журнал 100%", tables).path
+    Feed(spark, DOWNLOADS, f"{folder}/{DOWNLOADS.name}.parquet").deliver(
+        [download(1, "a", b"superseded"), download(2, "unlinked", b"other")],
+        [download(3, "a", b"form"), download(4, "b", b"form")],
+    )
+    for module in (attachments, storing):
+        monkeypatch.setattr(module, "reopen", noting_files)
+    monkeypatch.setattr(storing, "flat_map", counting_payloads)
+    assert storing.store_attachments(spark, folder, tmp_path).count() == len(numbers)
+    assert (opened, sum(sent)) == ({"2.parquet"}, 1)
+    assert [path.read_bytes() for path in tmp_path.glob("docs/*/*")] == [b"form"] * len(numbers)
+
+
 def test_no_key_leaves_the_output_folder(spark, tmp_path):
     keys = ["../out", "a/../../out", str(tmp_path / "out"), "a\0b", "a/", "ТЗ 100%.tar.gz"]
     rows = spark.createDataFrame(
