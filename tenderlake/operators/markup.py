@@ -2,8 +2,8 @@
 
 Real pages are not well-formed. An element runs to its own end tag or, if it is unclosed, to that
 of an ancestor or to the end of a cut-off page. An end tag that matches nothing is ignored, and so
-is one of an inline element that would end a block. The elements form a flat list, so depth costs
-nothing. Scripts and comments are left out.
+is one of an inline element that would end a table or a div with a class. The elements form a flat
+list, so depth costs nothing. Scripts and comments are left out.
 """
 
 import re
@@ -17,6 +17,9 @@ from itertools import zip_longest
 _VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE_TAGS = set("a abbr b big code em font i label nobr s small span strong sub sup u".split())
 
+# A div with a class is part of the page's layout. A bare one may be left open inside a value.
+_LAYOUT_DIV = "div with a class"
+
 # Tags whose end tag may be left out: which open elements such a tag ends, and which shield them.
 _IMPLIED_ENDS = {
     "p": (["p"], ["div", "table"]),
@@ -92,13 +95,17 @@ class _Parser(HTMLParser):
             parent.last_child = element.number
             self.elements.append(element)
         self._depths[tag].append(len(self._stack))
+        if tag == "div" and "class" in element.attributes:
+            self._depths[_LAYOUT_DIV].append(len(self._stack))
         self._stack.append(element)
         if tag in _VOID_TAGS:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p" or tag in _INLINE_TAGS:
-            self._end_unshielded([tag], ["div", "table"])
+        if tag == "p":
+            self._end_unshielded(*_IMPLIED_ENDS[tag])
+        elif tag in _INLINE_TAGS:
+            self._end_unshielded([tag], [_LAYOUT_DIV, "table"])
         elif depth := self._depths[tag][-1]:
             self._end_from(depth)
 
@@ -124,7 +131,8 @@ class _Parser(HTMLParser):
         while len(self._stack) > depth:
             element = self._stack.pop()
             element.end, element.text_end = len(self.elements), len(self.texts)
-            self._depths[element.tag].pop()
+            if self._depths[element.tag].pop() == self._depths[_LAYOUT_DIV][-1]:
+                self._depths[_LAYOUT_DIV].pop()
 
 
 @dataclass(frozen=True)

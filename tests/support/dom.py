@@ -56,7 +56,8 @@ class TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         element = self.open
         while element and element.tag != tag:
-            if tag in INLINE_TAGS and element.tag in ("div", "table"):
+            is_layout = element.tag == "table" or (element.tag == "div" and element.classes)
+            if tag in INLINE_TAGS and is_layout:
                 return
             element = element.parent
         self.open = element.parent if element else self.open
