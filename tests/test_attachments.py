@@ -210,8 +210,9 @@ def test_converted_text_can_be_read_back(rtf, expected):
 
 
 def test_a_rar_member_with_64_bit_sizes_is_read():
-    payload = make_rar(("wide.txt", b"content", 0x100), ("next", b"x"))
-    assert unpacked(archives.rar_members, payload) == [("wide.txt", b"content"), ("next", b"x")]
+    packed = io.BytesIO(make_rar(("wide.txt", b"content", 0x100), ("next", b"x")))
+    members = [(name, content.read()) for name, content in archives.rar_members(packed)]
+    assert members == [("wide.txt", b"content"), ("next", b"x")]
 
 
 def test_bad_downloads_worked_by_hand(spark, tmp_path):
