@@ -171,10 +171,10 @@ def with_periodic_runs(
 
     name = unused_name(docs, "found")
     found = F.col(name)
-    # The mark keeps the planner from merging the call with whatever computes the texts.
-    searched = find_runs.asNondeterministic()(F.col("text").cast("binary"))
+    # Named twice, a computed text is not merged into the call, where Spark trips over its lambdas.
+    text = F.when(F.octet_length("text") > 0, F.col("text").cast("binary"))
     return (
-        docs.withColumn(name, searched)
+        docs.withColumn(name, find_runs(text))
         .withColumns({"runs": found["runs"], "collapsed_text": found["kept"].cast("string")})
         .drop(name)
     )

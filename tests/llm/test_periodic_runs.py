@@ -85,6 +85,12 @@ def test_very_long_runs_take_no_quadratic_time(table):
     assert found.collapsed_text == "a b a ! c d e"
 
 
+def test_texts_that_nested_lambdas_compute(table):
+    doubled = "transform(array(split(text, ' ')), all -> transform(all, one -> all[0] || one))[0]"
+    docs = table(numbered(["a b " * 12])).selectExpr(f"array_join({doubled}, ' ') AS text")
+    assert with_periodic_runs(docs).first().collapsed_text == "aa ab a"
+
+
 def test_the_report(table, sample):
     rows = read_rows(sample.path) + numbered([None, *looping_texts()])
     expected = [reported(row["doc_id"], row["text"]) for row in rows]
