@@ -23,7 +23,7 @@ from tenderlake.llm.expressions import (
     positions,
     span,
 )
-from tenderlake.operators.skew import broadcast_or_salted_join
+from tenderlake.operators.skew import broadcast_or_salted_join, tiled_join
 from tenderlake.sources.folders import materialize
 
 WINDOW_WORDS = 10
@@ -48,7 +48,7 @@ def _word_hashes(words: Column | str) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each distinct `window` with its `hash` and the `item_ids` that hold it."""
+    """Each `window` of each `item_id`."""
     if width < 1:
         raise ValueError("A window needs at least one word.")
 
@@ -56,12 +56,7 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
         count = F.greatest(F.size(words) - width + 1, F.least(F.size(words), F.lit(1)))
         return F.transform(positions(count), lambda start: F.slice(words, start + 1, width))
 
-    return (
-        benchmark.select("item_id", F.explode(let(_words("text"), windows)).alias("window"))
-        .groupBy("window")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .withColumn("hash", F.xxhash64(_word_hashes("window")))
-    )
+    return benchmark.select("item_id", F.explode(let(_words("text"), windows)).alias("window"))
 
 
 def _scan(docs: DataFrame, hashes: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -92,8 +87,9 @@ def _scan(docs: DataFrame, hashes: DataFrame, widths: Sequence[int]) -> DataFram
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame, max_hashes: int) -> DataFrame:
-    """The `doc` and `start` of every verified occurrence, beside the columns of its window."""
-    windows = materialize(windows)
+    """The `doc`, `start` and `window` of every verified occurrence."""
+    distinct = windows.select("window").distinct()
+    windows = materialize(distinct.withColumn("hash", F.xxhash64(_word_hashes("window"))))
     counts = dict(windows.groupBy(F.size("window")).count().collect()) or {1: 1}
     scans = math.ceil(sum(counts.values()) / max_hashes)
     parts = (windows.select("hash").where(F.pmod("hash", scans) == part) for part in range(scans))
@@ -104,19 +100,37 @@ def _occurrences(docs: DataFrame, windows: DataFrame, max_hashes: int) -> DataFr
 @materialized
 def _contaminated(docs: DataFrame, benchmark: DataFrame, width: int, max_hashes: int) -> DataFrame:
     """Each `doc` with an occurrence. No items are listed, however many share a prompt."""
-    windows = _benchmark_windows(benchmark, width).drop("item_ids")
+    windows = _benchmark_windows(benchmark, width)
     return _occurrences(docs, windows, max_hashes).select("doc").distinct()
 
 
 @materialized
-def _find_passages(docs: DataFrame, benchmark: DataFrame, width: int, max_hashes: int) -> DataFrame:
-    """For each contaminated `doc`, its `hit_words` and `item_ids`."""
-    verified = _occurrences(docs, _benchmark_windows(benchmark, width), max_hashes)
+def find_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
+) -> DataFrame:
+    """For each contaminated `doc`, its `hit_words` and `item_ids`. No text is shuffled.
+
+    Items meet each document once per distinct window, in tiles where a prompt is common to both.
+    """
+    windows = _benchmark_windows(benchmark, window_words)
+    verified = materialize(_occurrences(docs, windows, max_broadcast_hashes))
     occurrence = span(F.col("start"), F.col("start") + F.size("window"))
-    return verified.groupBy("doc").agg(
-        merged(F.collect_set(occurrence)).alias("hit_words"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    spans = verified.groupBy("doc").agg(merged(F.collect_set(occurrence)).alias("hit_words"))
+    items = (
+        tiled_join(verified.select("doc", "window").distinct(), windows.distinct(), ["window"])
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
+    return spans.join(items, "doc")
+
+
+def hit_columns(found: Column) -> dict[str, Column]:
+    """The columns of a row of `find_passages`, which are empty for a document without one."""
+    item_ids = F.coalesce(found["item_ids"], F.array())
+    return {"hit_words": or_no_spans(found["hit_words"]), "item_ids": item_ids}
 
 
 def remove_benchmark_passages(
@@ -135,16 +149,11 @@ def remove_benchmark_passages(
     ids are listed once. An item with a null id causes hits but is not listed. For odd documents
     see `tenderlake.llm`.
     """
-
-    def hits(found: Column) -> dict[str, Column]:
-        item_ids = F.coalesce(found["item_ids"], F.array())
-        return {"hit_words": or_no_spans(found["hit_words"]), "item_ids": item_ids}
-
     lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
     words = F.regexp_extract_all("text", F.lit(f"{WORD}[{_SEPARATORS}]*"), 0)
     shortened = F.concat(lead, F.array_join(outside(words, F.col("hit_words")), ""))
-    found = _find_passages(docs, benchmark, window_words, max_broadcast_hashes)
-    return annotate(docs, found, hits).withColumn(
+    found = find_passages(docs, benchmark, window_words, max_broadcast_hashes)
+    return annotate(docs, found, hit_columns).withColumn(
         "kept_text", F.when(F.size("hit_words") > 0, shortened).otherwise(F.col("text"))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm import (
+    chat,
     decontamination,
     exact_dedup,
     jaccard_join,
@@ -21,6 +22,7 @@ from tenderlake.llm import (
     source_divergence,
     suffix_dedup,
 )
+from tenderlake.llm.documents import annotate, document_key
 from tenderlake.llm.expressions import covered
 from tenderlake.llm.text_classifier import TextClassifier, fit_classifier
 
@@ -30,6 +32,9 @@ MAX_EPOCHS = 2
 SHARDS = 40
 JACCARD_SHINGLE_WORDS, JACCARD_PERCENT = 4, 85
 
+# One conversation may hold a third of a log, which no single row could.
+CHAT_ROW_CHARS = 16_000_000
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
@@ -94,9 +99,11 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     docs, benchmark = read_table(spark, input_dir), read_table(spark, input_dir, "benchmark")
     words = F.zeroifnull(F.regexp_count("text", F.lit(decontamination.WORD)))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.remove_benchmark_passages(docs, benchmark).select(
+    counted = docs.select(document_key(), "doc_id", words.cast("bigint").alias("n_words"))
+    found = decontamination.find_passages(docs, benchmark)
+    return annotate(counted, found, decontamination.hit_columns, key=F.col("doc")).select(
         "doc_id",
-        words.cast("bigint").alias("n_words"),
+        "n_words",
         covered(F.col("hit_words")).alias("n_hit"),
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
@@ -121,6 +128,11 @@ def shard_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def chat_report(events: DataFrame) -> DataFrame:
+    """Every conversation of an event log, formatted and then read back into counts and digests."""
+    return chat.read_back(chat.format_conversations(events, row_chars=CHAT_ROW_CHARS))
+
+
 def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text, ignoring ASCII case."""
     copies = exact_dedup.find_copies(read_table(spark, input_dir))

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tenderlake.llm import jobs
 from tenderlake.llm.chat import Template, as_events, format_conversations, read_back
 from tests.llm.corpus import physical_plan, read_rows
 from tests.support.tables import assert_same, records
@@ -138,7 +139,7 @@ def test_rows_that_are_asked_for_never_part_an_answer_from_its_question(table):
 
 def test_round_trip_on_the_sample(spark, sample):
     log = as_events(spark.read.parquet(f"{sample.path}/conversations.parquet"))
-    result = read_back(format_conversations(log)).drop("formatted_chars")
+    result = jobs.chat_report(log).drop("formatted_chars")
     assert_same(result, digests_of(read_rows(sample.path, "conversations")))
 
 

@@ -77,3 +77,9 @@ def test_report_on_the_sample(spark, sample):
     expected = sample.sql(jobs_sql.BENCHMARK_OVERLAP)
     assert any(row["contaminated"] for row in expected)
     assert_same(jobs.benchmark_overlap(spark, sample.path), expected)
+
+
+def test_the_report_shuffles_no_text_even_without_broadcasts(spark, odd, odd_folder, capsys):
+    jobs.benchmark_overlap(spark, odd_folder).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and "text#" not in "".join(shuffled)

@@ -6,7 +6,7 @@ import corpus_pipeline
 from tenderlake.llm import jobs
 from tenderlake.llm.token_counts import with_token_counts
 from tenderlake.sources import folders
-from tests.llm.corpus import physical_plan, read_rows, write_table
+from tests.llm.corpus import document, numbered, physical_plan, prose, read_rows, write_table
 from tests.llm.test_decontamination import by_lookup
 from tests.llm.test_mixing import size_of, targets_of
 from tests.llm.test_sharding import assert_even
@@ -53,6 +53,21 @@ def test_the_pipeline_on_odd_documents(spark, odd_folder):
     assert all(row in given for row in records(sharded.drop("shard", "slot")))
 
 
+def test_exactly_the_sound_documents_survive_the_pipeline(spark, tmp_path):
+    sound = numbered(prose(number, 60) for number in range(40))
+    sound.append(document(None, prose("no id", 60), None))
+    junk = [document(100 + number, f"$$$ {number} !!! " * 30) for number in range(12)]
+    copies = [sound[0], document(200, sound[1]["text"]), document(None, sound[2]["text"])]
+    blank, leaking = [document(300, None), document(301, " ")], document(400, prose("leak", 60))
+    labelled = {1: sound[:30], 0: junk[:8]}
+    labels = [row | {"quality": good} for good, rows in labelled.items() for row in rows]
+    write_table(tmp_path, "documents", [*sound, *junk, *copies, *blank, leaking])
+    write_table(tmp_path, "labels", labels)
+    write_table(tmp_path, "benchmark", [{"item_id": 1, "text": prose("leak", 12)}])
+    sharded = corpus_pipeline.run(spark, str(tmp_path))
+    assert_same(sharded.drop("shard", "slot").distinct(), sound)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -99,6 +99,41 @@ def test_a_site_counts_as_far_as_its_record_is_long(table):
     assert all(row["kept"] for row in scored if row["text"] == "12")
 
 
+def strength_by_variance(counts, goods, families, rate):
+    spread = freedom = reach = 0
+    for family in set(families):
+        count, good = counts[families == family], goods[families == family]
+        spread += (count * (good / count - good.sum() / count.sum()) ** 2).sum()
+        freedom, reach = freedom + len(count) - 1, reach + count.sum() - count @ count / count.sum()
+    return max((reach - freedom) / (spread / rate / (1 - rate) - freedom) - 1, 2)
+
+
+def test_rates_and_scores_equal_a_plain_computation(table):
+    draw = np.random.default_rng(0)
+    path, host = np.repeat(np.arange(36), draw.integers(1, 40, 36)), np.arange(36) // 3
+    evidence = draw.normal(draw.normal(draw.normal(0, 1, 12)[host], 2)[path], 4)
+    by_text = 1 / (1 + np.exp(-evidence))
+    count, good = np.bincount(path), np.bincount(path, by_text)
+    rate = (good.sum() + 1) / (count.sum() + 2)
+    of_host = strength_by_variance(count, good, host, rate)
+    weight = 1 / (1 / count + 1 / of_host)
+    witnessed = np.bincount(host, weight), np.bincount(host, weight * good / count)
+    of_corpus = strength_by_variance(*witnessed, np.zeros(12), rate)
+
+    rows, expected = [], []
+    for number, own in enumerate(path):
+        others = (host == host[own]) & (np.arange(36) != own)
+        weights, rates = [*weight[others], of_corpus], [*(good / count)[others], rate]
+        host_rate, worth = np.average(rates, weights=weights), 1 / (1 / sum(weights) + 1 / of_host)
+        path_rate = (good[own] - by_text[number] + worth * host_rate) / (count[own] - 1 + worth)
+        odds = path_rate / (1 - path_rate) * np.exp(evidence[number])
+        found = {"host_rate": host_rate, "path_rate": path_rate, "score": odds / (1 + odds)}
+        expected.append({"doc_id": number} | found)
+        rows.append(document(number, str(evidence[number]), str(host[own]), str(own)))
+    scored = with_quality(table(rows), StatedEvidence(), by_source())
+    assert_same(scored.select(*expected[0]), expected)
+
+
 @pytest.mark.parametrize("strength", [10, 100])
 def test_the_prior_strength_is_recovered_from_sites_drawn_with_it(spark, strength):
     draw = np.random.default_rng(strength)
