@@ -21,16 +21,26 @@ STAGES = [
 ]
 
 
+@materialized
+def _after_stages(spark: SparkSession, docs: DataFrame, sf_dir: str, count: int) -> DataFrame:
+    """The written result of the first stages. Each copy is freed once the next is written."""
+    if count > 1:
+        docs = _after_stages(spark, docs, sf_dir, count - 1)
+    _, stage = STAGES[count - 1]
+    return stage(spark, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a folder, and return them with `shard` and `slot`.
 
     Each stage's result is written as Parquet to the shared folder, and read from there by the
     next. The mix takes some documents twice, and both rows keep the document's id.
+
+    Null and blank texts go in the first stage, and of repeated rows one stays in the second. Null
+    ids and sources are values like any other, long texts count whole, and other columns pass
+    through. An empty table gives an empty result.
     """
-    docs = jobs.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialized(stage)(spark, docs, sf_dir)
-    return docs
+    return _after_stages(spark, jobs.read_table(spark, sf_dir), sf_dir, len(STAGES))
 
 
 def main() -> None:
