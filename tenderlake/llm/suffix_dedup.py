@@ -17,7 +17,7 @@ they travel together as one *run* of text.
    can cost work but never changes the result.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -217,49 +217,25 @@ def _small_buckets(texts: DataFrame, threshold: int, max_runs: int) -> Iterator[
         texts = marked.where("count IS NOT NULL")
 
 
-def _as_bytes(text: Column) -> Column:
-    return text.cast("binary")
-
-
-def _word_tokens(texts: pa.Array) -> Iterator[bytes]:
-    for some in text_portions(texts, _TEXT_BYTES_AT_ONCE):
-        words = Words.of(texts[some])
-        hashes = map(xxhash.xxh32_intdigest, words.vocabulary.to_pylist())
-        tokens = np.fromiter(hashes, "<u4")[words.ids]
-        yield from (tokens[start:end].tobytes() for start, end in pairwise(words.offsets))
-
-
-def _as_word_tokens(text: Column) -> Column:
-    """The text as one hash of a fixed length for each word."""
-
-    @F.arrow_udf("binary")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        return pa.array(_word_tokens(texts), pa.binary())
-
-    return tokenize(_as_bytes(text))
-
-
 @materialized
-def _find_repeats(
-    docs: DataFrame, encode: Callable[[Column], Column], threshold: int, max_runs: int
-) -> DataFrame:
-    """For each `doc` that may have any, the `spans` of encoded bytes that repeated windows cover.
+def _find_repeats(texts: DataFrame, threshold: int, max_runs: int) -> DataFrame:
+    """For each `doc` that may have any, the `spans` of its `text` that repeated windows cover.
 
     The sort reports the windows that occur once, and the other suspects are the repeats. So
     nothing has to be sent back to the many places where a common passage occurs.
     """
     if threshold < 1 or max_runs < 1:
         raise ValueError("The threshold and the size of a bucket must be positive.")
-    texts = keyed_texts(docs)
-    encoded = {"text": encode(F.col("text")), "copies": F.lit(1).cast("bigint"), "start": F.lit(0)}
-    suspects = _suspect_windows(texts.withColumns(encoded), threshold)
+    texts = texts.withColumns({"text": F.col("text").cast("binary"), "copies": F.expr("1L")})
+    suspects = _suspect_windows(texts.withColumn("start", F.lit(0)), threshold)
 
     def passage(windows: Column) -> Column:
         start, length = windows["start"], windows["end"] - windows["start"] + threshold - 1
         return F.struct(start.alias("start"), F.substring("text", start + 1, length).alias("text"))
 
-    suspected = texts.join(broadcast_if_small(suspects), "doc").withColumns(encoded)
-    passages = suspected.select("doc", "copies", F.inline(F.transform("spans", passage)))
+    passages = texts.join(broadcast_if_small(suspects), "doc").select(
+        "doc", "copies", F.inline(F.transform("spans", passage))
+    )
     single = (
         reduce(DataFrame.unionByName, _small_buckets(passages, threshold, max_runs))
         # A bucket whose every run has a copy holds no single window.
@@ -300,7 +276,7 @@ def remove_repeated_strings(
         # Only strings can be joined, but neither the casts nor the join look at the bytes.
         return F.array_join(F.transform(gaps(F.col("removed_bytes"), F.length(text)), part), "")
 
-    found = _find_repeats(docs, _as_bytes, threshold, max_bucket_runs)
+    found = _find_repeats(keyed_texts(docs), threshold, max_bucket_runs)
     kept = let(F.coalesce("text", F.lit("")).cast("binary"), rest).cast("binary")
     return (
         annotate(docs, found, lambda one: {"removed_bytes": or_no_spans(one["spans"])})
@@ -309,6 +285,30 @@ def remove_repeated_strings(
     )
 
 
+def _word_tokens(texts: pa.Array) -> Iterator[bytes]:
+    """Each text as one hash of a fixed length for each word."""
+    for some in text_portions(texts, _TEXT_BYTES_AT_ONCE):
+        words = Words.of(texts[some])
+        hashes = map(xxhash.xxh32_intdigest, words.vocabulary.to_pylist())
+        tokens = np.fromiter(hashes, "<u4")[words.ids]
+        yield from (tokens[start:end].tobytes() for start, end in pairwise(words.offsets))
+
+
+@materialized
+def _find_repeated_words(docs: DataFrame, threshold: int) -> DataFrame:
+    @F.arrow_udf("binary")
+    def tokenize(texts: pa.Array) -> pa.Array:
+        return pa.array(_word_tokens(texts), pa.binary())
+
+    def in_words(one: Column) -> Column:
+        return span(F.ceil(one["start"] / _TOKEN_BYTES), F.floor(one["end"] / _TOKEN_BYTES))
+
+    # Written down, the tokens are made once, and no task runs two Python workers in a row.
+    tokens = keyed_texts(docs).withColumn("text", tokenize(F.col("text").cast("binary")))
+    found = _find_repeats(materialize(tokens), threshold * _TOKEN_BYTES, MAX_BUCKET_RUNS)
+    return found.withColumn("spans", F.transform("spans", in_words))
+
+
 def with_repeated_passages(docs: DataFrame, threshold: int = THRESHOLD_WORDS) -> DataFrame:
     """Add `repeated_words`, the spans of words in stretches of `threshold` that occur twice.
 
@@ -316,10 +316,5 @@ def with_repeated_passages(docs: DataFrame, threshold: int = THRESHOLD_WORDS) ->
     that were only wrapped anew. Words are runs of anything but ASCII white space, and stand as
     32-bit hashes. Odd input is treated as by `remove_repeated_strings`.
     """
-
-    def in_words(one: Column) -> Column:
-        return span(F.ceil(one["start"] / _TOKEN_BYTES), F.floor(one["end"] / _TOKEN_BYTES))
-
-    found = _find_repeats(docs, _as_word_tokens, threshold * _TOKEN_BYTES, MAX_BUCKET_RUNS)
-    found = found.withColumn("spans", F.transform("spans", in_words))
+    found = _find_repeated_words(docs, threshold)
     return annotate(docs, found, lambda one: {"repeated_words": or_no_spans(one["spans"])})
