@@ -42,7 +42,7 @@ _GROUP = ["lang", "source"]
 _SCALE, _SMOOTHING = 1_000_000_000, 2
 _TERMS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in ASCII_LOWER)
 
-_BYTES_AT_ONCE = 12 * 1024 * 1024
+_BYTES_AT_ONCE = 4 * 1024 * 1024
 _TERMS_AT_ONCE = 256
 _SKYBANDS_PER_MERGE = 64
 
