@@ -21,10 +21,12 @@ from tenderlake.llm import (
     simhash,
     source_divergence,
     suffix_dedup,
+    token_counts,
 )
 from tenderlake.llm.documents import annotate, document_key
 from tenderlake.llm.expressions import covered
 from tenderlake.llm.text_classifier import TextClassifier, fit_classifier
+from tenderlake.sources.folders import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
@@ -111,6 +113,16 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def token_report(docs: DataFrame, edits: Column) -> DataFrame:
+    """Every document's tokens as given, and after its `edits` are applied to its stored tree."""
+    stored = materialize(token_counts.with_token_counts(docs))
+    stored = stored.select("doc_id", "text", "token_tree", "n_tokens", edits.alias("edits"))
+    edited = token_counts.apply_edits(stored.withColumnRenamed("n_tokens", "given"), F.col("edits"))
+    return edited.selectExpr(
+        "doc_id", "given AS n_tokens", "n_tokens AS n_tokens_edited", "reencoded_chars"
+    )
+
+
 def shard_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     """The place of every document in shards of near-equal bytes, with its size and checksum.
 

@@ -16,6 +16,7 @@ from pathlib import Path
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -35,7 +36,8 @@ _LOOKAHEAD = 2
 _CACHED_PRE_TOKENS = 400_000
 _LONGEST_CACHED = 64
 
-_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
+_SUMS = pa.list_(pa.int32())
+_TREE = pa.struct({"chars": _SUMS, "tokens": _SUMS, "text_hash": pa.binary()})
 _EDITED = pa.struct({"text": pa.string(), "token_tree": _TREE, "reencoded_chars": pa.int64()})
 
 
@@ -109,7 +111,7 @@ class CountedText:
     def __init__(self, counter: TokenCounter, text: str, tree: dict | None = None):
         self._counter = counter
         self.encoded_chars = 0
-        if tree and tree["chars"][1] == len(text):
+        if tree and tree.get("text_hash") == xxhash.xxh3_64_digest(text.encode()):
             self.chars, self.tokens = SumTree(tree["chars"]), SumTree(tree["tokens"])
             bounds = accumulate(self.chars.leaves, initial=0)
             self._segments = [text[start:end] for start, end in pairwise(bounds)]
@@ -123,7 +125,8 @@ class CountedText:
 
     @property
     def tree(self) -> dict:
-        return {"chars": self.chars.nodes, "tokens": self.tokens.nodes}
+        text_hash = xxhash.xxh3_64_digest(self.text.encode())
+        return {"chars": self.chars.nodes, "tokens": self.tokens.nodes, "text_hash": text_hash}
 
     def edit(self, start: int, length: int, replacement: str) -> None:
         """Replace some characters, and encode again only the segments that this can change."""
@@ -215,7 +218,7 @@ def apply_edits(counted: DataFrame, edits: Column, vocabulary: str | None = None
     is none. A null text is edited as an empty one, and stays null without edits.
 
     The vocabulary must be the one that the trees were made with. A text whose tree is null, or
-    was made for a text of another length, is counted afresh.
+    was made for another text, is counted afresh.
     """
     edit = _per_document(counted, _edit, _EDITED, vocabulary)
     text, tree = F.make_valid_utf8("text").alias("text"), F.col("token_tree").alias("tree")

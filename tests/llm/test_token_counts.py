@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenderlake.llm import token_counts
+from tenderlake.llm import jobs, token_counts
 from tenderlake.llm.token_counts import CountedText, TokenCounter, apply_edits, with_token_counts
 from tests.llm.corpus import numbered, odd_documents, prose, read_rows
 from tests.support.tables import assert_same, records
@@ -72,6 +72,17 @@ def test_an_edit_costs_the_same_in_a_long_text():
     assert counted.tokens.total == tokens_in(counted.text)
 
 
+def test_a_tree_for_another_text_of_the_same_length_is_not_trusted():
+    stale = CountedText(counter(), "kept as is").tree
+    assert CountedText(counter(), "q1z;x7#k9!", stale).tokens.total == tokens_in("q1z;x7#k9!") > 3
+
+
+def test_the_report_counts_before_and_after_a_column_of_edits(table):
+    docs = table(numbered([None, "kept as is"])).withColumn("changes", as_column([(4, 6, "!")]))
+    report = jobs.token_report(docs, F.col("changes")).drop("reencoded_chars")
+    assert sorted(report.collect()) == [(0, 0, 1), (1, 3, 2)]
+
+
 def test_odd_documents_with_odd_edits(odd):
     edits = [(3, 2, " <|endoftext|>"), (None, 1, "x"), (10**9, None, "!"), (-4, 1, None)]
     result = apply_edits(with_token_counts(odd), as_column(edits))
