@@ -166,12 +166,14 @@ def _independent(examples: DataFrame) -> DataFrame:
     kept_with, repeats = defaultdict(list), []
     for doc_id, sketch in rows:
         # Whatever holds over half of a sketch holds some of its rarer half.
-        own, rarer = set(sketch), sorted(sketch, key=counts.get)[: (len(sketch) + 1) // 2]
-        if any(2 * len(own & other) > len(own) for value in rarer for other in kept_with[value]):
+        rarer = sorted(sketch, key=counts.get)[: (len(sketch) + 1) // 2]
+        shared = {value for value in sketch if counts[value] > 1}
+        others = chain.from_iterable(kept_with[value] for value in shared.intersection(rarer))
+        if any(2 * len(shared & other) > len(sketch) for other in others):
             repeats.append(f"{doc_id:d}")
             continue
-        for value in sketch:
-            kept_with[value].append(own)
+        for value in shared:
+            kept_with[value].append(shared)
     return examples.where(f"doc_id NOT IN ({', '.join(repeats)})") if repeats else examples
 
 
