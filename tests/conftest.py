@@ -1,12 +1,14 @@
 """The session and the two sets of tables that most jobs are checked on."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
 
 from tenderlake.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from tenderlake.session import build_session
+from tenderlake.sources.layout import BUCKET_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.tables import Dataset, settings
 
@@ -18,6 +20,14 @@ HARSH_SETTINGS = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
+# Thousands of tiny jobs are over before the optimizing compiler would pay off, and Hadoop starts a
+# process for every file that they write.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC -XX:MetaspaceSize=600m",
+    "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,13 +37,11 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
             # Checksum files would double the number of small files that the tests write.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            # Thousands of tiny jobs are over before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -66,6 +74,13 @@ def no_broadcasts(spark, harsh):
         yield
 
 
+@pytest.fixture
+def small_buckets(spark):
+    """Tables of a few hundred rows are divided into buckets, as long histories are."""
+    with settings(spark, {BUCKET_SETTING: "5000"}):
+        yield
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def dataset(request):
     """Each set of tables in turn, the awkward one under harsh settings."""

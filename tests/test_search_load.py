@@ -19,8 +19,8 @@ from tenderlake.streaming.pages import stream_load_with_documents
 from tenderlake.vocabulary import BIDDING
 from tests.support import dom, files, loads
 from tests.support.awkward import DIMENSIONS, REVIEW
+from tests.support.crawl import CARD, detail, feeds, fetch
 from tests.support.tables import Dataset, assert_same, pick, stopped_before
-from tests.test_side_by_side import CARD, detail, feeds, fetch
 
 
 def searched_and_stored(dataset):

@@ -2,7 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 
@@ -16,38 +16,10 @@ from tenderlake.sources.schemas import (
     TENDERS,
 )
 from tenderlake.streaming import observations, pages, service, streams_sql
-from tenderlake.vocabulary import BIDDING, COMPLETED, DEFAULT_AS_OF
+from tenderlake.vocabulary import BIDDING, COMPLETED
 from tests.support.awkward import DIMENSIONS, REVIEW
+from tests.support.crawl import CARD, detail, feeds, fetch, poll, scraped
 from tests.support.tables import Dataset, Feed, assert_same, stopped_before
-from tests.test_lookups import scraped
-
-# A made-up results page with one card.
-CARD = """<div class="search-registry-entry-block box-shadow-search-input">
-    <div class="registry-entry__header-top__title">223-ФЗ</div>
-    <div class="registry-entry__header-mid__number"><a href="/common-info">№ 1</a></div>
-    <div class="registry-entry__header-mid__title">{}</div>
-    <div>Размещено</div><div>20.03.2024</div>
-    <div>Окончание подачи заявок</div><div>10.04.2024</div></div>"""
-
-
-def feeds(spark, folder, *tables):
-    return [Feed(spark, table, folder / f"new {table.name}") for table in tables]
-
-
-def poll(number, day, stage, law="44-ФЗ"):
-    moment = DEFAULT_AS_OF + timedelta(days=day)
-    values = (100 * number + day, moment, str(number), law, "20.03.2024", stage)
-    return dict(zip(OBSERVATIONS.columns, values))
-
-
-def fetch(fetch_id, path, html):
-    moment, url = DEFAULT_AS_OF + timedelta(hours=fetch_id), f"https://portal.example{path}"
-    return dict(zip(PAGES.columns, (fetch_id, moment, url, 200, html)))
-
-
-def detail(fetch_id, method):
-    header = f'<div class="registry-entry__header-top__title">223-ФЗ {method}</div>'
-    return fetch(fetch_id, "/common-info", header)
 
 
 def test_polls_ahead_of_their_tenders_and_a_stop_before_the_documents(spark, sample, tmp_path):
