@@ -30,10 +30,15 @@ def has_bit(position: Column) -> Column:
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), position.bitwiseAND(7)) == 1
 
 
-def build_filter(rows: DataFrame, value: str) -> DataFrame:
-    """The shard, shard_count and bitmap rows that summarise a column, in two bytes per value."""
+def build_filter(rows: DataFrame, value: str, max_bytes: int | None = None) -> DataFrame:
+    """The shard, shard_count and bitmap rows that summarise a column, in two bytes per value.
+
+    A filter that is held to `max_bytes` still has every value, but raises more false alarms.
+    """
     estimate = rows.agg(F.approx_count_distinct(value)).first()[0]
     shard_count = estimate * _BITS_PER_VALUE // BITMAP_BITS + 1
+    if max_bytes is not None:
+        shard_count = max(min(shard_count, 8 * max_bytes // BITMAP_BITS), 1)
     return (
         rows.select(value)
         .distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.bloom import BITMAP_BITS, has_bit
+from tenderlake.sources.folders import decoded_bytes
 
 HOT_KEY_SETTING = "spark.tenderlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
@@ -103,13 +104,15 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured uncompressed, are small enough to send to every executor."""
+    """Whether the rows, measured uncompressed, are small enough to send to every executor.
+
+    No job is run for a materialized table, nor for files that are too large even compressed.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     plan = rows._jdf.queryExecution().analyzed()
     if plan.nodeName() == "LogicalRelation" and plan.relation().sizeInBytes() > limit:
         return False
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    return limit > 0 and (rows.agg(size).first()[0] or 0) <= limit
+    return limit > 0 and decoded_bytes(rows) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -149,9 +152,14 @@ def narrowed(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     return history.join(F.broadcast(wanted), list(keys), "left_semi").select(history.columns)
 
 
+def folded_id(id_column: str) -> Column:
+    """The bit that stands for an id in `only_wanted`, which cannot tell ids with one bit apart."""
+    return F.pmod(id_column, F.lit(_ID_FILTER_BITS))
+
+
 def _id_filter(wanted: DataFrame, id_column: str) -> tuple[DataFrame, Column]:
     """Broadcast bitmaps of the wanted ids, and the join condition that looks an id up in them."""
-    folded = F.pmod(id_column, F.lit(_ID_FILTER_BITS))
+    folded = folded_id(id_column)
     page, bit = F.floor(folded / BITMAP_BITS), folded % BITMAP_BITS
     bitmaps = (
         wanted.select(page.alias("bitmap_no"), bit.alias("bit"))

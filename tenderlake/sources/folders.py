@@ -6,12 +6,16 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from tenderlake.functions.sizes import total_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_sizes: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -81,14 +85,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The copy is removed at the end of the enclosing `scratch_scope`, or else of the application.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    path, size = scratch_folder(spark, "step"), Observation()
+    rows.observe(size, total_bytes(rows.schema)).write.parquet(path)
     file_system, location = hadoop_path(spark, path)
     if scope := _scope.get():
         scope.callback(file_system.delete, location, True)
     else:
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _sizes[copy] = size
+    return copy
+
+
+def decoded_bytes(rows: DataFrame) -> int:
+    """The rows' `total_bytes`. A `materialize`d table was measured as it was written."""
+    if size := _sizes.get(rows):
+        # Unlike `get`, this does not wait for ever if a busy driver has dropped the report.
+        report = size._jo.getRowOrEmpty()
+        if report.isDefined() and report.get().length():
+            return report.get().getLong(0)
+    return rows.agg(total_bytes(rows.schema)).first()[0]
 
 
 @contextmanager

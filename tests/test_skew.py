@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tenderlake.operators import digests, sequences, similarity, skew
+from tenderlake.operators import bloom, digests, sequences, similarity, skew
 from tenderlake.operators.components import connected_components, describe_components
 from tenderlake.operators.keys import with_new_ids
 from tenderlake.operators.similarity import best_matches
+from tenderlake.sources.folders import decoded_bytes, materialize
+from tests.support.events import rows_read
 from tests.support.graphs import best_similarities, components
 from tests.support.tables import assert_same, settings
 
@@ -44,6 +46,34 @@ def test_a_hot_key_is_spread_and_a_large_lookup_is_not_broadcast(spark, rows):
     assert tasks.count().agg(F.max("count")).first()[0] < 500
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "repeat('x', 1000)",
+        "array_repeat(7L, 125)",
+        "named_struct('a.`b', array(array(binary(repeat('x', 1000)), NULL)))",
+        "map(1, repeat('x', 1000))",
+    ],
+)
+def test_a_materialized_table_is_measured_decoded_and_without_a_job(spark, tmp_path, value):
+    # A million bytes that compress to almost nothing, and as many nulls.
+    copy = materialize(spark.range(2_000).selectExpr(f"if(id % 2 = 0, {value}, NULL) AS one"))
+    with rows_read(spark, tmp_path / "log") as tasks:
+        for limit, fits in (("1000000", False), ("1500000", True)):
+            with settings(spark, {skew.BROADCAST_SETTING: limit}):
+                assert skew.fits_broadcast(copy) == fits
+    assert tasks == []
+    assert decoded_bytes(copy) == decoded_bytes(copy.select("*"))
+    assert decoded_bytes(materialize(copy.where("false"))) == 0
+
+
+def test_a_bloom_filter_held_to_a_size_loses_no_value(spark):
+    values = spark.range(30_000)
+    shards = materialize(bloom.build_filter(values, "id", max_bytes=10_000))
+    assert shards.agg(F.sum(F.octet_length("bitmap"))).first()[0] <= 10_000
+    assert bloom.probe_filter(values, "id", shards, "known").where("known").count() == 30_000
+
+
 def test_running_measures_equal_one_window(rows):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     is_record = (F.col("value") > F.col("best")).cast("int")
