@@ -159,16 +159,34 @@ def passes_dates(as_of: datetime | Column) -> Column:
     return F.when(undated, in_default_window(as_of)).otherwise(as_asked)
 
 
+def is_worded() -> Column:
+    """Whether a search has a stem that is long enough to be looked up."""
+    return F.exists("stems", lambda stem: F.length(stem) >= _ANCHOR_LENGTH).eqNullSafe(True)
+
+
+def first_years(prepared: DataFrame, as_of: datetime) -> Row:
+    """The first year of placement that the `worded` searches reach, and that the `wordless` do.
+
+    It is 0 if hits may be of any age or undated, and null if there is no such search.
+    """
+    by_default = F.when(F.col("closes_from").isNull(), day_of(as_of).year - 1)
+    asked = F.coalesce(F.year("placed_from"), by_default)
+    year = F.least(F.greatest(asked, F.lit(0)), F.lit(date.max.year))
+    return prepared.agg(
+        F.min(F.when(is_worded(), year)).alias("worded"),
+        F.min(F.when(~is_worded(), year)).alias("wordless"),
+    ).first()
+
+
 def search_extent(prepared: DataFrame, as_of: datetime | Column) -> Row:
     """The weakest date bounds of some searches, their latest one, and how many have no words."""
     today = F.lit(day_of(as_of) if isinstance(as_of, datetime) else None).cast("date")
     closes_from = F.coalesce("closes_from", F.when(F.col("placed_from").isNull(), today))
-    has_anchor = F.exists("stems", lambda stem: F.length(stem) >= _ANCHOR_LENGTH)
     return prepared.agg(
         F.min(closes_from).alias("closes_from"),
         F.min(F.when(closes_from.isNull(), F.col("placed_from"))).alias("placed_from"),
         F.least(F.max(F.greatest("placed_from", "closes_from")), today).alias("latest_bound"),
-        F.count_if(~has_anchor).alias("wordless"),
+        F.count_if(~is_worded()).alias("wordless"),
     ).first()
 
 

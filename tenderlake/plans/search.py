@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tenderlake.operators import attachments, office, search
 from tenderlake.operators.attachments import LINK_KEY
 from tenderlake.operators.morphology import match_word_forms
 from tenderlake.operators.search import SearchRequest
-from tenderlake.operators.skew import broadcast_or_salted_join
+from tenderlake.operators.skew import broadcast_or_salted_join, fits_broadcast
 from tenderlake.sources import name_index
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
@@ -60,9 +60,37 @@ def checked_searches(lake: Lake, searches: DataFrame | None = None) -> DataFrame
     return prepared
 
 
-def _hits(lake: Lake, as_of: datetime) -> DataFrame:
-    tenders = lake.read_parallel(TENDERS)
-    return search.match_searches(tenders, _saved_searches(lake), lake.dimensions, as_of)
+def _new_year(year: int | None) -> date | None:
+    return date(year, 1, 1) if year else None
+
+
+def _worth_matching(lake: Lake, valid: DataFrame, as_of: datetime) -> DataFrame:
+    """The part of the catalogue that holds all hits of a table of searches, each tender once.
+
+    The years that searches without words cover have to be scanned. Of earlier years and undated
+    tenders, only what the index proposes is read, unless that is so much that a scan is cheaper.
+    """
+    if not lake.bucket_count(TENDERS):
+        return lake.read_parallel(TENDERS)
+    worded, wordless = search.first_years(valid, as_of)
+    if worded is None or (wordless is not None and wordless <= worded):
+        return lake.read_parallel(TENDERS, _new_year(wordless))
+    numbers = name_index.candidates_of_all(lake, valid.where(search.is_worded()))
+    if numbers is None or not fits_broadcast(numbers):
+        return lake.read_parallel(TENDERS, _new_year(worded))
+    proposed = lake.read(TENDERS, numbers, _new_year(worded))
+    proposed = proposed.join(F.broadcast(numbers), "reg_number", "left_semi")
+    if wordless is None:
+        return proposed
+    is_scanned = F.col("placement_date") >= _new_year(wordless)
+    scanned = lake.read_parallel(TENDERS, _new_year(wordless)).where(is_scanned)
+    return scanned.unionByName(proposed.where(~is_scanned.eqNullSafe(True)))
+
+
+def _hits(lake: Lake, as_of: datetime, prepared: DataFrame | None = None) -> DataFrame:
+    prepared = _saved_searches(lake) if prepared is None else prepared
+    tenders = _worth_matching(lake, prepared.where("is_valid"), as_of)
+    return search.match_searches(tenders, prepared, lake.dimensions, as_of)
 
 
 def _most_recent_first() -> list[Column]:
@@ -209,16 +237,17 @@ def match_saved_searches(
     *,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Run all saved searches, with all their filters, in one scan of the catalogue.
+    """Run all saved searches, with all their filters, in one pass over the catalogue.
+
+    In a catalogue that the loads wrote, only the years that some search covers are read. If it has
+    a name index, the years that only searches with words reach are read through that.
 
     Searches that name an unknown law or stage find nothing and are written to invalid_searches.
     """
     lake = Lake(spark, input_dir, output_dir)
-    tenders, prepared = lake.read_parallel(TENDERS), _saved_searches(lake)
+    prepared = _saved_searches(lake)
     hits, _ = together(
-        spark,
-        lambda: search.match_searches(tenders, prepared, lake.dimensions, as_of),
-        lambda: _report_invalid(lake, prepared),
+        spark, lambda: _hits(lake, as_of, prepared), lambda: _report_invalid(lake, prepared)
     )
     return hits.select("search_id", "tender_id", "reg_number", "price", "end_date")
 

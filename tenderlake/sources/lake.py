@@ -111,9 +111,9 @@ class Lake:
         """The rows with a batch's values of `bucket_by`, and maybe more, ahead of an exact join."""
         return narrowed(self.read_or_empty(table, batch), batch, table.bucket_by)
 
-    def read_parallel(self, table: Table) -> DataFrame:
+    def read_parallel(self, table: Table, since: date | None = None) -> DataFrame:
         """`read` for costly work per row: a table that leaves most cores idle is dealt out."""
-        rows = self.read(table)
+        rows = self.read(table, since=since)
         cores = self.spark.sparkContext.defaultParallelism
         size = sum(map(self._size_of, self.parts(table)))
         return rows.repartition(cores, *table.key) if size / _SPLIT_BYTES < cores / 2 else rows

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.text import distinct_words
-from tenderlake.operators.skew import broadcast_if_small
+from tenderlake.operators.keys import keep_first
+from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join
 from tenderlake.sources.bookmarks import Bookmark
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
@@ -47,6 +48,14 @@ def _begins_with(stem: str) -> Column:
     return (F.col("start") == stem[:_START_LENGTH]) & F.col("word").startswith(stem)
 
 
+def _unindexed(lake: Lake) -> DataFrame | None:
+    """The numbers written after the index was; None if there is no index of this snapshot."""
+    if not lake.exists(NAME_INDEX):
+        return None
+    bookmark = Bookmark(lake, INDEXED_PARTS)
+    return None if bookmark.is_at_start else bookmark.rows().select("reg_number")
+
+
 def candidates(lake: Lake, stems: Sequence[str], number_text: str) -> DataFrame | None:
     """Distinct numbers among which are all that a text finds; None if the index cannot tell.
 
@@ -54,12 +63,9 @@ def candidates(lake: Lake, stems: Sequence[str], number_text: str) -> DataFrame
     down to the numbers that are left while it is scanned.
     """
     stems = [stem for stem in stems if len(stem) >= _START_LENGTH]
-    if not stems or not lake.exists(NAME_INDEX):
-        return None
-    bookmark, one_row = Bookmark(lake, INDEXED_PARTS), lake.spark.range(0, 1, 1, 1)
-    if bookmark.is_at_start:
+    if not stems or (unindexed := _unindexed(lake)) is None:
         return None
-    starts = [stem[:_START_LENGTH] for stem in stems]
+    starts, one_row = [stem[:_START_LENGTH] for stem in stems], lake.spark.range(0, 1, 1, 1)
     index = lake.read(NAME_INDEX, one_row.select(F.explode(F.lit(starts)).alias("start")))
     if len(stems) > 1:
         counts = [F.count_if(_begins_with(stem)) for stem in stems]
@@ -69,5 +75,32 @@ def candidates(lake: Lake, stems: Sequence[str], number_text: str) -> DataFrame
     found, *longer = (index.where(_begins_with(stem)).select("reg_number") for stem in stems)
     for postings in longer:
         found = postings.join(broadcast_if_small(materialize(found)), "reg_number", "left_semi")
-    unindexed = bookmark.rows().select("reg_number")
     return found.union(unindexed).union(one_row.select(F.lit(number_text))).distinct()
+
+
+def candidates_of_all(lake: Lake, worded: DataFrame) -> DataFrame | None:
+    """`candidates` for a table of prepared searches that each have a stem to look up.
+
+    A search proposes the postings of its rarest stem. Searches that share it share them, so the
+    work goes by the distinct stems, however many searches there are.
+    """
+    if (unindexed := _unindexed(lake)) is None:
+        return None
+    asked = materialize(
+        worded.select("stems", F.explode("stems").alias("stem"))
+        .where(F.length("stem") >= _START_LENGTH)
+        .withColumn("start", F.substring("stem", 1, _START_LENGTH))
+        .distinct()
+    )
+
+    def postings(searches: DataFrame) -> DataFrame:
+        stems = materialize(searches.select("start", "stem").distinct())
+        index = lake.read(NAME_INDEX, stems)
+        pairs = broadcast_or_salted_join(index, stems, ["start"], spread_by=["reg_number"])
+        return pairs.where(F.startswith("word", "stem"))
+
+    lengths = materialize(postings(asked).groupBy("stem").count())
+    measured = broadcast_or_salted_join(asked, lengths, ["stem"], "left", spread_by=["stems"])
+    rarest = keep_first(measured, ["stems"], [F.zeroifnull("count"), "stem"])
+    found = postings(rarest).select("reg_number")
+    return materialize(found.union(unindexed).union(worded.select("number_text")).distinct())
