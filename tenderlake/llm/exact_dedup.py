@@ -1,16 +1,17 @@
 """Exact deduplication in which only the rows that may have a copy are shuffled.
 
-Texts are read once, into a table of SHA-256 digests. The first pass over it builds a Bloom filter
-of the digests that were seen twice: a bit counts if two rows set it, in the same task or in
-different ones. The second pass looks every digest up. A row that misses the filter is certainly
+Texts are read once, into a table of SHA-256 digests. The first pass over it fills a blocked Bloom
+filter, each block in one task. A row sends its block a *probe* of 32 bits, in a packed list, and a
+probe whose bits are all set already may be a repeat. Only those go into a second filter, which thus
+grows with the repeated texts and not with the corpus, and is broadcast.
+
+The second pass looks every digest up where it lies. A row that misses the filter is certainly
 alone, and passes straight through. The others are grouped by digest, which also clears the false
-alarms.
+alarms. The number of jobs is the same at any size.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,81 +20,55 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.documents import document_key, materialized, one_row_each
 from tenderlake.llm.expressions import ascii_lower
+from tenderlake.llm.word_arrays import run_starts
+from tenderlake.operators.bloom import build_filter, probe_filter
 from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.sources.folders import materialize
 
-# The largest filter that is built and broadcast. More rows than it can take are filtered in
-# several ranges of digests, one after the other, so that the filter never fills up.
+# The largest filter of repeats that is broadcast. It is made for 33 million repeated texts. With
+# more it lets more lone rows into the shuffle: 1 in 5 at four times as many. Results are the same.
 MAX_FILTER_BYTES = 64 * 1024 * 1024
 
-# With these, about 7 in 1,000 rows without a copy are shuffled needlessly.
-_BITS_PER_ROW = 12
-_HASHES = 4
-
-# Filters are merged in blocks of this size, each block by one task.
-_BLOCK_BYTES = 4096
+# The first filter has a block for every so many rows, and errs on under 1 in 1,000 of them.
+BLOCK_ROWS = 2**20
+_BLOCK_BITS = 16 * BLOCK_ROWS
 
+# Odd numbers that spread a probe over its block, one for each bit that it sets.
+_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
-def _bit_numbers(hashes: pa.Array, blocks: int) -> np.ndarray:
-    """For each 64-bit hash, a row with the bits that stand for it."""
-    first, stride = hashes.to_numpy().view(np.uint32).astype(np.int64).reshape(-1, 2).T
-    return (first[:, None] + np.outer(stride | 1, range(_HASHES))) % (blocks * _BLOCK_BYTES * 8)
+_BATCHES_AT_ONCE = 200
 
 
-def _are_set(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    return (bitmap[bits >> 3] >> (bits & 7) & 1).astype(bool)
+def _pack_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A list of probes for each block. Two stand for any number of equal ones."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        given = np.concatenate([batch["probe"].to_numpy() for batch in some])
+        distinct, counts = np.unique(given, return_counts=True)
+        probes = np.repeat(distinct, np.minimum(counts, 2))
+        starts = run_starts(probes >> 32)
+        lists = pa.ListArray.from_arrays(np.append(starts, len(probes)), probes.astype(np.int32))
+        yield pa.record_batch({"block": probes[starts] >> 32, "probes": lists})
 
 
-def _set(bitmap: np.ndarray, bits: np.ndarray) -> None:
-    np.bitwise_or.at(bitmap, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+def _insert(seen: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """Set the probes' bits in a block, and return those that may have come before."""
+    distinct, counts = np.unique(probes, return_counts=True)
+    bits = np.outer(distinct, _MULTIPLIERS).astype(np.int64) * len(seen) >> 32
+    repeats = (counts > 1) | seen[bits].all(axis=1)
+    seen[bits] = True
+    return distinct[repeats].astype(np.int64)
 
 
-def _fill_blocks(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
-    """The bits that this task's rows set at all, and those that they set twice."""
-    seen, twice = np.zeros((2, blocks, _BLOCK_BYTES), np.uint8)
+def _fill_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The probes that may repeat, from lists in the order of their blocks. One block is held."""
+    current = seen = None
     for batch in batches:
-        bits, counts = np.unique(_bit_numbers(batch[0], blocks), return_counts=True)
-        _set(twice.ravel(), bits[(counts > 1) | _are_set(seen.ravel(), bits)])
-        _set(seen.ravel(), bits)
-    used = np.flatnonzero(seen.any(axis=1))
-    bitmaps = [pa.array([one[n].tobytes() for n in used], pa.binary()) for one in (seen, twice)]
-    yield pa.record_batch([used, *bitmaps], ["block", "seen", "twice"])
-
-
-def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged = defaultdict(lambda: np.zeros((2, _BLOCK_BYTES), np.uint8))
-    for batch in batches:
-        for block, *bitmaps in zip(*batch.to_pydict().values()):
-            more_seen, more_twice = (np.frombuffer(one, np.uint8) for one in bitmaps)
-            seen, twice = merged[block]
-            twice |= more_twice | (seen & more_seen)
-            seen |= more_seen
-    if merged:
-        bitmaps = [twice.tobytes() for _, twice in merged.values()]
-        yield pa.record_batch({"block": list(merged), "twice": bitmaps})
-
-
-def _flag_suspects(digests: DataFrame, blocks: int) -> DataFrame:
-    """Both passes over one range of digests. `suspect` is false only for rows without a copy."""
-    hashed = F.xxhash64("text_sha256")
-    merged = (
-        digests.select(hashed.alias("hash"))
-        .mapInArrow(partial(_fill_blocks, blocks=blocks), "block long, seen binary, twice binary")
-        .repartition("block")
-        .mapInArrow(_merge_blocks, "block long, twice binary")
-    )
-    bitmap = np.zeros((blocks, _BLOCK_BYTES), np.uint8)
-    for block, twice in merged.collect():
-        bitmap[block] = np.frombuffer(twice, np.uint8)
-    shared = digests.sparkSession.sparkContext.broadcast(bitmap.ravel())
-
-    @F.arrow_udf("boolean")
-    def may_repeat(hashes: pa.Array) -> pa.Array:
-        return pa.array(_are_set(shared.value, _bit_numbers(hashes, blocks)).all(axis=1))
-
-    flagged = materialize(digests.withColumn("suspect", may_repeat(hashed)))
-    shared.destroy()
-    return flagged
+        blocks = batch["block"].to_numpy()
+        for block in np.unique(blocks):
+            if block != current:
+                current, seen = block, np.zeros(_BLOCK_BITS, bool)
+            probes = batch["probes"].filter(blocks == block).flatten().to_numpy()
+            yield pa.record_batch({"probe": block << 32 | _insert(seen, probes.view(np.uint32))})
 
 
 def screen_digests(
@@ -107,19 +82,19 @@ def screen_digests(
     """
     digest = F.sha2(normalize(F.coalesce("text", F.lit(""))), 256).alias("text_sha256")
     row_no = F.monotonically_increasing_id().alias("row_no")
-    digests = docs.select(document_key(), "doc_id", digest, row_no)
-    # Sorted, so that a pass over one range skips the pages of the others.
-    digests = materialize(digests.sortWithinPartitions("text_sha256"))
-    blocks = digests.count() * _BITS_PER_ROW // (8 * _BLOCK_BYTES) + 1
-    ranges = math.ceil(blocks / max(max_filter_bytes // _BLOCK_BYTES, 1))
-
-    def in_range(number: int) -> Column:
-        low, high = (2**256 * bound // ranges for bound in (number, number + 1))
-        return F.col("text_sha256").between(f"{low:064x}", f"{high - 1:064x}")
-
-    parts = (digests.where(in_range(number)) for number in range(ranges))
-    flagged = (_flag_suspects(part, math.ceil(blocks / ranges)) for part in parts)
-    return reduce(DataFrame.union, flagged)
+    digests = materialize(docs.select(document_key(), "doc_id", digest, row_no))
+    blocks = digests.count() // BLOCK_ROWS + 1
+    probed = digests.withColumn("probe", F.pmod(F.xxhash64("text_sha256"), F.lit(blocks << 32)))
+    # False alarms depend on the order of arrival, so they too are written down.
+    repeats = materialize(
+        probed.select("probe")
+        .mapInArrow(_pack_probes, "block bigint, probes array<int>")
+        .repartition(blocks, "block")
+        .sortWithinPartitions("block")
+        .mapInArrow(_fill_blocks, "probe bigint")
+    )
+    shards = F.broadcast(materialize(build_filter(repeats, "probe", max_filter_bytes)))
+    return materialize(probe_filter(probed, "probe", shards, "suspect").drop("probe"))
 
 
 @materialized

@@ -3,9 +3,11 @@
 import hashlib
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tenderlake.llm import jobs, jobs_sql
+from tenderlake.llm import exact_dedup, jobs, jobs_sql
 from tenderlake.llm.exact_dedup import drop_copies, find_copies, screen_digests
 from tests.llm.corpus import ascii_lower, odd_documents
 from tests.support.tables import assert_same
@@ -38,7 +40,7 @@ def test_dropping_leaves_one_whole_row_of_each_text(odd):
     assert_same(drop_copies(odd), [rows[0] for rows in groups_of(odd_documents()).values()])
 
 
-def test_a_filter_in_several_ranges_misses_no_copy_and_lets_the_rest_pass(spark):
+def test_a_small_filter_misses_no_copy_and_lets_the_rest_pass(spark):
     # Of 20,000 rows, the first and the last 500 are copies of each other, in different tasks.
     docs = spark.range(0, 20_000, numPartitions=3).selectExpr("id doc_id", "hex(id % 19500) text")
     screened = screen_digests(docs, max_filter_bytes=12_288)
@@ -46,7 +48,26 @@ def test_a_filter_in_several_ranges_misses_no_copy_and_lets_the_rest_pass(spark)
     suspects = dict(screened.where("suspect").groupBy(has_copy).count().collect())
     assert screened.count() == 20_000
     assert suspects[True] == 1_000
-    assert suspects[False] < 200
+    assert suspects.get(False, 0) < 200
+
+
+def test_many_blocks_and_a_full_filter_take_no_more_steps(spark, written_plans, monkeypatch):
+    docs = spark.range(0, 40_000, numPartitions=3).selectExpr("id doc_id", "hex(id % 30000) text")
+    roomy, steps = find_copies(docs), len(written_plans)
+    monkeypatch.setattr(exact_dedup, "BLOCK_ROWS", 5_000)
+    crowded = find_copies(docs, max_filter_bytes=4_096)
+    assert len(written_plans) == 2 * steps
+    assert crowded.where("kept").count() == 30_000
+    assert roomy.exceptAll(crowded).isEmpty()
+
+
+def test_a_full_block_finds_every_repeat_and_raises_few_false_alarms():
+    probes = np.random.default_rng(0).choice(2**32, exact_dedup.BLOCK_ROWS, replace=False)
+    tasks = np.array_split(np.append(probes, probes[:1_000]) + (7 << 32), 20)
+    lists = (next(exact_dedup._pack_probes([pa.record_batch({"probe": own})])) for own in tasks)
+    found = pa.Table.from_batches(exact_dedup._fill_blocks(lists))["probe"].to_numpy()
+    assert np.isin(tasks[0][:1_000], found).all()
+    assert len(found) - 1_000 < len(probes) / 1_000
 
 
 def test_report_on_the_sample(spark, sample):
