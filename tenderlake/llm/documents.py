@@ -2,17 +2,21 @@
 
 Operators work on narrow tables whose column `doc` is the `document_key`. Texts stay where they
 were scanned until such a table is joined back, and move only if it is too large to broadcast.
+Dropping or repeating documents does not move them even then: that is decided by bitmaps of ids.
 """
 
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.operators.skew import broadcast_if_small
+from tenderlake.llm.expressions import positions
+from tenderlake.operators.skew import blank_unwanted, fits_broadcast, folded_id, only_wanted
 from tenderlake.sources.folders import materialize, scratch_scope
 
 KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
@@ -20,6 +24,9 @@ KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 _ID_OF_NULL = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_switching = threading.Lock()
+_earlier_values: dict[SparkSession, list[str]] = defaultdict(list)
+
 
 def document_key(*more: Column | str) -> Column:
     """What tells documents apart and orders them: the id, a hash of the text, and `more`."""
@@ -32,6 +39,21 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.coalesce("text", F.lit("")).alias("text"))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have shuffle files removed after each query. The last call to end restores the setting."""
+    with _switching:
+        _earlier_values[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_values[spark].pop())
+            if not _earlier_values[spark]:
+                del _earlier_values[spark]
+
+
 def materialized[**P](find: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a function of a DataFrame write its result to the shared folder, and tidy up after it.
 
@@ -41,11 +63,8 @@ def materialized[**P](find: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     @wraps(find)
     def write(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
         given = next(one for one in (*args, *kwargs.values()) if isinstance(one, DataFrame))
-        conf, caller = given.sparkSession.conf, copy_context()
-        with ExitStack() as stack:
-            stack.callback(conf.set, _SHUFFLE_CLEANUP, conf.get(_SHUFFLE_CLEANUP))
-            conf.set(_SHUFFLE_CLEANUP, "true")
-            stack.enter_context(scratch_scope())
+        caller = copy_context()
+        with _freeing_shuffles(given.sparkSession), scratch_scope():
             return caller.run(materialize, find(*args, **kwargs))
 
     return write
@@ -76,18 +95,60 @@ def annotate(
     added = columns(F.col(found)) if columns else {name: F.col(found)[name] for name in names}
     return (
         docs.withColumn(on, document_key() if key is None else key)
-        .join(broadcast_if_small(packed), on, "left")
+        .join(F.broadcast(packed) if fits_broadcast(findings) else packed, on, "left")
         .withColumns(dict(added))
         .drop(on, found)
     )
 
 
+def _with_copies(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    return rows.join(counts, "doc", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+
+
+def _with_copies_by_id(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """`_with_copies` through bitmaps of ids, whose size has a fixed bound.
+
+    Keys alone are joined first, to learn what each bit of such a bitmap stands for. One bitmap for
+    each binary digit then says where the number differs from 1. Only if documents with different
+    numbers share a bit do these rows take the join. That needs equal ids, or a span of a billion.
+    """
+    rows = rows.withColumn("id", folded_id("doc.id"))
+    named = only_wanted(rows, counts.select("doc.id"), "id").select("id", "doc").distinct()
+    agreed = F.when(F.min("copies") == F.max("copies"), F.min("copies").bitwiseXOR(1))
+    bits = materialize(_with_copies(named, counts).groupBy("id").agg(agreed.alias("change")))
+    changes, disputes = bits.agg(F.bit_or("change"), F.count_if(F.isnull("change"))).first()
+
+    settled, disputed = rows.withColumn("copies", F.lit(1)), bits.where("change IS NULL")
+    for digit in (1 << place for place in range((changes or 0).bit_length())):
+        flipping = bits.where(F.col("change").bitwiseAND(digit) != 0)
+        marked = blank_unwanted(settled.withColumn("flip", F.lit(digit)), flipping, "id", "flip")
+        settled = marked.withColumn("copies", F.col("copies").bitwiseXOR(F.zeroifnull("flip")))
+    if not disputes:
+        return settled
+    marked = blank_unwanted(settled.withColumn("doubt", F.lit(True)), disputed, "id", "doubt")
+    joined = _with_copies(only_wanted(rows, disputed, "id"), counts)
+    return marked.where("doubt IS NULL").select(joined.columns).union(joined)
+
+
+def multiplied(docs: DataFrame, counts: DataFrame, key: Column | None = None) -> DataFrame:
+    """Each row as often as the `copies` of its `doc` in `counts` say, and once if it has none."""
+    rows = docs.select(document_key() if key is None else key, F.struct("*")).toDF("doc", "row")
+    counts = counts.select("doc", "copies")
+    if fits_broadcast(counts):
+        counted = _with_copies(rows, F.broadcast(counts))
+    else:
+        counted = _with_copies_by_id(rows, counts)
+    return counted.select("row", F.explode(positions(F.col("copies")))).select("row.*")
+
+
 def without(docs: DataFrame, unwanted: DataFrame, key: Column | None = None) -> DataFrame:
     """The rows of the documents that `unwanted.doc` does not name."""
     on = unused_name(docs, "doc")
-    keys = broadcast_if_small(unwanted.select(F.col("doc").alias(on)))
+    keys = unwanted.select(F.col("doc").alias(on))
+    if not fits_broadcast(keys):
+        return multiplied(docs, unwanted.withColumn("copies", F.lit(0)), key)
     keyed = docs.withColumn(on, document_key() if key is None else key)
-    return keyed.join(keys, on, "left_anti").drop(on)
+    return keyed.join(F.broadcast(keys), on, "left_anti").drop(on)
 
 
 def one_row_each(docs: DataFrame, dropped: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -96,7 +157,8 @@ def one_row_each(docs: DataFrame, dropped: DataFrame, repeated: DataFrame) -> Da
         return without(docs, dropped)
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     chosen = (
-        rows.join(broadcast_if_small(repeated.select("doc")), "doc", "left_semi")
+        only_wanted(rows.withColumn("id", F.col("doc.id")), repeated.select("doc.id"), "id")
+        .join(repeated.select("doc"), "doc", "left_semi")
         .groupBy("doc")
         .agg(F.min_by("row", F.to_json("row")).alias("row"))
     )

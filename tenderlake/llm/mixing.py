@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.llm.documents import annotate, document_key, materialized, unused_name
-from tenderlake.llm.expressions import positions
+from tenderlake.llm.documents import annotate, document_key, materialized, multiplied
 from tenderlake.operators.sequences import with_position
 from tenderlake.operators.skew import broadcast_or_salted_join
 from tenderlake.sources.folders import materialize
@@ -195,10 +194,4 @@ def with_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: every row, unchanged, as many times as the plan takes it."""
-    copy = unused_name(docs, "copy")
-
-    def numbered(found: Column) -> dict[str, Column]:
-        return {copy: F.explode(positions(F.coalesce(found["copies"], F.lit(1))))}
-
-    not_once = plan.where("copies != 1").select("doc", "copies")
-    return annotate(docs, not_once, numbered, document_key("source")).drop(copy)
+    return multiplied(docs, plan.where("copies != 1"), document_key("source"))

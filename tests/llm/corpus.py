@@ -1,6 +1,7 @@
 """Small tables for the corpus operators. All their texts are made up for the tests."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -100,3 +101,10 @@ def spans_of(places):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def text_shuffles(frame):
+    """How many exchanges in a frame's plan carry the documents' texts."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    plan = utilities.explainString(frame._jdf.queryExecution(), "formatted")
+    return len(re.findall(r"\) Exchange\nInput .*[\[ ](?:text|row)#", plan))
