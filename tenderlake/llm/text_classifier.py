@@ -13,7 +13,7 @@ import operator
 import string
 import zlib
 from collections import Counter, defaultdict
-from contextlib import ExitStack
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -37,8 +37,8 @@ _MARKER_PRECISION = 0.97
 _NO_LOG_ODDS, _FULL_LOG_ODDS = np.array([0, -4, -4]), np.array([6, 2, 2])
 _RANKS = len(_NO_LOG_ODDS)
 
-# An example's terms outweigh its text, so Python workers get few examples at a time.
-_BATCH_SETTING, _EXAMPLES_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch", 256
+# An example's terms outweigh its text, so they are listed for few examples at a time.
+_EXAMPLES_AT_ONCE = 256
 
 _RIDGE = 0.02
 _SKETCH_SIZE = 16
@@ -177,19 +177,29 @@ def _independent(examples: DataFrame) -> DataFrame:
     return examples.where(f"doc_id NOT IN ({', '.join(repeats)})") if repeats else examples
 
 
-def _find_markers(examples: DataFrame, if_good: float, if_bad: float) -> tuple[LogOdds, LogOdds]:
-    """The terms that count as markers and those that do as hints, or would but for one example."""
+def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many good and how many bad examples each term occurs, a portion at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _EXAMPLES_AT_ONCE):
+            some = batch[start : start + _EXAMPLES_AT_ONCE]
+            words = (set(_words(text or b"")) for text in some["text"].to_pylist())
+            each = [pa.array(_terms(own), pa.binary()) for own in words]
+            is_good = np.repeat(some["good"].to_pylist(), list(map(len, each)))
+            terms = pa.concat_arrays(each).dictionary_encode()
+            good, bad = (
+                np.bincount(terms.indices.to_numpy()[side], minlength=len(terms.dictionary))
+                for side in (is_good, ~is_good)
+            )
+            yield pa.record_batch({"term": terms.dictionary, "good": good, "bad": bad})
 
-    @F.arrow_udf("array<binary>")
-    def terms(texts: pa.Array) -> pa.Array:
-        each = [pa.array(_terms(set(_words(one.as_py() or b""))), pa.binary()) for one in texts]
-        offsets = np.cumsum([0, *map(len, each)])
-        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(each))
 
-    log_odds = _MARKER_PRIOR + F.count_if("good") * if_good + F.count_if(~F.col("good")) * if_bad
-    at_best = log_odds - F.when(F.bool_or("good"), if_good).otherwise(0)
+def _find_markers(examples: DataFrame, if_good: float, if_bad: float) -> tuple[LogOdds, LogOdds]:
+    """The terms that count as markers and those that do as hints, or would but for one example."""
+    log_odds = _MARKER_PRIOR + F.sum("good") * if_good + F.sum("bad") * if_bad
+    at_best = log_odds - F.when(F.sum("good") > 0, if_good).otherwise(0)
     telling = (
-        examples.select("good", F.explode_outer(terms("text")).alias("term"))
+        examples.select("good", "text")
+        .mapInArrow(_tally_terms, "term binary, good bigint, bad bigint")
         .groupBy("term")
         .agg(log_odds.alias("log_odds"), at_best.alias("at_best"))
         .where(F.col("at_best") > int(_NO_LOG_ODDS.min()))
@@ -209,10 +219,7 @@ def fit_classifier(
     ignored. An id with conflicting labels is bad, and one with several texts stands for the
     greatest. Unless there are both good and bad examples, no text is evidence of anything.
     """
-    conf = docs.sparkSession.conf
-    with scratch_scope(), ExitStack() as stack:
-        stack.callback(conf.set, _BATCH_SETTING, conf.get(_BATCH_SETTING))
-        conf.set(_BATCH_SETTING, _EXAMPLES_AT_ONCE)
+    with scratch_scope():
         examples = materialize(_examples(docs, labels, max_examples))
         total, good = examples.agg(F.count("*"), F.count_if("good")).first()
         # Smoothed so that, without any examples, documents get the benefit of the doubt.
