@@ -16,15 +16,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.llm.documents import unused_name
+from tenderlake.llm.expressions import merged, outside, span
 from tenderlake.llm.word_arrays import Words, is_run_start, portions, ranges, text_portions
 
 MIN_WORDS = 24
 MIN_REPEATS = 3
 
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]*"
+
 _RUN_FIELDS = ["start", "length", "period"]
 _FOUND = "runs array<struct<start: bigint, length: bigint, period: bigint>>, kept binary"
 
@@ -147,6 +151,20 @@ def _collapse(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
     return pa.StructArray.from_arrays([listed, joined], ["runs", "kept"])
 
 
+def _found(min_words: int, min_repeats: int) -> Column:
+    """The `runs` of each row's text, and the words that are `kept`."""
+    if min_repeats < 2:
+        raise ValueError("A run needs at least two periods.")
+
+    @F.arrow_udf(_FOUND)
+    def find_runs(texts: pa.Array) -> pa.Array:
+        parts = text_portions(texts, _BYTES_AT_ONCE)
+        return pa.concat_arrays([_collapse(texts[some], min_words, min_repeats) for some in parts])
+
+    # Named twice, a computed text is not merged into the call, where Spark trips over its lambdas.
+    return find_runs(F.when(F.octet_length("text") > 0, F.col("text").cast("binary")))
+
+
 def with_periodic_runs(
     docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
 ) -> DataFrame:
@@ -161,20 +179,34 @@ def with_periodic_runs(
     with memory in proportion to its words. Each row is judged alone, so ids and repeated rows play
     no part. For other odd input see `tenderlake.llm`.
     """
-    if min_repeats < 2:
-        raise ValueError("A run needs at least two periods.")
-
-    @F.arrow_udf(_FOUND)
-    def find_runs(texts: pa.Array) -> pa.Array:
-        parts = text_portions(texts, _BYTES_AT_ONCE)
-        return pa.concat_arrays([_collapse(texts[some], min_words, min_repeats) for some in parts])
-
     name = unused_name(docs, "found")
     found = F.col(name)
-    # Named twice, a computed text is not merged into the call, where Spark trips over its lambdas.
-    text = F.when(F.octet_length("text") > 0, F.col("text").cast("binary"))
     return (
-        docs.withColumn(name, find_runs(text))
+        docs.withColumn(name, _found(min_words, min_repeats))
         .withColumns({"runs": found["runs"], "collapsed_text": found["kept"].cast("string")})
         .drop(name)
     )
+
+
+def remove_periodic_runs(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS
+) -> DataFrame:
+    """Add the `removed_words` of `with_periodic_runs` as spans, and the `kept_text` without them.
+
+    Unlike the collapsed text this keeps lines and indentation, so it is the one to train on. A word
+    goes with the white space before it, and a text without runs stays as it is, null included.
+    """
+
+    def repeats(run: Column) -> Column:
+        return span(run["start"] + run["period"], run["start"] + run["length"])
+
+    name = unused_name(docs, "found")
+    words = F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0)
+    shortened = F.array_join(outside(words, F.col("removed_words")), "")
+    kept = F.when(F.size("removed_words") > 0, shortened).otherwise(F.col("text"))
+    return (
+        docs.withColumn(name, _found(min_words, min_repeats))
+        .withColumn("removed_words", merged(F.transform(F.col(name)["runs"], repeats)))
+        .withColumn("kept_text", kept)
+        .drop(name)
+    )

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from fractions import Fraction
 from itertools import product
 
@@ -9,8 +10,8 @@ import numpy as np
 import pytest
 
 from tenderlake.llm import jobs
-from tenderlake.llm.periodic_runs import with_periodic_runs
-from tests.llm.corpus import numbered, odd_documents, physical_plan, prose, read_rows
+from tenderlake.llm.periodic_runs import remove_periodic_runs, with_periodic_runs
+from tests.llm.corpus import numbered, odd_documents, physical_plan, prose, read_rows, spans_of
 from tests.support.tables import assert_same
 
 
@@ -78,6 +79,30 @@ def test_odd_documents_are_handled_where_they_lie(odd):
     assert "Exchange" not in physical_plan(found)
 
 
+def test_removing_runs_keeps_the_layout_of_the_rest(table):
+    def cleaned(text):
+        runs = [tuple(run.values()) for run in by_every_period(text)["runs"]]
+        gone = {at for start, size, period in runs for at in range(start + period, start + size)}
+        words = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+        kept = "".join(word for at, word in enumerate(words) if at not in gone)
+        return {"removed_words": spans_of(gone), "kept_text": text and kept}
+
+    poem = "Title\n\n" + "  la  di\tda\n" * 9 + "\nThe end \r\n"
+    short = [row for row in odd_documents() if len(row["text"] or "") < 10_000]
+    rows = numbered([poem, *looping_texts()]) + short
+    found = remove_periodic_runs(table(rows))
+    assert cleaned(poem)["kept_text"] == "Title\n\n  la  di\tda\n\nThe end \r\n"
+    assert_same(found, [row | cleaned(row["text"]) for row in rows])
+    assert "Exchange" not in physical_plan(found)
+
+
+def test_removing_runs_from_a_very_long_text_and_from_none(table):
+    text = "Start\n" + "a b\n" * 100_000 + " " * 200_000
+    [found] = remove_periodic_runs(table(numbered([text]))).collect()
+    assert found.kept_text == "Start\na b\n" + " " * 200_000
+    assert remove_periodic_runs(table([])).collect() == []
+
+
 def test_very_long_runs_take_no_quadratic_time(table):
     text = "a " * 150_000 + "b " + "a " * 150_000 + "! " + "c d e " * 50_000
     found = with_periodic_runs(table(numbered([text]))).first()
