@@ -233,8 +233,8 @@ def _find_groups(
     firsts = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min(own).alias("first"))
     labels = _with_components(nodes.select("node", "digest", *counts), links)
     labels = materialize(labels.join(firsts, "digest"))
-    leaders = labels.groupBy("component").agg(F.min("first").alias("leader"))
-    labels = salted_join(labels, leaders, ["component"], spread_by=["node"])
+    leaders = materialize(labels.groupBy("component").agg(F.min("first").alias("leader")))
+    labels = broadcast_or_salted_join(labels, leaders, ["component"], spread_by=["node"])
     labels = materialize(labels.select("digest", "leader", *counts))
 
     sharing = sets.where("digest IS NOT NULL")
