@@ -1,4 +1,4 @@
-"""What has been written to the catalogue since some job last looked."""
+"""What has been written to a table since some job last looked."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,16 @@ from tenderlake.sources.schemas import TENDERS, Table
 
 
 class Bookmark:
-    """The parts of a catalogue that a table of `notes` in a lake does not list yet.
+    """The parts of a `table`, by default the catalogue, that a lake's `notes` do not list yet.
 
-    The catalogue is the lake's own, unless another `source` is named.
+    The table is the lake's own, unless another `source` is named.
     """
 
-    def __init__(self, lake: Lake, notes: Table, source: Lake | None = None):
-        self._lake, self._notes, self._source = lake, notes, source or lake
-        self._parts = {self._stamp(path): path for path in self._source.parts(TENDERS)}
+    def __init__(
+        self, lake: Lake, notes: Table, source: Lake | None = None, table: Table = TENDERS
+    ):
+        self._lake, self._notes, self._source, self._table = lake, notes, source or lake, table
+        self._parts = {self._stamp(path): path for path in self._source.parts(table)}
         noted = {row.part for row in lake.read(notes).collect()} if lake.exists(notes) else set()
         self.unread = [path for stamp, path in self._parts.items() if stamp not in noted]
 
@@ -34,8 +36,8 @@ class Bookmark:
         return len(self.unread) == len(self._parts)
 
     def rows(self) -> DataFrame:
-        """The tenders in the unread parts. Some may have been revised or removed since."""
-        return self._source.scan(TENDERS, self.unread)
+        """The rows in the unread parts. Some may have been revised or removed since."""
+        return self._source.scan(self._table, self.unread)
 
     def advance(self) -> None:
         """Note that these parts are dealt with. After a stop before this, they come again."""

@@ -337,6 +337,7 @@ CONVERSION_QUEUE = Table(
     "conversion_queue",
     {"tender_id": "bigint", **_strings("reg_number", "title", "doc_path", "sha256")},
     key=("tender_id", "title"),
+    bucket_by="reg_number",
 )
 CONVERTED_COPIES = Table(
     "converted_copies",
@@ -472,3 +473,10 @@ INDEXED_PARTS, FOLLOWED_PARTS, COPIED_PARTS = (
     Table(f"{name}_parts", _strings("part"), key=("part",))
     for name in ("indexed", "followed", "copied")
 )
+
+
+def url_index_tables(table: Table) -> tuple[Table, Table]:
+    """A table's `bucket_by` under each URL, and the bookmark of the parts that this covers."""
+    name, types = f"{table.name}_by_url", _strings("url", table.bucket_by)
+    index = Table(name, types, key=tuple(types), bucket_by="url")
+    return index, replace(INDEXED_PARTS, name=f"{name}_parts")

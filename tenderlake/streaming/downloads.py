@@ -7,7 +7,7 @@ from tenderlake.concurrency import together
 from tenderlake.operators import attachments, catalog
 from tenderlake.operators.attachments import DOWNLOAD_ORDER, FILE_KEY
 from tenderlake.operators.keys import keep_last
-from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join
+from tenderlake.operators.skew import broadcast_if_small
 from tenderlake.plans import storing
 from tenderlake.sources.folders import materialize
 from tenderlake.sources.lake import Lake
@@ -21,6 +21,7 @@ from tenderlake.sources.schemas import (
     UNWRITTEN_NUMBERS,
     Table,
 )
+from tenderlake.sources.url_index import UrlIndex
 from tenderlake.streaming.runner import run_batches
 from tenderlake.vocabulary import DOCUMENT_PREFIX
 
@@ -36,9 +37,7 @@ def note_downloads(lake: Lake, downloads: DataFrame) -> None:
 
 
 def numbers_linking_to(lake: Lake, downloads: DataFrame) -> DataFrame:
-    links, urls = lake.read_or_empty(AWAITED_LINKS), downloads.select("url").distinct()
-    touched = broadcast_or_salted_join(links, urls, ["url"], "left_semi", spread_by=FILE_KEY)
-    return touched.select("reg_number")
+    return UrlIndex(AWAITED_LINKS).numbers(lake, downloads)
 
 
 def _contents(sources: DataFrame) -> DataFrame:

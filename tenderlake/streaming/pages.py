@@ -39,6 +39,7 @@ from tenderlake.sources.schemas import (
     TENDER_FIELDS,
     TENDERS,
 )
+from tenderlake.sources.url_index import UrlIndex
 from tenderlake.streaming import downloads as download_stream
 from tenderlake.streaming.runner import keep_aggregate, run_batches
 from tenderlake.vocabulary import DEFAULT_AS_OF, DOCUMENT_PREFIX, PORTAL_URL
@@ -48,6 +49,11 @@ _PAGE_STREAM = "page_stream"
 # What a tender takes from its winning card and that card's detail page.
 _FROM_PAGES = (*TENDER_FIELDS, *CARD_ORDER, "detail_url")
 
+_CARDS_BY_DETAIL_PAGE = UrlIndex(SEEN_CARDS, lambda: F.col("detail_url"))
+_OWN_TENDERS_BY_DOCUMENTS_PAGE = UrlIndex(
+    LOADED_TENDERS, lambda: F.when(F.col("loaded_by") == _PAGE_STREAM, documents_url("detail_url"))
+)
+
 
 def _parsed(pages: DataFrame, **more: extraction.Reading) -> DataFrame:
     """Each page read once. A card may link to any URL, so all are read as detail pages too."""
@@ -75,14 +81,11 @@ def _affected_cards(lake: Lake, parsed: DataFrame, portal_url: str) -> DataFrame
         lambda: lake.insert_missing(SEEN_CARDS, cards.dropna(subset="number")),
         lambda: lake.insert_missing(SEEN_DETAILS, keep_last(details, ["url"], FETCH_ORDER)),
     )
-
-    def seen_with(keys: DataFrame) -> DataFrame:
-        seen = lake.read(SEEN_CARDS, keys if SEEN_CARDS.bucket_by in keys.columns else None)
-        return broadcast_or_salted_join(seen, keys, keys.columns, "left_semi", spread_by=CARD_KEY)
-
-    detailed = seen_with(details.select(F.col("url").alias("detail_url")).distinct())
-    numbers = materialize(cards.select("number").union(detailed.select("number")).distinct())
-    return materialize(seen_with(numbers).unionByName(cards.where(F.col("number").isNull())))
+    detailed = _CARDS_BY_DETAIL_PAGE.numbers(lake, details)
+    numbers = materialize(cards.select("number").union(detailed).distinct())
+    seen = lake.read(SEEN_CARDS, numbers)
+    seen = broadcast_or_salted_join(seen, numbers, ["number"], "left_semi", spread_by=CARD_KEY)
+    return materialize(seen.unionByName(cards.where(F.col("number").isNull())))
 
 
 def _revise(lake: Lake, records: DataFrame) -> None:
@@ -165,10 +168,8 @@ def stream_load_from_pages(
 
 def _relink(lake: Lake, revised: DataFrame, listings: DataFrame) -> DataFrame:
     """Renew the links of revised numbers, and of those with a new documents page. Returns both."""
-    own = _own_tenders(lake).withColumn("url", documents_url("detail_url"))
-    urls = listings.select("url").distinct()
-    relisted = broadcast_or_salted_join(own, urls, ["url"], "left_semi", spread_by=["tender_id"])
-    touched = materialize(revised.union(relisted.select("reg_number")).distinct())
+    relisted = _OWN_TENDERS_BY_DOCUMENTS_PAGE.numbers(lake, listings)
+    touched = materialize(revised.union(relisted).distinct())
     tenders = lake.read(TENDERS, touched)
     tenders = tenders.join(broadcast_if_small(touched), "reg_number", "left_semi")
     tenders = materialize(tenders.select("tender_id", "reg_number", "detail_url", "loaded_by"))
