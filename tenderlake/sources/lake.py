@@ -5,6 +5,7 @@ Parquet can be neither updated nor safely overwritten, so every write goes to a
     <output>/tenders/00000001-<tag>-snapshot    all rows, partitioned as `layout` says
     <output>/tenders/00000002-<tag>-insert      further rows
     <output>/tenders/00000003-<tag>-merge       rows that replace or remove earlier ones, by key
+    <output>/tenders/00000034-<tag>-all-merge   one write in place of all since the snapshot
 
 A folder counts once it is marked with _SUCCESS. A stopped job therefore leaves the table as it
 was, and no data is ever deleted. The mark is refused if another job has written the table since
@@ -20,6 +21,7 @@ from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import cache, cached_property, partial
 from itertools import takewhile
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +32,12 @@ from tenderlake.sources import folders, layout
 from tenderlake.sources.dimensions import Dimensions
 from tenderlake.sources.schemas import Table
 
-# A table spread over more folders than this gets a new snapshot, which keeps reading cheap.
+# A table spread over more folders than this is compacted, which keeps reading cheap.
 MAX_FOLDERS_READ = 32
 
 # Spark cuts files into splits of at least this size.
 _SPLIT_BYTES = 4 * 1024 * 1024
-_FOLDER_NAME = re.compile(r"[0-9]{8}(-[0-9a-f]+)?-(snapshot|insert|merge)")
+_FOLDER_NAME = re.compile(r"[0-9]{8}(-[0-9a-f]+)?-(snapshot|(all-)?(insert|merge))")
 
 
 class ConcurrentWrite(RuntimeError):
@@ -95,8 +97,7 @@ class Lake:
         settled = list(takewhile(lambda path: not path.endswith("-merge"), paths))
         rows = self.scan(table, settled, batch, since)
         if settled != paths:
-            changes = self.scan(table.with_flag("removed"), paths[len(settled) :])
-            changes = keep_last(changes, table.key, ["_metadata.file_path"])
+            changes = self._net_changes(table, paths[len(settled) :])
             unchanged = rows.join(changes, list(table.key), "left_anti").selectExpr(table.columns)
             rows = unchanged.union(changes.where("removed IS NULL").selectExpr(table.columns))
         if table.overlay and self.exists(table.overlay):
@@ -200,14 +201,28 @@ class Lake:
             table = dataclasses.replace(table, overlay=None)
         self._write(table, self.read(table), "snapshot", min_buckets)
 
+    def _net_changes(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        changes = self.scan(table.with_flag("removed"), paths)
+        return keep_last(changes, table.key, ["_metadata.file_path"])
+
     def _compact_if_scattered(self, table: Table) -> None:
-        """Compact a table of many folders, or one with so much outside buckets that it matters."""
+        """Compact a table of many folders, or one with so much outside buckets that it matters.
+
+        Every batch scans what is outside buckets. Until those scans add up to the size of the
+        snapshot, it is cheaper to leave that alone and join only the later writes into one.
+        """
         paths = self.parts(table)
         count = self._bucket_count(table, paths)
         loose = sum(map(self._size_of, paths[count > 1 :])) if table.bucket_by else 0
         allowed = layout.bucket_bytes(self.spark) * max(2, count / 4)
-        if len(paths) > MAX_FOLDERS_READ or loose > allowed:
+        if len(paths) <= MAX_FOLDERS_READ and loose <= allowed:
+            return
+        batches = loose / max(1, fmean(map(self._size_of, paths[2:] or paths)))
+        if count <= 1 or loose > allowed or batches * loose / 2 > self._size_of(paths[0]):
             self.compact(table)
+        else:
+            kind = "merge" if any(path.endswith("-merge") for path in paths) else "insert"
+            self._write(table, self._net_changes(table, paths[1:]), f"all-{kind}")
 
     def _is_only_input(self, table: Table) -> bool:
         paths = self.parts(table)
@@ -261,10 +276,13 @@ class Lake:
         return (path for path in reversed(paths) if folders.exists(self.spark, f"{path}/_SUCCESS"))
 
     def _current_folders(self, root: str, table: Table) -> list[str]:
-        """The marked folders from the last snapshot on, oldest first."""
-        paths = []
-        for path in self._complete_folders(root, table):
-            paths.insert(0, path)
-            if path.endswith("-snapshot"):
-                break
+        """The marked folders from the last snapshot on that none stands in for, oldest first."""
+        paths, wanted = [], ""
+        for name in reversed(self._folder_names(root, table)):
+            path = f"{root}/{table.name}/{name}"
+            if name.endswith(wanted) and folders.exists(self.spark, f"{path}/_SUCCESS"):
+                paths.insert(0, path)
+                if name.endswith("-snapshot"):
+                    break
+                wanted = "-snapshot" if "-all-" in name else ""
         return paths

@@ -12,7 +12,7 @@ from tenderlake.concurrency import together
 from tenderlake.sources import dimensions, folders
 from tenderlake.sources import lake as lake_module
 from tenderlake.sources.lake import ConcurrentWrite, Lake
-from tenderlake.sources.schemas import LAWS, STAGES
+from tenderlake.sources.schemas import DOCUMENTS, LAWS, STAGES
 from tenderlake.streaming.runner import run_step
 from tests.support.tables import Dataset
 
@@ -47,6 +47,55 @@ def test_merges_replace_remove_and_are_compacted(lake, monkeypatch):
     assert max(Path(lake.output_dir, LAWS.name).iterdir()).match("00000005-*-snapshot")
 
 
+def documents(spark, start, end, title=None):
+    name = F.lit(title) if title else F.expr("sha1(string(id))")
+    rows = spark.range(start, end, 1, 1).select("id", "id", name)
+    return rows.toDF("document_id", "tender_id", "title")
+
+
+@pytest.fixture
+def long_history(spark, lake, monkeypatch):
+    """The snapshot of 20,000 documents in a lake that reads at most three folders."""
+    monkeypatch.setattr(lake_module, "MAX_FOLDERS_READ", 3)
+    lake.replace(DOCUMENTS, documents(spark, 0, 20_000), min_buckets=8)
+    return lake.parts(DOCUMENTS)[0]
+
+
+def test_small_writes_are_joined_without_rewriting_the_history(spark, lake, long_history):
+    def one(key, title=None):
+        return documents(spark, key, key + 1, title)
+
+    def written():
+        rows = Lake(spark, lake.output_dir).read(DOCUMENTS).select("document_id", "title")
+        return rows.count(), sorted(rows.where("length(title) < 40").collect())
+
+    for key in (20_000, 20_001, 20_002):
+        lake.insert(DOCUMENTS, one(key, "new"))
+    assert lake.parts(DOCUMENTS)[1].endswith("-all-insert")
+    assert written() == (20_003, [(20_000, "new"), (20_001, "new"), (20_002, "new")])
+
+    lake.merge(DOCUMENTS, one(5, "changed"), removed=one(6).union(one(7)).union(one(20_001)))
+    lake.merge(DOCUMENTS, one(20_000, "changed"))
+    lake.insert(DOCUMENTS, one(7, "back"))
+    lake.merge(DOCUMENTS, one(5, "again"))
+    expected = 20_001, [(5, "again"), (7, "back"), (20_000, "changed"), (20_002, "new")]
+    snapshot, joined = lake.parts(DOCUMENTS)
+    assert snapshot == long_history and written() == expected
+    assert lake.read(DOCUMENTS, one(6)).where("tender_id = 6").isEmpty()
+    assert lake.highest_ids(DOCUMENTS).agg(F.max("document_id")).first() == (20_002,)
+
+    # As after a stop while the writes were being joined.
+    Path(joined, "_SUCCESS").unlink()
+    assert written() == expected
+
+
+def test_large_writes_do_lead_to_a_new_snapshot(spark, lake, long_history):
+    for start in (20_000, 30_000, 40_000):
+        lake.insert(DOCUMENTS, documents(spark, start, start + 10_000))
+    [snapshot] = lake.parts(DOCUMENTS)
+    assert snapshot != long_history and lake.read(DOCUMENTS).count() == 50_000
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(lake):
     lake.replace(LAWS, laws(lake, (7, "sound")))
     lake.replace(LAWS, laws(lake, (8, "half written")))
