@@ -8,16 +8,18 @@ the prefix filtering?", 2012). From there on, similarity depends only on the nam
 their remaining words, so names that agree in these are compared once, as one. That collapses
 the masses of names which differ only in a town or a brand.
 
-Pairs of words fill up as the catalogue grows. Once a name would meet more others than there are
-subsets of its remaining words to share, it is spelled out into these subsets, and names that are
+Pairs of words fill up as the catalogue grows. Once a name's comparisons would cost more than
+listing the subsets of its remaining words, it is spelled out into these subsets, and names that are
 both spelled out meet only on an equal one. Its work then depends on its length alone.
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.concurrency import together
 from tenderlake.operators.keys import keep_first
 from tenderlake.operators.skew import broadcast_or_salted_join, salted_join, tiled_join
 from tenderlake.sources.folders import materialize
@@ -121,8 +123,18 @@ def _offers(pool: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _with_crowding(signatures: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
-    """The signatures that meet any others. One `is_crowded` if they outnumber its subsets."""
+def _comparisons_each(asked: DataFrame, offered: DataFrame) -> float:
+    """How many pairs a plain join on the key would compare for each signature."""
+    sides = asked.selectExpr("key", "true AS asks").union(offered.selectExpr("key", "false"))
+    pairs = F.count_if("asks").cast("double") * F.count_if(~F.col("asks"))
+    by_key = sides.groupBy("key").agg(pairs.alias("pairs"), F.count("*").alias("signatures"))
+    return by_key.agg(F.sum("pairs") / F.sum("signatures")).first()[0] or 0.0
+
+
+def _with_crowding(
+    signatures: DataFrame, others: DataFrame, threshold: Fraction, subset_cost: float
+) -> DataFrame:
+    """The signatures that meet any others. One `is_crowded` if they outweigh its subsets."""
     words = F.size("rest")
     spare = words + F.col("met") - _needed(threshold)
     # The ways to leave out at most `spare` words: a sum of binomials, by Horner's rule.
@@ -132,9 +144,10 @@ def _with_crowding(signatures: DataFrame, others: DataFrame, threshold: Fraction
         lambda ways, left_out: 1 + ways * (words - left_out + 1) / left_out,
     )
     partners = materialize(others.groupBy("key").count())
+    worthwhile = F.least(F.col("count") / subset_cost, F.lit(_MOST_SUBSETS))
     return (
         broadcast_or_salted_join(signatures, partners, ["key"], spread_by=["rest", "size"])
-        .withColumn("is_crowded", subsets <= F.least("count", F.lit(_MOST_SUBSETS)))
+        .withColumn("is_crowded", subsets <= worthwhile)
         .drop("count")
     )
 
@@ -160,12 +173,20 @@ def _spelled_out(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _meetings(questions: DataFrame, offers: DataFrame, threshold: Fraction) -> DataFrame:
+def _meetings(
+    questions: DataFrame, offers: DataFrame, threshold: Fraction, subset_cost: float
+) -> DataFrame:
     """Each distinct question beside the offers that it has to be compared with."""
     asked = questions.select("question", "key", "met", "rest", "size", "owner").distinct()
-    asked, offered = materialize(asked), materialize(offers)
-    questions = materialize(_with_crowding(asked, offered, threshold))
-    offers = materialize(_with_crowding(offered, asked, threshold))
+    asked, offered = together(
+        asked.sparkSession, partial(materialize, asked), partial(materialize, offers)
+    )
+    as_theirs = ["key", "rest AS their_rest", "size AS their_size", "least", "greatest"]
+    if _comparisons_each(asked, offered) <= subset_cost:
+        return tiled_join(asked, offered.selectExpr(as_theirs), ["key"])
+
+    questions = materialize(_with_crowding(asked, offered, threshold, subset_cost))
+    offers = materialize(_with_crowding(offered, asked, threshold, subset_cost))
     # Of the offers that hold a subset and are open to every probe, only the shortest can win.
     rivals = F.when(F.col("least.owner").isNotNull(), F.col("size"))
     spelled_offers = (
@@ -189,12 +210,12 @@ def _meetings(questions: DataFrame, offers: DataFrame, threshold: Fraction) -> D
     right = (
         offers.union(offers.where("NOT is_crowded").withColumn("key", second_key))
         .union(spelled_offers.select(offers.columns))
-        .selectExpr("key", "rest AS their_rest", "size AS their_size", "least", "greatest")
+        .selectExpr(as_theirs)
     )
     return tiled_join(materialize(left), materialize(right), ["key"])
 
 
-def _answers(questions: DataFrame, offers: DataFrame, threshold: Fraction) -> DataFrame:
+def _answers(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """Each distinct question with every offer of another owner that reaches the threshold."""
 
     def similarity(shared_rest: Column) -> Column:
@@ -204,27 +225,29 @@ def _answers(questions: DataFrame, offers: DataFrame, threshold: Fraction) -> Da
     at_best = similarity(F.least(F.size("rest"), F.size("their_rest")))
     exact = similarity(F.size(F.array_intersect("rest", "their_rest"))).alias("similarity")
     return (
-        _meetings(questions, offers, threshold)
-        .where(at_best >= float(threshold))
+        meetings.where(at_best >= float(threshold))
         .select("question", exact, _id_of_another_owner().alias("match_id"))
         .where((F.col("similarity") >= float(threshold)) & F.col("match_id").isNotNull())
     )
 
 
-def best_matches(probes: DataFrame, pool: DataFrame, threshold: Fraction) -> DataFrame:
+def best_matches(
+    probes: DataFrame, pool: DataFrame, threshold: Fraction, subset_cost: float = 1
+) -> DataFrame:
     """For each probe, the most similar pool row of another owner, if it reaches the threshold.
 
     Both sides have a unique `id`, an `owner` and distinct `words`. Returns id, `match_id` and
-    `similarity`.
+    `similarity`. The `subset_cost` is how many comparisons a subset has to save to be listed. It
+    changes no similarity, and 1 gives the fewest comparisons.
     """
     names = materialize(_rarest_first(_both_sides(probes, pool)))
     pool = names.where("NOT is_probe")
     probes = materialize(_with_twins(names.where("is_probe"), pool))
     settled = probes.where("match_id IS NOT NULL").select("id", "match_id", F.lit(1.0))
     questions = _questions(probes.where("match_id IS NULL"), threshold)
-    offers = _offers(pool, threshold)
+    meetings = _meetings(questions, _offers(pool, threshold), threshold, subset_cost)
     best_first = [-F.col("similarity"), "match_id"]
-    answered = keep_first(_answers(questions, offers, threshold), ["question"], best_first)
+    answered = keep_first(_answers(meetings, threshold), ["question"], best_first)
     asked = questions.select("id", "question")
     candidates = salted_join(asked, answered, ["question"], spread_by=["id"])
     found = keep_first(candidates.drop("question"), ["id"], best_first)

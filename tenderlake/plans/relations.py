@@ -76,11 +76,13 @@ def similar_completed_tenders(
     input_dir: str,
     *,
     min_similarity: float = 0.6,
+    subset_cost: float = 32.0,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """For each tender now taking bids, find the completed one with the most similar name.
 
     Its price is a guide for bidders. The match has another number, and none is more similar.
+    `subset_cost` only tunes speed: it is how many comparisons take as long as one shuffled row.
     """
     tenders = Lake(spark, input_dir).read(TENDERS)
     columns = [
@@ -94,7 +96,7 @@ def similar_completed_tenders(
     completed = tenders.where(F.col("stage_id") == COMPLETED_ID)
     threshold = Fraction(min_similarity).limit_denominator(1_000)
     matches = materialize(
-        best_matches(bidding.select(columns), completed.select(columns), threshold)
+        best_matches(bidding.select(columns), completed.select(columns), threshold, subset_cost)
     )
     prices = completed.select(F.col("tender_id").alias("match_id"), "price")
     return salted_join(matches, prices, ["match_id"], spread_by=["id"]).select(

@@ -126,8 +126,9 @@ def test_components_of_a_long_path_a_hub_and_a_tangle(spark):
     assert_same(describe_components(labels).drop("component"), expected)
 
 
+@pytest.mark.parametrize("subset_cost", [0.25, 1, 32])
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3)])
-def test_best_matches_are_exact_for_names_of_any_length(spark, threshold):
+def test_best_matches_are_exact_for_names_of_any_length(spark, threshold, subset_cost):
     make = random.Random(0)
 
     def name(key):
@@ -141,7 +142,7 @@ def test_best_matches_are_exact_for_names_of_any_length(spark, threshold):
         spark.createDataFrame(side, "id long, owner string, words array<string>")
         for side in (probes, pool)
     ]
-    found = best_matches(*frames, threshold).collect()
+    found = best_matches(*frames, threshold, subset_cost).collect()
     assert {row.id: row.similarity for row in found} == best_similarities(probes, pool, threshold)
     for row in found:
         true_similarity = best_similarities([probes[row.id]], [pool[row.match_id]], threshold)
