@@ -43,6 +43,8 @@ _SCALE, _SMOOTHING = 1_000_000_000, 2
 _TERMS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in ASCII_LOWER)
 
 _BYTES_AT_ONCE = 4 * 1024 * 1024
+_TALLIES_AT_ONCE = 500_000
+_TALLIES_PER_BATCH = 100_000
 _TERMS_AT_ONCE = 256
 _SKYBANDS_PER_MERGE = 64
 
@@ -69,10 +71,29 @@ def _tally(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({name: docs[name].take(doc[cells]) for name in _GROUP} | counts)
 
 
-def _tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed(tallies: list[pa.RecordBatch]) -> pa.Table:
+    by_cell = pa.Table.from_batches(tallies).group_by([*_GROUP, "term"], use_threads=False)
+    sums = by_cell.aggregate([("count", "sum"), ("documents", "sum")])
+    return sums.rename_columns({"count_sum": "count", "documents_sum": "documents"})
+
+
+def _tally_all(
+    batches: Iterator[pa.RecordBatch], most_held: int = _TALLIES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """The tallies of one task. When too many are held, the rarer ones are passed on.
+
+    A common term stays to the end, so it sends one row per task and group into its shuffle key.
+    """
+    held = []
     for batch in batches:
         for some in text_portions(batch["text"], _BYTES_AT_ONCE):
-            yield _tally(batch[some])
+            if sum(map(len, held)) > most_held:
+                sums = _summed(held).sort_by([("documents", "descending")])
+                held = sums[: most_held // 2].to_batches()
+                yield from sums[most_held // 2 :].to_batches(_TALLIES_PER_BATCH)
+            held.append(_tally(batch[some]))
+    if held:
+        yield from _summed(held).to_batches(_TALLIES_PER_BATCH)
 
 
 @dataclass(frozen=True)

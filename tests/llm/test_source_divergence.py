@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tenderlake.llm import jobs, source_divergence
@@ -65,6 +66,26 @@ def test_odd_documents_in_small_batches(spark, odd):
         assert_same(audit_sources(odd, 3, 4), by_counting(odd_documents(), 3, 4))
 
 
+def test_a_task_sends_a_common_term_once_and_loses_no_rare_one():
+    draw = random.Random(0)
+    rare = ["".join(draw.choices("abcdefgh", k=3)) for _ in range(2_000)]
+    texts = ["", *(" ".join(["the", "the", *rare[at::100]]) for at in range(100)), " "]
+    batches = [
+        pa.record_batch({"lang": ["en"], "source": ["web"], "text": [text.encode()]})
+        for text in texts
+    ]
+    sent = pa.Table.from_batches(source_divergence._tally_all(batches, most_held=50)).to_pylist()
+    counts, documents = Counter(), Counter()
+    for row in sent:
+        counts[row["term"].decode()] += row["count"]
+        documents[row["term"].decode()] += row["documents"]
+    assert counts == Counter(" ".join(texts).split())
+    assert documents == Counter(term for text in texts for term in set(text.split()))
+    assert [row["count"] for row in sent if row["term"] == b"the"] == [200]
+    assert len(sent) > len(counts)
+    assert sum(map(len, source_divergence._tally_all(batches[:1]))) == 0
+
+
 def test_tiles_add_up_to_the_whole(odd):
     tiled = source_distances(count_terms(odd, 2), tile_terms=300, tile_sources=1)
     expected = [row for row in by_counting(odd_documents(), 2) if row["part"] == "pair"]
