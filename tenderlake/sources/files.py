@@ -1,6 +1,5 @@
 """Loose files as tables: folder trees of saved pages, and JSON Lines exports."""
 
-from collections.abc import Iterator
 from functools import reduce
 
 from pyarrow import fs
@@ -12,15 +11,16 @@ from tenderlake.sources.folders import materialize
 from tenderlake.sources.objects import Store
 from tenderlake.sources.schemas import Table
 
-_FOLDERS_PER_TASK = 10
-_FILES_PER_TASK = 2_000
+# A task and the file that it writes cost as much as listing hundreds of small folders.
+_PATHS_PER_TASK = 2_000
 _ENTRY_COLUMNS = {"path": "string", "kind": "string", "size_bytes": "bigint"}
 
 
-def _dealt_out(paths: DataFrame, per_task: int) -> DataFrame:
+def _dealt_out(paths: DataFrame) -> DataFrame:
     """Paths are small but the work behind them is not, so their size must not decide the tasks."""
     count, cores = paths.count(), paths.sparkSession.sparkContext.defaultParallelism
-    return paths.select("path").repartition(max(1, min(count, cores), count // per_task), "path")
+    tasks = max(1, min(count, cores), count // _PATHS_PER_TASK)
+    return paths.select("path").repartition(tasks, "path")
 
 
 def list_files(spark: SparkSession, store: Store, folder: str = "") -> DataFrame:
@@ -30,16 +30,16 @@ def list_files(spark: SparkSession, store: Store, folder: str = "") -> DataFrame
     listing in one process, and it passes over empty files. Only the store's root has to exist.
     """
 
-    def children(parent: str) -> Iterator[tuple[str, str, int | None]]:
+    def children(parent: str) -> list[tuple[str, str, int | None]]:
         selector = fs.FileSelector(parent, allow_not_found=parent != store.root)
-        for entry in store.file_system.get_file_info(selector):
-            yield entry.path, entry.type.name, entry.size
+        entries = store.file_system.get_file_info(selector)
+        return [(entry.path, entry.type.name, entry.size) for entry in entries]
 
     top = F.lit(f"{store.root}/{folder}".rstrip("/")).alias("path")
     levels, pending = [], spark.range(1, numPartitions=1).select(top)
     while not pending.isEmpty():
-        folders = _dealt_out(pending, _FOLDERS_PER_TASK)
-        levels.append(materialize(flat_map(folders, children, ["path"], _ENTRY_COLUMNS)))
+        listed = flat_map(_dealt_out(pending), children, ["path"], _ENTRY_COLUMNS, store.threads)
+        levels.append(materialize(listed))
         pending = levels[-1].where(F.col("kind") == fs.FileType.Directory.name)
     entries = reduce(DataFrame.union, levels)
     return entries.where(F.col("kind") == fs.FileType.File.name).drop("kind")
@@ -53,7 +53,7 @@ def read_file_tree(spark: SparkSession, root: str, suffix: str) -> DataFrame:
         return [(store.get(path.removeprefix(f"{store.root}/")),)]
 
     files = list_files(spark, store).where(F.col("path").endswith(suffix))
-    return flat_map(_dealt_out(files, _FILES_PER_TASK), content, ["path"], {"content": "binary"})
+    return flat_map(_dealt_out(files), content, ["path"], {"content": "binary"})
 
 
 def read_json_lines(

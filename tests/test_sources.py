@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from tenderlake.plans import catalog, catalog_sql, imports
 from tenderlake.sources.database import Database, embedded_url
+from tenderlake.sources.files import list_files
 from tenderlake.sources.lake import Lake
+from tenderlake.sources.objects import Store
 from tenderlake.sources.schemas import (
     DAMAGED_LINES,
     DATABASE_TENDERS,
@@ -63,6 +65,17 @@ def test_damaged_lines_are_quarantined_whole(spark, tmp_path):
     assert sorted(row.line for row in quarantined) == sorted(damaged)
 
 
+def test_many_small_folders_are_listed_by_few_tasks(spark, tmp_path):
+    sizes = {tmp_path / str(number) / "file": number for number in range(300)}
+    for path, size in sizes.items():
+        path.parent.mkdir()
+        path.write_bytes(bytes(size))
+    listed = list_files(spark, Store(spark, str(tmp_path)))
+    assert_same(listed, [{"path": str(path), "size_bytes": size} for path, size in sizes.items()])
+    # Each task leaves one file: one for the root, and one per core for the level below.
+    assert len(listed.inputFiles()) <= 1 + spark.sparkContext.defaultParallelism
+
+
 def test_publishing_again_completes_documents_and_then_adds_nothing(spark, awkward, tmp_path):
     url = embedded_url(spark)
     partial = Dataset.write(tmp_path, [(TENDERS, awkward.rows(TENDERS)), (DOCUMENTS, [])])
