@@ -144,12 +144,16 @@ def is_short(history: DataFrame) -> bool:
 def narrowed(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """A long history cut down at the scan to a batch's keys, ahead of an aggregate or exact join.
 
-    If the history is still short, or the batch too large to broadcast, it is returned whole.
+    A history that is still short is returned whole. So is any, if the batch is too large to
+    broadcast, unless the key is a single id: then it is cut down by `only_wanted`.
     """
     wanted = batch.select(*keys)
-    if is_short(history) or not fits_broadcast(wanted):
+    if is_short(history):
         return history
-    return history.join(F.broadcast(wanted), list(keys), "left_semi").select(history.columns)
+    if fits_broadcast(wanted):
+        return history.join(F.broadcast(wanted), list(keys), "left_semi").select(history.columns)
+    is_id = wanted.dtypes == history.select(*keys).dtypes == [(keys[0], "bigint")]
+    return only_wanted(history, wanted, *keys) if is_id else history
 
 
 def folded_id(id_column: str) -> Column:

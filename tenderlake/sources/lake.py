@@ -91,12 +91,19 @@ class Lake:
 
         Partitions are left out that hold none of the keys of a `batch`, or no date `since` a day.
         """
+        return self._read(table, batch, since)
+
+    def _read(
+        self, table: Table, batch: DataFrame | None, since: date | None = None, narrow: bool = False
+    ) -> DataFrame:
         paths = self.parts(table)
         if not paths:
             raise FileNotFoundError(f"There is no table {table.name} in {self.input_dir}.")
         settled = list(takewhile(lambda path: not path.endswith("-merge"), paths))
         rows = self.scan(table, settled, batch, since)
         if settled != paths:
+            # Spark moves no later join below this one, which may shuffle all the rows that it gets.
+            rows = narrowed(rows, batch, table.bucket_by) if narrow else rows
             changes = self._net_changes(table, paths[len(settled) :])
             unchanged = rows.join(changes, list(table.key), "left_anti").selectExpr(table.columns)
             rows = unchanged.union(changes.where("removed IS NULL").selectExpr(table.columns))
@@ -110,7 +117,9 @@ class Lake:
 
     def read_for(self, table: Table, batch: DataFrame) -> DataFrame:
         """The rows with a batch's values of `bucket_by`, and maybe more, ahead of an exact join."""
-        return narrowed(self.read_or_empty(table, batch), batch, table.bucket_by)
+        if not self.exists(table):
+            return table.empty(self.spark)
+        return narrowed(self._read(table, batch, narrow=True), batch, table.bucket_by)
 
     def read_parallel(self, table: Table, since: date | None = None) -> DataFrame:
         """`read` for costly work per row: a table that leaves most cores idle is dealt out."""

@@ -14,7 +14,7 @@ from tenderlake.sources import lake as lake_module
 from tenderlake.sources.lake import ConcurrentWrite, Lake
 from tenderlake.sources.schemas import DOCUMENTS, LAWS, STAGES
 from tenderlake.streaming.runner import run_step
-from tests.support.tables import Dataset
+from tests.support.tables import Dataset, assert_same
 
 
 @pytest.fixture
@@ -157,3 +157,17 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(ValueError, match=folders.SHARED_FOLDER_SETTING):
         folders.scratch_folder(cluster, "step")
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_batch_too_large_to_broadcast_gets_only_the_rows_of_its_ids(spark, tmp_path):
+    def documents(*ids):
+        return DOCUMENTS.conform(spark.createDataFrame(ids, "document_id long, tender_id long"))
+
+    lake = Lake(spark, tmp_path, tmp_path)
+    lake.replace(DOCUMENTS, documents(*[(key, key // 2) for key in range(200)]))
+    batch = spark.createDataFrame([(1,), (1,), (2,), (None,)], "tender_id long")
+    assert_same(lake.read_for(DOCUMENTS, batch), documents((2, 1), (3, 1), (4, 2), (5, 2)))
+
+    lake.merge(DOCUMENTS, documents((2, 50), (90, 2), (300, 7)), removed=documents((4, 2)))
+    assert_same(lake.read_for(DOCUMENTS, batch), documents((3, 1), (5, 2), (90, 2)))
