@@ -49,7 +49,10 @@ def _contents(sources: DataFrame) -> DataFrame:
 
 
 def _register(lake: Lake, stored: DataFrame, superseded: DataFrame, prefix: str) -> None:
-    key, theirs = ["tender_id", "title"], lake.read_for(DOCUMENTS, stored.unionByName(superseded))
+    key = ["tender_id", "title"]
+    touched = stored.select(key).union(superseded.select(key))
+    # Few of these files have a row yet, and one pass over the long table finds all that do.
+    theirs = materialize(lake.read_for(DOCUMENTS, touched).join(touched, key, "left_semi"))
     missing = stored.join(theirs, key, "left_anti")
     added = catalog.as_documents(missing, lake.highest_ids(DOCUMENTS), prefix)
     lake.merge(DOCUMENTS, added, theirs.join(superseded, key, "left_semi"))
@@ -92,7 +95,7 @@ def store_numbers(lake: Lake, numbers: DataFrame, placement: Placement) -> None:
         lake.spark,
         lambda: _register(lake, titled(stored), titled(superseded), placement.path_prefix),
         lambda: storing.record_problems(lake, files, failed),
-        lambda: lake.exchange(CONVERSION_QUEUE, theirs(CONVERSION_QUEUE), queued),
+        lambda: lake.exchange(CONVERSION_QUEUE, theirs(CONVERSION_QUEUE), materialize(queued)),
     )
     # These two tables say what is left to do, so they change last.
     lake.merge(STORED_FILES, stored, superseded)
