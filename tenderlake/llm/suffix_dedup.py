@@ -9,7 +9,7 @@ the least hash. Equal windows have equal anchors, and neighbouring windows mostl
 they travel together as one *run* of text.
 
 1. An anchor that occurs once in the corpus is a finished bucket. Most text is settled this way,
-   and only hashes and positions are shuffled for it.
+   and only the hashes of its anchors are shuffled for it.
 2. The other runs are cut from the text. Identical ones are counted instead of repeated.
 3. A bucket that is still crowded is dealt out again by longer anchors. At the latest when the
    anchor is the whole window, it holds a single run.
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from tenderlake.llm.documents import KEY_TYPE, annotate, keyed_texts, materialized
 from tenderlake.llm.expressions import gaps, let, merged, or_no_spans, span
 from tenderlake.llm.word_arrays import Words, text_portions
-from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join
+from tenderlake.operators.bloom import build_filter, probe_filter
+from tenderlake.operators.skew import broadcast_if_small, broadcast_or_salted_join, fits_broadcast
 from tenderlake.sources.folders import materialize
 
 THRESHOLD_BYTES = 400
@@ -44,6 +45,9 @@ _WINDOWS_AT_ONCE = 65_536
 
 _TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 
+# A filter of this size holds 32 million shared anchors before its false alarms begin to rise.
+_MAX_FILTER_BYTES = 64 * 1024 * 1024
+
 _DIGIT_BYTES, _TOKEN_BYTES = 8, 4
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -184,11 +188,20 @@ def _reaches(threshold: int) -> Iterator[int]:
     yield 1
 
 
+def _screened(runs: DataFrame, shared: DataFrame) -> DataFrame:
+    """The runs with one of the shared anchors, and few others, found without shuffling any run."""
+    shards = F.broadcast(materialize(build_filter(shared, "anchor", _MAX_FILTER_BYTES)))
+    probed = probe_filter(runs, "anchor", shards, "may_be_shared")
+    return materialize(probed.where("may_be_shared").select(runs.columns))
+
+
 @materialized
 def _suspect_windows(texts: DataFrame, threshold: int) -> DataFrame:
     """For each `doc` that has any, the `spans` of windows whose anchor also occurs elsewhere."""
     runs = materialize(_anchored(texts, threshold, next(_reaches(threshold)), with_text=False))
     shared = materialize(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
+    if not fits_broadcast(shared):
+        runs = _screened(runs, shared)
     return (
         broadcast_or_salted_join(runs, shared, ["anchor"], "left_semi", spread_by=["doc", "start"])
         .groupBy("doc")

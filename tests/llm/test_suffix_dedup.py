@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tenderlake.llm import jobs
+from tenderlake.llm import jobs, suffix_dedup
 from tenderlake.llm.suffix_dedup import (
     remove_repeated_strings,
     repeated_suffixes,
@@ -84,6 +84,23 @@ def test_two_letter_texts_where_everything_nearly_repeats(table, threshold):
     assert_same(result, by_counting(rows, threshold))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_runs_that_occur_once_stay_out_of_the_join_with_shared_anchors(table, monkeypatch):
+    join, passed = suffix_dedup.broadcast_or_salted_join, []
+
+    def counting_runs(runs, *arguments, **options):
+        joined = join(runs, *arguments, **options)
+        passed.append(joined.count() / runs.count())
+        return joined
+
+    draw = random.Random(0)
+    texts = [draw.randbytes(2_000).hex() for _ in range(50)]
+    rows = numbered([*texts, texts[0]])
+    monkeypatch.setattr(suffix_dedup, "broadcast_or_salted_join", counting_runs)
+    assert_same(remove_repeated_strings(table(rows)).drop("kept_text"), by_counting(rows, 400))
+    assert min(passed) > 0.9
+
+
 def test_passages_of_words_in_odd_documents(table):
     rows = odd_documents()
     spans = [{"repeated_words": spans_of(places)} for places in repeated_words(rows, 51)]
